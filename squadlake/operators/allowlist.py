@@ -1,0 +1,113 @@
+"""Restricting pulled records to the athletes on the roster sheets."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from squadlake.functions.text import folded
+from squadlake.session import checkpointed
+
+KINDS = ("strength", "profile", "jersey", "tracking")
+
+# A list is broadcast up to this size, counting a fixed overhead per key, and shuffled beyond it.
+BROADCAST_BYTES = 64 * 2**20
+_OVERHEAD_PER_KEY = 48
+
+
+class EmptyAllowlistError(ValueError):
+    """Scoping is on but nobody is allowed. That never means "keep everything"."""
+
+
+def _sheet_keys(entries: DataFrame) -> DataFrame:
+    return entries.select(
+        "strength_id",
+        F.col("strength_id").cast("string").alias("strength"),
+        F.col("profile_id").alias("profile"),
+        folded("jersey").alias("jersey"),
+        F.col("tracking_id").alias("tracking"),
+    ).selectExpr(
+        "strength_id",
+        f"stack({len(KINDS)}, {', '.join(f'{kind!r}, {kind}' for kind in KINDS)}) (kind, match_key)",
+    ).where("match_key IS NOT NULL")
+
+
+def _crosswalk_keys(identity: DataFrame, athletes: DataFrame) -> DataFrame:
+    return (
+        identity.join(athletes.select("strength_id").distinct(), "strength_id", "left_semi")
+        .select("strength_id", F.lit("tracking").alias("kind"), folded("tracking_id").alias("match_key"))
+        .where("match_key <> ''")
+    )
+
+
+@dataclass(frozen=True)
+class _MeasuredKeys:
+    rows: DataFrame
+    size_by_kind: dict[str, int | None]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> _MeasuredKeys:
+        seen = Observation()
+        size = f"octet_length(match_key) + {_OVERHEAD_PER_KEY}"
+        sizes = (F.expr(f"sum(IF(kind = '{kind}', {size}, 0)) AS {kind}") for kind in KINDS)
+        return cls(checkpointed(keys.observe(seen, *sizes)), seen.get)
+
+
+class Allowlist:
+    """The ids and jerseys of the sheet entries, worked out and measured once.
+
+    Tracking records are scoped by jersey as soon as any entry has one. Otherwise, or with
+    ``use_jerseys=False``, they are scoped by the tracking ids of the sheets and the crosswalk.
+    """
+
+    def __init__(self, entries: DataFrame, identity: DataFrame, use_jerseys: bool = True) -> None:
+        self._on_sheets = _MeasuredKeys.of(_sheet_keys(entries))
+        self._identity = identity
+        self._use_jerseys = use_jerseys
+
+    @cached_property
+    def _with_crosswalk(self) -> _MeasuredKeys:
+        keys = self._on_sheets.rows
+        tracking_ids = keys.where("kind = 'tracking'")
+        return _MeasuredKeys.of(tracking_ids.unionByName(_crosswalk_keys(self._identity, keys)))
+
+    @property
+    def tracking_kind(self) -> str:
+        """The kind of key that scopes tracking records."""
+        by_jersey = self._use_jerseys and self._on_sheets.size_by_kind["jersey"]
+        return "jersey" if by_jersey else "tracking"
+
+    def _measured(self, kind: str) -> _MeasuredKeys:
+        return self._with_crosswalk if kind == "tracking" else self._on_sheets
+
+    def overview(self) -> DataFrame:
+        """Every key with the number of athletes who contribute it, and whether its kind is used."""
+        keys = self._on_sheets.rows
+        return (
+            keys.unionByName(_crosswalk_keys(self._identity, keys))
+            .groupBy("kind", "match_key")
+            .agg(F.count_distinct("strength_id").alias("n_athletes"))
+            .withColumn("active", F.col("kind").isin("strength", "profile", self.tracking_kind))
+        )
+
+    def require(self, kind: str) -> None:
+        """Stop if the list of that kind is empty."""
+        if not self._measured(kind).size_by_kind[kind]:
+            raise EmptyAllowlistError(f"the roster sheets allow no {kind} id")
+
+    def keep(self, rows: DataFrame, kind: str, key: Column) -> DataFrame:
+        """The rows whose ``key`` is on the list of that kind, which must not be empty."""
+        self.require(kind)
+        measured = self._measured(kind)
+        keys = measured.rows.where(F.col("kind") == kind).selectExpr("match_key AS _allowed")
+        is_small = measured.size_by_kind[kind] <= BROADCAST_BYTES
+        keys = F.broadcast(keys) if is_small else keys.distinct()
+        return rows.join(keys, key == F.col("_allowed"), "left_semi")
+
+    def keep_tracking(self, records: DataFrame) -> DataFrame:
+        """The records in scope by their ``athlete_jersey`` or else their ``stated_id``."""
+        kind = self.tracking_kind
+        return self.keep(records, kind, folded("athlete_jersey" if kind == "jersey" else "stated_id"))

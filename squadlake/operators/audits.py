@@ -1,0 +1,111 @@
+"""What the raw tables hold: their documents' keys, their daily loads and their reach."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions import documents
+from squadlake.operators.frames import stacked
+
+# Sketches of 2^14 registers estimate a count with a standard error below one percent.
+SKETCH_BITS = 14
+
+
+def key_profile(docs: DataFrame) -> DataFrame:
+    """Per ``dataset`` and top-level key of its ``document`` column: how often, and of which types.
+
+    Documents that are null, invalid or no object are skipped.
+    """
+    members = documents.parsed("document", "MAP<STRING, VARIANT>")
+    kinds = {
+        "n_null": "kind = 'VOID'",
+        "n_number": "kind RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+        "n_string": "kind = 'STRING'",
+        "n_boolean": "kind = 'BOOLEAN'",
+        "n_nested": "kind RLIKE '^(OBJECT|ARRAY)'",
+    }
+    typed = (
+        documents.with_evaluated(docs, "members", members)
+        .where("members IS NOT NULL")
+        .selectExpr("dataset", "posexplode_outer(members) AS (place, field, value)")
+        .groupBy("dataset", "field", F.schema_of_variant("value").alias("kind"))
+        .agg(F.count("*").alias("n"), F.expr("count_if(coalesce(place, 0) = 0) AS n_documents"))
+    )
+    return (
+        typed.groupBy("dataset", "field")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            *(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in kinds.items()),
+            F.sum("n_documents").alias("n_documents"),
+        )
+        .selectExpr(
+            "* EXCEPT (n_documents)", "n_rows / sum(n_documents) OVER (PARTITION BY dataset) AS share"
+        )
+        .where("field IS NOT NULL")
+    )
+
+
+def daily_loads(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Per raw table and load day: rows, first-seen keys, the running total and the last load.
+
+    ``tables`` maps each table's name to its rows and its natural key.
+    """
+    counts = []
+    for name, (rows, key) in tables.items():
+        first_loads = rows.groupBy(*key).agg(F.min("etl_ingested_at").alias("first_load"))
+        counts += [
+            rows.selectExpr(
+                f"'{name}' AS table_name", "date(etl_ingested_at) AS load_day", "etl_ingested_at"
+            ),
+            first_loads.selectExpr(f"'{name}' AS table_name", "date(first_load) AS load_day", "first_load"),
+        ]
+    by_day = Window.partitionBy("table_name").orderBy("load_day")
+    return (
+        stacked(counts)
+        .groupBy("table_name", "load_day")
+        .agg(
+            F.count("etl_ingested_at").alias("n_rows"),
+            F.count("first_load").alias("n_new"),
+            F.max("etl_ingested_at").alias("last_ingested_at"),
+        )
+        .select(
+            "table_name",
+            "load_day",
+            "n_rows",
+            "n_new",
+            F.sum("n_rows").over(by_day).alias("total_rows"),
+            "last_ingested_at",
+            F.datediff("load_day", F.lag("load_day").over(by_day)).alias("days_since_previous"),
+        )
+    )
+
+
+def source_reach(sources: Mapping[str, tuple[DataFrame, Column, Sequence[str]]]) -> DataFrame:
+    """Per source and load week, and for ``all`` weeks: rows, and estimated athletes and records.
+
+    ``sources`` maps each name to its rows, its athlete and its record key. Only sketches are
+    shuffled, and the weekly ones are merged for the total, so each table is read once.
+    """
+    deliveries = stacked(
+        rows.select(
+            F.lit(source).alias("source"),
+            F.trunc("etl_ingested_at", "week").alias("week"),
+            F.when(athlete.isNotNull(), F.xxhash64(athlete)).alias("athlete"),
+            F.xxhash64(*key).alias("record"),
+        )
+        for source, (rows, athlete, key) in sources.items()
+    )
+    counted = ("athlete", "record")
+    return (
+        deliveries.groupBy("source", "week")
+        .agg(F.count("*").alias("n"), *(F.hll_sketch_agg(c, SKETCH_BITS).alias(c) for c in counted))
+        .selectExpr("*", "explode(array(string(week), 'all')) AS period")
+        .groupBy("source", "period")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(c)).alias(f"n_{c}s") for c in counted),
+        )
+    )

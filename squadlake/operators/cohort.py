@@ -1,0 +1,102 @@
+"""The approved roster, and the raw tables restricted to it when they are read.
+
+These rules are wider than the allowlist that scopes an ingest: a stats row may match by id or
+by jersey, and a zero-filled number matches its strength id.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions.text import digits_as_number, has_text, lowered
+from squadlake.functions.times import moment_literal
+from squadlake.operators.latest import newest_per_key
+from squadlake.operators.stats import with_payload
+
+MATCH_FLAGS = ("by_id", "by_payload", "by_jersey")
+
+
+def roster_rows(entries: DataFrame, updated_at: datetime | None) -> DataFrame:
+    """One roster row per athlete on the sheets, from the athlete's last entry."""
+    return newest_per_key(entries, ["strength_id"], ["sheet_id", "row_no"]).select(
+        "strength_id",
+        "profile_id",
+        F.expr("nullif(btrim(last_name || ', ' || first_name, ', '), '') AS display_label"),
+        "jersey",
+        moment_literal(updated_at).alias("updated_at"),
+    )
+
+
+def _flagged(rows: DataFrame, flag: str, key: Column, keys: DataFrame) -> DataFrame:
+    known = keys.toDF("_known").where(has_text("_known")).distinct()
+    matched = rows.join(known, key == F.col("_known"), "left")
+    return matched.selectExpr("* EXCEPT (_known)", f"_known IS NOT NULL AS {flag}")
+
+
+def rostered_stats(stats: DataFrame, identity: DataFrame, roster: DataFrame, *names: str) -> DataFrame:
+    """The raw stats rows that match the roster in any of three ways, with a flag for each.
+
+    ``by_id`` compares the athlete column exactly, ``by_payload`` the document's nested id in any
+    case, and ``by_jersey`` the jersey. Each is an equi-join against distinct keys, so no row is
+    doubled. The payload fields in ``names`` are returned too.
+    """
+    rostered = identity.join(roster, "strength_id", "left_semi")
+    rows = with_payload(stats, "athlete_jersey", "nested_athlete_id", *names)
+    rows = _flagged(rows, "by_id", F.col("athlete_id"), rostered.select(F.trim("tracking_id")))
+    rows = _flagged(rows, "by_payload", lowered("nested_athlete_id"), rostered.select(lowered("tracking_id")))
+    rows = _flagged(rows, "by_jersey", lowered("athlete_jersey"), roster.select(lowered("jersey")))
+    return rows.where(" OR ".join(MATCH_FLAGS)).select(*stats.columns, *MATCH_FLAGS, *names)
+
+
+def rostered_sets(sets: DataFrame, roster: DataFrame) -> DataFrame:
+    """The raw sets whose athlete reference is all digits and, as a number, a roster id."""
+    is_rostered = digits_as_number("athlete_reference") == F.col("strength_id")
+    return sets.join(roster.select("strength_id"), is_rostered, "left_semi")
+
+
+def rostered_profiles(profiles: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each raw profile row once for every roster row that has its id, with that ``strength_id``."""
+    ids = roster.where(has_text("profile_id")).select("strength_id", lowered("profile_id").alias("id"))
+    return profiles.join(ids, lowered("profile_id") == F.col("id")).select(
+        "ingest_id", "strength_id", *(name for name in profiles.columns if name != "ingest_id")
+    )
+
+
+def rostered_wearable(wearable: DataFrame, links: DataFrame, roster: DataFrame) -> DataFrame:
+    """The raw wearable rows of users whose label is, as a number, a roster id."""
+    users = (
+        links.where(has_text("user_id"))
+        .select("user_id", digits_as_number("state_label").alias("strength_id"))
+        .join(roster, "strength_id", "left_semi")
+    )
+    return wearable.join(users, "user_id").select(*wearable.columns, "strength_id")
+
+
+def latest_positions(
+    stats: DataFrame, identity: DataFrame, roster: DataFrame, jersey_first: bool = False
+) -> DataFrame:
+    """The team, position and jersey from each rostered athlete's last synced stats row.
+
+    Rows without any athlete id fall back on their activity, and so collapse to one per activity.
+    With ``jersey_first`` they fall back on team, jersey and position before that.
+    """
+    labels = ("team_name", "position_name", "athlete_jersey")
+    by_activity = "nullif(trim(source_activity_id), '')"
+    by_labels = """IF(coalesce(team_name, athlete_jersey, position_name) IS NULL, NULL,
+        array_join(array(team_name, athlete_jersey, position_name), chr(1), ''))"""
+    candidates = (
+        "athlete_id",
+        "nullif(trim(nested_athlete_id), '')",
+        "nullif(nullif(trim(flat_athlete_id), ''), '0')",
+        *((by_labels, by_activity) if jersey_first else (by_activity, by_labels)),
+        "activity_id",
+    )
+    rows = rostered_stats(
+        stats, identity, roster, *labels, "nested_athlete_id", "flat_athlete_id", "source_activity_id"
+    ).withColumn("roster_key", F.expr(f"coalesce({', '.join(candidates)})"))
+    return newest_per_key(rows, ["roster_key"], ["synced_at", "activity_id", "ingest_id"]).selectExpr(
+        "roster_key", "athlete_id", "athlete_key", *labels, "synced_at AS last_synced_at"
+    )

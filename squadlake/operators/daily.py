@@ -1,0 +1,103 @@
+"""Each source reduced to one row per athlete and day, which is where the sources meet.
+
+All are grouped on the same two columns, so joining them needs no further shuffle.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions.numbers import finite
+from squadlake.operators import jumps, stats, strength, wearable, wellness
+from squadlake.operators.identity import Owners
+
+ATHLETE_DAY = ["internal_key", "day"]
+
+
+def moved(days: DataFrame, later: int, **renamed: str) -> DataFrame:
+    """Daily values under new names, attached to the day that is ``later`` days on."""
+    return days.select(
+        "internal_key",
+        F.date_add("day", later).alias("day"),
+        *(F.col(old).alias(new) for new, old in renamed.items()),
+    )
+
+
+@dataclass(frozen=True)
+class DailySeries:
+    """The daily series of every athlete. A table is read only if one of its series is used.
+
+    Repeated pulls and copied rows count once. Rows without an owner or a day are left out,
+    unless ``keep_unplaced`` asks for them to be counted under a null key.
+    """
+
+    owners: Owners
+    stats_raw: DataFrame
+    jump_events: DataFrame
+    strength_sets: DataFrame
+    wearable_raw: DataFrame
+    wellness_daily: DataFrame
+    keep_unplaced: bool = False
+
+    def _per_day(self, rows: DataFrame, *totals) -> DataFrame:
+        if not self.keep_unplaced:
+            rows = rows.where("internal_key IS NOT NULL AND day IS NOT NULL")
+        return rows.groupBy(*ATHLETE_DAY).agg(*totals)
+
+    def load(self) -> DataFrame:
+        """``n_sessions``, ``player_load`` and ``distance`` of the current stats rows."""
+        rows = stats.current_stats(self.stats_raw, "total_player_load", "total_distance")
+        return self._per_day(
+            self.owners.of_stats(rows),
+            F.count("*").alias("n_sessions"),
+            F.sum("total_player_load").alias("player_load"),
+            F.sum("total_distance").alias("distance"),
+        )
+
+    def jumping(self, measured_only: bool = False) -> DataFrame:
+        """``jumps`` and their mean ``jump_height``; optionally only those with a height above 0."""
+        events = self.jump_events
+        if measured_only:
+            events = events.where("jump_height > 0 AND jump_height < double('inf')")
+        per_id = jumps.jumps(events).groupBy("athlete_id", F.to_date("event_time").alias("day")).agg(
+            F.count("*").alias("jumps"),
+            F.count("jump_height").alias("n_heights"),
+            F.sum("jump_height").alias("sum_height"),
+        )
+        return self._per_day(
+            self.owners.of_tracking(per_id),
+            F.sum("jumps").alias("jumps"),
+            F.expr("try_divide(sum(sum_height), sum(n_heights)) AS jump_height"),
+        )
+
+    def lifting(self) -> DataFrame:
+        """``n_sets``, ``best_peak_velocity`` and ``volume_kg`` of the current sets."""
+        return self._per_day(
+            self.owners.of_strength(strength.current_sets(self.strength_sets)),
+            F.count("*").alias("n_sets"),
+            F.max(finite("peak_velocity")).alias("best_peak_velocity"),
+            F.sum(finite("bar_weight") * F.col("rep_count")).alias("volume_kg"),
+        )
+
+    def sleeps_begun(self) -> DataFrame:
+        """``n_sleeps``: the current sleeps, naps included, that start on the day."""
+        rows = wearable.current_records(self.wearable_raw, "sleep")
+        rows = rows.select("user_id", F.to_date("start").alias("day"))
+        return self._per_day(self.owners.of_wearable(rows), F.count("*").alias("n_sleeps"))
+
+    def rest(self, with_recovery: bool = True) -> DataFrame:
+        """``sleep_hours`` of the main sleeps that end on the day, and the mean ``recovery_score``."""
+        resources = ("sleep", "recovery") if with_recovery else ("sleep",)
+        rows = wearable.current_records(self.wearable_raw, *resources)
+        return self._per_day(
+            self.owners.of_wearable(rows.withColumn("day", wearable.record_day())),
+            wearable.sleep_hours().alias("sleep_hours"),
+            F.expr("avg(recovery_score) FILTER (WHERE resource = 'recovery') AS recovery_score"),
+        )
+
+    def scores(self, *metrics: str) -> DataFrame:
+        """The reported wellness scores, of all metrics unless some are named."""
+        return wellness.reported_scores(self.wellness_daily, metrics or wellness.METRICS)

@@ -1,0 +1,135 @@
+"""Examples and models for morning recovery, next-day soreness and kinds of session."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.operators import clustering, stats
+from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.operators.regression import LinearModel, Moments
+from squadlake.operators.wellness import HIGHEST_SCORE, LOWEST_SCORE
+
+RECOVERY_FEATURES = ("sleep_hours", "previous_load")
+
+BASELINE_FEATURES = ("soreness", "player_load")
+HISTORY_FEATURES = ("usual_soreness", "earlier_soreness")
+
+# Further features are considered only with this many training examples for each weight.
+EXAMPLES_PER_WEIGHT = 20
+
+INTENSITY = ("minutes", "load_per_minute", "metres_per_minute")
+
+
+def rmse(prediction: Column, label: str) -> Column:
+    """An aggregate: the root mean squared error of a prediction."""
+    return F.sqrt(F.avg(F.pow(prediction - F.col(label), 2)))
+
+
+def recovery_examples(series: DailySeries, train_before: date) -> DataFrame:
+    """The days with both sleep and a recovery score, beside the load of the day before."""
+    return (
+        series.rest()
+        .where("sleep_hours IS NOT NULL AND recovery_score IS NOT NULL")
+        .join(moved(series.load(), 1, previous_load="player_load"), ATHLETE_DAY, "left")
+        .fillna(0.0, ["previous_load"])
+        .withColumn("is_training", F.col("day") < train_before)
+        .select(*ATHLETE_DAY, "is_training", *RECOVERY_FEATURES, "recovery_score")
+    )
+
+
+def soreness_examples(series: DailySeries, train_before: date) -> DataFrame:
+    """The days with a soreness score on them and on the next. No feature looks past its day."""
+    history = Window.partitionBy("internal_key").orderBy("day")
+    return (
+        series.scores("soreness")
+        .join(series.load(), ATHLETE_DAY, "left")
+        .select(
+            *ATHLETE_DAY,
+            "soreness",
+            F.coalesce("player_load", F.lit(0.0)).alias("player_load"),
+            F.lead("soreness").over(history).alias("next_soreness"),
+            F.lead("day").over(history).alias("label_day"),
+            F.avg("soreness").over(history).alias("usual_soreness"),
+            F.coalesce(F.lag("soreness").over(history), "soreness").alias("earlier_soreness"),
+        )
+        .where("label_day = date_add(day, 1)")
+        .withColumn("is_training", F.col("label_day") < train_before)
+    )
+
+
+def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
+    """The chosen model, and the baseline that knows only the day's soreness and load.
+
+    The athlete's history joins the model only where it pays for its weights. Without any
+    training example, both models say that tomorrow will be like today.
+    """
+    moments = Moments.of(training, ["next_soreness", *BASELINE_FEATURES, *HISTORY_FEATURES])
+    if not moments.count:
+        unchanged = LinearModel(0.0, {"soreness": 1.0}, 0, 0.0)
+        return unchanged, unchanged
+    candidates = [
+        moments.fit("next_soreness", moments.varying([*BASELINE_FEATURES, *HISTORY_FEATURES[:n]]), 1e-8)
+        for n in range(len(HISTORY_FEATURES) + 1)
+    ]
+    baseline = candidates[0]
+    affordable = [m for m in candidates if moments.count >= EXAMPLES_PER_WEIGHT * len(m.terms())]
+    return min([baseline, *affordable], key=LinearModel.information_criterion), baseline
+
+
+def on_score_scale(prediction: Column) -> Column:
+    """The prediction, held within the scale that scores are given on."""
+    return F.least(F.greatest(prediction, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+
+
+def session_intensities(stats_raw: DataFrame) -> DataFrame:
+    """Length and intensity of each current stats row with a positive time, load and distance."""
+    return (
+        stats.current_stats(stats_raw, *stats.NARROW_METRICS)
+        .where(" AND ".join(f"{name} > 0" for name in stats.NARROW_METRICS))
+        .selectExpr(
+            "ingest_id",
+            "field_time / 60 AS minutes",
+            "total_player_load / minutes AS load_per_minute",
+            "total_distance / minutes AS metres_per_minute",
+        )
+    )
+
+
+@dataclass(frozen=True)
+class SessionTypes:
+    """Kinds of session, numbered by rising load per minute, and the scaling they were found in."""
+
+    offsets: np.ndarray
+    spreads: np.ndarray
+    centres: np.ndarray
+    means: np.ndarray
+
+    @staticmethod
+    def _scaled(sessions: DataFrame, offsets: np.ndarray, spreads: np.ndarray) -> DataFrame:
+        return sessions.withColumns({
+            f"z_{name}": (F.col(name) - offset) / spread if spread else F.lit(0.0)
+            for name, offset, spread in zip(INTENSITY, offsets.tolist(), spreads.tolist())
+        })
+
+    @classmethod
+    def fit(cls, sessions: DataFrame, k: int) -> SessionTypes:
+        """Cluster rows of :func:`session_intensities`, which are read several times."""
+        moments = Moments.of(sessions, INTENSITY)
+        spreads = np.array([moments.spread(name) for name in INTENSITY])
+        centres = means = np.zeros((1, len(INTENSITY)))
+        if moments.count:
+            points = cls._scaled(sessions, moments.means, spreads)
+            centres, means = clustering.k_means(points, [f"z_{name}" for name in INTENSITY], k)
+        order = np.argsort(means[:, INTENSITY.index("load_per_minute")], kind="stable")
+        return cls(moments.means, spreads, centres[order], moments.means + means[order] * spreads)
+
+    def assign(self, sessions: DataFrame) -> DataFrame:
+        """Add each session's ``cluster``."""
+        cluster = clustering.nearest([f"z_{name}" for name in INTENSITY], self.centres)
+        points = self._scaled(sessions, self.offsets, self.spreads)
+        return points.select(*sessions.columns, cluster.alias("cluster"))

@@ -1,0 +1,104 @@
+"""The hand-made crosswalk between athletes and their vendor ids.
+
+Several crosswalk rows may hold one vendor id. Its *owner* is the least ``internal_key`` among
+them, with text ids compared lowered.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions.text import has_text, lowered
+from squadlake.operators.frames import stacked, with_group_totals
+from squadlake.operators.graph import component_roots
+
+ID_COLUMNS = {
+    "tracking": "tracking_id",
+    "strength": "strength_id",
+    "profile": "profile_id",
+    "wearable": "wearable_user_id",
+    "management": "management_id",
+}
+
+
+def _with_owner(rows: DataFrame, key: Column, holders: DataFrame, held: Column, name: str) -> DataFrame:
+    owners = holders.groupBy(held.alias("_held")).agg(F.min("internal_key").alias(name))
+    return rows.join(owners, key == F.col("_held"), "left").drop("_held")
+
+
+def _with_text_owner(rows: DataFrame, key: str, holders: DataFrame, held: str, name: str) -> DataFrame:
+    return _with_owner(rows, lowered(key), holders.where(has_text(held)), lowered(held), name)
+
+
+def with_strength_owner(rows: DataFrame, identity: DataFrame) -> DataFrame:
+    """Add ``internal_key``, the owner of each row's ``strength_id``, or null."""
+    holders = identity.where("strength_id IS NOT NULL")
+    return _with_owner(rows, F.col("strength_id"), holders, F.col("strength_id"), "internal_key")
+
+
+@dataclass(frozen=True)
+class Owners:
+    """Adds ``internal_key`` to the rows of each source. It is null for a row without an owner."""
+
+    identity: DataFrame
+    roster: DataFrame
+
+    def of_tracking(self, rows: DataFrame) -> DataFrame:
+        """By ``athlete_id``."""
+        return _with_text_owner(rows, "athlete_id", self.identity, "tracking_id", "internal_key")
+
+    def of_wearable(self, rows: DataFrame) -> DataFrame:
+        """By ``user_id``."""
+        return _with_text_owner(rows, "user_id", self.identity, "wearable_user_id", "internal_key")
+
+    def of_strength(self, rows: DataFrame) -> DataFrame:
+        """By ``strength_id``."""
+        return with_strength_owner(rows, self.identity)
+
+    def of_stats(self, rows: DataFrame) -> DataFrame:
+        """By ``athlete_id``, or else through the roster rows that have the ``athlete_jersey``."""
+        # Stacking and grouping, unlike a join, leaves Spark a usable estimate of the size.
+        wearers = (
+            stacked([
+                self.identity.select("strength_id", "internal_key"),
+                self.roster.select("strength_id", "jersey"),
+            ])
+            .groupBy("strength_id")
+            .agg(F.min("internal_key").alias("internal_key"), F.min("jersey").alias("jersey"))
+        )
+        rows = _with_text_owner(self.of_tracking(rows), "athlete_jersey", wearers, "jersey", "_wearer")
+        return rows.withColumn("internal_key", F.coalesce("internal_key", "_wearer")).drop("_wearer")
+
+
+def _held_ids(identity: DataFrame) -> DataFrame:
+    """One row per crosswalk row and vendor id in it, beside the id's ``owner`` and holders."""
+    pairs = ", ".join(f"'{source}', string({name})" for source, name in ID_COLUMNS.items())
+    held = (
+        identity.selectExpr("internal_key", f"stack({len(ID_COLUMNS)}, {pairs}) (source, id)")
+        .where(has_text("id"))
+        .select("internal_key", "source", lowered("id").alias("external_id"))
+    )
+    totals = {"n_holders": F.count("*"), "owner": F.min("internal_key")}
+    return with_group_totals(held, ["external_id", "source"], **totals)
+
+
+def external_ids(identity: DataFrame) -> DataFrame:
+    """The crosswalk in long form, showing which ids are claimed by several athletes."""
+    return _held_ids(identity).selectExpr("* EXCEPT (owner)", "internal_key = owner AS is_owner")
+
+
+def people(identity: DataFrame) -> DataFrame:
+    """Group the crosswalk rows that share vendor ids, directly or through other rows.
+
+    Each holder of an id is linked to the id's owner alone, so a widely shared id gives as many
+    links as it has holders and no pairs.
+    """
+    roots = component_roots(_held_ids(identity).select("internal_key", "owner"))
+    members = identity.join(roots, F.col("internal_key") == F.col("node"), "left").selectExpr(
+        "internal_key", "coalesce(root, internal_key) AS person_key", "strength_id"
+    )
+    totals = {"n_rows": F.count("*"), "n_strength_ids": F.count_distinct("strength_id")}
+    return with_group_totals(members, ["person_key"], **totals).drop("strength_id")

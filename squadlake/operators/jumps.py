@@ -1,0 +1,165 @@
+"""Stored movement events: jumps, the sensor signal around them, spikes and bouts."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions.numbers import finite, floor_div, positive
+from squadlake.functions.times import MICROS_PER_SECOND
+from squadlake.operators import sensor
+from squadlake.operators.sensor import MICROS_PER_TICK, STREAM
+
+# A jump's context reaches this far before and after its take-off, in microseconds.
+APPROACH = 2 * MICROS_PER_SECOND
+LANDING = 1 * MICROS_PER_SECOND
+
+# A longer pause than this, in microseconds, ends a bout.
+BOUT_GAP = 30 * MICROS_PER_SECOND
+
+
+def is_jump() -> Column:
+    """Whether an event has a time and a jump attribute above zero."""
+    return F.expr("event_time IS NOT NULL AND jump_attribute > 0 AND jump_attribute < double('inf')")
+
+
+def jumps(events: DataFrame) -> DataFrame:
+    """The distinct events that are jumps."""
+    return events.where(is_jump()).distinct().withColumn("jump_height", finite("jump_height"))
+
+
+def _signal_around(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per take-off and tick in its context, summing up the samples of that tick.
+
+    The join is on stream and time bucket, and both sides have one row per time, so a take-off
+    meets a bounded number of ticks however long or crowded its stream is. ``offset`` is the
+    tick's distance from the take-off in microseconds.
+    """
+    width = APPROACH + LANDING
+    moment = F.unix_micros("event_time")
+    reach = F.sequence(floor_div(moment - APPROACH, width), floor_div(moment + LANDING, width))
+    take_offs = (
+        events.where(is_jump())
+        .join(readings.select(*STREAM).distinct(), STREAM, "left_semi")
+        .withColumn("bucket", F.explode(reach))
+        .groupBy(*STREAM, "bucket", "event_time")
+        .agg(F.max(finite("jump_height")).alias("jump_height"))
+    )
+    bucket = [*STREAM, "bucket"]
+    ticks = (
+        sensor.with_tick(readings)
+        .withColumn("bucket", floor_div(F.col("tick") * MICROS_PER_TICK, width))
+        .join(take_offs, bucket, "left_semi")
+        .distinct()
+        .groupBy(*bucket, "tick")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.max(finite("v")).alias("v"),
+            F.max(F.abs(finite("a"))).alias("accel"),
+            F.sum(positive("hr")).alias("sum_hr"),
+            F.count(positive("hr")).alias("n_hr"),
+        )
+    )
+    return (
+        take_offs.join(ticks, bucket)
+        .withColumn("offset", F.col("tick") * MICROS_PER_TICK - moment)
+        .where(F.col("offset").between(-APPROACH, LANDING))
+    )
+
+
+def sensor_context(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Approach speed, peak acceleration and pulse of each take-off that has samples around it."""
+    return _signal_around(events, readings).groupBy(*STREAM, "event_time", "jump_height").agg(
+        F.sum("n_samples").alias("n_samples"),
+        F.expr("max(v) FILTER (WHERE offset <= 0) AS approach_v"),
+        F.max("accel").alias("peak_accel"),
+        F.expr("try_divide(sum(sum_hr), sum(n_hr)) AS mean_hr"),
+    )
+
+
+@dataclass(frozen=True)
+class SpikeRule:
+    """What an attack looks like: a run-up, a braking plant, and a near-maximal jump."""
+
+    approach_v: float = 2.0
+    braking_share: float = 0.2
+    height_share: float = 0.9
+    min_instants: int = 5
+
+
+def classify_spikes(events: DataFrame, readings: DataFrame, rule: SpikeRule) -> DataFrame:
+    """Label each take-off that has enough signal before it, and give the evidence.
+
+    A blocker or setter jumps from a stand. An attacker runs up, then brakes to turn speed into
+    height. ``kind`` is ``spike`` with all three signs, ``running`` with the run-up but not both
+    others, and ``standing`` without a run-up. ``spike_score`` is the weakest sign as a share of
+    its threshold, so a spike scores at least 1. Height is judged against the athlete's own mean,
+    and an unknown height does not count against a jump.
+    """
+    usual = events.where(is_jump()).distinct().groupBy("athlete_id")
+    usual = usual.agg(F.avg(positive("jump_height")).alias("usual_height"))
+    return (
+        _signal_around(events, readings)
+        .where("offset <= 0 AND v IS NOT NULL")
+        .groupBy(*STREAM, "event_time", "jump_height")
+        .agg(
+            F.count("*").alias("n_instants"),
+            F.max("v").alias("approach_v"),
+            F.max_by("v", "offset").alias("take_off_v"),
+        )
+        .where(F.col("n_instants") >= rule.min_instants)
+        .join(usual, "athlete_id", "left")
+        .selectExpr(
+            *STREAM,
+            "event_time",
+            "jump_height",
+            "approach_v",
+            "take_off_v",
+            "IF(approach_v > 0, 1 - take_off_v / approach_v, 0) AS braking_share",
+            "round(jump_height / usual_height, 6) AS height_share",
+            f"""least(approach_v / {rule.approach_v}, braking_share / {rule.braking_share},
+                      height_share / {rule.height_share}) AS spike_score""",
+            "spike_score >= 1 AS is_spike",
+            f"""CASE WHEN is_spike THEN 'spike' WHEN approach_v >= {rule.approach_v} THEN 'running'
+                     ELSE 'standing' END AS kind""",
+        )
+    )
+
+
+def _joined(pieces: DataFrame, group: Column | str) -> DataFrame:
+    return pieces.groupBy(*STREAM, group).agg(
+        F.min("start_at").alias("start_at"),
+        F.max("end_at").alias("end_at"),
+        *(F.sum(name).alias(name) for name in ("n_jumps", "n_heights", "sum_height")),
+        F.max("max_height").alias("max_height"),
+    ).select(pieces.columns)
+
+
+def bout_pieces(distinct_jumps: DataFrame) -> DataFrame:
+    """Jumps summed up per stretch of :data:`BOUT_GAP`; those in one stretch share a bout."""
+    height = finite("jump_height")
+    single = distinct_jumps.select(
+        *STREAM,
+        F.col("event_time").alias("start_at"),
+        F.col("event_time").alias("end_at"),
+        F.lit(1).alias("n_jumps"),
+        height.isNotNull().cast("int").alias("n_heights"),
+        height.alias("sum_height"),
+        height.alias("max_height"),
+    )
+    return _joined(single, floor_div(F.unix_micros("start_at"), BOUT_GAP))
+
+
+def merge_bouts(pieces: DataFrame) -> DataFrame:
+    """Join the pieces and bouts of a stream that lie at most :data:`BOUT_GAP` apart.
+
+    A stream has at most two pieces per minute, however many jumps it holds.
+    """
+    in_order = Window.partitionBy(*STREAM).orderBy("start_at")
+    ended = F.max("end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = pieces.withColumn(
+        "pause", F.unix_micros("start_at") - F.unix_micros(ended)
+    ).withColumn("bout", F.count_if(F.col("pause") > BOUT_GAP).over(in_order))
+    return _joined(numbered.select(*pieces.columns, "bout"), "bout").drop("bout")

@@ -1,0 +1,128 @@
+"""The dashboards' marts, by athlete and day and by session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions.text import has_text, lowered
+from squadlake.operators import jumps, stats, strength, wearable, wellness
+from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.operators.frames import stacked
+from squadlake.operators.latest import LOAD_ORDER
+
+# The column of the daily mart that counts each source's rows.
+SOURCE_COUNTS = {"stats": "n_sessions", "jumps": "jumps", "sets": "n_sets", "sleeps": "n_sleeps"}
+
+
+def athlete_days(series: DailySeries) -> DataFrame:
+    """One row per athlete and day found in tracking, jumps, lifting or sleep."""
+    counts = (F.expr(f"coalesce(max({name}), 0) AS {name}") for name in SOURCE_COUNTS.values())
+    values = (F.max(name).alias(name) for name in ("player_load", "distance", "best_peak_velocity"))
+    return (
+        stacked([series.load(), series.jumping(), series.lifting(), series.sleeps_begun()])
+        .groupBy(*ATHLETE_DAY)
+        .agg(*counts, *values)
+        .withColumn("load_index", F.try_divide("player_load", "jumps"))
+    )
+
+
+def unplaced_counts(days: DataFrame) -> DataFrame:
+    """Per source, how many rows of :func:`athlete_days` lack an owner, and how many a day."""
+    pairs = ", ".join(f"'{source}', {name}" for source, name in SOURCE_COUNTS.items())
+    return (
+        days.selectExpr(*ATHLETE_DAY, f"stack({len(SOURCE_COUNTS)}, {pairs}) (source, n)")
+        .groupBy("source")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(IF(internal_key IS NULL, n, 0)) AS without_owner"),
+            F.expr("sum(IF(day IS NULL, n, 0)) AS without_day"),
+        )
+    )
+
+
+def session_summaries(stats_raw: DataFrame, jump_events: DataFrame) -> DataFrame:
+    """One row per activity, labelled by its newest current stats row. No roster applies."""
+    labels = ("activity_name", "team_name")
+    sessions = (
+        stats.current_stats(stats_raw, *labels, "total_player_load", "total_distance")
+        .groupBy("activity_id")
+        .agg(
+            F.max_by(F.struct(*labels, "day"), F.struct(*LOAD_ORDER)).alias("newest"),
+            F.count("*").alias("n_athletes"),
+            F.sum("total_player_load").alias("total_load"),
+            F.avg("total_player_load").alias("mean_load"),
+            F.max("total_player_load").alias("max_load"),
+            F.sum("total_distance").alias("total_distance"),
+        )
+    )
+    jump_counts = jumps.jumps(jump_events).groupBy("activity_id").count()
+    return sessions.join(jump_counts, "activity_id", "left").selectExpr(
+        "activity_id",
+        "newest.*",
+        "* EXCEPT (activity_id, newest, count)",
+        "coalesce(count, 0) AS jumps",
+        "total_load / count AS load_index",
+    )
+
+
+def timeline(series: DailySeries) -> DataFrame:
+    """Every series of every athlete in long form: one row per day and metric with a value."""
+
+    def layer(source: str, days: DataFrame, **metrics: str) -> DataFrame:
+        pairs = ", ".join(f"'{metric}', double({name})" for metric, name in metrics.items())
+        return days.selectExpr(
+            *ATHLETE_DAY, f"'{source}' AS source", f"stack({len(metrics)}, {pairs}) (metric, value)"
+        )
+
+    known_scores = series.scores().join(series.owners.identity, "internal_key", "left_semi")
+    return stacked([
+        layer("tracking", series.load(), player_load="player_load"),
+        layer("tracking", series.jumping(), jumps="jumps", jump_height="jump_height"),
+        layer("strength", series.lifting(), peak_velocity="best_peak_velocity"),
+        layer("wearable", series.rest(), sleep_hours="sleep_hours", recovery_score="recovery_score"),
+        layer("wellness", known_scores, **{metric: metric for metric in wellness.METRICS}),
+    ]).where("value IS NOT NULL")
+
+
+def training_days(series: DailySeries) -> DataFrame:
+    """One row per athlete and day with a session or a jump: load, jumps and jump height."""
+    return series.load().join(series.jumping(), ATHLETE_DAY, "full").selectExpr(
+        *ATHLETE_DAY, "player_load", "coalesce(jumps, 0) AS jumps", "jump_height"
+    )
+
+
+def with_wellness(series: DailySeries) -> DataFrame:
+    """Each training day beside its reported scores and the next day's soreness."""
+    next_day = moved(series.scores("soreness"), -1, next_day_soreness="soreness")
+    days = training_days(series).join(series.scores(), ATHLETE_DAY, "left")
+    return days.join(next_day, ATHLETE_DAY, "left")
+
+
+def source_coverage(series: DailySeries, profiles: DataFrame) -> DataFrame:
+    """For each roster row, the last day on which each source had data, and how many have none."""
+    owners = series.owners
+
+    def last_day(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.max("day").alias(name))
+
+    sessions = owners.of_stats(stats.current_stats(series.stats_raw))
+    sleeps = wearable.current_records(series.wearable_raw, "sleep")
+    sleeps = owners.of_wearable(sleeps.groupBy("user_id").agg(F.max(wearable.record_day()).alias("day")))
+    lifts = strength.current_sets(series.strength_sets)
+    pulled = profiles.where(has_text("profile_id")).select(lowered("profile_id").alias("pulled"))
+    days = ("last_session_day", "last_lift_day", "last_sleep_day")
+    return (
+        owners.of_strength(owners.roster)
+        .join(last_day(lifts, "strength_id", "last_lift_day"), "strength_id", "left")
+        .join(pulled.distinct(), lowered("profile_id") == F.col("pulled"), "left")
+        .join(last_day(sessions, "internal_key", "last_session_day"), "internal_key", "left")
+        .join(last_day(sleeps, "internal_key", "last_sleep_day"), "internal_key", "left")
+        .selectExpr(
+            "strength_id",
+            "internal_key",
+            *days,
+            "pulled IS NOT NULL AS has_profile",
+            " + ".join(f"int({name} IS NULL)" for name in (*days, "pulled")) + " AS n_missing",
+        )
+    )

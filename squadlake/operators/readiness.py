@@ -1,0 +1,156 @@
+"""Jump height as a sign of readiness: its norm, what moves with it, and why it changed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions.numbers import NOISE, denoised
+from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.operators.frames import stacked
+from squadlake.operators.regression import LinearModel, Moments
+
+# An athlete's norm is the mean over the days before, and needs this many of them.
+NORM_DAYS = 28
+MIN_NORM_DAYS = 3
+
+MIN_PAIRS = 5
+CONTEXT = ("sleep_hours", "soreness", "previous_load")
+
+# The possible causes of a change, and the source of each.
+CAUSES = {
+    "previous_day_load": "load",
+    "weekly_load": "load",
+    "recent_lifting_kg": "lifting",
+    "sleep_hours": "sleep",
+    "soreness": "wellness",
+    "mental_wellbeing": "wellness",
+    "physical_wellbeing": "wellness",
+}
+
+# The causes overlap, a hard day being part of a hard week, so their weights are shrunk a little.
+CAUSE_RIDGE = 0.05
+
+
+def _days_before(days: int) -> Window:
+    return Window.partitionBy("internal_key").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+
+
+def _norm(value: Column | str) -> Column:
+    before = _days_before(NORM_DAYS)
+    return F.when(F.count(value).over(before) >= MIN_NORM_DAYS, F.avg(value).over(before))
+
+
+def _heights_in_context(series: DailySeries) -> DataFrame:
+    return (
+        series.jumping(measured_only=True)
+        .join(series.rest(with_recovery=False), ATHLETE_DAY, "left")
+        .join(series.scores("soreness"), ATHLETE_DAY, "left")
+        .join(moved(series.load(), 1, previous_load="player_load"), ATHLETE_DAY, "left")
+        .fillna(0.0, ["previous_load"])
+    )
+
+
+def height_baselines(series: DailySeries) -> DataFrame:
+    """Each day's mean jump height against the athlete's norm, beside sleep, soreness and load."""
+    return _heights_in_context(series).withColumn("baseline", _norm("jump_height")).selectExpr(
+        *ATHLETE_DAY,
+        "jumps AS n_jumps",
+        "jump_height",
+        "baseline",
+        "try_divide(jump_height, baseline) AS height_ratio",
+        *CONTEXT,
+    )
+
+
+def height_correlations(series: DailySeries) -> DataFrame:
+    """Per athlete, how daily jump height correlates with each part of its context."""
+    pairs = ", ".join(f"'{name}', double({name})" for name in CONTEXT)
+    both_vary = F.expr(f"least(max(x) - min(x), max(jump_height) - min(jump_height)) >= {NOISE}")
+    pearson = F.expr("covar_pop(x, jump_height) / (stddev_pop(x) * stddev_pop(jump_height))")
+    return (
+        _heights_in_context(series)
+        .selectExpr("internal_key", "jump_height", f"stack({len(CONTEXT)}, {pairs}) (driver, x)")
+        .where("x IS NOT NULL")
+        .groupBy("internal_key", "driver")
+        .agg(F.count("*").alias("n_days"), F.when(both_vary, denoised(pearson)).alias("correlation"))
+        .where(F.col("n_days") >= MIN_PAIRS)
+    )
+
+
+def departures(series: DailySeries) -> DataFrame:
+    """Each jumping day's ``change`` from the height norm, and how far each cause was from its own.
+
+    Every cause has its value, ``usual_<cause>`` over the recent jumping days, and ``off_<cause>``,
+    their difference. A cause that was not measured counts as usual.
+    """
+    measured = ("jump_height", "player_load", "volume_kg", "sleep_hours", *series.scores().columns[2:])
+    sources = [
+        series.jumping(measured_only=True),
+        series.load(),
+        series.lifting(),
+        series.rest(with_recovery=False),
+        series.scores(),
+    ]
+
+    def total(name: str, days: int) -> Column:
+        return F.coalesce(F.sum(name).over(_days_before(days)), F.lit(0.0))
+
+    return (
+        stacked(sources)
+        .groupBy(*ATHLETE_DAY)
+        .agg(*(F.max(name).cast("double").alias(name) for name in measured))
+        .withColumns({
+            "previous_day_load": total("player_load", 1),
+            "weekly_load": total("player_load", 7),
+            "recent_lifting_kg": total("volume_kg", 2),
+        })
+        .where("jump_height IS NOT NULL")
+        .withColumns({"baseline": _norm("jump_height"), **{f"usual_{c}": _norm(c) for c in CAUSES}})
+        .where("baseline > 0")
+        .selectExpr(
+            "* EXCEPT (player_load, volume_kg)",
+            "jump_height / baseline - 1 AS change",
+            *(f"coalesce({cause} - usual_{cause}, 0) AS off_{cause}" for cause in CAUSES),
+        )
+    )
+
+
+def fit_causes(days: DataFrame) -> LinearModel | None:
+    """How much jump height changes, across all athletes, per unit that a cause is off its norm."""
+    offs = [f"off_{cause}" for cause in CAUSES]
+    moments = Moments.of(days, ["change", *offs])
+    return moments.fit("change", moments.varying(offs), CAUSE_RIDGE)
+
+
+def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float) -> DataFrame:
+    """For each day that is at least ``min_change`` off the norm, the causes that pushed that way.
+
+    A cause's ``effect`` is its weight times its departure from the athlete's norm, as a share of
+    jump height. The last row of a day, ``unexplained``, is what the listed causes leave of the
+    change, so each day's effects add up to it. These are associations, not proof of cause.
+    """
+    weights = model.weights if model else {}
+    causes = ", ".join(
+        f"""named_struct(
+            'effect', off_{cause} * {weights.get(f"off_{cause}", 0.0)!r}D, 'cause', '{cause}',
+            'source', '{source}', 'value', {cause}, 'usual', usual_{cause})"""
+        for cause, source in CAUSES.items()
+    )
+    remainder = """named_struct('effect', change - aggregate(pushing, 0D, (sum, c) -> sum + c.effect),
+        'cause', 'unexplained', 'source', 'none', 'value', NULL, 'usual', NULL)"""
+    day = (*ATHLETE_DAY, "jump_height", "baseline", "change")
+    return (
+        days.where(F.abs("change") >= min_change)
+        .selectExpr(*day, f"sort_array(filter(array({causes}), c -> c.effect * change > 0)) AS pushing")
+        .selectExpr(
+            *day,
+            f"posexplode(array_append(IF(change < 0, pushing, reverse(pushing)), {remainder})) (place, c)",
+        )
+        .selectExpr(
+            *day,
+            "place + 1 AS rank",
+            *(f"c.{name}" for name in ("cause", "source", "value", "usual", "effect")),
+            "try_divide(c.effect, change) AS share_of_change",
+        )
+    )

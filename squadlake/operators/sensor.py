@@ -1,0 +1,304 @@
+"""Stored 10 Hz streams: samples, instants, and what they say about a session.
+
+A *stream* is one athlete in one activity. Its *samples* are the distinct rows with a time, and
+an *instant* is one time with the greatest of each reading. Time is held exactly, as ``tick``:
+hundredths of a second since the epoch.
+
+Streams differ hugely in length. Whatever depends on order is therefore worked out in slices of
+ten minutes, which bounds what one task sorts, and the slices are then stitched together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions.numbers import finite, floor_div, positive
+from squadlake.functions.text import column
+from squadlake.functions.times import END_SECOND, FIRST_SECOND, MICROS_PER_SECOND
+from squadlake.operators.frames import with_group_totals
+
+STREAM = ["activity_id", "athlete_id"]
+
+TICKS_PER_SECOND = 100
+MICROS_PER_TICK = MICROS_PER_SECOND // TICKS_PER_SECOND
+INSTANTS_PER_SECOND = 10
+SLICE_TICKS = 600 * TICKS_PER_SECOND
+
+# Pulse zones 2 to 5 begin at these tenths of the athlete's highest pulse.
+ZONE_TENTHS = (6, 7, 8, 9)
+
+
+def has_time() -> Column:
+    """Whether a row has both parts of a time in the years 1-9999. Never null."""
+    return F.expr(f"(ts >= {FIRST_SECOND} AND ts < {END_SECOND} AND ts IS NOT NULL AND cs IS NOT NULL)")
+
+
+def tick_time(tick: Column | str) -> Column:
+    """The timestamp of a tick."""
+    return F.timestamp_micros(column(tick) * MICROS_PER_TICK)
+
+
+def with_tick(rows: DataFrame) -> DataFrame:
+    """The rows that have a time, with their ``tick``."""
+    return rows.where(has_time()).selectExpr("*", f"ts * {TICKS_PER_SECOND} + cs AS tick")
+
+
+def samples(readings: DataFrame) -> DataFrame:
+    """The distinct rows that have a time, with their ``tick``."""
+    return with_tick(readings.distinct())
+
+
+def instants(readings: DataFrame, *names: str) -> DataFrame:
+    """One row per stream and tick, with the greatest finite value of each named reading."""
+    greatest = (F.max(finite(name)).alias(name) for name in names)
+    return with_tick(readings).groupBy(*STREAM, "tick").agg(*greatest)
+
+
+def _sliced(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice", floor_div("tick", SLICE_TICKS))
+
+
+def _in_slice() -> Window:
+    return Window.partitionBy(*STREAM, "slice").orderBy("tick")
+
+
+def first_instants(readings: DataFrame, count: int = 3) -> DataFrame:
+    """Each stream's ``count`` earliest instants, numbered by ``place``."""
+    in_stream = Window.partitionBy(*STREAM).orderBy("tick")
+    names = ("v", "a", "hr", "x", "y")
+    return (
+        instants(readings, *names)
+        .withColumn("place", F.row_number().over(in_stream))
+        .where(F.col("place") <= count)
+        .select(*STREAM, "place", tick_time("tick").alias("sample_time"), *names)
+    )
+
+
+def buckets(readings: DataFrame, seconds: int = 10) -> DataFrame:
+    """Speed and pulse per stream and bucket of ``seconds``, aligned to the epoch."""
+    if seconds < 1:
+        raise ValueError("a bucket is at least one second long")
+    width = seconds * TICKS_PER_SECOND
+    start = tick_time(floor_div("tick", width) * width)
+    return samples(readings).groupBy(*STREAM, start.alias("bucket_start")).agg(
+        F.count("*").alias("n_samples"),
+        F.avg(finite("v")).alias("mean_v"),
+        F.max(finite("v")).alias("max_v"),
+        F.avg(positive("hr")).alias("mean_hr"),
+        F.max(positive("hr")).alias("max_hr"),
+    )
+
+
+def sliding_windows(distinct_rows: DataFrame) -> DataFrame:
+    """Sums and maxima per stream and minute, for minutes that start every half minute.
+
+    Each sample is added to its half minute once, and each half then to its two minutes.
+    """
+    half = 30 * TICKS_PER_SECOND
+    halves = with_tick(distinct_rows).groupBy(*STREAM, floor_div("tick", half).alias("half")).agg(
+        F.count("*").alias("n_samples"),
+        F.count(finite("v")).alias("n_speeds"),
+        F.sum(finite("v")).alias("sum_v"),
+        F.max(finite("v")).alias("max_v"),
+        F.max(positive("hr")).alias("max_hr"),
+    )
+    starts = F.array(*(tick_time((F.col("half") - back) * half) for back in (0, 1)))
+    return halves.withColumn("window_start", F.explode(starts)).drop("half")
+
+
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """Add up the parts of :func:`sliding_windows` that belong to one window."""
+    return parts.groupBy(*STREAM, "window_start").agg(
+        *(F.sum(name).alias(name) for name in ("n_samples", "n_speeds", "sum_v")),
+        *(F.max(name).alias(name) for name in ("max_v", "max_hr")),
+    )
+
+
+def manifest(archived: DataFrame) -> DataFrame:
+    """One row per stream of archived samples, which name the ``file`` they were read from."""
+    in_one_place = "IF(min(file) = max(file), min(file), regexp_replace(min(file), '/[^/]*$', ''))"
+    return (
+        with_tick(archived)
+        .groupBy(*STREAM, "file", "stream_type", "synced_at")
+        .agg(F.count("*").alias("n"), F.min("tick").alias("first"), F.max("tick").alias("last"))
+        .groupBy(*STREAM)
+        .agg(
+            F.expr(f"{in_one_place} AS storage_url"),
+            F.sum("n").alias("row_count"),
+            F.max("stream_type").alias("stream_type"),
+            tick_time(F.min("first")).alias("first_at"),
+            tick_time(F.max("last")).alias("last_at"),
+            F.max("synced_at").alias("synced_at"),
+        )
+    )
+
+
+def stream_summaries(readings: DataFrame) -> DataFrame:
+    """Each stream's length, gaps, distance, load, speed and pulse.
+
+    Distance and load sum the rises of the device's counters; a fall is a reset and adds nothing.
+    """
+    counters = ("tick", "o", "pl")
+
+    def summarise(spans: DataFrame, keys: list[str]) -> DataFrame:
+        """Join consecutive spans into one, counting what happens between them."""
+        earlier = Window.partitionBy(*keys).orderBy("first_tick")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        steps = {f"{c}_step": F.col(f"first_{c}") - F.last(f"last_{c}", True).over(earlier) for c in counters}
+        ends = (
+            f"{pick}_by({end}_{c}, first_tick) FILTER (WHERE {end}_{c} IS NOT NULL) AS {end}_{c}"
+            for c in counters
+            for pick, end in (("min", "first"), ("max", "last"))
+        )
+        totals = (
+            *(f"sum({name}) AS {name}" for name in ("n", "sum_v", "n_v", "sum_hr", "n_hr")),
+            *(f"max({name}) AS {name}" for name in ("max_v", "max_hr")),
+            *(f"sum({c}_rise + greatest({c}_step, 0)) AS {c}_rise" for c in ("o", "pl")),
+            f"sum(n_gaps + IF(tick_step > {TICKS_PER_SECOND}, 1, 0)) AS n_gaps",
+        )
+        return spans.withColumns(steps).groupBy(*keys).agg(*map(F.expr, (*ends, *totals)))
+
+    single_instants = (
+        _sliced(instants(readings, "o", "pl", "v", "hr"))
+        .withColumn("hr", positive("hr"))
+        .selectExpr(
+            *STREAM,
+            "slice",
+            *(f"{c} AS {end}_{c}" for c in counters for end in ("first", "last")),
+            *(f"{c} AS {total}_{c}" for c in ("v", "hr") for total in ("sum", "max")),
+            *(f"int({c} IS NOT NULL) AS n_{c}" for c in ("v", "hr")),
+            "1 AS n",
+            "0 AS n_gaps",
+            "0D AS o_rise",
+            "0D AS pl_rise",
+        )
+    )
+    return summarise(summarise(single_instants, [*STREAM, "slice"]), STREAM).selectExpr(
+        *STREAM,
+        "n AS n_instants",
+        f"(last_tick - first_tick) / {TICKS_PER_SECOND} AS duration_s",
+        "n_gaps",
+        "o_rise AS distance",
+        "pl_rise AS player_load",
+        "try_divide(sum_v, n_v) AS mean_v",
+        "max_v",
+        "try_divide(sum_hr, n_hr) AS mean_hr",
+        "max_hr",
+    )
+
+
+def peak_minutes(readings: DataFrame) -> DataFrame:
+    """The greatest distance that each stream covers within a minute, beside the athlete's best.
+
+    A minute is the difference of two running sums, so its cost does not grow with its length.
+    Each slice also receives the last minute of the slice before it.
+    """
+    minute = 60 * TICKS_PER_SECOND
+    home = floor_div("tick", SLICE_TICKS)
+
+    def covered_until(offset: int) -> Column:
+        frame = _in_slice().rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("v").over(frame), F.lit(0.0))
+
+    peaks = (
+        instants(readings.where(finite("v").isNotNull()), "v")
+        .withColumn("slice", F.explode(F.sequence(home, floor_div(F.col("tick") + minute, SLICE_TICKS))))
+        .withColumn("distance", (covered_until(0) - covered_until(-minute)) / INSTANTS_PER_SECOND)
+        .where(F.col("slice") == home)
+        .groupBy(*STREAM)
+        .agg(F.max("distance").alias("peak_distance"))
+    )
+    return with_group_totals(peaks, ["athlete_id"], athlete_best=F.max("peak_distance")).selectExpr(
+        "*", "IF(athlete_best > 0, peak_distance / athlete_best, NULL) AS share_of_best"
+    )
+
+
+def speed_efforts(
+    readings: DataFrame, min_speed: float = 3.0, max_gap_s: float = 0.2, min_duration_s: float = 1.0
+) -> DataFrame:
+    """The runs of fast instants, without a longer gap or a slow instant, that last long enough."""
+    max_gap, min_ticks = (round(s * TICKS_PER_SECOND) for s in (max_gap_s, min_duration_s))
+    fast_tick = F.when(F.col("v") >= min_speed, F.col("tick"))
+    goes_on = F.col("tick") - F.lag(fast_tick).over(_in_slice()) <= max_gap
+    pieces = (
+        _sliced(instants(readings, "v"))
+        .withColumns({
+            "begins": ~goes_on.eqNullSafe(True),
+            "opens_slice": F.lag("tick").over(_in_slice()).isNull(),
+            "closes_slice": F.lead("tick").over(_in_slice()).isNull(),
+        })
+        .where(fast_tick.isNotNull())
+        .withColumn("piece", F.count_if("begins").over(_in_slice()))
+        .groupBy(*STREAM, "slice", "piece")
+        .agg(
+            F.min("tick").alias("first_tick"),
+            F.max("tick").alias("last_tick"),
+            F.count("*").alias("n"),
+            F.max("v").alias("peak_v"),
+            F.sum("v").alias("sum_v"),
+            F.bool_or("opens_slice").alias("opens_slice"),
+            F.bool_or("closes_slice").alias("closes_slice"),
+        )
+    )
+    # Only pieces at the edge of a slice can belong together; any other is a group of its own.
+    at_edges = Window.partitionBy(*STREAM, "alone").orderBy("first_tick")
+    open_end = F.lag(F.when(F.col("closes_slice"), F.col("last_tick"))).over(at_edges)
+    continues = F.col("opens_slice") & (F.col("first_tick") - open_end <= max_gap)
+    return (
+        pieces.selectExpr("*", "IF(opens_slice OR closes_slice, NULL, first_tick) AS alone")
+        .withColumn("begins", ~continues.eqNullSafe(True))
+        .withColumn("run", F.count_if("begins").over(at_edges))
+        .groupBy(*STREAM, "alone", "run")
+        .agg(
+            F.min("first_tick").alias("first_tick"),
+            F.max("last_tick").alias("last_tick"),
+            F.sum("n").alias("n_instants"),
+            F.max("peak_v").alias("peak_v"),
+            F.expr("sum(sum_v) / sum(n) AS mean_v"),
+        )
+        .where(f"last_tick - first_tick >= {min_ticks}")
+        .select(
+            *STREAM,
+            tick_time("first_tick").alias("start_at"),
+            tick_time("last_tick").alias("end_at"),
+            "n_instants",
+            "peak_v",
+            "mean_v",
+        )
+    )
+
+
+def pulse_zones(readings: DataFrame) -> DataFrame:
+    """Each stream's time in five pulse zones, relative to the athlete's highest pulse ever.
+
+    Instants are counted per pulse value first, so the join by athlete moves only those counts.
+    """
+    beating = readings.where(positive("hr").isNotNull() & has_time())
+    highest = beating.groupBy("athlete_id").agg(F.max("hr").alias("athlete_max_hr"))
+    zone = " + ".join(["1", *(f"int(10 * hr >= {k} * athlete_max_hr)" for k in ZONE_TENTHS)])
+    return (
+        instants(beating, "hr")
+        .groupBy(*STREAM, "hr")
+        .count()
+        .join(highest, "athlete_id")
+        .groupBy(*STREAM, F.expr(f"{zone} AS zone"), "athlete_max_hr")
+        .agg(F.sum("count").alias("n"))
+        .selectExpr(
+            "* EXCEPT (n)",
+            f"n / {INSTANTS_PER_SECOND} AS seconds",
+            "n / sum(n) OVER (PARTITION BY activity_id, athlete_id) AS share",
+        )
+    )
+
+
+def speed_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Each athlete's speed percentiles while moving, off by at most ``1 / accuracy`` in rank."""
+    percents = (50, 90, 99)
+    sketch = F.percentile_approx("v", [percent / 100 for percent in percents], accuracy)
+    return (
+        samples(readings.where(positive("v").isNotNull()))
+        .groupBy("athlete_id")
+        .agg(F.count("*").alias("n_samples"), F.max("v").alias("max_v"), sketch.alias("speeds"))
+        .selectExpr("* EXCEPT (speeds)", *(f"speeds[{i}] AS v_p{p}" for i, p in enumerate(percents)))
+    )

@@ -1,0 +1,99 @@
+"""10 Hz samples from landed sensor responses. Only the first block of a body counts.
+
+These are the largest bodies, and nearly all fit the vendor's schema, so they are read in one
+typed pass. Only a body with a misfit, such as a quoted number, is taken apart sample by sample.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions import documents, fields
+from squadlake.sources.responses import is_good
+
+# A sample's measured columns, and the vendor's names for them.
+READINGS = {
+    "lat": "lat", "lon": "long", "o": "o", "v": "v", "a": "a", "hr": "hr", "pl": "pl", "mp": "mp",
+    "sl": "sl", "x": "x", "y": "y",
+}
+BLOCK_FIELDS = {"stream_type": fields.text("stream_type"), "device_id": fields.text("device_id")}
+SAMPLE_FIELDS = {
+    "ts": fields.integer("ts"),
+    "cs": fields.integer("cs", "INT"),
+    **{name: fields.number(key) for name, key in READINGS.items()},
+}
+REQUEST = ("response_id", "activity_id", "athlete_id")
+
+
+def _with_first_block(responses: DataFrame, sample_type: str) -> DataFrame:
+    """Add :data:`BLOCK_FIELDS` and ``block``, which holds the samples as ``typed`` or as ``texts``.
+
+    ``block`` is null unless the body is a list that starts with an object.
+    """
+
+    def block(labels: Column, typed: Column, texts: Column) -> Column:
+        return F.struct(labels.alias("labels"), typed.alias("typed"), texts.alias("texts"))
+
+    def from_typed(first: Column) -> Column:
+        labels = F.to_json(F.struct(*(first[name].alias(name) for name in BLOCK_FIELDS)))
+        return F.when(first.isNotNull(), block(labels, F.coalesce(first["data"], F.array()), F.array()))
+
+    def from_text(first: Column) -> Column:
+        texts = F.coalesce(documents.parsed(first, "STRUCT<data: ARRAY<STRING>>")["data"], F.array())
+        labels = documents.excerpt(first, *BLOCK_FIELDS)
+        return F.when(first.startswith("{"), block(labels, F.array(), texts))
+
+    members = ", ".join(f"{name}: VARIANT" for name in BLOCK_FIELDS)
+    typed = documents.parsed_exactly("body", f"ARRAY<STRUCT<{members}, data: ARRAY<{sample_type}>>>")
+    first_block = F.coalesce(
+        documents.let(F.get(typed, 0), from_typed),
+        documents.let(F.get(documents.elements(documents.guarded("body", "{")), 0), from_text),
+    )
+    rows = documents.with_evaluated(responses, "block", F.when(F.col("status") == 200, first_block))
+    return fields.with_fields(rows, "block.labels", **BLOCK_FIELDS)
+
+
+def unpacked_samples(responses: DataFrame) -> DataFrame:
+    """One row per object in the first block's data. ``sample_no`` counts all its elements."""
+    readings = ", ".join(f"{key}: DOUBLE" for key in READINGS.values())
+    samples = (
+        _with_first_block(responses, f"STRUCT<ts: BIGINT, cs: INT, {readings}>")
+        .selectExpr(
+            "pull_id",
+            *REQUEST,
+            *BLOCK_FIELDS,
+            "posexplode(arrays_zip(block.typed, block.texts)) AS (sample_no, sample)",
+        )
+        .where("sample.typed IS NOT NULL OR startswith(sample.texts, '{')")
+    )
+    return fields.with_fields(samples, "sample.texts", **SAMPLE_FIELDS).selectExpr(
+        "pull_id",
+        "response_id",
+        "sample_no",
+        "activity_id",
+        "athlete_id",
+        *BLOCK_FIELDS,
+        "coalesce(sample.typed.ts, ts) AS ts",
+        "coalesce(sample.typed.cs, cs) AS cs",
+        *(
+            f"IF(abs(sample.typed.{key}) < double('inf'), sample.typed.{key}, {name}) AS {name}"
+            for name, key in READINGS.items()
+        ),
+    )
+
+
+def stream_profiles(responses: DataFrame) -> DataFrame:
+    """Each response's ``outcome`` and, if that is ``ok``, what its first block delivers."""
+    first_sample_keys = F.coalesce(
+        F.map_keys(F.get("block.typed", 0)), F.json_object_keys(F.get("block.texts", 0)), F.array()
+    )
+    has_block = F.col("block").isNotNull()
+    return _with_first_block(responses, "MAP<STRING, DOUBLE>").select(
+        *REQUEST,
+        F.when(has_block, "ok").when(is_good(), "empty").otherwise("failed").alias("outcome"),
+        *BLOCK_FIELDS,
+        F.expr("array_size(block.typed) + array_size(block.texts) AS n_samples"),
+        F.when(has_block, F.array_join(F.sort_array(F.array_distinct(first_sample_keys)), ","))
+        .alias("sample_columns"),
+    )

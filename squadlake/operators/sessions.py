@@ -1,0 +1,67 @@
+"""Tracked sessions matched, by time, to what the wearable recorded around them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from squadlake.functions.numbers import positive
+from squadlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, from_epoch
+from squadlake.operators import intervals, stats, wearable
+from squadlake.operators.identity import Owners
+from squadlake.operators.latest import LOAD_ORDER
+
+
+def _owned_sessions(stats_raw: DataFrame, owners: Owners) -> DataFrame:
+    rows = owners.of_stats(stats.current_stats(stats_raw, "end_time", "total_player_load"))
+    return rows.select(
+        "internal_key",
+        from_epoch(positive("start_time")).alias("start"),
+        from_epoch("end_time").alias("end"),
+        "ingest_id",
+        "activity_id",
+        "total_player_load",
+    ).where("internal_key IS NOT NULL AND start IS NOT NULL")
+
+
+def _owned_records(wearable_raw: DataFrame, owners: Owners, resource: str) -> DataFrame:
+    rows = owners.of_wearable(wearable.current_records(wearable_raw, resource))
+    return rows.where("internal_key IS NOT NULL AND start < end")
+
+
+def with_preceding_sleep(stats_raw: DataFrame, wearable_raw: DataFrame, owners: Owners) -> DataFrame:
+    """Each session beside the athlete's last main sleep that ended within the day before it."""
+    sleeps = _owned_records(wearable_raw, owners, "sleep").where(wearable.is_main_sleep())
+    return intervals.last_before(
+        _owned_sessions(stats_raw, owners).drop("end"),
+        sleeps.select("internal_key", "end", *LOAD_ORDER, "record_id", "start"),
+        key="internal_key",
+        times=("start", "end"),
+        max_age_micros=MICROS_PER_DAY,
+    ).selectExpr(
+        "ingest_id",
+        "activity_id",
+        "internal_key",
+        "start AS session_start",
+        "total_player_load",
+        "event.record_id AS sleep_id",
+        f"(unix_micros(event.end) - unix_micros(event.start)) / {MICROS_PER_HOUR} AS sleep_hours",
+        f"(unix_micros(start) - unix_micros(event.end)) / {MICROS_PER_HOUR} AS hours_awake",
+    )
+
+
+def workouts_with_session(wearable_raw: DataFrame, stats_raw: DataFrame, owners: Owners) -> DataFrame:
+    """Each workout beside the athlete's session that it overlaps most."""
+    workouts = _owned_records(wearable_raw, owners, "workout")
+    return intervals.greatest_overlap(
+        workouts.select("record_id", "user_id", "internal_key", "strain", "start", "end"),
+        _owned_sessions(stats_raw, owners).where("start < end"),
+        key="internal_key",
+    ).selectExpr(
+        "user_id",
+        "record_id AS workout_id",
+        "internal_key",
+        "strain",
+        "match.activity_id",
+        "match.total_player_load",
+        f"overlap_micros / {MICROS_PER_SECOND} AS overlap_s",
+    )

@@ -1,0 +1,139 @@
+"""Reading the raw stats table: typed columns, current rows and revisions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions import documents, fields
+from squadlake.functions.numbers import positive
+from squadlake.functions.text import as_uuid
+from squadlake.functions.times import from_epoch
+from squadlake.operators.changes import with_versions
+from squadlake.operators.latest import LOAD_ORDER, newest_per_key, newest_with_totals
+
+# The common fields of a stats document.
+LABELS = (
+    "date_id", "date_name", "date", "activity_name", "period_name", "team_name", "position_name",
+    "athlete_jersey",
+)
+MEASURES = (
+    "start_time", "end_time", "field_time", "bench_time", "total_distance", "total_duration",
+    "total_player_load", "peak_player_load", "total_2d_player_load", "max_vel", "max_heart_rate",
+    "min_heart_rate", "hsr", "velocity_exertion", "heart_rate_exertion", "equivalent_distance",
+    "total_acceleration_load",
+)
+FLAGS = ("is_injected", "is_demo_data")
+NARROW_METRICS = ("total_distance", "total_player_load", "field_time")
+
+PAYLOAD_FIELDS = {
+    **{"stats_date" if name == "date" else name: fields.text(name) for name in LABELS},
+    **{name: fields.number(name) for name in MEASURES},
+    **{name: fields.flag(name) for name in FLAGS},
+    "athlete_weight": fields.number("athlete_weight"),
+    "nested_athlete_id": fields.text("participating_athlete.id"),
+    "flat_athlete_id": fields.text("participating_athlete_id"),
+    "source_activity_id": fields.text("source_activity_id"),
+}
+
+STATS_KEY = ("activity_id", "athlete_tag")
+
+
+def with_payload(stats: DataFrame, *names: str) -> DataFrame:
+    """Add the named :data:`PAYLOAD_FIELDS` of each row's document."""
+    return fields.with_fields(stats, "stats_payload", **{n: PAYLOAD_FIELDS[n] for n in names})
+
+
+def _athlete_tag() -> Column:
+    return F.expr("coalesce(athlete_id, 'jersey:' || coalesce(lower(trim(athlete_jersey)), ''))")
+
+
+def with_athlete_tag(stats: DataFrame) -> DataFrame:
+    """Add ``athlete_tag``: the athlete's id, else the jersey. Only rows without an id are parsed."""
+    document = F.expr("IF(athlete_id IS NULL, stats_payload, NULL)")
+    parsed = fields.with_fields(stats, document, athlete_jersey=PAYLOAD_FIELDS["athlete_jersey"])
+    return parsed.withColumn("athlete_tag", _athlete_tag()).drop("athlete_jersey")
+
+
+def dated_stats(stats: DataFrame, *names: str) -> DataFrame:
+    """Add ``day``, ``athlete_tag``, the fields they come from, and the named payload fields.
+
+    The day is the stated date if it is a real YYYY-MM-DD date, else that of the start time.
+    """
+    is_iso_date = F.col("stats_date").rlike(r"^ *(?!0000)\d{4}-\d\d-\d\d *\z")
+    day = F.coalesce(
+        F.when(is_iso_date, F.col("stats_date").try_cast("date")),
+        F.to_date(from_epoch(positive("start_time"))),
+    )
+    parsed = with_payload(stats, "stats_date", "start_time", "athlete_jersey", *names)
+    return parsed.withColumns({"day": day, "athlete_tag": _athlete_tag()})
+
+
+def current_stats(stats: DataFrame, *names: str) -> DataFrame:
+    """The newest of :func:`dated_stats` per activity and athlete. Documents are not shuffled."""
+    return newest_per_key(dated_stats(stats, *names).drop("stats_payload"), STATS_KEY)
+
+
+def flat_stats(stats: DataFrame) -> DataFrame:
+    """Every raw row with the common fields of its document as typed columns."""
+    ids = ("nested_athlete_id", "flat_athlete_id", "source_activity_id")
+    return with_payload(stats, *PAYLOAD_FIELDS).select(
+        *(name for name in stats.columns if name != "stats_payload"),
+        *(name for name in PAYLOAD_FIELDS if name not in ids),
+        as_uuid("nested_athlete_id").alias("participating_athlete_id"),
+        as_uuid("source_activity_id").alias("source_activity_id"),
+        "stats_payload",
+    )
+
+
+def with_narrow_metrics(stats: DataFrame) -> DataFrame:
+    """Add the narrow table's three metrics, and ``offending_field`` for a row it must refuse.
+
+    A missing key gives 0.0 and a JSON null gives null. Anything that is not a finite number, or
+    a string that spells one, offends; so does a payload that is no JSON object.
+    """
+    parsed = fields.with_fields(
+        stats,
+        "stats_payload",
+        _is_object=fields.is_object(),
+        **{name: fields.number(name, booleans=False) for name in NARROW_METRICS},
+        **{f"_has_{name}": fields.is_filled(name) for name in NARROW_METRICS},
+    )
+    offence = F.when(~F.col("_is_object"), "stats_payload")
+    metrics = []
+    for name in NARROW_METRICS:
+        filled = F.col(f"_has_{name}")
+        offence = offence.when(filled & F.col(name).isNull(), name)
+        is_stated = filled | F.array_contains(documents.distinct_keys("stats_payload"), name)
+        metrics.append(F.when(is_stated, F.col(name)).otherwise(0.0).alias(name))
+    return parsed.select(*stats.columns, *metrics, offence.alias("offending_field"))
+
+
+def silver_stats(stats: DataFrame) -> DataFrame:
+    """One row per activity and athlete: its newest values, and how often it was loaded."""
+    values = ("athlete_id", "day", "total_player_load", "total_distance")
+    rows = dated_stats(stats, "total_player_load", "total_distance")
+    return newest_with_totals(
+        rows.select(*STATS_KEY, *LOAD_ORDER, *values),
+        STATS_KEY,
+        n_versions=F.count("*"),
+        first_ingested_at=F.min("etl_ingested_at"),
+    )
+
+
+def load_revisions(stats: DataFrame) -> DataFrame:
+    """Each raw row whose player load differs from that of the pull before it."""
+    rows = dated_stats(stats, "total_player_load")
+    return (
+        with_versions(rows, STATS_KEY, ["total_player_load"])
+        .where("is_change AND version > 1")
+        .selectExpr(
+            "ingest_id",
+            *STATS_KEY,
+            "previous.ingest_id AS previous_ingest_id",
+            "previous.total_player_load AS old_load",
+            "total_player_load AS new_load",
+            "etl_ingested_at AS revised_at",
+            "int(version - 1) AS revision",
+        )
+    )

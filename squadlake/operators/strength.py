@@ -1,0 +1,248 @@
+"""Lifted sets: from the strength vendor's responses to the raw table, and views of that table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions import documents, fields
+from squadlake.functions.numbers import denoised, finite, positive
+from squadlake.functions.text import digits_as_number, has_text, lowered
+from squadlake.functions.times import (
+    LOOKBACK_MODES,
+    MICROS_PER_DAY,
+    DateRange,
+    as_utc,
+    from_epoch,
+    from_mixed_epoch,
+    in_lookback,
+)
+from squadlake.operators.allowlist import Allowlist
+from squadlake.operators.latest import LOAD_ORDER, first_per_key, newest_per_key, newest_with_totals
+from squadlake.sources.responses import (
+    CATALOG_RESOURCES,
+    ORIGIN,
+    RESPONSE_ORDER,
+    answers,
+    line_records,
+)
+
+# The raw table's columns by type. The vendor spells each in camelCase.
+TEXT_COLUMNS = (
+    "athlete_reference", "athlete_name", "exercise_name", "velocity_zone", "activity_name",
+    "activity_reference",
+)
+NUMBER_COLUMNS = (
+    "recorded", "modified", "athlete_weight", "bar_weight", "height", "dip", "mean_velocity",
+    "peak_velocity", "mean_power", "peak_power", "mean_watts_per_kg", "peak_watts_per_kg",
+)
+SET_FIELDS = {
+    "set_reference": fields.first_filled(fields.text, "reference", skip_zero=True),
+    **{name: fields.text(fields.camel_case(name)) for name in TEXT_COLUMNS},
+    **{name: fields.number(fields.camel_case(name)) for name in NUMBER_COLUMNS},
+    "rep_count": fields.integer("repCount", "INT"),
+    "targets": fields.json_object("targets"),
+}
+RECORD_IDENTITY = {
+    "reference": fields.text("reference"),
+    "strength_id": fields.integer("athleteReference"),
+}
+
+# The longest range that the vendor answers in one call.
+CHUNK_DAYS = 28
+
+# The bar speed, in m/s, at which a lift is taken to be the heaviest possible.
+LIMIT_VELOCITY = 0.3
+
+
+def distinct_records(responses: DataFrame, resource: str) -> DataFrame:
+    """Each pull's first record per ``reference``, with the ``strength_id`` it names.
+
+    Chunks overlap, so records repeat. Those without a reference repeat only if they are equal
+    as JSON values. A pull with a failed chunk gives nothing, since it would have a hole.
+    """
+    whole_pulls = (
+        answers(responses, resource)
+        .groupBy("pull_id")
+        .agg(F.expr("bool_and(status <=> 200) AS is_whole"))
+        .where("is_whole")
+        .select("pull_id")
+    )
+    records = line_records(answers(responses, resource, among=whole_pulls))
+    records = fields.with_fields(records, "record", **RECORD_IDENTITY)
+    content = F.when(F.col("reference").isNull(), documents.canonical("record"))
+    firsts = first_per_key(records, ["pull_id", "reference", content], RESPONSE_ORDER)
+    return firsts.select(*ORIGIN, *RECORD_IDENTITY, "record")
+
+
+def in_scope(records: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """The records of athletes on the sheets, or all of them without an allowlist."""
+    key = F.col("strength_id").cast("string")
+    return allowlist.keep(records, "strength", key) if allowlist else records
+
+
+def staged_sets(records: DataFrame) -> DataFrame:
+    """Set records in the raw table's columns. ``set_reference`` is null where there is none."""
+    typed = fields.with_fields(records, "record", **SET_FIELDS)
+    return typed.selectExpr(*ORIGIN, *SET_FIELDS, "record AS raw")
+
+
+def rep_overview(records: DataFrame) -> DataFrame:
+    """Each repetition record's set and athlete, its number of reps, and their first and last speed."""
+    typed = fields.with_fields(records, "record", **RECORD_IDENTITY, reps=fields.json_list("reps"))
+    reps = documents.elements(documents.guarded("reps", "{"))
+
+    def speed_of(rep: str) -> str:
+        return fields.fields_sql(rep, speed=fields.number("meanVelocity")) + ".speed"
+
+    return typed.withColumn("reps", reps).selectExpr(
+        *ORIGIN,
+        *RECORD_IDENTITY,
+        "array_size(reps) AS n_reps",
+        f"{speed_of('try_element_at(reps, 1)')} AS first_velocity",
+        f"{speed_of('try_element_at(reps, -1)')} AS last_velocity",
+    )
+
+
+def catalog(responses: DataFrame) -> DataFrame:
+    """One row per entry of the vendor's five catalogs, under the name it was last given."""
+    records = line_records(answers(responses, *CATALOG_RESOURCES))
+    entry = ("resource", "reference")
+    return (
+        fields.with_fields(records, "record", reference=fields.text("reference"), name=fields.text("name"))
+        .where(has_text("reference"))
+        .groupBy(*entry)
+        .agg(
+            F.max_by("name", F.struct("response_id", "pos")).alias("name"),
+            F.count_distinct("pull_id").alias("n_pulls"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
+def typed_sets(sets: DataFrame) -> DataFrame:
+    """Add ``recorded_at``, its ``day``, the athlete's ``strength_id`` and the lowered ``exercise``."""
+    recorded_at = from_mixed_epoch("recorded")
+    return sets.withColumns({
+        "recorded_at": recorded_at,
+        "day": F.to_date(recorded_at),
+        "strength_id": digits_as_number("athlete_reference"),
+        "exercise": lowered("exercise_name"),
+    })
+
+
+def current_sets(sets: DataFrame) -> DataFrame:
+    """The newest pull of each set, with the columns of :func:`typed_sets`."""
+    return typed_sets(newest_per_key(sets, ["set_reference"]))
+
+
+def silver_sets(sets: DataFrame) -> DataFrame:
+    """One clean row per set from its newest pull, with the number of times it was pulled."""
+    rows = typed_sets(sets).select(
+        "set_reference", *LOAD_ORDER, "recorded_at", "day", "strength_id", "exercise",
+        "bar_weight", "rep_count", "mean_velocity", "peak_velocity",
+    )
+    return newest_with_totals(rows, ["set_reference"], n_versions=F.count("*"))
+
+
+def changed_since(sets: DataFrame, dates: DateRange, cursor: datetime | None) -> DataFrame:
+    """The current sets lifted on ``dates`` and, given a cursor, changed at or after it."""
+    rows = current_sets(sets).where(dates.holds("recorded_at"))
+    rows = rows.withColumn("modified_at", from_epoch("modified"))
+    if cursor is not None:
+        rows = rows.where(F.col("modified_at") >= as_utc(cursor))
+    return rows.select(
+        "set_reference", "recorded_at", "modified_at", "athlete_reference", "exercise_name",
+        "bar_weight",
+    )
+
+
+def chunk_counts(sets: DataFrame, dates: DateRange, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Cut ``dates`` into windows of ``chunk_days``, the last one clipped, and count their sets."""
+    if chunk_days < 1:
+        raise ValueError("a chunk holds at least one day")
+    start, width = F.unix_micros(F.lit(dates.start)), chunk_days * MICROS_PER_DAY
+    counts = (
+        typed_sets(sets)
+        .where(dates.holds("recorded_at"))
+        .withColumn("offset", F.unix_micros("recorded_at") - start)
+        .groupBy(F.expr(f"offset div {width} AS id"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("set_reference").alias("n_sets"))
+    )
+    chunks = sets.sparkSession.range(0, -(-dates.days // chunk_days), numPartitions=1)
+    chunk_start = start + F.col("id") * width
+    return chunks.join(counts, "id", "left").fillna(0).select(
+        F.expr("int(id + 1) AS chunk_no"),
+        F.timestamp_micros(chunk_start).alias("chunk_start"),
+        F.least(F.timestamp_micros(chunk_start + width), F.lit(dates.end)).alias("chunk_end"),
+        "n_rows",
+        "n_sets",
+    )
+
+
+def lookback_volume(sets: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Each athlete's sets and lifted kilograms under each of the three lookback rules."""
+    modes = [F.when(in_lookback("recorded_at", as_of, days, mode), mode) for mode in LOOKBACK_MODES]
+    return (
+        current_sets(sets)
+        .where("strength_id IS NOT NULL")
+        .withColumn("mode", F.explode(F.array(*modes)))
+        .where("mode IS NOT NULL")
+        .groupBy("mode", "strength_id")
+        .agg(
+            F.count("*").alias("n_sets"),
+            F.sum(finite("bar_weight") * F.col("rep_count")).alias("volume_kg"),
+            F.min("recorded_at").alias("first_at"),
+            F.max("recorded_at").alias("last_at"),
+        )
+    )
+
+
+def _weighted_sets(sets: DataFrame) -> DataFrame:
+    is_loaded = positive("bar_weight").isNotNull()
+    return current_sets(sets).where(F.col("strength_id").isNotNull() & has_text("exercise") & is_loaded)
+
+
+def personal_bests(sets: DataFrame) -> DataFrame:
+    """Each set that was heavier than all the athlete's earlier sets of that exercise.
+
+    A best of all time is also a best of its day. The days are searched first, side by side, so
+    only their few bests meet in the athlete's one sort.
+    """
+
+    def bests(rows: DataFrame, *within: str) -> DataFrame:
+        earlier = (
+            Window.partitionBy("strength_id", "exercise", *within)
+            .orderBy("recorded_at", "set_reference")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        rows = rows.withColumn("previous_best", F.max("bar_weight").over(earlier))
+        return rows.where("previous_best IS NULL OR bar_weight > previous_best")
+
+    return bests(bests(_weighted_sets(sets).where("recorded_at IS NOT NULL"), "day")).select(
+        "set_reference", "strength_id", "exercise", "recorded_at", "bar_weight", "previous_best"
+    )
+
+
+def load_velocity_lines(sets: DataFrame, min_sets: int = 5, min_weights: int = 3) -> DataFrame:
+    """The least-squares line of bar speed on weight, per athlete and exercise with enough sets."""
+    fitted = (
+        _weighted_sets(sets)
+        .where(positive("mean_velocity").isNotNull())
+        .groupBy("strength_id", "exercise")
+        .agg(
+            F.count("*").alias("n_sets"),
+            F.count_distinct("bar_weight").alias("n_weights"),
+            F.expr("max(mean_velocity) > min(mean_velocity) AS speeds_differ"),
+            F.regr_intercept("mean_velocity", "bar_weight").alias("intercept"),
+            denoised(F.regr_slope("mean_velocity", "bar_weight")).alias("slope"),
+            F.regr_r2("mean_velocity", "bar_weight").alias("r_squared"),
+        )
+        .where(f"n_sets >= {min_sets} AND n_weights >= {min_weights} AND speeds_differ")
+    )
+    return fitted.selectExpr(
+        "* EXCEPT (n_weights, speeds_differ)",
+        f"IF(slope < 0, ({LIMIT_VELOCITY} - intercept) / slope, NULL) AS estimated_max",
+    )

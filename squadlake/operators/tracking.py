@@ -1,0 +1,99 @@
+"""Activities, participants and per-athlete stats, from the tracking vendor's responses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.functions import documents, fields
+from squadlake.functions.text import ZERO_UUID, as_uuid, has_text
+from squadlake.functions.times import from_epoch
+from squadlake.operators.allowlist import Allowlist
+from squadlake.sources.responses import ORIGIN, RESPONSE_ORDER, answers, list_records
+
+# The names under which the vendor sends an athlete's id and jersey, in order of precedence.
+ATHLETE_ID_ALIASES = ("athlete_id", "participating_athlete.id", "participating_athlete_id")
+JERSEY_ALIASES = ("athlete_jersey", "jersey", "jersey_number", "player_jersey", "athleteJersey")
+
+STATS_IDENTITY = {
+    "stated_id": fields.first_filled(fields.text, *ATHLETE_ID_ALIASES, skip_zero=True),
+    "athlete_jersey": fields.text("athlete_jersey"),
+}
+
+
+def activities(responses: DataFrame) -> DataFrame:
+    """One row per listed activity record, with its id, name and the day it starts."""
+    records = list_records(answers(responses, "activities")).drop("activity_id")
+    return fields.with_fields(
+        records,
+        "record",
+        activity_id=fields.text("id"),
+        activity_name=fields.text("name"),
+        start_time=fields.number("start_time"),
+    ).select(
+        "pull_id",
+        *RESPONSE_ORDER,
+        "activity_id",
+        "activity_name",
+        F.to_date(from_epoch("start_time")).alias("day"),
+    )
+
+
+def first_listed(listed: DataFrame, limit: int) -> DataFrame:
+    """Each pull's first ``limit`` activities in the vendor's order, or all of them for 0 or less."""
+    place = F.row_number().over(Window.partitionBy("pull_id").orderBy(*RESPONSE_ORDER))
+    placed = listed.withColumn("place", place)
+    return placed.where(F.col("place") <= limit) if limit > 0 else placed
+
+
+def stats_records(responses: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """The records of stats responses with ``stated_id`` and jersey; those in scope, if scoped."""
+    records = fields.with_fields(list_records(responses), "record", **STATS_IDENTITY)
+    return allowlist.keep_tracking(records) if allowlist else records
+
+
+def participants(responses: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """The participant records with ``stated_id`` and jersey; those in scope, if scoped."""
+    records = fields.with_fields(
+        list_records(answers(responses, "participants")),
+        "record",
+        stated_id=fields.text("id"),
+        athlete_jersey=fields.first_non_blank(*JERSEY_ALIASES),
+    )
+    return allowlist.keep_tracking(records) if allowlist else records
+
+
+def listed_stats(
+    responses: DataFrame, allowlist: Allowlist | None, max_activities: int = 0
+) -> DataFrame:
+    """The stats records of the activities that their own pull listed."""
+    listed = activities(responses).where(has_text("activity_id"))
+    if max_activities > 0:
+        listed = first_listed(listed, max_activities)
+    calls = listed.select("pull_id", "activity_id")
+    return with_source_activity(stats_records(answers(responses, "stats", among=calls), allowlist))
+
+
+def with_source_activity(records: DataFrame) -> DataFrame:
+    """Write the requested activity's id into each record, which does not state it itself."""
+    stamped = documents.with_member("record", "source_activity_id", "activity_id")
+    return records.withColumn("record", stamped)
+
+
+def exported_stats(files: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """The stats records of export files, in which each record names its own activity."""
+    records = stats_records(answers(files, "stats"), allowlist).drop("activity_id")
+    return fields.with_fields(records, "record", activity_id=fields.text("source_activity_id"))
+
+
+def staged_stats(records: DataFrame) -> DataFrame:
+    """Stats records in the raw table's columns. ``activity_id`` is null if it is no UUID."""
+    athlete_id = as_uuid("stated_id")
+    return records.select(
+        *ORIGIN,
+        as_uuid("activity_id").alias("activity_id"),
+        athlete_id.alias("athlete_id"),
+        F.coalesce(athlete_id, F.lit(ZERO_UUID)).alias("athlete_key"),
+        F.col("record").alias("stats_payload"),
+        F.col("fetched_at").alias("synced_at"),
+    )

@@ -1,0 +1,112 @@
+"""Training load over time. An athlete has one row per day, so the calendar bounds every window."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadlake.operators.daily import ATHLETE_DAY
+
+# The grains of a trend, and the calendar unit of each.
+GRAINS = {"week": "week", "month": "month", "season": "year"}
+
+ACUTE_DAYS, CHRONIC_DAYS = 7, 28
+FATIGUE_DAYS, FITNESS_DAYS = 7, 42
+
+# Decaying sums restart their scale this often, long before a power could overflow.
+_BLOCK_DAYS = 512
+
+
+def period_trends(training_days: DataFrame) -> DataFrame:
+    """Load, jumps and their ratio per week, month and season, beside the period before."""
+    periods = ", ".join(
+        f"'{grain}', trunc(day, '{unit}'), trunc(date_sub(trunc(day, '{unit}'), 1), '{unit}')"
+        for grain, unit in GRAINS.items()
+    )
+    before = Window.partitionBy("internal_key", "grain").orderBy("period_start")
+    follows = F.lag("period_start").over(before) == F.col("previous_start")
+    return (
+        training_days.selectExpr("*", f"stack({len(GRAINS)}, {periods}) (grain, period_start, previous_start)")
+        .groupBy("internal_key", "grain", "period_start", "previous_start")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.expr("coalesce(sum(player_load), 0) AS player_load"),
+            F.sum("jumps").alias("jumps"),
+        )
+        .withColumn("load_index", F.try_divide("player_load", "jumps"))
+        .withColumn("previous_load", F.when(follows, F.lag("player_load").over(before)))
+        .selectExpr("* EXCEPT (previous_start)", "try_divide(player_load, previous_load) AS load_ratio")
+    )
+
+
+def with_rest_days(daily_load: DataFrame) -> DataFrame:
+    """Every day from an athlete's first to last, with a load of 0.0 where there is none.
+
+    ``day_no`` counts them from 0.
+    """
+    in_order = Window.partitionBy("internal_key").orderBy("day")
+    return (
+        daily_load.select(
+            "internal_key",
+            "player_load",
+            F.col("day").alias("session_day"),
+            F.first("day").over(in_order).alias("first_day"),
+            F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day").alias("rest_until"),
+        )
+        .selectExpr("*", "explode(sequence(0, datediff(rest_until, session_day))) AS days_on")
+        .selectExpr(
+            "internal_key",
+            "date_add(session_day, days_on) AS day",
+            "IF(days_on = 0, coalesce(player_load, 0), 0) AS player_load",
+            "datediff(session_day, first_day) + days_on AS day_no",
+        )
+    )
+
+
+def acute_and_chronic(daily_load: DataFrame) -> DataFrame:
+    """Each day's mean load over the last week and the last four, once the history covers them."""
+
+    def mean_over(days: int) -> Column:
+        frame = Window.partitionBy("internal_key").orderBy("day").rowsBetween(1 - days, 0)
+        return F.when(F.col("day_no") >= days - 1, F.sum("player_load").over(frame) / days)
+
+    return (
+        with_rest_days(daily_load)
+        .withColumns({"acute_load": mean_over(ACUTE_DAYS), "chronic_load": mean_over(CHRONIC_DAYS)})
+        .selectExpr("* EXCEPT (day_no)", "try_divide(acute_load, chronic_load) AS load_ratio")
+    )
+
+
+def fitness_and_fatigue(daily_load: DataFrame) -> DataFrame:
+    """Exponentially weighted load over the whole history, decaying slowly and quickly.
+
+    The recurrence ``level = keep * level + load / days`` unrolls to a running sum of loads scaled
+    by powers of ``keep``, which a window computes in one sweep. The powers restart in each block
+    of days, and what earlier blocks leave is carried over, so no history is too long.
+    """
+    in_block = Window.partitionBy("internal_key", "block").orderBy("day")
+    earlier = Window.partitionBy("internal_key").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    keeps = {"fitness": 1 - 1 / FITNESS_DAYS, "fatigue": 1 - 1 / FATIGUE_DAYS}
+    step = F.col("day_no") % _BLOCK_DAYS
+
+    def within_block(keep: float) -> Column:
+        scale = F.pow(keep, step)
+        return F.sum(F.col("player_load") / scale).over(in_block) * scale * (1 - keep)
+
+    block_end = F.when(step == _BLOCK_DAYS - 1, F.struct("day_no", *keeps))
+    return (
+        with_rest_days(daily_load)
+        .selectExpr("*", f"day_no div {_BLOCK_DAYS} AS block")
+        .withColumns({name: within_block(keep) for name, keep in keeps.items()})
+        .withColumn("block_ends", F.collect_list(block_end).over(earlier))
+        .selectExpr(
+            *ATHLETE_DAY,
+            "player_load",
+            *(
+                f"""aggregate(block_ends, {name}, (level, past) ->
+                    level + past.{name} * pow({keep!r}D, day_no - past.day_no)) AS {name}"""
+                for name, keep in keeps.items()
+            ),
+        )
+        .selectExpr("*", "IF(fitness > 0, fatigue / fitness, NULL) AS strain_ratio")
+    )

@@ -1,0 +1,148 @@
+"""Sleep, workout, cycle and recovery records: syncing them, and reading the raw table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions import fields
+from squadlake.functions.text import as_uuid, null_if_empty, stripped
+from squadlake.functions.times import MICROS_PER_HOUR
+from squadlake.operators.latest import LOAD_ORDER, newest_per_key
+from squadlake.sources.responses import ORIGIN, PAGED_RESOURCES, page_records
+
+RECORD_KEY = ("resource", "user_id", "record_id")
+USER = ["pull_id", "user_id"]
+COUNT_COLUMNS = tuple(f"n_{resource}" for resource in PAGED_RESOURCES)
+
+LOOKBACK_DAYS = 14
+
+PAYLOAD_FIELDS = {
+    "start": fields.timestamp("start"),
+    "end": fields.timestamp("end"),
+    "created_at": fields.timestamp("created_at"),
+    "nap": fields.boolean("nap"),
+    "strain": fields.number("score.strain"),
+    "recovery_score": fields.number("score.recovery_score"),
+    "resting_heart_rate": fields.number("score.resting_heart_rate"),
+    "hrv": fields.number("score.hrv"),
+}
+
+
+def chain_records(pages: DataFrame) -> DataFrame:
+    """One row per record of the pages, and one for a page without any, so no user is lost.
+
+    ``record_key`` is null for a record without a key. ``record_id`` is the key as it is stored,
+    which for sleeps and workouts is null unless it is a UUID.
+    """
+    records = fields.with_fields(
+        pages.select("*", F.posexplode_outer(page_records()).alias("pos", "payload")).drop("body"),
+        "payload",
+        text_id=fields.text("id"),
+        number_id=fields.integer("id"),
+        cycle_id=fields.integer("cycle_id"),
+    )
+    has_uuid = F.col("resource").isin("sleep", "workout")
+    number = F.expr("string(IF(resource = 'cycle', number_id, cycle_id))")
+    key = F.when(has_uuid, null_if_empty(stripped("text_id"))).otherwise(number)
+    record_id = F.when(has_uuid, as_uuid("record_key")).otherwise(F.col("record_key"))
+    return records.withColumn("record_key", key).select(
+        *ORIGIN, "resource", "user_id", "status", "good", "record_key", record_id.alias("record_id"),
+        "payload",
+    )
+
+
+def user_outcomes(records: DataFrame, check_keys: bool = True) -> DataFrame:
+    """Per pull and user, the first ``error`` or else the number of keyed records per resource.
+
+    A failed page is an error. So is, with ``check_keys``, a key that could not be stored.
+    """
+    bad_key = "record_key IS NOT NULL AND record_id IS NULL" if check_keys else "false"
+    error = f"""CASE
+        WHEN NOT good THEN format_string('%s call failed (status %s)', resource, status)
+        WHEN {bad_key} THEN format_string('%s key %s is no UUID', resource, record_key)
+    END"""
+    counts = (
+        F.expr(f"count(record_key) FILTER (WHERE resource = '{resource}') AS n_{resource}")
+        for resource in PAGED_RESOURCES
+    )
+    return (
+        records.groupBy(*USER)
+        .agg(F.expr(f"min({error}) AS error"), *counts)
+        .selectExpr(*USER, "error", *(f"IF(error IS NULL, {n}, NULL) AS {n}" for n in COUNT_COLUMNS))
+    )
+
+
+def storable_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The keyed records of the users who did not fail in that pull."""
+    failed = outcomes.where("error IS NOT NULL")
+    return records.where("record_id IS NOT NULL").join(failed, USER, "left_anti")
+
+
+def sync_runs(responses: DataFrame, outcomes: DataFrame, lookback_days: int) -> DataFrame:
+    """One audit row per pull with a user: its window, its failures and what it stored."""
+    lookback_days = max(lookback_days, 1)
+    began = responses.groupBy("pull_id").agg(F.min("fetched_at").alias("window_end"))
+    totals = outcomes.groupBy("pull_id").agg(
+        F.count("*").alias("n_users"),
+        F.count("error").alias("n_failed"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS),
+    )
+    return totals.join(began, "pull_id").selectExpr(
+        "pull_id",
+        f"{lookback_days} AS lookback_days",
+        f"window_end - make_dt_interval({lookback_days}) AS window_start",
+        "window_end",
+        "n_failed = 0 AS ok",
+        "n_users",
+        "n_failed",
+        *COUNT_COLUMNS,
+    )
+
+
+def current_records(wearable: DataFrame, *resources: str) -> DataFrame:
+    """The newest pull of each record of some resources, with :data:`PAYLOAD_FIELDS`."""
+    rows = newest_per_key(wearable.where(F.col("resource").isin(*resources)), RECORD_KEY[::-1])
+    return fields.with_fields(rows, "payload", **PAYLOAD_FIELDS)
+
+
+def is_main_sleep() -> Column:
+    """Whether a record is a sleep that starts before it ends and is not marked as a nap."""
+    return F.expr("resource = 'sleep' AND start < end AND nap IS NOT TRUE")
+
+
+def sleep_hours() -> Column:
+    """An aggregate: the summed length of the main sleeps, in hours; null without any."""
+    length = F.when(is_main_sleep(), F.unix_micros("end") - F.unix_micros("start"))
+    return F.sum(length) / MICROS_PER_HOUR
+
+
+def record_day() -> Column:
+    """The day a record describes: where a main sleep ends, a recovery is made, the rest start."""
+    moment = (
+        F.when(F.col("resource") == "sleep", F.when(is_main_sleep(), F.col("end")))
+        .when(F.col("resource") == "recovery", F.col("created_at"))
+        .otherwise(F.col("start"))
+    )
+    return F.to_date(moment)
+
+
+def daily_metrics(wearable: DataFrame) -> DataFrame:
+    """Sleep, recovery and strain per wearable user and day. The newest score of a day counts."""
+
+    def newest(value: str, resource: str) -> Column:
+        order = ", ".join(LOAD_ORDER)
+        return F.expr(f"max_by({value}, struct({order})) FILTER (WHERE resource = '{resource}')")
+
+    recovery = ("recovery_score", "resting_heart_rate", "hrv")
+    return (
+        current_records(wearable, *PAGED_RESOURCES)
+        .groupBy("user_id", record_day().alias("day"))
+        .agg(
+            sleep_hours().alias("sleep_hours"),
+            *(newest(name, "recovery").alias(name) for name in recovery),
+            newest("strain", "cycle").alias("day_strain"),
+            F.expr("count_if(resource = 'workout') AS n_workouts"),
+        )
+        .where("day IS NOT NULL")
+    )

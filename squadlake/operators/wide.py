@@ -1,0 +1,167 @@
+"""The dashboards' wide table: each session row beside identity, profile, lifts and sleep.
+
+Every lookup is cut to one row per key before it is joined, so all joins are left equi-joins and
+the number of stats rows never changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from squadlake.functions import fields
+from squadlake.functions.documents import JSON_OUTPUT
+from squadlake.functions.text import has_text, lowered
+from squadlake.operators.frames import stacked
+from squadlake.operators.latest import LOAD_ORDER, newest_per_key
+from squadlake.operators.profiles import latest_profiles
+from squadlake.operators.stats import dated_stats
+from squadlake.operators.strength import typed_sets
+
+PERSON_COLUMNS = (
+    "identity_id", "internal_key", "display_name", "strength_id", "profile_id", "wearable_user_id",
+    "roster_label", "roster_jersey",
+)
+PROFILE_COLUMNS = ("given_name", "family_name", "email", "date_of_birth", "profile_ingested_at")
+DETAIL_COLUMNS = (
+    *PERSON_COLUMNS, *PROFILE_COLUMNS, "set_references", "sets_json", "sleep_payload",
+    "sleep_ingested_at",
+)
+SESSION_COLUMNS = (
+    "ingest_id", "etl_ingested_at", "activity_id", "athlete_id", "stats_date", "start_time",
+    "total_player_load", "total_distance", "field_time", "athlete_jersey", "day",
+)
+SET_DETAILS = (
+    "set_reference", "recorded", "exercise_name", "mean_power", "peak_velocity", "etl_ingested_at",
+)
+
+_IDENTITY = """struct(internal_key, identity_id, display_name, strength_id, profile_id,
+    wearable_user_id) AS identity"""
+_ROSTER_ROW = "struct(strength_id, profile_id, display_label, jersey) AS roster_row"
+_PERSON = (
+    "identity.identity_id",
+    "identity.internal_key",
+    "identity.display_name",
+    "coalesce(identity.strength_id, roster_row.strength_id) AS strength_id",
+    "coalesce(identity.profile_id, roster_row.profile_id) AS profile_id",
+    "identity.wearable_user_id",
+    "roster_row.display_label AS roster_label",
+    "roster_row.jersey AS roster_jersey",
+)
+
+
+def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``matched_by`` and :data:`PERSON_COLUMNS` to rows with an athlete id and a jersey.
+
+    The crosswalk row is found by the exact athlete id, or else by jersey through the roster. The
+    roster row is that of the crosswalk row, or else one with the jersey. The least key wins.
+    """
+    crosswalk = identity.selectExpr("strength_id", "trim(tracking_id) AS athlete_id", _IDENTITY)
+    approved = roster.selectExpr("strength_id", "lower(trim(jersey)) AS _jersey", _ROSTER_ROW)
+    best_match = F.expr("min_by(struct(identity, roster_row), identity.internal_key)")
+    by_id = (
+        crosswalk.where(has_text("athlete_id"))
+        .join(approved, "strength_id", "left")
+        .groupBy("athlete_id")
+        .agg(best_match.alias("by_id"))
+    )
+    by_jersey = (
+        approved.where(has_text("_jersey"))
+        .join(crosswalk.groupBy("strength_id").agg(F.min("identity").alias("identity")), "strength_id", "left")
+        .groupBy("_jersey")
+        .agg(best_match.alias("by_jersey"), F.min("roster_row").alias("wearer"))
+    )
+    return (
+        rows.join(by_id, "athlete_id", "left")
+        .join(by_jersey, lowered("athlete_jersey") == F.col("_jersey"), "left")
+        .selectExpr(
+            *rows.columns,
+            "CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_jersey IS NOT NULL THEN 'jersey' END"
+            " AS matched_by",
+            "coalesce(by_id, by_jersey).identity AS identity",
+            "coalesce(coalesce(by_id, by_jersey).roster_row, wearer) AS roster_row",
+        )
+        .selectExpr(*rows.columns, "matched_by", *_PERSON)
+    )
+
+
+def with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add :data:`PROFILE_COLUMNS` from the newest pull of each row's profile, in any tenant."""
+    latest = latest_profiles(profiles).selectExpr(
+        "profile_id AS _profile", *PROFILE_COLUMNS[:-1], "etl_ingested_at AS profile_ingested_at"
+    )
+    return rows.join(latest, lowered("profile_id") == F.col("_profile"), "left").drop("_profile")
+
+
+def with_sets(rows: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``n_sets``, ``set_references`` and ``sets_json``: the raw sets with equal ``keys``.
+
+    They are listed newest first, repeated pulls included. Without any, both texts are null.
+    """
+    entry = F.struct(*LOAD_ORDER, F.struct(*SET_DETAILS).alias("set"))
+    lists = (
+        typed.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(entry), asc=False)["set"].alias("sets"))
+        .select(
+            *keys,
+            F.expr("bigint(size(sets)) AS n_sets"),
+            F.array_join("sets.set_reference", ",").alias("set_references"),
+            F.to_json("sets", JSON_OUTPUT).alias("sets_json"),
+        )
+    )
+    return rows.join(lists, list(keys), "left").fillna(0, ["n_sets"])
+
+
+def with_sleep(rows: DataFrame, wearable: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the last loaded sleep with equal ``keys``; a sleep's ``day`` is the one it starts on."""
+    sleeps = wearable.where((F.col("resource") == "sleep") & has_text("user_id"))
+    sleeps = sleeps.withColumnRenamed("user_id", "wearable_user_id")
+    if "day" in keys:
+        sleeps = fields.with_fields(sleeps, "payload", start=fields.timestamp("start"))
+        sleeps = sleeps.withColumn("day", F.to_date("start"))
+    latest = newest_per_key(sleeps, keys).selectExpr(
+        *keys,
+        "record_id AS sleep_id",
+        "payload AS sleep_payload",
+        "etl_ingested_at AS sleep_ingested_at",
+    )
+    return rows.join(latest, list(keys), "left")
+
+
+def roster_only(
+    roster: DataFrame, identity: DataFrame, profiles: DataFrame, sets: DataFrame, wearable: DataFrame
+) -> DataFrame:
+    """Roster athletes without a jersey, once per crosswalk row, with all lifts and the last sleep."""
+    athletes = roster.where("coalesce(trim(jersey), '') = ''").selectExpr("strength_id", _ROSTER_ROW)
+    rows = athletes.join(identity.selectExpr("strength_id", _IDENTITY), "strength_id", "left")
+    their_sets = typed_sets(sets).join(athletes, "strength_id", "left_semi")
+    rows = with_sleep(with_profile(rows.selectExpr(*_PERSON), profiles), wearable, ["wearable_user_id"])
+    return with_sets(rows, their_sets, ["strength_id"]).selectExpr(
+        "concat('roster:', strength_id, ':', coalesce(internal_key, '')) AS row_key", *DETAIL_COLUMNS
+    )
+
+
+def wide_table(
+    stats: DataFrame,
+    identity: DataFrame,
+    roster: DataFrame,
+    profiles: DataFrame,
+    sets: DataFrame,
+    wearable: DataFrame,
+) -> DataFrame:
+    """Exactly one row per raw stats row, followed by the rows of :func:`roster_only`.
+
+    The lookups run on a few narrow columns. The stats documents, which are most of the bytes,
+    join in once at the end, on their unique id.
+    """
+    rows = dated_stats(stats, "total_player_load", "total_distance", "field_time")
+    rows = with_profile(with_person(rows.select(*SESSION_COLUMNS), identity, roster), profiles)
+    rows = with_sleep(rows, wearable, ["wearable_user_id", "day"])
+    rows = with_sets(rows, typed_sets(sets), ["strength_id", "day"])
+    sessions = rows.join(stats.select("ingest_id", "stats_payload"), "ingest_id").selectExpr(
+        "concat('stats:', ingest_id) AS row_key", *SESSION_COLUMNS, *DETAIL_COLUMNS, "stats_payload"
+    )
+    return stacked([sessions, roster_only(roster, identity, profiles, sets, wearable)])

@@ -1,0 +1,24 @@
+"""The little that jobs need from a file system, on any that Hadoop supports."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of what the folder holds."""
+        if not self._file_system.exists(self._path):
+            return []
+        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, which must be new."""
+        self._file_system.create(self._new_path(self._path, name), False).close()
