@@ -48,11 +48,12 @@ def lowered(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """The stripped text, case-folded so that ``ß`` equals ``SS``. Allowlists are matched on this.
 
-    A trip through upper case folds all letters but two: it would dot the dotless i, and it
-    keeps the final sigma apart.
+    A trip through upper case folds all letters but three: it would dot the dotless i, and it
+    keeps the capital sharp s and the final sigma apart. A replacement must stand between the two
+    conversions, or the optimizer drops the first.
     """
-    protected = replaced(stripped(text), "ı", MARK)
-    return replaced(replaced(F.lower(F.upper(F.lower(protected))), MARK, "ı"), "ς", "σ")
+    upper = F.upper(replaced(stripped(text), "ı", MARK))
+    return replaced(replaced(F.lower(replaced(upper, "ẞ", "SS")), MARK, "ı"), "ς", "σ")
 
 
 def has_text(text: Column | str) -> Column:

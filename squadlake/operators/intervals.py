@@ -80,7 +80,8 @@ def greatest_overlap(rows: DataFrame, candidates: DataFrame, key: str) -> DataFr
 
     def measured(best: str) -> Column:
         overlap = f"least(_end, {best}._end) - greatest(_start, {best}._start)"
-        return F.expr(f"IF({overlap} > 0, struct({overlap} AS micros, {best}._match AS match), NULL)")
+        found = f"struct({overlap} AS micros, {best}._match AS match)"
+        return F.expr(f"IF({best} IS NOT NULL AND {overlap} > 0, {found}, NULL)")
 
     return (
         blocks.withColumn("_ends_earlier", best_by(f"_end - {late_start}", F.asc("_end")))

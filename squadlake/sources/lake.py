@@ -137,7 +137,7 @@ class Lake:
         return (
             self.spark.read.format(table.format)
             .schema(f"{table.ddl}, {bookkeeping}")
-            .options(basePath=f"{self.store_dir}/{table.name}", **table.options)
+            .options(basePath=f"{self.store_dir}/{table.name}", **table.options, **table.read_options)
             .load(folders)
         )
 

@@ -27,6 +27,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def schema(self) -> StructType:
