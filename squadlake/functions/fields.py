@@ -13,7 +13,7 @@ variant. That is about four times faster than reading every field from a variant
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _BOOLEAN_OR_FRACTION = r"^(true|false|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
+_MAY_BE_NO_STRING = rf'^([\[{{"]|{_BOOLEAN_OR_FRACTION})'
 _MODEST_NUMBER = r"^-?[0-9]{1,20}(\.[0-9]+)?(E-?[0-9]{1,2})?\z"
 _ANY_NUMBER = r"(?U)^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
 _ANY_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
@@ -53,12 +54,25 @@ def camel_case(name: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
+def _schema(paths: Iterable[str], leaf: str = "STRING") -> str:
+    below: dict[str, list[str]] = defaultdict(list)
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below[key] += [rest] if rest else []
+    members = (f"`{key}`: {_schema(rest, leaf) if rest else leaf}" for key, rest in below.items())
+    return f"STRUCT<{', '.join(members)}>"
+
+
+def _quoted(path: str) -> str:
+    return ".".join(f"`{key}`" for key in path.split("."))
+
+
 def _text_at(path: str) -> str:
-    return ".".join(["_texts", *(f"`{key}`" for key in path.split("."))])
+    return f"_texts.{_quoted(path)}"
 
 
 def _is_string(path: str) -> str:
-    value = f"try_variant_get(try_parse_json(_document), '$.{path}')"
+    value = f"from_json(_document, '{_schema([path], 'VARIANT')}').{_quoted(path)}"
     return f"(schema_of_variant({value}) <=> 'STRING')"
 
 
@@ -70,8 +84,8 @@ def text(path: str) -> Field:
     """A string, or the digits of a whole number. Dots in ``path`` lead into nested objects."""
     value = _text_at(path)
     return Field((path,), rf"""CASE
-        WHEN {value} IS NULL OR {value} NOT RLIKE r'^[\[{{"]|{_BOOLEAN_OR_FRACTION}'
-            OR {_is_string(path)} THEN {value}
+        WHEN {value} IS NULL OR {value} NOT RLIKE r'{_MAY_BE_NO_STRING}' THEN {value}
+        WHEN {_is_string(path)} THEN {value}
         WHEN try_cast({value} AS DOUBLE) % 1 = 0 THEN string(try_cast({value} AS DECIMAL(38, 0)))
     END""")
 
@@ -190,15 +204,6 @@ def first_non_blank(*paths: str) -> Field:
     return Field(paths, f"coalesce({', '.join(cases)})")
 
 
-def _schema(paths: Iterable[str]) -> str:
-    below: dict[str, list[str]] = defaultdict(list)
-    for path in paths:
-        key, _, rest = path.partition(".")
-        below[key] += [rest] if rest else []
-    members = (f"`{key}`: {_schema(rest) if rest else 'STRING'}" for key, rest in below.items())
-    return f"STRUCT<{', '.join(members)}>"
-
-
 def _texts(fields: Iterable[Field]) -> str:
     # The parser stops after the first value. Inside a frame, text after the document is an error.
     framed = """concat('[{"value":', _document, '}]')"""
@@ -207,21 +212,27 @@ def _texts(fields: Iterable[Field]) -> str:
     return f"get(from_json({framed}, 'ARRAY<{schema}>', map({options})), 0).value"
 
 
-def with_fields(rows: DataFrame, document: Column | str, /, **fields: Field) -> DataFrame:
-    """Add one column per field, parsing each row's JSON ``document`` once."""
-    # Filters cannot be pushed below a generator, so none of them repeats the parse.
+def _struct(fields: Mapping[str, Field]) -> str:
+    return f"struct({', '.join(f'{field.sql} AS `{name}`' for name, field in fields.items())})"
+
+
+def with_fields(
+    rows: DataFrame, document: Column | str, texts: str = "NULL", /, **fields: Field
+) -> DataFrame:
+    """Add one column per field, parsing each row's JSON ``document`` once.
+
+    A row may bring, in the struct column ``texts``, its paths already lifted out in place of a
+    document. Such texts are taken to be what they look like.
+    """
+    # Later filters cannot be pushed below a generator, so none of them repeats this work.
     return (
         rows.withColumn("_document", column(document))
-        .selectExpr("*", f"explode(array({_texts(fields.values())})) AS _texts")
-        .selectExpr(
-            "* EXCEPT (_document, _texts)",
-            *(f"{field.sql} AS `{name}`" for name, field in fields.items()),
-        )
+        .selectExpr("*", f"explode(array(coalesce({texts}, {_texts(fields.values())}))) AS _texts")
+        .selectExpr("* EXCEPT (_document, _texts)", f"inline(array({_struct(fields)}))")
     )
 
 
 def fields_sql(document: str, /, **fields: Field) -> str:
     """SQL for a struct of the fields of ``document``, for documents that sit inside an array."""
-    members = ", ".join(f"'{name}', {field.sql}" for name, field in fields.items())
-    read = f"transform(array({_texts(fields.values())}), _texts -> named_struct({members}))[0]"
+    read = f"transform(array({_texts(fields.values())}), _texts -> {_struct(fields)})[0]"
     return f"transform(array({document}), _document -> {read})[0]"

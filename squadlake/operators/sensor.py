@@ -64,11 +64,21 @@ def _in_slice() -> Window:
 
 
 def first_instants(readings: DataFrame, count: int = 3) -> DataFrame:
-    """Each stream's ``count`` earliest instants, numbered by ``place``."""
+    """Each stream's ``count`` earliest instants, numbered by ``place``.
+
+    Each input partition first keeps its own earliest ticks, so hardly any rows are shuffled.
+    """
     in_stream = Window.partitionBy(*STREAM).orderBy("tick")
+    in_part = Window.partitionBy(*STREAM, "part").orderBy("tick")
     names = ("v", "a", "hr", "x", "y")
+    candidates = (
+        with_tick(readings)
+        .select(*STREAM, "ts", "cs", "tick", *names, F.spark_partition_id().alias("part"))
+        .withColumn("rank", F.dense_rank().over(in_part))
+        .where(F.col("rank") <= count)
+    )
     return (
-        instants(readings, *names)
+        instants(candidates.drop("tick"), *names)
         .withColumn("place", F.row_number().over(in_stream))
         .where(F.col("place") <= count)
         .select(*STREAM, "place", tick_time("tick").alias("sample_time"), *names)

@@ -11,6 +11,7 @@ from squadlake.functions.text import as_uuid
 from squadlake.functions.times import from_epoch
 from squadlake.operators.changes import with_versions
 from squadlake.operators.latest import LOAD_ORDER, newest_per_key, newest_with_totals
+from squadlake.sources.folders import spread
 
 # The common fields of a stats document.
 LABELS = (
@@ -41,7 +42,8 @@ STATS_KEY = ("activity_id", "athlete_tag")
 
 def with_payload(stats: DataFrame, *names: str) -> DataFrame:
     """Add the named :data:`PAYLOAD_FIELDS` of each row's document."""
-    return fields.with_fields(stats, "stats_payload", **{n: PAYLOAD_FIELDS[n] for n in names})
+    wanted = {name: PAYLOAD_FIELDS[name] for name in names}
+    return fields.with_fields(spread(stats, "ingest_id"), "stats_payload", **wanted)
 
 
 def _athlete_tag() -> Column:

@@ -17,6 +17,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached frames by their data, so that they are not written as crumbs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keys here are long ids with many values, for which the first-level hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Response bodies run to megabytes; a batch of 4096 of them would not fit in a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # The JVM's own case tables give the same keys and spare each executor seconds of start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
 
+from pyspark.sql import DataFrame, SparkSession
 
-class Folder:
-    """A folder that need not exist yet."""
+# Below this many file bytes per core, a Parquet input tends to have fewer row groups than cores.
+SPREAD_BELOW_BYTES = 16 * 2**20
+
+
+class Location:
+    """A file or a folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -19,6 +24,24 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def touch(self, name: str) -> None:
         """Create an empty file, which must be new."""
         self._file_system.create(self._new_path(self._path, name), False).close()
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Hand the rows of a few small files to all cores, ahead of costly work on each row.
+
+    JSON compresses so well that one row group can hold minutes of parsing. Any larger input is
+    split well enough by its scan and is returned as it is, without a shuffle.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores, unique_key) if size < cores * SPREAD_BELOW_BYTES else rows

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.operators.latest import newest_per_key
-from squadlake.sources.folders import Folder
+from squadlake.sources.folders import Location
 from squadlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class Lake:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.store_dir = str(store_dir).rstrip("/") if store_dir else session.new_folder(spark)
-        self._markers = Folder(spark, f"{self.store_dir}/_loads")
+        self._markers = Location(spark, f"{self.store_dir}/_loads")
 
     def delivered_path(self, table: Table) -> str:
         """The file or folder that holds a delivered table."""
@@ -99,7 +99,7 @@ class Lake:
             return []
         root = f"{self.store_dir}/{table.name}"
         live: list[str] = []
-        for name in Folder(self.spark, root).names():
+        for name in Location(self.spark, root).names():
             if name.removesuffix(_WHOLE) in finished:
                 live = [name] if name.endswith(_WHOLE) else [*live, name]
         return [f"{root}/{name}" for name in live]

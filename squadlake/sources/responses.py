@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import documents
 from squadlake.functions.text import has_text
+from squadlake.sources.folders import spread
 
 CALL = ("pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page")
 CHAIN = ("pull_id", "user_id", "resource")
@@ -48,10 +49,15 @@ def is_good() -> Column:
     return F.expr("status <=> 200") & documents.is_valid("body")
 
 
-def explode_records(responses: DataFrame, records: Column) -> DataFrame:
-    """One row per element of ``records`` in each response with status 200, without the body."""
-    exploded = F.posexplode(records).alias("pos", "record")
-    return responses.where("status = 200").select("*", exploded).drop("body")
+def explode_records(responses: DataFrame, records: Column, **steps: Column) -> DataFrame:
+    """One row per element of ``records`` in each response with status 200, without the body.
+
+    ``steps`` are worked out once per response, for ``records`` to refer to by name.
+    """
+    rows = spread(responses, "response_id").where("status = 200")
+    for name, step in steps.items():
+        rows = documents.with_evaluated(rows, name, step)
+    return rows.select("*", F.posexplode(records).alias("pos", "record")).drop("body", *steps)
 
 
 def _enveloped_body() -> Column:
@@ -120,7 +126,8 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
         .otherwise("failed")
     )
     pages = (
-        tries.select(*CALL, "response_id", state.alias("state"))
+        spread(tries, "response_id")
+        .select(*CALL, "response_id", state.alias("state"))
         .groupBy(*CALL)
         .agg(F.max(F.struct("response_id", "state")).alias("answer"))
         .select(*CHAIN, "page", "answer.*")
@@ -136,7 +143,7 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
         .where(F.col("end").isNull() | (place <= F.col("end")))
         .selectExpr("response_id", "state <> 'failed' AS good")
     )
-    return tries.join(seen, "response_id")
+    return spread(tries, "response_id").join(seen, "response_id")
 
 
 def fault() -> Column:
@@ -164,7 +171,8 @@ def quarantined(responses: DataFrame) -> DataFrame:
     """
     last_tries = answer_ids(responses).withColumn("is_answer", F.lit(True))
     verdicts = (
-        responses.select("response_id", fault().alias("fault"))
+        spread(responses, "response_id")
+        .select("response_id", fault().alias("fault"))
         .join(last_tries, "response_id", "left")
         .selectExpr("response_id", "IF(is_answer, fault, 'superseded') AS reason")
         .where("reason IS NOT NULL")
