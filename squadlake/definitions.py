@@ -10,11 +10,14 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_shared_terms(statement: str) -> str:
+    """A statement that may use the terms in ``shared_terms.sql``, made complete."""
+    terms = files("squadlake.plans") / "sql" / "shared_terms.sql"
+    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement})"
+
+
 def definition_of(job: Callable) -> str | None:
     """The SQL that defines a job's result, or ``None`` if the job has none."""
     package = job.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    terms = files("squadlake.plans") / "sql" / "shared_terms.sql"
-    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_shared_terms(statement.read_text("utf-8")) if statement.is_file() else None

@@ -38,6 +38,11 @@ def from_mixed_epoch(epoch: Column | str) -> Column:
     return F.when(in_millis, from_epoch(epoch, 1_000)).otherwise(from_epoch(epoch))
 
 
+def is_real_time(moment: Column | str) -> Column:
+    """Whether a timestamp or date lies in the years 1-9999."""
+    return column(moment).cast("timestamp").cast("bigint").between(FIRST_SECOND, END_SECOND - 1)
+
+
 def plus_seconds(moment: Column | str, seconds: Column | str) -> Column:
     """The timestamp a whole number of seconds later; null outside the years 1-9999."""
     seconds = column(seconds)

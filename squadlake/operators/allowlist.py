@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.text import folded
-from squadlake.session import checkpointed
+from squadlake.operators.frames import fits_broadcast, row_bytes
+from squadlake.session import checkpointed_with_totals
 
 KINDS = ("strength", "profile", "jersey", "tracking")
 
-# A list is broadcast up to this size, counting a fixed overhead per key, and shuffled beyond it.
-BROADCAST_BYTES = 64 * 2**20
-_OVERHEAD_PER_KEY = 48
-
 
 class EmptyAllowlistError(ValueError):
     """Scoping is on but nobody is allowed. That never means "keep everything"."""
@@ -50,29 +48,29 @@ class _MeasuredKeys:
 
     @classmethod
     def of(cls, keys: DataFrame) -> _MeasuredKeys:
-        seen = Observation()
-        size = f"octet_length(match_key) + {_OVERHEAD_PER_KEY}"
-        sizes = (F.expr(f"sum(IF(kind = '{kind}', {size}, 0)) AS {kind}") for kind in KINDS)
-        return cls(checkpointed(keys.observe(seen, *sizes)), seen.get)
+        size = row_bytes("match_key")
+        sizes = {kind: F.sum(F.when(F.col("kind") == kind, size)) for kind in KINDS}
+        return cls(*checkpointed_with_totals(keys, **sizes))
 
 
 class Allowlist:
     """The ids and jerseys of the sheet entries, worked out and measured once.
 
     Tracking records are scoped by jersey as soon as any entry has one. Otherwise, or with
-    ``use_jerseys=False``, they are scoped by the tracking ids of the sheets and the crosswalk.
+    ``use_jerseys=False``, they are scoped by the tracking ids of the sheets and of the
+    ``crosswalk``, which is read only then.
     """
 
-    def __init__(self, entries: DataFrame, identity: DataFrame, use_jerseys: bool = True) -> None:
+    def __init__(self, entries: DataFrame, crosswalk: Callable[[], DataFrame], use_jerseys: bool = True) -> None:
         self._on_sheets = _MeasuredKeys.of(_sheet_keys(entries))
-        self._identity = identity
+        self._crosswalk = crosswalk
         self._use_jerseys = use_jerseys
 
     @cached_property
     def _with_crosswalk(self) -> _MeasuredKeys:
         keys = self._on_sheets.rows
         tracking_ids = keys.where("kind = 'tracking'")
-        return _MeasuredKeys.of(tracking_ids.unionByName(_crosswalk_keys(self._identity, keys)))
+        return _MeasuredKeys.of(tracking_ids.unionByName(_crosswalk_keys(self._crosswalk(), keys)))
 
     @property
     def tracking_kind(self) -> str:
@@ -87,7 +85,7 @@ class Allowlist:
         """Every key with the number of athletes who contribute it, and whether its kind is used."""
         keys = self._on_sheets.rows
         return (
-            keys.unionByName(_crosswalk_keys(self._identity, keys))
+            keys.unionByName(_crosswalk_keys(self._crosswalk(), keys))
             .groupBy("kind", "match_key")
             .agg(F.count_distinct("strength_id").alias("n_athletes"))
             .withColumn("active", F.col("kind").isin("strength", "profile", self.tracking_kind))
@@ -103,8 +101,7 @@ class Allowlist:
         self.require(kind)
         measured = self._measured(kind)
         keys = measured.rows.where(F.col("kind") == kind).selectExpr("match_key AS _allowed")
-        is_small = measured.size_by_kind[kind] <= BROADCAST_BYTES
-        keys = F.broadcast(keys) if is_small else keys.distinct()
+        keys = F.broadcast(keys) if fits_broadcast(measured.size_by_kind[kind]) else keys.distinct()
         return rows.join(keys, key == F.col("_allowed"), "left_semi")
 
     def keep_tracking(self, records: DataFrame) -> DataFrame:

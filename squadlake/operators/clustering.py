@@ -92,7 +92,7 @@ def k_means(points: DataFrame, names: Sequence[str], k: int) -> tuple[np.ndarray
         assigned = nearest(names, centres)
         groups = sorted(points.groupBy(assigned).agg(_mean_point(names)).collect())
         used = centres[[group[0] for group in groups]]
-        means = np.array([group["mean"] for group in groups])
+        means = np.array([group["mean"] for group in groups]).round(10)
         centres = _with_farthest_point(points, names, means) if len(means) < k else means
         if len(centres) == len(means):
             moves = (nearest(names, used) != nearest(names, means)).cast("double")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.numbers import finite
@@ -28,21 +28,21 @@ def moved(days: DataFrame, later: int, **renamed: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailySeries:
-    """The daily series of every athlete. A table is read only if one of its series is used.
+    """The daily series of every athlete. A table is needed only if one of its series is used.
 
     Repeated pulls and copied rows count once. Rows without an owner or a day are left out,
     unless ``keep_unplaced`` asks for them to be counted under a null key.
     """
 
     owners: Owners
-    stats_raw: DataFrame
-    jump_events: DataFrame
-    strength_sets: DataFrame
-    wearable_raw: DataFrame
-    wellness_daily: DataFrame
+    stats_raw: DataFrame | None = None
+    jump_events: DataFrame | None = None
+    strength_sets: DataFrame | None = None
+    wearable_raw: DataFrame | None = None
+    wellness_daily: DataFrame | None = None
     keep_unplaced: bool = False
 
-    def _per_day(self, rows: DataFrame, *totals) -> DataFrame:
+    def _per_day(self, rows: DataFrame, *totals: Column) -> DataFrame:
         if not self.keep_unplaced:
             rows = rows.where("internal_key IS NOT NULL AND day IS NOT NULL")
         return rows.groupBy(*ATHLETE_DAY).agg(*totals)
@@ -84,14 +84,14 @@ class DailySeries:
 
     def sleeps_begun(self) -> DataFrame:
         """``n_sleeps``: the current sleeps, naps included, that start on the day."""
-        rows = wearable.current_records(self.wearable_raw, "sleep")
+        rows = wearable.current_records(self.wearable_raw, ["sleep"])
         rows = rows.select("user_id", F.to_date("start").alias("day"))
         return self._per_day(self.owners.of_wearable(rows), F.count("*").alias("n_sleeps"))
 
     def rest(self, with_recovery: bool = True) -> DataFrame:
         """``sleep_hours`` of the main sleeps that end on the day, and the mean ``recovery_score``."""
         resources = ("sleep", "recovery") if with_recovery else ("sleep",)
-        rows = wearable.current_records(self.wearable_raw, *resources)
+        rows = wearable.current_records(self.wearable_raw, resources, "recovery_score")
         return self._per_day(
             self.owners.of_wearable(rows.withColumn("day", wearable.record_day())),
             wearable.sleep_hours().alias("sleep_hours"),

@@ -82,8 +82,8 @@ def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
 
 
 def on_score_scale(prediction: Column) -> Column:
-    """The prediction, held within the scale that scores are given on."""
-    return F.least(F.greatest(prediction, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    """The prediction within the scale of the scores, rounded so that summation order cannot show."""
+    return F.least(F.greatest(F.round(prediction, 4), F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
 
 
 def session_intensities(stats_raw: DataFrame) -> DataFrame:

@@ -6,17 +6,16 @@ costs at most one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.operators.frames import with_group_totals
-from squadlake.session import checkpointed
+from squadlake.session import checkpointed_with_totals
 
 
 def _finish_pass(rows: DataFrame, unsettled: Column) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = checkpointed(rows.observe(seen, F.count_if(unsettled).alias("unsettled")))
-    return stored, seen.get["unsettled"]
+    stored, totals = checkpointed_with_totals(rows, unsettled=F.count_if(unsettled))
+    return stored, totals["unsettled"]
 
 
 def _both_ways(first: str, second: str) -> str:

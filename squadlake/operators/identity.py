@@ -73,6 +73,35 @@ class Owners:
         return rows.withColumn("internal_key", F.coalesce("internal_key", "_wearer")).drop("_wearer")
 
 
+def unmapped_ids(stats: DataFrame, sets: DataFrame, wearable: DataFrame, owners: Owners) -> DataFrame:
+    """The athletes, as each source names them, whose raw rows have no owner, and what that costs.
+
+    ``stats`` needs its ``athlete_tag`` and ``athlete_jersey``, and ``sets`` their ``strength_id``.
+    Rows are counted per id before any join.
+    """
+
+    def counted(rows: DataFrame, source: str, name: str, *keys: str) -> DataFrame:
+        labels = (F.lit(source).alias("source"), F.expr(f"coalesce({name}, '') AS vendor_id"))
+        times = (F.min("etl_ingested_at").alias("first"), F.max("etl_ingested_at").alias("last"))
+        return rows.groupBy(*labels, *keys).agg(F.count("*").alias("n"), *times)
+
+    lifter = "string(strength_id), trim(athlete_reference)"
+    return (
+        stacked([
+            owners.of_stats(counted(stats, "tracking", "athlete_tag", "athlete_id", "athlete_jersey")),
+            owners.of_strength(counted(sets, "strength", lifter, "strength_id")),
+            owners.of_wearable(counted(wearable, "wearable", "user_id", "user_id")),
+        ])
+        .where("internal_key IS NULL")
+        .groupBy("source", "vendor_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.min("first").alias("first_loaded_at"),
+            F.max("last").alias("last_loaded_at"),
+        )
+    )
+
+
 def _held_ids(identity: DataFrame) -> DataFrame:
     """One row per crosswalk row and vendor id in it, beside the id's ``owner`` and holders."""
     pairs = ", ".join(f"'{source}', string({name})" for source, name in ID_COLUMNS.items())

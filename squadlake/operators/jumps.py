@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions.numbers import finite, floor_div, positive
-from squadlake.functions.times import MICROS_PER_SECOND
+from squadlake.functions.times import MICROS_PER_SECOND, is_real_time
 from squadlake.operators import sensor
+from squadlake.operators.frames import fits_broadcast, row_bytes
 from squadlake.operators.sensor import MICROS_PER_TICK, STREAM
+from squadlake.session import checkpointed_with_totals
 
 # A jump's context reaches this far before and after its take-off, in microseconds.
 APPROACH = 2 * MICROS_PER_SECOND
@@ -22,7 +24,7 @@ BOUT_GAP = 30 * MICROS_PER_SECOND
 
 def is_jump() -> Column:
     """Whether an event has a time and a jump attribute above zero."""
-    return F.expr("event_time IS NOT NULL AND jump_attribute > 0 AND jump_attribute < double('inf')")
+    return is_real_time("event_time") & F.expr("jump_attribute > 0 AND jump_attribute < double('inf')")
 
 
 def jumps(events: DataFrame) -> DataFrame:
@@ -40,13 +42,16 @@ def _signal_around(events: DataFrame, readings: DataFrame) -> DataFrame:
     width = APPROACH + LANDING
     moment = F.unix_micros("event_time")
     reach = F.sequence(floor_div(moment - APPROACH, width), floor_div(moment + LANDING, width))
-    take_offs = (
+    take_offs, totals = checkpointed_with_totals(
         events.where(is_jump())
         .join(readings.select(*STREAM).distinct(), STREAM, "left_semi")
         .withColumn("bucket", F.explode(reach))
         .groupBy(*STREAM, "bucket", "event_time")
-        .agg(F.max(finite("jump_height")).alias("jump_height"))
+        .agg(F.max(finite("jump_height")).alias("jump_height")),
+        size=F.sum(row_bytes(*STREAM)),
     )
+    if fits_broadcast(totals["size"]):
+        take_offs = F.broadcast(take_offs)
     bucket = [*STREAM, "bucket"]
     ticks = (
         sensor.with_tick(readings)
@@ -128,6 +133,21 @@ def classify_spikes(events: DataFrame, readings: DataFrame, rule: SpikeRule) ->
     )
 
 
+def spikes_per_day(owned_jumps: DataFrame) -> DataFrame:
+    """Per athlete and day, the jumps of :func:`classify_spikes` and the spikes among them."""
+    return (
+        owned_jumps.where("internal_key IS NOT NULL")
+        .groupBy("internal_key", F.to_date("event_time").alias("day"))
+        .agg(
+            F.count("*").alias("n_classified"),
+            F.count_if("is_spike").alias("n_spikes"),
+            F.expr("avg(int(is_spike)) AS spike_share"),
+            F.expr("avg(jump_height) FILTER (WHERE is_spike) AS spike_height"),
+            F.expr("max(approach_v) FILTER (WHERE is_spike) AS best_approach_v"),
+        )
+    )
+
+
 def _joined(pieces: DataFrame, group: Column | str) -> DataFrame:
     return pieces.groupBy(*STREAM, group).agg(
         F.min("start_at").alias("start_at"),

@@ -107,7 +107,7 @@ def source_coverage(series: DailySeries, profiles: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(F.max("day").alias(name))
 
     sessions = owners.of_stats(stats.current_stats(series.stats_raw))
-    sleeps = wearable.current_records(series.wearable_raw, "sleep")
+    sleeps = wearable.current_records(series.wearable_raw, ["sleep"])
     sleeps = owners.of_wearable(sleeps.groupBy("user_id").agg(F.max(wearable.record_day()).alias("day")))
     lifts = strength.current_sets(series.strength_sets)
     pulled = profiles.where(has_text("profile_id")).select(lowered("profile_id").alias("pulled"))

@@ -24,7 +24,7 @@ def _owned_sessions(stats_raw: DataFrame, owners: Owners) -> DataFrame:
 
 
 def _owned_records(wearable_raw: DataFrame, owners: Owners, resource: str) -> DataFrame:
-    rows = owners.of_wearable(wearable.current_records(wearable_raw, resource))
+    rows = owners.of_wearable(wearable.current_records(wearable_raw, [resource], "strain"))
     return rows.where("internal_key IS NOT NULL AND start < end")
 
 

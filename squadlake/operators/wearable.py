@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,11 @@ COUNT_COLUMNS = tuple(f"n_{resource}" for resource in PAGED_RESOURCES)
 
 LOOKBACK_DAYS = 14
 
-PAYLOAD_FIELDS = {
+TIME_FIELDS = {
     "start": fields.timestamp("start"),
     "end": fields.timestamp("end"),
     "created_at": fields.timestamp("created_at"),
     "nap": fields.boolean("nap"),
-    "strain": fields.number("score.strain"),
-    "recovery_score": fields.number("score.recovery_score"),
-    "resting_heart_rate": fields.number("score.resting_heart_rate"),
-    "hrv": fields.number("score.hrv"),
 }
 
 
@@ -100,10 +98,11 @@ def sync_runs(responses: DataFrame, outcomes: DataFrame, lookback_days: int) ->
     )
 
 
-def current_records(wearable: DataFrame, *resources: str) -> DataFrame:
-    """The newest pull of each record of some resources, with :data:`PAYLOAD_FIELDS`."""
+def current_records(wearable: DataFrame, resources: Sequence[str], *names: str) -> DataFrame:
+    """The newest pull of each record of some resources, with its times and the named scores."""
     rows = newest_per_key(wearable.where(F.col("resource").isin(*resources)), RECORD_KEY[::-1])
-    return fields.with_fields(rows, "payload", **PAYLOAD_FIELDS)
+    scores = {name: fields.number(f"score.{name}") for name in names}
+    return fields.with_fields(rows, "payload", **TIME_FIELDS, **scores)
 
 
 def is_main_sleep() -> Column:
@@ -136,7 +135,7 @@ def daily_metrics(wearable: DataFrame) -> DataFrame:
 
     recovery = ("recovery_score", "resting_heart_rate", "hrv")
     return (
-        current_records(wearable, *PAGED_RESOURCES)
+        current_records(wearable, PAGED_RESOURCES, *recovery, "strain")
         .groupBy("user_id", record_day().alias("day"))
         .agg(
             sleep_hours().alias("sleep_hours"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.text import lowered
-from squadlake.functions.times import END_SECOND, FIRST_SECOND, MICROS_PER_SECOND
+from squadlake.functions.times import FIRST_SECOND, MICROS_PER_SECOND, is_real_time
 
 METRICS = ("soreness", "mental_wellbeing", "physical_wellbeing")
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
@@ -18,7 +18,7 @@ def defect() -> Column:
     """Why a submission is invalid, or null if it is valid."""
     return (
         F.when(F.col("internal_key").isNull(), "no athlete")
-        .when(F.col("survey_date").isNull(), "no date")
+        .when(~is_real_time("survey_date").eqNullSafe(True), "no date")
         .when(~F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE).eqNullSafe(True), "score off the scale")
         .when(~lowered("metric").isin(*METRICS).eqNullSafe(True), "unknown metric")
     )
@@ -35,16 +35,16 @@ def reported_scores(wellness: DataFrame, metrics: Sequence[str] = METRICS) -> Da
     A submission without a time counts as the earliest, and among equal times the highest wins.
     Time and score are packed into one number, whose maximum Spark finds without sorting.
     """
-    first, end = FIRST_SECOND * MICROS_PER_SECOND, END_SECOND * MICROS_PER_SECOND
-    submitted = F.unix_micros("submitted_at")
-    rank = F.when(submitted.between(first, end - 1), submitted - first + 1).otherwise(0)
+    since_year_one = F.unix_micros("submitted_at") - FIRST_SECOND * MICROS_PER_SECOND
+    rank = F.when(is_real_time("submitted_at"), since_year_one + 1).otherwise(0)
     base = HIGHEST_SCORE + 1
-    last_score = f"int(max(entry) FILTER (WHERE metric = '{{0}}') % {base}) AS {{0}}"
+
+    def last_score(metric: str) -> Column:
+        return F.expr(f"int(max(entry) FILTER (WHERE metric = '{metric}') % {base}) AS {metric}")
+
     return (
-        wellness.dropna(subset=["internal_key", "survey_date"])
-        .where(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE))
+        wellness.where(lowered("metric").isin(*metrics) & defect().isNull())
         .withColumns({"metric": lowered("metric"), "entry": rank * base + F.col("score")})
-        .where(F.col("metric").isin(*metrics))
         .groupBy("internal_key", F.col("survey_date").alias("day"))
-        .agg(*(F.expr(last_score.format(metric)) for metric in metrics))
+        .agg(*map(last_score, metrics))
     )

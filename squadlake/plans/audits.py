@@ -10,7 +10,8 @@ from squadlake.operators import audits, profiles, stats, wearable
 from squadlake.operators.frames import stacked
 from squadlake.sources.files import json_files
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import PROFILES_RAW, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW
+from squadlake.sources.responses import all_records
+from squadlake.sources.tables import API_RESPONSES, PROFILES_RAW, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW
 
 KEY_PROFILE = json_files(
     "payload_key_profile",
@@ -39,6 +40,17 @@ def payload_key_profile(spark: SparkSession, data_dir: str, store_dir: str | Non
     return lake.publish(KEY_PROFILE, audits.key_profile(documents))
 
 
+def landed_key_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The keys and types in the landed records, per resource: a vendor's change before it is loaded."""
+    records = all_records(Lake(spark, data_dir, store_dir).read(API_RESPONSES))
+    return audits.key_profile(records.selectExpr("resource AS dataset", "record AS document"))
+
+
+def load_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What each finished load of a store wrote to each table, and when."""
+    return Lake(spark, data_dir, store_dir).history()
+
+
 def raw_table_freshness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rows, new records and the last load time per raw table and load day."""
     lake = Lake(spark, data_dir, store_dir)

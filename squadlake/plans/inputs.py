@@ -21,7 +21,7 @@ def allowlist_of(lake: Lake, scoped: bool = True, use_jerseys: bool = True) -> A
     """The allowlist of all roster sheets, or ``None`` if scoping is switched off."""
     if not scoped:
         return None
-    return Allowlist(entries_of(lake), lake.read(tables.ATHLETE_IDENTITY), use_jerseys)
+    return Allowlist(entries_of(lake), lambda: lake.read(tables.ATHLETE_IDENTITY), use_jerseys)
 
 
 def owners_of(lake: Lake) -> Owners:
@@ -29,14 +29,6 @@ def owners_of(lake: Lake) -> Owners:
     return Owners(lake.read(tables.ATHLETE_IDENTITY), lake.read(tables.ROSTER))
 
 
-def series_of(lake: Lake, keep_unplaced: bool = False) -> DailySeries:
-    """The daily series of every athlete."""
-    return DailySeries(
-        owners_of(lake),
-        lake.read(tables.STATS_RAW),
-        lake.read(tables.JUMP_EVENTS),
-        lake.read(tables.STRENGTH_SETS),
-        lake.read(tables.WEARABLE_RAW),
-        lake.read(tables.WELLNESS_DAILY),
-        keep_unplaced,
-    )
+def series_of(lake: Lake, *sources: tables.Table) -> DailySeries:
+    """Every athlete's daily series from the given raw tables."""
+    return DailySeries(owners_of(lake), **{table.name: lake.read(table) for table in sources})

@@ -45,6 +45,11 @@ def event_leaves_flatten(spark: SparkSession, data_dir: str, store_dir: str | No
     return leaves.select(*ORIGIN, "activity_id", "athlete_id", *events.LEAF_FIELDS, "is_jump")
 
 
+def pulled_tenants(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The tenants that each pull was offered, which are the work list of its profile load."""
+    return sightings.tenants(Lake(spark, data_dir, store_dir).read(API_RESPONSES))
+
+
 def profiles_flatten(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every profile in the profiles answers, whatever their shape. Nothing is merged or scoped."""
     responses = Lake(spark, data_dir, store_dir).read(API_RESPONSES)

@@ -16,6 +16,7 @@ from squadlake.sources.tables import (
     JUMP_EVENTS,
     PROFILES_RAW,
     STATS_RAW,
+    STRENGTH_SETS,
     WEARABLE_RAW,
     WELLNESS_DAILY,
     Table,
@@ -49,8 +50,9 @@ def athlete_day_mart(spark: SparkSession, data_dir: str, store_dir: str | None =
     ``mart_athlete_day_unplaced`` counts, per source, the rows that lack an owner or a day.
     """
     lake = Lake(spark, data_dir, store_dir)
+    series = series_of(lake, STATS_RAW, JUMP_EVENTS, STRENGTH_SETS, WEARABLE_RAW)
     with lake.load(ATHLETE_DAYS.name) as load:
-        days = load.shared(marts.athlete_days(series_of(lake, keep_unplaced=True)))
+        days = load.shared(marts.athlete_days(replace(series, keep_unplaced=True)))
         load.replace(ATHLETE_DAYS, days.where("internal_key IS NOT NULL AND day IS NOT NULL"))
         load.replace(UNPLACED_ROWS, marts.unplaced_counts(days))
     return lake.read(ATHLETE_DAYS)
@@ -65,7 +67,8 @@ def session_summary_mart(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def athlete_timeline(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All of an athlete's series on one daily axis, in long form so each can be switched off."""
-    return marts.timeline(series_of(Lake(spark, data_dir, store_dir)))
+    sources = (STATS_RAW, JUMP_EVENTS, STRENGTH_SETS, WEARABLE_RAW, WELLNESS_DAILY)
+    return marts.timeline(series_of(Lake(spark, data_dir, store_dir), *sources))
 
 
 def wellness_overlay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -76,13 +79,14 @@ def wellness_overlay(spark: SparkSession, data_dir: str, store_dir: str | None =
     lake = Lake(spark, data_dir, store_dir)
     with lake.load(WELLNESS_QUARANTINE.name) as load:
         load.replace(WELLNESS_QUARANTINE, wellness.invalid_submissions(lake.read(WELLNESS_DAILY)))
-        return marts.with_wellness(series_of(lake))
+        return marts.with_wellness(series_of(lake, STATS_RAW, JUMP_EVENTS, WELLNESS_DAILY))
 
 
 def roster_source_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each rostered athlete, which sources deliver data and how recently."""
     lake = Lake(spark, data_dir, store_dir)
-    return marts.source_coverage(series_of(lake), lake.read(PROFILES_RAW))
+    series = series_of(lake, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW)
+    return marts.source_coverage(series, lake.read(PROFILES_RAW))
 
 
 def daily_load_backfill(
@@ -101,7 +105,7 @@ def daily_load_backfill(
     """
     dates = DateRange(start, end)
     lake = Lake(spark, data_dir, store_dir)
-    series = series_of(lake)
+    series = series_of(lake, STATS_RAW)
     if not lake.folders(DAILY_LOAD):
         known = series.stats_raw.where(F.col("etl_ingested_at") < as_utc(stored_as_of))
         lake.publish(DAILY_LOAD, replace(series, stats_raw=known).load())
@@ -114,17 +118,18 @@ def daily_load_backfill(
 
 def load_trends(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Weekly, monthly and seasonal load, jumps and load index, beside the period before."""
-    return trends.period_trends(marts.training_days(series_of(Lake(spark, data_dir, store_dir))))
+    series = series_of(Lake(spark, data_dir, store_dir), STATS_RAW, JUMP_EVENTS)
+    return trends.period_trends(marts.training_days(series))
 
 
 def acute_chronic_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each athlete's last week of load against the last four weeks, day by day."""
-    return trends.acute_and_chronic(series_of(Lake(spark, data_dir, store_dir)).load())
+    return trends.acute_and_chronic(series_of(Lake(spark, data_dir, store_dir), STATS_RAW).load())
 
 
 def fitness_fatigue_curve(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each athlete's slowly and quickly decaying training load, day by day."""
-    return trends.fitness_and_fatigue(series_of(Lake(spark, data_dir, store_dir)).load())
+    return trends.fitness_and_fatigue(series_of(Lake(spark, data_dir, store_dir), STATS_RAW).load())
 
 
 def sleep_before_session(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

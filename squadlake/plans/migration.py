@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import moment_literal
+from squadlake.operators.frames import stacked
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import DELIVERED_TABLES
 
@@ -35,7 +36,14 @@ def migrate_table(
     if missing:
         # The rows come straight from a file scan, so a retried task numbers them the same way.
         # Negative ids stay apart from, and count as older than, any that a load hands out.
-        fillers = {"ingest_id": -1 - F.monotonically_increasing_id(), "etl_ingested_at": moment_literal(as_of)}
-        filled = {name: F.coalesce(name, fillers[name]) for name in missing if name in fillers}
-        lake.publish(table.loaded_rows() if filled else table, lake.read(table).withColumns(filled))
+        fillers = {
+            "ingest_id": -1 - F.monotonically_increasing_id(),
+            "etl_ingested_at": moment_literal(as_of),
+        }
+        added = {name: fillers[name] for name in missing if name in fillers}
+        if added:
+            loaded = table.loaded_rows()
+            lake.publish(loaded, stacked([lake.delivered(table).withColumns(added), lake.read(loaded)]))
+        else:
+            lake.publish(table, lake.read(table))
     return lake.read(table)

@@ -14,10 +14,19 @@ from squadlake.operators.regression import LinearModel, Moments
 from squadlake.plans.inputs import series_of
 from squadlake.session import checkpointed
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import STATS_RAW, Table
+from squadlake.sources.tables import (
+    JUMP_EVENTS,
+    STATS_RAW,
+    STRENGTH_SETS,
+    WEARABLE_RAW,
+    WELLNESS_DAILY,
+    Table,
+)
 
 TRAIN_BEFORE = date(2024, 1, 15)
 
+_AROUND_JUMPS = (JUMP_EVENTS, STATS_RAW, WEARABLE_RAW, WELLNESS_DAILY)
+
 _TERMS = "term STRING, coefficient DOUBLE"
 _ERRORS = "predictor STRING, n_held_out BIGINT, rmse DOUBLE"
 CAUSE_MODEL = Table("cause_model", _TERMS)
@@ -50,12 +59,12 @@ def _held_out_errors(examples: DataFrame, label: str, predictors: Mapping[str, C
 
 def jump_height_baseline(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each day's jump height against the athlete's recent norm, beside sleep, soreness and load."""
-    return readiness.height_baselines(series_of(Lake(spark, data_dir, store_dir)))
+    return readiness.height_baselines(series_of(Lake(spark, data_dir, store_dir), *_AROUND_JUMPS))
 
 
 def jump_driver_correlation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per athlete, how jump height moves with sleep, soreness and the previous day's load."""
-    return readiness.height_correlations(series_of(Lake(spark, data_dir, store_dir)))
+    return readiness.height_correlations(series_of(Lake(spark, data_dir, store_dir), *_AROUND_JUMPS))
 
 
 def performance_root_causes(
@@ -67,7 +76,7 @@ def performance_root_causes(
     wellness were from each athlete's own usual values.
     """
     lake = Lake(spark, data_dir, store_dir)
-    days = checkpointed(readiness.departures(series_of(lake)))
+    days = checkpointed(readiness.departures(series_of(lake, *_AROUND_JUMPS, STRENGTH_SETS)))
     model = readiness.fit_causes(days)
     lake.publish(CAUSE_MODEL, _terms(spark, CAUSE_MODEL, model))
     return readiness.ranked_causes(days, model, min_change)
@@ -84,7 +93,8 @@ def recovery_driver_model(
     """
     lake = Lake(spark, data_dir, store_dir)
     label, features = "recovery_score", forecasts.RECOVERY_FEATURES
-    examples = checkpointed(forecasts.recovery_examples(series_of(lake), train_before))
+    series = series_of(lake, WEARABLE_RAW, STATS_RAW)
+    examples = checkpointed(forecasts.recovery_examples(series, train_before))
     model = Moments.of(examples.where("is_training"), [label, *features]).fit(label, features)
     expected = model.prediction() if model else F.lit(None).cast("double")
     with lake.load(RECOVERY_MODEL.name) as load:
@@ -102,7 +112,8 @@ def soreness_forecast(
     ``soreness_model``; ``soreness_model_errors`` compares it with the baseline.
     """
     lake = Lake(spark, data_dir, store_dir)
-    examples = checkpointed(forecasts.soreness_examples(series_of(lake), train_before))
+    series = series_of(lake, WELLNESS_DAILY, STATS_RAW)
+    examples = checkpointed(forecasts.soreness_examples(series, train_before))
     model, baseline = forecasts.fit_soreness(examples.where("is_training"))
     predicted = forecasts.on_score_scale(model.prediction())
     with lake.load(SORENESS_MODEL.name) as load:

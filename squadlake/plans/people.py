@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadlake.operators import identity, profiles
+from squadlake.operators import identity, profiles, stats, strength
+from squadlake.plans.inputs import owners_of
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import ATHLETE_IDENTITY, PROFILES_RAW, Table
+from squadlake.sources.tables import ATHLETE_IDENTITY, PROFILES_RAW, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table
 
 EXTERNAL_IDS = Table(
     "athlete_external_ids",
@@ -32,6 +33,13 @@ def athlete_external_ids(spark: SparkSession, data_dir: str, store_dir: str | No
     return lake.read(EXTERNAL_IDS)
 
 
+def unmapped_vendor_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The vendor ids that deliver raw rows but belong to nobody: the crosswalk's to-do list."""
+    lake = Lake(spark, data_dir, store_dir)
+    sessions, sets = stats.dated_stats(lake.read(STATS_RAW)), strength.typed_sets(lake.read(STRENGTH_SETS))
+    return identity.unmapped_ids(sessions, sets, lake.read(WEARABLE_RAW), owners_of(lake))
+
+
 def identity_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The crosswalk rows that describe one person because they are linked by shared vendor ids."""
     return identity.people(Lake(spark, data_dir, store_dir).read(ATHLETE_IDENTITY))

@@ -70,13 +70,19 @@ class Step:
         load.append(self.log, counts)
 
 
-def as_raw_rows(staged: DataFrame, stored: DataFrame, loaded_at: datetime | None) -> DataFrame:
-    """Add ``etl_ingested_at`` and an ``ingest_id`` above all of ``stored``, in order of arrival.
+def appended(lake: Lake, table: Table) -> DataFrame:
+    """The rows that pulls have added to a raw table in this store."""
+    return lake.read(table).where("pull_id IS NOT NULL")
+
+
+def as_raw_rows(lake: Lake, table: Table, staged: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    """Add ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``, in order of arrival.
 
     The order matters because the rows of one load share their load time, and a later pull's
     correction must still count as newer. Response and position are packed into the id, which
     needs no sort; only response ids too far apart for that are sorted and numbered.
     """
+    stored = lake.read(table if lake.was_delivered(table) else table.loaded_rows())
     last_id, first, last, last_pos = (
         stacked([stored.select("ingest_id"), staged.select("response_id", "pos")])
         .selectExpr("max(ingest_id)", "min(response_id)", "max(response_id)", "max(pos)")

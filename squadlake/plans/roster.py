@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from squadlake.functions.text import folded
 from squadlake.operators import accounts, cohort, tracking
 from squadlake.plans.inputs import allowlist_of, entries_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import ORIGIN, answers
-from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER
+from squadlake.sources.roster_sheet import ignored_rows
+from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER, ROSTER_SHEET
 
 
 def roster_sheet_entries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -20,6 +20,11 @@ def roster_sheet_entries(spark: SparkSession, data_dir: str, store_dir: str | No
     return entries_of(Lake(spark, data_dir, store_dir))
 
 
+def roster_sheet_problems(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The filled sheet rows that give no athlete, and why: those people get no data at all."""
+    return ignored_rows(Lake(spark, data_dir, store_dir).read(ROSTER_SHEET))
+
+
 def roster_allowlists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ids and jerseys that scope every ingest; ``active`` marks the kinds in use."""
     return allowlist_of(Lake(spark, data_dir, store_dir)).overview()

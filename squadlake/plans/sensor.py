@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.operators import jumps, sensor, sensor_responses
+from squadlake.plans.inputs import owners_of
 from squadlake.plans.rejects import reject, rejects_table
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import answers, is_good
@@ -141,3 +142,9 @@ def spike_detection(
     lake = Lake(spark, data_dir, store_dir)
     rule = jumps.SpikeRule(approach_v, braking_share, height_share)
     return jumps.classify_spikes(lake.read(JUMP_EVENTS), lake.read(SENSOR_SAMPLES), rule)
+
+
+def daily_spike_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each athlete's spikes per day, on the same axis as the daily marts."""
+    owners = owners_of(Lake(spark, data_dir, store_dir))
+    return jumps.spikes_per_day(owners.of_tracking(spike_detection(spark, data_dir, store_dir)))

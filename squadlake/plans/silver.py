@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from squadlake.functions.times import as_utc
 from squadlake.operators import stats, strength, wearable
+from squadlake.operators.identity import with_strength_owner
 from squadlake.operators.latest import merge_newest
-from squadlake.plans.inputs import owners_of
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table
+from squadlake.sources.tables import ATHLETE_IDENTITY, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table
 
 STATS_SILVER = Table(
     "stats_silver",
@@ -70,7 +70,7 @@ def strength_sets_silver(spark: SparkSession, data_dir: str, store_dir: str | No
     """Store one clean row per lifted set, from its newest pull, with a real time and its owner."""
     lake = Lake(spark, data_dir, store_dir)
     sets = strength.silver_sets(lake.read(STRENGTH_SETS))
-    return lake.publish(SETS_SILVER, owners_of(lake).of_strength(sets))
+    return lake.publish(SETS_SILVER, with_strength_owner(sets, lake.read(ATHLETE_IDENTITY)))
 
 
 def wearable_daily_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 JOB_SETTINGS = {
     # Every day boundary in the data model is a UTC midnight.
@@ -74,3 +74,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`checkpointed` rows, and aggregates of them that are gathered in the same pass."""
+    seen = Observation()
+    watched = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
+    return checkpointed(watched), seen.get

@@ -14,13 +14,16 @@ class Location:
     """A file or a folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._file_system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
@@ -28,9 +31,13 @@ class Location:
         """The file's length in bytes."""
         return self._file_system.getFileStatus(self._path).getLen()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must be new."""
-        self._file_system.create(self._new_path(self._path, name), False).close()
+    def create(self, text: str) -> None:
+        """Write a small file, which must be new."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

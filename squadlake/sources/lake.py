@@ -1,12 +1,14 @@
 """Reading and writing tables so that a stopped job leaves nothing half done.
 
 A *load* writes each of its tables to a new folder, ``<store_dir>/<table>/load=<name>``, and then
-creates the marker ``<store_dir>/_loads/<name>``. Readers skip folders without a marker, so all
-tables of a load appear at once or not at all. Nothing is ever overwritten or deleted.
+creates the marker ``<store_dir>/_loads/<name>``, which reports its row counts. Readers skip folders
+without a marker, so all tables of a load appear at once or not at all. Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
@@ -30,6 +32,8 @@ _WHOLE = ".whole"
 # An upserted table is rewritten as one folder once readers would have to merge more than this.
 MAX_UPSERT_FOLDERS = 32
 
+HISTORY = Table("history", "load STRING, finished_at TIMESTAMP, table_name STRING, n_rows BIGINT")
+
 
 class Lake:
     """The delivered tables in ``data_dir``, overlaid with what jobs stored in ``store_dir``.
@@ -49,25 +53,26 @@ class Lake:
         """The file or folder that holds a delivered table."""
         return f"{self.data_dir}/{table.name}.parquet"
 
+    def was_delivered(self, table: Table) -> bool:
+        """Whether ``data_dir`` holds the table."""
+        return Location(self.spark, self.delivered_path(table)).exists()
+
+    def delivered(self, table: Table) -> DataFrame:
+        """A delivered table as it was delivered."""
+        return self.spark.read.schema(table.ddl).parquet(self.delivered_path(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later loads do not change the returned frame."""
         folders = self.folders(table)
-        parts = [self._scan(table, folders)] if folders else []
         delivered = self._uses_delivery(table, folders)
-        if delivered:
-            parts.append(self.spark.read.schema(table.ddl).parquet(self.delivered_path(table)))
-        if not parts:
-            return _conformed(self.spark.range(0), table).limit(0)
-        rows = parts[0]
         if not folders:
-            return rows
+            return self.delivered(table) if delivered else table.constant_rows(self.spark, []).limit(0)
+        rows = _scan(self, table, folders)
         if delivered:
-            rows = rows.unionByName(parts[1], allowMissingColumns=True)
-        if table.key:
-            if delivered or len(folders) > 1:
-                rows = newest_per_key(rows, table.key, ["load"])
-            rows = rows.where("removed IS NOT TRUE")
-        return rows.select(table.columns)
+            rows = rows.unionByName(self.delivered(table), allowMissingColumns=True)
+        if table.key and (delivered or len(folders) > 1):
+            rows = newest_per_key(rows, table.key, ["load"])
+        return _present(rows, table)
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that equal one of ``rows`` in ``keys``.
@@ -94,12 +99,11 @@ class Lake:
 
     def folders(self, table: Table) -> list[str]:
         """The finished folders that make up the table, oldest first."""
-        finished = {f"load={name}" for name in self._markers.names()}
-        if not finished:
-            return []
         root = f"{self.store_dir}/{table.name}"
+        names = Location(self.spark, root).names()
+        finished = {f"load={name}" for name in self._markers.names()} if names else set()
         live: list[str] = []
-        for name in Location(self.spark, root).names():
+        for name in names:
             if name.removesuffix(_WHOLE) in finished:
                 live = [name] if name.endswith(_WHOLE) else [*live, name]
         return [f"{root}/{name}" for name in live]
@@ -108,6 +112,16 @@ class Lake:
         """Whether a load with this label has finished."""
         return any(name.split("_", 2)[-1] == label for name in self._markers.names())
 
+    def history(self) -> DataFrame:
+        """One row per finished load and table that it wrote, with the number of rows."""
+        if not self._markers.names():
+            return HISTORY.constant_rows(self.spark, [])
+        return self.spark.read.text(f"{self.store_dir}/_loads/*").selectExpr(
+            "_metadata.file_name AS load",
+            "_metadata.file_modification_time AS finished_at",
+            "explode(from_json(value, 'MAP<STRING, BIGINT>')) AS (table_name, n_rows)",
+        )
+
     @contextmanager
     def load(self, label: str) -> Iterator[Load]:
         """Run the writes of a ``with`` block side by side, and show them once all are done."""
@@ -116,7 +130,7 @@ class Lake:
             load = Load(self, name, pool, cleanup)
             yield load
             counts = load.row_counts()
-        self._markers.touch(name)
+        Location(self.spark, f"{self.store_dir}/_loads/{name}").create(json.dumps(counts))
         log.info("%s wrote %s to %s", label, counts, self.store_dir)
         for table in load.upserted:
             if len(self.folders(table)) > MAX_UPSERT_FOLDERS:
@@ -132,15 +146,6 @@ class Lake:
     def _uses_delivery(table: Table, folders: list[str]) -> bool:
         return table.delivered and not (folders and folders[0].endswith(_WHOLE))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        bookkeeping = "removed BOOLEAN, load STRING" if table.key else "load STRING"
-        return (
-            self.spark.read.format(table.format)
-            .schema(f"{table.ddl}, {bookkeeping}")
-            .options(basePath=f"{self.store_dir}/{table.name}", **table.options, **table.read_options)
-            .load(folders)
-        )
-
 
 class Load:
     """The writes of one load, at most one per table. Each starts at once, in the background."""
@@ -190,8 +195,7 @@ class Load:
         """What this load has written to a table, read back from its files."""
         folder, write = self._writes[table.name]
         write.result()
-        rows = self._lake._scan(table, [folder])
-        return (rows.where("removed IS NOT TRUE") if table.key else rows).select(table.columns)
+        return _present(_scan(self._lake, table, [folder]), table)
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows written to each table, once all writes are done."""
@@ -206,6 +210,20 @@ class Load:
         self._writes[table.name] = (folder, write)
 
 
+def _scan(lake: Lake, table: Table, folders: list[str]) -> DataFrame:
+    bookkeeping = "removed BOOLEAN, load STRING" if table.key else "load STRING"
+    return (
+        lake.spark.read.format(table.format)
+        .schema(f"{table.ddl}, {bookkeeping}")
+        .options(basePath=f"{lake.store_dir}/{table.name}", **table.options, **table.read_options)
+        .load(folders)
+    )
+
+
+def _present(rows: DataFrame, table: Table) -> DataFrame:
+    return (rows.where("removed IS NOT TRUE") if table.key else rows).selectExpr(*table.columns)
+
+
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     sources = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(*(
@@ -217,6 +235,5 @@ def _conformed(rows: DataFrame, table: Table) -> DataFrame:
 def _write(table: Table, rows: DataFrame, folder: str) -> int:
     seen = Observation()
     writer = rows.observe(seen, F.count("*").alias("rows")).write
-    writer.format(table.format).options(**table.options).partitionBy(*table.partition_by)
-    writer.save(folder)
+    writer.format(table.format).options(**table.options).save(folder)
     return seen.get["rows"]

@@ -109,6 +109,15 @@ def page_records() -> Column:
     return F.when(F.col("status") == 200, _objects_under("body", "records"))
 
 
+def all_records(responses: DataFrame) -> DataFrame:
+    """The records in the answers of every listed, line-delimited and paged resource."""
+    return (
+        list_records(answers(responses, *LIST_RESOURCES))
+        .unionByName(line_records(answers(responses, *LINE_RESOURCES)))
+        .unionByName(explode_records(answers(responses, *PAGED_RESOURCES), page_records()))
+    )
+
+
 def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame) -> DataFrame:
     """The pages that a client following the tokens has seen for ``users``, with a ``good`` flag.
 

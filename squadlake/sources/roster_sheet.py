@@ -61,22 +61,44 @@ def _row_document() -> Column:
     return F.expr(f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')")
 
 
-def sheet_entries(sheets: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
-    """One row per sheet row with a usable strength id. Each sheet is judged by its own row 0.
-
-    A sheet whose header lacks a name column has no entries.
-    """
-    rows = sheets.join(_headers(sheets), "sheet_id", "left").where(
-        "layout IS NULL OR (row_no <> 0 AND last_name_at IS NOT NULL AND first_name_at IS NOT NULL)"
-    )
+def _judged_rows(sheets: DataFrame) -> DataFrame:
+    """Every data row with its typed cells, and the ``problem`` that keeps it from being an entry."""
+    rows = sheets.join(_headers(sheets), "sheet_id", "left").where("layout IS NULL OR row_no <> 0")
     typed = fields.with_fields(
         rows,
         _row_document(),
         **{name: fields.text(name) for name in COLUMN_WORDS if name != "strength_id"},
         strength_id=fields.integer("strength_id"),
         tick_box=fields.boolean("strength_id"),
+        has_id=fields.is_filled("strength_id"),
+    )
+    problem = """CASE
+        WHEN layout = 'header' AND (last_name_at IS NULL OR first_name_at IS NULL)
+            THEN 'sheet lacks a name column'
+        WHEN NOT has_id THEN 'no strength id'
+        WHEN strength_id IS NULL OR tick_box IS NOT NULL THEN 'strength id is no integer'
+    END"""
+    return typed.withColumn("problem", F.expr(problem))
+
+
+def ignored_rows(sheets: DataFrame) -> DataFrame:
+    """The data rows that hold something but give no entry, each with its ``problem``."""
+    return _judged_rows(sheets).where("problem IS NOT NULL AND exists(cells, c -> c IS NOT NULL)").selectExpr(
+        "sheet_id",
+        "row_no",
+        "problem",
+        "last_name",
+        "first_name",
+        "concat('[', array_join(cells, ',', 'null'), ']') AS cells_json",
     )
-    return typed.where("strength_id IS NOT NULL AND tick_box IS NULL").select(
+
+
+def sheet_entries(sheets: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
+    """One row per sheet row with a usable strength id. Each sheet is judged by its own row 0.
+
+    A sheet whose header lacks a name column has no entries.
+    """
+    return _judged_rows(sheets).where("problem IS NULL").select(
         "sheet_id",
         "row_no",
         F.expr("coalesce(layout, 'legacy') AS layout"),

@@ -24,7 +24,6 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
     delivered: bool = False
-    partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)

@@ -18,7 +18,8 @@ from squadlake.sources.tables import Table
 
 def arriving(lake: Lake, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A delivered table as a stream of its files."""
-    reader = lake.spark.readStream.schema(table.ddl)
+    # The batch reader stops on a missing table, where the stream would just stay empty.
+    reader = lake.spark.readStream.schema(lake.delivered(table).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; written as a pattern it may be a single file too.

@@ -12,7 +12,7 @@ from squadlake.operators.frames import stacked
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.load_index import RESULT_DOCUMENTS
-from squadlake.plans.pulls import as_raw_rows
+from squadlake.plans.pulls import appended, as_raw_rows
 from squadlake.plans.rejects import failed_calls, reject, rejects_table
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.responses import LIST_RESOURCES, ORIGIN
@@ -47,11 +47,11 @@ def stream_stats_ingest(
         unusable = reject(staged.where("activity_id IS NULL"), "activity id is no UUID", "stats_payload")
         load.append(STREAM_REJECTS, stacked([failed_calls(batch), unusable]))
         usable = staged.where("activity_id IS NOT NULL")
-        load.append(LOADED_STATS, as_raw_rows(usable, lake.read(STATS_RAW), None))
+        load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, None))
 
     landed = arriving(lake, API_RESPONSES, files_per_batch).where("resource = 'stats'")
     store_new_batches(lake, "stats", landed, store)
-    return stats.with_payload(lake.read(LOADED_STATS), "total_player_load").select(
+    return stats.with_payload(appended(lake, LOADED_STATS), "total_player_load").select(
         *ORIGIN, "activity_id", "athlete_id", "athlete_key", "total_player_load", "synced_at"
     )
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from squadlake.session import build_session
+from squadlake.sources.lake import Lake, Load
 from tests.support.made_up import DirtyClub, write_tables
 
 
@@ -17,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch),
     }
@@ -52,3 +55,26 @@ def data_dir(request) -> str:
 @pytest.fixture
 def store(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A context in which a job dies at the worst moment: its files are written, its load is not."""
+
+    @contextmanager
+    def stopping(label: str) -> Iterator[None]:
+        finish = Lake.load
+
+        @contextmanager
+        def unfinished(lake: Lake, name: str) -> Iterator[Load]:
+            with finish(lake, name) as load:
+                yield load
+                if name == label:
+                    load.row_counts()
+                    raise OSError("stopped on purpose")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Lake, "load", unfinished)
+            yield
+
+    return stopping

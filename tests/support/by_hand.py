@@ -507,6 +507,26 @@ class ByHand:
             ids |= {as_text(tenant.get("id")) for tenant in objects(next(filter(None, lists), []))}
         return ids - {None}
 
+    def pulled_tenants(self) -> list[dict]:
+        return [tenant for tenant, _ in self._tenant_answers()]
+
+    def landed_key_profile(self) -> list[dict]:
+        records = defaultdict(list)
+        for r in self._answers("activities", "stats", "participants"):
+            records[r["resource"]] += listed_records(r)
+        for r in self._answers("summaries", "reps", *CATALOGS):
+            records[r["resource"]] += line_records(r)
+        for r in self._answers(*PAGED):
+            records[r["resource"]] += objects(member(r["content"], "records"))
+        rows = []
+        for dataset, found in records.items():
+            for key in {key for record in found for key in record}:
+                n = Counter(type(record[key]) for record in found if key in record)
+                rows.append({"dataset": dataset, "field": key, "n_rows": n.total(), "n_null": n[type(None)],
+                             "n_number": n[int] + n[float], "n_string": n[str], "n_boolean": n[bool],
+                             "n_nested": n[dict] + n[list], "share": n.total() / len(found)})
+        return rows
+
     def profiles_flatten(self) -> list[dict]:
         seen = [sighting for answer in self._answers("profiles") for sighting in sightings(answer)]
         return only(seen, "pull_id", "response_id", "pos", "tenant_id", "shape", "profile_id", "group_id")

@@ -86,6 +86,37 @@ class Landing(list):
         return self
 
 
+SAM = ["Ash", "Sam", 1, uuid_of(3, 1), uuid_of(2, 1), "A1"]
+SESSION = uuid_of(1, 1)
+
+
+def one_athlete_club(folder: Path, responses: Sequence[Mapping], **rows: Sequence[Mapping]) -> str:
+    """Tables with only :data:`SAM` on the sheet, who has the wearable accounts u1 and u2."""
+    link = {"state_label": "1", "has_refresh_token": True, "needs_reconnect": False}
+    links = [{**link, "user_id": user, "link_id": user} for user in ("u1", "u2")]
+    usual = {"api_responses": responses, "roster_sheet": sheet([HEADER, SAM]), "account_links": links}
+    return write_tables(folder, **{**usual, **rows})
+
+
+def clean_pull(landing: Landing, pull_id: int = 1, load: float = 100.0) -> Landing:
+    """Add a pull in which every source delivers one row for :data:`SAM`, and one for a guest."""
+    session = {"pull_id": pull_id, "activity_id": SESSION}
+    sam, guest = uuid_of(2, 1), uuid_of(2, 2)
+    stats = [{"athlete_id": sam, "athlete_jersey": "a1", "total_player_load": load},
+             {"athlete_id": guest, "athlete_jersey": "G", "total_player_load": 50}]
+    sets = [{"reference": "s1", "athleteReference": 1, "barWeight": load}, {"reference": "s2", "athleteReference": 2}]
+    return (
+        landing.add("activities", [{"id": SESSION, "name": "Match", "start_time": PULL_TIME.timestamp()}], pull_id=pull_id)
+        .add("stats", stats, **session)
+        .add("participants", [{"id": sam, "jersey": "A1"}], **session)
+        .add("events", [{"jump_attribute": 1}] * 4, athlete_id=sam, **session)
+        .add("summaries", sets, pull_id=pull_id)
+        .add("tenants", [{"id": "t1"}], pull_id=pull_id)
+        .add("profiles", [{"profileId": uuid_of(3, n)} for n in (1, 2)], tenant_id="t1", pull_id=pull_id)
+        .add("cycle", {"records": [{"id": 7}]}, user_id="u1", pull_id=pull_id)
+    )
+
+
 class DirtyClub:
     """Generates all twelve tables from a seed."""
 
