@@ -29,7 +29,9 @@ def _reading_of(kind: type) -> dict[str, object]:
 def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("data_dir", help="folder that holds the delivered tables")
     parser.add_argument("--store-dir", help="folder that jobs write to; a new one if not given")
-    parser.add_argument("--output", help="new folder for the result as Parquet; else it is previewed")
+    parser.add_argument(
+        "--output", help="new folder for the result as Parquet; else it is previewed"
+    )
     kinds = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -48,7 +50,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        _add_job(
+            commands.add_parser(name, help=description.splitlines()[0], description=description),
+            job,
+        )
     return parser
 
 

@@ -46,7 +46,9 @@ def parsed_exactly(document: Column | str, schema: str) -> Column:
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
     framed = enclosed('{"frame":[{"value":', document, "}]}")
     frame = F.from_json(framed, f"frame ARRAY<STRUCT<value: {schema}>>, misfit STRING", options)
-    return let(frame, lambda read: F.when(read["misfit"].isNull(), F.get(read["frame"], 0)["value"]))
+    return let(
+        frame, lambda read: F.when(read["misfit"].isNull(), F.get(read["frame"], 0)["value"])
+    )
 
 
 def is_valid(document: Column | str) -> Column:

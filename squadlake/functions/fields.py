@@ -222,7 +222,8 @@ def with_fields(
     """Add one column per field, parsing each row's JSON ``document`` once.
 
     A row may bring, in the struct column ``texts``, its paths already lifted out in place of a
-    document. Such texts are taken to be what they look like.
+    document. Such texts are taken to be what they look like. Flatten other struct columns first:
+    Spark 4.1 loses track of nested fields that it prunes through these generators.
     """
     # Later filters cannot be pushed below a generator, so none of them repeats this work.
     return (

@@ -21,22 +21,23 @@ class EmptyAllowlistError(ValueError):
 
 
 def _sheet_keys(entries: DataFrame) -> DataFrame:
-    return entries.select(
+    keys = entries.select(
         "strength_id",
         F.col("strength_id").cast("string").alias("strength"),
         F.col("profile_id").alias("profile"),
         folded("jersey").alias("jersey"),
         F.col("tracking_id").alias("tracking"),
-    ).selectExpr(
-        "strength_id",
-        f"stack({len(KINDS)}, {', '.join(f'{kind!r}, {kind}' for kind in KINDS)}) (kind, match_key)",
-    ).where("match_key IS NOT NULL")
+    )
+    long_form = keys.unpivot("strength_id", list(KINDS), "kind", "match_key")
+    return long_form.where("match_key IS NOT NULL")
 
 
 def _crosswalk_keys(identity: DataFrame, athletes: DataFrame) -> DataFrame:
     return (
         identity.join(athletes.select("strength_id").distinct(), "strength_id", "left_semi")
-        .select("strength_id", F.lit("tracking").alias("kind"), folded("tracking_id").alias("match_key"))
+        .select(
+            "strength_id", F.lit("tracking").alias("kind"), folded("tracking_id").alias("match_key")
+        )
         .where("match_key <> ''")
     )
 
@@ -61,7 +62,9 @@ class Allowlist:
     ``crosswalk``, which is read only then.
     """
 
-    def __init__(self, entries: DataFrame, crosswalk: Callable[[], DataFrame], use_jerseys: bool = True) -> None:
+    def __init__(
+        self, entries: DataFrame, crosswalk: Callable[[], DataFrame], use_jerseys: bool = True
+    ) -> None:
         self._on_sheets = _MeasuredKeys.of(_sheet_keys(entries))
         self._crosswalk = crosswalk
         self._use_jerseys = use_jerseys
@@ -107,4 +110,6 @@ class Allowlist:
     def keep_tracking(self, records: DataFrame) -> DataFrame:
         """The records in scope by their ``athlete_jersey`` or else their ``stated_id``."""
         kind = self.tracking_kind
-        return self.keep(records, kind, folded("athlete_jersey" if kind == "jersey" else "stated_id"))
+        return self.keep(
+            records, kind, folded("athlete_jersey" if kind == "jersey" else "stated_id")
+        )

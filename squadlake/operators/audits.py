@@ -42,7 +42,8 @@ def key_profile(docs: DataFrame) -> DataFrame:
             F.sum("n_documents").alias("n_documents"),
         )
         .selectExpr(
-            "* EXCEPT (n_documents)", "n_rows / sum(n_documents) OVER (PARTITION BY dataset) AS share"
+            "* EXCEPT (n_documents)",
+            "n_rows / sum(n_documents) OVER (PARTITION BY dataset) AS share",
         )
         .where("field IS NOT NULL")
     )
@@ -60,7 +61,9 @@ def daily_loads(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
             rows.selectExpr(
                 f"'{name}' AS table_name", "date(etl_ingested_at) AS load_day", "etl_ingested_at"
             ),
-            first_loads.selectExpr(f"'{name}' AS table_name", "date(first_load) AS load_day", "first_load"),
+            first_loads.selectExpr(
+                f"'{name}' AS table_name", "date(first_load) AS load_day", "first_load"
+            ),
         ]
     by_day = Window.partitionBy("table_name").orderBy("load_day")
     return (

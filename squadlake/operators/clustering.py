@@ -74,7 +74,9 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     return min((run() for _ in range(STARTS)), key=lambda result: result[0])[1]
 
 
-def _with_farthest_point(points: DataFrame, names: Sequence[str], centres: np.ndarray) -> np.ndarray:
+def _with_farthest_point(
+    points: DataFrame, names: Sequence[str], centres: np.ndarray
+) -> np.ndarray:
     """The centres and the point farthest from them, unless every point is a centre already."""
     gap = f"array_min(array({', '.join(_squared_distance(names, c) for c in centres)}))"
     gap, *point = points.selectExpr(f"max(struct({gap}, {', '.join(names)}))").first()[0]

@@ -36,7 +36,9 @@ def _flagged(rows: DataFrame, flag: str, key: Column, keys: DataFrame) -> DataFr
     return matched.selectExpr("* EXCEPT (_known)", f"_known IS NOT NULL AS {flag}")
 
 
-def rostered_stats(stats: DataFrame, identity: DataFrame, roster: DataFrame, *names: str) -> DataFrame:
+def rostered_stats(
+    stats: DataFrame, identity: DataFrame, roster: DataFrame, *names: str
+) -> DataFrame:
     """The raw stats rows that match the roster in any of three ways, with a flag for each.
 
     ``by_id`` compares the athlete column exactly, ``by_payload`` the document's nested id in any
@@ -46,7 +48,9 @@ def rostered_stats(stats: DataFrame, identity: DataFrame, roster: DataFrame, *na
     rostered = identity.join(roster, "strength_id", "left_semi")
     rows = with_payload(stats, "athlete_jersey", "nested_athlete_id", *names)
     rows = _flagged(rows, "by_id", F.col("athlete_id"), rostered.select(F.trim("tracking_id")))
-    rows = _flagged(rows, "by_payload", lowered("nested_athlete_id"), rostered.select(lowered("tracking_id")))
+    rows = _flagged(
+        rows, "by_payload", lowered("nested_athlete_id"), rostered.select(lowered("tracking_id"))
+    )
     rows = _flagged(rows, "by_jersey", lowered("athlete_jersey"), roster.select(lowered("jersey")))
     return rows.where(" OR ".join(MATCH_FLAGS)).select(*stats.columns, *MATCH_FLAGS, *names)
 
@@ -59,7 +63,9 @@ def rostered_sets(sets: DataFrame, roster: DataFrame) -> DataFrame:
 
 def rostered_profiles(profiles: DataFrame, roster: DataFrame) -> DataFrame:
     """Each raw profile row once for every roster row that has its id, with that ``strength_id``."""
-    ids = roster.where(has_text("profile_id")).select("strength_id", lowered("profile_id").alias("id"))
+    ids = roster.where(has_text("profile_id")).select(
+        "strength_id", lowered("profile_id").alias("id")
+    )
     return profiles.join(ids, lowered("profile_id") == F.col("id")).select(
         "ingest_id", "strength_id", *(name for name in profiles.columns if name != "ingest_id")
     )
@@ -95,8 +101,15 @@ def latest_positions(
         "activity_id",
     )
     rows = rostered_stats(
-        stats, identity, roster, *labels, "nested_athlete_id", "flat_athlete_id", "source_activity_id"
+        stats,
+        identity,
+        roster,
+        *labels,
+        "nested_athlete_id",
+        "flat_athlete_id",
+        "source_activity_id",
     ).withColumn("roster_key", F.expr(f"coalesce({', '.join(candidates)})"))
-    return newest_per_key(rows, ["roster_key"], ["synced_at", "activity_id", "ingest_id"]).selectExpr(
+    last_synced = newest_per_key(rows, ["roster_key"], ["synced_at", "activity_id", "ingest_id"])
+    return last_synced.selectExpr(
         "roster_key", "athlete_id", "athlete_key", *labels, "synced_at AS last_synced_at"
     )

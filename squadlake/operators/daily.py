@@ -62,7 +62,8 @@ class DailySeries:
         events = self.jump_events
         if measured_only:
             events = events.where("jump_height > 0 AND jump_height < double('inf')")
-        per_id = jumps.jumps(events).groupBy("athlete_id", F.to_date("event_time").alias("day")).agg(
+        dated = jumps.jumps(events).withColumn("day", F.to_date("event_time"))
+        per_id = dated.groupBy("athlete_id", "day").agg(
             F.count("*").alias("jumps"),
             F.count("jump_height").alias("n_heights"),
             F.sum("jump_height").alias("sum_height"),
@@ -89,7 +90,7 @@ class DailySeries:
         return self._per_day(self.owners.of_wearable(rows), F.count("*").alias("n_sleeps"))
 
     def rest(self, with_recovery: bool = True) -> DataFrame:
-        """``sleep_hours`` of the main sleeps that end on the day, and the mean ``recovery_score``."""
+        """``sleep_hours`` of the main sleeps that end on the day, and mean ``recovery_score``."""
         resources = ("sleep", "recovery") if with_recovery else ("sleep",)
         rows = wearable.current_records(self.wearable_raw, resources, "recovery_score")
         return self._per_day(

@@ -73,7 +73,9 @@ def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
         unchanged = LinearModel(0.0, {"soreness": 1.0}, 0, 0.0)
         return unchanged, unchanged
     candidates = [
-        moments.fit("next_soreness", moments.varying([*BASELINE_FEATURES, *HISTORY_FEATURES[:n]]), 1e-8)
+        moments.fit(
+            "next_soreness", moments.varying([*BASELINE_FEATURES, *HISTORY_FEATURES[:n]]), 1e-8
+        )
         for n in range(len(HISTORY_FEATURES) + 1)
     ]
     baseline = candidates[0]
@@ -82,7 +84,7 @@ def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
 
 
 def on_score_scale(prediction: Column) -> Column:
-    """The prediction within the scale of the scores, rounded so that summation order cannot show."""
+    """The prediction within the score scale, rounded so that summation order cannot show."""
     return F.least(F.greatest(F.round(prediction, 4), F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
 
 

@@ -24,12 +24,16 @@ ID_COLUMNS = {
 }
 
 
-def _with_owner(rows: DataFrame, key: Column, holders: DataFrame, held: Column, name: str) -> DataFrame:
+def _with_owner(
+    rows: DataFrame, key: Column, holders: DataFrame, held: Column, name: str
+) -> DataFrame:
     owners = holders.groupBy(held.alias("_held")).agg(F.min("internal_key").alias(name))
     return rows.join(owners, key == F.col("_held"), "left").drop("_held")
 
 
-def _with_text_owner(rows: DataFrame, key: str, holders: DataFrame, held: str, name: str) -> DataFrame:
+def _with_text_owner(
+    rows: DataFrame, key: str, holders: DataFrame, held: str, name: str
+) -> DataFrame:
     return _with_owner(rows, lowered(key), holders.where(has_text(held)), lowered(held), name)
 
 
@@ -69,11 +73,17 @@ class Owners:
             .groupBy("strength_id")
             .agg(F.min("internal_key").alias("internal_key"), F.min("jersey").alias("jersey"))
         )
-        rows = _with_text_owner(self.of_tracking(rows), "athlete_jersey", wearers, "jersey", "_wearer")
-        return rows.withColumn("internal_key", F.coalesce("internal_key", "_wearer")).drop("_wearer")
+        rows = _with_text_owner(
+            self.of_tracking(rows), "athlete_jersey", wearers, "jersey", "_wearer"
+        )
+        return rows.withColumn(
+            "internal_key", F.coalesce("internal_key", "_wearer")
+        ).drop("_wearer")
 
 
-def unmapped_ids(stats: DataFrame, sets: DataFrame, wearable: DataFrame, owners: Owners) -> DataFrame:
+def unmapped_ids(
+    stats: DataFrame, sets: DataFrame, wearable: DataFrame, owners: Owners
+) -> DataFrame:
     """The athletes, as each source names them, whose raw rows have no owner, and what that costs.
 
     ``stats`` needs its ``athlete_tag`` and ``athlete_jersey``, and ``sets`` their ``strength_id``.
@@ -88,7 +98,9 @@ def unmapped_ids(stats: DataFrame, sets: DataFrame, wearable: DataFrame, owners:
     lifter = "string(strength_id), trim(athlete_reference)"
     return (
         stacked([
-            owners.of_stats(counted(stats, "tracking", "athlete_tag", "athlete_id", "athlete_jersey")),
+            owners.of_stats(
+                counted(stats, "tracking", "athlete_tag", "athlete_id", "athlete_jersey")
+            ),
             owners.of_strength(counted(sets, "strength", lifter, "strength_id")),
             owners.of_wearable(counted(wearable, "wearable", "user_id", "user_id")),
         ])

@@ -24,7 +24,9 @@ BOUT_GAP = 30 * MICROS_PER_SECOND
 
 def is_jump() -> Column:
     """Whether an event has a time and a jump attribute above zero."""
-    return is_real_time("event_time") & F.expr("jump_attribute > 0 AND jump_attribute < double('inf')")
+    return is_real_time("event_time") & F.expr(
+        "jump_attribute > 0 AND jump_attribute < double('inf')"
+    )
 
 
 def jumps(events: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def timeline(series: DailySeries) -> DataFrame:
         layer("tracking", series.load(), player_load="player_load"),
         layer("tracking", series.jumping(), jumps="jumps", jump_height="jump_height"),
         layer("strength", series.lifting(), peak_velocity="best_peak_velocity"),
-        layer("wearable", series.rest(), sleep_hours="sleep_hours", recovery_score="recovery_score"),
+        layer(
+            "wearable", series.rest(), sleep_hours="sleep_hours", recovery_score="recovery_score"
+        ),
         layer("wellness", known_scores, **{metric: metric for metric in wellness.METRICS}),
     ]).where("value IS NOT NULL")
 
@@ -108,7 +110,9 @@ def source_coverage(series: DailySeries, profiles: DataFrame) -> DataFrame:
 
     sessions = owners.of_stats(stats.current_stats(series.stats_raw))
     sleeps = wearable.current_records(series.wearable_raw, ["sleep"])
-    sleeps = owners.of_wearable(sleeps.groupBy("user_id").agg(F.max(wearable.record_day()).alias("day")))
+    sleeps = owners.of_wearable(
+        sleeps.groupBy("user_id").agg(F.max(wearable.record_day()).alias("day"))
+    )
     lifts = strength.current_sets(series.strength_sets)
     pulled = profiles.where(has_text("profile_id")).select(lowered("profile_id").alias("pulled"))
     days = ("last_session_day", "last_lift_day", "last_sleep_day")

@@ -73,7 +73,9 @@ def height_correlations(series: DailySeries) -> DataFrame:
         .selectExpr("internal_key", "jump_height", f"stack({len(CONTEXT)}, {pairs}) (driver, x)")
         .where("x IS NOT NULL")
         .groupBy("internal_key", "driver")
-        .agg(F.count("*").alias("n_days"), F.when(both_vary, denoised(pearson)).alias("correlation"))
+        .agg(
+            F.count("*").alias("n_days"), F.when(both_vary, denoised(pearson)).alias("correlation")
+        )
         .where(F.col("n_days") >= MIN_PAIRS)
     )
 
@@ -84,7 +86,9 @@ def departures(series: DailySeries) -> DataFrame:
     Every cause has its value, ``usual_<cause>`` over the recent jumping days, and ``off_<cause>``,
     their difference. A cause that was not measured counts as usual.
     """
-    measured = ("jump_height", "player_load", "volume_kg", "sleep_hours", *series.scores().columns[2:])
+    measured = (
+        "jump_height", "player_load", "volume_kg", "sleep_hours", *series.scores().columns[2:]
+    )
     sources = [
         series.jumping(measured_only=True),
         series.load(),
@@ -137,16 +141,17 @@ def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float)
             'source', '{source}', 'value', {cause}, 'usual', usual_{cause})"""
         for cause, source in CAUSES.items()
     )
-    remainder = """named_struct('effect', change - aggregate(pushing, 0D, (sum, c) -> sum + c.effect),
+    remainder = """named_struct(
+        'effect', change - aggregate(strongest_first, 0D, (sum, c) -> sum + c.effect),
         'cause', 'unexplained', 'source', 'none', 'value', NULL, 'usual', NULL)"""
     day = (*ATHLETE_DAY, "jump_height", "baseline", "change")
     return (
         days.where(F.abs("change") >= min_change)
-        .selectExpr(*day, f"sort_array(filter(array({causes}), c -> c.effect * change > 0)) AS pushing")
         .selectExpr(
-            *day,
-            f"posexplode(array_append(IF(change < 0, pushing, reverse(pushing)), {remainder})) (place, c)",
+            *day, f"sort_array(filter(array({causes}), c -> c.effect * change > 0)) AS pushing"
         )
+        .selectExpr(*day, "IF(change < 0, pushing, reverse(pushing)) AS strongest_first")
+        .selectExpr(*day, f"posexplode(array_append(strongest_first, {remainder})) AS (place, c)")
         .selectExpr(
             *day,
             "place + 1 AS rank",

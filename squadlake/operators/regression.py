@@ -94,5 +94,7 @@ class Moments:
             intercept=float(self.means[y] - weights @ self.means[x]),
             weights=dict(zip(features, weights.tolist())),
             n_examples=self.count,
-            training_mse=float(self.covariances[y, y] - weights @ (2 * with_label - among @ weights)),
+            training_mse=float(
+                self.covariances[y, y] - weights @ (2 * with_label - among @ weights)
+            ),
         )

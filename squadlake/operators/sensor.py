@@ -31,7 +31,9 @@ ZONE_TENTHS = (6, 7, 8, 9)
 
 def has_time() -> Column:
     """Whether a row has both parts of a time in the years 1-9999. Never null."""
-    return F.expr(f"(ts >= {FIRST_SECOND} AND ts < {END_SECOND} AND ts IS NOT NULL AND cs IS NOT NULL)")
+    return F.expr(
+        f"(ts >= {FIRST_SECOND} AND ts < {END_SECOND} AND ts IS NOT NULL AND cs IS NOT NULL)"
+    )
 
 
 def tick_time(tick: Column | str) -> Column:
@@ -155,7 +157,10 @@ def stream_summaries(readings: DataFrame) -> DataFrame:
         """Join consecutive spans into one, counting what happens between them."""
         earlier = Window.partitionBy(*keys).orderBy("first_tick")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        steps = {f"{c}_step": F.col(f"first_{c}") - F.last(f"last_{c}", True).over(earlier) for c in counters}
+        steps = {
+            f"{c}_step": F.col(f"first_{c}") - F.last(f"last_{c}", True).over(earlier)
+            for c in counters
+        }
         ends = (
             f"{pick}_by({end}_{c}, first_tick) FILTER (WHERE {end}_{c} IS NOT NULL) AS {end}_{c}"
             for c in counters
@@ -213,7 +218,9 @@ def peak_minutes(readings: DataFrame) -> DataFrame:
 
     peaks = (
         instants(readings.where(finite("v").isNotNull()), "v")
-        .withColumn("slice", F.explode(F.sequence(home, floor_div(F.col("tick") + minute, SLICE_TICKS))))
+        .withColumn(
+            "slice", F.explode(F.sequence(home, floor_div(F.col("tick") + minute, SLICE_TICKS)))
+        )
         .withColumn("distance", (covered_until(0) - covered_until(-minute)) / INSTANTS_PER_SECOND)
         .where(F.col("slice") == home)
         .groupBy(*STREAM)
@@ -310,5 +317,7 @@ def speed_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
         samples(readings.where(positive("v").isNotNull()))
         .groupBy("athlete_id")
         .agg(F.count("*").alias("n_samples"), F.max("v").alias("max_v"), sketch.alias("speeds"))
-        .selectExpr("* EXCEPT (speeds)", *(f"speeds[{i}] AS v_p{p}" for i, p in enumerate(percents)))
+        .selectExpr(
+            "* EXCEPT (speeds)", *(f"speeds[{i}] AS v_p{p}" for i, p in enumerate(percents))
+        )
     )

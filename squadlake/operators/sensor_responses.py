@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents, fields
+from squadlake.sources.folders import spread
 from squadlake.sources.responses import is_good
 
 # A sample's measured columns, and the vendor's names for them.
@@ -27,9 +28,9 @@ REQUEST = ("response_id", "activity_id", "athlete_id")
 
 
 def _with_first_block(responses: DataFrame, sample_type: str) -> DataFrame:
-    """Add :data:`BLOCK_FIELDS` and ``block``, which holds the samples as ``typed`` or as ``texts``.
+    """Add :data:`BLOCK_FIELDS` and the samples, either as ``typed`` values or as ``texts``.
 
-    ``block`` is null unless the body is a list that starts with an object.
+    All are null, and so is ``labels``, unless the body is a list that starts with an object.
     """
 
     def block(labels: Column, typed: Column, texts: Column) -> Column:
@@ -37,21 +38,28 @@ def _with_first_block(responses: DataFrame, sample_type: str) -> DataFrame:
 
     def from_typed(first: Column) -> Column:
         labels = F.to_json(F.struct(*(first[name].alias(name) for name in BLOCK_FIELDS)))
-        return F.when(first.isNotNull(), block(labels, F.coalesce(first["data"], F.array()), F.array()))
+        return F.when(
+            first.isNotNull(), block(labels, F.coalesce(first["data"], F.array()), F.array())
+        )
 
     def from_text(first: Column) -> Column:
-        texts = F.coalesce(documents.parsed(first, "STRUCT<data: ARRAY<STRING>>")["data"], F.array())
+        texts = F.coalesce(
+            documents.parsed(first, "STRUCT<data: ARRAY<STRING>>")["data"], F.array()
+        )
         labels = documents.excerpt(first, *BLOCK_FIELDS)
         return F.when(first.startswith("{"), block(labels, F.array(), texts))
 
     members = ", ".join(f"{name}: VARIANT" for name in BLOCK_FIELDS)
-    typed = documents.parsed_exactly("body", f"ARRAY<STRUCT<{members}, data: ARRAY<{sample_type}>>>")
+    typed = documents.parsed_exactly(
+        "body", f"ARRAY<STRUCT<{members}, data: ARRAY<{sample_type}>>>"
+    )
     first_block = F.coalesce(
         documents.let(F.get(typed, 0), from_typed),
         documents.let(F.get(documents.elements(documents.guarded("body", "{")), 0), from_text),
     )
-    rows = documents.with_evaluated(responses, "block", F.when(F.col("status") == 200, first_block))
-    return fields.with_fields(rows, "block.labels", **BLOCK_FIELDS)
+    if_ok = F.when(F.col("status") == 200, first_block)
+    rows = spread(responses, "response_id").select("*", F.inline_outer(F.array(if_ok)))
+    return fields.with_fields(rows, "labels", **BLOCK_FIELDS)
 
 
 def unpacked_samples(responses: DataFrame) -> DataFrame:
@@ -63,22 +71,25 @@ def unpacked_samples(responses: DataFrame) -> DataFrame:
             "pull_id",
             *REQUEST,
             *BLOCK_FIELDS,
-            "posexplode(arrays_zip(block.typed, block.texts)) AS (sample_no, sample)",
+            "posexplode(arrays_zip(typed, texts)) AS (sample_no, sample)",
         )
         .where("sample.typed IS NOT NULL OR startswith(sample.texts, '{')")
+        .selectExpr(
+            "* EXCEPT (sample)",
+            "sample.texts AS text",
+            *(f"sample.typed.{READINGS.get(name, name)} AS typed_{name}" for name in SAMPLE_FIELDS),
+        )
     )
-    return fields.with_fields(samples, "sample.texts", **SAMPLE_FIELDS).selectExpr(
+    return fields.with_fields(samples, "text", **SAMPLE_FIELDS).selectExpr(
         "pull_id",
         "response_id",
         "sample_no",
         "activity_id",
         "athlete_id",
         *BLOCK_FIELDS,
-        "coalesce(sample.typed.ts, ts) AS ts",
-        "coalesce(sample.typed.cs, cs) AS cs",
         *(
-            f"IF(abs(sample.typed.{key}) < double('inf'), sample.typed.{key}, {name}) AS {name}"
-            for name, key in READINGS.items()
+            f"IF(abs(double(typed_{name})) < double('inf'), typed_{name}, {name}) AS {name}"
+            for name in SAMPLE_FIELDS
         ),
     )
 
@@ -86,14 +97,14 @@ def unpacked_samples(responses: DataFrame) -> DataFrame:
 def stream_profiles(responses: DataFrame) -> DataFrame:
     """Each response's ``outcome`` and, if that is ``ok``, what its first block delivers."""
     first_sample_keys = F.coalesce(
-        F.map_keys(F.get("block.typed", 0)), F.json_object_keys(F.get("block.texts", 0)), F.array()
+        F.map_keys(F.get("typed", 0)), F.json_object_keys(F.get("texts", 0)), F.array()
     )
-    has_block = F.col("block").isNotNull()
+    has_block = F.col("labels").isNotNull()
     return _with_first_block(responses, "MAP<STRING, DOUBLE>").select(
         *REQUEST,
         F.when(has_block, "ok").when(is_good(), "empty").otherwise("failed").alias("outcome"),
         *BLOCK_FIELDS,
-        F.expr("array_size(block.typed) + array_size(block.texts) AS n_samples"),
+        F.expr("array_size(typed) + array_size(texts) AS n_samples"),
         F.when(has_block, F.array_join(F.sort_array(F.array_distinct(first_sample_keys)), ","))
         .alias("sample_columns"),
     )

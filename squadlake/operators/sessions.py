@@ -28,7 +28,9 @@ def _owned_records(wearable_raw: DataFrame, owners: Owners, resource: str) -> Da
     return rows.where("internal_key IS NOT NULL AND start < end")
 
 
-def with_preceding_sleep(stats_raw: DataFrame, wearable_raw: DataFrame, owners: Owners) -> DataFrame:
+def with_preceding_sleep(
+    stats_raw: DataFrame, wearable_raw: DataFrame, owners: Owners
+) -> DataFrame:
     """Each session beside the athlete's last main sleep that ended within the day before it."""
     sleeps = _owned_records(wearable_raw, owners, "sleep").where(wearable.is_main_sleep())
     return intervals.last_before(
@@ -49,7 +51,9 @@ def with_preceding_sleep(stats_raw: DataFrame, wearable_raw: DataFrame, owners:
     )
 
 
-def workouts_with_session(wearable_raw: DataFrame, stats_raw: DataFrame, owners: Owners) -> DataFrame:
+def workouts_with_session(
+    wearable_raw: DataFrame, stats_raw: DataFrame, owners: Owners
+) -> DataFrame:
     """Each workout beside the athlete's session that it overlaps most."""
     workouts = _owned_records(wearable_raw, owners, "workout")
     return intervals.greatest_overlap(

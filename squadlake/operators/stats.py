@@ -51,7 +51,7 @@ def _athlete_tag() -> Column:
 
 
 def with_athlete_tag(stats: DataFrame) -> DataFrame:
-    """Add ``athlete_tag``: the athlete's id, else the jersey. Only rows without an id are parsed."""
+    """Add ``athlete_tag``: the athlete's id, else the jersey. Only id-less rows are parsed."""
     document = F.expr("IF(athlete_id IS NULL, stats_payload, NULL)")
     parsed = fields.with_fields(stats, document, athlete_jersey=PAYLOAD_FIELDS["athlete_jersey"])
     return parsed.withColumn("athlete_tag", _athlete_tag()).drop("athlete_jersey")

@@ -90,7 +90,7 @@ def staged_sets(records: DataFrame) -> DataFrame:
 
 
 def rep_overview(records: DataFrame) -> DataFrame:
-    """Each repetition record's set and athlete, its number of reps, and their first and last speed."""
+    """Each record's set and athlete, its number of reps, and their first and last speed."""
     typed = fields.with_fields(records, "record", **RECORD_IDENTITY, reps=fields.json_list("reps"))
     reps = documents.elements(documents.guarded("reps", "{"))
 
@@ -111,7 +111,9 @@ def catalog(responses: DataFrame) -> DataFrame:
     records = line_records(answers(responses, *CATALOG_RESOURCES))
     entry = ("resource", "reference")
     return (
-        fields.with_fields(records, "record", reference=fields.text("reference"), name=fields.text("name"))
+        fields.with_fields(
+            records, "record", reference=fields.text("reference"), name=fields.text("name")
+        )
         .where(has_text("reference"))
         .groupBy(*entry)
         .agg(
@@ -123,7 +125,7 @@ def catalog(responses: DataFrame) -> DataFrame:
 
 
 def typed_sets(sets: DataFrame) -> DataFrame:
-    """Add ``recorded_at``, its ``day``, the athlete's ``strength_id`` and the lowered ``exercise``."""
+    """Add ``recorded_at``, its ``day``, the ``strength_id`` and the lowered ``exercise``."""
     recorded_at = from_mixed_epoch("recorded")
     return sets.withColumns({
         "recorded_at": recorded_at,
@@ -202,7 +204,9 @@ def lookback_volume(sets: DataFrame, as_of: datetime, days: int) -> DataFrame:
 
 def _weighted_sets(sets: DataFrame) -> DataFrame:
     is_loaded = positive("bar_weight").isNotNull()
-    return current_sets(sets).where(F.col("strength_id").isNotNull() & has_text("exercise") & is_loaded)
+    return current_sets(sets).where(
+        F.col("strength_id").isNotNull() & has_text("exercise") & is_loaded
+    )
 
 
 def personal_bests(sets: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def activities(responses: DataFrame) -> DataFrame:
 
 
 def first_listed(listed: DataFrame, limit: int) -> DataFrame:
-    """Each pull's first ``limit`` activities in the vendor's order, or all of them for 0 or less."""
+    """Each pull's first ``limit`` activities in the vendor's order, or all for 0 or less."""
     place = F.row_number().over(Window.partitionBy("pull_id").orderBy(*RESPONSE_ORDER))
     placed = listed.withColumn("place", place)
     return placed.where(F.col("place") <= limit) if limit > 0 else placed

@@ -26,7 +26,9 @@ def period_trends(training_days: DataFrame) -> DataFrame:
     before = Window.partitionBy("internal_key", "grain").orderBy("period_start")
     follows = F.lag("period_start").over(before) == F.col("previous_start")
     return (
-        training_days.selectExpr("*", f"stack({len(GRAINS)}, {periods}) (grain, period_start, previous_start)")
+        training_days.selectExpr(
+            "*", f"stack({len(GRAINS)}, {periods}) (grain, period_start, previous_start)"
+        )
         .groupBy("internal_key", "grain", "period_start", "previous_start")
         .agg(
             F.count("*").alias("active_days"),
@@ -35,7 +37,9 @@ def period_trends(training_days: DataFrame) -> DataFrame:
         )
         .withColumn("load_index", F.try_divide("player_load", "jumps"))
         .withColumn("previous_load", F.when(follows, F.lag("player_load").over(before)))
-        .selectExpr("* EXCEPT (previous_start)", "try_divide(player_load, previous_load) AS load_ratio")
+        .selectExpr(
+            "* EXCEPT (previous_start)", "try_divide(player_load, previous_load) AS load_ratio"
+        )
     )
 
 
@@ -85,7 +89,9 @@ def fitness_and_fatigue(daily_load: DataFrame) -> DataFrame:
     of days, and what earlier blocks leave is carried over, so no history is too long.
     """
     in_block = Window.partitionBy("internal_key", "block").orderBy("day")
-    earlier = Window.partitionBy("internal_key").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("internal_key").orderBy("block").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
     keeps = {"fitness": 1 - 1 / FITNESS_DAYS, "fatigue": 1 - 1 / FATIGUE_DAYS}
     step = F.col("day_no") % _BLOCK_DAYS
 

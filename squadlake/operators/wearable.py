@@ -45,7 +45,13 @@ def chain_records(pages: DataFrame) -> DataFrame:
     key = F.when(has_uuid, null_if_empty(stripped("text_id"))).otherwise(number)
     record_id = F.when(has_uuid, as_uuid("record_key")).otherwise(F.col("record_key"))
     return records.withColumn("record_key", key).select(
-        *ORIGIN, "resource", "user_id", "status", "good", "record_key", record_id.alias("record_id"),
+        *ORIGIN,
+        "resource",
+        "user_id",
+        "status",
+        "good",
+        "record_key",
+        record_id.alias("record_id"),
         "payload",
     )
 
@@ -67,7 +73,9 @@ def user_outcomes(records: DataFrame, check_keys: bool = True) -> DataFrame:
     return (
         records.groupBy(*USER)
         .agg(F.expr(f"min({error}) AS error"), *counts)
-        .selectExpr(*USER, "error", *(f"IF(error IS NULL, {n}, NULL) AS {n}" for n in COUNT_COLUMNS))
+        .selectExpr(
+            *USER, "error", *(f"IF(error IS NULL, {n}, NULL) AS {n}" for n in COUNT_COLUMNS)
+        )
     )
 
 

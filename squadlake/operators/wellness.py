@@ -19,7 +19,10 @@ def defect() -> Column:
     return (
         F.when(F.col("internal_key").isNull(), "no athlete")
         .when(~is_real_time("survey_date").eqNullSafe(True), "no date")
-        .when(~F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE).eqNullSafe(True), "score off the scale")
+        .when(
+            ~F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE).eqNullSafe(True),
+            "score off the scale",
+        )
         .when(~lowered("metric").isin(*METRICS).eqNullSafe(True), "unknown metric")
     )
 

@@ -69,7 +69,11 @@ def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> Data
     )
     by_jersey = (
         approved.where(has_text("_jersey"))
-        .join(crosswalk.groupBy("strength_id").agg(F.min("identity").alias("identity")), "strength_id", "left")
+        .join(
+            crosswalk.groupBy("strength_id").agg(F.min("identity").alias("identity")),
+            "strength_id",
+            "left",
+        )
         .groupBy("_jersey")
         .agg(best_match.alias("by_jersey"), F.min("roster_row").alias("wearer"))
     )
@@ -132,15 +136,24 @@ def with_sleep(rows: DataFrame, wearable: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def roster_only(
-    roster: DataFrame, identity: DataFrame, profiles: DataFrame, sets: DataFrame, wearable: DataFrame
+    roster: DataFrame,
+    identity: DataFrame,
+    profiles: DataFrame,
+    sets: DataFrame,
+    wearable: DataFrame,
 ) -> DataFrame:
-    """Roster athletes without a jersey, once per crosswalk row, with all lifts and the last sleep."""
-    athletes = roster.where("coalesce(trim(jersey), '') = ''").selectExpr("strength_id", _ROSTER_ROW)
+    """Roster athletes without a jersey, once per crosswalk row, with all lifts and last sleep."""
+    athletes = roster.where("coalesce(trim(jersey), '') = ''").selectExpr(
+        "strength_id", _ROSTER_ROW
+    )
     rows = athletes.join(identity.selectExpr("strength_id", _IDENTITY), "strength_id", "left")
     their_sets = typed_sets(sets).join(athletes, "strength_id", "left_semi")
-    rows = with_sleep(with_profile(rows.selectExpr(*_PERSON), profiles), wearable, ["wearable_user_id"])
+    rows = with_sleep(
+        with_profile(rows.selectExpr(*_PERSON), profiles), wearable, ["wearable_user_id"]
+    )
     return with_sets(rows, their_sets, ["strength_id"]).selectExpr(
-        "concat('roster:', strength_id, ':', coalesce(internal_key, '')) AS row_key", *DETAIL_COLUMNS
+        "concat('roster:', strength_id, ':', coalesce(internal_key, '')) AS row_key",
+        *DETAIL_COLUMNS,
     )
 
 

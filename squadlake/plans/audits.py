@@ -11,7 +11,13 @@ from squadlake.operators.frames import stacked
 from squadlake.sources.files import json_files
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import all_records
-from squadlake.sources.tables import API_RESPONSES, PROFILES_RAW, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW
+from squadlake.sources.tables import (
+    API_RESPONSES,
+    PROFILES_RAW,
+    STATS_RAW,
+    STRENGTH_SETS,
+    WEARABLE_RAW,
+)
 
 KEY_PROFILE = json_files(
     "payload_key_profile",
@@ -20,12 +26,16 @@ KEY_PROFILE = json_files(
 )
 
 
-def stats_revision_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stats_revision_audit(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Where a later pull changed an athlete's player load for a session."""
     return stats.load_revisions(Lake(spark, data_dir, store_dir).read(STATS_RAW))
 
 
-def payload_key_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def payload_key_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Write a JSON report of the keys in the vendors' documents, with their counts and types."""
     lake = Lake(spark, data_dir, store_dir)
     documents = stacked(
@@ -40,8 +50,10 @@ def payload_key_profile(spark: SparkSession, data_dir: str, store_dir: str | Non
     return lake.publish(KEY_PROFILE, audits.key_profile(documents))
 
 
-def landed_key_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The keys and types in the landed records, per resource: a vendor's change before it is loaded."""
+def landed_key_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The keys and types in the landed records, to see a vendor's change before it is loaded."""
     records = all_records(Lake(spark, data_dir, store_dir).read(API_RESPONSES))
     return audits.key_profile(records.selectExpr("resource AS dataset", "record AS document"))
 
@@ -51,22 +63,32 @@ def load_history(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return Lake(spark, data_dir, store_dir).history()
 
 
-def raw_table_freshness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def raw_table_freshness(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Rows, new records and the last load time per raw table and load day."""
     lake = Lake(spark, data_dir, store_dir)
     return audits.daily_loads({
         STATS_RAW.name: (stats.with_athlete_tag(lake.read(STATS_RAW)), stats.STATS_KEY),
         STRENGTH_SETS.name: (lake.read(STRENGTH_SETS), ["set_reference"]),
-        PROFILES_RAW.name: (profiles.with_lowered_id(lake.read(PROFILES_RAW)), profiles.PROFILE_KEY),
+        PROFILES_RAW.name: (
+            profiles.with_lowered_id(lake.read(PROFILES_RAW)), profiles.PROFILE_KEY
+        ),
         WEARABLE_RAW.name: (lake.read(WEARABLE_RAW), wearable.RECORD_KEY),
     })
 
 
-def approx_source_reach(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def approx_source_reach(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """About how many distinct athletes and records each source delivered, per week and overall."""
     lake = Lake(spark, data_dir, store_dir)
     return audits.source_reach({
-        "tracking": (stats.with_athlete_tag(lake.read(STATS_RAW)), F.col("athlete_tag"), stats.STATS_KEY),
-        "strength": (lake.read(STRENGTH_SETS), digits_as_number("athlete_reference"), ["set_reference"]),
+        "tracking": (
+            stats.with_athlete_tag(lake.read(STATS_RAW)), F.col("athlete_tag"), stats.STATS_KEY
+        ),
+        "strength": (
+            lake.read(STRENGTH_SETS), digits_as_number("athlete_reference"), ["set_reference"]
+        ),
         "wearable": (lake.read(WEARABLE_RAW), F.col("user_id"), wearable.RECORD_KEY),
     })

@@ -11,10 +11,14 @@ from squadlake.sources.responses import ORIGIN, answers, quarantined
 from squadlake.sources.tables import API_RESPONSES, Table
 
 QUARANTINE = Table("response_quarantine", f"{API_RESPONSES.ddl}, reason STRING, bad_lines INT")
-QUARANTINE_COUNTS = Table("response_quarantine_counts", "resource STRING, reason STRING, count BIGINT")
+QUARANTINE_COUNTS = Table(
+    "response_quarantine_counts", "resource STRING, reason STRING, count BIGINT"
+)
 
 
-def response_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def response_quarantine(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Set aside, with its body, every response that a load would ignore wholly or in part.
 
     The counts per resource and reason are stored in ``response_quarantine_counts``.
@@ -22,8 +26,12 @@ def response_quarantine(spark: SparkSession, data_dir: str, store_dir: str | Non
     lake = Lake(spark, data_dir, store_dir)
     with lake.load(QUARANTINE.name) as load:
         load.replace(QUARANTINE, quarantined(lake.read(API_RESPONSES)))
-        load.replace(QUARANTINE_COUNTS, load.written(QUARANTINE).groupBy("resource", "reason").count())
-    return lake.read(QUARANTINE).select("response_id", "pull_id", "resource", "status", "reason", "bad_lines")
+        load.replace(
+            QUARANTINE_COUNTS, load.written(QUARANTINE).groupBy("resource", "reason").count()
+        )
+    return lake.read(QUARANTINE).select(
+        "response_id", "pull_id", "resource", "status", "reason", "bad_lines"
+    )
 
 
 def first_listed_activities(
@@ -38,7 +46,9 @@ def first_listed_activities(
     return first.select("pull_id", "place", "activity_id", "activity_name", "day")
 
 
-def event_leaves_flatten(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def event_leaves_flatten(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """One row per movement event of every events answer, jump or not, however deeply nested."""
     responses = Lake(spark, data_dir, store_dir).read(API_RESPONSES)
     leaves = events.event_leaves(answers(responses, "events"))
@@ -57,6 +67,8 @@ def profiles_flatten(spark: SparkSession, data_dir: str, store_dir: str | None =
     return seen.select(*ORIGIN, "tenant_id", "shape", "profile_id", "group_id")
 
 
-def strength_catalog_scan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The strength vendor's athletes, staff, exercises, analysis and activity types in one catalog."""
+def strength_catalog_scan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The strength vendor's athletes, staff, exercises, analysis and activity types together."""
     return strength.catalog(Lake(spark, data_dir, store_dir).read(API_RESPONSES))

@@ -28,7 +28,8 @@ ATHLETE_DAYS = Table(
     jumps BIGINT, load_index DOUBLE, n_sets BIGINT, best_peak_velocity DOUBLE, n_sleeps BIGINT""",
 )
 UNPLACED_ROWS = Table(
-    "mart_athlete_day_unplaced", "source STRING, n_rows BIGINT, without_owner BIGINT, without_day BIGINT"
+    "mart_athlete_day_unplaced",
+    "source STRING, n_rows BIGINT, without_owner BIGINT, without_day BIGINT",
 )
 SESSION_SUMMARIES = Table(
     "mart_session_summary",
@@ -58,7 +59,9 @@ def athlete_day_mart(spark: SparkSession, data_dir: str, store_dir: str | None =
     return lake.read(ATHLETE_DAYS)
 
 
-def session_summary_mart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def session_summary_mart(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store one row per session with its athletes, load, distance and jumps."""
     lake = Lake(spark, data_dir, store_dir)
     summaries = marts.session_summaries(lake.read(STATS_RAW), lake.read(JUMP_EVENTS))
@@ -82,7 +85,9 @@ def wellness_overlay(spark: SparkSession, data_dir: str, store_dir: str | None =
         return marts.with_wellness(series_of(lake, STATS_RAW, JUMP_EVENTS, WELLNESS_DAILY))
 
 
-def roster_source_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def roster_source_coverage(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """For each rostered athlete, which sources deliver data and how recently."""
     lake = Lake(spark, data_dir, store_dir)
     series = series_of(lake, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW)
@@ -122,23 +127,35 @@ def load_trends(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return trends.period_trends(marts.training_days(series))
 
 
-def acute_chronic_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def acute_chronic_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each athlete's last week of load against the last four weeks, day by day."""
     return trends.acute_and_chronic(series_of(Lake(spark, data_dir, store_dir), STATS_RAW).load())
 
 
-def fitness_fatigue_curve(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fitness_fatigue_curve(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each athlete's slowly and quickly decaying training load, day by day."""
     return trends.fitness_and_fatigue(series_of(Lake(spark, data_dir, store_dir), STATS_RAW).load())
 
 
-def sleep_before_session(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sleep_before_session(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each session beside the athlete's last main sleep before it, whatever the calendar day."""
     lake = Lake(spark, data_dir, store_dir)
-    return sessions.with_preceding_sleep(lake.read(STATS_RAW), lake.read(WEARABLE_RAW), owners_of(lake))
+    return sessions.with_preceding_sleep(
+        lake.read(STATS_RAW), lake.read(WEARABLE_RAW), owners_of(lake)
+    )
 
 
-def workout_session_overlap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def workout_session_overlap(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each wearable workout beside the tracked session it overlaps most, strain beside load."""
     lake = Lake(spark, data_dir, store_dir)
-    return sessions.workouts_with_session(lake.read(WEARABLE_RAW), lake.read(STATS_RAW), owners_of(lake))
+    return sessions.workouts_with_session(
+        lake.read(WEARABLE_RAW), lake.read(STATS_RAW), owners_of(lake)
+    )

@@ -43,7 +43,9 @@ def migrate_table(
         added = {name: fillers[name] for name in missing if name in fillers}
         if added:
             loaded = table.loaded_rows()
-            lake.publish(loaded, stacked([lake.delivered(table).withColumns(added), lake.read(loaded)]))
+            lake.publish(
+                loaded, stacked([lake.delivered(table).withColumns(added), lake.read(loaded)])
+            )
         else:
             lake.publish(table, lake.read(table))
     return lake.read(table)

@@ -45,7 +45,9 @@ def _terms(spark: SparkSession, table: Table, model: LinearModel | None) -> Data
     return table.constant_rows(spark, [{"term": t, "coefficient": c} for t, c in terms.items()])
 
 
-def _held_out_errors(examples: DataFrame, label: str, predictors: Mapping[str, Column]) -> DataFrame:
+def _held_out_errors(
+    examples: DataFrame, label: str, predictors: Mapping[str, Column]
+) -> DataFrame:
     errors = (
         F.struct(
             F.lit(name).alias("predictor"),
@@ -57,14 +59,20 @@ def _held_out_errors(examples: DataFrame, label: str, predictors: Mapping[str, C
     return examples.where("NOT is_training").agg(F.array(*errors).alias("e")).select(F.inline("e"))
 
 
-def jump_height_baseline(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def jump_height_baseline(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each day's jump height against the athlete's recent norm, beside sleep, soreness and load."""
     return readiness.height_baselines(series_of(Lake(spark, data_dir, store_dir), *_AROUND_JUMPS))
 
 
-def jump_driver_correlation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def jump_driver_correlation(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Per athlete, how jump height moves with sleep, soreness and the previous day's load."""
-    return readiness.height_correlations(series_of(Lake(spark, data_dir, store_dir), *_AROUND_JUMPS))
+    return readiness.height_correlations(
+        series_of(Lake(spark, data_dir, store_dir), *_AROUND_JUMPS)
+    )
 
 
 def performance_root_causes(
@@ -83,7 +91,11 @@ def performance_root_causes(
 
 
 def recovery_driver_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Each day's recovery score beside the one expected from sleep and the previous day's load.
 
@@ -104,7 +116,11 @@ def recovery_driver_model(
 
 
 def soreness_forecast(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Tomorrow's soreness, predicted from what is known up to today, for the held-out days.
 
@@ -136,7 +152,9 @@ def session_type_clusters(
     sessions = checkpointed(forecasts.session_intensities(lake.read(STATS_RAW)))
     types = forecasts.SessionTypes.fit(sessions, kinds)
     description = [
-        dict(zip(SESSION_TYPES.columns, (cluster, name, mean[i], types.offsets[i], types.spreads[i])))
+        dict(
+            zip(SESSION_TYPES.columns, (cluster, name, mean[i], types.offsets[i], types.spreads[i]))
+        )
         for cluster, mean in enumerate(types.means)
         for i, name in enumerate(forecasts.INTENSITY)
     ]

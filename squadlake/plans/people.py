@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from squadlake.operators import identity, profiles, stats, strength
 from squadlake.plans.inputs import owners_of
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import ATHLETE_IDENTITY, PROFILES_RAW, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table
+from squadlake.sources.tables import (
+    ATHLETE_IDENTITY,
+    PROFILES_RAW,
+    STATS_RAW,
+    STRENGTH_SETS,
+    WEARABLE_RAW,
+    Table,
+)
 
 EXTERNAL_IDS = Table(
     "athlete_external_ids",
@@ -20,7 +27,9 @@ SHARED_IDS = Table(
 )
 
 
-def athlete_external_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def athlete_external_ids(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store the crosswalk as one row per vendor id.
 
     The ids that several athletes claim are listed in ``shared_external_ids``.
@@ -33,14 +42,20 @@ def athlete_external_ids(spark: SparkSession, data_dir: str, store_dir: str | No
     return lake.read(EXTERNAL_IDS)
 
 
-def unmapped_vendor_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def unmapped_vendor_ids(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The vendor ids that deliver raw rows but belong to nobody: the crosswalk's to-do list."""
     lake = Lake(spark, data_dir, store_dir)
-    sessions, sets = stats.dated_stats(lake.read(STATS_RAW)), strength.typed_sets(lake.read(STRENGTH_SETS))
+    sessions, sets = stats.dated_stats(lake.read(STATS_RAW)), strength.typed_sets(
+        lake.read(STRENGTH_SETS)
+    )
     return identity.unmapped_ids(sessions, sets, lake.read(WEARABLE_RAW), owners_of(lake))
 
 
-def identity_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def identity_components(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The crosswalk rows that describe one person because they are linked by shared vendor ids."""
     return identity.people(Lake(spark, data_dir, store_dir).read(ATHLETE_IDENTITY))
 
@@ -59,11 +74,15 @@ def profile_group_members(
     return profiles.group_members(raw, tenant_id, group_id, profile_ids)
 
 
-def profile_change_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def profile_change_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Repeated profile pulls as a history of versions, each with the period in which it held."""
     return profiles.change_history(Lake(spark, data_dir, store_dir).read(PROFILES_RAW))
 
 
-def profile_merge_chains(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def profile_merge_chains(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each profile's pending merges, followed to the profile that will survive."""
     return profiles.merge_chains(Lake(spark, data_dir, store_dir).read(PROFILES_RAW))

@@ -55,10 +55,14 @@ class Step:
         entries = [
             responses.select("pull_id", F.explode(F.lit(names)).alias("table_name")),
             load.written(self.rejects).selectExpr(
-                "pull_id", f"coalesce(skipped_in, '{names[0]}') AS table_name", "skipped_in", "fails_pull"
+                "pull_id",
+                f"coalesce(skipped_in, '{names[0]}') AS table_name",
+                "skipped_in",
+                "fails_pull",
             ),
             *(
-                load.written(table).selectExpr("pull_id", f"'{table.name}' AS table_name", "true AS stored")
+                load.written(table)
+                .selectExpr("pull_id", f"'{table.name}' AS table_name", "true AS stored")
                 for table in self.tables
             ),
         ]
@@ -75,7 +79,9 @@ def appended(lake: Lake, table: Table) -> DataFrame:
     return lake.read(table).where("pull_id IS NOT NULL")
 
 
-def as_raw_rows(lake: Lake, table: Table, staged: DataFrame, loaded_at: datetime | None) -> DataFrame:
+def as_raw_rows(
+    lake: Lake, table: Table, staged: DataFrame, loaded_at: datetime | None
+) -> DataFrame:
     """Add ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``, in order of arrival.
 
     The order matters because the rows of one load share their load time, and a later pull's

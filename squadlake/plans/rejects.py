@@ -9,7 +9,14 @@ from squadlake.sources.responses import answers, fault, invalid_lines
 from squadlake.sources.tables import Table
 
 _ABOUT = (
-    "pull_id", "response_id", "pos", "resource", "activity_id", "athlete_id", "tenant_id", "user_id",
+    "pull_id",
+    "response_id",
+    "pos",
+    "resource",
+    "activity_id",
+    "athlete_id",
+    "tenant_id",
+    "user_id",
     "status",
 )
 
@@ -31,7 +38,7 @@ def reject(
     skipped_in: Table | None = None,
     fails_pull: Column | bool = False,
 ) -> DataFrame:
-    """``rows`` as rejects, keeping whatever they say of their origin and their ``content`` column."""
+    """``rows`` as rejects, keeping what they say of their origin and their ``content`` column."""
     return rows.select(
         *(name for name in _ABOUT if name in rows.columns),
         F.lit(reason).alias("reason"),
@@ -48,7 +55,7 @@ def failed_calls(responses: DataFrame) -> DataFrame:
 
 
 def failed_chunks_and_lines(responses: DataFrame, resource: str, table: Table) -> DataFrame:
-    """The rejects of a line-delimited resource: failed chunks, which fail their pull, and bad lines."""
+    """A line-delimited resource's rejects: failed chunks, which fail their pull, and bad lines."""
     failed = F.expr("status IS DISTINCT FROM 200")
     problems = F.when(failed, F.array("body")).otherwise(invalid_lines())
     rows = answers(responses, resource).withColumn("problem", F.explode(problems))

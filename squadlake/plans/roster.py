@@ -15,17 +15,23 @@ from squadlake.sources.roster_sheet import ignored_rows
 from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER, ROSTER_SHEET
 
 
-def roster_sheet_entries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def roster_sheet_entries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Hand-kept roster sheets of either layout as clean, typed athlete rows."""
     return entries_of(Lake(spark, data_dir, store_dir))
 
 
-def roster_sheet_problems(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def roster_sheet_problems(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The filled sheet rows that give no athlete, and why: those people get no data at all."""
     return ignored_rows(Lake(spark, data_dir, store_dir).read(ROSTER_SHEET))
 
 
-def roster_allowlists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def roster_allowlists(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The ids and jerseys that scope every ingest; ``active`` marks the kinds in use."""
     return allowlist_of(Lake(spark, data_dir, store_dir)).overview()
 
@@ -56,7 +62,9 @@ def roster_sync(
     return lake.read(ROSTER).join(actions, "strength_id", "left").fillna("kept", ["action"])
 
 
-def tracking_scope_by_id(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def tracking_scope_by_id(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The pulled stats and participant records that are in scope for a roster without jerseys."""
     lake = Lake(spark, data_dir, store_dir)
     responses = lake.read(API_RESPONSES)
@@ -81,7 +89,9 @@ def eligible_accounts(
     return accounts.account_states(usable, entries_of(lake), as_of)
 
 
-def account_links_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def account_links_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Apply the landed consents, renewals and failed renewals, and return the account table."""
     lake = Lake(spark, data_dir, store_dir)
     with lake.load("account_links") as load:

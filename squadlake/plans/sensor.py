@@ -32,7 +32,9 @@ BUCKETS = Table(
 )
 
 
-def sensor_samples_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_samples_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Unpack the landed sensor responses into a Parquet table with one row per sample.
 
     Responses that failed or gave no sample are listed in ``landed_sensor_samples_rejects``.
@@ -40,7 +42,9 @@ def sensor_samples_ingest(spark: SparkSession, data_dir: str, store_dir: str | N
     lake = Lake(spark, data_dir, store_dir)
     responses = lake.read(API_RESPONSES)
     with lake.load(LANDED_SAMPLES.name) as load:
-        load.replace(LANDED_SAMPLES, sensor_responses.unpacked_samples(answers(responses, "sensor")))
+        load.replace(
+            LANDED_SAMPLES, sensor_responses.unpacked_samples(answers(responses, "sensor"))
+        )
         fruitful = load.written(LANDED_SAMPLES).select("response_id").distinct()
         barren = answers(responses, "sensor").join(fruitful, "response_id", "left_anti")
         reason = F.when(is_good(), "empty").otherwise("failed")
@@ -48,7 +52,9 @@ def sensor_samples_ingest(spark: SparkSession, data_dir: str, store_dir: str | N
     return lake.read(LANDED_SAMPLES)
 
 
-def sensor_stream_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_stream_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each landed sensor stream's type, device, sample count and the columns it delivers."""
     responses = Lake(spark, data_dir, store_dir).read(API_RESPONSES)
     return sensor_responses.stream_profiles(answers(responses, "sensor"))
@@ -61,7 +67,9 @@ def sensor_stream_head(
     return sensor.first_instants(Lake(spark, data_dir, store_dir).read(SENSOR_SAMPLES), count)
 
 
-def sensor_archive_manifest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_archive_manifest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Archive the distinct samples as Parquet files, and return a manifest of the streams.
 
     Samples are clustered by stream, so ``storage_url`` usually names one file; a stream too large
@@ -87,12 +95,16 @@ def sensor_downsample(
     return lake.publish(BUCKETS, sensor.buckets(lake.read(SENSOR_SAMPLES), bucket_seconds))
 
 
-def sensor_session_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_session_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each athlete's distance, load, speed, pulse and recording gaps per session."""
     return sensor.stream_summaries(Lake(spark, data_dir, store_dir).read(SENSOR_SAMPLES))
 
 
-def sensor_peak_minute(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_peak_minute(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The most intense minute of every stream, against the athlete's best."""
     return sensor.peak_minutes(Lake(spark, data_dir, store_dir).read(SENSOR_SAMPLES))
 
@@ -110,17 +122,23 @@ def sensor_speed_efforts(
     return sensor.speed_efforts(readings, min_speed=min_speed, min_duration_s=min_duration_s)
 
 
-def sensor_pulse_zones(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensor_pulse_zones(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Time in heart-rate zones per session, relative to the athlete's highest recorded pulse."""
     return sensor.pulse_zones(Lake(spark, data_dir, store_dir).read(SENSOR_SAMPLES))
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def approx_speed_quantiles(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each athlete's approximate speed percentiles, to set personal speed bands."""
     return sensor.speed_quantiles(Lake(spark, data_dir, store_dir).read(SENSOR_SAMPLES))
 
 
-def jump_sensor_context(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def jump_sensor_context(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each jump beside the approach speed, acceleration and pulse in the stream around it."""
     lake = Lake(spark, data_dir, store_dir)
     return jumps.sensor_context(lake.read(JUMP_EVENTS), lake.read(SENSOR_SAMPLES))

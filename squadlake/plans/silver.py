@@ -42,7 +42,9 @@ def stats_silver_merge(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    cuts: Sequence[datetime] = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 15, tzinfo=UTC)),
+    cuts: Sequence[datetime] = (
+        datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 15, tzinfo=UTC)
+    ),
 ) -> DataFrame:
     """Merge the raw stats not yet seen into a table with one row per activity and athlete.
 
@@ -66,15 +68,19 @@ def stats_silver_merge(
     return lake.read(STATS_SILVER)
 
 
-def strength_sets_silver(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def strength_sets_silver(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store one clean row per lifted set, from its newest pull, with a real time and its owner."""
     lake = Lake(spark, data_dir, store_dir)
     sets = strength.silver_sets(lake.read(STRENGTH_SETS))
     return lake.publish(SETS_SILVER, with_strength_owner(sets, lake.read(ATHLETE_IDENTITY)))
 
 
-def wearable_daily_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert sleep, recovery and strain per wearable user and day. Only changed days are written."""
+def wearable_daily_metrics(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Upsert sleep, recovery and strain per wearable user and day, writing only changes."""
     lake = Lake(spark, data_dir, store_dir)
     with lake.load(WEARABLE_DAILY.name) as load:
         days = wearable.daily_metrics(lake.read(WEARABLE_RAW))

@@ -48,16 +48,20 @@ def strength_lookback_volume(
     as_of: datetime = datetime(2024, 1, 22, 14, tzinfo=UTC),
     lookback_days: int = 7,
 ) -> DataFrame:
-    """Each athlete's recent lifting volume under the calendar, script and rolling lookback rules."""
+    """Each athlete's recent lifting volume under the calendar, script and rolling lookbacks."""
     sets = Lake(spark, data_dir, store_dir).read(STRENGTH_SETS)
     return strength.lookback_volume(sets, as_of, lookback_days)
 
 
-def strength_personal_bests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def strength_personal_bests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each set in which an athlete lifted more than ever before in that exercise."""
     return strength.personal_bests(Lake(spark, data_dir, store_dir).read(STRENGTH_SETS))
 
 
-def load_velocity_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_velocity_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each athlete's bar speed against weight per exercise, and the heaviest lift it points to."""
     return strength.load_velocity_lines(Lake(spark, data_dir, store_dir).read(STRENGTH_SETS))

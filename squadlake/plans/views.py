@@ -62,7 +62,9 @@ def roster_from_stats(
     Athletes without any id collapse to one row per activity, unless ``jersey_first`` is set.
     """
     lake = Lake(spark, data_dir, store_dir)
-    return cohort.latest_positions(*map(lake.read, (STATS_RAW, ATHLETE_IDENTITY, ROSTER)), jersey_first)
+    return cohort.latest_positions(
+        *map(lake.read, (STATS_RAW, ATHLETE_IDENTITY, ROSTER)), jersey_first
+    )
 
 
 def _resolved_stats(lake: Lake) -> DataFrame:
@@ -70,14 +72,18 @@ def _resolved_stats(lake: Lake) -> DataFrame:
     return wide.with_person(rows, lake.read(ATHLETE_IDENTITY), lake.read(ROSTER))
 
 
-def stats_identity_resolution(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stats_identity_resolution(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each raw stats row's crosswalk row, roster row and latest profile."""
     lake = Lake(spark, data_dir, store_dir)
     rows = wide.with_profile(_resolved_stats(lake), lake.read(PROFILES_RAW))
     return rows.select("ingest_id", "matched_by", *wide.PERSON_COLUMNS, *wide.PROFILE_COLUMNS)
 
 
-def stats_same_day_sets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stats_same_day_sets(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each raw stats row beside the sets that its athlete lifted on the same day."""
     lake = Lake(spark, data_dir, store_dir)
     sets = strength.typed_sets(lake.read(STRENGTH_SETS))
@@ -85,21 +91,29 @@ def stats_same_day_sets(spark: SparkSession, data_dir: str, store_dir: str | Non
     return rows.select("ingest_id", "day", "strength_id", "n_sets", "set_references", "sets_json")
 
 
-def stats_same_day_sleep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stats_same_day_sleep(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each raw stats row beside the last loaded sleep that began on the same UTC day."""
     lake = Lake(spark, data_dir, store_dir)
-    rows = wide.with_sleep(_resolved_stats(lake), lake.read(WEARABLE_RAW), ["wearable_user_id", "day"])
-    return rows.select("ingest_id", "day", "wearable_user_id", "sleep_id", "sleep_payload", "sleep_ingested_at")
+    rows = wide.with_sleep(
+        _resolved_stats(lake), lake.read(WEARABLE_RAW), ["wearable_user_id", "day"]
+    )
+    return rows.select(
+        "ingest_id", "day", "wearable_user_id", "sleep_id", "sleep_payload", "sleep_ingested_at"
+    )
 
 
 def roster_only_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Roster athletes without a jersey, with their profile, all their lifts and their last sleep."""
+    """Roster athletes without a jersey, with their profile, all lifts and last sleep."""
     lake = Lake(spark, data_dir, store_dir)
     sources = (ROSTER, ATHLETE_IDENTITY, PROFILES_RAW, STRENGTH_SETS, WEARABLE_RAW)
     return wide.roster_only(*map(lake.read, sources))
 
 
-def wide_athlete_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def wide_athlete_table(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each raw stats row beside identity, profile, lifts and sleep, plus athletes without a jersey.
 
     The result is also registered as the view ``wide_athlete_table``.

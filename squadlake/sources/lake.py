@@ -66,7 +66,9 @@ class Lake:
         folders = self.folders(table)
         delivered = self._uses_delivery(table, folders)
         if not folders:
-            return self.delivered(table) if delivered else table.constant_rows(self.spark, []).limit(0)
+            return self.delivered(table) if delivered else table.constant_rows(
+                self.spark, []
+            ).limit(0)
         rows = _scan(self, table, folders)
         if delivered:
             rows = rows.unionByName(self.delivered(table), allowMissingColumns=True)
@@ -91,7 +93,7 @@ class Lake:
         return in_range.join(wanted, list(keys), "left_semi").select(table.columns)
 
     def missing_columns(self, table: Table) -> list[str]:
-        """The declared columns that a delivered table's files lack, unless it was replaced since."""
+        """The columns that a delivered table's files lack, unless it was replaced since."""
         if not self._uses_delivery(table, self.folders(table)):
             return []
         present = self.spark.read.parquet(self.delivered_path(table)).columns

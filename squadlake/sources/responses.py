@@ -71,7 +71,9 @@ def _list_under(document: Column | str, key: str, element: str = "STRING") -> Co
 
 def _has_list_under(document: Column | str, key: str) -> Column:
     # Skipping over objects is cheap. Only a list with stray scalars has to be copied out.
-    return _list_under(document, key, "STRUCT<>").isNotNull() | _list_under(document, key).isNotNull()
+    return _list_under(
+        document, key, "STRUCT<>"
+    ).isNotNull() | _list_under(document, key).isNotNull()
 
 
 def _objects_under(document: Column | str, key: str) -> Column:

@@ -40,7 +40,9 @@ def _headers(sheets: DataFrame) -> DataFrame:
     is_header = " AND ".join(f"contains(array_join(titles, ' '), '{w}')" for w in HEADER_WORDS)
     return (
         sheets.where("row_no = 0")
-        .selectExpr("sheet_id", f"explode(array(transform(cells, cell -> lower({title}.cell)))) titles")
+        .selectExpr(
+            "sheet_id", f"explode(array(transform(cells, cell -> lower({title}.cell)))) titles"
+        )
         .where(is_header)
         .selectExpr(
             "sheet_id",
@@ -62,7 +64,7 @@ def _row_document() -> Column:
 
 
 def _judged_rows(sheets: DataFrame) -> DataFrame:
-    """Every data row with its typed cells, and the ``problem`` that keeps it from being an entry."""
+    """Every data row with its typed cells, and the ``problem`` that makes it no entry."""
     rows = sheets.join(_headers(sheets), "sheet_id", "left").where("layout IS NULL OR row_no <> 0")
     typed = fields.with_fields(
         rows,
@@ -83,7 +85,8 @@ def _judged_rows(sheets: DataFrame) -> DataFrame:
 
 def ignored_rows(sheets: DataFrame) -> DataFrame:
     """The data rows that hold something but give no entry, each with its ``problem``."""
-    return _judged_rows(sheets).where("problem IS NOT NULL AND exists(cells, c -> c IS NOT NULL)").selectExpr(
+    filled = _judged_rows(sheets).where("exists(cells, cell -> cell IS NOT NULL)")
+    return filled.where("problem IS NOT NULL").selectExpr(
         "sheet_id",
         "row_no",
         "problem",

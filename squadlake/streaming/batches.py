@@ -43,4 +43,6 @@ def store_new_batches(
                 store(load, batch)
 
     writer = stream.writeStream.foreachBatch(store_once).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{lake.store_dir}/_streams/{name}").start().awaitTermination()
+    writer.option(
+        "checkpointLocation", f"{lake.store_dir}/_streams/{name}"
+    ).start().awaitTermination()

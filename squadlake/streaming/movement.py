@@ -31,7 +31,9 @@ BOUTS = Table(
 )
 
 
-def _not_yet_counted(lake: Lake, load: Load, counted: Table, batch: DataFrame, time: str) -> DataFrame:
+def _not_yet_counted(
+    lake: Lake, load: Load, counted: Table, batch: DataFrame, time: str
+) -> DataFrame:
     """Append the batch's distinct new rows to ``counted``, and return them."""
     earlier = lake.read_matching(counted, batch, [time, *STREAM]).select(F.struct("*").alias("row"))
     is_copy = F.struct(*counted.columns) == F.col("row")
@@ -80,10 +82,16 @@ def stream_jump_bouts(
     def store(load: Load, batch: DataFrame) -> None:
         new = _not_yet_counted(lake, load, COUNTED_JUMPS, batch, "event_time")
         stored = lake.read_matching(BOUTS, new, STREAM)
-        load.upsert(BOUTS, jumps.merge_bouts(jumps.bout_pieces(new).unionByName(stored)), replacing=stored)
+        load.upsert(
+            BOUTS, jumps.merge_bouts(jumps.bout_pieces(new).unionByName(stored)), replacing=stored
+        )
 
     events = arriving(lake, JUMP_EVENTS, files_per_batch).where(jumps.is_jump())
     store_new_batches(lake, BOUTS.name, events, store)
     return lake.read(BOUTS).selectExpr(
-        *BOUTS.key, "end_at", "n_jumps", "try_divide(sum_height, n_heights) AS mean_height", "max_height"
+        *BOUTS.key,
+        "end_at",
+        "n_jumps",
+        "try_divide(sum_height, n_heights) AS mean_height",
+        "max_height",
     )

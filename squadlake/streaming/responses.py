@@ -44,7 +44,9 @@ def stream_stats_ingest(
         staged = load.shared(tracking.staged_stats(
             tracking.with_source_activity(tracking.stats_records(batch, allowlist))
         ))
-        unusable = reject(staged.where("activity_id IS NULL"), "activity id is no UUID", "stats_payload")
+        unusable = reject(
+            staged.where("activity_id IS NULL"), "activity id is no UUID", "stats_payload"
+        )
         load.append(STREAM_REJECTS, stacked([failed_calls(batch), unusable]))
         usable = staged.where("activity_id IS NOT NULL")
         load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, None))

@@ -20,7 +20,8 @@ CHANGES = Table(
 )
 LATEST = Table(
     "wearable_latest",
-    f"{_KEY_COLUMNS}, ingest_id BIGINT, payload STRING, etl_ingested_at TIMESTAMP, n_deliveries BIGINT",
+    f"""{_KEY_COLUMNS}, ingest_id BIGINT, payload STRING, etl_ingested_at TIMESTAMP,
+    n_deliveries BIGINT""",
     key=RECORD_KEY,
 )
 
@@ -42,7 +43,9 @@ def stream_drop_repulls(
     def store(load: Load, batch: DataFrame) -> None:
         versions = batch.distinct().withColumn("digest", F.unhex(F.sha2("payload", 256)))
         new = versions.join(lake.read(CHANGES), ["digest", *RECORD_KEY], "left_anti")
-        load.append(CHANGES, fields.with_fields(new, "payload", score_state=fields.text("score_state")))
+        load.append(
+            CHANGES, fields.with_fields(new, "payload", score_state=fields.text("score_state"))
+        )
 
     records = arriving(lake, WEARABLE_RAW, files_per_batch).select(*RECORD_KEY, "payload")
     store_new_batches(lake, CHANGES.name, records, store)

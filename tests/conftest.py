@@ -19,7 +19,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch),

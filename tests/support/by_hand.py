@@ -18,7 +18,9 @@ INVALID = object()
 ZERO_UUID = "00000000-0000-0000-0000-000000000000"
 PAGED = ("sleep", "workout", "cycle", "recovery")
 CATALOGS = ("athletes", "staff", "exercises", "analysis_types", "activity_types")
-PLACEHOLDERS = {"n/a", "n.a.", "n.a", "none", "null", "-", "--", "not available", "tbd", "tba", "nan"}
+PLACEHOLDERS = {
+    "n/a", "n.a.", "n.a", "none", "null", "-", "--", "not available", "tbd", "tba", "nan"
+}
 
 
 def parse(text):
@@ -69,7 +71,9 @@ def as_time(value):
 
 def as_uuid(text):
     digits = re.sub("urn:uuid:|[{}-]", "", text or "").lower()
-    parts = re.fullmatch("([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})", digits)
+    parts = re.fullmatch(
+        "([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})", digits
+    )
     return "-".join(parts.groups()) if parts else None
 
 
@@ -159,12 +163,16 @@ def grouped_profiles(content) -> list[tuple[tuple, int, dict, dict]]:
 
 
 def joined(group):
-    return (",".join(map(str, group)) if group else None) if isinstance(group, list) else as_text(group)
+    return (
+        ",".join(map(str, group)) if group else None
+    ) if isinstance(group, list) else as_text(group)
 
 
 def sightings(answer: dict) -> list[dict]:
     content = answer["content"]
-    lists = (as_list(member(content, key)) for key in ("profiles", "items", "data", "results", "value"))
+    lists = (
+        as_list(member(content, key)) for key in ("profiles", "items", "data", "results", "value")
+    )
     wrapped = next((items for items in lists if items and is_profile(items[0])), None)
     if isinstance(content, list) or wrapped:
         shape = "wrapped" if wrapped else "list"
@@ -180,8 +188,16 @@ def sightings(answer: dict) -> list[dict]:
         if group_id is None and (shape == "nested" or profile.get("group_id") is None):
             group_id = first_filled(group.get("groupId"), group.get("group_id"))
         if profile_id is not None:
-            seen.append({**origin(answer, len(seen)), "tenant_id": answer["tenant_id"], "shape": shape,
-                         "profile_id": profile_id, "group_id": joined(group_id), "record": profile})
+            seen.append(
+                {
+                    **origin(answer, len(seen)),
+                    "tenant_id": answer["tenant_id"],
+                    "shape": shape,
+                    "profile_id": profile_id,
+                    "group_id": joined(group_id),
+                    "record": profile,
+                }
+            )
     return seen
 
 
@@ -194,10 +210,14 @@ def sheet_columns(first_row: list) -> dict | None:
     def find(*words):
         return next((n for n, title in enumerate(titles) if all(w in title for w in words)), None)
 
-    return {"last_name": find("last", "name"), "first_name": find("first", "name"),
-            "strength_id": first_filled(find("strength", "api"), find("strength")),
-            "profile_id": find("profile"), "tracking_id": find("tracking", "athlete"),
-            "jersey": find("tracking", "jersey")}
+    return {
+        "last_name": find("last", "name"),
+        "first_name": find("first", "name"),
+        "strength_id": first_filled(find("strength", "api"), find("strength")),
+        "profile_id": find("profile"),
+        "tracking_id": find("tracking", "athlete"),
+        "jersey": find("tracking", "jersey"),
+    }
 
 
 class ByHand:
@@ -205,12 +225,16 @@ class ByHand:
 
     def __init__(self, data_dir: str) -> None:
         self.data_dir = data_dir
-        self.responses = sorted(self._table("api_responses"), key=lambda r: (r["page"], r["response_id"]))
+        self.responses = sorted(
+            self._table("api_responses"), key=lambda r: (r["page"], r["response_id"])
+        )
         last_try = {}
         for response in self.responses:
             content = parse(response["body"]) if response["status"] == 200 else INVALID
             response.update(good=content is not INVALID, content=content)
-            call = ("pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page")
+            call = (
+                "pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page"
+            )
             last_try[tuple(response[name] for name in call)] = response["response_id"]
         self.answer_ids = set(last_try.values())
         self.pulls = defaultdict(list)
@@ -236,20 +260,35 @@ class ByHand:
             header = sheet_columns(rows.get(0, []))
             columns = header or {"last_name": 1, "first_name": 2, "strength_id": 3}
             for row_no, cells in sorted(rows.items()):
-                cell = {name: cells[n] for name, n in columns.items() if n is not None and n < len(cells)}
-                text = defaultdict(str, {name: (as_text(c) or "").strip() for name, c in cell.items()})
+                cell = {
+                    name: cells[n]
+                    for name, n in columns.items()
+                    if n is not None and n < len(cells)
+                }
+                text = defaultdict(
+                    str, {name: (as_text(c) or "").strip() for name, c in cell.items()}
+                )
                 strength_id = cell.get("strength_id")
                 if isinstance(strength_id, bool) or as_integer(strength_id) is None:
                     continue
-                if header and (row_no == 0 or None in (columns["last_name"], columns["first_name"])):
+                if header and (
+                    row_no == 0 or None in (columns["last_name"], columns["first_name"])
+                ):
                     continue
-                uuids = {name: re.search("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", text[name].lower())
-                         for name in ("profile_id", "tracking_id")}
+                uuids = {
+                    name: re.search("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", text[name].lower())
+                    for name in ("profile_id", "tracking_id")
+                }
                 entries.append({
-                    "sheet_id": sheet_id, "row_no": row_no, "layout": "header" if header else "legacy",
+                    "sheet_id": sheet_id,
+                    "row_no": row_no,
+                    "layout": "header" if header else "legacy",
                     "strength_id": as_integer(strength_id), "last_name": text["last_name"],
-                    "first_name": text["first_name"], **{n: found and found[0] for n, found in uuids.items()},
-                    "jersey": None if fold(text["jersey"]) in {"", *PLACEHOLDERS} else text["jersey"],
+                    "first_name": text["first_name"],
+                    **{n: found and found[0] for n, found in uuids.items()},
+                    "jersey": None
+                    if fold(text["jersey"]) in {"", *PLACEHOLDERS}
+                    else text["jersey"],
                 })
         return entries
 
@@ -260,8 +299,12 @@ class ByHand:
         on_sheet = {entry["strength_id"] for entry in entries}
         offers = [("tracking", row["tracking_id"], row) for row in self._table("athlete_identity")]
         for e in entries:
-            offers += [("strength", str(e["strength_id"]), e), ("profile", e["profile_id"], e),
-                       ("jersey", e["jersey"], e), ("tracking", e["tracking_id"], e)]
+            offers += [
+                ("strength", str(e["strength_id"]), e),
+                ("profile", e["profile_id"], e),
+                ("jersey", e["jersey"], e),
+                ("tracking", e["tracking_id"], e),
+            ]
         for kind, key, row in offers:
             if fold(key) and row["strength_id"] in on_sheet:
                 keys[kind][fold(key)].add(row["strength_id"])
@@ -274,8 +317,11 @@ class ByHand:
 
     def roster_allowlists(self) -> list[dict]:
         unused = "tracking" if self._allowed["jersey"] else "jersey"
-        return [{"kind": kind, "match_key": key, "n_athletes": len(ids), "active": kind != unused}
-                for kind, keys in self._allowed.items() for key, ids in keys.items()]
+        return [
+            {"kind": kind, "match_key": key, "n_athletes": len(ids), "active": kind != unused}
+            for kind, keys in self._allowed.items()
+            for key, ids in keys.items()
+        ]
 
     def roster_sync(self) -> list[dict]:
         before = {row["strength_id"]: {**row, "action": "kept"} for row in self._table("roster")}
@@ -291,10 +337,16 @@ class ByHand:
 
     def eligible_accounts(self) -> list[dict]:
         return [
-            {"user_id": link["user_id"], "state_label": link["state_label"], "expires_at": link["expires_at"],
-             "stale": link["expires_at"] is None or link["expires_at"] <= datetime(2024, 1, 29, 3, 5),
-             "on_sheet": (link["state_label"] or "").strip() in self._allowed["strength"]}
-            for link in self._table("account_links") if link["has_refresh_token"] and not link["needs_reconnect"]
+            {
+                "user_id": link["user_id"],
+                "state_label": link["state_label"],
+                "expires_at": link["expires_at"],
+                "stale": link["expires_at"] is None
+                or link["expires_at"] <= datetime(2024, 1, 29, 3, 5),
+                "on_sheet": (link["state_label"] or "").strip() in self._allowed["strength"],
+            }
+            for link in self._table("account_links")
+            if link["has_refresh_token"] and not link["needs_reconnect"]
         ]
 
     def account_links_upsert(self) -> list[dict]:
@@ -302,17 +354,29 @@ class ByHand:
         for answer in sorted(self._answers("token"), key=lambda r: r["response_id"]):
             user, at, body = answer["user_id"], answer["fetched_at"], answer["content"]
             if fold(user) and answer["good"]:
-                new = {"user_id": user, "state_label": None, "has_refresh_token": False, "created_at": at}
+                new = {
+                    "user_id": user,
+                    "state_label": None,
+                    "has_refresh_token": False,
+                    "created_at": at,
+                }
                 link, seconds = links.setdefault(user, new), as_integer(member(body, "expires_in"))
-                link.update(scope=as_text(member(body, "scope")), needs_reconnect=False, updated_at=at,
-                            expires_at=None if seconds is None else at + timedelta(seconds=seconds))
+                link.update(
+                    scope=as_text(member(body, "scope")),
+                    needs_reconnect=False,
+                    updated_at=at,
+                    expires_at=None if seconds is None else at + timedelta(seconds=seconds),
+                )
                 if as_text(member(body, "state")) is not None:
                     link["state_label"] = as_text(body["state"])
                 if isinstance(member(body, "has_refresh_token"), bool):
                     link["has_refresh_token"] = body["has_refresh_token"]
             elif fold(user) and user in links:
                 links[user].update(scope=None, needs_reconnect=True, updated_at=at)
-        return [{name: value for name, value in link.items() if name != "link_id"} for link in links.values()]
+        return [
+            {name: value for name, value in link.items() if name != "link_id"}
+            for link in links.values()
+        ]
 
     def response_quarantine(self) -> list[dict]:
         rows = []
@@ -323,81 +387,156 @@ class ByHand:
             elif r["status"] != 200:
                 reason = "status"
             elif r["resource"] in ("summaries", "reps", *CATALOGS):
-                bad_lines = sum(parse(line) is INVALID for line in (r["body"] or "").split("\n") if line.strip())
+                bad_lines = sum(
+                    parse(line) is INVALID for line in (r["body"] or "").split("\n") if line.strip()
+                )
                 reason = bad_lines and "lines"
             elif not r["good"]:
                 reason = "json"
             elif r["resource"] in ("activities", "stats", "participants"):
                 reason = list not in (type(content), type(member(content, "data"))) and "shape"
             else:
-                reason = r["resource"] in PAGED and type(member(content, "records")) is not list and "shape"
+                reason = r["resource"] in PAGED and type(
+                    member(content, "records")
+                ) is not list and "shape"
             if reason:
                 rows.append({**r, "reason": reason, "bad_lines": bad_lines})
         return only(rows, "response_id", "pull_id", "resource", "status", "reason", "bad_lines")
 
     def _activities(self, pull_id: int) -> list[dict]:
         return [
-            {"pull_id": pull_id, "activity_id": as_text(record.get("id")),
-             "activity_name": as_text(record.get("name")), "day": day_of(record.get("start_time"))}
+            {
+                "pull_id": pull_id,
+                "activity_id": as_text(record.get("id")),
+                "activity_name": as_text(record.get("name")),
+                "day": day_of(record.get("start_time")),
+            }
             for answer in self._answers("activities", pull_id=pull_id)
-            for record in listed_records(answer) if fold(as_text(record.get("id")))
+            for record in listed_records(answer)
+            if fold(as_text(record.get("id")))
         ]
 
     def first_listed_activities(self, limit: int = 100) -> list[dict]:
-        return [{**activity, "place": place} for pull_id in self.pulls
-                for place, activity in enumerate(self._activities(pull_id)[:limit], 1)]
+        return [
+            {**activity, "place": place}
+            for pull_id in self.pulls
+            for place, activity in enumerate(self._activities(pull_id)[:limit], 1)
+        ]
 
     def _scoped_stats(self, responses: list[dict]) -> list[dict]:
         return [
-            {**origin(r, pos), "source_activity_id": r["activity_id"], "stated_id": stated_id(record),
-             "athlete_jersey": as_text(record.get("athlete_jersey")),
-             "total_player_load": as_double(record.get("total_player_load")),
-             "n_keys": len({*record, "source_activity_id"}), "synced_at": r["fetched_at"],
-             "activity_id": as_uuid(r["activity_id"]), "athlete_id": as_uuid(stated_id(record)),
-             "athlete_key": as_uuid(stated_id(record)) or ZERO_UUID,
-             "stats_payload": {**record, "source_activity_id": r["activity_id"]}}
-            for r in responses for pos, record in enumerate(listed_records(r))
+            {
+                **origin(r, pos),
+                "source_activity_id": r["activity_id"],
+                "stated_id": stated_id(record),
+                "athlete_jersey": as_text(record.get("athlete_jersey")),
+                "total_player_load": as_double(record.get("total_player_load")),
+                "n_keys": len({*record, "source_activity_id"}),
+                "synced_at": r["fetched_at"],
+                "activity_id": as_uuid(r["activity_id"]),
+                "athlete_id": as_uuid(stated_id(record)),
+                "athlete_key": as_uuid(stated_id(record)) or ZERO_UUID,
+                "stats_payload": {**record, "source_activity_id": r["activity_id"]},
+            }
+            for r in responses
+            for pos, record in enumerate(listed_records(r))
             if self._in_scope(stated_id(record), as_text(record.get("athlete_jersey")))
         ]
 
     def listed_stats(self) -> list[dict]:
-        listed = {(pull_id, a["activity_id"]) for pull_id in self.pulls for a in self._activities(pull_id)}
-        return self._scoped_stats([r for r in self._answers("stats") if (r["pull_id"], r["activity_id"]) in listed])
+        listed = {
+            (pull_id, a["activity_id"]) for pull_id in self.pulls for a in self._activities(pull_id)
+        }
+        return self._scoped_stats(
+            [r for r in self._answers("stats") if (r["pull_id"], r["activity_id"]) in listed]
+        )
 
     def tracking_stats_export(self) -> list[dict]:
-        return only(self.listed_stats(), "pull_id", "response_id", "pos", "source_activity_id", "stated_id",
-                    "athlete_jersey", "total_player_load", "n_keys")
+        return only(
+            self.listed_stats(),
+            "pull_id",
+            "response_id",
+            "pos",
+            "source_activity_id",
+            "stated_id",
+            "athlete_jersey",
+            "total_player_load",
+            "n_keys",
+        )
 
     def tracking_stats_ingest(self) -> list[dict]:
-        return only((row for row in self.listed_stats() if row["activity_id"]), "pull_id", "response_id", "pos",
-                    "activity_id", "athlete_id", "athlete_key", "athlete_jersey", "total_player_load")
+        return only(
+            (row for row in self.listed_stats() if row["activity_id"]),
+            "pull_id",
+            "response_id",
+            "pos",
+            "activity_id",
+            "athlete_id",
+            "athlete_key",
+            "athlete_jersey",
+            "total_player_load",
+        )
 
     def stream_stats_ingest(self) -> list[dict]:
         rows = self._scoped_stats([r for r in self.responses if r["resource"] == "stats"])
-        return only((row for row in rows if row["activity_id"]), "pull_id", "response_id", "pos",
-                    "activity_id", "athlete_id", "athlete_key", "total_player_load", "synced_at")
+        return only(
+            (row for row in rows if row["activity_id"]),
+            "pull_id",
+            "response_id",
+            "pos",
+            "activity_id",
+            "athlete_id",
+            "athlete_key",
+            "total_player_load",
+            "synced_at",
+        )
 
     def tracking_scope_by_id(self) -> list[dict]:
         rows = [
-            {**origin(r, pos), "resource": r["resource"], "activity_id": r["activity_id"],
-             "tracking_id": fold(stated_id(record) if r["resource"] == "stats" else as_text(record.get("id")))}
-            for r in self._answers("stats", "participants") for pos, record in enumerate(listed_records(r))
+            {
+                **origin(r, pos),
+                "resource": r["resource"],
+                "activity_id": r["activity_id"],
+                "tracking_id": fold(
+                    stated_id(record) if r["resource"] == "stats" else as_text(record.get("id"))
+                ),
+            }
+            for r in self._answers("stats", "participants")
+            for pos, record in enumerate(listed_records(r))
         ]
         return [row for row in rows if row["tracking_id"] in self._allowed["tracking"]]
 
     @staticmethod
     def _events(answers: list[dict]) -> list[dict]:
         return [
-            {**origin(r, pos), "activity_id": r["activity_id"], "athlete_id": r["athlete_id"],
-             **{name: as_double(leaf.get(name)) for name in ("start_time", "jump_attribute", "jump_height")},
-             **{name: as_text(outer.get(name)) for name in ("device_id", "jersey")},
-             "is_jump": (as_double(leaf.get("jump_attribute")) or 0) > 0}
-            for r in answers for pos, (leaf, outer) in enumerate(leaves(r["content"]))
+            {
+                **origin(r, pos),
+                "activity_id": r["activity_id"],
+                "athlete_id": r["athlete_id"],
+                **{
+                    name: as_double(leaf.get(name))
+                    for name in ("start_time", "jump_attribute", "jump_height")
+                },
+                **{name: as_text(outer.get(name)) for name in ("device_id", "jersey")},
+                "is_jump": (as_double(leaf.get("jump_attribute")) or 0) > 0,
+            }
+            for r in answers
+            for pos, (leaf, outer) in enumerate(leaves(r["content"]))
         ]
 
     def event_leaves_flatten(self) -> list[dict]:
-        return only(self._events(self._answers("events")), "pull_id", "response_id", "pos", "activity_id",
-                    "athlete_id", "start_time", "jump_attribute", "jump_height", "is_jump")
+        return only(
+            self._events(self._answers("events")),
+            "pull_id",
+            "response_id",
+            "pos",
+            "activity_id",
+            "athlete_id",
+            "start_time",
+            "jump_attribute",
+            "jump_height",
+            "is_jump",
+        )
 
     def _window(self, pull_id: int) -> dict:
         end = max(r["pull_date"] for r in self.pulls[pull_id])
@@ -410,16 +549,28 @@ class ByHand:
         return {activity["activity_id"]: activity["activity_name"] for activity in reversed(inside)}
 
     def _jumps(self, scoped: bool, **call) -> list[dict]:
-        listed = [record for r in self._answers("participants", **call) for record in listed_records(r)]
-        ids = {as_text(record.get("id")) for record in listed
-               if not scoped or self._in_scope(as_text(record.get("id")), participant_jersey(record))}
-        theirs = [r for r in self._answers("events", **call) if fold(r["athlete_id"]) and r["athlete_id"] in ids]
+        listed = [
+            record for r in self._answers("participants", **call) for record in listed_records(r)
+        ]
+        ids = {
+            as_text(record.get("id"))
+            for record in listed
+            if not scoped or self._in_scope(as_text(record.get("id")), participant_jersey(record))
+        }
+        theirs = [
+            r
+            for r in self._answers("events", **call)
+            if fold(r["athlete_id"]) and r["athlete_id"] in ids
+        ]
         return [event for event in self._events(theirs) if event.pop("is_jump")]
 
     def jump_detail_export(self) -> list[dict]:
-        return [{**jump, "activity_name": name or None}
-                for pull_id in self.pulls for activity_id, name in self._week(pull_id).items()
-                for jump in self._jumps(False, pull_id=pull_id, activity_id=activity_id)]
+        return [
+            {**jump, "activity_name": name or None}
+            for pull_id in self.pulls
+            for activity_id, name in self._week(pull_id).items()
+            for jump in self._jumps(False, pull_id=pull_id, activity_id=activity_id)
+        ]
 
     def load_index_by_activity(self) -> list[dict]:
         rows = []
@@ -427,9 +578,18 @@ class ByHand:
             for activity_id, name in self._week(pull_id).items():
                 call = {"pull_id": pull_id, "activity_id": activity_id}
                 stats = self._scoped_stats(self._answers("stats", **call))
-                load, jumps = sum((s["total_player_load"] or 0 for s in stats), 0.0), len(self._jumps(True, **call))
-                rows.append({**call, "activity_name": name or "", "sum_player_load": load, "jump_count": jumps,
-                             "load_index_local": load / jumps if jumps else None})
+                load, jumps = sum((s["total_player_load"] or 0 for s in stats), 0.0), len(
+                    self._jumps(True, **call)
+                )
+                rows.append(
+                    {
+                        **call,
+                        "activity_name": name or "",
+                        "sum_player_load": load,
+                        "jump_count": jumps,
+                        "load_index_local": load / jumps if jumps else None,
+                    }
+                )
         return rows
 
     def load_index_runs(self) -> list[dict]:
@@ -437,9 +597,16 @@ class ByHand:
         for row in self.load_index_by_activity():
             load[row["pull_id"]] += row["sum_player_load"]
             jumps[row["pull_id"]] += row["jump_count"]
-        return [{"pull_id": p, **self._window(p), "sum_player_load": load[p], "total_jump_count": jumps[p],
-                 "load_index": load[p] / jumps[p] if jumps[p] else None}
-                for p in {r["pull_id"] for r in self._answers("activities") if r["good"]}]
+        return [
+            {
+                "pull_id": p,
+                **self._window(p),
+                "sum_player_load": load[p],
+                "total_jump_count": jumps[p],
+                "load_index": load[p] / jumps[p] if jumps[p] else None,
+            }
+            for p in {r["pull_id"] for r in self._answers("activities") if r["good"]}
+        ]
 
     stream_load_index = load_index_runs
 
@@ -448,9 +615,15 @@ class ByHand:
         for row in sorted(self.load_index_by_activity(), key=lambda row: row["activity_id"]):
             if uuid := as_uuid(row["activity_id"]):
                 children[row["pull_id"]].setdefault(uuid, {**row, "activity_id": uuid})
-        childless = {"activity_id": "", **dict.fromkeys(("activity_name", "sum_player_load", "jump_count", "load_index_local"))}
-        return [{**run, "run_player_load": run["sum_player_load"], **child} for run in self.load_index_runs()
-                for child in list(children[run["pull_id"]].values()) or [childless]]
+        childless = {
+            "activity_id": "",
+            **dict.fromkeys(("activity_name", "sum_player_load", "jump_count", "load_index_local")),
+        }
+        return [
+            {**run, "run_player_load": run["sum_player_load"], **child}
+            for run in self.load_index_runs()
+            for child in list(children[run["pull_id"]].values()) or [childless]
+        ]
 
     def _chunks_ok(self, resource: str, pull_id: int) -> bool:
         return all(r["status"] == 200 for r in self._answers(resource, pull_id=pull_id))
@@ -458,23 +631,46 @@ class ByHand:
     def strength_records(self, resource: str) -> Iterator[tuple[dict, dict]]:
         seen = set()
         for answer in self._answers(resource):
-            for pos, record in enumerate(line_records(answer) if self._chunks_ok(resource, answer["pull_id"]) else []):
-                reference, athlete = as_text(record.get("reference")), as_integer(record.get("athleteReference"))
-                key = (answer["pull_id"], reference, json.dumps(record, sort_keys=True) if reference is None else "")
+            for pos, record in enumerate(
+                line_records(answer) if self._chunks_ok(resource, answer["pull_id"]) else []
+            ):
+                reference, athlete = as_text(record.get("reference")), as_integer(
+                    record.get("athleteReference")
+                )
+                key = (
+                    answer["pull_id"],
+                    reference,
+                    json.dumps(record, sort_keys=True) if reference is None else "",
+                )
                 if key not in seen and str(athlete) in self._allowed["strength"]:
-                    yield {**origin(answer, pos), "reference": reference, "strength_id": athlete}, record
+                    yield {
+                        **origin(answer, pos), "reference": reference, "strength_id": athlete
+                    }, record
                 seen.add(key)
 
     def strength_sets_export(self) -> list[dict]:
-        return [{**row, "recorded": as_double(record.get("recorded")), "exercise_name": as_text(record.get("exerciseName")),
-                 "rep_count": as_integer(record.get("repCount"), 32)} for row, record in self.strength_records("summaries")]
+        return [
+            {
+                **row,
+                "recorded": as_double(record.get("recorded")),
+                "exercise_name": as_text(record.get("exerciseName")),
+                "rep_count": as_integer(record.get("repCount"), 32),
+            }
+            for row, record in self.strength_records("summaries")
+        ]
 
     def strength_reps_export(self) -> list[dict]:
         rows = []
         for row, record in self.strength_records("reps"):
             speeds = [as_double(member(rep, "meanVelocity")) for rep in as_list(record.get("reps"))]
-            rows.append({**row, "n_reps": len(speeds) if isinstance(record.get("reps"), list) else None,
-                         "first_velocity": (speeds or [None])[0], "last_velocity": (speeds or [None])[-1]})
+            rows.append(
+                {
+                    **row,
+                    "n_reps": len(speeds) if isinstance(record.get("reps"), list) else None,
+                    "first_velocity": (speeds or [None])[0],
+                    "last_velocity": (speeds or [None])[-1],
+                }
+            )
         return rows
 
     def strength_sets_ingest(self) -> list[dict]:
@@ -482,28 +678,47 @@ class ByHand:
         doubles = """recorded modified athlete_weight bar_weight height dip mean_velocity peak_velocity
             mean_power peak_power mean_watts_per_kg peak_watts_per_kg"""
         return [
-            {"pull_id": row["pull_id"], "set_reference": row["reference"], "raw": record,
-             "targets": record.get("targets") if isinstance(record.get("targets"), dict) else None,
-             "rep_count": as_integer(record.get("repCount"), 32),
-             **{name: as_text(record.get(camel(name))) for name in texts.split()},
-             **{name: as_double(record.get(camel(name))) for name in doubles.split()}}
-            for row, record in self.strength_records("summaries") if row["reference"] and record["reference"] != 0
+            {
+                "pull_id": row["pull_id"],
+                "set_reference": row["reference"],
+                "raw": record,
+                "targets": record.get("targets")
+                if isinstance(record.get("targets"), dict)
+                else None,
+                "rep_count": as_integer(record.get("repCount"), 32),
+                **{name: as_text(record.get(camel(name))) for name in texts.split()},
+                **{name: as_double(record.get(camel(name))) for name in doubles.split()},
+            }
+            for row, record in self.strength_records("summaries")
+            if row["reference"] and record["reference"] != 0
         ]
 
     def strength_catalog_scan(self) -> list[dict]:
         entries = defaultdict(list)
         for answer in sorted(self._answers(*CATALOGS), key=lambda r: r["response_id"]):
             for record in line_records(answer):
-                entries[answer["resource"], as_text(record.get("reference"))].append({**answer, "record": record})
-        return [{"resource": resource, "reference": reference, "name": as_text(seen[-1]["record"].get("name")),
-                 "n_pulls": len({r["pull_id"] for r in seen}), "last_seen": max(r["fetched_at"] for r in seen)}
-                for (resource, reference), seen in entries.items() if fold(reference)]
+                entries[answer["resource"], as_text(record.get("reference"))].append(
+                    {**answer, "record": record}
+                )
+        return [
+            {
+                "resource": resource,
+                "reference": reference,
+                "name": as_text(seen[-1]["record"].get("name")),
+                "n_pulls": len({r["pull_id"] for r in seen}),
+                "last_seen": max(r["fetched_at"] for r in seen),
+            }
+            for (resource, reference), seen in entries.items()
+            if fold(reference)
+        ]
 
     def _tenants(self, pull_id: int) -> set[str]:
         ids = set()
         for answer in self._answers("tenants", pull_id=pull_id):
             body = answer["content"]
-            lists = map(as_list, (body, *(member(body, key) for key in ("tenants", "items", "data"))))
+            lists = map(
+                as_list, (body, *(member(body, key) for key in ("tenants", "items", "data")))
+            )
             ids |= {as_text(tenant.get("id")) for tenant in objects(next(filter(None, lists), []))}
         return ids - {None}
 
@@ -522,14 +737,26 @@ class ByHand:
         for dataset, found in records.items():
             for key in {key for record in found for key in record}:
                 n = Counter(type(record[key]) for record in found if key in record)
-                rows.append({"dataset": dataset, "field": key, "n_rows": n.total(), "n_null": n[type(None)],
-                             "n_number": n[int] + n[float], "n_string": n[str], "n_boolean": n[bool],
-                             "n_nested": n[dict] + n[list], "share": n.total() / len(found)})
+                rows.append(
+                    {
+                        "dataset": dataset,
+                        "field": key,
+                        "n_rows": n.total(),
+                        "n_null": n[type(None)],
+                        "n_number": n[int] + n[float],
+                        "n_string": n[str],
+                        "n_boolean": n[bool],
+                        "n_nested": n[dict] + n[list],
+                        "share": n.total() / len(found),
+                    }
+                )
         return rows
 
     def profiles_flatten(self) -> list[dict]:
         seen = [sighting for answer in self._answers("profiles") for sighting in sightings(answer)]
-        return only(seen, "pull_id", "response_id", "pos", "tenant_id", "shape", "profile_id", "group_id")
+        return only(
+            seen, "pull_id", "response_id", "pos", "tenant_id", "shape", "profile_id", "group_id"
+        )
 
     def _tenant_answers(self) -> Iterator[tuple[dict, list[dict]]]:
         for pull_id in self.pulls:
@@ -538,9 +765,16 @@ class ByHand:
                 yield tenant, [r for r in self._answers("profiles", **tenant) if r["good"]]
 
     def profile_snapshot_export(self) -> list[dict]:
-        return [{**tenant, "failed": not good,
-                 "n_profiles": len({s["profile_id"] for r in good for s in sightings(r)}) if good else None}
-                for tenant, good in self._tenant_answers()]
+        return [
+            {
+                **tenant,
+                "failed": not good,
+                "n_profiles": len({s["profile_id"] for r in good for s in sightings(r)})
+                if good
+                else None,
+            }
+            for tenant, good in self._tenant_answers()
+        ]
 
     def profiles_ingest(self) -> list[dict]:
         rows = []
@@ -549,7 +783,10 @@ class ByHand:
             for sighting in (s for answer in good for s in sightings(answer)):
                 if sighting["profile_id"].strip().lower() in self._allowed["profile"]:
                     by_id[sighting["profile_id"]].append(sighting)
-            rows += [{**tenant, "profile_id": key, **self._merged_profile(seen)} for key, seen in by_id.items()]
+            rows += [
+                {**tenant, "profile_id": key, **self._merged_profile(seen)}
+                for key, seen in by_id.items()
+            ]
         return rows
 
     @staticmethod
@@ -560,10 +797,24 @@ class ByHand:
 
         stated = (s["group_id"] or joined(s["record"].get("group_id")) or "" for s in seen)
         groups = [[part.strip() for part in text.split(",") if part.strip()] for text in stated]
-        texts = ("sync_id", "given_name", "family_name", "external_id", "email", "being_merged_with_profile_id")
-        return {**{name: as_text(field(name)) for name in texts}, "date_of_birth": as_time(field("date_of_birth")),
-                "being_merged_with_expiry_utc": as_time(field("being_merged_with_profile_expiry_date_utc")),
-                "group_id": ",".join(Counter(sum(groups, []))) if any(groups[1:]) else seen[0]["group_id"]}
+        texts = (
+            "sync_id",
+            "given_name",
+            "family_name",
+            "external_id",
+            "email",
+            "being_merged_with_profile_id",
+        )
+        return {
+            **{name: as_text(field(name)) for name in texts},
+            "date_of_birth": as_time(field("date_of_birth")),
+            "being_merged_with_expiry_utc": as_time(
+                field("being_merged_with_profile_expiry_date_utc")
+            ),
+            "group_id": ",".join(Counter(sum(groups, [])))
+            if any(groups[1:])
+            else seen[0]["group_id"],
+        }
 
     def _synced_users(self) -> list[dict]:
         """Per pull and allowed user: the keyed chain records, and what went wrong."""
@@ -573,9 +824,13 @@ class ByHand:
             chain, body = (r["pull_id"], r["user_id"], r["resource"]), r["content"]
             if r["user_id"] not in allowed or chain in ended:
                 continue
-            user = users.setdefault(chain[:2], {"pull_id": chain[0], "user_id": chain[1], "failed": False, "rows": []})
+            user = users.setdefault(
+                chain[:2], {"pull_id": chain[0], "user_id": chain[1], "failed": False, "rows": []}
+            )
             user["failed"] |= not r["good"]
-            token = member(body, "nextToken") if member(body, "next_token") is None else body["next_token"]
+            token = member(body, "nextToken") if member(body, "next_token") is None else body[
+                "next_token"
+            ]
             if not token or not isinstance(member(body, "records"), list):
                 ended.add(chain)
             for pos, record in enumerate(objects(member(body, "records"))):
@@ -586,46 +841,91 @@ class ByHand:
                     key = as_integer(record.get("id" if r["resource"] == "cycle" else "cycle_id"))
                     record_id = str(key)
                 if key is not None:
-                    user["rows"].append({**origin(r, pos), "resource": r["resource"], "user_id": r["user_id"],
-                                         "record_id": record_id, "start_at": as_time(record.get("start")),
-                                         "score_state": as_text(record.get("score_state"))})
-        return [{**u, "stored": not u["failed"] and all(row["record_id"] for row in u["rows"])} for u in users.values()]
+                    user["rows"].append(
+                        {
+                            **origin(r, pos),
+                            "resource": r["resource"],
+                            "user_id": r["user_id"],
+                            "record_id": record_id,
+                            "start_at": as_time(record.get("start")),
+                            "score_state": as_text(record.get("score_state")),
+                        }
+                    )
+        return [
+            {**u, "stored": not u["failed"] and all(row["record_id"] for row in u["rows"])}
+            for u in users.values()
+        ]
 
     @staticmethod
     def _counts(rows: list[dict]) -> dict[str, int]:
-        return {f"n_{resource}": sum(row["resource"] == resource for row in rows) for resource in PAGED}
+        return {
+            f"n_{resource}": sum(row["resource"] == resource for row in rows) for resource in PAGED
+        }
 
     def wearable_ingest(self) -> list[dict]:
         return [row for user in self._synced_users() if user["stored"] for row in user["rows"]]
 
     def wearable_dry_run(self) -> list[dict]:
-        return [{"pull_id": u["pull_id"], "user_id": u["user_id"], "failed": u["failed"],
-                 **{name: None if u["failed"] else n for name, n in self._counts(u["rows"]).items()}}
-                for u in self._synced_users()]
+        return [
+            {
+                "pull_id": u["pull_id"],
+                "user_id": u["user_id"],
+                "failed": u["failed"],
+                **{name: None if u["failed"] else n for name, n in self._counts(u["rows"]).items()},
+            }
+            for u in self._synced_users()
+        ]
 
     def wearable_run_audit(self) -> list[dict]:
         by_pull, runs = defaultdict(list), []
         for user in self._synced_users():
             by_pull[user["pull_id"]].append(user)
         for pull_id, users in by_pull.items():
-            end, stored = min(r["fetched_at"] for r in self.pulls[pull_id]), [u for u in users if u["stored"]]
-            runs.append({"pull_id": pull_id, "lookback_days": 14, "window_start": end - timedelta(days=14),
-                         "window_end": end, "ok": stored == users, "n_users": len(users),
-                         "n_failed": len(users) - len(stored), **self._counts([r for u in stored for r in u["rows"]])})
+            end, stored = min(r["fetched_at"] for r in self.pulls[pull_id]), [
+                u for u in users if u["stored"]
+            ]
+            runs.append(
+                {
+                    "pull_id": pull_id,
+                    "lookback_days": 14,
+                    "window_start": end - timedelta(days=14),
+                    "window_end": end,
+                    "ok": stored == users,
+                    "n_users": len(users),
+                    "n_failed": len(users) - len(stored),
+                    **self._counts([r for u in stored for r in u["rows"]]),
+                }
+            )
         return runs
 
     def nightly_refresh(self) -> list[dict]:
         steps = {
             "tracking": (self.tracking_stats_ingest(), set(self.pulls)),
-            "strength": (self.strength_sets_ingest(), {p for p in self.pulls if self._chunks_ok("summaries", p)}),
+            "strength": (
+                self.strength_sets_ingest(),
+                {p for p in self.pulls if self._chunks_ok("summaries", p)},
+            ),
             "profiles": (self.profiles_ingest(), {p for p in self.pulls if self._tenants(p)}),
-            "wearable": (self.wearable_ingest(), {run["pull_id"] for run in self.wearable_run_audit() if run["ok"]}),
-            "load_index": ([row for row in self.load_index_upload() if row["activity_id"]],
-                           {run["pull_id"] for run in self.load_index_runs()}),
+            "wearable": (
+                self.wearable_ingest(),
+                {run["pull_id"] for run in self.wearable_run_audit() if run["ok"]},
+            ),
+            "load_index": (
+                [row for row in self.load_index_upload() if row["activity_id"]],
+                {run["pull_id"] for run in self.load_index_runs()},
+            ),
         }
-        return [{"pull_id": p, "step": step, "ok": p in ok, "rows_written": sum(row["pull_id"] == p for row in rows),
-                 "pull_ok": all(p in passed for _, passed in steps.values())}
-                for step, (rows, ok) in steps.items() for p in self.pulls]
+        return [
+            {
+                "pull_id": p,
+                "step": step,
+                "ok": p in ok,
+                "rows_written": sum(row["pull_id"] == p for row in rows),
+                "pull_ok": all(p in passed for _, passed in steps.values()),
+            }
+            for step, (rows, ok) in steps.items()
+            for p in self.pulls
+        ]
 
     def _first_blocks(self) -> Iterator[tuple[dict, dict, dict | None]]:
         for r in self._answers("sensor"):
@@ -635,18 +935,33 @@ class ByHand:
 
     def sensor_samples_ingest(self) -> list[dict]:
         return [
-            {"pull_id": r["pull_id"], **stream, "sample_no": n, "ts": as_integer(sample.get("ts")),
-             "cs": as_integer(sample.get("cs"), 32), "lon": as_double(sample.get("long")),
-             **{name: as_double(sample.get(name)) for name in "lat o v a hr pl mp sl x y".split()}}
+            {
+                "pull_id": r["pull_id"],
+                **stream,
+                "sample_no": n,
+                "ts": as_integer(sample.get("ts")),
+                "cs": as_integer(sample.get("cs"), 32),
+                "lon": as_double(sample.get("long")),
+                **{
+                    name: as_double(sample.get(name))
+                    for name in "lat o v a hr pl mp sl x y".split()
+                },
+            }
             for r, stream, block in self._first_blocks()
-            for n, sample in enumerate(as_list(member(block, "data"))) if isinstance(sample, dict)
+            for n, sample in enumerate(as_list(member(block, "data")))
+            if isinstance(sample, dict)
         ]
 
     def sensor_stream_profile(self) -> list[dict]:
         rows = []
         for r, stream, block in self._first_blocks():
             data, ok = as_list(member(block, "data")), block is not None
-            rows.append({**stream, "outcome": "ok" if ok else "empty" if r["good"] else "failed",
-                         "n_samples": len(data) if ok else None,
-                         "sample_columns": ",".join(sorted(*objects(data[:1]) or [[]])) if ok else None})
+            rows.append(
+                {
+                    **stream,
+                    "outcome": "ok" if ok else "empty" if r["good"] else "failed",
+                    "n_samples": len(data) if ok else None,
+                    "sample_columns": ",".join(sorted(*objects(data[:1]) or [[]])) if ok else None,
+                }
+            )
         return rows

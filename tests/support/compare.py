@@ -62,6 +62,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert set(got) == set(wanted)
-        wrong = {name: (got[name], wanted[name]) for name in got if not _equal(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _equal(got[name], wanted[name])
+        }
         assert not wrong, f"got and wanted {wrong} in {got} ({len(actual)} rows for {len(expected)})"
     assert len(actual) == len(expected)

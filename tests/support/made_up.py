@@ -35,7 +35,12 @@ SEASON_START = datetime(2023, 12, 20, tzinfo=UTC)
 PULL_DATE = date(2024, 1, 30)
 PULL_TIME = datetime(2024, 1, 30, 2, tzinfo=UTC)
 HEADER = [
-    "Last Name", "First Name", "Strength API ID", "Profile ID", "Tracking Athlete", "Tracking Jersey",
+    "Last Name",
+    "First Name",
+    "Strength API ID",
+    "Profile ID",
+    "Tracking Athlete",
+    "Tracking Jersey",
 ]
 
 ODD_VALUES = [
@@ -67,7 +72,11 @@ def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
 
 def sheet(rows: Sequence[Sequence], sheet_id: int = 1) -> list[dict]:
     return [
-        {"sheet_id": sheet_id, "row_no": n, "cells": [c if c is None else json.dumps(c) for c in row]}
+        {
+            "sheet_id": sheet_id,
+            "row_no": n,
+            "cells": [c if c is None else json.dumps(c) for c in row],
+        }
         for n, row in enumerate(rows)
     ]
 
@@ -94,7 +103,9 @@ def one_athlete_club(folder: Path, responses: Sequence[Mapping], **rows: Sequenc
     """Tables with only :data:`SAM` on the sheet, who has the wearable accounts u1 and u2."""
     link = {"state_label": "1", "has_refresh_token": True, "needs_reconnect": False}
     links = [{**link, "user_id": user, "link_id": user} for user in ("u1", "u2")]
-    usual = {"api_responses": responses, "roster_sheet": sheet([HEADER, SAM]), "account_links": links}
+    usual = {
+        "api_responses": responses, "roster_sheet": sheet([HEADER, SAM]), "account_links": links
+    }
     return write_tables(folder, **{**usual, **rows})
 
 
@@ -102,17 +113,31 @@ def clean_pull(landing: Landing, pull_id: int = 1, load: float = 100.0) -> Landi
     """Add a pull in which every source delivers one row for :data:`SAM`, and one for a guest."""
     session = {"pull_id": pull_id, "activity_id": SESSION}
     sam, guest = uuid_of(2, 1), uuid_of(2, 2)
-    stats = [{"athlete_id": sam, "athlete_jersey": "a1", "total_player_load": load},
-             {"athlete_id": guest, "athlete_jersey": "G", "total_player_load": 50}]
-    sets = [{"reference": "s1", "athleteReference": 1, "barWeight": load}, {"reference": "s2", "athleteReference": 2}]
+    stats = [
+        {"athlete_id": sam, "athlete_jersey": "a1", "total_player_load": load},
+        {"athlete_id": guest, "athlete_jersey": "G", "total_player_load": 50},
+    ]
+    sets = [
+        {"reference": "s1", "athleteReference": 1, "barWeight": load},
+        {"reference": "s2", "athleteReference": 2},
+    ]
     return (
-        landing.add("activities", [{"id": SESSION, "name": "Match", "start_time": PULL_TIME.timestamp()}], pull_id=pull_id)
+        landing.add(
+            "activities",
+            [{"id": SESSION, "name": "Match", "start_time": PULL_TIME.timestamp()}],
+            pull_id=pull_id,
+        )
         .add("stats", stats, **session)
         .add("participants", [{"id": sam, "jersey": "A1"}], **session)
         .add("events", [{"jump_attribute": 1}] * 4, athlete_id=sam, **session)
         .add("summaries", sets, pull_id=pull_id)
         .add("tenants", [{"id": "t1"}], pull_id=pull_id)
-        .add("profiles", [{"profileId": uuid_of(3, n)} for n in (1, 2)], tenant_id="t1", pull_id=pull_id)
+        .add(
+            "profiles",
+            [{"profileId": uuid_of(3, n)} for n in (1, 2)],
+            tenant_id="t1",
+            pull_id=pull_id,
+        )
         .add("cycle", {"records": [{"id": 7}]}, user_id="u1", pull_id=pull_id)
     )
 
@@ -136,7 +161,9 @@ class DirtyClub:
 
     def spelled(self, kind: int, numbers: int = 8) -> str:
         text = uuid_of(kind, self.random.randrange(numbers))
-        others = [text.upper(), f" {text} ", f"{{{text}}}", f"urn:uuid:{text}", text.replace("-", "")]
+        others = [
+            text.upper(), f" {text} ", f"{{{text}}}", f"urn:uuid:{text}", text.replace("-", "")
+        ]
         return self.mostly(text, [*others, "", " ", "legacy-1"], 0.2)
 
     def moment(self, days: int = 40, minutes: int = 180) -> datetime:
@@ -151,11 +178,17 @@ class DirtyClub:
         ])
 
     def spoiled(self, record: dict, share: float = 0.06) -> dict:
-        kept = {k: self.mostly(v, ODD_VALUES, share) for k, v in record.items() if not self.chance(share / 2)}
+        kept = {
+            k: self.mostly(v, ODD_VALUES, share)
+            for k, v in record.items()
+            if not self.chance(share / 2)
+        }
         return dict(self.random.sample(sorted(kept.items()), len(kept)))
 
     def dumped(self, value: object, share: float = 0.04) -> str:
-        text = json.dumps(value, ensure_ascii=self.chance(0.5), separators=self.pick([None, (",", ":")]))
+        text = json.dumps(
+            value, ensure_ascii=self.chance(0.5), separators=self.pick([None, (",", ":")])
+        )
         broken = [text[:-1], text[: len(text) // 2], f"{text} junk", f"{text}]", "", "17", "null"]
         return self.mostly(text, [*broken, f" {text} "], share)
 
@@ -174,7 +207,9 @@ class DirtyClub:
 
     def athlete_reference(self) -> str | None:
         n = self.random.randrange(8)
-        return self.mostly(str(n), [f" 00{n} ", f"+{n}", f"{n}a", f"{n}\t", "", None, "9" * 20], 0.25)
+        return self.mostly(
+            str(n), [f" 00{n} ", f"+{n}", f"{n}a", f"{n}\t", "", None, "9" * 20], 0.25
+        )
 
     def roster_sheet(self) -> list[dict]:
         def entry(n: int) -> list:
@@ -183,7 +218,9 @@ class DirtyClub:
                 self.pick([n, n + 0.7, f" {n} "]), f"see {self.spelled(3)} (new)", self.spelled(2),
                 self.pick([*JERSEYS[:9], 7, " N/A ", "NA", "tbd"]),
             ]
-            return [self.mostly(cell, ODD_VALUES, 0.08) for cell in cells][: self.pick([6, 6, 6, 4, 0])]
+            return [self.mostly(cell, ODD_VALUES, 0.08) for cell in cells][
+                : self.pick([6, 6, 6, 4, 0])
+            ]
 
         return [
             *sheet([HEADER, *map(entry, range(7)), HEADER, *map(entry, range(3))], 1),
@@ -195,30 +232,47 @@ class DirtyClub:
 
     def roster(self) -> list[dict]:
         return [
-            {"strength_id": n, "profile_id": self.mostly(self.spelled(3)), "display_label": f"Athlete {n}",
-             "jersey": self.mostly(self.pick(JERSEYS), share=0.3), "updated_at": SEASON_START}
+            {
+                "strength_id": n,
+                "profile_id": self.mostly(self.spelled(3)),
+                "display_label": f"Athlete {n}",
+                "jersey": self.mostly(self.pick(JERSEYS), share=0.3),
+                "updated_at": SEASON_START,
+            }
             for n in (0, 1, 2, 3, 5, 7, 9, 40, 41)
         ]
 
     def athlete_identity(self) -> list[dict]:
         return [
-            {"internal_key": f"K{n}", "identity_id": uuid_of(9, n), "display_name": self.mostly(f"Name {n}"),
-             "tracking_id": self.mostly(self.spelled(2, 12), share=0.3),
-             "strength_id": self.mostly(self.random.randrange(12), share=0.3),
-             "profile_id": self.mostly(self.spelled(3, 20), share=0.5),
-             "wearable_user_id": self.mostly(f"u{n % 7}", [None, "", " ", f" U{n % 7}"], 0.5),
-             "management_id": self.mostly(None, ["m1", "M1 ", "1"]),
-             "created_at": SEASON_START, "updated_at": SEASON_START}
+            {
+                "internal_key": f"K{n}",
+                "identity_id": uuid_of(9, n),
+                "display_name": self.mostly(f"Name {n}"),
+                "tracking_id": self.mostly(self.spelled(2, 12), share=0.3),
+                "strength_id": self.mostly(self.random.randrange(12), share=0.3),
+                "profile_id": self.mostly(self.spelled(3, 20), share=0.5),
+                "wearable_user_id": self.mostly(f"u{n % 7}", [None, "", " ", f" U{n % 7}"], 0.5),
+                "management_id": self.mostly(None, ["m1", "M1 ", "1"]),
+                "created_at": SEASON_START,
+                "updated_at": SEASON_START,
+            }
             for n in range(14)
         ]
 
     def account_links(self) -> list[dict]:
         due = datetime(2024, 1, 29, 3, 5, tzinfo=UTC)
         return [
-            {"user_id": f"u{n}", "link_id": uuid_of(8, n), "state_label": self.athlete_reference(),
-             "has_refresh_token": self.chance(0.9), "needs_reconnect": self.chance(0.1), "scope": "read",
-             "expires_at": self.mostly(due + timedelta(microseconds=self.pick([-1, 0, 1]))),
-             "created_at": SEASON_START, "updated_at": SEASON_START}
+            {
+                "user_id": f"u{n}",
+                "link_id": uuid_of(8, n),
+                "state_label": self.athlete_reference(),
+                "has_refresh_token": self.chance(0.9),
+                "needs_reconnect": self.chance(0.1),
+                "scope": "read",
+                "expires_at": self.mostly(due + timedelta(microseconds=self.pick([-1, 0, 1]))),
+                "created_at": SEASON_START,
+                "updated_at": SEASON_START,
+            }
             for n in range(10)
         ]
 
@@ -232,76 +286,124 @@ class DirtyClub:
             "participating_athlete_id": self.pick([athlete, 0, " 0", None]),
             "source_activity_id": self.pick([self.spelled(1), None]),
             "athlete_jersey": self.pick(JERSEYS), "team_name": self.pick(["Sand", None]),
-            "position_name": self.pick(["Setter", None]), "activity_name": self.pick(["Match", "Drills"]),
-            "date": self.mostly(day, [f" {day} ", "02/01/2024", "2024-02-30", "0000-01-01", "2024"], 0.3),
-            "start_time": start.timestamp(), "end_time": start.timestamp() + 3600 * self.pick([0, 3, 6, 30, 75]),
+            "position_name": self.pick(["Setter", None]),
+            "activity_name": self.pick(["Match", "Drills"]),
+            "date": self.mostly(
+                day, [f" {day} ", "02/01/2024", "2024-02-30", "0000-01-01", "2024"], 0.3
+            ),
+            "start_time": start.timestamp(),
+            "end_time": start.timestamp() + 3600 * self.pick([0, 3, 6, 30, 75]),
             "total_player_load": self.pick([5, "5", round(self.random.uniform(0, 400), 2)]),
-            "total_distance": self.random.randrange(4000), "field_time": self.random.randrange(600, 6000),
+            "total_distance": self.random.randrange(4000),
+            "field_time": self.random.randrange(600, 6000),
             "is_injected": self.pick([False, " Yes", "off", 1, 0.0, "1.0", "maybe"]),
         })
 
     def stats_raw(self) -> list[dict]:
         def row() -> dict:
             athlete = self.mostly(self.spelled(2), share=0.25)
-            return {**self.loaded(), "activity_id": uuid_of(1, self.mostly(self.random.randrange(60), [0], 0.3)),
-                    "athlete_id": athlete, "athlete_key": athlete or "none", "synced_at": self.moment(3, 1440),
-                    "stats_payload": self.dumped(self.stats_record())}
+            return {
+                **self.loaded(),
+                "activity_id": uuid_of(1, self.mostly(self.random.randrange(60), [0], 0.3)),
+                "athlete_id": athlete,
+                "athlete_key": athlete or "none",
+                "synced_at": self.moment(3, 1440),
+                "stats_payload": self.dumped(self.stats_record()),
+            }
 
         return [row() for _ in range(900)]
 
     def strength_sets(self) -> list[dict]:
         def row() -> dict:
             at, weight = self.moment(minutes=120).timestamp(), self.random.randrange(4, 12) * 10.0
-            return {**self.loaded(), "set_reference": str(self.random.randrange(400)),
-                    "recorded": self.mostly(self.pick([at, at * 1000 + 1]), [*ODD_DOUBLES, 9e11, 1e19]),
-                    "modified": self.mostly(at + 86400 * self.random.randrange(9), [*ODD_DOUBLES, at * 1000]),
-                    "athlete_reference": self.athlete_reference(), "rep_count": self.mostly(5),
-                    "exercise_name": self.mostly(self.pick(["Squat", " squat", "Développé"]), [None, "", "\t"]),
-                    "bar_weight": self.mostly(weight, ODD_DOUBLES), "targets": self.mostly('{"a":1}', [None, ""]),
-                    "mean_velocity": self.mostly(round(1.6 - weight / 100 + self.random.random() / 5, 2), ODD_DOUBLES),
-                    "peak_velocity": self.mostly(self.random.random(), ODD_DOUBLES), "mean_power": self.mostly(300.0),
-                    "raw": self.mostly(None, [self.dumped(self.set_record())])}
+            return {
+                **self.loaded(),
+                "set_reference": str(self.random.randrange(400)),
+                "recorded": self.mostly(self.pick([at, at * 1000 + 1]), [*ODD_DOUBLES, 9e11, 1e19]),
+                "modified": self.mostly(
+                    at + 86400 * self.random.randrange(9), [*ODD_DOUBLES, at * 1000]
+                ),
+                "athlete_reference": self.athlete_reference(),
+                "rep_count": self.mostly(5),
+                "exercise_name": self.mostly(
+                    self.pick(["Squat", " squat", "Développé"]), [None, "", "\t"]
+                ),
+                "bar_weight": self.mostly(weight, ODD_DOUBLES),
+                "targets": self.mostly('{"a":1}', [None, ""]),
+                "mean_velocity": self.mostly(
+                    round(1.6 - weight / 100 + self.random.random() / 5, 2), ODD_DOUBLES
+                ),
+                "peak_velocity": self.mostly(self.random.random(), ODD_DOUBLES),
+                "mean_power": self.mostly(300.0),
+                "raw": self.mostly(None, [self.dumped(self.set_record())]),
+            }
 
         return [row() for _ in range(700)]
 
     def profiles_raw(self) -> list[dict]:
         return [
-            {**self.loaded(), "tenant_id": self.pick(["t1", "t2"]), "profile_id": self.spelled(3, 30),
-             "given_name": self.mostly("Sam"), "family_name": self.mostly("Ash", ["ash"]), "email": None,
-             "date_of_birth": self.mostly(SEASON_START), "raw": self.dumped(self.profile()),
-             "group_id": self.mostly("g1", [None, "", "g2, g1,g2", " ,G1 "], 0.3),
-             "being_merged_with_profile_id": self.mostly(self.spelled(3, 33), share=0.2)}
+            {
+                **self.loaded(),
+                "tenant_id": self.pick(["t1", "t2"]),
+                "profile_id": self.spelled(3, 30),
+                "given_name": self.mostly("Sam"),
+                "family_name": self.mostly("Ash", ["ash"]),
+                "email": None,
+                "date_of_birth": self.mostly(SEASON_START),
+                "raw": self.dumped(self.profile()),
+                "group_id": self.mostly("g1", [None, "", "g2, g1,g2", " ,G1 "], 0.3),
+                "being_merged_with_profile_id": self.mostly(self.spelled(3, 33), share=0.2),
+            }
             for _ in range(300)
         ]
 
     def wearable_record(self) -> dict:
         start = self.moment()
-        score = {"strain": self.random.randrange(20), "recovery_score": self.random.randrange(100),
-                 "resting_heart_rate": 50, "hrv": 61.5}
+        score = {
+            "strain": self.random.randrange(20),
+            "recovery_score": self.random.randrange(100),
+            "resting_heart_rate": 50,
+            "hrv": 61.5,
+        }
         return self.spoiled({
-            "start": self.iso(start), "end": self.iso(start + timedelta(hours=self.pick([0, 3, 6, 9, 27]))),
-            "created_at": self.pick([self.iso(start), start.date().isoformat()]), "nap": self.chance(0.1),
-            "score_state": "SCORED", "score": self.mostly(self.spoiled(score), [None, json.dumps(score)]),
+            "start": self.iso(start),
+            "end": self.iso(start + timedelta(hours=self.pick([0, 3, 6, 9, 27]))),
+            "created_at": self.pick([self.iso(start), start.date().isoformat()]),
+            "nap": self.chance(0.1),
+            "score_state": "SCORED",
+            "score": self.mostly(self.spoiled(score), [None, json.dumps(score)]),
         })
 
     def wearable_raw(self) -> list[dict]:
         rows = [
-            {"resource": self.pick(["sleep", "sleep", "workout", "cycle", "recovery"]),
-             "user_id": self.mostly(f"u{self.random.randrange(8)}", ["U1", " "], 0.05),
-             "record_id": str(self.random.randrange(60)), "payload": self.dumped(self.wearable_record())}
+            {
+                "resource": self.pick(["sleep", "sleep", "workout", "cycle", "recovery"]),
+                "user_id": self.mostly(f"u{self.random.randrange(8)}", ["U1", " "], 0.05),
+                "record_id": str(self.random.randrange(60)),
+                "payload": self.dumped(self.wearable_record()),
+            }
             for _ in range(1200)
         ]
         return [{**row, **self.loaded()} for row in self.with_copies(rows)]
 
     def jump_events(self) -> list[dict]:
         def row(at: datetime, streams: int) -> dict:
-            return {"activity_id": uuid_of(1, self.random.randrange(2)), "athlete_id": self.spelled(2, streams),
-                    "event_time": self.mostly(at, share=0.03), "jump_attribute": self.mostly(1.0, ODD_DOUBLES),
-                    "jump_height": self.mostly(self.random.randrange(30, 60) / 100, ODD_DOUBLES),
-                    "synced_at": self.moment(2, 1440)}
-
-        near_samples = [SEASON_START + timedelta(seconds=self.random.randrange(11_900, 12_200) / 20) for _ in range(80)]
-        in_bouts = [SEASON_START + timedelta(seconds=10 * self.random.randrange(120)) for _ in range(200)]
+            return {
+                "activity_id": uuid_of(1, self.random.randrange(2)),
+                "athlete_id": self.spelled(2, streams),
+                "event_time": self.mostly(at, share=0.03),
+                "jump_attribute": self.mostly(1.0, ODD_DOUBLES),
+                "jump_height": self.mostly(self.random.randrange(30, 60) / 100, ODD_DOUBLES),
+                "synced_at": self.moment(2, 1440),
+            }
+
+        near_samples = [
+            SEASON_START + timedelta(seconds=self.random.randrange(11_900, 12_200) / 20)
+            for _ in range(80)
+        ]
+        in_bouts = [
+            SEASON_START + timedelta(seconds=10 * self.random.randrange(120)) for _ in range(200)
+        ]
         season = [row(self.moment(), 8) for _ in range(600)]
         return self.with_copies(season + [row(at, 2) for at in near_samples + in_bouts])
 
@@ -310,58 +412,119 @@ class DirtyClub:
         for activity, athlete in ((0, 0), (0, 1), (1, 0), (1, 1), (2, 2)):
             tick, speed, counter = int(SEASON_START.timestamp()) * 100 + 59_000, 3.0, 0.0
             for _ in range(500):
-                tick += self.mostly(10, [0, 0, 20, 30, 100, 110], 0.1) + self.mostly(0, [5_900, 57_000], 0.006)
+                tick += self.mostly(10, [0, 0, 20, 30, 100, 110], 0.1) + self.mostly(
+                    0, [5_900, 57_000], 0.006
+                )
                 speed = self.mostly(speed, [0.0, 1.5, 3.0, 4.25, 6.0], 0.06)
                 counter = self.mostly(counter + speed / 10, [0.0], 0.02)
-                readings = {"v": speed, "o": counter, "pl": counter / 7, "a": self.random.uniform(-5, 5),
-                            "hr": float(self.random.randrange(100, 210, 10)), "x": 1.0, "y": self.random.random()}
+                readings = {
+                    "v": speed,
+                    "o": counter,
+                    "pl": counter / 7,
+                    "a": self.random.uniform(-5, 5),
+                    "hr": float(self.random.randrange(100, 210, 10)),
+                    "x": 1.0,
+                    "y": self.random.random(),
+                }
                 back = self.mostly(0, [1], 0.02)
-                rows.append({"activity_id": uuid_of(1, activity), "athlete_id": uuid_of(2, athlete),
-                             "ts": self.mostly(tick // 100 - back, [None, 2**62], 0.01),
-                             "cs": self.mostly(tick % 100 + 100 * back, share=0.01),
-                             "stream_type": self.mostly("gps", [None, "lps"]), "synced_at": self.moment(2, 1440),
-                             **{name: self.mostly(value, ODD_DOUBLES, 0.02) for name, value in readings.items()}})
+                rows.append(
+                    {
+                        "activity_id": uuid_of(1, activity),
+                        "athlete_id": uuid_of(2, athlete),
+                        "ts": self.mostly(tick // 100 - back, [None, 2**62], 0.01),
+                        "cs": self.mostly(tick % 100 + 100 * back, share=0.01),
+                        "stream_type": self.mostly("gps", [None, "lps"]),
+                        "synced_at": self.moment(2, 1440),
+                        **{
+                            name: self.mostly(value, ODD_DOUBLES, 0.02)
+                            for name, value in readings.items()
+                        },
+                    }
+                )
         return self.with_copies(rows)
 
     def wellness_daily(self) -> list[dict]:
         metrics = ["soreness", "soreness", " Soreness", "mental_wellbeing", "physical_wellbeing"]
-        return self.with_copies([
-            {"internal_key": self.mostly(f"K{self.random.randrange(12)}", [None, "k1", "nobody"], 0.05),
-             "survey_date": self.mostly(self.moment().date(), share=0.02), "source": "app",
-             "metric": self.mostly(self.pick(metrics), [None, "mood"], 0.05),
-             "score": self.mostly(self.random.randint(1, 10), [None, 0, 11]),
-             "submitted_at": self.mostly(self.moment(3, 1440))}
-            for _ in range(1500)
-        ])
+        return self.with_copies(
+            [
+                {
+                    "internal_key": self.mostly(
+                        f"K{self.random.randrange(12)}", [None, "k1", "nobody"], 0.05
+                    ),
+                    "survey_date": self.mostly(self.moment().date(), share=0.02),
+                    "source": "app",
+                    "metric": self.mostly(self.pick(metrics), [None, "mood"], 0.05),
+                    "score": self.mostly(self.random.randint(1, 10), [None, 0, 11]),
+                    "submitted_at": self.mostly(self.moment(3, 1440)),
+                }
+                for _ in range(1500)
+            ]
+        )
 
     def set_record(self) -> dict:
-        reps = self.with_strays([self.spoiled({"meanVelocity": 0.5 + n / 8}) for n in range(self.random.randrange(3))])
+        reps = self.with_strays(
+            [self.spoiled({"meanVelocity": 0.5 + n / 8}) for n in range(self.random.randrange(3))]
+        )
         if self.chance(0.15):
-            return self.spoiled({"reference": None, "athleteReference": 1, "recorded": 1706222177.0}, 0)
+            return self.spoiled(
+                {"reference": None, "athleteReference": 1, "recorded": 1706222177.0}, 0
+            )
         return self.spoiled({
             "reference": self.pick([self.random.randrange(25), str(self.random.randrange(25))]),
             "athleteReference": self.pick([self.athlete_reference(), self.random.randrange(8)]),
-            "recorded": 1706222177.0, "exerciseName": " Squat", "repCount": self.pick([5, 3.7, "3.7", "4", 2**31]),
-            "barWeight": 62.5, "dip": True, "targets": self.pick([{"meanVelocity": 0.6}, [], None]), "reps": reps,
+            "recorded": 1706222177.0,
+            "exerciseName": " Squat",
+            "repCount": self.pick([5, 3.7, "3.7", "4", 2**31]),
+            "barWeight": 62.5,
+            "dip": True,
+            "targets": self.pick([{"meanVelocity": 0.6}, [], None]),
+            "reps": reps,
         })
 
     def profile(self) -> dict:
         group = self.pick([None, None, "g1", "g2, g1", "", [], ["g3", "g1"], 5])
-        born = self.pick(["2001-02-03", "2001-02-03T04:05Z", "2001-02-03 04:05:06.5+0530", "2001-13-01", "2001", ""])
+        born = self.pick(
+            [
+                "2001-02-03",
+                "2001-02-03T04:05Z",
+                "2001-02-03 04:05:06.5+0530",
+                "2001-13-01",
+                "2001",
+                "",
+            ]
+        )
         if self.chance(0.25):
-            return {"profile_id": self.spelled(3), "profileId": self.pick([None, ""]), "givenName": "",
-                    "given_name": "Sam", "group_id": group, "date_of_birth": born}
-        details = {"givenName": "Ré", "email": self.pick(["a@club.invalid", ""]), "dateOfBirth": born,
-                   "syncId": 12, "beingMergedWithProfileExpiryDateUtc": born}
-        return {"profileId": self.mostly(self.spelled(3)), "groupId": group, **self.spoiled(details)}
+            return {
+                "profile_id": self.spelled(3),
+                "profileId": self.pick([None, ""]),
+                "givenName": "",
+                "given_name": "Sam",
+                "group_id": group,
+                "date_of_birth": born,
+            }
+        details = {
+            "givenName": "Ré",
+            "email": self.pick(["a@club.invalid", ""]),
+            "dateOfBirth": born,
+            "syncId": 12,
+            "beingMergedWithProfileExpiryDateUtc": born,
+        }
+        return {
+            "profileId": self.mostly(self.spelled(3)), "groupId": group, **self.spoiled(details)
+        }
 
     def profiles_body(self, depth: int = 0) -> object:
         def profiles() -> list:
             return self.with_strays([self.profile() for _ in range(self.random.randrange(5))])
 
         def groups() -> list:
-            named = [{self.pick(["groupId", "group_id"]): self.pick(["p1", 2, None]), "profiles": profiles()}
-                     for _ in range(self.random.randrange(3))]
+            named = [
+                {
+                    self.pick(["groupId", "group_id"]): self.pick(["p1", 2, None]),
+                    "profiles": profiles(),
+                }
+                for _ in range(self.random.randrange(3))
+            ]
             return self.with_strays(named)
 
         if depth == 0 and self.chance(0.4):
@@ -369,23 +532,67 @@ class DirtyClub:
         if depth >= 10 or self.chance(0.15):
             return {"groups": groups()}
         inner = self.profiles_body(depth + 1)
-        members = {"west": self.mostly(self.pick([inner, [inner]]), [[1, inner], json.dumps(inner)], 0.05)}
-        return {**members, "groups": self.mostly([], [groups()], 0.2), "east": self.mostly(1, [{"groups": groups()}], 0.3)}
+        members = {
+            "west": self.mostly(self.pick([inner, [inner]]), [[1, inner], json.dumps(inner)], 0.05)
+        }
+        return {
+            **members,
+            "groups": self.mostly([], [groups()], 0.2),
+            "east": self.mostly(1, [{"groups": groups()}], 0.3),
+        }
 
     def events_body(self, depth: int) -> object:
         if depth <= 0:
-            leaf = {"start_time": 1706716806.6, "jump_attribute": self.pick([0, 1, 2]), "jump_height": 0.4}
-            return self.spoiled({**leaf, **self.mostly({}, [{"data": None}, {"note": "data"}])}, 0.15)
+            leaf = {
+                "start_time": 1706716806.6,
+                "jump_attribute": self.pick([0, 1, 2]),
+                "jump_height": 0.4,
+            }
+            return self.spoiled(
+                {**leaf, **self.mostly({}, [{"data": None}, {"note": "data"}])}, 0.15
+            )
         if self.chance(0.4):
-            return self.with_strays([self.events_body(depth - self.pick([1, 3])) for _ in range(self.pick([1, 2, 3]))])
+            return self.with_strays(
+                [self.events_body(depth - self.pick([1, 3])) for _ in range(self.pick([1, 2, 3]))]
+            )
         inner = self.mostly(self.events_body(depth - 1), [[], 5, '[{"jump_attribute":1}]'], 0.04)
-        holder = self.pick([{"data": inner, "basketball": [{"jump_attribute": 9}]}, {"data": None, "basketball": inner}])
-        return {**self.spoiled({"device_id": f"unit-{depth}", "jersey": self.pick(JERSEYS)}, 0.2), **holder}
+        holder = self.pick(
+            [
+                {"data": inner, "basketball": [{"jump_attribute": 9}]},
+                {"data": None, "basketball": inner},
+            ]
+        )
+        return {
+            **self.spoiled({"device_id": f"unit-{depth}", "jersey": self.pick(JERSEYS)}, 0.2),
+            **holder,
+        }
+
+    def any_events_body(self) -> object:
+        def usual_block() -> dict:
+            leaves = [self.events_body(self.mostly(0, [2], 0.05)) for _ in range(3)]
+            return {
+                "device_id": self.pick(ODD_VALUES), "data": {"basketball": self.with_strays(leaves)}
+            }
+
+        if self.chance(0.5):
+            return [usual_block() for _ in range(self.pick([1, 1, 2]))]
+        return self.events_body(self.pick([0, 4, 6, 12]))
 
     def sensor_body(self) -> object:
         share = self.pick([0, 0, 0.2])
-        data = [self.spoiled({"ts": 1706110203, "cs": 10 * n, "long": -1.5, "v": n / 4, "hr": 90}, share) for n in range(4)]
-        block = self.spoiled({"stream_type": "gps", "device_id": self.pick(["unit-1", 12]), "data": self.with_strays(data)})
+        data = [
+            self.spoiled(
+                {"ts": 1706110203, "cs": 10 * n, "long": -1.5, "v": n / 4, "hr": 90}, share
+            )
+            for n in range(4)
+        ]
+        block = self.spoiled(
+            {
+                "stream_type": "gps",
+                "device_id": self.pick(["unit-1", 12]),
+                "data": self.with_strays(data),
+            }
+        )
         return self.mostly(self.with_strays([block, {"data": [{"v": 9}]}]), [[], block])
 
     def api_responses(self) -> list[dict]:
@@ -398,7 +605,9 @@ class DirtyClub:
         def call(resource: str, make_body, **request) -> None:
             for _ in range(self.pick([1, 1, 1, 2])):
                 body = make_body()
-                body = self.mostly(body if isinstance(body, str) else self.dumped(body, 0.03), share=0.005)
+                body = self.mostly(
+                    body if isinstance(body, str) else self.dumped(body, 0.03), share=0.005
+                )
                 pull_date = self.mostly(PULL_DATE, [PULL_DATE - timedelta(days=1)])
                 status = self.mostly(200, [None, 429, 500], 0.03)
                 landing.add(resource, body, status, pull_id=pull_id, pull_date=pull_date, **request)
@@ -406,32 +615,66 @@ class DirtyClub:
         def listing(make_record, size: int):
             def body() -> object:
                 records = self.with_strays([make_record() for _ in range(size)])
-                return self.mostly(self.pick([records, {"data": records}]), [{"rows": records}, {"data": {}}], 0.05)
+                return self.mostly(
+                    self.pick([records, {"data": records}]), [{"rows": records}, {"data": {}}], 0.05
+                )
 
             return body
 
         def lines(make_record, size: int):
             def body() -> str:
-                values = self.with_strays([self.pick([make_record(), [make_record(), 1]]) for _ in range(size)])
-                return "".join(self.dumped(value) + self.pick(["\n", "\r\n", "\n \n"]) for value in values)
+                values = self.with_strays(
+                    [self.pick([make_record(), [make_record(), 1]]) for _ in range(size)]
+                )
+                return "".join(
+                    self.dumped(value) + self.pick(["\n", "\r\n", "\n \n"]) for value in values
+                )
 
             return body
 
         def activity() -> dict:
             start = PULL_TIME.replace(hour=0) + timedelta(days=self.pick([-7, -6, -3, -1, 0, 1]))
             name = self.pick(['Match, "B" (extérieur)', " Drills ", ""])
-            return self.spoiled({"id": self.spelled(1, 4), "name": name, "start_time": start.timestamp() - self.pick([0, 1])})
+            return self.spoiled(
+                {
+                    "id": self.spelled(1, 4),
+                    "name": name,
+                    "start_time": start.timestamp() - self.pick([0, 1]),
+                }
+            )
 
         def participant() -> dict:
             alias = self.pick(["jersey", "jersey_number", "player_jersey", "athleteJersey"])
-            return self.spoiled({"id": self.spelled(2, 3), "athlete_jersey": self.pick([" ", None, "Z9"]), alias: self.pick(JERSEYS)})
+            return self.spoiled(
+                {
+                    "id": self.spelled(2, 3),
+                    "athlete_jersey": self.pick([" ", None, "Z9"]),
+                    alias: self.pick(JERSEYS),
+                }
+            )
 
         def tenants() -> object:
-            listed = self.with_strays([{"id": self.pick(["t1", "t2", 3, None, "t9"])} for _ in range(4)])
-            return self.pick([listed, {"tenants": [], "items": listed, "data": [{"id": "t4"}]}, {"tenants": "none"}])
+            listed = self.with_strays(
+                [{"id": self.pick(["t1", "t2", 3, None, "t9"])} for _ in range(4)]
+            )
+            return self.pick(
+                [
+                    listed,
+                    {"tenants": [], "items": listed, "data": [{"id": "t4"}]},
+                    {"tenants": "none"},
+                ]
+            )
 
         def token() -> dict:
-            return self.spoiled({"state": "1", "has_refresh_token": self.chance(0.7), "expires_in": 3600, "scope": "all"}, 0.3)
+            return self.spoiled(
+                {
+                    "state": "1",
+                    "has_refresh_token": self.chance(0.7),
+                    "expires_in": 3600,
+                    "scope": "all",
+                },
+                0.3,
+            )
 
         for page in range(2):
             call("activities", listing(activity, 6), page=page)
@@ -440,13 +683,23 @@ class DirtyClub:
             for tenant in ("t1", "t2", "3", "t4"):
                 call("profiles", self.profiles_body, tenant_id=tenant, page=page)
         call("tenants", tenants)
-        call(self.pick(["staff", "exercises"]), lines(lambda: self.spoiled({"reference": 7, "name": f"n{pull_id}"}, 0.4), 5))
-        for activity_id in (*(uuid_of(1, n) for n in range(4)), uuid_of(1, 0).upper(), "legacy-1", "", None):
+        call(
+            self.pick(["staff", "exercises"]),
+            lines(lambda: self.spoiled({"reference": 7, "name": f"n{pull_id}"}, 0.4), 5),
+        )
+        for activity_id in (
+            *(uuid_of(1, n) for n in range(4)), uuid_of(1, 0).upper(), "legacy-1", "", None
+        ):
             call("stats", listing(self.stats_record, 5), activity_id=activity_id)
             call("participants", listing(participant, 6), activity_id=activity_id)
             call("sensor", self.sensor_body, activity_id=activity_id, athlete_id=uuid_of(2, 0))
             for n in range(3):
-                call("events", lambda: self.events_body(self.pick([0, 4, 6, 12])), activity_id=activity_id, athlete_id=uuid_of(2, n))
+                call(
+                    "events",
+                    self.any_events_body,
+                    activity_id=activity_id,
+                    athlete_id=uuid_of(2, n),
+                )
         for n in range(11):
             call("token", token, user_id=self.mostly(f"u{n + pull_id % 3}", [None, " "]))
             for resource in self.random.sample(["sleep", "workout", "cycle", "recovery"], 2):
@@ -458,9 +711,19 @@ class DirtyClub:
     def wearable_page(self, resource: str) -> dict:
         def record() -> dict:
             text = uuid_of(4, self.random.randrange(9))
-            as_text = self.mostly(self.pick([text, f" {text.upper()} "]), [None, " ", "tmp-1"], 0.06)
+            as_text = self.mostly(
+                self.pick([text, f" {text.upper()} "]), [None, " ", "tmp-1"], 0.06
+            )
             number = self.mostly(self.random.randrange(3), ODD_VALUES, 0.3)
-            return {**self.wearable_record(), "id": number if resource == "cycle" else as_text, "cycle_id": number}
+            return {
+                **self.wearable_record(),
+                "id": number if resource == "cycle" else as_text,
+                "cycle_id": number,
+            }
 
         records = self.mostly(self.with_strays([record(), record()]), [None, {}, []])
-        return {"records": records, "next_token": self.pick(["more", "more", "", None]), "nextToken": self.pick(["more", None])}
+        return {
+            "records": records,
+            "next_token": self.pick(["more", "more", "", None]),
+            "nextToken": self.pick(["more", None]),
+        }

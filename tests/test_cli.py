@@ -13,7 +13,9 @@ from squadlake.plans.nightly import nightly_refresh
 def test_options_are_read_as_their_types():
     parse = cli.build_parser().parse_args
     options = parse(["nightly_refresh", "in", "--sources", "tracking", "wearable", "--no-scoped"])
-    assert (options.job, options.sources, options.scoped) == (nightly_refresh, ["tracking", "wearable"], False)
+    assert (options.job, options.sources, options.scoped) == (
+        nightly_refresh, ["tracking", "wearable"], False
+    )
     options = parse(["strength_sets_changed_since", "in", "--start", "2024-01-05", "--cursor"])
     assert (options.start, options.cursor) == (date(2024, 1, 5), None)
 

@@ -19,7 +19,10 @@ from tests.support.made_up import SEASON_START, write_tables
 
 def test_speed_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     exact = "SELECT athlete_id, list(v) AS speeds FROM timed_samples WHERE v > 0 GROUP BY ALL"
-    speeds = {row["athlete_id"]: np.array(row["speeds"]) for row in query(data_dir, with_shared_terms(exact))}
+    speeds = {
+        row["athlete_id"]: np.array(row["speeds"])
+        for row in query(data_dir, with_shared_terms(exact))
+    }
     for row in rows_of(sensor.approx_speed_quantiles(spark, data_dir)):
         v = speeds.pop(row["athlete_id"])
         assert (row["n_samples"], row["max_v"]) == (len(v), v.max())
@@ -48,7 +51,9 @@ def test_source_reach_is_within_five_percent(spark, data_dir):
         )
         GROUP BY source, ROLLUP (week)
     """))
-    estimates = {(r["source"], r["period"]): r for r in rows_of(audits.approx_source_reach(spark, data_dir))}
+    estimates = {
+        (r["source"], r["period"]): r for r in rows_of(audits.approx_source_reach(spark, data_dir))
+    }
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["source"], row["period"]]
@@ -69,21 +74,28 @@ def test_the_soreness_forecast_keeps_up_with_the_baseline(spark, data_dir, store
     x = np.array([(1, row["soreness"], row["player_load"]) for row in examples])
     y = np.array([row["next_soreness"] for row in examples])
     later = np.array([row["day"] >= date(2024, 1, 14) for row in examples])
-    baseline = np.sqrt(np.mean((x[later] @ np.linalg.lstsq(x[~later], y[~later])[0] - y[later]) ** 2))
+    baseline = np.sqrt(
+        np.mean((x[later] @ np.linalg.lstsq(x[~later], y[~later])[0] - y[later]) ** 2)
+    )
 
     rows = rows_of(models.soreness_forecast(spark, data_dir, store))
     assert all(1 <= row["predicted"] <= 10 for row in rows)
     error = np.sqrt(np.mean([(row.pop("predicted") - row["next_soreness"]) ** 2 for row in rows]))
     assert error <= 1.1 * baseline
     assert_same_rows(rows, [row for row, is_later in zip(examples, later) if is_later])
-    reported = {r["predictor"]: r["rmse"] for r in rows_of(Lake(spark, data_dir, store).read(models.SORENESS_ERRORS))}
+    reported = {
+        r["predictor"]: r["rmse"]
+        for r in rows_of(Lake(spark, data_dir, store).read(models.SORENESS_ERRORS))
+    }
     assert reported == pytest.approx({"model": error, "baseline": baseline})
 
 
 def test_a_forecast_does_not_see_the_future(spark, tmp_path, dirty_tables, dirty_dir):
     today = date(2024, 1, 20)
     rewritten = [
-        {**row, "score": 11 - row["score"]} if row["score"] and (row["survey_date"] or today) > today else row
+        {**row, "score": 11 - row["score"]}
+        if row["score"] and (row["survey_date"] or today) > today
+        else row
         for row in dirty_tables["wellness_daily"]
     ]
     other_future = write_tables(tmp_path, **{**dirty_tables, "wellness_daily": rewritten})
@@ -94,9 +106,13 @@ def test_a_forecast_does_not_see_the_future(spark, tmp_path, dirty_tables, dirty
 def test_the_recovery_model_is_stored_or_else_expects_nothing(spark, sample_dir, store):
     models.recovery_driver_model(spark, sample_dir, store)
     lake = Lake(spark, sample_dir, store)
-    assert column_of(lake.read(models.RECOVERY_MODEL), "term") == ["intercept", "previous_load", "sleep_hours"]
+    assert column_of(lake.read(models.RECOVERY_MODEL), "term") == [
+        "intercept", "previous_load", "sleep_hours"
+    ]
     assert lake.read(models.RECOVERY_ERRORS).first()["rmse"] > 0
-    untrained = models.recovery_driver_model(spark, sample_dir, store, train_before=date(2000, 1, 1))
+    untrained = models.recovery_driver_model(
+        spark, sample_dir, store, train_before=date(2000, 1, 1)
+    )
     assert set(column_of(untrained, "expected_score")) == {None}
 
 
@@ -107,7 +123,9 @@ def best_sum_of_squares(points: np.ndarray, k: int) -> float:
         for _ in range(40):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
             groups = distances.argmin(axis=1)
-            centres = np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
+            centres = np.array(
+                [points[groups == group].mean(axis=0) for group in np.unique(groups)]
+            )
         best = min(best, distances.min(axis=1).sum())
     return best
 
@@ -124,11 +142,18 @@ def test_session_types_are_a_stable_and_nearly_best_grouping(spark, data_dir, st
     assert Lake(spark, data_dir, store).read(models.SESSION_TYPES).count() == 12
 
 
-@pytest.mark.parametrize(("loads", "clusters"), [([], []), ([5, 5], [0, 0]), ([1, 2, 3, 3, 1e6], [0, 1, 2, 2, 3])])
+@pytest.mark.parametrize(
+    ("loads", "clusters"), [([], []), ([5, 5], [0, 0]), ([1, 2, 3, 3, 1e6], [0, 1, 2, 2, 3])]
+)
 def test_there_are_as_many_session_types_as_distinct_points_allow(spark, tmp_path, loads, clusters):
     stats = [
-        {"ingest_id": n, "activity_id": str(n),
-         "stats_payload": json.dumps({"field_time": 60, "total_distance": 1, "total_player_load": load})}
+        {
+            "ingest_id": n,
+            "activity_id": str(n),
+            "stats_payload": json.dumps(
+                {"field_time": 60, "total_distance": 1, "total_player_load": load}
+            ),
+        }
         for n, load in enumerate(loads)
     ]
     found = models.session_type_clusters(spark, write_tables(tmp_path, stats_raw=stats))
@@ -139,16 +164,29 @@ def test_a_planted_cause_is_ranked_first(spark, tmp_path):
     chance, jumps, scores = random.Random(0), [], []
     for athlete in "abc":
         for moment in (SEASON_START + timedelta(days=n) for n in range(60)):
-            felt = {"soreness": chance.choice([2, 2, 2, 9]), "mental_wellbeing": chance.randint(1, 10)}
+            felt = {
+                "soreness": chance.choice([2, 2, 2, 9]), "mental_wellbeing": chance.randint(1, 10)
+            }
             height = 0.6 - 0.02 * felt["soreness"] + chance.gauss(0, 0.003)
-            jumps.append({"athlete_id": athlete, "event_time": moment, "jump_attribute": 1, "jump_height": height})
+            jumps.append(
+                {
+                    "athlete_id": athlete,
+                    "event_time": moment,
+                    "jump_attribute": 1,
+                    "jump_height": height,
+                }
+            )
             day = {"internal_key": athlete, "survey_date": moment.date()}
             scores += [{**day, "metric": metric, "score": score} for metric, score in felt.items()]
     identity = [{"internal_key": athlete, "tracking_id": athlete} for athlete in "abc"]
-    data_dir = write_tables(tmp_path, jump_events=jumps, wellness_daily=scores, athlete_identity=identity)
+    data_dir = write_tables(
+        tmp_path, jump_events=jumps, wellness_daily=scores, athlete_identity=identity
+    )
 
     days = defaultdict(list)
-    for row in rows_of(models.performance_root_causes(spark, data_dir, min_change=0.1).orderBy("rank")):
+    for row in rows_of(
+        models.performance_root_causes(spark, data_dir, min_change=0.1).orderBy("rank")
+    ):
         days[row["internal_key"], row["day"]].append(row)
     assert len(days) > 30
     for causes in days.values():
@@ -160,18 +198,30 @@ def test_a_planted_cause_is_ranked_first(spark, tmp_path):
 def test_a_spike_needs_a_run_up_a_plant_and_height(spark, tmp_path):
     run_and_plant = [3.5 - abs(n - 12) / 4 for n in range(21)]
     approaches = [
-        ("spike", run_and_plant, 0.6), ("spike", run_and_plant, None), ("running", run_and_plant, 0.2),
+        ("spike", run_and_plant, 0.6),
+        ("spike", run_and_plant, None),
+        ("running", run_and_plant, 0.2),
         ("running", [3.5] * 21, 0.6), ("standing", [0.3] * 21, 0.6), (None, [3.5], 0.6),
     ]
     stream, jumps, samples = {"activity_id": "s", "athlete_id": "a"}, [], []
     for minute, (_, speeds, height) in enumerate(approaches):
         take_off = SEASON_START + timedelta(minutes=minute)
         jumps.append({**stream, "event_time": take_off, "jump_attribute": 1, "jump_height": height})
-        samples += [{**stream, "ts": int(take_off.timestamp()) - 2, "cs": 10 * n, "v": v} for n, v in enumerate(speeds)]
+        samples += [
+            {**stream, "ts": int(take_off.timestamp()) - 2, "cs": 10 * n, "v": v}
+            for n, v in enumerate(speeds)
+        ]
     identity = [{"internal_key": "K", "tracking_id": "a"}]
-    data_dir = write_tables(tmp_path, jump_events=jumps * 2, sensor_samples=samples * 2, athlete_identity=identity)
+    data_dir = write_tables(
+        tmp_path, jump_events=jumps * 2, sensor_samples=samples * 2, athlete_identity=identity
+    )
 
     expected = [kind for kind, _, _ in approaches if kind]
-    assert [row["kind"] for row in rows_of(sensor.spike_detection(spark, data_dir).orderBy("event_time"))] == expected
+    assert [
+        row["kind"]
+        for row in rows_of(sensor.spike_detection(spark, data_dir).orderBy("event_time"))
+    ] == expected
     (day,) = rows_of(sensor.daily_spike_load(spark, data_dir))
-    assert (day["n_classified"], day["n_spikes"], day["spike_height"]) == (5, Counter(expected)["spike"], 0.6)
+    assert (day["n_classified"], day["n_spikes"], day["spike_height"]) == (
+        5, Counter(expected)["spike"], 0.6
+    )

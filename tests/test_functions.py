@@ -24,7 +24,12 @@ def results(frame) -> list:
     ("read", "cases"),
     [
         (fields.text, {
-            '" a "': " a ", "7": "7", "7.0": "7", "1e10": "10000000000", "7.5": None, '"7.5"': "7.5",
+            '" a "': " a ",
+            "7": "7",
+            "7.0": "7",
+            "1e10": "10000000000",
+            "7.5": None,
+            '"7.5"': "7.5",
             "true": None, '"true"': "true", "[1]": None, '"[1]"': "[1]", "null": None,
         }),
         (fields.number, {
@@ -51,11 +56,15 @@ def results(frame) -> list:
 )
 def test_a_field_is_read_as_the_type_wanted(spark, read, cases):
     rows = texts_frame(spark, (f'{{"outer":{{"key":{value}}}}}' for value in cases))
-    assert results(fields.with_fields(rows, "value", result=read("outer.key"))) == list(cases.values())
+    assert results(
+        fields.with_fields(rows, "value", result=read("outer.key"))
+    ) == list(cases.values())
 
 
 def test_an_invalid_document_has_no_fields(spark):
-    broken = ['{"a":1', '{"a":1} junk', '{"a":1}}', '{"a":1},{"a":2}', "{'a':1}", '{"a":1,"b":NaN}', ""]
+    broken = [
+        '{"a":1', '{"a":1} junk', '{"a":1}}', '{"a":1},{"a":2}', "{'a':1}", '{"a":1,"b":NaN}', ""
+    ]
     rows = texts_frame(spark, broken)
     assert set(results(fields.with_fields(rows, "value", result=fields.number("a")))) == {None}
     assert set(results(rows.withColumn("result", documents.is_valid("value")))) == {False}
@@ -85,7 +94,9 @@ def test_uuids_are_normalised_or_null(spark):
 def test_epochs_may_be_seconds_or_milliseconds(spark):
     rows = texts_frame(spark, [1704067200.123, 1704067200123.0, 9e11, float("nan")])
     moment = datetime(2024, 1, 1, microsecond=123_000)
-    assert results(rows.withColumn("result", times.from_mixed_epoch("value"))) == [moment, moment, None, None]
+    assert results(rows.withColumn("result", times.from_mixed_epoch("value"))) == [
+        moment, moment, None, None
+    ]
 
 
 def test_a_date_range_needs_both_ends_in_order():

@@ -26,7 +26,9 @@ from tests.support.made_up import (
 )
 
 
-def test_each_pull_is_appended_once_across_stops_and_nights(spark, tmp_path, store, stopped_at, dirty_tables):
+def test_each_pull_is_appended_once_across_stops_and_nights(
+    spark, tmp_path, store, stopped_at, dirty_tables
+):
     landing, existing = clean_pull(Landing()), dirty_tables["stats_raw"][:5]
     data_dir = one_athlete_club(tmp_path, landing, stats_raw=existing)
     with stopped_at("tracking"), pytest.raises(OSError):
@@ -44,16 +46,23 @@ def test_each_pull_is_appended_once_across_stops_and_nights(spark, tmp_path, sto
 @pytest.mark.parametrize("id_step", [1, 2**57])
 def test_a_later_pull_in_the_same_load_counts_as_newer(spark, tmp_path, store, id_step):
     landing = clean_pull(clean_pull(Landing(), 1, load=100), 2, load=120)
-    data_dir = one_athlete_club(tmp_path, [{**r, "response_id": r["response_id"] * id_step} for r in landing])
+    data_dir = one_athlete_club(
+        tmp_path, [{**r, "response_id": r["response_id"] * id_step} for r in landing]
+    )
     ingest.tracking_stats_ingest(spark, data_dir, store)
     lake = Lake(spark, data_dir, store)
     current = stats.current_stats(lake.read(STATS_RAW), "total_player_load")
     assert column_of(current, "total_player_load") == [120]
-    assert column_of(lake.read(ingest.SESSION_METRICS), "ingest_id") == column_of(lake.read(STATS_RAW), "ingest_id")
+    assert column_of(lake.read(ingest.SESSION_METRICS), "ingest_id") == column_of(
+        lake.read(STATS_RAW), "ingest_id"
+    )
 
 
 def test_a_bad_metric_loses_only_the_narrow_row(spark, tmp_path, store):
-    records = [{"athlete_jersey": "A1", "total_distance": "no fix"}, {"athlete_jersey": "A1", "field_time": None}]
+    records = [
+        {"athlete_jersey": "A1", "total_distance": "no fix"},
+        {"athlete_jersey": "A1", "field_time": None},
+    ]
     landing = (
         Landing()
         .add("activities", [{"id": SESSION}, {"id": "legacy-1"}, {"id": "legacy-2"}])
@@ -66,7 +75,9 @@ def test_a_bad_metric_loses_only_the_narrow_row(spark, tmp_path, store):
     lake = Lake(spark, data_dir, store)
     payloads = [json.loads(payload) for payload in column_of(lake.read(STATS_RAW), "stats_payload")]
     assert payloads == [{**record, "source_activity_id": SESSION} for record in records[::-1]]
-    assert lake.read(ingest.SESSION_METRICS).select(*stats.NARROW_METRICS).collect() == [(0.0, 0.0, None)]
+    assert lake.read(ingest.SESSION_METRICS).select(
+        *stats.NARROW_METRICS
+    ).collect() == [(0.0, 0.0, None)]
     assert column_of(lake.read(ingest.TRACKING.rejects), "reason") == [
         "activity id is no UUID", "status", "unusable total_distance",
     ]
@@ -78,12 +89,19 @@ def test_accepted_and_quarantined_rows_are_the_whole_raw_table(spark, dirty_dir,
     accepted = column_of(ingest.session_metrics_load(spark, dirty_dir, store), "ingest_id")
     lake = Lake(spark, dirty_dir, store)
     refused = lake.read(ingest.METRICS_QUARANTINE)
-    assert sorted(accepted + column_of(refused, "ingest_id")) == column_of(lake.read(STATS_RAW), "ingest_id")
+    assert sorted(accepted + column_of(refused, "ingest_id")) == column_of(
+        lake.read(STATS_RAW), "ingest_id"
+    )
     assert set(column_of(refused, "offending_field")) == {"stats_payload", *stats.NARROW_METRICS}
 
 
 def test_export_files_are_loaded_once_however_often_they_are_handed_in(spark, tmp_path, store):
-    record = {"source_activity_id": SESSION, "athlete_jersey": "A1", "reference": "s1", "athleteReference": 1}
+    record = {
+        "source_activity_id": SESSION,
+        "athlete_jersey": "A1",
+        "reference": "s1",
+        "athleteReference": 1,
+    }
     folder = tmp_path / "exports"
     folder.mkdir()
     for name in ("night.json", "copy.json"):
@@ -95,11 +113,18 @@ def test_export_files_are_loaded_once_however_often_they_are_handed_in(spark, tm
         assert column_of(loaded, "activity_id") == [SESSION]
     sets = ingest.strength_sets_ingest(spark, data_dir, store, export_files=str(folder))
     assert column_of(sets, "set_reference") == ["s1"]
-    assert column_of(Lake(spark, data_dir, store).read(ingest.TRACKING.rejects), "reason") == ["json"]
+    assert column_of(
+        Lake(spark, data_dir, store).read(ingest.TRACKING.rejects), "reason"
+    ) == ["json"]
 
 
 def test_unusable_set_lines_are_quarantined(spark, tmp_path, store):
-    lines = ['{"reference":"0","athleteReference":1}', '{"reference":"","athleteReference":1}', '{"refer', " "]
+    lines = [
+        '{"reference":"0","athleteReference":1}',
+        '{"reference":"","athleteReference":1}',
+        '{"refer',
+        " ",
+    ]
     data_dir = one_athlete_club(tmp_path, Landing().add("summaries", "\n".join(lines)))
     assert column_of(ingest.strength_sets_ingest(spark, data_dir, store), "set_reference") == ["0"]
     lake = Lake(spark, data_dir, store)
@@ -112,13 +137,19 @@ def test_failed_tenants_and_pulls_without_tenants_are_reported(spark, tmp_path,
     landing = (
         Landing()
         .add("tenants", [{"id": "t1"}, {"id": "t2"}])
-        .add("profiles", [{"profileId": uuid_of(3, 1), "groupId": g} for g in ("b", "a, b", "c")], tenant_id="t1")
+        .add(
+            "profiles",
+            [{"profileId": uuid_of(3, 1), "groupId": g} for g in ("b", "a, b", "c")],
+            tenant_id="t1",
+        )
         .add("profiles", None, 500, tenant_id="t2")
         .add("tenants", [], pull_id=2)
     )
     data_dir = one_athlete_club(tmp_path, landing)
     assert column_of(ingest.profiles_ingest(spark, data_dir, store), "group_id") == ["b,a,c"]
-    rejects = Lake(spark, data_dir, store).read(ingest.PROFILES.rejects).select("pull_id", "tenant_id", "reason")
+    rejects = Lake(spark, data_dir, store).read(ingest.PROFILES.rejects).select(
+        "pull_id", "tenant_id", "reason"
+    )
     assert sorted(rejects.collect()) == [(1, "t2", "tenant failed"), (2, None, "no tenants")]
 
 
@@ -146,7 +177,9 @@ def test_a_limited_wearable_sync_leaves_the_rest_for_a_later_run(spark, wearable
     limited = ingest.wearable_ingest(spark, wearable_dir, store, resources=["cycle"], user_id="u1")
     assert limited.select("user_id", "resource").collect() == [("u1", "cycle")]
     whole = ingest.wearable_ingest(spark, wearable_dir, store)
-    assert sorted(whole.select("user_id", "resource").collect()) == [("u1", "cycle"), ("u1", "workout")]
+    assert sorted(whole.select("user_id", "resource").collect()) == [
+        ("u1", "cycle"), ("u1", "workout")
+    ]
     assert column_of(Lake(spark, wearable_dir, store).read(ingest.WEARABLE_RUNS), "n_users") == [2]
     with pytest.raises(ValueError, match="unknown resources"):
         ingest.wearable_ingest(spark, wearable_dir, store, resources=["naps"])
@@ -168,7 +201,9 @@ def test_an_empty_allowlist_stops_the_job(spark, tmp_path, store, job):
         job(spark, data_dir, store)
 
 
-def test_a_roster_without_jerseys_too_large_to_broadcast_scopes_by_id(spark, tmp_path, dirty_tables, monkeypatch):
+def test_a_roster_without_jerseys_too_large_to_broadcast_scopes_by_id(
+    spark, tmp_path, dirty_tables, monkeypatch
+):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     tables = {**dirty_tables, "roster_sheet": sheet([HEADER[:5], SAM, ["Birch", "Ré", 2]])}
     data_dir = one_athlete_club(tmp_path, [], **tables)
@@ -180,7 +215,9 @@ def test_a_roster_without_jerseys_too_large_to_broadcast_scopes_by_id(spark, tmp
 def test_sheet_rows_that_give_no_athlete_are_explained(spark, tmp_path):
     rows = [HEADER, SAM, ["Birch", "Ré", "ask coach"], ["Cedar", "Jo", True], ["Elm"], [None], []]
     sheets = [*sheet(rows), *sheet([HEADER[1:], SAM[1:]], sheet_id=2)]
-    problems = roster.roster_sheet_problems(spark, one_athlete_club(tmp_path, [], roster_sheet=sheets))
+    problems = roster.roster_sheet_problems(
+        spark, one_athlete_club(tmp_path, [], roster_sheet=sheets)
+    )
     assert sorted(problems.select("sheet_id", "row_no", "problem").collect()) == [
         (1, 2, "strength id is no integer"), (1, 3, "strength id is no integer"),
         (1, 4, "no strength id"), (2, 1, "sheet lacks a name column"),

@@ -24,7 +24,9 @@ def scores(lake: Lake) -> dict[int, int]:
 
 
 def upsert(lake: Lake, new: dict[int, int | None], **options) -> dict[str, int]:
-    rows = SCORES.constant_rows(lake.spark, [{"id": key, "score": score} for key, score in new.items()])
+    rows = SCORES.constant_rows(
+        lake.spark, [{"id": key, "score": score} for key, score in new.items()]
+    )
     with lake.load("scores") as load:
         load.upsert(SCORES, rows, **options)
     return load.row_counts()

@@ -17,7 +17,9 @@ def final_plan(result: DataFrame) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -29,7 +31,10 @@ pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
 
 @pytest.mark.parametrize("job", [
-    views.wide_athlete_table, views.cohort_stats, marts.athlete_timeline, marts.sleep_before_session,
+    views.wide_athlete_table,
+    views.cohort_stats,
+    marts.athlete_timeline,
+    marts.sleep_before_session,
     marts.workout_session_overlap, models.jump_height_baseline, sensor.sensor_pulse_zones,
     landing.event_leaves_flatten,
 ])
@@ -38,7 +43,9 @@ def test_no_forced_broadcast_no_nested_loop_and_no_python(spark, dirty_dir, job)
     assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow", plan)
 
 
-@pytest.mark.parametrize("job", [audits.stats_revision_audit, people.profile_change_history, sensor.sensor_peak_minute])
+@pytest.mark.parametrize(
+    "job", [audits.stats_revision_audit, people.profile_change_history, sensor.sensor_peak_minute]
+)
 def test_a_job_that_joins_its_own_summary_reads_its_table_once(spark, dirty_dir, job):
     assert final_plan(job(spark, dirty_dir)).count("FileScan") == 1
 

@@ -27,7 +27,9 @@ def run(job, lake: Lake, **options):
     return job(lake.spark, lake.data_dir, lake.store_dir, **options)
 
 
-@pytest.mark.parametrize("job", [silver.wearable_daily_metrics, marts.daily_load_backfill, roster.account_links_upsert])
+@pytest.mark.parametrize(
+    "job", [silver.wearable_daily_metrics, marts.daily_load_backfill, roster.account_links_upsert]
+)
 def test_a_second_run_changes_nothing(lake, job):
     first = rows_of(run(job, lake))
     assert_same_rows(run(job, lake), first)
@@ -35,7 +37,9 @@ def test_a_second_run_changes_nothing(lake, job):
 
 def test_the_stats_merge_resumes_and_ignores_how_loads_are_cut(lake, tmp_path, dirty_tables):
     early = [row for row in dirty_tables["stats_raw"] if row["etl_ingested_at"].year == 2023]
-    silver.stats_silver_merge(lake.spark, one_athlete_club(tmp_path, [], stats_raw=early), lake.store_dir, cuts=[])
+    silver.stats_silver_merge(
+        lake.spark, one_athlete_club(tmp_path, [], stats_raw=early), lake.store_dir, cuts=[]
+    )
     expected = query(lake.data_dir, definition_of(silver.stats_silver_merge))
     assert_same_rows(run(silver.stats_silver_merge, lake, cuts=[datetime(2024, 1, 10)]), expected)
     assert_same_rows(run(silver.stats_silver_merge, lake, cuts=[]), expected)
@@ -49,19 +53,28 @@ def test_a_stopped_roster_sync_loses_nobody_and_a_repeated_one_changes_nothing(l
     assert_same_rows(lake.read(ROSTER), delivered)
     synced = rows_of(run(roster.roster_sync, lake).drop("action"))
     assert_same_rows(run(roster.roster_sync, lake).drop("action"), synced)
-    assert set(column_of(run(roster.roster_sync, lake, delete_missing=True), "action")) == {"updated"}
+    assert set(
+        column_of(run(roster.roster_sync, lake, delete_missing=True), "action")
+    ) == {"updated"}
 
 
 def test_link_ids_are_kept_and_new_ones_are_unique(lake, dirty_tables):
-    link_ids = {row["user_id"]: row["link_id"] for row in rows_of(run(roster.account_links_upsert, lake))}
+    link_ids = {
+        row["user_id"]: row["link_id"] for row in rows_of(run(roster.account_links_upsert, lake))
+    }
     known = {link["user_id"]: link["link_id"] for link in dirty_tables["account_links"]}
     assert known.items() < link_ids.items()
     assert len(set(link_ids.values()) - {None}) == len(link_ids)
 
 
 def test_a_migrated_table_keeps_its_ids_and_accepts_repeated_keys(spark, tmp_path, store):
-    old = [{"activity_id": SESSION, "athlete_key": uuid_of(2, n), "stats_payload": "{}"} for n in (1, 2)]
-    data_dir = one_athlete_club(tmp_path, clean_pull(Landing()), stats_raw=old, roster=[{"strength_id": 1}])
+    old = [
+        {"activity_id": SESSION, "athlete_key": uuid_of(2, n), "stats_payload": "{}"}
+        for n in (1, 2)
+    ]
+    data_dir = one_athlete_club(
+        tmp_path, clean_pull(Landing()), stats_raw=old, roster=[{"strength_id": 1}]
+    )
     for table, dropped in (("stats_raw", list(LOAD_ORDER)), ("roster", ["jersey"])):
         path = tmp_path / f"{table}.parquet"
         pq.write_table(pq.read_table(path).drop_columns(dropped), path)
@@ -69,7 +82,9 @@ def test_a_migrated_table_keeps_its_ids_and_accepts_repeated_keys(spark, tmp_pat
     migrated = rows_of(migrate_table(spark, data_dir, store, as_of=datetime(2024, 2, 1)))
     assert {row["etl_ingested_at"] for row in migrated} == {datetime(2024, 2, 1)}
     assert_same_rows(migrate_table(spark, data_dir, store), migrated)
-    assert migrate_table(spark, data_dir, store, table_name="roster").select("strength_id", "jersey").collect() == [(1, None)]
+    assert migrate_table(spark, data_dir, store, table_name="roster").select(
+        "strength_id", "jersey"
+    ).collect() == [(1, None)]
 
     assert ingest.tracking_stats_ingest(spark, data_dir, store).count() == 1
     table = Lake(spark, data_dir, store).read(STATS_RAW)
@@ -90,7 +105,9 @@ def test_the_manifest_leads_to_every_sample_also_after_a_second_run(lake):
     manifest = rows_of(run(sensor.sensor_archive_manifest, lake))
     for stream in manifest:
         mine = [(name, "=", stream[name]) for name in ("activity_id", "athlete_id")]
-        assert pq.read_table(stream.pop("storage_url"), filters=mine).num_rows == stream["row_count"]
+        assert pq.read_table(
+            stream.pop("storage_url"), filters=mine
+        ).num_rows == stream["row_count"]
     assert_same_rows(manifest, query(lake.data_dir, """
         SELECT activity_id, athlete_id, count(*) AS row_count, max(stream_type) AS stream_type,
                make_timestamp(min(ts * 100 + cs) * 10000) AS first_at,
@@ -98,7 +115,9 @@ def test_the_manifest_leads_to_every_sample_also_after_a_second_run(lake):
         FROM (SELECT DISTINCT * FROM sensor_samples WHERE ts < 1e11 AND cs IS NOT NULL)
         GROUP BY ALL
     """))
-    untimed = query(lake.data_dir, "FROM sensor_samples WHERE (ts < 1e11 AND cs IS NOT NULL) IS NOT TRUE")
+    untimed = query(
+        lake.data_dir, "FROM sensor_samples WHERE (ts < 1e11 AND cs IS NOT NULL) IS NOT TRUE"
+    )
     assert lake.read(sensor.UNTIMED_ROWS).count() == len(untimed)
 
 
@@ -110,8 +129,12 @@ def test_the_bucket_width_is_a_parameter(lake):
 def test_side_reports_account_for_what_the_marts_leave_out(lake):
     placed = sum(column_of(run(marts.athlete_day_mart, lake), "n_sets"))
     (sets,) = rows_of(lake.read(marts.UNPLACED_ROWS).where("source = 'sets'"))
-    assert sets["n_rows"] == len(query(lake.data_dir, "SELECT DISTINCT set_reference FROM strength_sets"))
-    assert sets["without_owner"] <= sets["n_rows"] - placed <= sets["without_owner"] + sets["without_day"]
+    assert sets["n_rows"] == len(
+        query(lake.data_dir, "SELECT DISTINCT set_reference FROM strength_sets")
+    )
+    assert sets["without_owner"] <= sets["n_rows"] - placed <= sets["without_owner"] + sets[
+        "without_day"
+    ]
 
     run(marts.wellness_overlay, lake)
     reasons = set(column_of(lake.read(marts.WELLNESS_QUARANTINE), "reason"))
@@ -122,17 +145,37 @@ def test_side_reports_account_for_what_the_marts_leave_out(lake):
 
 
 def test_group_members_can_be_narrowed(lake):
-    wanted = max(rows_of(run(people.profile_group_members, lake)), key=lambda row: (row["group_size"], row["profile_id"]))
-    narrowed = run(people.profile_group_members, lake, tenant_id=wanted["tenant_id"], group_id=wanted["group_id"], profile_ids=[wanted["profile_id"].upper()])
+    wanted = max(
+        rows_of(run(people.profile_group_members, lake)),
+        key=lambda row: (row["group_size"], row["profile_id"]),
+    )
+    narrowed = run(
+        people.profile_group_members,
+        lake,
+        tenant_id=wanted["tenant_id"],
+        group_id=wanted["group_id"],
+        profile_ids=[wanted["profile_id"].upper()],
+    )
     assert rows_of(narrowed) == [wanted]
 
 
 def test_the_cursor_is_optional_and_a_lookback_is_at_least_a_day(lake):
-    assert run(strength.strength_sets_changed_since, lake, cursor=None).count() > run(strength.strength_sets_changed_since, lake).count()
-    assert_same_rows(*(run(strength.strength_lookback_volume, lake, lookback_days=days) for days in (-3, 1)))
-
-
-@pytest.mark.parametrize("job", [strength.strength_sets_changed_since, strength.strength_chunk_counts, marts.daily_load_backfill])
+    assert run(strength.strength_sets_changed_since, lake, cursor=None).count() > run(
+        strength.strength_sets_changed_since, lake
+    ).count()
+    assert_same_rows(
+        *(run(strength.strength_lookback_volume, lake, lookback_days=days) for days in (-3, 1))
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        strength.strength_sets_changed_since,
+        strength.strength_chunk_counts,
+        marts.daily_load_backfill,
+    ],
+)
 def test_an_end_before_the_start_is_rejected(lake, job):
     with pytest.raises(ValueError, match="before the start"):
         run(job, lake, start=date(2024, 1, 2), end=date(2024, 1, 1))

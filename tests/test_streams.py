@@ -25,7 +25,9 @@ from tests.support.made_up import Landing, clean_pull, one_athlete_club, write_r
         (movement.stream_jump_bouts, "jump_events", "jump_bouts"),
     ],
 )
-def test_a_stream_in_pieces_equals_the_whole(spark, tmp_path, store, stopped_at, dirty_tables, dirty_dir, job, table, stream):
+def test_a_stream_in_pieces_equals_the_whole(
+    spark, tmp_path, store, stopped_at, dirty_tables, dirty_dir, job, table, stream
+):
     for static in ("roster_sheet", "athlete_identity"):
         write_rows(tmp_path / f"{static}.parquet", static, dirty_tables[static])
     rows = random.Random(0).sample(dirty_tables[table], len(dirty_tables[table]))

@@ -15,7 +15,9 @@ from tests.support.compare import assert_same_rows, column_of, plain, query, row
 
 @pytest.fixture(scope="module")
 def newest_sets_first(data_dir) -> list[dict]:
-    return query(data_dir, with_shared_terms("FROM typed_sets ORDER BY etl_ingested_at DESC, ingest_id DESC"))
+    return query(
+        data_dir, with_shared_terms("FROM typed_sets ORDER BY etl_ingested_at DESC, ingest_id DESC")
+    )
 
 
 def assert_lists_sets(rows: list[dict], all_sets: list[dict], *keys: str) -> None:
@@ -27,11 +29,18 @@ def assert_lists_sets(rows: list[dict], all_sets: list[dict], *keys: str) -> Non
     for row in rows:
         wanted = by_key[tuple(row[key] for key in keys)]
         assert row.pop("n_sets", len(wanted)) == len(wanted)
-        assert row.pop("set_references") == (",".join(entry["set_reference"] for entry in wanted) or None)
+        assert row.pop("set_references") == (
+            ",".join(entry["set_reference"] for entry in wanted) or None
+        )
         for listed, entry in zip(json.loads(row.pop("sets_json") or "[]"), wanted, strict=True):
             assert len(listed) == 6
-            assert plain(datetime.fromisoformat(listed["etl_ingested_at"])) == entry["etl_ingested_at"]
-            assert all(listed[name] == entry[name] for name in ("set_reference", "exercise_name", "mean_power"))
+            assert plain(
+                datetime.fromisoformat(listed["etl_ingested_at"])
+            ) == entry["etl_ingested_at"]
+            assert all(
+                listed[name] == entry[name]
+                for name in ("set_reference", "exercise_name", "mean_power")
+            )
 
 
 def test_same_day_sets_are_listed_newest_first(spark, data_dir, newest_sets_first):
@@ -66,13 +75,23 @@ def test_the_wide_table_is_its_parts_side_by_side(spark, data_dir):
     views.wide_athlete_table(spark, data_dir)
     wide = spark.table("wide_athlete_table")
     expected = defaultdict(dict)
-    parts = (views.stats_flat_view, views.stats_identity_resolution, views.stats_same_day_sets, views.stats_same_day_sleep, views.roster_only_rows)
+    parts = (
+        views.stats_flat_view,
+        views.stats_identity_resolution,
+        views.stats_same_day_sets,
+        views.stats_same_day_sleep,
+        views.roster_only_rows,
+    )
     for row in (row for part in parts for row in rows_of(part(spark, data_dir))):
         key = row.get("row_key") or f"stats:{row['ingest_id']}"
         expected[key].update(row, row_key=key)
-    assert_same_rows(wide, [{name: row.get(name) for name in wide.columns} for row in expected.values()])
+    assert_same_rows(
+        wide, [{name: row.get(name) for name in wide.columns} for row in expected.values()]
+    )
 
 
 def test_each_wearable_resource_has_a_cohort_view(spark, dirty_dir):
     resources = column_of(views.cohort_wearable(spark, dirty_dir), "resource")
-    assert column_of(spark.table("cohort_sleep"), "resource") == [r for r in resources if r == "sleep"]
+    assert column_of(spark.table("cohort_sleep"), "resource") == [
+        r for r in resources if r == "sleep"
+    ]
