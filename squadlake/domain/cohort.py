@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.domain.stats import with_payload
 from squadlake.functions.text import digits_as_number, has_text, lowered
 from squadlake.functions.times import moment_literal
 from squadlake.operators.latest import newest_per_key
-from squadlake.operators.stats import with_payload
 
 MATCH_FLAGS = ("by_id", "by_payload", "by_jersey")
 
@@ -36,7 +36,7 @@ def _flagged(rows: DataFrame, flag: str, key: Column, keys: DataFrame) -> DataFr
     return matched.selectExpr("* EXCEPT (_known)", f"_known IS NOT NULL AS {flag}")
 
 
-def rostered_stats(
+def _matched_stats(
     stats: DataFrame, identity: DataFrame, roster: DataFrame, *names: str
 ) -> DataFrame:
     """The raw stats rows that match the roster in any of three ways, with a flag for each.
@@ -55,6 +55,15 @@ def rostered_stats(
     return rows.where(" OR ".join(MATCH_FLAGS)).select(*stats.columns, *MATCH_FLAGS, *names)
 
 
+def rostered_stats(stats: DataFrame, identity: DataFrame, roster: DataFrame) -> DataFrame:
+    """The raw stats rows of the roster, with ``by_id``, ``by_payload`` and ``by_jersey``.
+
+    Rows are matched without their documents, which join in once, on the unique id.
+    """
+    matched = _matched_stats(stats, identity, roster).select("ingest_id", *MATCH_FLAGS)
+    return stats.join(matched, "ingest_id")
+
+
 def rostered_sets(sets: DataFrame, roster: DataFrame) -> DataFrame:
     """The raw sets whose athlete reference is all digits and, as a number, a roster id."""
     is_rostered = digits_as_number("athlete_reference") == F.col("strength_id")
@@ -100,7 +109,7 @@ def latest_positions(
         *((by_labels, by_activity) if jersey_first else (by_activity, by_labels)),
         "activity_id",
     )
-    rows = rostered_stats(
+    rows = _matched_stats(
         stats,
         identity,
         roster,

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.domain import jumps, stats, strength, wearable, wellness
+from squadlake.domain.identity import Owners
 from squadlake.functions.numbers import finite
-from squadlake.operators import jumps, stats, strength, wearable, wellness
-from squadlake.operators.identity import Owners
 
 ATHLETE_DAY = ["internal_key", "day"]
 

@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadlake.operators import clustering, stats
-from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.domain import stats
+from squadlake.domain.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.domain.wellness import HIGHEST_SCORE, LOWEST_SCORE
+from squadlake.operators import clustering
 from squadlake.operators.regression import LinearModel, Moments
-from squadlake.operators.wellness import HIGHEST_SCORE, LOWEST_SCORE
 
 RECOVERY_FEATURES = ("sleep_hours", "previous_load")
 

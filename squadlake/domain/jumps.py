@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.domain import sensor
+from squadlake.domain.sensor import MICROS_PER_TICK, STREAM
 from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.times import MICROS_PER_SECOND, is_real_time
-from squadlake.operators import sensor
 from squadlake.operators.frames import fits_broadcast, row_bytes
-from squadlake.operators.sensor import MICROS_PER_TICK, STREAM
 from squadlake.session import checkpointed_with_totals
 
 # A jump's context reaches this far before and after its take-off, in microseconds.

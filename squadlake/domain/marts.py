@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.domain import jumps, stats, strength, wearable, wellness
+from squadlake.domain.daily import ATHLETE_DAY, DailySeries, moved
 from squadlake.functions.text import has_text, lowered
-from squadlake.operators import jumps, stats, strength, wearable, wellness
-from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
 from squadlake.operators.frames import stacked
 from squadlake.operators.latest import LOAD_ORDER
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.domain.daily import ATHLETE_DAY, DailySeries, moved
+from squadlake.domain.wellness import METRICS
 from squadlake.functions.numbers import NOISE, denoised
-from squadlake.operators.daily import ATHLETE_DAY, DailySeries, moved
 from squadlake.operators.frames import stacked
 from squadlake.operators.regression import LinearModel, Moments
 
@@ -31,6 +32,9 @@ CAUSES = {
 # The causes overlap, a hard day being part of a hard week, so their weights are shrunk a little.
 CAUSE_RIDGE = 0.05
 
+# A cause is listed only if it accounts for at least this share of a change.
+MIN_CAUSE_SHARE = 0.05
+
 
 def _days_before(days: int) -> Window:
     return Window.partitionBy("internal_key").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
@@ -87,7 +91,7 @@ def departures(series: DailySeries) -> DataFrame:
     their difference. A cause that was not measured counts as usual.
     """
     measured = (
-        "jump_height", "player_load", "volume_kg", "sleep_hours", *series.scores().columns[2:]
+        "jump_height", "player_load", "volume_kg", "sleep_hours", *METRICS
     )
     sources = [
         series.jumping(measured_only=True),
@@ -98,7 +102,12 @@ def departures(series: DailySeries) -> DataFrame:
     ]
 
     def total(name: str, days: int) -> Column:
-        return F.coalesce(F.sum(name).over(_days_before(days)), F.lit(0.0))
+        """The sum over the days before, or null while the athlete's history is shorter."""
+        first_day = F.first("day").over(
+            Window.partitionBy("internal_key").orderBy(F.unix_date("day"))
+        )
+        so_far = F.coalesce(F.sum(name).over(_days_before(days)), F.lit(0.0))
+        return F.when(F.datediff("day", first_day) >= days, so_far)
 
     return (
         stacked(sources)
@@ -144,11 +153,12 @@ def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float)
     remainder = """named_struct(
         'effect', change - aggregate(strongest_first, 0D, (sum, c) -> sum + c.effect),
         'cause', 'unexplained', 'source', 'none', 'value', NULL, 'usual', NULL)"""
+    matters = f"try_divide(c.effect, change) >= {MIN_CAUSE_SHARE}"
     day = (*ATHLETE_DAY, "jump_height", "baseline", "change")
     return (
         days.where(F.abs("change") >= min_change)
         .selectExpr(
-            *day, f"sort_array(filter(array({causes}), c -> c.effect * change > 0)) AS pushing"
+            *day, f"sort_array(filter(array({causes}), c -> {matters})) AS pushing"
         )
         .selectExpr(*day, "IF(change < 0, pushing, reverse(pushing)) AS strongest_first")
         .selectExpr(*day, f"posexplode(array_append(strongest_first, {remainder})) AS (place, c)")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents, fields
-from squadlake.sources.folders import spread
 from squadlake.sources.responses import is_good
 
 # A sample's measured columns, and the vendor's names for them.
@@ -58,7 +57,7 @@ def _with_first_block(responses: DataFrame, sample_type: str) -> DataFrame:
         documents.let(F.get(documents.elements(documents.guarded("body", "{")), 0), from_text),
     )
     if_ok = F.when(F.col("status") == 200, first_block)
-    rows = spread(responses, "response_id").select("*", F.inline_outer(F.array(if_ok)))
+    rows = responses.select("*", F.inline_outer(F.array(if_ok)))
     return fields.with_fields(rows, "labels", **BLOCK_FIELDS)
 
 

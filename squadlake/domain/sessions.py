@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from squadlake.domain import stats, wearable
+from squadlake.domain.identity import Owners
 from squadlake.functions.numbers import positive
 from squadlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, from_epoch
-from squadlake.operators import intervals, stats, wearable
-from squadlake.operators.identity import Owners
+from squadlake.operators import intervals
 from squadlake.operators.latest import LOAD_ORDER
 
 

@@ -10,8 +10,8 @@ from squadlake.functions.numbers import positive
 from squadlake.functions.text import as_uuid
 from squadlake.functions.times import from_epoch
 from squadlake.operators.changes import with_versions
-from squadlake.operators.latest import LOAD_ORDER, newest_per_key, newest_with_totals
-from squadlake.sources.folders import spread
+from squadlake.operators.latest import LOAD_ORDER, current_rows, newest_with_totals
+from squadlake.operators.spreading import spread
 
 # The common fields of a stats document.
 LABELS = (
@@ -73,7 +73,7 @@ def dated_stats(stats: DataFrame, *names: str) -> DataFrame:
 
 def current_stats(stats: DataFrame, *names: str) -> DataFrame:
     """The newest of :func:`dated_stats` per activity and athlete. Documents are not shuffled."""
-    return newest_per_key(dated_stats(stats, *names).drop("stats_payload"), STATS_KEY)
+    return current_rows(dated_stats(stats, *names).drop("stats_payload"), STATS_KEY)
 
 
 def flat_stats(stats: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def with_narrow_metrics(stats: DataFrame) -> DataFrame:
     a string that spells one, offends; so does a payload that is no JSON object.
     """
     parsed = fields.with_fields(
-        stats,
+        spread(stats, "ingest_id"),
         "stats_payload",
         _is_object=fields.is_object(),
         **{name: fields.number(name, booleans=False) for name in NARROW_METRICS},

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.domain.allowlist import Allowlist
 from squadlake.functions import documents, fields
 from squadlake.functions.numbers import denoised, finite, positive
 from squadlake.functions.text import digits_as_number, has_text, lowered
@@ -19,8 +20,7 @@ from squadlake.functions.times import (
     from_mixed_epoch,
     in_lookback,
 )
-from squadlake.operators.allowlist import Allowlist
-from squadlake.operators.latest import LOAD_ORDER, first_per_key, newest_per_key, newest_with_totals
+from squadlake.operators.latest import LOAD_ORDER, current_rows, first_per_key, newest_with_totals
 from squadlake.sources.responses import (
     CATALOG_RESOURCES,
     ORIGIN,
@@ -137,7 +137,7 @@ def typed_sets(sets: DataFrame) -> DataFrame:
 
 def current_sets(sets: DataFrame) -> DataFrame:
     """The newest pull of each set, with the columns of :func:`typed_sets`."""
-    return typed_sets(newest_per_key(sets, ["set_reference"]))
+    return typed_sets(current_rows(sets, ["set_reference"]))
 
 
 def silver_sets(sets: DataFrame) -> DataFrame:

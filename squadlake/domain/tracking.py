@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.domain.allowlist import Allowlist
 from squadlake.functions import documents, fields
 from squadlake.functions.text import ZERO_UUID, as_uuid, has_text
 from squadlake.functions.times import from_epoch
-from squadlake.operators.allowlist import Allowlist
 from squadlake.sources.responses import ORIGIN, RESPONSE_ORDER, answers, list_records
 
 # The names under which the vendor sends an athlete's id and jersey, in order of precedence.

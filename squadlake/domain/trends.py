@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadlake.operators.daily import ATHLETE_DAY
+from squadlake.domain.daily import ATHLETE_DAY
 
 # The grains of a trend, and the calendar unit of each.
 GRAINS = {"week": "week", "month": "month", "season": "year"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squadlake.functions import fields
 from squadlake.functions.text import as_uuid, null_if_empty, stripped
 from squadlake.functions.times import MICROS_PER_HOUR
-from squadlake.operators.latest import LOAD_ORDER, newest_per_key
+from squadlake.operators.latest import LOAD_ORDER, current_rows
 from squadlake.sources.responses import ORIGIN, PAGED_RESOURCES, page_records
 
 RECORD_KEY = ("resource", "user_id", "record_id")
@@ -108,7 +108,7 @@ def sync_runs(responses: DataFrame, outcomes: DataFrame, lookback_days: int) ->
 
 def current_records(wearable: DataFrame, resources: Sequence[str], *names: str) -> DataFrame:
     """The newest pull of each record of some resources, with its times and the named scores."""
-    rows = newest_per_key(wearable.where(F.col("resource").isin(*resources)), RECORD_KEY[::-1])
+    rows = current_rows(wearable.where(F.col("resource").isin(*resources)), RECORD_KEY)
     scores = {name: fields.number(f"score.{name}") for name in names}
     return fields.with_fields(rows, "payload", **TIME_FIELDS, **scores)
 

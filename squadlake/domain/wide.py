@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.domain.profiles import latest_profiles
+from squadlake.domain.stats import dated_stats
+from squadlake.domain.strength import typed_sets
 from squadlake.functions import fields
 from squadlake.functions.documents import JSON_OUTPUT
 from squadlake.functions.text import has_text, lowered
 from squadlake.operators.frames import stacked
 from squadlake.operators.latest import LOAD_ORDER, newest_per_key
-from squadlake.operators.profiles import latest_profiles
-from squadlake.operators.stats import dated_stats
-from squadlake.operators.strength import typed_sets
 
 PERSON_COLUMNS = (
     "identity_id", "internal_key", "display_name", "strength_id", "profile_id", "wearable_user_id",

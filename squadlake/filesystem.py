@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
-
-# Below this many file bytes per core, a Parquet input tends to have fewer row groups than cores.
-SPREAD_BELOW_BYTES = 16 * 2**20
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -28,8 +23,8 @@ class Location:
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
     def size(self) -> int:
-        """The file's length in bytes."""
-        return self._file_system.getFileStatus(self._path).getLen()
+        """The bytes in the file, or in all files below the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def create(self, text: str) -> None:
         """Write a small file, which must be new."""
@@ -38,17 +33,3 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-
-
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Hand the rows of a few small files to all cores, ahead of costly work on each row.
-
-    JSON compresses so well that one row group can hold minutes of parsing. Any larger input is
-    split well enough by its scan and is returned as it is, without a shuffle.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, unique_key) if size < cores * SPREAD_BELOW_BYTES else rows

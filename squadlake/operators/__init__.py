@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths."""
+"""General DataFrame operators that stay balanced when one key holds much of the data."""

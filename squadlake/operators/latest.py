@@ -26,6 +26,14 @@ def newest_per_key(
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
+def current_rows(raw: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """The newest raw row of each natural key.
+
+    A hash leads the sort, because the ids themselves share long prefixes and compare slowly.
+    """
+    return newest_per_key(raw, [F.xxhash64(*natural_key), *natural_key])
+
+
 def newest_with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """The newest raw row of each key, beside aggregates over all the key's rows."""
     values = F.struct(*(name for name in rows.columns if name not in keys))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.domain import audits, profiles, stats, wearable
 from squadlake.functions.text import digits_as_number
-from squadlake.operators import audits, profiles, stats, wearable
 from squadlake.operators.frames import stacked
+from squadlake.operators.spreading import spread
 from squadlake.sources.files import json_files
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import all_records
@@ -39,7 +40,8 @@ def payload_key_profile(
     """Write a JSON report of the keys in the vendors' documents, with their counts and types."""
     lake = Lake(spark, data_dir, store_dir)
     documents = stacked(
-        lake.read(table).selectExpr(f"{dataset} AS dataset", f"{document} AS document")
+        spread(lake.read(table), "ingest_id")
+        .selectExpr(f"{dataset} AS dataset", f"{document} AS document")
         for table, dataset, document in (
             (STATS_RAW, "'stats'", "stats_payload"),
             (STRENGTH_SETS, "'sets'", "raw"),

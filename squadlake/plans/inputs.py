@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from squadlake.operators.allowlist import Allowlist
-from squadlake.operators.daily import DailySeries
-from squadlake.operators.identity import Owners
+from squadlake.domain.allowlist import Allowlist
+from squadlake.domain.daily import DailySeries
+from squadlake.domain.identity import Owners
 from squadlake.sources import tables
 from squadlake.sources.lake import Lake
 from squadlake.sources.roster_sheet import sheet_entries

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadlake.domain import events, sightings, strength, tracking
 from squadlake.functions.text import has_text
-from squadlake.operators import events, sightings, strength, tracking
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import ORIGIN, answers, quarantined
 from squadlake.sources.tables import API_RESPONSES, Table

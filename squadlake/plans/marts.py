@@ -8,8 +8,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.domain import marts, sessions, trends, wellness
 from squadlake.functions.times import DateRange, as_utc
-from squadlake.operators import marts, sessions, trends, wellness
 from squadlake.plans.inputs import owners_of, series_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import (

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.operators import forecasts, readiness
-from squadlake.operators.daily import ATHLETE_DAY
+from squadlake.domain import forecasts, readiness
+from squadlake.domain.daily import ATHLETE_DAY
 from squadlake.operators.regression import LinearModel, Moments
 from squadlake.plans.inputs import series_of
 from squadlake.session import checkpointed

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadlake.operators import identity, profiles, stats, strength
+from squadlake.domain import identity, profiles, stats, strength
 from squadlake.plans.inputs import owners_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import (

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadlake.domain import accounts, cohort, tracking
 from squadlake.functions.text import folded
-from squadlake.operators import accounts, cohort, tracking
 from squadlake.plans.inputs import allowlist_of, entries_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import ORIGIN, answers

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.operators import jumps, sensor, sensor_responses
+from squadlake.domain import jumps, sensor, sensor_responses
 from squadlake.plans.inputs import owners_of
 from squadlake.plans.rejects import reject, rejects_table
 from squadlake.sources.lake import Lake

@@ -9,9 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.domain import stats, strength, wearable
+from squadlake.domain.identity import with_strength_owner
 from squadlake.functions.times import as_utc
-from squadlake.operators import stats, strength, wearable
-from squadlake.operators.identity import with_strength_owner
 from squadlake.operators.latest import merge_newest
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import ATHLETE_IDENTITY, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table

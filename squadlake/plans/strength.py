@@ -6,8 +6,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadlake.domain import strength
 from squadlake.functions.times import DateRange
-from squadlake.operators import strength
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STRENGTH_SETS
 

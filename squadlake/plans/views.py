@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.operators import cohort, stats, strength, wide
+from squadlake.domain import cohort, stats, strength, wide
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import PAGED_RESOURCES
 from squadlake.sources.tables import (

@@ -13,6 +13,10 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A vendor document that repeats a key is still a document; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows of JSON are many times their file size; without this Spark would broadcast large ones.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # A side whose size was measured while the query ran may be larger than an estimated one.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached frames by their data, so that they are not written as crumbs.
@@ -25,6 +29,10 @@ JOB_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Shuffles start with a partition per this many bytes of input files, within a limit per core.
+FILE_BYTES_PER_PARTITION = 8 * 2**20
+MAX_PARTITIONS_PER_CORE = 24
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -50,6 +58,20 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def size_shuffles_for(spark: SparkSession, file_bytes: int) -> None:
+    """Raise the number of partitions that shuffles start with, if it is too low for an input.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    limit = MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    wanted = min(file_bytes // FILE_BYTES_PER_PARTITION, limit)
+    if wanted > int(
+        spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    ):
+        spark.conf.set(setting, wanted)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import session
+from squadlake.filesystem import Location
 from squadlake.operators.latest import newest_per_key
-from squadlake.sources.folders import Location
 from squadlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,10 @@ class Lake:
 
     def delivered(self, table: Table) -> DataFrame:
         """A delivered table as it was delivered."""
-        return self.spark.read.schema(table.ddl).parquet(self.delivered_path(table))
+        path = self.delivered_path(table)
+        rows = self.spark.read.schema(table.ddl).parquet(path)
+        session.size_shuffles_for(self.spark, Location(self.spark, path).size())
+        return rows
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later loads do not change the returned frame."""

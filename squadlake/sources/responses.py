@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import documents
 from squadlake.functions.text import has_text
-from squadlake.sources.folders import spread
+from squadlake.operators.latest import newest_per_key
+from squadlake.operators.spreading import spread, tasks_for_small
 
 CALL = ("pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page")
 CHAIN = ("pull_id", "user_id", "resource")
@@ -37,10 +38,13 @@ def answers(responses: DataFrame, *resources: str, among: DataFrame | None = Non
     """The answers for some resources, failed ones included.
 
     ``among`` keeps only the calls that equal one of its rows in all its columns. The choice is
-    made without the bodies, which then move at most once and on a unique id.
+    made without the bodies, which then move at most once and on a unique id. A small input has
+    to be spread over the cores anyway, and is settled in that same shuffle.
     """
     tries = responses.where(F.col("resource").isin(*resources))
     wanted = tries if among is None else tries.join(among.distinct(), among.columns, "left_semi")
+    if tasks := tasks_for_small(tries):
+        return newest_per_key(wanted.repartition(tasks, *CALL), CALL, ["response_id"])
     return tries.join(answer_ids(wanted), "response_id", "left_semi")
 
 
@@ -54,7 +58,7 @@ def explode_records(responses: DataFrame, records: Column, **steps: Column) -> D
 
     ``steps`` are worked out once per response, for ``records`` to refer to by name.
     """
-    rows = spread(responses, "response_id").where("status = 200")
+    rows = responses.where("status = 200")
     for name, step in steps.items():
         rows = documents.with_evaluated(rows, name, step)
     return rows.select("*", F.posexplode(records).alias("pos", "record")).drop("body", *steps)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import fields
 from squadlake.functions.text import PLACEHOLDERS, find_uuid, stripped, without_placeholder
+from squadlake.operators.spreading import spread
 
 # A first row that holds these words between its cells is a header.
 HEADER_WORDS = ("strength", "api")
@@ -65,9 +66,9 @@ def _row_document() -> Column:
 
 def _judged_rows(sheets: DataFrame) -> DataFrame:
     """Every data row with its typed cells, and the ``problem`` that makes it no entry."""
-    rows = sheets.join(_headers(sheets), "sheet_id", "left").where("layout IS NULL OR row_no <> 0")
+    rows = spread(sheets, "sheet_id", "row_no").join(_headers(sheets), "sheet_id", "left")
     typed = fields.with_fields(
-        rows,
+        rows.where("layout IS NULL OR row_no <> 0"),
         _row_document(),
         **{name: fields.text(name) for name in COLUMN_WORDS if name != "strength_id"},
         strength_id=fields.integer("strength_id"),

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.operators import jumps, sensor
-from squadlake.operators.sensor import STREAM
+from squadlake.domain import jumps, sensor
+from squadlake.domain.sensor import STREAM
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table
 from squadlake.streaming.batches import arriving, store_new_batches

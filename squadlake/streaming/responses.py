@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.operators import load_index, stats, tracking
+from squadlake.domain import load_index, stats, tracking
 from squadlake.operators.frames import stacked
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of

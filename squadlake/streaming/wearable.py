@@ -7,9 +7,9 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.domain.wearable import RECORD_KEY
 from squadlake.functions import fields
 from squadlake.operators.latest import merge_newest, newest_with_totals
-from squadlake.operators.wearable import RECORD_KEY
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.tables import WEARABLE_RAW, Table
 from squadlake.streaming.batches import arriving, store_new_batches

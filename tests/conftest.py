@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch),
     }
     session = build_session("local[*]", settings)

@@ -146,7 +146,7 @@ def is_profile(value) -> bool:
 
 
 def grouped_profiles(content) -> list[tuple[tuple, int, dict, dict]]:
-    """Each profile of a group as (place in the text, depth of its list of groups, group, profile)."""
+    """Each profile of a group as (place in the text, depth of its groups, group, profile)."""
     found, level = [], [((), content)] if isinstance(content, dict) else []
     for depth in range(9):
         below = []
@@ -396,9 +396,8 @@ class ByHand:
             elif r["resource"] in ("activities", "stats", "participants"):
                 reason = list not in (type(content), type(member(content, "data"))) and "shape"
             else:
-                reason = r["resource"] in PAGED and type(
-                    member(content, "records")
-                ) is not list and "shape"
+                has_records = isinstance(member(content, "records"), list)
+                reason = r["resource"] in PAGED and not has_records and "shape"
             if reason:
                 rows.append({**r, "reason": reason, "bad_lines": bad_lines})
         return only(rows, "response_id", "pull_id", "resource", "status", "reason", "bad_lines")
@@ -674,9 +673,10 @@ class ByHand:
         return rows
 
     def strength_sets_ingest(self) -> list[dict]:
-        texts = "athlete_reference athlete_name exercise_name velocity_zone activity_name activity_reference"
-        doubles = """recorded modified athlete_weight bar_weight height dip mean_velocity peak_velocity
-            mean_power peak_power mean_watts_per_kg peak_watts_per_kg"""
+        texts = """athlete_reference athlete_name exercise_name velocity_zone activity_name
+            activity_reference"""
+        doubles = """recorded modified athlete_weight bar_weight height dip mean_velocity
+            peak_velocity mean_power peak_power mean_watts_per_kg peak_watts_per_kg"""
         return [
             {
                 "pull_id": row["pull_id"],

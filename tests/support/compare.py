@@ -53,6 +53,7 @@ def _equal(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both hold the same rows. Doubles may differ by rounding."""
     actual, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (actual, expected))
+    assert len(actual) == len(expected)
     cells = [cell for row in actual + expected for cell in row.items()]
     inexact = {name for name, value in cells if isinstance(value, float | dict | list)}
 
@@ -65,5 +66,4 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         wrong = {
             name: (got[name], wanted[name]) for name in got if not _equal(got[name], wanted[name])
         }
-        assert not wrong, f"got and wanted {wrong} in {got} ({len(actual)} rows for {len(expected)})"
-    assert len(actual) == len(expected)
+        assert not wrong, f"got and wanted {wrong} in {got}"

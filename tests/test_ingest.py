@@ -6,8 +6,9 @@ import json
 
 import pytest
 
-from squadlake.operators import frames, stats
-from squadlake.operators.allowlist import EmptyAllowlistError
+from squadlake.domain import stats
+from squadlake.domain.allowlist import EmptyAllowlistError
+from squadlake.operators import frames
 from squadlake.plans import exports, ingest, load_index, roster
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STATS_RAW

@@ -46,7 +46,9 @@ def assert_lists_sets(rows: list[dict], all_sets: list[dict], *keys: str) -> Non
 def test_same_day_sets_are_listed_newest_first(spark, data_dir, newest_sets_first):
     rows = rows_of(views.stats_same_day_sets(spark, data_dir))
     assert_lists_sets(rows, newest_sets_first, "strength_id", "day")
-    rest = "SELECT ingest_id, day, strength_id FROM typed_stats JOIN resolved_stats USING (ingest_id)"
+    rest = """
+        SELECT ingest_id, day, strength_id FROM typed_stats JOIN resolved_stats USING (ingest_id)
+    """
     assert_same_rows(rows, query(data_dir, with_shared_terms(rest)))
 
 
