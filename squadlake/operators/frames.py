@@ -18,6 +18,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def split_by_null(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a value in a column, and those that have none."""
+    return rows.where(F.col(name).isNotNull()), rows.where(F.col(name).isNull())
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Put aggregates of each row's group beside it.
 

@@ -14,22 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import moment_literal
-from squadlake.operators.frames import stacked
+from squadlake.operators.frames import fits_broadcast, row_bytes, stacked
 from squadlake.plans.rejects import rejects_table
-from squadlake.session import checkpointed
+from squadlake.session import checkpointed, checkpointed_with_totals
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.tables import Table
 
 # Ids are packed only while one load uses no more of the 63-bit range than this.
 _MAX_ID_SPAN = 2**50
 
+WHOLE_PULL = "all"
+
 
 @dataclass(frozen=True)
 class Step:
-    """One source's nightly load. The first of its ``tables`` is its main one."""
+    """One source's nightly load. The first of its ``tables`` is its main one.
+
+    A run that covers only a part of each pull names that part as its ``scope``. It then leaves
+    the pull pending for a run over the whole.
+    """
 
     name: str
     tables: tuple[Table, ...]
+    scope: str = WHOLE_PULL
 
     @property
     def rejects(self) -> Table:
@@ -39,39 +46,63 @@ class Step:
     def log(self) -> Table:
         return Table(
             f"{self.name}_pulls",
-            "pull_id BIGINT, table_name STRING, ok BOOLEAN, inserted BIGINT, skipped BIGINT",
+            """pull_id BIGINT, scope STRING, table_name STRING, ok BOOLEAN, inserted BIGINT,
+            skipped BIGINT""",
         )
 
-    def pending(self, lake: Lake, responses: DataFrame) -> DataFrame:
-        """The responses of the pulls that this step has not stored yet."""
+    def verdicts(self, lake: Lake) -> DataFrame:
+        """The log rows that settle a pull for this step's scope."""
+        return lake.read(self.log).where(F.col("scope").isin(WHOLE_PULL, self.scope))
+
+    def pending(self, lake: Lake, responses: DataFrame) -> DataFrame | None:
+        """The responses of the pulls that are still to be stored, or ``None`` if all are done.
+
+        Pull ids grow with time, so their range lets the scan skip the files of earlier nights.
+        """
         if not lake.folders(self.log):
             return responses
-        return responses.join(lake.read(self.log), "pull_id", "left_anti")
+        pulls, found = checkpointed_with_totals(
+            pulls_without(responses, self.verdicts(lake)),
+            first=F.min("pull_id"),
+            size=F.sum(row_bytes()),
+        )
+        if found["first"] is None:
+            return None
+        pulls = F.broadcast(pulls) if fits_broadcast(found["size"]) else pulls
+        return responses.where(F.col("pull_id") >= found["first"]).join(
+            pulls, "pull_id", "left_semi"
+        )
 
     def finish(self, load: Load, responses: DataFrame, rejects: Sequence[DataFrame]) -> None:
         """Store the rejects, and log every pull of ``responses`` by what the load really wrote."""
         load.append(self.rejects, stacked(rejects))
         names = [table.name for table in self.tables]
-        entries = [
-            responses.select("pull_id", F.explode(F.lit(names)).alias("table_name")),
-            load.written(self.rejects).selectExpr(
-                "pull_id",
-                f"coalesce(skipped_in, '{names[0]}') AS table_name",
-                "skipped_in",
-                "fails_pull",
-            ),
-            *(
-                load.written(table)
-                .selectExpr("pull_id", f"'{table.name}' AS table_name", "true AS stored")
-                for table in self.tables
-            ),
-        ]
-        counts = stacked(entries).groupBy("pull_id", "table_name").agg(
+        expected = responses.select("pull_id", F.explode(F.lit(names)).alias("table_name"))
+        problems = load.written(self.rejects).withColumn(
+            "table_name", F.coalesce("skipped_in", F.lit(names[0]))
+        )
+        stored = (
+            load.written(table).selectExpr("pull_id", f"'{name}' AS table_name", "true AS stored")
+            for name, table in zip(names, self.tables)
+        )
+        counts = stacked([expected, problems, *stored]).groupBy("pull_id", "table_name").agg(
             F.expr("count_if(fails_pull) = 0 AS ok"),
             F.count("stored").alias("inserted"),
             F.count("skipped_in").alias("skipped"),
         )
-        load.append(self.log, counts)
+        load.append(self.log, counts.withColumn("scope", F.lit(self.scope)))
+
+
+def pulls_without(responses: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct ``pull_id`` values of ``responses`` that ``rows`` does not have."""
+    pulls, present = (frame.select("pull_id").distinct() for frame in (responses, rows))
+    return pulls.join(present, "pull_id", "left_anti")
+
+
+def without_stored(lake: Lake, table: Table, rows: DataFrame, part: Sequence[str]) -> DataFrame:
+    """The rows whose ``part`` of a pull was not already stored by a run with a narrower scope."""
+    stored = lake.read_matching(table, rows, part).select(*part).distinct()
+    return rows.join(stored, list(part), "left_anti")
 
 
 def appended(lake: Lake, table: Table) -> DataFrame:

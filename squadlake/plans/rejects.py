@@ -35,6 +35,7 @@ def reject(
     rows: DataFrame,
     reason: Column | str,
     content: str | None = None,
+    *,
     skipped_in: Table | None = None,
     fails_pull: Column | bool = False,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import load_index, stats, tracking
-from squadlake.operators.frames import stacked
+from squadlake.operators.frames import split_by_null, stacked
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.load_index import RESULT_DOCUMENTS
@@ -41,15 +41,13 @@ def stream_stats_ingest(
     allowlist.require(allowlist.tracking_kind)
 
     def store(load: Load, batch: DataFrame) -> None:
-        staged = load.shared(tracking.staged_stats(
-            tracking.with_source_activity(tracking.stats_records(batch, allowlist))
-        ))
-        unusable = reject(
-            staged.where("activity_id IS NULL"), "activity id is no UUID", "stats_payload"
+        records = tracking.with_source_activity(tracking.stats_records(batch, allowlist))
+        usable, unusable = split_by_null(load.shared(tracking.staged_stats(records)), "activity_id")
+        load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, loaded_at=None))
+        no_uuid = reject(
+            unusable, "activity id is no UUID", "stats_payload", skipped_in=LOADED_STATS
         )
-        load.append(STREAM_REJECTS, stacked([failed_calls(batch), unusable]))
-        usable = staged.where("activity_id IS NOT NULL")
-        load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, None))
+        load.append(STREAM_REJECTS, stacked([failed_calls(batch), no_uuid]))
 
     landed = arriving(lake, API_RESPONSES, files_per_batch).where("resource = 'stats'")
     store_new_batches(lake, "stats", landed, store)

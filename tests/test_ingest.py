@@ -9,7 +9,7 @@ import pytest
 from squadlake.domain import stats
 from squadlake.domain.allowlist import EmptyAllowlistError
 from squadlake.operators import frames
-from squadlake.plans import exports, ingest, load_index, roster
+from squadlake.plans import exports, ingest, load_index, roster, wearable_sync
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STATS_RAW
 from squadlake.streaming.responses import stream_stats_ingest
@@ -164,36 +164,44 @@ def wearable_dir(tmp_path) -> str:
 
 
 def test_a_failed_user_stores_nothing_and_is_listed(spark, wearable_dir, store):
-    assert column_of(ingest.wearable_ingest(spark, wearable_dir, store), "user_id") == ["u1", "u1"]
-    runs = ingest.wearable_run_audit(spark, wearable_dir, store)
+    assert column_of(
+        wearable_sync.wearable_ingest(spark, wearable_dir, store), "user_id"
+    ) == ["u1", "u1"]
+    runs = wearable_sync.wearable_run_audit(spark, wearable_dir, store)
     assert runs.select("pull_id", "ok", "n_users", "n_failed").collect() == [(1, False, 2, 1)]
     lake = Lake(spark, wearable_dir, store)
     error = "workout key tmp-1 is no UUID"
-    users = lake.read(ingest.WEARABLE_RUN_USERS).select("user_id", "error", "n_cycle")
+    users = lake.read(wearable_sync.WEARABLE_RUN_USERS).select("user_id", "error", "n_cycle")
     assert sorted(users.collect()) == [("u1", None, 1), ("u2", error, None)]
-    assert column_of(lake.read(ingest.WEARABLE.rejects), "reason") == ["no allowed user", error]
+    assert column_of(lake.read(wearable_sync.WEARABLE.rejects), "reason") == [
+        "no allowed user", error
+    ]
 
 
 def test_a_limited_wearable_sync_leaves_the_rest_for_a_later_run(spark, wearable_dir, store):
-    limited = ingest.wearable_ingest(spark, wearable_dir, store, resources=["cycle"], user_id="u1")
+    limited = wearable_sync.wearable_ingest(
+        spark, wearable_dir, store, resources=["cycle"], user_id="u1"
+    )
     assert limited.select("user_id", "resource").collect() == [("u1", "cycle")]
-    whole = ingest.wearable_ingest(spark, wearable_dir, store)
+    whole = wearable_sync.wearable_ingest(spark, wearable_dir, store)
     assert sorted(whole.select("user_id", "resource").collect()) == [
         ("u1", "cycle"), ("u1", "workout")
     ]
-    assert column_of(Lake(spark, wearable_dir, store).read(ingest.WEARABLE_RUNS), "n_users") == [2]
+    assert column_of(
+        Lake(spark, wearable_dir, store).read(wearable_sync.WEARABLE_RUNS), "n_users"
+    ) == [2]
     with pytest.raises(ValueError, match="unknown resources"):
-        ingest.wearable_ingest(spark, wearable_dir, store, resources=["naps"])
+        wearable_sync.wearable_ingest(spark, wearable_dir, store, resources=["naps"])
 
 
 def test_a_dry_run_writes_no_table(spark, wearable_dir, tmp_path):
-    assert ingest.wearable_dry_run(spark, wearable_dir, tmp_path / "store").count() == 2
+    assert wearable_sync.wearable_dry_run(spark, wearable_dir, tmp_path / "store").count() == 2
     assert not (tmp_path / "store").exists()
 
 
 @pytest.mark.parametrize("job", [
     ingest.tracking_stats_ingest, ingest.strength_sets_ingest, ingest.profiles_ingest,
-    ingest.wearable_ingest, exports.strength_reps_export, load_index.load_index_runs,
+    wearable_sync.wearable_ingest, exports.strength_reps_export, load_index.load_index_runs,
     roster.tracking_scope_by_id, stream_stats_ingest,
 ])
 def test_an_empty_allowlist_stops_the_job(spark, tmp_path, store, job):
