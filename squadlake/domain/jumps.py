@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,8 @@ BOUT_GAP = 30 * MICROS_PER_SECOND
 
 def is_jump() -> Column:
     """Whether an event has a time and a jump attribute above zero."""
-    return is_real_time("event_time") & F.expr(
-        "jump_attribute > 0 AND jump_attribute < double('inf')"
-    )
+    attribute = F.col("jump_attribute")
+    return is_real_time("event_time") & (attribute > 0) & (attribute < math.inf)
 
 
 def jumps(events: DataFrame) -> DataFrame:
@@ -150,13 +150,14 @@ def spikes_per_day(owned_jumps: DataFrame) -> DataFrame:
     )
 
 
-def _joined(pieces: DataFrame, group: Column | str) -> DataFrame:
-    return pieces.groupBy(*STREAM, group).agg(
+def _joined(pieces: DataFrame, group: Column) -> DataFrame:
+    """One piece for all those of a stream that agree in ``group``."""
+    return pieces.groupBy(*STREAM, group.alias("group")).agg(
         F.min("start_at").alias("start_at"),
         F.max("end_at").alias("end_at"),
         *(F.sum(name).alias(name) for name in ("n_jumps", "n_heights", "sum_height")),
         F.max("max_height").alias("max_height"),
-    ).select(pieces.columns)
+    ).drop("group")
 
 
 def bout_pieces(distinct_jumps: DataFrame) -> DataFrame:
@@ -181,7 +182,8 @@ def merge_bouts(pieces: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*STREAM).orderBy("start_at")
     ended = F.max("end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn(
-        "pause", F.unix_micros("start_at") - F.unix_micros(ended)
-    ).withColumn("bout", F.count_if(F.col("pause") > BOUT_GAP).over(in_order))
-    return _joined(numbered.select(*pieces.columns, "bout"), "bout").drop("bout")
+    numbered = (
+        pieces.withColumn("pause", F.unix_micros("start_at") - F.unix_micros(ended))
+        .withColumn("bout", F.count_if(F.col("pause") > BOUT_GAP).over(in_order))
+    )
+    return _joined(numbered, F.col("bout"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from squadlake.domain.daily import ATHLETE_DAY, DailySeries, moved
@@ -36,8 +36,12 @@ CAUSE_RIDGE = 0.05
 MIN_CAUSE_SHARE = 0.05
 
 
-def _days_before(days: int) -> Window:
-    return Window.partitionBy("internal_key").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+def _history() -> WindowSpec:
+    return Window.partitionBy("internal_key").orderBy(F.unix_date("day"))
+
+
+def _days_before(days: int) -> WindowSpec:
+    return _history().rangeBetween(-days, -1)
 
 
 def _norm(value: Column | str) -> Column:
@@ -103,9 +107,7 @@ def departures(series: DailySeries) -> DataFrame:
 
     def total(name: str, days: int) -> Column:
         """The sum over the days before, or null while the athlete's history is shorter."""
-        first_day = F.first("day").over(
-            Window.partitionBy("internal_key").orderBy(F.unix_date("day"))
-        )
+        first_day = F.first("day").over(_history())
         so_far = F.coalesce(F.sum(name).over(_days_before(days)), F.lit(0.0))
         return F.when(F.datediff("day", first_day) >= days, so_far)
 

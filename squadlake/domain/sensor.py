@@ -10,7 +10,9 @@ ten minutes, which bounds what one task sorts, and the slices are then stitched
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from squadlake.functions.numbers import finite, floor_div, positive
@@ -31,9 +33,8 @@ ZONE_TENTHS = (6, 7, 8, 9)
 
 def has_time() -> Column:
     """Whether a row has both parts of a time in the years 1-9999. Never null."""
-    return F.expr(
-        f"(ts >= {FIRST_SECOND} AND ts < {END_SECOND} AND ts IS NOT NULL AND cs IS NOT NULL)"
-    )
+    in_range = F.col("ts").between(FIRST_SECOND, END_SECOND - 1)
+    return F.expr("ts IS NOT NULL AND cs IS NOT NULL") & in_range
 
 
 def tick_time(tick: Column | str) -> Column:
@@ -61,7 +62,7 @@ def _sliced(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slice", floor_div("tick", SLICE_TICKS))
 
 
-def _in_slice() -> Window:
+def _in_slice() -> WindowSpec:
     return Window.partitionBy(*STREAM, "slice").orderBy("tick")
 
 
@@ -151,55 +152,46 @@ def stream_summaries(readings: DataFrame) -> DataFrame:
 
     Distance and load sum the rises of the device's counters; a fall is a reset and adds nothing.
     """
-    counters = ("tick", "o", "pl")
 
-    def summarise(spans: DataFrame, keys: list[str]) -> DataFrame:
-        """Join consecutive spans into one, counting what happens between them."""
-        earlier = Window.partitionBy(*keys).orderBy("first_tick")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        steps = {
-            f"{c}_step": F.col(f"first_{c}") - F.last(f"last_{c}", True).over(earlier)
-            for c in counters
-        }
-        ends = (
-            f"{pick}_by({end}_{c}, first_tick) FILTER (WHERE {end}_{c} IS NOT NULL) AS {end}_{c}"
-            for c in counters
-            for pick, end in (("min", "first"), ("max", "last"))
+    def step(window: WindowSpec, now: str, before: str) -> Column:
+        """How far ``now`` lies above the last earlier ``before``; 0 for a fall or without one."""
+        earlier = F.last(before, ignorenulls=True).over(
+            window.rowsBetween(Window.unboundedPreceding, -1)
         )
-        totals = (
-            *(f"sum({name}) AS {name}" for name in ("n", "sum_v", "n_v", "sum_hr", "n_hr")),
-            *(f"max({name}) AS {name}" for name in ("max_v", "max_hr")),
-            *(f"sum({c}_rise + greatest({c}_step, 0)) AS {c}_rise" for c in ("o", "pl")),
-            f"sum(n_gaps + IF(tick_step > {TICKS_PER_SECOND}, 1, 0)) AS n_gaps",
-        )
-        return spans.withColumns(steps).groupBy(*keys).agg(*map(F.expr, (*ends, *totals)))
+        return F.greatest(F.col(now) - earlier, F.lit(0))
+
+    def at_edge(pick: Callable[..., Column], name: str) -> Column:
+        return pick(name, F.when(F.col(name).isNotNull(), F.col("tick")))
 
-    single_instants = (
+    counters = ("tick", "o", "pl")
+    gaps = F.count_if(F.col("tick_step") > TICKS_PER_SECOND)
+    slices = (
         _sliced(instants(readings, "o", "pl", "v", "hr"))
-        .withColumn("hr", positive("hr"))
-        .selectExpr(
-            *STREAM,
-            "slice",
-            *(f"{c} AS {end}_{c}" for c in counters for end in ("first", "last")),
-            *(f"{c} AS {total}_{c}" for c in ("v", "hr") for total in ("sum", "max")),
-            *(f"int({c} IS NOT NULL) AS n_{c}" for c in ("v", "hr")),
-            "1 AS n",
-            "0 AS n_gaps",
-            "0D AS o_rise",
-            "0D AS pl_rise",
+        .withColumns(
+            {"hr": positive("hr"), **{f"{c}_step": step(_in_slice(), c, c) for c in counters}}
+        )
+        .groupBy(*STREAM, "slice")
+        .agg(
+            *(at_edge(F.min_by, name).alias(f"first_{name}") for name in counters),
+            *(at_edge(F.max_by, name).alias(f"last_{name}") for name in counters),
+            *(F.count(name).alias(f"n_{name}") for name in ("tick", "v", "hr")),
+            *(F.sum(name).alias(f"sum_{name}") for name in ("o_step", "pl_step", "v", "hr")),
+            *(F.max(name).alias(f"max_{name}") for name in ("v", "hr")),
+            gaps.alias("inner_gaps"),
         )
     )
-    return summarise(summarise(single_instants, [*STREAM, "slice"]), STREAM).selectExpr(
-        *STREAM,
-        "n AS n_instants",
-        f"(last_tick - first_tick) / {TICKS_PER_SECOND} AS duration_s",
-        "n_gaps",
-        "o_rise AS distance",
-        "pl_rise AS player_load",
-        "try_divide(sum_v, n_v) AS mean_v",
-        "max_v",
-        "try_divide(sum_hr, n_hr) AS mean_hr",
-        "max_hr",
+    over_slices = Window.partitionBy(*STREAM).orderBy("slice")
+    between_slices = {f"{c}_step": step(over_slices, f"first_{c}", f"last_{c}") for c in counters}
+    return slices.withColumns(between_slices).groupBy(*STREAM).agg(
+        F.sum("n_tick").alias("n_instants"),
+        ((F.max("last_tick") - F.min("first_tick")) / TICKS_PER_SECOND).alias("duration_s"),
+        (F.sum("inner_gaps") + gaps).alias("n_gaps"),
+        F.expr("sum(sum_o_step + o_step) AS distance"),
+        F.expr("sum(sum_pl_step + pl_step) AS player_load"),
+        F.expr("try_divide(sum(sum_v), sum(n_v)) AS mean_v"),
+        F.max("max_v").alias("max_v"),
+        F.expr("try_divide(sum(sum_hr), sum(n_hr)) AS mean_hr"),
+        F.max("max_hr").alias("max_hr"),
     )
 
 

@@ -67,13 +67,10 @@ def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> Data
         .groupBy("athlete_id")
         .agg(best_match.alias("by_id"))
     )
+    first_holders = crosswalk.groupBy("strength_id").agg(F.min("identity").alias("identity"))
     by_jersey = (
         approved.where(has_text("_jersey"))
-        .join(
-            crosswalk.groupBy("strength_id").agg(F.min("identity").alias("identity")),
-            "strength_id",
-            "left",
-        )
+        .join(first_holders, "strength_id", "left")
         .groupBy("_jersey")
         .agg(best_match.alias("by_jersey"), F.min("roster_row").alias("wearer"))
     )
@@ -167,14 +164,14 @@ def wide_table(
 ) -> DataFrame:
     """Exactly one row per raw stats row, followed by the rows of :func:`roster_only`.
 
-    The lookups run on a few narrow columns. The stats documents, which are most of the bytes,
-    join in once at the end, on their unique id.
+    The lookups run on a few narrow columns before the stats documents join in. The lists of sets
+    come last, so that their many copies never pass through a shuffle.
     """
     rows = dated_stats(stats, "total_player_load", "total_distance", "field_time")
     rows = with_profile(with_person(rows.select(*SESSION_COLUMNS), identity, roster), profiles)
     rows = with_sleep(rows, wearable, ["wearable_user_id", "day"])
-    rows = with_sets(rows, typed_sets(sets), ["strength_id", "day"])
-    sessions = rows.join(stats.select("ingest_id", "stats_payload"), "ingest_id").selectExpr(
+    rows = rows.join(stats.select("ingest_id", "stats_payload"), "ingest_id")
+    sessions = with_sets(rows, typed_sets(sets), ["strength_id", "day"]).selectExpr(
         "concat('stats:', ingest_id) AS row_key", *SESSION_COLUMNS, *DETAIL_COLUMNS, "stats_payload"
     )
     return stacked([sessions, roster_only(roster, identity, profiles, sets, wearable)])

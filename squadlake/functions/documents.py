@@ -89,6 +89,23 @@ def objects(texts: Column) -> Column:
     return F.transform(F.filter(texts, lambda part: part.startswith("{")), lambda o: unguarded(o))
 
 
+def objects_as_written(json_list: Column) -> Column:
+    """The objects in a JSON list, spelled as in the list; null if the text is no list.
+
+    The parser rewrites large floats with an exponent. Each object is therefore also cut from the
+    text by a pattern, and that cut is used wherever it proves to be the same object.
+    """
+    flat_content = r'''[^{}"]++|"(?:[^"\\]++|\\.)*+"'''
+    pattern = rf"\{{(?:{flat_content}|\{{(?:{flat_content})*+\}})*+\}}"
+    cuts = F.regexp_extract_all(json_list, F.lit(pattern), 0)
+    chosen = F.zip_with(
+        objects(elements(guarded(json_list, "{"))),
+        cuts,
+        lambda rewritten, cut: F.when(parsed(cut, "STRING") == rewritten, cut).otherwise(rewritten),
+    )
+    return F.array_compact(chosen)
+
+
 def excerpt(json_object: Column, *keys: str) -> Column:
     """A small document that holds only some keys of an object."""
     schema = f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"

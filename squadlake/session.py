@@ -8,11 +8,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-JOB_SETTINGS = {
+# Results depend on these, so every job applies them.
+REQUIRED_SETTINGS = {
     # Every day boundary in the data model is a UTC midnight.
     "spark.sql.session.timeZone": "UTC",
     # A vendor document that repeats a key is still a document; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These only affect speed and memory, and give way to values that the session already has.
+TUNING = {
     # Rows of JSON are many times their file size; without this Spark would broadcast large ones.
     "spark.sql.sources.fileCompressionFactor": "8",
     # A side whose size was measured while the query ran may be larger than an estimated one.
@@ -33,10 +38,12 @@ JOB_SETTINGS = {
 FILE_BYTES_PER_PARTITION = 8 * 2**20
 MAX_PARTITIONS_PER_CORE = 24
 
+# These can only be chosen when a session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -49,12 +56,13 @@ def build_session(
     builder = SparkSession.builder.appName("squadlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**START_SETTINGS, **JOB_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the settings that the jobs rely on to a session that was started elsewhere."""
-    for name, value in JOB_SETTINGS.items():
+    """Apply the settings that the jobs rely on."""
+    defaults = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in {**defaults, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
 
 

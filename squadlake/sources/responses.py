@@ -89,18 +89,16 @@ def list_records(responses: DataFrame) -> DataFrame:
     return explode_records(responses, _objects_under(_enveloped_body(), "data"))
 
 
-def listed_objects(json_list: Column | str) -> Column:
-    """The objects in a JSON list; null if the text is no list."""
-    return documents.objects(documents.elements(documents.guarded(json_list, "{")))
-
-
 def line_records(responses: DataFrame) -> DataFrame:
     """The records of bodies with one JSON value per line: an object, or a list of them."""
 
     def records_of(line: Column) -> Column:
         is_object = line.rlike(r"^\s*\{") & documents.is_valid(line)
-        found = F.when(is_object, F.array(F.btrim(line, F.lit(" \t\r"))))
-        return F.coalesce(found.when(documents.is_list(line), listed_objects(line)), F.array())
+        found = (
+            F.when(is_object, F.array(F.btrim(line, F.lit(" \t\r"))))
+            .when(documents.is_list(line), documents.objects_as_written(line))
+        )
+        return F.coalesce(found, F.array())
 
     return explode_records(responses, F.flatten(F.transform(F.split("body", "\n"), records_of)))
 

@@ -105,3 +105,12 @@ def test_a_date_range_needs_both_ends_in_order():
         times.DateRange(date(2024, 1, 2), date(2024, 1, 1))
     with pytest.raises(ValueError, match="both"):
         times.DateRange.optional(date(2024, 1, 2), None)
+
+
+def test_listed_objects_keep_their_spelling(spark):
+    plain, deep = '{"at":1706222177.0, "note":"}"}', '{"a":{"b":{"c":1}}}'
+    lists = [f'[{plain}, "{{}}", 5, {deep}, [{{}}]]', f"[{plain}"]
+    found = texts_frame(spark, lists).withColumn(
+        "result", documents.objects_as_written(F.col("value"))
+    )
+    assert results(found) == [[plain, deep], None]

@@ -7,7 +7,23 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from squadlake.plans import audits, landing, marts, models, people, sensor, strength, views
+from squadlake.definitions import definition_of
+from squadlake.operators import frames, spreading
+from squadlake.plans import (
+    audits,
+    exports,
+    landing,
+    load_index,
+    marts,
+    models,
+    people,
+    sensor,
+    strength,
+    views,
+    warehouse,
+)
+from tests.support.by_hand import ByHand
+from tests.support.compare import assert_same_rows, query
 
 
 def final_plan(result: DataFrame) -> str:
@@ -18,7 +34,9 @@ def final_plan(result: DataFrame) -> str:
 @pytest.fixture
 def nothing_is_small(spark):
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "2000",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -61,3 +79,24 @@ def test_filters_and_column_choices_reach_the_scan(spark, dirty_dir):
     assert sum("body:string" in scan for scan in scans) == 1
     plan = final_plan(strength.strength_chunk_counts(spark, dirty_dir))
     assert "ReadSchema: struct<set_reference:string,recorded:double>" in plan
+
+
+@pytest.mark.parametrize("job", [load_index.load_index_by_activity, exports.strength_sets_export])
+def test_a_large_input_takes_another_route_to_the_same_rows(spark, dirty_dir, monkeypatch, job):
+    monkeypatch.setattr(spreading, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    assert_same_rows(job(spark, dirty_dir), getattr(ByHand(dirty_dir), job.__name__)())
+
+
+def test_many_jumps_meet_their_samples_without_a_broadcast(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    context = sensor.jump_sensor_context(spark, dirty_dir)
+    assert "Broadcast" not in final_plan(context)
+    assert_same_rows(context, query(dirty_dir, definition_of(sensor.jump_sensor_context)))
+
+
+def test_only_the_needed_part_of_the_crosswalk_leaves_the_database(spark, dirty_dir):
+    plan = final_plan(warehouse.warehouse_publish(spark, dirty_dir))
+    (scan,) = re.findall(r"Scan JDBCRelation\(athlete_identity\).*", plan)
+    assert "IsNotNull(strength_id)" in scan
+    assert scan.endswith("struct<internal_key:string,strength_id:bigint>")
