@@ -137,9 +137,9 @@ def record_day() -> Column:
 def daily_metrics(wearable: DataFrame) -> DataFrame:
     """Sleep, recovery and strain per wearable user and day. The newest score of a day counts."""
 
-    def newest(value: str, resource: str) -> Column:
-        order = ", ".join(LOAD_ORDER)
-        return F.expr(f"max_by({value}, struct({order})) FILTER (WHERE resource = '{resource}')")
+    def newest(resource: str, *names: str) -> Column:
+        entry = F.when(F.col("resource") == resource, F.struct(*LOAD_ORDER, *names))
+        return F.max(entry).alias(resource)
 
     recovery = ("recovery_score", "resting_heart_rate", "hrv")
     return (
@@ -147,9 +147,17 @@ def daily_metrics(wearable: DataFrame) -> DataFrame:
         .groupBy("user_id", record_day().alias("day"))
         .agg(
             sleep_hours().alias("sleep_hours"),
-            *(newest(name, "recovery").alias(name) for name in recovery),
-            newest("strain", "cycle").alias("day_strain"),
+            newest("recovery", *recovery),
+            newest("cycle", "strain"),
             F.expr("count_if(resource = 'workout') AS n_workouts"),
         )
         .where("day IS NOT NULL")
+        .select(
+            "user_id",
+            "day",
+            "sleep_hours",
+            *(f"recovery.{name}" for name in recovery),
+            F.col("cycle.strain").alias("day_strain"),
+            "n_workouts",
+        )
     )

@@ -72,8 +72,10 @@ def _text_at(path: str) -> str:
 
 
 def _is_string(path: str) -> str:
+    # In a document without escapes, a string stands between quotes just as it was lifted out.
+    may_be = rf"""contains(_document, '"' || {_text_at(path)} || '"') OR contains(_document, '\\')"""
     value = f"from_json(_document, '{_schema([path], 'VARIANT')}').{_quoted(path)}"
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return f"(({may_be}) IS TRUE AND schema_of_variant({value}) <=> 'STRING')"
 
 
 def _finite(double: str) -> str:
@@ -96,7 +98,7 @@ def number(path: str, booleans: bool = True) -> Field:
     from_boolean = f"IF({_is_string(path)}, NULL, double({value} = 'true'))" if booleans else "NULL"
     spelled = f"try_cast(regexp_extract({value}, r'{_ANY_NUMBER}') AS DOUBLE)"
     return Field((path,), f"""CASE
-        WHEN {value} RLIKE r'{_MODEST_NUMBER}' THEN double({value})
+        WHEN {value} IS NULL OR {value} RLIKE r'{_MODEST_NUMBER}' THEN double({value})
         WHEN {value} IN ('true', 'false') THEN {from_boolean}
         WHEN {value} RLIKE r'{_ANY_NUMBER}' THEN {_finite(spelled)}
     END""")
@@ -138,15 +140,15 @@ def timestamp(path: str) -> Field:
     spelled = f"replace(regexp_extract({value}, r'{_ANY_TIME}'), ',', '.')"
     moment = f"try_cast(regexp_replace({spelled}, r'{_END_OF_MINUTES}', ':00') AS TIMESTAMP)"
     return Field((path,), f"""CASE
-        WHEN {value} RLIKE r'{_USUAL_TIME}' THEN try_cast({value} AS TIMESTAMP)
+        WHEN {value} IS NULL OR {value} RLIKE r'{_USUAL_TIME}' THEN try_cast({value} AS TIMESTAMP)
         WHEN unix_seconds({moment}) BETWEEN {FIRST_SECOND} AND {END_SECOND - 1} THEN {moment}
     END""")
 
 
 def _container(path: str, opener: str) -> Field:
     value = _text_at(path)
-    return Field((path,), f"""CASE WHEN startswith({value}, '{opener}') THEN
-        IF(contains(_document, '"{opener}') AND {_is_string(path)}, NULL, {value})
+    return Field((path,), f"""CASE
+        WHEN startswith({value}, '{opener}') THEN IF({_is_string(path)}, NULL, {value})
     END""")
 
 

@@ -26,6 +26,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached frames by their data, so that they are not written as crumbs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A megabyte of compressed JSON is seconds of parsing, so merge partitions only well below that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Keys here are long ids with many values, for which the first-level hash map only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Response bodies run to megabytes; a batch of 4096 of them would not fit in a task.
