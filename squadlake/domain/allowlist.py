@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.text import folded
-from squadlake.operators.frames import fits_broadcast, row_bytes
+from squadlake.operators.keys import fits_broadcast, row_bytes
 from squadlake.session import checkpointed_with_totals
 
 KINDS = ("strength", "profile", "jersey", "tracking")
@@ -49,7 +49,7 @@ class _MeasuredKeys:
 
     @classmethod
     def of(cls, keys: DataFrame) -> _MeasuredKeys:
-        size = row_bytes("match_key")
+        size = row_bytes(keys)
         sizes = {kind: F.sum(F.when(F.col("kind") == kind, size)) for kind in KINDS}
         return cls(*checkpointed_with_totals(keys, **sizes))
 

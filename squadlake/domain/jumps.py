@@ -12,7 +12,7 @@ from squadlake.domain import sensor
 from squadlake.domain.sensor import MICROS_PER_TICK, STREAM
 from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.times import MICROS_PER_SECOND, is_real_time
-from squadlake.operators.frames import fits_broadcast, row_bytes
+from squadlake.operators.keys import fits_broadcast, row_bytes
 from squadlake.session import checkpointed_with_totals
 
 # A jump's context reaches this far before and after its take-off, in microseconds.
@@ -44,14 +44,14 @@ def _signal_around(events: DataFrame, readings: DataFrame) -> DataFrame:
     width = APPROACH + LANDING
     moment = F.unix_micros("event_time")
     reach = F.sequence(floor_div(moment - APPROACH, width), floor_div(moment + LANDING, width))
-    take_offs, totals = checkpointed_with_totals(
+    take_offs = (
         events.where(is_jump())
         .join(readings.select(*STREAM).distinct(), STREAM, "left_semi")
         .withColumn("bucket", F.explode(reach))
         .groupBy(*STREAM, "bucket", "event_time")
-        .agg(F.max(finite("jump_height")).alias("jump_height")),
-        size=F.sum(row_bytes(*STREAM)),
+        .agg(F.max(finite("jump_height")).alias("jump_height"))
     )
+    take_offs, totals = checkpointed_with_totals(take_offs, size=F.sum(row_bytes(take_offs)))
     if fits_broadcast(totals["size"]):
         take_offs = F.broadcast(take_offs)
     bucket = [*STREAM, "bucket"]

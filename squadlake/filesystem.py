@@ -22,10 +22,6 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._file_system.getContentSummary(self._path).getLength()
-
     def create(self, text: str) -> None:
         """Write a small file, which must be new."""
         stream = self._file_system.create(self._path, False)

@@ -73,7 +73,8 @@ def _text_at(path: str) -> str:
 
 def _is_string(path: str) -> str:
     # In a document without escapes, a string stands between quotes just as it was lifted out.
-    may_be = rf"""contains(_document, '"' || {_text_at(path)} || '"') OR contains(_document, '\\')"""
+    in_quotes = f"""concat('"', {_text_at(path)}, '"')"""
+    may_be = rf"contains(_document, {in_quotes}) OR contains(_document, '\\')"
     value = f"from_json(_document, '{_schema([path], 'VARIANT')}').{_quoted(path)}"
     return f"(({may_be}) IS TRUE AND schema_of_variant({value}) <=> 'STRING')"
 

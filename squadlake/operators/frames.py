@@ -8,10 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows are broadcast up to this size, counting a fixed overhead for each, and shuffled beyond it.
-BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD = 64
-
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns are aligned by name, and those a frame lacks are null."""
@@ -33,13 +29,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     groups = groups.withColumnsRenamed({key: f"_{key}" for key in keys})
     same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     return rows.join(groups, same_group).select(*rows.columns, *totals)
-
-
-def row_bytes(*text_columns: str) -> Column:
-    """About how much of a broadcast a narrow row with these non-null text columns takes up."""
-    return sum((F.octet_length(name) for name in text_columns), F.lit(_ROW_OVERHEAD))
-
-
-def fits_broadcast(size: int | None) -> bool:
-    """Whether rows whose :func:`row_bytes` add up to ``size`` may be sent to every executor."""
-    return (size or 0) <= BROADCAST_BYTES

@@ -6,27 +6,21 @@ split well enough by its scan, and nothing here shuffles it.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from squadlake.filesystem import Location
+from squadlake.session import input_bytes
 
-# Below this many file bytes per core, an input tends to have fewer row groups than cores.
-SMALL_BYTES_PER_CORE = 16 * 2**20
+# Below this many bytes of rows per core, an input tends to have fewer row groups than cores.
+SMALL_BYTES_PER_CORE = 128 * 2**20
 
 # Less than this is not worth a task of its own.
-MIN_BYTES_PER_TASK = 64 * 2**10
+MIN_BYTES_PER_TASK = 512 * 2**10
 
 
 def tasks_for_small(rows: DataFrame) -> int | None:
     """How many tasks the rows deserve if they come from a few small files, else ``None``."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return None
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    if size >= cores * SMALL_BYTES_PER_CORE:
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * SMALL_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
         return None
     return min(cores, size // MIN_BYTES_PER_TASK + 1)
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import moment_literal
-from squadlake.operators.frames import fits_broadcast, row_bytes, stacked
+from squadlake.operators.frames import stacked
+from squadlake.operators.keys import KeySet
 from squadlake.plans.rejects import rejects_table
-from squadlake.session import checkpointed, checkpointed_with_totals
+from squadlake.session import checkpointed
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.tables import Table
 
@@ -61,17 +62,8 @@ class Step:
         """
         if not lake.folders(self.log):
             return responses
-        pulls, found = checkpointed_with_totals(
-            pulls_without(responses, self.verdicts(lake)),
-            first=F.min("pull_id"),
-            size=F.sum(row_bytes()),
-        )
-        if found["first"] is None:
-            return None
-        pulls = F.broadcast(pulls) if fits_broadcast(found["size"]) else pulls
-        return responses.where(F.col("pull_id") >= found["first"]).join(
-            pulls, "pull_id", "left_semi"
-        )
+        pulls = KeySet(pulls_without(responses, self.verdicts(lake)))
+        return None if pulls.is_empty else pulls.keep(responses)
 
     def finish(self, load: Load, responses: DataFrame, rejects: Sequence[DataFrame]) -> None:
         """Store the rejects, and log every pull of ``responses`` by what the load really wrote."""

@@ -61,9 +61,10 @@ def stats_silver_merge(
             unseen = unseen.where(loaded_at > F.timestamp_micros(F.lit(merged_until)))
     totals = {"n_versions": operator.add, "first_ingested_at": F.least}
     for due in (*(loaded_at < cut for cut in sorted(map(as_utc, cuts))), F.lit(True)):
-        arrived, unseen = stats.silver_stats(unseen.where(due)), unseen.where(~due)
+        batch, unseen = unseen.where(due), unseen.where(~due)
+        stored = lake.read_matching(STATS_SILVER, batch, ["activity_id"])
+        merged = merge_newest(stored, stats.silver_stats(batch), STATS_SILVER.key, totals)
         with lake.load(STATS_SILVER.name) as load:
-            merged = merge_newest(lake.read(STATS_SILVER), arrived, STATS_SILVER.key, totals)
             load.upsert(STATS_SILVER, merged)
     return lake.read(STATS_SILVER)
 

@@ -36,8 +36,8 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# Shuffles start with a partition per this many bytes of input files, within a limit per core.
-FILE_BYTES_PER_PARTITION = 8 * 2**20
+# Shuffles start with a partition per this many bytes of input rows, within a limit per core.
+BYTES_PER_PARTITION = 64 * 2**20
 MAX_PARTITIONS_PER_CORE = 24
 
 # These can only be chosen when a session starts.
@@ -68,14 +68,20 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
-def size_shuffles_for(spark: SparkSession, file_bytes: int) -> None:
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the table that ``rows`` mainly come from. No job runs."""
+    table = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(table.stats().sizeInBytes()))
+
+
+def size_shuffles_for(spark: SparkSession, size: int) -> None:
     """Raise the number of partitions that shuffles start with, if it is too low for an input.
 
     Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
     """
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     limit = MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
-    wanted = min(file_bytes // FILE_BYTES_PER_PARTITION, limit)
+    wanted = min(size // BYTES_PER_PARTITION, limit)
     if wanted > int(
         spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
     ):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.filesystem import Location
+from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import newest_per_key
 from squadlake.sources.tables import Table
 
@@ -59,9 +60,8 @@ class Lake:
 
     def delivered(self, table: Table) -> DataFrame:
         """A delivered table as it was delivered."""
-        path = self.delivered_path(table)
-        rows = self.spark.read.schema(table.ddl).parquet(path)
-        session.size_shuffles_for(self.spark, Location(self.spark, path).size())
+        rows = self.spark.read.schema(table.ddl).parquet(self.delivered_path(table))
+        session.size_shuffles_for(self.spark, session.input_bytes(rows))
         return rows
 
     def read(self, table: Table) -> DataFrame:
@@ -80,20 +80,11 @@ class Lake:
         return _present(rows, table)
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of ``rows`` in ``keys``.
-
-        The scan is limited to the range that the first key has in ``rows``, so a table that grows
-        along that key is read only where it matters.
-        """
+        """The stored rows that equal one of ``rows`` in ``keys``; see :class:`KeySet`."""
         stored = self.read(table)
         if not table.delivered and not self.folders(table):
             return stored
-        leading = keys[0]
-        bounds = rows.selectExpr(f"string(min({leading}))", f"string(max({leading}))").first()
-        low, high = (F.lit(bound).cast(table.schema[leading].dataType) for bound in bounds)
-        wanted = rows.select(*keys).distinct()
-        in_range = stored.where(F.col(leading).between(low, high))
-        return in_range.join(wanted, list(keys), "left_semi").select(table.columns)
+        return KeySet(rows.select(*keys)).keep(stored)
 
     def missing_columns(self, table: Table) -> list[str]:
         """The columns that a delivered table's files lack, unless it was replaced since."""

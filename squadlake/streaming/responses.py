@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squadlake.domain import load_index, stats, tracking
 from squadlake.operators.frames import split_by_null, stacked
+from squadlake.operators.spreading import spread
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.load_index import RESULT_DOCUMENTS
@@ -41,7 +42,8 @@ def stream_stats_ingest(
     allowlist.require(allowlist.tracking_kind)
 
     def store(load: Load, batch: DataFrame) -> None:
-        records = tracking.with_source_activity(tracking.stats_records(batch, allowlist))
+        records = tracking.stats_records(spread(batch, "response_id"), allowlist)
+        records = tracking.with_source_activity(records)
         usable, unusable = split_by_null(load.shared(tracking.staged_stats(records)), "activity_id")
         load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, loaded_at=None))
         no_uuid = reject(

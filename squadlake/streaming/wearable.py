@@ -42,7 +42,8 @@ def stream_drop_repulls(
 
     def store(load: Load, batch: DataFrame) -> None:
         versions = batch.distinct().withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        new = versions.join(lake.read(CHANGES), ["digest", *RECORD_KEY], "left_anti")
+        earlier = lake.read_matching(CHANGES, batch, RECORD_KEY)
+        new = versions.join(earlier, ["digest", *RECORD_KEY], "left_anti")
         load.append(
             CHANGES, fields.with_fields(new, "payload", score_state=fields.text("score_state"))
         )
@@ -67,8 +68,9 @@ def stream_wearable_upsert(
 
     def store(load: Load, batch: DataFrame) -> None:
         arrived = newest_with_totals(batch, RECORD_KEY, n_deliveries=F.count("*"))
+        stored = lake.read_matching(LATEST, batch, RECORD_KEY)
         totals = {"n_deliveries": operator.add}
-        load.upsert(LATEST, merge_newest(lake.read(LATEST), arrived, RECORD_KEY, totals))
+        load.upsert(LATEST, merge_newest(stored, arrived, RECORD_KEY, totals))
 
     store_new_batches(lake, LATEST.name, arriving(lake, WEARABLE_RAW, files_per_batch), store)
     return lake.read(LATEST)

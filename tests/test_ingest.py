@@ -8,7 +8,7 @@ import pytest
 
 from squadlake.domain import stats
 from squadlake.domain.allowlist import EmptyAllowlistError
-from squadlake.operators import frames
+from squadlake.operators import keys
 from squadlake.plans import exports, ingest, load_index, roster, wearable_sync
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STATS_RAW
@@ -213,7 +213,7 @@ def test_an_empty_allowlist_stops_the_job(spark, tmp_path, store, job):
 def test_a_roster_without_jerseys_too_large_to_broadcast_scopes_by_id(
     spark, tmp_path, dirty_tables, monkeypatch
 ):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
     tables = {**dirty_tables, "roster_sheet": sheet([HEADER[:5], SAM, ["Birch", "Ré", 2]])}
     data_dir = one_athlete_club(tmp_path, [], **tables)
     expected = ByHand(data_dir).tracking_stats_export()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from squadlake.definitions import definition_of
-from squadlake.operators import frames, spreading
+from squadlake.operators import keys, spreading
 from squadlake.plans import (
     audits,
     exports,
@@ -84,12 +84,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, dirty_dir):
 @pytest.mark.parametrize("job", [load_index.load_index_by_activity, exports.strength_sets_export])
 def test_a_large_input_takes_another_route_to_the_same_rows(spark, dirty_dir, monkeypatch, job):
     monkeypatch.setattr(spreading, "SMALL_BYTES_PER_CORE", 0)
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
     assert_same_rows(job(spark, dirty_dir), getattr(ByHand(dirty_dir), job.__name__)())
 
 
 def test_many_jumps_meet_their_samples_without_a_broadcast(spark, dirty_dir, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
     context = sensor.jump_sensor_context(spark, dirty_dir)
     assert "Broadcast" not in final_plan(context)
     assert_same_rows(context, query(dirty_dir, definition_of(sensor.jump_sensor_context)))

@@ -40,5 +40,5 @@ def test_tuning_gives_way_to_the_users_choice_but_the_time_zone_does_not(spark):
 def test_shuffles_grow_with_the_input_and_never_shrink(spark):
     own = spark.newSession()
     for partitions in (20, 10):
-        session.size_shuffles_for(own, partitions * session.FILE_BYTES_PER_PARTITION)
+        session.size_shuffles_for(own, partitions * session.BYTES_PER_PARTITION)
     assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "20"
