@@ -76,9 +76,8 @@ class Owners:
         rows = _with_text_owner(
             self.of_tracking(rows), "athlete_jersey", wearers, "jersey", "_wearer"
         )
-        return rows.withColumn(
-            "internal_key", F.coalesce("internal_key", "_wearer")
-        ).drop("_wearer")
+        owner = F.coalesce("internal_key", "_wearer")
+        return rows.withColumn("internal_key", owner).drop("_wearer")
 
 
 def unmapped_ids(

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.functions import fields
+from squadlake.functions import documents, fields
 from squadlake.functions.text import as_uuid, null_if_empty, stripped
 from squadlake.functions.times import MICROS_PER_HOUR
 from squadlake.operators.latest import LOAD_ORDER, current_rows
-from squadlake.sources.responses import ORIGIN, PAGED_RESOURCES, page_records
+from squadlake.sources.responses import ORIGIN, PAGED_RESOURCES, is_good, page_records
 
 RECORD_KEY = ("resource", "user_id", "record_id")
 USER = ["pull_id", "user_id"]
@@ -30,11 +30,13 @@ TIME_FIELDS = {
 def chain_records(pages: DataFrame) -> DataFrame:
     """One row per record of the pages, and one for a page without any, so no user is lost.
 
-    ``record_key`` is null for a record without a key. ``record_id`` is the key as it is stored,
-    which for sleeps and workouts is null unless it is a UUID.
+    ``good`` tells of the page. ``record_key`` is null for a record without a key. ``record_id`` is
+    the key as it is stored, which for sleeps and workouts is null unless it is a UUID.
     """
+    listed = documents.with_evaluated(pages, "records", page_records())
+    checked = listed.withColumn("good", F.col("records").isNotNull() | is_good())
     records = fields.with_fields(
-        pages.select("*", F.posexplode_outer(page_records()).alias("pos", "payload")).drop("body"),
+        checked.select("*", F.posexplode_outer("records").alias("pos", "payload")),
         "payload",
         text_id=fields.text("id"),
         number_id=fields.integer("id"),

@@ -126,9 +126,8 @@ def with_member(record: Column | str, key: str, value: Column | str) -> Column:
     """A compact JSON object with ``key`` set to the non-null ``value``."""
     record = column(record)
     entries = F.try_parse_json(record).cast("MAP<STRING, VARIANT>")
-    others = F.when(
-        record.contains(f'"{key}"'), F.to_json(F.map_filter(entries, lambda name, _: name != key))
-    ).otherwise(record)
+    without_key = F.to_json(F.map_filter(entries, lambda name, _: name != key))
+    others = F.when(record.contains(f'"{key}"'), without_key).otherwise(record)
     addition = F.to_json(F.struct(column(value).alias(key)))
     opening = F.left(addition, F.length(addition) - 1)
     return let(

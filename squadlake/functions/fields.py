@@ -7,7 +7,7 @@ declared with the type wanted, and is null when it is missing or does not fit::
 
 One ``from_json`` pass lifts out only the declared paths, as text. Text cannot tell ``true``
 from ``"true"``, so for such values, and only for them, the document is also parsed as a
-variant. That is about four times faster than reading every field from a variant.
+variant. That is much cheaper than reading every field from a variant.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 # Spark's JSON parser accepts these two extensions unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Lifted texts that could come from a string or from another JSON type.
 _BOOLEAN_OR_FRACTION = r"^(true|false|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
 _MAY_BE_NO_STRING = rf'^([\[{{"]|{_BOOLEAN_OR_FRACTION})'
+
+# Numbers that are sure to be finite, and all that a string may spell.
 _MODEST_NUMBER = r"^-?[0-9]{1,20}(\.[0-9]+)?(E-?[0-9]{1,2})?\z"
 _ANY_NUMBER = r"(?U)^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
 _ANY_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
+
+# Times that Spark casts as they are, and all that are accepted. Before an offset it needs seconds.
 _USUAL_TIME = r"^[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
 _ANY_TIME = (
     r"^\s*(\d{4}-\d\d-\d\d([T ]\d\d(:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?)?)\s*\z"

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from squadlake.operators.latest import LOAD_ORDER
 
+# Ingest ids are unique, so a slice holds at most two to this power of rows.
+SLICE_BITS = 15
+
 
 def with_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Order each key's raw rows from oldest to newest, and number the runs of equal ``values``.
@@ -17,8 +20,8 @@ def with_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     ``is_change``, true on a version's first row; and ``previous``, the row before as a struct.
     Null equals null.
 
-    A key's rows are never sorted in one task. They are compared within slices of one minute of
-    load time; a summary of each slice then tells the next what came before it.
+    A key's rows are never sorted in one task. They are compared within slices of one load time
+    and a bounded range of ids; a summary of each slice then tells the next what came before it.
     """
     sliced = [*keys, "_slice"]
     in_slice = Window.partitionBy(*sliced).orderBy(*LOAD_ORDER)
@@ -30,7 +33,7 @@ def with_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
 
     compared = (
         rows.select(*keys, *LOAD_ORDER, *values)
-        .withColumn("_slice", F.date_trunc("minute", "etl_ingested_at"))
+        .withColumn("_slice", F.struct("etl_ingested_at", F.shiftright("ingest_id", SLICE_BITS)))
         .withColumn("_before", F.lag(this_row).over(in_slice))
         .withColumn("_change", F.col("_before").isNotNull() & differs(this_row, F.col("_before")))
     )

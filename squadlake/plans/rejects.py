@@ -5,20 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.sources.responses import answers, fault, invalid_lines
+from squadlake.sources.responses import ORIGIN, answers, fault, invalid_lines
 from squadlake.sources.tables import Table
 
-_ABOUT = (
-    "pull_id",
-    "response_id",
-    "pos",
-    "resource",
-    "activity_id",
-    "athlete_id",
-    "tenant_id",
-    "user_id",
-    "status",
-)
+_REQUEST = ("resource", "activity_id", "athlete_id", "tenant_id", "user_id")
 
 
 def rejects_table(job: str) -> Table:
@@ -41,7 +31,7 @@ def reject(
 ) -> DataFrame:
     """``rows`` as rejects, keeping what they say of their origin and their ``content`` column."""
     return rows.select(
-        *(name for name in _ABOUT if name in rows.columns),
+        *(name for name in (*ORIGIN, *_REQUEST, "status") if name in rows.columns),
         F.lit(reason).alias("reason"),
         F.expr(f"string({content or 'NULL'}) AS content"),
         F.lit(skipped_in and skipped_in.name).cast("string").alias("skipped_in"),

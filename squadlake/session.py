@@ -82,9 +82,8 @@ def size_shuffles_for(spark: SparkSession, size: int) -> None:
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     limit = MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     wanted = min(size // BYTES_PER_PARTITION, limit)
-    if wanted > int(
-        spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    ):
+    present = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if wanted > int(present):
         spark.conf.set(setting, wanted)
 
 

@@ -69,9 +69,7 @@ class Lake:
         folders = self.folders(table)
         delivered = self._uses_delivery(table, folders)
         if not folders:
-            return self.delivered(table) if delivered else table.constant_rows(
-                self.spark, []
-            ).limit(0)
+            return self.delivered(table) if delivered else table.no_rows(self.spark)
         rows = _scan(self, table, folders)
         if delivered:
             rows = rows.unionByName(self.delivered(table), allowMissingColumns=True)
@@ -111,7 +109,7 @@ class Lake:
     def history(self) -> DataFrame:
         """One row per finished load and table that it wrote, with the number of rows."""
         if not self._markers.names():
-            return HISTORY.constant_rows(self.spark, [])
+            return HISTORY.no_rows(self.spark)
         return self.spark.read.text(f"{self.store_dir}/_loads/*").selectExpr(
             "_metadata.file_name AS load",
             "_metadata.file_modification_time AS finished_at",

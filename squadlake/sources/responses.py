@@ -38,14 +38,20 @@ def answers(responses: DataFrame, *resources: str, among: DataFrame | None = Non
     """The answers for some resources, failed ones included.
 
     ``among`` keeps only the calls that equal one of its rows in all its columns. The choice is
-    made without the bodies, which then move at most once and on a unique id. A small input has
-    to be spread over the cores anyway, and is settled in that same shuffle.
+    made without the bodies, which then move at most once and on a unique id.
     """
     tries = responses.where(F.col("resource").isin(*resources))
-    wanted = tries if among is None else tries.join(among.distinct(), among.columns, "left_semi")
+    if among is not None:
+        wanted = tries.join(among.distinct(), among.columns, "left_semi")
+        return _with_ids(tries, answer_ids(wanted))
     if tasks := tasks_for_small(tries):
-        return newest_per_key(wanted.repartition(tasks, *CALL), CALL, ["response_id"])
-    return tries.join(answer_ids(wanted), "response_id", "left_semi")
+        # A small input has to be spread over the cores anyway, and is settled in that shuffle.
+        return newest_per_key(tries.repartition(tasks, *CALL), CALL, ["response_id"])
+    return _with_ids(tries, answer_ids(tries))
+
+
+def _with_ids(responses: DataFrame, ids: DataFrame) -> DataFrame:
+    return spread(responses.join(ids, "response_id", "left_semi"), "response_id")
 
 
 def is_good() -> Column:
@@ -75,9 +81,8 @@ def _list_under(document: Column | str, key: str, element: str = "STRING") -> Co
 
 def _has_list_under(document: Column | str, key: str) -> Column:
     # Skipping over objects is cheap. Only a list with stray scalars has to be copied out.
-    return _list_under(
-        document, key, "STRUCT<>"
-    ).isNotNull() | _list_under(document, key).isNotNull()
+    skipped, copied = (_list_under(document, key, element) for element in ("STRUCT<>", "STRING"))
+    return skipped.isNotNull() | copied.isNotNull()
 
 
 def _objects_under(document: Column | str, key: str) -> Column:
@@ -123,7 +128,7 @@ def all_records(responses: DataFrame) -> DataFrame:
 
 
 def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame) -> DataFrame:
-    """The pages that a client following the tokens has seen for ``users``, with a ``good`` flag.
+    """The pages that a client following the tokens has seen for ``users``.
 
     A chain is the answers of one pull, user and resource, up to and including the first that
     failed, has no records list or names no next page. Chains are cut on a few narrow columns,
@@ -151,12 +156,8 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
         .agg(F.min(F.when(F.col("state") != "continued", place)).alias("end"))
         .join(users.select("user_id"), "user_id")
     )
-    seen = (
-        pages.join(ends, list(CHAIN))
-        .where(F.col("end").isNull() | (place <= F.col("end")))
-        .selectExpr("response_id", "state <> 'failed' AS good")
-    )
-    return spread(tries, "response_id").join(seen, "response_id")
+    seen = pages.join(ends, list(CHAIN)).where(F.col("end").isNull() | (place <= F.col("end")))
+    return _with_ids(tries, seen.select("response_id"))
 
 
 def fault() -> Column:

@@ -41,6 +41,10 @@ class Table:
         parsed = F.from_json(F.lit(json.dumps(rows, default=str)), ArrayType(self.schema))
         return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """An empty frame in this table's columns. Spark plans joins and unions with it away."""
+        return self.constant_rows(spark, []).limit(0)
+
     def loaded_rows(self) -> Table:
         """The rows that jobs have appended to a raw table, with the response each came from."""
         origin = "pull_id BIGINT, response_id BIGINT, pos INT"

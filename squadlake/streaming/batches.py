@@ -42,7 +42,10 @@ def store_new_batches(
             with lake.load(label) as load:
                 store(load, batch)
 
-    writer = stream.writeStream.foreachBatch(store_once).trigger(availableNow=True)
-    writer.option(
-        "checkpointLocation", f"{lake.store_dir}/_streams/{name}"
-    ).start().awaitTermination()
+    query = (
+        stream.writeStream.foreachBatch(store_once)
+        .option("checkpointLocation", f"{lake.store_dir}/_streams/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -12,7 +12,7 @@ from squadlake.operators.frames import split_by_null, stacked
 from squadlake.operators.spreading import spread
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
-from squadlake.plans.load_index import RESULT_DOCUMENTS
+from squadlake.plans.load_index import ACTIVITY_COLUMNS, RUN_COLUMNS
 from squadlake.plans.pulls import appended, as_raw_rows
 from squadlake.plans.rejects import failed_calls, reject, rejects_table
 from squadlake.sources.lake import Lake, Load
@@ -22,7 +22,12 @@ from squadlake.streaming.batches import arriving, store_new_batches
 
 STREAM_REJECTS = rejects_table("stream_stats")
 SEEN_RESPONSES = replace(API_RESPONSES, name="load_index_responses", delivered=False)
-CURRENT_RUNS = Table("load_index_current", RESULT_DOCUMENTS.ddl, key=("pull_id",))
+CURRENT_RUNS = Table("load_index_current_run", RUN_COLUMNS, key=("pull_id",))
+CURRENT_ACTIVITIES = Table(
+    "load_index_current_activity",
+    f"pull_id BIGINT, {ACTIVITY_COLUMNS}",
+    key=("pull_id", "activity_id"),
+)
 
 
 def stream_stats_ingest(
@@ -82,7 +87,11 @@ def stream_load_index(
             return lake.read_matching(table, arrived, ["pull_id"])
 
         responses = arrived.unionByName(touched(SEEN_RESPONSES))
-        runs = load_index.run_documents(responses, load_index.pull_windows(responses), allowlist)
+        windows = load_index.pull_windows(responses)
+        activities = load_index.window_activities(responses, windows)
+        rows = load.shared(load_index.by_activity(responses, activities, allowlist))
+        load.upsert(CURRENT_ACTIVITIES, rows, replacing=touched(CURRENT_ACTIVITIES))
+        runs = load_index.run_totals(responses, windows, rows)
         load.upsert(CURRENT_RUNS, runs, replacing=touched(CURRENT_RUNS))
 
     # Other resources only help to date their pull, so their bodies are not kept.

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from squadlake.definitions import definition_of
+from squadlake.sources.lake import Lake
 from squadlake.streaming import movement, responses, wearable
 from tests.support.by_hand import ByHand
-from tests.support.compare import assert_same_rows, query
+from tests.support.compare import assert_same_rows, column_of, query
 from tests.support.made_up import Landing, clean_pull, one_athlete_club, write_rows
 
 
@@ -53,8 +54,11 @@ def test_a_failed_retry_takes_a_run_away_again(spark, tmp_path, store):
     landing = clean_pull(Landing()).add("activities", "busy", 503)
     write_rows(tmp_path / "api_responses.parquet" / "0.parquet", "api_responses", landing[:-1])
     assert responses.stream_load_index(spark, str(tmp_path), store).first()["load_index"] == 25
+    lake = Lake(spark, str(tmp_path), store)
+    assert column_of(lake.read(responses.CURRENT_ACTIVITIES), "jump_count") == [4]
     write_rows(tmp_path / "api_responses.parquet" / "1.parquet", "api_responses", landing[-1:])
     assert responses.stream_load_index(spark, str(tmp_path), store).isEmpty()
+    assert lake.read(responses.CURRENT_ACTIVITIES).isEmpty()
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
