@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -40,6 +41,8 @@ TUNING = {
 BYTES_PER_PARTITION = 64 * 2**20
 MAX_PARTITIONS_PER_CORE = 24
 
+OBSERVATION_WAIT_S = 20
+
 # These can only be chosen when a session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -114,8 +117,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(seen: Observation) -> dict | None:
+    """The metrics of a finished action, or ``None`` if they do not arrive.
+
+    They travel through an event queue that a busy cluster may drop from, and ``seen.get`` alone
+    would then wait for ever.
+    """
+    arrived: list[dict] = []
+    waiter = threading.Thread(target=lambda: arrived.append(seen.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_S)
+    return arrived[0] if arrived else None
+
+
 def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """:func:`checkpointed` rows, and aggregates of them that are gathered in the same pass."""
-    seen = Observation()
-    watched = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
-    return checkpointed(watched), seen.get
+    seen, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored = checkpointed(rows.observe(seen, *named))
+    return stored, observed(seen) or stored.agg(*named).first().asDict()

@@ -200,7 +200,7 @@ class Load:
             raise ValueError(f"this load has already written {table.name}")
         folder = f"{self._lake.store_dir}/{table.name}/load={self.name}{suffix}"
         in_same_job_group = inheritable_thread_target(self._lake.spark)
-        write = self._pool.submit(in_same_job_group(_write), table, rows, folder)
+        write = self._pool.submit(in_same_job_group(_write), self._lake, table, rows, folder)
         self._writes[table.name] = (folder, write)
 
 
@@ -226,8 +226,10 @@ def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     ))
 
 
-def _write(table: Table, rows: DataFrame, folder: str) -> int:
+def _write(lake: Lake, table: Table, rows: DataFrame, folder: str) -> int:
     seen = Observation()
     writer = rows.observe(seen, F.count("*").alias("rows")).write
     writer.format(table.format).options(**table.options).save(folder)
-    return seen.get["rows"]
+    if metrics := session.observed(seen):
+        return metrics["rows"]
+    return _scan(lake, table, [folder]).count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from squadlake import session
 from squadlake.sources import lake as lake_module
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import ROSTER, Table
@@ -72,3 +73,9 @@ def test_each_store_is_its_own_copy_of_the_delivery(spark, lake, dirty_dir):
         load.upsert(ROSTER, spark.range(500, 501).toDF("strength_id"))
     assert column_of(lake.read(ROSTER), "strength_id") == [*delivered, 500]
     assert column_of(Lake(spark, dirty_dir).read(ROSTER), "strength_id") == delivered
+
+
+def test_counts_are_taken_from_the_files_if_spark_loses_its_metrics(spark, lake, monkeypatch):
+    monkeypatch.setattr(session, "observed", lambda seen: None)
+    assert upsert(lake, {1: 10, 2: 20}) == {"scores": 2}
+    assert column_of(lake.read_matching(SCORES, spark.range(2), ["id"]), "score") == [10]
