@@ -73,12 +73,12 @@ def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
     if not moments.count:
         unchanged = LinearModel(0.0, {"soreness": 1.0}, 0, 0.0)
         return unchanged, unchanged
-    candidates = [
-        moments.fit(
-            "next_soreness", moments.varying([*BASELINE_FEATURES, *HISTORY_FEATURES[:n]]), 1e-8
-        )
+    feature_sets = (
+        moments.varying([*BASELINE_FEATURES, *HISTORY_FEATURES[:n]])
         for n in range(len(HISTORY_FEATURES) + 1)
-    ]
+    )
+    # A trace of ridge gives a model even where two features coincide.
+    candidates = [moments.fit("next_soreness", names, ridge=1e-8) for names in feature_sets]
     baseline = candidates[0]
     affordable = [m for m in candidates if moments.count >= EXAMPLES_PER_WEIGHT * len(m.terms())]
     return min([baseline, *affordable], key=LinearModel.information_criterion), baseline

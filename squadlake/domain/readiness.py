@@ -94,9 +94,7 @@ def departures(series: DailySeries) -> DataFrame:
     Every cause has its value, ``usual_<cause>`` over the recent jumping days, and ``off_<cause>``,
     their difference. A cause that was not measured counts as usual.
     """
-    measured = (
-        "jump_height", "player_load", "volume_kg", "sleep_hours", *METRICS
-    )
+    measured = ("jump_height", "player_load", "volume_kg", "sleep_hours", *METRICS)
     sources = [
         series.jumping(measured_only=True),
         series.load(),
@@ -159,9 +157,7 @@ def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float)
     day = (*ATHLETE_DAY, "jump_height", "baseline", "change")
     return (
         days.where(F.abs("change") >= min_change)
-        .selectExpr(
-            *day, f"sort_array(filter(array({causes}), c -> {matters})) AS pushing"
-        )
+        .selectExpr(*day, f"sort_array(filter(array({causes}), c -> {matters})) AS pushing")
         .selectExpr(*day, "IF(change < 0, pushing, reverse(pushing)) AS strongest_first")
         .selectExpr(*day, f"posexplode(array_append(strongest_first, {remainder})) AS (place, c)")
         .selectExpr(

@@ -47,7 +47,8 @@ def roster_sync(
     """Upsert the roster from the sheets. An athlete's last entry overwrites the whole row.
 
     Athletes who are no longer on a sheet stay, unless ``delete_missing`` is set. Returns the
-    roster with the ``action`` taken for each row: ``inserted``, ``updated`` or ``kept``.
+    roster with the ``action`` taken for each row: ``inserted``, ``updated`` or ``kept``. The number
+    of upserted rows is logged and kept in the load history.
     """
     lake = Lake(spark, data_dir, store_dir)
     before = lake.read(ROSTER)

@@ -16,7 +16,8 @@ numbered AS (
 SELECT
     tenant_id, profile_id, version, given_name, family_name, email, group_id,
     min(etl_ingested_at) AS valid_from,
-    lead(min(etl_ingested_at)) OVER (PARTITION BY tenant_id, profile_id ORDER BY version) AS valid_to,
+    lead(min(etl_ingested_at)) OVER (PARTITION BY tenant_id, profile_id ORDER BY version)
+        AS valid_to,
     count(*) AS n_pulls
 FROM numbered
 GROUP BY tenant_id, profile_id, version, given_name, family_name, email, group_id

@@ -4,7 +4,8 @@ WITH loads AS (
     UNION ALL
     SELECT 'strength_sets', [set_reference], etl_ingested_at FROM set_rows
     UNION ALL
-    SELECT 'profiles_raw', [tenant_id, lower(trim(profile_id, ' '))], etl_ingested_at FROM profile_rows
+    SELECT 'profiles_raw', [tenant_id, lower(trim(profile_id, ' '))], etl_ingested_at
+    FROM profile_rows
     UNION ALL
     SELECT 'wearable_raw', [resource, user_id, record_id], etl_ingested_at FROM wearable_rows
 ),

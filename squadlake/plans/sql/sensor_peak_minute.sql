@@ -11,4 +11,5 @@ peaks AS (
     FROM minutes
     GROUP BY activity_id, athlete_id
 )
-SELECT *, CASE WHEN athlete_best > 0 THEN peak_distance / athlete_best END AS share_of_best FROM peaks
+SELECT *, CASE WHEN athlete_best > 0 THEN peak_distance / athlete_best END AS share_of_best
+FROM peaks

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, (lag(v) OVER in_time >= 3 AND tick - lag(tick) OVER in_time <= 20) IS NOT TRUE AS begins
+    SELECT *,
+           (lag(v) OVER in_time >= 3 AND tick - lag(tick) OVER in_time <= 20) IS NOT TRUE AS begins
     FROM instants
     WINDOW in_time AS (PARTITION BY activity_id, athlete_id ORDER BY tick)
 ),

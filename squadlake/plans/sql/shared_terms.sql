@@ -49,7 +49,8 @@ readings AS (
         ingest_id,
         map(list(path), list(CASE
             WHEN type IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN spelling
-            WHEN type = 'DOUBLE' AND amount = trunc(amount) THEN try_cast(amount AS HUGEINT)::VARCHAR
+            WHEN type = 'DOUBLE' AND amount = trunc(amount)
+                THEN try_cast(amount AS HUGEINT)::VARCHAR
         END)) AS texts,
         map(list(path), list(CASE WHEN isfinite(amount) THEN amount END)) AS numbers,
         map(list(path), list(CASE WHEN type = 'BOOLEAN' THEN amount = 1 END)) AS booleans,
@@ -177,7 +178,8 @@ owned_sets AS (
     LEFT JOIN owners o ON o.source = 'strength' AND o.external_id = s.strength_id::VARCHAR
 ),
 current_sets AS (
-    SELECT DISTINCT ON (set_reference) * FROM owned_sets ORDER BY etl_ingested_at DESC, ingest_id DESC
+    SELECT DISTINCT ON (set_reference) *
+    FROM owned_sets ORDER BY etl_ingested_at DESC, ingest_id DESC
 ),
 weighted_sets AS (
     SELECT *
@@ -250,8 +252,10 @@ resolved_stats AS (
             (SELECT min(internal_key) FROM athlete_identity
              WHERE trim(tracking_id, ' ') = athlete_id AND regexp_matches(tracking_id, '[^\s\pZ]')
             ) AS id_key,
-            (SELECT internal_key FROM jersey_owners j WHERE j.jersey_key = t.jersey_key) AS wearer_key,
-            (SELECT min(strength_id) FROM roster_jerseys j WHERE j.jersey_key = t.jersey_key) AS wearer
+            (SELECT internal_key FROM jersey_owners j WHERE j.jersey_key = t.jersey_key)
+                AS wearer_key,
+            (SELECT min(strength_id) FROM roster_jerseys j WHERE j.jersey_key = t.jersey_key)
+                AS wearer
         FROM typed_stats t
     ) s
     LEFT JOIN athlete_identity i ON i.internal_key = coalesce(id_key, wearer_key)

@@ -108,9 +108,10 @@ class Lake:
 
     def history(self) -> DataFrame:
         """One row per finished load and table that it wrote, with the number of rows."""
-        if not self._markers.names():
+        markers = [f"{self.store_dir}/_loads/{name}" for name in self._markers.names()]
+        if not markers:
             return HISTORY.no_rows(self.spark)
-        return self.spark.read.text(f"{self.store_dir}/_loads/*").selectExpr(
+        return self.spark.read.text(markers).selectExpr(
             "_metadata.file_name AS load",
             "_metadata.file_modification_time AS finished_at",
             "explode(from_json(value, 'MAP<STRING, BIGINT>')) AS (table_name, n_rows)",
