@@ -19,6 +19,9 @@ from squadlake.functions.text import MARK, column, replaced
 # Spark would otherwise leave out null fields and cut times to milliseconds.
 JSON_OUTPUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Together these are more steps than the 1000 levels of nesting that the parser accepts.
+_STRETCHES = [4, 4, 8, 16, 32, 64, 128, 256, 512]
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
@@ -138,11 +141,12 @@ def with_member(record: Column | str, key: str, value: Column | str) -> Column:
     )
 
 
-def descend(root: Column, expand: Callable[[Column], Column], max_steps: Column) -> Column:
+def descend(root: Column, expand: Callable[[Column], Column]) -> Column:
     """Walk a document in place of recursion, and return the finished nodes in document order.
 
     A node is a struct with a ``done`` flag. Each step replaces every open node by the array
-    ``expand(node)``; steps after the last open node cost nothing.
+    ``expand(node)``. A fold cannot break off, and copies its state even on an idle step, so the
+    steps come in stretches of doubling length, which are skipped whole once all nodes are done.
     """
 
     def progress(nodes: Column) -> Column:
@@ -155,5 +159,9 @@ def descend(root: Column, expand: Callable[[Column], Column], max_steps: Column)
         expanded = F.flatten(F.transform(walk["nodes"], successors))
         return F.when(walk["done"], walk).otherwise(let(expanded, progress))
 
+    def stretch(walk: Column, steps: Column) -> Column:
+        walked_on = F.aggregate(F.sequence(F.lit(1), steps), walk, step)
+        return F.when(walk["done"], walk).otherwise(walked_on)
+
     start = F.struct(F.array(root).alias("nodes"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), max_steps), start, step)["nodes"]
+    return F.aggregate(F.lit(_STRETCHES), start, stretch)["nodes"]
