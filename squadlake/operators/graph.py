@@ -1,6 +1,6 @@
 """Graph work in a number of passes that grows with the logarithm of the longest path.
 
-Every pass ends in a checkpoint in the shared folder, so plans stay short and a lost executor
+Every pass is written to the shared folder, so plans stay short and a lost executor
 costs at most one pass.
 """
 
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.operators.frames import with_group_totals
-from squadlake.session import checkpointed_with_totals
+from squadlake.session import checkpointed_with_totals, written_out
 
 
 def _finish_pass(rows: DataFrame, unsettled: Column) -> tuple[DataFrame, int]:
-    stored, totals = checkpointed_with_totals(rows, unsettled=F.count_if(unsettled))
+    stored, totals = checkpointed_with_totals(rows, written_out, unsettled=F.count_if(unsettled))
     return stored, totals["unsettled"]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -117,6 +117,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, whose size Spark takes from its files.
+
+    Loops need this. A checkpoint keeps its plan's size estimate, which every self-join squares,
+    until after a dozen passes planning spends minutes on the arithmetic.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def observed(seen: Observation) -> dict | None:
     """The metrics of a finished action, or ``None`` if they do not arrive.
 
@@ -130,8 +141,10 @@ def observed(seen: Observation) -> dict | None:
     return arrived[0] if arrived else None
 
 
-def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """:func:`checkpointed` rows, and aggregates of them that are gathered in the same pass."""
+def checkpointed_with_totals(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed, /, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """Rows as kept by ``store``, and aggregates of them that are gathered in the same pass."""
     seen, named = Observation(), [total.alias(name) for name, total in totals.items()]
-    stored = checkpointed(rows.observe(seen, *named))
+    stored = store(rows.observe(seen, *named))
     return stored, observed(seen) or stored.agg(*named).first().asDict()
