@@ -22,10 +22,14 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
-    def create(self, text: str) -> None:
+    def uri(self) -> str:
+        """The full address, which names the file system even where the path did not."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self, content: str | bytes) -> None:
         """Write a small file, which must be new."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
