@@ -1,0 +1,25 @@
+-- The same encoding for very long words, where one step per contraction would take quadratic time.
+-- In a trained vocabulary a contraction never makes a pair of lower rank, so the next steps would
+-- take the other pairs of the least rank, from left to right. Here one step takes them all.
+WITH RECURSIVE state(word, pos, token, settled) AS (
+    SELECT word, pos, token, false FROM word_bytes
+    UNION ALL (
+        WITH pairs AS (
+            SELECT word, pos, token, lead(token) OVER along AS next, row_number() OVER along AS place
+            FROM state WHERE NOT settled
+            WINDOW along AS (PARTITION BY word ORDER BY pos)
+        ), ranked AS (
+            SELECT word, pos, place, pairs.token, merged, min(merged) OVER (PARTITION BY word) AS best
+            FROM pairs LEFT JOIN merges ON merges.before = pairs.token AND merges.token = pairs.next
+        ), chosen AS (
+            -- Of a run of overlapping pairs, as in "aaaa", every second one is contracted.
+            SELECT *, coalesce(merged = best AND (place - max(if(merged = best, 0, place))
+                OVER (PARTITION BY word ORDER BY pos ROWS UNBOUNDED PRECEDING)) % 2 = 1, false) AS taken
+            FROM ranked
+        )
+        SELECT word, pos, if(taken, merged, token), best IS NULL
+        FROM chosen
+        QUALIFY NOT lag(taken, 1, false) OVER (PARTITION BY word ORDER BY pos)
+    )
+)
+SELECT word, token FROM state WHERE settled ORDER BY pos
