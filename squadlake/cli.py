@@ -35,11 +35,10 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     kinds = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if parameter.default is parameter.empty else optional
             parser.add_argument(
-                f"--{name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_reading_of(kinds[name]),
+                f"--{name.replace('_', '-')}", **presence, **_reading_of(kinds[name])
             )
     parser.set_defaults(job=job)
 

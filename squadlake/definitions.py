@@ -1,4 +1,4 @@
-"""Plain SQL statements of what jobs return with their default arguments.
+"""Plain SQL statements of what jobs return by default, or at the dates of the sample season.
 
 Each lies in the ``sql`` folder beside its job, under the job's name. They are written for DuckDB
 over the delivered tables, for clarity and not for scale, and the tests hold the jobs to them.

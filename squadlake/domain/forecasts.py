@@ -20,9 +20,6 @@ RECOVERY_FEATURES = ("sleep_hours", "previous_load")
 BASELINE_FEATURES = ("soreness", "player_load")
 HISTORY_FEATURES = ("usual_soreness", "earlier_soreness")
 
-# Further features are considered only with this many training examples for each weight.
-EXAMPLES_PER_WEIGHT = 20
-
 INTENSITY = ("minutes", "load_per_minute", "metres_per_minute")
 
 
@@ -79,9 +76,7 @@ def fit_soreness(training: DataFrame) -> tuple[LinearModel, LinearModel]:
     )
     # A trace of ridge gives a model even where two features coincide.
     candidates = [moments.fit("next_soreness", names, ridge=1e-8) for names in feature_sets]
-    baseline = candidates[0]
-    affordable = [m for m in candidates if moments.count >= EXAMPLES_PER_WEIGHT * len(m.terms())]
-    return min([baseline, *affordable], key=LinearModel.information_criterion), baseline
+    return min(candidates, key=LinearModel.information_criterion), candidates[0]
 
 
 def on_score_scale(prediction: Column) -> Column:
@@ -111,6 +106,7 @@ class SessionTypes:
     spreads: np.ndarray
     centres: np.ndarray
     means: np.ndarray
+    ending: clustering.Ending
 
     @staticmethod
     def _scaled(sessions: DataFrame, offsets: np.ndarray, spreads: np.ndarray) -> DataFrame:
@@ -125,11 +121,13 @@ class SessionTypes:
         moments = Moments.of(sessions, INTENSITY)
         spreads = np.array([moments.spread(name) for name in INTENSITY])
         centres = means = np.zeros((1, len(INTENSITY)))
+        ending = clustering.Ending(0, 0.0, True)
         if moments.count:
             points = cls._scaled(sessions, moments.means, spreads)
-            centres, means = clustering.k_means(points, [f"z_{name}" for name in INTENSITY], k)
+            centres, means, ending = clustering.k_means(points, [f"z_{n}" for n in INTENSITY], k)
         order = np.argsort(means[:, INTENSITY.index("load_per_minute")], kind="stable")
-        return cls(moments.means, spreads, centres[order], moments.means + means[order] * spreads)
+        means = moments.means + means[order] * spreads
+        return cls(moments.means, spreads, centres[order], means, ending)
 
     def assign(self, sessions: DataFrame) -> DataFrame:
         """Add each session's ``cluster``."""

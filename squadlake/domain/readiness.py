@@ -32,9 +32,6 @@ CAUSES = {
 # The causes overlap, a hard day being part of a hard week, so their weights are shrunk a little.
 CAUSE_RIDGE = 0.05
 
-# A cause is listed only if it accounts for at least this share of a change.
-MIN_CAUSE_SHARE = 0.05
-
 
 def _history() -> WindowSpec:
     return Window.partitionBy("internal_key").orderBy(F.unix_date("day"))
@@ -136,12 +133,23 @@ def fit_causes(days: DataFrame) -> LinearModel | None:
     return moments.fit("change", moments.varying(offs), CAUSE_RIDGE)
 
 
+def fit_quality(days: DataFrame, model: LinearModel | None) -> DataFrame:
+    """One row: the days fitted, the model's error, and the share of variance it explains."""
+    squared_error = F.avg(F.pow(F.col("change") - (model.prediction() if model else 0), 2))
+    return days.agg(
+        F.count("*").alias("n_days"),
+        F.sqrt(squared_error).alias("rmse"),
+        (1 - F.try_divide(squared_error, F.var_pop("change"))).alias("r_squared"),
+    )
+
+
 def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float) -> DataFrame:
-    """For each day that is at least ``min_change`` off the norm, the causes that pushed that way.
+    """For each day that is at least ``min_change`` off the norm, all causes in ranked order.
 
     A cause's ``effect`` is its weight times its departure from the athlete's norm, as a share of
-    jump height. The last row of a day, ``unexplained``, is what the listed causes leave of the
-    change, so each day's effects add up to it. These are associations, not proof of cause.
+    jump height. Those that pushed hardest the way of the change come first, and those that opposed
+    it last. A final row, ``unexplained``, is what they leave of the change, so each day's effects
+    add up to it. These are associations, not proof of cause.
     """
     weights = model.weights if model else {}
     causes = ", ".join(
@@ -153,12 +161,11 @@ def ranked_causes(days: DataFrame, model: LinearModel | None, min_change: float)
     remainder = """named_struct(
         'effect', change - aggregate(strongest_first, 0D, (sum, c) -> sum + c.effect),
         'cause', 'unexplained', 'source', 'none', 'value', NULL, 'usual', NULL)"""
-    matters = f"try_divide(c.effect, change) >= {MIN_CAUSE_SHARE}"
     day = (*ATHLETE_DAY, "jump_height", "baseline", "change")
     return (
         days.where(F.abs("change") >= min_change)
-        .selectExpr(*day, f"sort_array(filter(array({causes}), c -> {matters})) AS pushing")
-        .selectExpr(*day, "IF(change < 0, pushing, reverse(pushing)) AS strongest_first")
+        .selectExpr(*day, f"sort_array(array({causes})) AS rising")
+        .selectExpr(*day, "IF(change < 0, rising, reverse(rising)) AS strongest_first")
         .selectExpr(*day, f"posexplode(array_append(strongest_first, {remainder})) AS (place, c)")
         .selectExpr(
             *day,

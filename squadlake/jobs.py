@@ -6,18 +6,34 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from squadlake import plans, streaming
+from squadlake.plans import sample_season
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def _jobs_in(module: ModuleType) -> Jobs:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def all_jobs() -> Jobs:
     """Every function in the job packages whose first arguments are ``spark`` and ``data_dir``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            if found.name != sample_season.__name__:
+                jobs |= _jobs_in(import_module(found.name))
     return jobs
+
+
+def sample_jobs() -> Jobs:
+    """All jobs in a form that needs no options: those with dates run at the sample season's."""
+    return all_jobs() | _jobs_in(sample_season)

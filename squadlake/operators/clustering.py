@@ -7,15 +7,16 @@ by Lloyd's iteration over all points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cells are even on an asinh scale: fine around the mean, and wide among outliers.
-CELLS_PER_UNIT = 6
-MAX_CELLS = 5_000
+# Cells are even on an arctangent scale: fine around the mean, and open-ended among outliers.
+CELLS_PER_AXIS = 20
 STARTS = 24
 MAX_PASSES = 100
 
@@ -23,6 +24,14 @@ MAX_PASSES = 100
 SETTLED_SHARE = 0.005
 
 
+class Ending(NamedTuple):
+    """How a refinement ended: its passes, and the share of the points that would still move."""
+
+    passes: int
+    moving_share: float
+    converged: bool
+
+
 def _squared_distance(names: Sequence[str], centre: np.ndarray) -> str:
     return " + ".join(f"({n} - {c!r}D) * ({n} - {c!r}D)" for n, c in zip(names, centre.tolist()))
 
@@ -39,16 +48,13 @@ def _mean_point(names: Sequence[str]) -> Column:
 
 
 def _grid(points: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the occupied cells, coarsened until there are few enough."""
-    per_unit = CELLS_PER_UNIT
-    while True:
-        cell = [F.floor(F.asinh(name) * per_unit) for name in names]
-        cells = points.groupBy(*cell).agg(_mean_point(names), F.count("*").alias("size"))
-        found = sorted(cells.take(MAX_CELLS + 1))
-        if len(found) <= MAX_CELLS:
-            means = np.array([row["mean"] for row in found]).round(9)
-            return means, np.array([row["size"] for row in found], dtype=float)
-        per_unit /= 2
+    """The means and sizes of the occupied cells, whose number does not grow with the points."""
+    cell = [F.floor(F.atan(F.col(name) / 2) * (CELLS_PER_AXIS / math.pi)) for name in names]
+    found = sorted(
+        points.groupBy(*cell).agg(_mean_point(names), F.count("*").alias("size")).collect()
+    )
+    means = np.array([row["mean"] for row in found]).round(9)
+    return means, np.array([row["size"] for row in found], dtype=float)
 
 
 def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
@@ -83,21 +89,24 @@ def _with_farthest_point(
     return np.vstack([centres, point]) if gap > 1e-16 else centres
 
 
-def k_means(points: DataFrame, names: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+def k_means(
+    points: DataFrame, names: Sequence[str], k: int
+) -> tuple[np.ndarray, np.ndarray, Ending]:
     """Cluster standardised, non-empty ``points`` into ``k`` groups, or one per distinct point.
 
-    Returns the centres that assign the points, for :func:`nearest`, and the mean of the points
-    that each centre gets.
+    Returns the centres that assign the points, for :func:`nearest`, the mean of the points that
+    each centre gets, and how the refinement ended.
     """
-    centres = _best_start(*_grid(points, names), k)
-    for _ in range(MAX_PASSES):
+    centres, ending = _best_start(*_grid(points, names), k), Ending(0, 1.0, False)
+    while not ending.converged and ending.passes < MAX_PASSES:
         assigned = nearest(names, centres)
         groups = sorted(points.groupBy(assigned).agg(_mean_point(names)).collect())
         used = centres[[group[0] for group in groups]]
         means = np.array([group["mean"] for group in groups]).round(10)
         centres = _with_farthest_point(points, names, means) if len(means) < k else means
-        if len(centres) == len(means):
-            moves = (nearest(names, used) != nearest(names, means)).cast("double")
-            if points.agg(F.avg(moves)).first()[0] <= SETTLED_SHARE:
-                break
-    return used, means
+        moves = (nearest(names, used) != nearest(names, means)).cast("double")
+        share = points.agg(F.avg(moves)).first()[0]
+        ending = Ending(
+            ending.passes + 1, share, len(centres) == len(means) and share <= SETTLED_SHARE
+        )
+    return used, means, ending

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import marts, sessions, trends, wellness
-from squadlake.functions.times import DateRange, as_utc
+from squadlake.functions.times import DateRange, moment_literal
 from squadlake.plans.inputs import owners_of, series_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import (
@@ -99,20 +99,20 @@ def daily_load_backfill(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: date = date(2024, 1, 13),
-    end: date = date(2024, 1, 19),
-    stored_as_of: datetime = datetime(2024, 1, 15, tzinfo=UTC),
+    start: date,
+    end: date,
+    stored_as_of: datetime | None = None,
 ) -> DataFrame:
     """Replay some days into the stored daily-load mart, after late data or corrections.
 
     The rows of those days are replaced wholly; all other days stay as they are. A store without
-    the mart first gets it as it was at ``stored_as_of``. Returns the whole mart.
+    the mart first gets it as it is now, or was at ``stored_as_of``. Returns the whole mart.
     """
     dates = DateRange(start, end)
     lake = Lake(spark, data_dir, store_dir)
     series = series_of(lake, STATS_RAW)
     if not lake.folders(DAILY_LOAD):
-        known = series.stats_raw.where(F.col("etl_ingested_at") < as_utc(stored_as_of))
+        known = series.stats_raw.where(F.col("etl_ingested_at") < moment_literal(stored_as_of))
         lake.publish(DAILY_LOAD, replace(series, stats_raw=known).load())
     in_range = F.col("day").between(dates.first, dates.last)
     with lake.load("daily_load_backfill") as load:

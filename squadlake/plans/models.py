@@ -23,13 +23,12 @@ from squadlake.sources.tables import (
     Table,
 )
 
-TRAIN_BEFORE = date(2024, 1, 15)
-
 _AROUND_JUMPS = (JUMP_EVENTS, STATS_RAW, WEARABLE_RAW, WELLNESS_DAILY)
 
 _TERMS = "term STRING, coefficient DOUBLE"
 _ERRORS = "predictor STRING, n_held_out BIGINT, rmse DOUBLE"
 CAUSE_MODEL = Table("cause_model", _TERMS)
+CAUSE_FIT = Table("cause_model_fit", "n_days BIGINT, rmse DOUBLE, r_squared DOUBLE")
 RECOVERY_MODEL = Table("recovery_model", _TERMS)
 RECOVERY_ERRORS = Table("recovery_model_errors", _ERRORS)
 SORENESS_MODEL = Table("soreness_model", _TERMS)
@@ -38,6 +37,7 @@ SESSION_TYPES = Table(
     "session_types",
     "cluster INT, feature STRING, cluster_mean DOUBLE, overall_mean DOUBLE, overall_stddev DOUBLE",
 )
+SESSION_TYPES_FIT = Table("session_types_fit", "passes INT, moving_share DOUBLE, converged BOOLEAN")
 
 
 def _terms(spark: SparkSession, table: Table, model: LinearModel | None) -> DataFrame:
@@ -81,12 +81,15 @@ def performance_root_causes(
     """Rank the likely causes on each day that jump height was ``min_change`` or more off the norm.
 
     One model for all athletes, stored as ``cause_model``, weighs how far load, lifting, sleep and
-    wellness were from each athlete's own usual values.
+    wellness were from each athlete's own usual values. ``cause_model_fit`` says how much of all
+    changes that explains; with a low ``r_squared`` the ranking deserves little trust.
     """
     lake = Lake(spark, data_dir, store_dir)
     days = checkpointed(readiness.departures(series_of(lake, *_AROUND_JUMPS, STRENGTH_SETS)))
     model = readiness.fit_causes(days)
-    lake.publish(CAUSE_MODEL, _terms(spark, CAUSE_MODEL, model))
+    with lake.load(CAUSE_MODEL.name) as load:
+        load.replace(CAUSE_MODEL, _terms(spark, CAUSE_MODEL, model))
+        load.replace(CAUSE_FIT, readiness.fit_quality(days, model))
     return readiness.ranked_causes(days, model, min_change)
 
 
@@ -95,7 +98,7 @@ def recovery_driver_model(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    train_before: date = TRAIN_BEFORE,
+    train_before: date,
 ) -> DataFrame:
     """Each day's recovery score beside the one expected from sleep and the previous day's load.
 
@@ -120,7 +123,7 @@ def soreness_forecast(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    train_before: date = TRAIN_BEFORE,
+    train_before: date,
 ) -> DataFrame:
     """Tomorrow's soreness, predicted from what is known up to today, for the held-out days.
 
@@ -146,7 +149,8 @@ def session_type_clusters(
 ) -> DataFrame:
     """Group athletes' sessions into kinds of training by their length and intensity.
 
-    The cluster means and the scaling are stored as ``session_types``.
+    The cluster means and the scaling are stored as ``session_types``, and whether the fit
+    converged as ``session_types_fit``.
     """
     lake = Lake(spark, data_dir, store_dir)
     sessions = checkpointed(forecasts.session_intensities(lake.read(STATS_RAW)))
@@ -158,5 +162,9 @@ def session_type_clusters(
         for cluster, mean in enumerate(types.means)
         for i, name in enumerate(forecasts.INTENSITY)
     ]
-    lake.publish(SESSION_TYPES, SESSION_TYPES.constant_rows(spark, description))
+    with lake.load(SESSION_TYPES.name) as load:
+        load.replace(SESSION_TYPES, SESSION_TYPES.constant_rows(spark, description))
+        load.replace(
+            SESSION_TYPES_FIT, SESSION_TYPES_FIT.constant_rows(spark, [types.ending._asdict()])
+        )
     return types.assign(sessions)

@@ -17,9 +17,9 @@ def strength_sets_changed_since(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: date = date(2024, 1, 1),
-    end: date = date(2024, 1, 21),
-    cursor: datetime | None = datetime(2024, 1, 15, tzinfo=UTC),
+    start: date,
+    end: date,
+    cursor: datetime | None = None,
 ) -> DataFrame:
     """The current sets of a date range that changed at or after ``cursor``, or all without one."""
     sets = Lake(spark, data_dir, store_dir).read(STRENGTH_SETS)
@@ -31,8 +31,8 @@ def strength_chunk_counts(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: date = date(2023, 10, 30),
-    end: date = date(2024, 1, 26),
+    start: date,
+    end: date,
     chunk_days: int = strength.CHUNK_DAYS,
 ) -> DataFrame:
     """Cut a backfill range into the windows that the vendor answers, and count the sets in each."""
@@ -45,12 +45,12 @@ def strength_lookback_volume(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    as_of: datetime = datetime(2024, 1, 22, 14, tzinfo=UTC),
+    as_of: datetime | None = None,
     lookback_days: int = 7,
 ) -> DataFrame:
     """Each athlete's recent lifting volume under the calendar, script and rolling lookbacks."""
     sets = Lake(spark, data_dir, store_dir).read(STRENGTH_SETS)
-    return strength.lookback_volume(sets, as_of, lookback_days)
+    return strength.lookback_volume(sets, as_of or datetime.now(UTC), lookback_days)
 
 
 def strength_personal_bests(
