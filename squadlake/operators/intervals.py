@@ -1,17 +1,49 @@
 """Joins on time that pick one partner per row without forming pairs of rows.
 
-Both sides are stacked and swept in time order. The sweeps are cut into stretches of about a
-day, so that the rows of a hot key spread over its whole history.
+Both sides are reduced to their distinct times, stacked, and swept in time order. A sweep runs in
+slices of a few minutes, each told by a summary of the others what came before it, so even one
+key's crowded day spreads over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions.numbers import floor_div
-from squadlake.functions.times import MICROS_PER_DAY
+from squadlake.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND
 from squadlake.operators.frames import stacked
+from squadlake.session import written_out
+
+SLICE_MICROS = 300 * MICROS_PER_SECOND
+
+
+def _swept(
+    rows: DataFrame,
+    groups: Sequence[str],
+    time: str,
+    **sweeps: tuple[Column, Callable[[str], Column]],
+) -> DataFrame:
+    """Add, per name, the greatest of a value so far in a group, in a direction of ``time``.
+
+    Rows at the same time see each other.
+    """
+    sliced = rows.withColumn("_slice", floor_div(time, SLICE_MICROS)).repartition(*groups, "_slice")
+    summaries = sliced.groupBy(*groups, "_slice").agg(
+        *(F.max(value).alias(name) for name, (value, _) in sweeps.items())
+    )
+    for name, (value, direction) in sweeps.items():
+        within = Window.partitionBy(*groups, "_slice").orderBy(direction(time))
+        before = Window.partitionBy(*groups).orderBy(direction("_slice"))
+        sliced = sliced.withColumn(f"{name}_within", F.max(value).over(within))
+        summaries = summaries.withColumn(
+            name, F.max(name).over(before.rowsBetween(Window.unboundedPreceding, -1))
+        )
+    return sliced.join(summaries, [*groups, "_slice"]).select(
+        *rows.columns, *(F.greatest(name, f"{name}_within").alias(name) for name in sweeps)
+    )
 
 
 def last_before(
@@ -23,29 +55,53 @@ def last_before(
     one whose other columns are greatest, in their order, wins. Without one, ``event`` is null.
     """
     row_time, event_time = times
-    stretch = floor_div("_at", max_age_micros)
     event = F.struct(event_time, *(c for c in events.columns if c not in (key, event_time)))
-    asking = rows.withColumn("_at", F.unix_micros(row_time)).withColumn("_stretch", stretch)
-    offered = (
-        events.select(key, F.unix_micros(event_time).alias("_at"), event.alias("_event"))
-        .withColumn("_stretch", F.explode(F.array(stretch, stretch + 1)))
-    )
-    latest = F.max("_event").over(Window.partitionBy(key, "_stretch").orderBy("_at"))
+    both = written_out(stacked([
+        rows.withColumn("_at", F.unix_micros(row_time)),
+        events.select(key, F.unix_micros(event_time).alias("_at"), event.alias("_event")),
+    ]))
+    moments = both.groupBy(key, "_at").agg(F.max("_event").alias("_event"))
+    latest = _swept(moments, [key], "_at", event=(F.col("_event"), F.asc)).drop("_event")
     age = F.col("_at") - F.unix_micros(F.col("event")[event_time])
     return (
-        stacked([asking, offered])
-        .withColumn("event", latest)
-        .where("_event IS NULL")
-        .select(*rows.columns, F.when(age <= max_age_micros, F.col("event")).alias("event"))
+        both.where("_event IS NULL")
+        .join(latest.where(age <= max_age_micros), [key, "_at"], "left")
+        .select(*rows.columns, "event")
+    )
+
+
+def _on_days_with_a_start(spans: DataFrame, key: str) -> DataFrame:
+    """Each span once per ``_day`` of it on which a span of its key starts, as overlaps do."""
+    dated = spans.withColumn("_day", floor_div("_start", MICROS_PER_DAY))
+    last_day = floor_div(F.col("_end") - 1, MICROS_PER_DAY)
+    starting = dated.groupBy(key).agg(F.collect_set("_day").alias("_days"))
+    later = F.filter("_days", lambda day: (day > F.col("_day")) & (day <= last_day))
+    overnight = dated.where(last_day > F.col("_day")).join(starting, key)
+    return dated.unionByName(overnight.withColumn("_day", F.explode(later)).drop("_days"))
+
+
+def _ranked_by_start(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add each span's ``_rank`` in its group from 0, and the group's ``_size``."""
+    sliced = spans.withColumn("_slice", floor_div("_start", SLICE_MICROS))
+    in_group = Window.partitionBy(*groups)
+    counts = sliced.groupBy(*groups, "_slice").count().withColumns({
+        "_before": F.sum("count").over(in_group.orderBy("_slice")) - F.col("count"),
+        "_size": F.sum("count").over(in_group),
+    })
+    place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy("_start"))
+    return (
+        sliced.withColumn("_place", place)
+        .join(counts, [*groups, "_slice"])
+        .selectExpr(*spans.columns, "_before + _place - 1 AS _rank", "_size")
     )
 
 
 def greatest_overlap(rows: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Add ``match``, the candidate of the same key that overlaps most, and ``overlap_micros``.
 
-    Both sides have the timestamps ``start`` and a later ``end``, and ``rows`` are distinct.
-    Among equal overlaps, the candidate whose other columns are greatest, in their order, wins.
-    Both new columns are null where nothing overlaps; touching is no overlap.
+    Both sides have the timestamps ``start`` and a later ``end``. Among equal overlaps, the
+    candidate whose other columns are greatest, in their order, wins. Both new columns are null
+    where nothing overlaps; touching is no overlap.
 
     Intervals are ranked by start and halved again and again, so that every row meets every
     candidate in exactly one block where it is known which of the two starts first. Sorted by
@@ -53,17 +109,19 @@ def greatest_overlap(rows: DataFrame, candidates: DataFrame, key: str) -> DataFr
     and a running maximum from each side finds the best. That takes n log n steps, not n².
     """
     details = [name for name in candidates.columns if name not in (key, "start", "end")]
-    span = (key, "unix_micros(start) AS _start", "unix_micros(end) AS _end")
-    days = F.sequence(floor_div("_start", MICROS_PER_DAY), floor_div("_end", MICROS_PER_DAY))
-    in_day = Window.partitionBy(key, "_day")
+    span, micros = [key, "_start", "_end"], (
+        "unix_micros(start) AS _start", "unix_micros(end) AS _end"
+    )
+    both = written_out(stacked([
+        rows.selectExpr("*", *micros),
+        candidates.selectExpr(key, *micros, f"struct({', '.join(details)}) AS _match"),
+    ]))
+    spans = both.groupBy(*span, F.isnull("_match")).agg(F.max("_match").alias("_match"))
+    ranked = _ranked_by_start(
+        _on_days_with_a_start(spans.select(*span, "_match"), key), [key, "_day"]
+    )
     blocks = (
-        stacked([
-            rows.selectExpr(*span, "struct(*) AS _row"),
-            candidates.selectExpr(*span, f"struct({', '.join(details)}) AS _match"),
-        ])
-        .withColumn("_day", F.explode(days))
-        .withColumn("_rank", F.row_number().over(in_day.orderBy("_start")) - 1)
-        .withColumn("_size", F.count("*").over(in_day))
+        written_out(ranked)
         .withColumn("_level", F.expr("explode(sequence(0, length(bin(_size - 1)) - 1))"))
         .selectExpr(
             "*",
@@ -71,23 +129,27 @@ def greatest_overlap(rows: DataFrame, candidates: DataFrame, key: str) -> DataFr
             "(getbit(_rank, _level) = 0) = (_match IS NOT NULL) AS _candidates_start_first",
         )
     )
-    in_block = Window.partitionBy(key, "_day", "_level", "_block", "_candidates_start_first")
     late_start = "IF(_candidates_start_first, 0, _start)"
 
-    def best_by(score: str, order: Column) -> Column:
-        entry = F.expr(f"IF(_match IS NULL, NULL, struct({score} AS score, _match, _start, _end))")
-        return F.max(entry).over(in_block.orderBy(order))
+    def scored(score: str) -> Column:
+        return F.expr(f"IF(_match IS NULL, NULL, struct({score} AS score, _match, _start, _end))")
 
     def measured(best: str) -> Column:
         overlap = f"least(_end, {best}._end) - greatest(_start, {best}._start)"
         found = f"struct({overlap} AS micros, {best}._match AS match)"
         return F.expr(f"IF({best} IS NOT NULL AND {overlap} > 0, {found}, NULL)")
 
+    swept = _swept(
+        blocks,
+        [key, "_day", "_level", "_block", "_candidates_start_first"],
+        "_end",
+        _ends_earlier=(scored(f"_end - {late_start}"), F.asc),
+        _ends_later=(scored(f"- {late_start}"), F.desc),
+    )
+    best = F.max(F.greatest(measured("_ends_earlier"), measured("_ends_later")))
+    matches = swept.where("_match IS NULL").groupBy(*span).agg(best.alias("best"))
     return (
-        blocks.withColumn("_ends_earlier", best_by(f"_end - {late_start}", F.asc("_end")))
-        .withColumn("_ends_later", best_by(f"- {late_start}", F.desc("_end")))
-        .where("_match IS NULL")
-        .groupBy("_row")
-        .agg(F.max(F.greatest(measured("_ends_earlier"), measured("_ends_later"))).alias("best"))
-        .selectExpr("_row.*", "best.match", "best.micros AS overlap_micros")
+        both.where("_match IS NULL")
+        .join(matches, span, "left")
+        .selectExpr(*rows.columns, "best.match", "best.micros AS overlap_micros")
     )
