@@ -100,11 +100,16 @@ class Allowlist:
             raise EmptyAllowlistError(f"the roster sheets allow no {kind} id")
 
     def keep(self, rows: DataFrame, kind: str, key: Column) -> DataFrame:
-        """The rows whose ``key`` is on the list of that kind, which must not be empty."""
+        """The rows whose ``key`` is on the list of that kind, which must not be empty.
+
+        Rows that report a ``fault`` belong to no athlete, and stay.
+        """
         self.require(kind)
         measured = self._measured(kind)
         keys = measured.rows.where(F.col("kind") == kind).selectExpr("match_key AS _allowed")
         keys = F.broadcast(keys) if fits_broadcast(measured.size_by_kind[kind]) else keys.distinct()
+        if "fault" in rows.columns:
+            return rows.where(F.col("fault").isNotNull() | key.isin(keys))
         return rows.join(keys, key == F.col("_allowed"), "left_semi")
 
     def keep_tracking(self, records: DataFrame) -> DataFrame:

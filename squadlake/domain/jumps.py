@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.domain import sensor
+from squadlake.domain.identity import Owners
 from squadlake.domain.sensor import MICROS_PER_TICK, STREAM
 from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.times import MICROS_PER_SECOND, is_real_time
+from squadlake.operators.frames import stacked
 from squadlake.operators.keys import fits_broadcast, row_bytes
 from squadlake.session import checkpointed_with_totals
 
@@ -97,56 +99,63 @@ class SpikeRule:
 
 
 def classify_spikes(events: DataFrame, readings: DataFrame, rule: SpikeRule) -> DataFrame:
-    """Label each take-off that has enough signal before it, and give the evidence.
+    """Label each take-off that has any signal around it, and give the evidence.
 
     A blocker or setter jumps from a stand. An attacker runs up, then brakes to turn speed into
     height. ``kind`` is ``spike`` with all three signs, ``running`` with the run-up but not both
     others, and ``standing`` without a run-up. ``spike_score`` is the weakest sign as a share of
     its threshold, so a spike scores at least 1. Height is judged against the athlete's own mean,
-    and an unknown height does not count against a jump.
+    and an unknown height does not count against a jump. A take-off with too few speeds before it
+    is ``unclassified``, and ``reason`` says so.
     """
     usual = events.where(is_jump()).distinct().groupBy("athlete_id")
     usual = usual.agg(F.avg(positive("jump_height")).alias("usual_height"))
+    before = "FILTER (WHERE offset <= 0 AND v IS NOT NULL)"
     return (
         _signal_around(events, readings)
-        .where("offset <= 0 AND v IS NOT NULL")
         .groupBy(*STREAM, "event_time", "jump_height")
         .agg(
-            F.count("*").alias("n_instants"),
-            F.max("v").alias("approach_v"),
-            F.max_by("v", "offset").alias("take_off_v"),
+            F.expr(f"count(*) {before} AS n_instants"),
+            F.expr(f"max(v) {before} AS approach_v"),
+            F.expr(f"max_by(v, offset) {before} AS take_off_v"),
         )
-        .where(F.col("n_instants") >= rule.min_instants)
         .join(usual, "athlete_id", "left")
         .selectExpr(
             *STREAM,
-            "event_time",
-            "jump_height",
-            "approach_v",
-            "take_off_v",
-            "IF(approach_v > 0, 1 - take_off_v / approach_v, 0) AS braking_share",
+            *("event_time", "jump_height", "n_instants", "approach_v", "take_off_v"),
+            "IF(approach_v <= 0, 0, 1 - take_off_v / approach_v) AS braking_share",
             "round(jump_height / usual_height, 6) AS height_share",
-            f"""least(approach_v / {rule.approach_v}, braking_share / {rule.braking_share},
-                      height_share / {rule.height_share}) AS spike_score""",
+            f"""IF(n_instants >= {max(rule.min_instants, 1)},
+                   least(approach_v / {rule.approach_v}, braking_share / {rule.braking_share},
+                         height_share / {rule.height_share}), NULL) AS spike_score""",
             "spike_score >= 1 AS is_spike",
-            f"""CASE WHEN is_spike THEN 'spike' WHEN approach_v >= {rule.approach_v} THEN 'running'
+            f"""CASE WHEN is_spike IS NULL THEN 'unclassified' WHEN is_spike THEN 'spike'
+                     WHEN approach_v >= {rule.approach_v} THEN 'running'
                      ELSE 'standing' END AS kind""",
+            "IF(is_spike IS NULL, 'too few speeds before the take-off', NULL) AS reason",
         )
     )
 
 
-def spikes_per_day(owned_jumps: DataFrame) -> DataFrame:
-    """Per athlete and day, the jumps of :func:`classify_spikes` and the spikes among them."""
+def spikes_per_day(events: DataFrame, classified: DataFrame, owners: Owners) -> DataFrame:
+    """Per athlete and day with a jump: all jumps, those that could be judged, and their spikes."""
+    rows = stacked(
+        [jumps(events).selectExpr("athlete_id", "event_time", "true AS jump"), classified]
+    )
     return (
-        owned_jumps.where("internal_key IS NOT NULL")
+        owners.of_tracking(rows)
+        .where("internal_key IS NOT NULL")
         .groupBy("internal_key", F.to_date("event_time").alias("day"))
         .agg(
-            F.count("*").alias("n_classified"),
+            F.count("jump").alias("n_jumps"),
+            F.count("kind").alias("n_with_signal"),
+            F.count("is_spike").alias("n_classified"),
             F.count_if("is_spike").alias("n_spikes"),
             F.expr("avg(int(is_spike)) AS spike_share"),
             F.expr("avg(jump_height) FILTER (WHERE is_spike) AS spike_height"),
             F.expr("max(approach_v) FILTER (WHERE is_spike) AS best_approach_v"),
         )
+        .withColumn("coverage", F.col("n_classified") / F.col("n_jumps"))
     )
 
 

@@ -58,8 +58,13 @@ def instants(readings: DataFrame, *names: str) -> DataFrame:
     return with_tick(readings).groupBy(*STREAM, "tick").agg(*greatest)
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slice", floor_div("tick", SLICE_TICKS))
+def _sliced_instants(readings: DataFrame, *names: str) -> DataFrame:
+    """:func:`instants` with their ``slice``. One shuffle serves them and the work within slices."""
+    rows = with_tick(readings).select(
+        *STREAM, "tick", *names, floor_div("tick", SLICE_TICKS).alias("slice")
+    )
+    greatest = (F.max(finite(name)).alias(name) for name in names)
+    return rows.repartition(*STREAM, "slice").groupBy(*STREAM, "slice", "tick").agg(*greatest)
 
 
 def _in_slice() -> WindowSpec:
@@ -130,7 +135,8 @@ def merge_windows(parts: DataFrame) -> DataFrame:
 
 def manifest(archived: DataFrame) -> DataFrame:
     """One row per stream of archived samples, which name the ``file`` they were read from."""
-    in_one_place = "IF(min(file) = max(file), min(file), regexp_replace(min(file), '/[^/]*$', ''))"
+    load_folder = "regexp_replace(min(file), '/part=[^/]*/[^/]*$', '')"
+    in_one_place = f"IF(min(file) = max(file), min(file), {load_folder})"
     return (
         with_tick(archived)
         .groupBy(*STREAM, "file", "stream_type", "synced_at")
@@ -166,7 +172,7 @@ def stream_summaries(readings: DataFrame) -> DataFrame:
     counters = ("tick", "o", "pl")
     gaps = F.count_if(F.col("tick_step") > TICKS_PER_SECOND)
     slices = (
-        _sliced(instants(readings, "o", "pl", "v", "hr"))
+        _sliced_instants(readings, "o", "pl", "v", "hr")
         .withColumns(
             {"hr": positive("hr"), **{f"{c}_step": step(_in_slice(), c, c) for c in counters}}
         )
@@ -231,7 +237,7 @@ def speed_efforts(
     fast_tick = F.when(F.col("v") >= min_speed, F.col("tick"))
     goes_on = F.col("tick") - F.lag(fast_tick).over(_in_slice()) <= max_gap
     pieces = (
-        _sliced(instants(readings, "v"))
+        _sliced_instants(readings, "v")
         .withColumns({
             "begins": ~goes_on.eqNullSafe(True),
             "opens_slice": F.lag("tick").over(_in_slice()).isNull(),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from squadlake.functions.times import (
     from_mixed_epoch,
     in_lookback,
 )
+from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import LOAD_ORDER, current_rows, first_per_key, newest_with_totals
 from squadlake.sources.responses import (
     CATALOG_RESOURCES,
@@ -27,6 +28,7 @@ from squadlake.sources.responses import (
     RESPONSE_ORDER,
     answers,
     line_records,
+    sound,
 )
 
 # The raw table's columns by type. The vendor spells each in camelCase.
@@ -57,24 +59,27 @@ CHUNK_DAYS = 28
 LIMIT_VELOCITY = 0.3
 
 
-def distinct_records(responses: DataFrame, resource: str) -> DataFrame:
+def pulled_records(responses: DataFrame, resource: str) -> DataFrame:
+    """The records of a chunked resource, with faults.
+
+    A pull with a failed chunk gives no record, since it would have a hole.
+    """
+    chunks = answers(responses, resource)
+    holed = chunks.where("status IS DISTINCT FROM 200").selectExpr("pull_id AS holed").distinct()
+    is_lost = F.expr("pull_id = holed AND fault IS NULL")
+    return line_records(chunks, with_faults=True).join(holed, is_lost, "left_anti")
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
     """Each pull's first record per ``reference``, with the ``strength_id`` it names.
 
     Chunks overlap, so records repeat. Those without a reference repeat only if they are equal
-    as JSON values. A pull with a failed chunk gives nothing, since it would have a hole.
+    as JSON values.
     """
-    whole_pulls = (
-        answers(responses, resource)
-        .groupBy("pull_id")
-        .agg(F.expr("bool_and(status <=> 200) AS is_whole"))
-        .where("is_whole")
-        .select("pull_id")
-    )
-    records = line_records(answers(responses, resource, among=whole_pulls))
-    records = fields.with_fields(records, "record", **RECORD_IDENTITY)
+    records = fields.with_fields(sound(records), "record", **RECORD_IDENTITY)
     content = F.when(F.col("reference").isNull(), documents.canonical("record"))
     firsts = first_per_key(records, ["pull_id", "reference", content], RESPONSE_ORDER)
-    return firsts.select(*ORIGIN, *RECORD_IDENTITY, "record")
+    return firsts.select(*ORIGIN, "page", "fetched_at", *RECORD_IDENTITY, "record")
 
 
 def in_scope(records: DataFrame, allowlist: Allowlist | None) -> DataFrame:
@@ -86,7 +91,7 @@ def in_scope(records: DataFrame, allowlist: Allowlist | None) -> DataFrame:
 def staged_sets(records: DataFrame) -> DataFrame:
     """Set records in the raw table's columns. ``set_reference`` is null where there is none."""
     typed = fields.with_fields(records, "record", **SET_FIELDS)
-    return typed.selectExpr(*ORIGIN, *SET_FIELDS, "record AS raw")
+    return typed.selectExpr(*ORIGIN, "page", *SET_FIELDS, "record AS raw")
 
 
 def rep_overview(records: DataFrame) -> DataFrame:
@@ -140,6 +145,17 @@ def current_sets(sets: DataFrame) -> DataFrame:
     return typed_sets(current_rows(sets, ["set_reference"]))
 
 
+def _current_sets_around(sets: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The current rows of the sets with any pull recorded from about ``start`` to ``end``.
+
+    The range, in both epoch units, reaches the scan. Other sets are never shuffled.
+    """
+    low, high = start.timestamp() - 1, end.timestamp() + 1
+    recorded = F.col("recorded")
+    near = sets.where(recorded.between(low, high) | recorded.between(low * 1e3, high * 1e3))
+    return current_sets(KeySet(near.select("set_reference")).keep(sets))
+
+
 def silver_sets(sets: DataFrame) -> DataFrame:
     """One clean row per set from its newest pull, with the number of times it was pulled."""
     rows = typed_sets(sets).select(
@@ -151,7 +167,7 @@ def silver_sets(sets: DataFrame) -> DataFrame:
 
 def changed_since(sets: DataFrame, dates: DateRange, cursor: datetime | None) -> DataFrame:
     """The current sets lifted on ``dates`` and, given a cursor, changed at or after it."""
-    rows = current_sets(sets).where(dates.holds("recorded_at"))
+    rows = _current_sets_around(sets, dates.start, dates.end).where(dates.holds("recorded_at"))
     rows = rows.withColumn("modified_at", from_epoch("modified"))
     if cursor is not None:
         rows = rows.where(F.col("modified_at") >= as_utc(cursor))
@@ -187,8 +203,9 @@ def chunk_counts(sets: DataFrame, dates: DateRange, chunk_days: int = CHUNK_DAYS
 def lookback_volume(sets: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Each athlete's sets and lifted kilograms under each of the three lookback rules."""
     modes = [F.when(in_lookback("recorded_at", as_of, days, mode), mode) for mode in LOOKBACK_MODES]
+    as_of = as_utc(as_of)
     return (
-        current_sets(sets)
+        _current_sets_around(sets, as_of - timedelta(max(days, 1) + 1), as_of + timedelta(1))
         .where("strength_id IS NOT NULL")
         .withColumn("mode", F.explode(F.array(*modes)))
         .where("mode IS NOT NULL")

@@ -46,16 +46,18 @@ def first_listed(listed: DataFrame, limit: int) -> DataFrame:
     return placed.where(F.col("place") <= limit) if limit > 0 else placed
 
 
-def stats_records(responses: DataFrame, allowlist: Allowlist | None) -> DataFrame:
-    """The records of stats responses with ``stated_id`` and jersey; those in scope, if scoped."""
-    records = fields.with_fields(list_records(responses), "record", **STATS_IDENTITY)
+def scoped_stats(
+    records: DataFrame, allowlist: Allowlist | None, **more: fields.Field
+) -> DataFrame:
+    """Stats records with ``stated_id``, jersey and ``more`` fields; if scoped, those in scope."""
+    records = fields.with_fields(records, "record", **STATS_IDENTITY, **more)
     return allowlist.keep_tracking(records) if allowlist else records
 
 
-def participants(responses: DataFrame, allowlist: Allowlist | None) -> DataFrame:
-    """The participant records with ``stated_id`` and jersey; those in scope, if scoped."""
+def scoped_participants(records: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """Participant records with ``stated_id`` and jersey; those in scope, if scoped."""
     records = fields.with_fields(
-        list_records(answers(responses, "participants")),
+        records,
         "record",
         stated_id=fields.text("id"),
         athlete_jersey=fields.first_non_blank(*JERSEY_ALIASES),
@@ -66,12 +68,12 @@ def participants(responses: DataFrame, allowlist: Allowlist | None) -> DataFrame
 def listed_stats(
     responses: DataFrame, allowlist: Allowlist | None, max_activities: int = 0
 ) -> DataFrame:
-    """The stats records of the activities that their own pull listed."""
+    """The stats records, with faults, of the activities that their own pull listed."""
     listed = activities(responses).where(has_text("activity_id"))
     if max_activities > 0:
         listed = first_listed(listed, max_activities)
-    calls = listed.select("pull_id", "activity_id")
-    return with_source_activity(stats_records(answers(responses, "stats", among=calls), allowlist))
+    calls = answers(responses, "stats", among=listed.select("pull_id", "activity_id"))
+    return with_source_activity(scoped_stats(list_records(calls, with_faults=True), allowlist))
 
 
 def with_source_activity(records: DataFrame) -> DataFrame:
@@ -80,18 +82,24 @@ def with_source_activity(records: DataFrame) -> DataFrame:
     return records.withColumn("record", stamped)
 
 
-def exported_stats(files: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+def exported_stats(exported: DataFrame, allowlist: Allowlist | None) -> DataFrame:
     """The stats records of export files, in which each record names its own activity."""
-    records = stats_records(answers(files, "stats"), allowlist).drop("activity_id")
+    records = scoped_stats(exported, allowlist)
     return fields.with_fields(records, "record", activity_id=fields.text("source_activity_id"))
 
 
 def staged_stats(records: DataFrame) -> DataFrame:
-    """Stats records in the raw table's columns. ``activity_id`` is null if it is no UUID."""
-    athlete_id = as_uuid("stated_id")
+    """Stats records, read with faults, in the raw table's columns.
+
+    A record's ``activity_id`` is null if it is no UUID.
+    """
+    athlete_id, is_record = as_uuid("stated_id"), F.col("fault").isNull()
     return records.select(
         *ORIGIN,
-        as_uuid("activity_id").alias("activity_id"),
+        *("page", "resource", "status", "fault", "faulty_body"),
+        F.when(is_record, as_uuid("activity_id")).otherwise(F.col("activity_id")).alias(
+            "activity_id"
+        ),
         athlete_id.alias("athlete_id"),
         F.coalesce(athlete_id, F.lit(ZERO_UUID)).alias("athlete_key"),
         F.col("record").alias("stats_payload"),

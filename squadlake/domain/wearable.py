@@ -19,6 +19,8 @@ COUNT_COLUMNS = tuple(f"n_{resource}" for resource in PAGED_RESOURCES)
 
 LOOKBACK_DAYS = 14
 
+_RECOVERY_SCORES = ("recovery_score", "resting_heart_rate", "hrv")
+
 TIME_FIELDS = {
     "start": fields.timestamp("start"),
     "end": fields.timestamp("end"),
@@ -48,6 +50,7 @@ def chain_records(pages: DataFrame) -> DataFrame:
     record_id = F.when(has_uuid, as_uuid("record_key")).otherwise(F.col("record_key"))
     return records.withColumn("record_key", key).select(
         *ORIGIN,
+        "page",
         "resource",
         "user_id",
         "status",
@@ -136,29 +139,35 @@ def record_day() -> Column:
     return F.to_date(moment)
 
 
-def daily_metrics(wearable: DataFrame) -> DataFrame:
-    """Sleep, recovery and strain per wearable user and day. The newest score of a day counts."""
+def daily_records(wearable: DataFrame) -> DataFrame:
+    """Each current record reduced to its ``day`` and to what :func:`daily_metrics` needs."""
+    records = current_records(wearable, PAGED_RESOURCES, *_RECOVERY_SCORES, "strain")
+    return records.withColumn("day", record_day()).select(
+        *RECORD_KEY, *LOAD_ORDER, "day", "start", "end", "nap", *_RECOVERY_SCORES, "strain"
+    )
+
+
+def daily_metrics(records: DataFrame) -> DataFrame:
+    """Sleep, recovery and strain per user and day of :func:`daily_records`. New scores count."""
 
     def newest(resource: str, *names: str) -> Column:
         entry = F.when(F.col("resource") == resource, F.struct(*LOAD_ORDER, *names))
         return F.max(entry).alias(resource)
 
-    recovery = ("recovery_score", "resting_heart_rate", "hrv")
     return (
-        current_records(wearable, PAGED_RESOURCES, *recovery, "strain")
-        .groupBy("user_id", record_day().alias("day"))
+        records.where("day IS NOT NULL")
+        .groupBy("user_id", "day")
         .agg(
             sleep_hours().alias("sleep_hours"),
-            newest("recovery", *recovery),
+            newest("recovery", *_RECOVERY_SCORES),
             newest("cycle", "strain"),
             F.expr("count_if(resource = 'workout') AS n_workouts"),
         )
-        .where("day IS NOT NULL")
         .select(
             "user_id",
             "day",
             "sleep_hours",
-            *(f"recovery.{name}" for name in recovery),
+            *(f"recovery.{name}" for name in _RECOVERY_SCORES),
             F.col("cycle.strain").alias("day_strain"),
             "n_workouts",
         )

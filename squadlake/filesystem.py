@@ -33,3 +33,9 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder a new path on the same file system."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri()} to {target.uri()}")

@@ -8,20 +8,36 @@ apart, and :func:`unguarded` restores them in the parts that are kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.functions.fields import STRICT_JSON
 from squadlake.functions.text import MARK, column, replaced
 
 # Spark would otherwise leave out null fields and cut times to milliseconds.
 JSON_OUTPUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Together these are more steps than the 1000 levels of nesting that the parser accepts.
+# Spark's JSON parser accepts the first two extensions unless told otherwise.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+# A key that no document can hold, because it is made up only now.
+_END_KEY = secrets.token_hex(8)
+
+# The parser accepts 1000 levels of nesting, of which frames and envelopes take a few.
+MAX_DEPTH = 990
+
+# Together these are more steps than that.
 _STRETCHES = [4, 4, 8, 16, 32, 64, 128, 256, 512]
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_SPACE = r"[ \t\r\n]*+"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
@@ -38,26 +54,75 @@ def enclosed(before: str, text: Column | str, after: str) -> Column:
     return F.concat(F.lit(before), text, F.lit(after))
 
 
+def _ended_in_place(members: Column) -> Column:
+    return F.map_keys(members).eqNullSafe(F.expr(f"array('value', '{_END_KEY}')"))
+
+
+def is_valid(document: Column | str) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    The parser stops after the first value and would overlook a tail. So the text is read as the
+    first member of an object, and must be followed at once by the member that closes this frame.
+    """
+    text = enclosed('{"value":', document, f',"{_END_KEY}":null}}')
+    return _ended_in_place(F.from_json(text, "MAP<STRING, STRING>", _STRICT_JSON))
+
+
+def framed(document: Column | str, schema: str) -> Column:
+    """The one pass over a document from which :func:`unframed` takes its value."""
+    text = enclosed('{"frame":{"value":', document, f',"{_END_KEY}":null}}}}')
+    return F.from_json(text, f"frame MAP<STRING, {schema}>, misfit STRING", _STRICT_JSON)
+
+
+def unframed(read: Column, valid_if_misfit: Column) -> Column:
+    """The value of a :func:`framed` document. The parser does not tell misfits from bad syntax."""
+    sound = _ended_in_place(read["frame"]) & (read["misfit"].isNull() | valid_if_misfit)
+    return F.when(sound, read["frame"]["value"])
+
+
 def parsed(document: Column | str, schema: str) -> Column:
     """The document read as ``schema``: null if it is invalid, with null for members that misfit."""
-    framed = enclosed('[{"value":', document, "}]")
-    return F.get(F.from_json(framed, f"ARRAY<STRUCT<value: {schema}>>", STRICT_JSON), 0)["value"]
+    return let(framed(document, schema), lambda read: unframed(read, is_valid(document)))
 
 
 def parsed_exactly(document: Column | str, schema: str) -> Column:
     """The document read as ``schema``, or null if any part of it does not fit."""
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
-    framed = enclosed('{"frame":[{"value":', document, "}]}")
-    frame = F.from_json(framed, f"frame ARRAY<STRUCT<value: {schema}>>, misfit STRING", options)
-    return let(
-        frame, lambda read: F.when(read["misfit"].isNull(), F.get(read["frame"], 0)["value"])
-    )
+    return let(framed(document, schema), lambda read: unframed(read, F.lit(False)))
 
 
-def is_valid(document: Column | str) -> Column:
-    """Whether the text is exactly one JSON value. Nothing is built while checking."""
-    framed = enclosed('[{"value":', document, "}]")
-    return F.from_json(framed, "ARRAY<STRUCT<unused: INT>>", STRICT_JSON).isNotNull()
+def is_too_deep(document: Column | str) -> Column:
+    """Whether the text nests more than :data:`MAX_DEPTH` levels, which the parser may refuse."""
+    brackets = F.regexp_replace(document, rf'{_STRING}|[^\[\]{{}}"]++|"', "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth > MAX_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    return F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > MAX_DEPTH
+
+
+def without_outer_wrappers(document: Column | str, keys: Sequence[str]) -> Column:
+    """A document that opens with very many plain wrappers, with the outer ones peeled off as text.
+
+    A plain wrapper is a list of one element, or an object whose only key is one of ``keys``. If an
+    object is peeled off, one is put back. For any other document the result is null.
+    """
+    document, kept = column(document), MAX_DEPTH // 2
+    wrapper = rf'(?:{_SPACE}(?:\[|\{{{_SPACE}"(?:{"|".join(keys)})"{_SPACE}:))'
+
+    def peeled(outer: Column) -> Column:
+        closers = F.translate(F.regexp_replace(outer, r"[^\[{]", ""), "[{", "]}")
+        backwards = F.reverse(F.substr(document, F.length(outer) + 1))
+        ending = F.format_string(rf"^(?:{_SPACE}[\]}}]){{%d}}+", F.length(closers))
+        fits = F.regexp_replace(F.regexp_substr(backwards, ending), _SPACE, "") == closers
+        inner = F.reverse(F.regexp_replace(backwards, ending, F.lit("")))
+        wrapped = F.when(closers.contains("}"), enclosed(f'{{"{keys[0]}":', inner, "}"))
+        return F.when(fits, F.coalesce(wrapped, inner))
+
+    opening = F.regexp_extract(document, f"^{wrapper}*+", 0)
+    surplus = F.length(F.regexp_replace(opening, r"[^\[{]", "")) - kept
+    outer = F.regexp_substr(document, F.format_string(f"^{wrapper}{{%d}}+", surplus))
+    return F.when(surplus > 0, let(outer, peeled))
 
 
 def is_list(document: Column | str) -> Column:
@@ -79,12 +144,17 @@ def unguarded(part: Column | str) -> Column:
 
 def elements(json_list: Column | str) -> Column:
     """The texts of a list's elements, or null if the text is no list."""
-    return parsed(json_list, "ARRAY<STRING>")
+    return parsed_exactly(json_list, "ARRAY<STRING>")
 
 
 def members(json_object: Column | str, *keys: str) -> Column:
     """A struct of the texts under ``keys``, or null if the text is no object."""
-    return parsed(json_object, f"STRUCT<{', '.join(f'`{key}`: STRING' for key in keys)}>")
+    return parsed_exactly(json_object, f"STRUCT<{', '.join(f'`{key}`: STRING' for key in keys)}>")
+
+
+def compact(document: Column | str) -> Column:
+    """A list or object on one line, with one spelling for each string and each double."""
+    return parsed_exactly(document, "STRING")
 
 
 def objects(texts: Column) -> Column:
@@ -104,7 +174,7 @@ def objects_as_written(json_list: Column) -> Column:
     chosen = F.zip_with(
         objects(elements(guarded(json_list, "{"))),
         cuts,
-        lambda rewritten, cut: F.when(parsed(cut, "STRING") == rewritten, cut).otherwise(rewritten),
+        lambda rewritten, cut: F.when(compact(cut) == rewritten, cut).otherwise(rewritten),
     )
     return F.array_compact(chosen)
 
@@ -121,8 +191,13 @@ def distinct_keys(json_object: Column | str) -> Column:
 
 
 def canonical(json_object: Column | str) -> Column:
-    """A text that is equal for equal objects, whatever their key order, spacing and escapes."""
-    return F.to_json(F.try_parse_json(parsed(json_object, "STRING")))
+    """A text that is equal for equal objects, whatever their key order, spacing and escapes.
+
+    At every size, 1.0 equals 1.00 and 1e0 but not 1. A variant sorts the keys, and because it
+    would also respell numbers, they are first turned into strings that no real string equals.
+    """
+    all_strings = F.regexp_replace(compact(json_object), rf"{_STRING}|(-?\d[\d.E-]*+)", '"$2|$1"')
+    return F.to_json(F.try_parse_json(all_strings))
 
 
 def with_member(record: Column | str, key: str, value: Column | str) -> Column:

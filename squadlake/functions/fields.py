@@ -17,7 +17,9 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from squadlake.functions import documents
 from squadlake.functions.text import column
 from squadlake.functions.times import END_SECOND, FIRST_SECOND
 
@@ -25,9 +27,6 @@ from squadlake.functions.times import END_SECOND, FIRST_SECOND
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-# Spark's JSON parser accepts these two extensions unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Lifted texts that could come from a string or from another JSON type.
 _BOOLEAN_OR_FRACTION = r"^(true|false|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
 _MAY_BE_NO_STRING = rf'^([\[{{"]|{_BOOLEAN_OR_FRACTION})'
@@ -212,12 +211,8 @@ def first_non_blank(*paths: str) -> Field:
     return Field(paths, f"coalesce({', '.join(cases)})")
 
 
-def _texts(fields: Iterable[Field]) -> str:
-    # The parser stops after the first value. Inside a frame, text after the document is an error.
-    framed = """concat('[{"value":', _document, '}]')"""
-    schema = _schema(f"value.{path}" for field in fields for path in field.paths)
-    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
-    return f"get(from_json({framed}, 'ARRAY<{schema}>', map({options})), 0).value"
+def _texts_schema(fields: Mapping[str, Field]) -> str:
+    return _schema(path for field in fields.values() for path in field.paths)
 
 
 def _struct(fields: Mapping[str, Field]) -> str:
@@ -233,15 +228,18 @@ def with_fields(
     document. Such texts are taken to be what they look like. Flatten other struct columns first:
     Spark 4.1 loses track of nested fields that it prunes through these generators.
     """
+    read = documents.framed("_document", _texts_schema(fields))
+    lifted = documents.unframed(F.col("_read"), documents.is_valid("_document"))
     # Later filters cannot be pushed below a generator, so none of them repeats this work.
     return (
-        rows.withColumn("_document", column(document))
-        .selectExpr("*", f"explode(array(coalesce({texts}, {_texts(fields.values())}))) AS _texts")
-        .selectExpr("* EXCEPT (_document, _texts)", f"inline(array({_struct(fields)}))")
+        documents.with_evaluated(rows.withColumn("_document", column(document)), "_read", read)
+        .withColumn("_texts", F.explode(F.array(F.coalesce(F.expr(texts), lifted))))
+        .selectExpr("* EXCEPT (_document, _read, _texts)", f"inline(array({_struct(fields)}))")
     )
 
 
 def fields_sql(document: str, /, **fields: Field) -> str:
-    """SQL for a struct of the fields of ``document``, for documents that sit inside an array."""
-    read = f"transform(array({_texts(fields.values())}), _texts -> {_struct(fields)})[0]"
+    """SQL for a struct of the fields of a part of a valid document, such as a list's element."""
+    texts = f"from_json(_document, '{_texts_schema(fields)}')"
+    read = f"transform(array({texts}), _texts -> {_struct(fields)})[0]"
     return f"transform(array({document}), _document -> {read})[0]"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +26,25 @@ def fits_broadcast(size: int | None) -> bool:
 
 
 class KeySet:
-    """The distinct rows of a frame of non-null keys, stored and measured once."""
+    """The distinct rows of a frame of non-null keys, stored and measured once.
+
+    ``on`` names the key columns if the frame has others too. ``totals`` are further aggregates to
+    gather in the same pass. ``rows`` are the stored rows, marked for broadcast if they are few.
+    """
 
-    def __init__(self, keys: DataFrame) -> None:
-        self._leading, kind = keys.dtypes[0]
-        stored, totals = checkpointed_with_totals(
+    def __init__(self, keys: DataFrame, on: Sequence[str] = (), /, **totals: Column) -> None:
+        self._on = list(on) or keys.columns
+        stored, self.totals = checkpointed_with_totals(
             keys.distinct(),
             size=F.sum(row_bytes(keys)),
-            low=F.min(self._leading).cast("string"),
-            high=F.max(self._leading).cast("string"),
+            low=F.min(self._on[0]).cast("string"),
+            high=F.max(self._on[0]).cast("string"),
+            **totals,
         )
-        self.is_empty = not totals["size"]
-        self._keys = F.broadcast(stored) if fits_broadcast(totals["size"]) else stored
-        self._range = [F.lit(totals[end]).cast(kind) for end in ("low", "high")]
+        self.is_empty = not self.totals["size"]
+        self.rows = F.broadcast(stored) if fits_broadcast(self.totals["size"]) else stored
+        kind = keys.schema[self._on[0]].dataType
+        self._range = [F.lit(self.totals[end]).cast(kind) for end in ("low", "high")]
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. They are not shuffled if the keys are few.
@@ -44,5 +52,5 @@ class KeySet:
         The range of the first key column reaches the scan, so a table that grows along that
         column is read only where it matters.
         """
-        in_range = rows.where(F.col(self._leading).between(*self._range))
-        return in_range.join(self._keys, self._keys.columns, "left_semi").select(rows.columns)
+        in_range = rows.where(F.col(self._on[0]).between(*self._range))
+        return in_range.join(self.rows, self._on, "left_semi").select(rows.columns)

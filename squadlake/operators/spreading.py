@@ -17,15 +17,14 @@ SMALL_BYTES_PER_CORE = 128 * 2**20
 MIN_BYTES_PER_TASK = 512 * 2**10
 
 
-def tasks_for_small(rows: DataFrame) -> int | None:
-    """How many tasks the rows deserve if they come from a few small files, else ``None``."""
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if size >= cores * SMALL_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
-        return None
-    return min(cores, size // MIN_BYTES_PER_TASK + 1)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hand a small input to several cores by ``keys``, ahead of costly work on each row."""
-    tasks = tasks_for_small(rows)
-    return rows.repartition(tasks, *keys) if tasks and tasks > 1 else rows
+def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Hand rows from a few small files to several cores by ``keys``, ahead of costly work on each.
+
+    ``source`` is what they were picked from, if they also depend on other tables. Only the number
+    of tasks depends on its size, never the way in which rows are worked out.
+    """
+    source = rows if source is None else source
+    size, cores = input_bytes(source), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK + 1)
+    is_small = size < cores * SMALL_BYTES_PER_CORE and tasks > max(len(source.inputFiles()), 1)
+    return rows.repartition(tasks, *keys) if is_small else rows

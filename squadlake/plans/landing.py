@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squadlake.domain import events, sightings, strength, tracking
 from squadlake.functions.text import has_text
+from squadlake.plans.rejects import rejects_table, reported_faults
+from squadlake.session import written_out
 from squadlake.sources.lake import Lake
-from squadlake.sources.responses import ORIGIN, answers, quarantined
+from squadlake.sources.responses import ORIGIN, answers, quarantined, sound
 from squadlake.sources.tables import API_RESPONSES, Table
 
 QUARANTINE = Table("response_quarantine", f"{API_RESPONSES.ddl}, reason STRING, bad_lines INT")
 QUARANTINE_COUNTS = Table(
     "response_quarantine_counts", "resource STRING, reason STRING, count BIGINT"
 )
+EVENT_REJECTS = rejects_table("event_leaves")
 
 
 def response_quarantine(
@@ -49,10 +52,18 @@ def first_listed_activities(
 def event_leaves_flatten(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """One row per movement event of every events answer, jump or not, however deeply nested."""
-    responses = Lake(spark, data_dir, store_dir).read(API_RESPONSES)
-    leaves = events.event_leaves(answers(responses, "events"))
-    return leaves.select(*ORIGIN, "activity_id", "athlete_id", *events.LEAF_FIELDS, "is_jump")
+    """One row per movement event of every events answer, jump or not, however deeply nested.
+
+    Answers that could not be read are listed in ``event_leaves_rejects``, with the reason.
+    """
+    lake = Lake(spark, data_dir, store_dir)
+    leaves = written_out(
+        events.event_leaves(answers(lake.read(API_RESPONSES), "events"), with_faults=True)
+    )
+    lake.publish(EVENT_REJECTS, reported_faults(leaves))
+    return sound(leaves).select(
+        *ORIGIN, "activity_id", "athlete_id", *events.LEAF_FIELDS, "is_jump"
+    )
 
 
 def pulled_tenants(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

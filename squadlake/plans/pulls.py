@@ -1,31 +1,33 @@
 """Loading each pull exactly once, and accounting for it.
 
-A step stores its rows, its rejects and one log row per pull and table in a single load. A pull
-that is in the step's log has therefore been stored whole, and any other not at all.
+A step stores its rows, its rejects and one log row per pull and table in a single load. The log
+says how many responses the pull had by then. When more land, such as the retry of a failed call,
+the pull is worked out again: rows that are new are appended, rows that it no longer gives are
+retracted, and the rest stay as they are. The store then holds what a fresh one would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import moment_literal
 from squadlake.operators.frames import stacked
 from squadlake.operators.keys import KeySet
 from squadlake.plans.rejects import rejects_table
-from squadlake.session import checkpointed
 from squadlake.sources.lake import Lake, Load
+from squadlake.sources.responses import ORIGIN, RESPONSE_ORDER
 from squadlake.sources.tables import Table
 
-# Ids are packed only while one load uses no more of the 63-bit range than this.
-_MAX_ID_SPAN = 2**50
-
 WHOLE_PULL = "all"
 
+_PULL_STATE = ["pull_id", "n_responses", "last_response_id"]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -47,42 +49,122 @@ class Step:
     def log(self) -> Table:
         return Table(
             f"{self.name}_pulls",
-            """pull_id BIGINT, scope STRING, table_name STRING, ok BOOLEAN, inserted BIGINT,
-            skipped BIGINT""",
+            """pull_id BIGINT, n_responses BIGINT, last_response_id BIGINT, scope STRING,
+            table_name STRING, ok BOOLEAN, inserted BIGINT, skipped BIGINT""",
+            retract_by="pull_id",
         )
 
     def verdicts(self, lake: Lake) -> DataFrame:
         """The log rows that settle a pull for this step's scope."""
         return lake.read(self.log).where(F.col("scope").isin(WHOLE_PULL, self.scope))
 
-    def pending(self, lake: Lake, responses: DataFrame) -> DataFrame | None:
-        """The responses of the pulls that are still to be stored, or ``None`` if all are done.
+    def pending(self, lake: Lake, landed: DataFrame) -> PendingPulls | None:
+        """The pulls that are new or have changed since they were stored, or ``None`` if none are.
 
+        Pulls count as newer by their date, or by a column ``pull_order`` if ``landed`` has one.
         Pull ids grow with time, so their range lets the scan skip the files of earlier nights.
         """
-        if not lake.folders(self.log):
-            return responses
-        pulls = KeySet(pulls_without(responses, self.verdicts(lake)))
-        return None if pulls.is_empty else pulls.keep(responses)
-
-    def finish(self, load: Load, responses: DataFrame, rejects: Sequence[DataFrame]) -> None:
-        """Store the rejects, and log every pull of ``responses`` by what the load really wrote."""
-        load.append(self.rejects, stacked(rejects))
-        names = [table.name for table in self.tables]
-        expected = responses.select("pull_id", F.explode(F.lit(names)).alias("table_name"))
-        problems = load.written(self.rejects).withColumn(
+        order = "pull_order" if "pull_order" in landed.columns else "pull_date"
+        states = landed.groupBy("pull_id").agg(
+            F.count("*").alias("n_responses"),
+            F.max("response_id").alias("last_response_id"),
+            F.max(order).alias("pull_order"),
+        )
+        pulls = KeySet(states.join(self.verdicts(lake), _PULL_STATE, "left_anti"), ["pull_id"])
+        if pulls.is_empty:
+            return None
+        return PendingPulls(
+            lake, self, pulls, pulls.keep(landed) if lake.folders(self.log) else landed
+        )
+
+
+class EarlierRows(NamedTuple):
+    """The raw rows that reopened pulls had stored before: those that stay, and those that go."""
+
+    kept: DataFrame
+    retracted: DataFrame
+
+
+@dataclass(frozen=True)
+class PendingPulls:
+    """The pulls that one run of a step has to store, and their ``responses``."""
+
+    lake: Lake
+    step: Step
+    pulls: KeySet
+    responses: DataFrame
+
+    def by_date(self) -> Iterator[tuple[date, PendingPulls]]:
+        """The pulls of one date after the other."""
+        pulls = self.pulls.rows
+        for (day,) in sorted(pulls.select("pull_order").distinct().collect()):
+            night = KeySet(pulls.where(F.col("pull_order") == day), ["pull_id"])
+            yield day, PendingPulls(self.lake, self.step, night, night.keep(self.responses))
+
+    def stored(self, table: Table) -> DataFrame:
+        """What a table holds of these pulls so far."""
+        rows = self.lake.read(table)
+        return self.pulls.keep(rows) if self.lake.folders(table) else rows
+
+    def replace(self, load: Load, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` all that a table holds of these pulls."""
+        load.append(table, rows)
+        if self.lake.folders(table):
+            load.retract(table, self.stored(table))
+
+    def append_raw(
+        self,
+        load: Load,
+        table: Table,
+        staged: DataFrame,
+        loaded_at: datetime | None,
+        within: Column | None = None,
+        varying: Sequence[str] = (),
+    ) -> EarlierRows:
+        """Bring what a raw table holds of these pulls, or ``within`` a part of them, to ``staged``.
+
+        A row is known by its origin and by any ``varying`` columns, which other responses affect.
+        """
+        loaded = table.loaded_rows()
+        kept = retracted = self.stored(loaded)
+        if self.lake.folders(loaded):
+            identity = F.struct(*ORIGIN, *varying)
+            before, now = (rows.select(identity.alias("known")) for rows in (kept, staged))
+            stored, is_known = kept if within is None else kept.where(within), identity == F.col(
+                "known"
+            )
+            kept, retracted = (
+                stored.join(now, is_known, how) for how in ("left_semi", "left_anti")
+            )
+            staged = staged.join(before, is_known, "left_anti")
+        ordered = staged.join(self.pulls.rows.select("pull_id", "pull_order"), "pull_id")
+        order = ("pull_order", "pull_id", *RESPONSE_ORDER)
+        load.append(loaded, as_raw_rows(self.lake, table, ordered, order, loaded_at))
+        load.retract(loaded, retracted)
+        return EarlierRows(kept, retracted)
+
+    def finish(self, load: Load, rejects: Sequence[DataFrame]) -> None:
+        """Store the rejects, and log every pull by what the load really wrote."""
+        step, states = self.step, self.pulls.rows.select(*_PULL_STATE)
+        self.replace(load, step.rejects, stacked([step.rejects.no_rows(self.lake.spark), *rejects]))
+        names = [table.name for table in step.tables] or [step.name]
+        expected = states.withColumns(
+            {"table_name": F.explode(F.lit(names)), "stored": F.lit(False)}
+        )
+        problems = load.written(step.rejects).withColumn(
             "table_name", F.coalesce("skipped_in", F.lit(names[0]))
         )
         stored = (
             load.written(table).selectExpr("pull_id", f"'{name}' AS table_name", "true AS stored")
-            for name, table in zip(names, self.tables)
+            for name, table in zip(names, step.tables)
         )
         counts = stacked([expected, problems, *stored]).groupBy("pull_id", "table_name").agg(
+            *(F.max(name).alias(name) for name in _PULL_STATE[1:]),
             F.expr("count_if(fails_pull) = 0 AS ok"),
-            F.count("stored").alias("inserted"),
+            F.count_if("stored").alias("inserted"),
             F.count("skipped_in").alias("skipped"),
         )
-        load.append(self.log, counts.withColumn("scope", F.lit(self.scope)))
+        self.replace(load, step.log, counts.withColumn("scope", F.lit(step.scope)))
 
 
 def pulls_without(responses: DataFrame, rows: DataFrame) -> DataFrame:
@@ -91,36 +173,20 @@ def pulls_without(responses: DataFrame, rows: DataFrame) -> DataFrame:
     return pulls.join(present, "pull_id", "left_anti")
 
 
-def without_stored(lake: Lake, table: Table, rows: DataFrame, part: Sequence[str]) -> DataFrame:
-    """The rows whose ``part`` of a pull was not already stored by a run with a narrower scope."""
-    stored = lake.read_matching(table, rows, part).select(*part).distinct()
-    return rows.join(stored, list(part), "left_anti")
-
-
 def appended(lake: Lake, table: Table) -> DataFrame:
     """The rows that pulls have added to a raw table in this store."""
     return lake.read(table).where("pull_id IS NOT NULL")
 
 
 def as_raw_rows(
-    lake: Lake, table: Table, staged: DataFrame, loaded_at: datetime | None
+    lake: Lake, table: Table, staged: DataFrame, order: Sequence[str], loaded_at: datetime | None
 ) -> DataFrame:
-    """Add ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``, in order of arrival.
+    """Add ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``, rising with ``order``.
 
     The order matters because the rows of one load share their load time, and a later pull's
-    correction must still count as newer. Response and position are packed into the id, which
-    needs no sort; only response ids too far apart for that are sorted and numbered.
+    correction must still count as newer. It must be unique, so that a retried task numbers its
+    rows the same way. The ids hold for one action only: write the rows, then read them back.
     """
-    stored = lake.read(table if lake.was_delivered(table) else table.loaded_rows())
-    last_id, first, last, last_pos = (
-        stacked([stored.select("ingest_id"), staged.select("response_id", "pos")])
-        .selectExpr("max(ingest_id)", "min(response_id)", "max(response_id)", "max(pos)")
-        .fillna(0)
-        .first()
-    )
-    rows = staged.withColumn("etl_ingested_at", moment_literal(loaded_at))
-    if (last - first + 1) * (last_pos + 1) <= _MAX_ID_SPAN:
-        packed = (F.col("response_id") - first) * (last_pos + 1) + F.col("pos")
-        return rows.withColumn("ingest_id", packed + (last_id + 1))
-    numbered = F.monotonically_increasing_id() + (last_id + 1)
-    return checkpointed(rows.orderBy("response_id", "pos")).withColumn("ingest_id", numbered)
+    ingest_id = F.monotonically_increasing_id() + (lake.greatest_id(table) + 1)
+    added = {"ingest_id": ingest_id, "etl_ingested_at": moment_literal(loaded_at)}
+    return staged.orderBy(*order).withColumns(added)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.sources.responses import ORIGIN, answers, fault, invalid_lines
+from squadlake.sources.responses import ORIGIN, answers, list_records
 from squadlake.sources.tables import Table
 
 _REQUEST = ("resource", "activity_id", "athlete_id", "tenant_id", "user_id")
@@ -18,6 +18,7 @@ def rejects_table(job: str) -> Table:
         """pull_id BIGINT, response_id BIGINT, pos INT, resource STRING, activity_id STRING,
         athlete_id STRING, tenant_id STRING, user_id STRING, status INT, reason STRING,
         content STRING, skipped_in STRING, fails_pull BOOLEAN""",
+        retract_by="pull_id",
     )
 
 
@@ -39,16 +40,18 @@ def reject(
     )
 
 
-def failed_calls(responses: DataFrame) -> DataFrame:
-    """The responses with a bad status, an unreadable body or an unknown shape, as rejects."""
-    faulty = responses.withColumn("fault", fault()).where("fault IS NOT NULL")
-    return reject(faulty, F.col("fault"), "body")
+def reported_faults(records: DataFrame, skipped_in: Table | None = None) -> DataFrame:
+    """Those rows of records read ``with_faults`` that tell of a failed call or line, as rejects."""
+    faulty = records.where("fault IS NOT NULL")
+    return reject(faulty, F.col("fault"), "faulty_body", skipped_in=skipped_in)
 
 
-def failed_chunks_and_lines(responses: DataFrame, resource: str, table: Table) -> DataFrame:
-    """A line-delimited resource's rejects: failed chunks, which fail their pull, and bad lines."""
-    failed = F.expr("status IS DISTINCT FROM 200")
-    problems = F.when(failed, F.array("body")).otherwise(invalid_lines())
-    rows = answers(responses, resource).withColumn("problem", F.explode(problems))
-    rejects = reject(rows, F.when(failed, "status").otherwise("line"), "problem", fails_pull=failed)
-    return rejects.withColumn("skipped_in", F.when(~F.col("fails_pull"), table.name))
+def failed_activity_lists(responses: DataFrame) -> DataFrame:
+    """The activities answers with a bad status, an unreadable body or no list, as rejects."""
+    return reported_faults(list_records(answers(responses, "activities"), with_faults=True))
+
+
+def failed_chunks(responses: DataFrame, resource: str) -> DataFrame:
+    """The answers of a line-delimited resource whose status fails their pull, as rejects."""
+    failed = answers(responses, resource).where("status IS DISTINCT FROM 200")
+    return reject(failed, "status", "body", fails_pull=True)

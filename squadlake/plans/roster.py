@@ -10,7 +10,7 @@ from squadlake.domain import accounts, cohort, tracking
 from squadlake.functions.text import folded
 from squadlake.plans.inputs import allowlist_of, entries_of
 from squadlake.sources.lake import Lake
-from squadlake.sources.responses import ORIGIN, answers
+from squadlake.sources.responses import ORIGIN, answers, list_records
 from squadlake.sources.roster_sheet import ignored_rows
 from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER, ROSTER_SHEET
 
@@ -41,7 +41,7 @@ def roster_sync(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    run_time: datetime = datetime(2024, 2, 1, tzinfo=UTC),
+    run_time: datetime | None = None,
     delete_missing: bool = False,
 ) -> DataFrame:
     """Upsert the roster from the sheets. An athlete's last entry overwrites the whole row.
@@ -70,8 +70,14 @@ def tracking_scope_by_id(
     lake = Lake(spark, data_dir, store_dir)
     responses = lake.read(API_RESPONSES)
     allowlist = allowlist_of(lake, use_jerseys=False)
-    stats = tracking.stats_records(answers(responses, "stats"), allowlist)
-    return stats.unionByName(tracking.participants(responses, allowlist)).select(
+    stats, participants = (
+        scoped(list_records(answers(responses, resource)), allowlist)
+        for resource, scoped in (
+            ("stats", tracking.scoped_stats),
+            ("participants", tracking.scoped_participants),
+        )
+    )
+    return stats.unionByName(participants).select(
         *ORIGIN, "resource", "activity_id", folded("stated_id").alias("tracking_id")
     )
 
@@ -81,13 +87,13 @@ def eligible_accounts(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    as_of: datetime = datetime(2024, 1, 29, 3, tzinfo=UTC),
+    as_of: datetime | None = None,
     user_id: str | None = None,
 ) -> DataFrame:
     """The wearable accounts that a sync may use, flagging those due for renewal at ``as_of``."""
     lake = Lake(spark, data_dir, store_dir)
     usable = accounts.usable_links(lake.read(ACCOUNT_LINKS), user_id)
-    return accounts.account_states(usable, entries_of(lake), as_of)
+    return accounts.account_states(usable, entries_of(lake), as_of or datetime.now(UTC))
 
 
 def account_links_upsert(

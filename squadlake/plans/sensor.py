@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import jumps, sensor, sensor_responses
+from squadlake.operators.keys import KeySet
+from squadlake.plans.increments import checksum
 from squadlake.plans.inputs import owners_of
 from squadlake.plans.rejects import reject, rejects_table
 from squadlake.sources.lake import Lake
 from squadlake.sources.responses import answers, is_good
-from squadlake.sources.tables import API_RESPONSES, JUMP_EVENTS, SENSOR_SAMPLES, Table
+from squadlake.sources.tables import API_RESPONSES, JUMP_EVENTS, SENSOR_SAMPLES, Table, week_of
 
 LANDED_SAMPLES = Table(
     "landed_sensor_samples",
@@ -18,12 +20,24 @@ LANDED_SAMPLES = Table(
     stream_type STRING, device_id STRING, ts BIGINT, cs INT,
     {", ".join(f"{name} DOUBLE" for name in sensor_responses.READINGS)}""",
 )
-ARCHIVE = Table("sensor_archive", SENSOR_SAMPLES.ddl)
-UNTIMED_ROWS = Table("sensor_untimed", SENSOR_SAMPLES.ddl)
+ARCHIVE = Table(
+    "sensor_archive",
+    SENSOR_SAMPLES.ddl,
+    partition=week_of("ts"),
+    sorted_by=(*sensor.STREAM, "ts", "cs"),
+    retract_by="to_json(array(activity_id, athlete_id))",
+)
+ARCHIVED_STREAMS = Table(
+    "sensor_archived_streams",
+    "activity_id STRING, athlete_id STRING, checksum BIGINT",
+    key=tuple(sensor.STREAM),
+)
+UNTIMED_ROWS = Table("sensor_untimed", SENSOR_SAMPLES.ddl, retract_by=ARCHIVE.retract_by)
 MANIFEST = Table(
     "sensor_manifest",
     """activity_id STRING, athlete_id STRING, storage_url STRING, row_count BIGINT,
     stream_type STRING, first_at TIMESTAMP, last_at TIMESTAMP, synced_at TIMESTAMP""",
+    key=tuple(sensor.STREAM),
 )
 BUCKETS = Table(
     "sensor_buckets",
@@ -72,18 +86,27 @@ def sensor_archive_manifest(
 ) -> DataFrame:
     """Archive the distinct samples as Parquet files, and return a manifest of the streams.
 
-    Samples are clustered by stream, so ``storage_url`` usually names one file; a stream too large
-    for that names the archive's folder. The manifest is counted from the written files and appears
-    together with them. Rows without a time go to ``sensor_untimed``.
+    Only streams that are new or have changed are written, into folders by week, and their earlier
+    copies are retracted. ``storage_url`` names a stream's one file, or else a folder with all of
+    them. The manifest is counted from the written files and appears together with them. Rows
+    without a time go to ``sensor_untimed``. A stream that leaves the input stays in the archive.
     """
     lake = Lake(spark, data_dir, store_dir)
     readings = lake.read(SENSOR_SAMPLES)
-    clustered = sensor.samples(readings).hint("rebalance", *sensor.STREAM)
+    present = readings.groupBy(*sensor.STREAM).agg(checksum(*readings.columns).alias("checksum"))
+    archived = lake.read(ARCHIVED_STREAMS)
+    changed = KeySet(present.join(archived, archived.columns, "left_anti"), sensor.STREAM)
+    if changed.is_empty:
+        return lake.read(MANIFEST)
+    readings = changed.keep(readings)
     with lake.load(ARCHIVE.name) as load:
-        load.replace(ARCHIVE, clustered.sortWithinPartitions(F.xxhash64(*sensor.STREAM), "tick"))
-        load.replace(UNTIMED_ROWS, readings.where(~sensor.has_time()))
-        archived = load.written(ARCHIVE).withColumn("file", F.col("_metadata.file_path"))
-        load.replace(MANIFEST, sensor.manifest(archived))
+        load.append(ARCHIVE, sensor.samples(readings))
+        load.append(UNTIMED_ROWS, readings.where(~sensor.has_time()))
+        load.upsert(ARCHIVED_STREAMS, changed.rows)
+        for table in (ARCHIVE, UNTIMED_ROWS):
+            load.retract(table, changed.keep(archived))
+        written = load.written(ARCHIVE).withColumn("file", F.col("_metadata.file_path"))
+        load.upsert(MANIFEST, sensor.manifest(written), replacing=changed.keep(lake.read(MANIFEST)))
     return lake.read(MANIFEST)
 
 
@@ -152,17 +175,21 @@ def spike_detection(
     approach_v: float = jumps.SpikeRule.approach_v,
     braking_share: float = jumps.SpikeRule.braking_share,
     height_share: float = jumps.SpikeRule.height_share,
+    min_instants: int = jumps.SpikeRule.min_instants,
 ) -> DataFrame:
     """Tell attacking spikes from other jumps by the run-up, the braking plant and the height.
 
-    There are no labelled spikes to learn from, so the three thresholds are parameters.
+    There are no labelled spikes to learn from, so the thresholds are parameters. Every take-off
+    with any signal has a row; with fewer than ``min_instants`` speeds before it, it is
+    unclassified.
     """
     lake = Lake(spark, data_dir, store_dir)
-    rule = jumps.SpikeRule(approach_v, braking_share, height_share)
+    rule = jumps.SpikeRule(approach_v, braking_share, height_share, min_instants)
     return jumps.classify_spikes(lake.read(JUMP_EVENTS), lake.read(SENSOR_SAMPLES), rule)
 
 
 def daily_spike_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each athlete's spikes per day, on the same axis as the daily marts."""
-    owners = owners_of(Lake(spark, data_dir, store_dir))
-    return jumps.spikes_per_day(owners.of_tracking(spike_detection(spark, data_dir, store_dir)))
+    """Each athlete's spikes per day, beside all jumps and the share that could be judged."""
+    lake = Lake(spark, data_dir, store_dir)
+    classified = spike_detection(spark, data_dir, store_dir)
+    return jumps.spikes_per_day(lake.read(JUMP_EVENTS), classified, owners_of(lake))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,17 @@ from squadlake.domain import stats, strength, wearable
 from squadlake.domain.identity import with_strength_owner
 from squadlake.functions.times import as_utc
 from squadlake.operators.latest import merge_newest
+from squadlake.plans.increments import next_increment
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import ATHLETE_IDENTITY, STATS_RAW, STRENGTH_SETS, WEARABLE_RAW, Table
+from squadlake.sources.tables import (
+    ATHLETE_IDENTITY,
+    STATS_RAW,
+    STRENGTH_SETS,
+    WEARABLE_RAW,
+    Table,
+    bucket_of,
+    week_of,
+)
 
 STATS_SILVER = Table(
     "stats_silver",
@@ -22,6 +31,7 @@ STATS_SILVER = Table(
     etl_ingested_at TIMESTAMP, day DATE, total_player_load DOUBLE, total_distance DOUBLE,
     n_versions BIGINT, first_ingested_at TIMESTAMP""",
     key=stats.STATS_KEY,
+    partition=bucket_of("activity_id"),
 )
 SETS_SILVER = Table(
     "strength_sets_silver",
@@ -34,6 +44,15 @@ WEARABLE_DAILY = Table(
     """user_id STRING, day DATE, sleep_hours DOUBLE, recovery_score DOUBLE,
     resting_heart_rate DOUBLE, hrv DOUBLE, day_strain DOUBLE, n_workouts BIGINT""",
     key=("user_id", "day"),
+    partition=week_of("day"),
+)
+WEARABLE_RECORDS = Table(
+    "wearable_daily_records",
+    """resource STRING, user_id STRING, record_id STRING, etl_ingested_at TIMESTAMP,
+    ingest_id BIGINT, day DATE, start TIMESTAMP, end TIMESTAMP, nap BOOLEAN, recovery_score DOUBLE,
+    resting_heart_rate DOUBLE, hrv DOUBLE, strain DOUBLE""",
+    key=wearable.RECORD_KEY,
+    partition=bucket_of("user_id"),
 )
 
 
@@ -42,30 +61,27 @@ def stats_silver_merge(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    cuts: Sequence[datetime] = (
-        datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 15, tzinfo=UTC)
-    ),
+    cuts: Sequence[datetime] = (),
 ) -> DataFrame:
     """Merge the raw stats not yet seen into a table with one row per activity and athlete.
 
-    The rows go in as several loads, cut by load time at ``cuts``; the result does not depend on
-    them. The table's own newest load time says where to resume, so a stopped run goes on from
-    its last finished load and a repeated one finds nothing to do. Returns the merged table.
+    A long history can go in as several loads, cut by load time at ``cuts``; the result does not
+    depend on them. A stopped run goes on from its last finished load, and a repeated one finds
+    nothing to do. Returns the merged table.
     """
     lake = Lake(spark, data_dir, store_dir)
-    loaded_at = F.col("etl_ingested_at")
-    unseen = lake.read(STATS_RAW)
-    if lake.folders(STATS_SILVER):
-        merged_until = lake.read(STATS_SILVER).agg(F.unix_micros(F.max(loaded_at))).first()[0]
-        if merged_until is not None:
-            unseen = unseen.where(loaded_at > F.timestamp_micros(F.lit(merged_until)))
-    totals = {"n_versions": operator.add, "first_ingested_at": F.least}
-    for due in (*(loaded_at < cut for cut in sorted(map(as_utc, cuts))), F.lit(True)):
-        batch, unseen = unseen.where(due), unseen.where(~due)
-        stored = lake.read_matching(STATS_SILVER, batch, ["activity_id"])
-        merged = merge_newest(stored, stats.silver_stats(batch), STATS_SILVER.key, totals)
+    raw, totals = lake.read(STATS_RAW), {"n_versions": operator.add, "first_ingested_at": F.least}
+    for due in (*(F.col("etl_ingested_at") < cut for cut in sorted(map(as_utc, cuts))), None):
+        if (new := next_increment(lake, STATS_SILVER, raw, due)) is None:
+            continue
         with lake.load(STATS_SILVER.name) as load:
-            load.upsert(STATS_SILVER, merged)
+            new.record(load)
+            arrived = stats.silver_stats(new.rows)
+            if new.is_whole:
+                load.upsert(STATS_SILVER, arrived, replacing=lake.read(STATS_SILVER))
+            else:
+                stored = lake.read_matching(STATS_SILVER, new.rows, ["activity_id"])
+                load.upsert(STATS_SILVER, merge_newest(stored, arrived, STATS_SILVER.key, totals))
     return lake.read(STATS_SILVER)
 
 
@@ -81,9 +97,30 @@ def strength_sets_silver(
 def wearable_daily_metrics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Upsert sleep, recovery and strain per wearable user and day, writing only changes."""
+    """Upsert sleep, recovery and strain per wearable user and day, writing only changes.
+
+    Only new raw rows are parsed. They are merged into a narrow table of current records, and just
+    the days that they touch, or move a record away from, are worked out again.
+    """
     lake = Lake(spark, data_dir, store_dir)
+    if (new := next_increment(lake, WEARABLE_DAILY, lake.read(WEARABLE_RAW))) is None:
+        return lake.read(WEARABLE_DAILY)
+    key, day = list(WEARABLE_RECORDS.key), list(WEARABLE_DAILY.key)
     with lake.load(WEARABLE_DAILY.name) as load:
-        days = wearable.daily_metrics(lake.read(WEARABLE_RAW))
-        load.upsert(WEARABLE_DAILY, days, replacing=lake.read(WEARABLE_DAILY))
+        new.record(load)
+        arrived = wearable.daily_records(new.rows)
+        if new.is_whole:
+            load.replace(WEARABLE_RECORDS, arrived)
+            records, outdated = load.written(WEARABLE_RECORDS), lake.read(WEARABLE_DAILY)
+        else:
+            earlier = load.shared(lake.read_matching(WEARABLE_RECORDS, new.rows, ["user_id"]))
+            load.upsert(WEARABLE_RECORDS, merge_newest(earlier, arrived, key, {}))
+            merged = load.written(WEARABLE_RECORDS)
+            touched = (
+                merged.unionByName(earlier.join(merged, key, "left_semi")).dropna(subset="day")
+            )
+            records = merged.unionByName(earlier.join(merged, key, "left_anti"))
+            records = records.join(touched, day, "left_semi")
+            outdated = lake.read_matching(WEARABLE_DAILY, touched, day)
+        load.upsert(WEARABLE_DAILY, wearable.daily_metrics(records), replacing=outdated)
     return lake.read(WEARABLE_DAILY)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Results depend on these, so every job applies them.
@@ -72,9 +74,9 @@ def prepare(spark: SparkSession) -> None:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the table that ``rows`` mainly come from. No job runs."""
-    table = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(str(table.stats().sizeInBytes()))
+    """Spark's estimate of the size of all tables that ``rows`` come from. No job runs."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
 def size_shuffles_for(spark: SparkSession, size: int) -> None:
@@ -128,6 +130,13 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def side_by_side[T](spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
+    """The results of tasks that run at once. All of them end before the first error is raised."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]
+
+
 def observed(seen: Observation) -> dict | None:
     """The metrics of a finished action, or ``None`` if they do not arrive.
 

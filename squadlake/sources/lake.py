@@ -3,7 +3,8 @@
 A *load* writes each of its tables to a new folder, ``<store_dir>/<table>/load=<name>``, and then
 creates the marker ``<store_dir>/_loads/<name>``, which reports its row counts. Readers skip folders
 without a marker, so all tables of a load appear at once or not at all. Nothing is ever
-overwritten or deleted.
+overwritten or deleted. JSON and CSV files are read by tools that know no markers, so when such a
+table is replaced, its other folders move to ``<store_dir>/_replaced``.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.filesystem import Location
+from squadlake.operators.frames import stacked
 from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import newest_per_key
 from squadlake.sources.tables import Table
@@ -30,7 +33,10 @@ log = logging.getLogger(__name__)
 # Ends the name of a folder that holds a whole table and so hides all earlier rows.
 _WHOLE = ".whole"
 
-# An upserted table is rewritten as one folder once readers would have to merge more than this.
+# Ends the name of a folder that hides the earlier rows of just those partitions that it holds.
+_PARTS = ".parts"
+
+# A partition of an upserted table is rewritten once readers would have to merge more than this.
 MAX_UPSERT_FOLDERS = 32
 
 HISTORY = Table("history", "load STRING, finished_at TIMESTAMP, table_name STRING, n_rows BIGINT")
@@ -65,24 +71,68 @@ class Lake:
         return rows
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned frame."""
+        """The table as it is now. Later loads of a Parquet table do not change the result."""
+        return self._read(table, lambda rows: rows)
+
+    def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in ``keys``; see :class:`KeySet`.
+
+        Only their partitions are read, and only their versions are merged. So ``keys`` must be
+        key columns if the table has a key, and must include those that its partition uses.
+        """
+        if not table.delivered and not self.folders(table):
+            return table.no_rows(self.spark)
+        wanted = KeySet(rows.select(*keys), parts=F.collect_set(F.expr(table.partition or "0")))
+        in_parts = F.col("part").isin(*wanted.totals["parts"]) if table.partition else F.lit(True)
+        return self._read(table, lambda stored: wanted.keep(stored.where(in_parts)))
+
+    def _read(self, table: Table, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folders = self.folders(table)
         delivered = self._uses_delivery(table, folders)
-        if not folders:
-            return self.delivered(table) if delivered else table.no_rows(self.spark)
-        rows = _scan(self, table, folders)
-        if delivered:
-            rows = rows.unionByName(self.delivered(table), allowMissingColumns=True)
-        if table.key and (delivered or len(folders) > 1):
+        layers = self._layers(table, folders)
+        paths = [path for versions in layers.values() for path in versions]
+        sources = [_scan(self, table, paths)] if paths else []
+        sources += [self.delivered(table)] if delivered else []
+        if not sources:
+            return table.no_rows(self.spark)
+        rows = narrowed(stacked(sources))
+        if not paths:
+            return rows
+        if table.key and delivered + max(map(len, layers.values())) > 1:
             rows = newest_per_key(rows, table.key, ["load"])
+        if table.retract_by and (retractions := self.folders(table.retractions)):
+            later = _scan(self, table.retractions, retractions).withColumnRenamed("load", "later")
+            hidden = f"string({table.retract_by}) = retracted AND coalesce(load, '') < later"
+            rows = rows.join(later, F.expr(hidden), "left_anti")
         return _present(rows, table)
 
-    def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of ``rows`` in ``keys``; see :class:`KeySet`."""
-        stored = self.read(table)
-        if not table.delivered and not self.folders(table):
-            return stored
-        return KeySet(rows.select(*keys)).keep(stored)
+    def _layers(self, table: Table, folders: list[str]) -> dict[int | None, list[str]]:
+        """The live folders of each partition that is merged on its own, or else of the table."""
+        if not (table.key and table.partition):
+            return {None: folders}
+        layers: dict[int | None, list[str]] = {}
+        for folder in folders:
+            for name in Location(self.spark, folder).names():
+                if name.startswith("part="):
+                    part = int(name.removeprefix("part="))
+                    earlier = [] if folder.endswith(_PARTS) else layers.get(part, [])
+                    layers[part] = [*earlier, f"{folder}/{name}"]
+        return layers
+
+    def greatest_id(self, table: Table) -> int:
+        """The greatest ``ingest_id`` of a raw table, and at least 0.
+
+        The last load's ids are looked at first. With that floor the other files are dismissed by
+        their statistics.
+        """
+        greatest, everything = 0, replace(
+            table, delivered=self.was_delivered(table), retract_by=None
+        )
+        last_load = (_scan(self, table, [folder]) for folder in self.folders(table)[-1:])
+        for rows in (*last_load, self.read(everything)):
+            above = rows.where(F.col("ingest_id") > greatest)
+            greatest = above.agg(F.max("ingest_id")).first()[0] or greatest
+        return greatest
 
     def missing_columns(self, table: Table) -> list[str]:
         """The columns that a delivered table's files lack, unless it was replaced since."""
@@ -98,7 +148,7 @@ class Lake:
         finished = {f"load={name}" for name in self._markers.names()} if names else set()
         live: list[str] = []
         for name in names:
-            if name.removesuffix(_WHOLE) in finished:
+            if name.removesuffix(_WHOLE).removesuffix(_PARTS) in finished:
                 live = [name] if name.endswith(_WHOLE) else [*live, name]
         return [f"{root}/{name}" for name in live]
 
@@ -128,8 +178,27 @@ class Lake:
         Location(self.spark, f"{self.store_dir}/_loads/{name}").create(json.dumps(counts))
         log.info("%s wrote %s to %s", label, counts, self.store_dir)
         for table in load.upserted:
-            if len(self.folders(table)) > MAX_UPSERT_FOLDERS:
-                self.publish(table, self.read(table))
+            self._compact(table)
+        for table in load.replaced:
+            if table.format != "parquet":
+                self._set_aside_earlier(table, f"load={name}{_WHOLE}")
+
+    def _compact(self, table: Table) -> None:
+        layers = self._layers(table, self.folders(table))
+        crowded = [part for part, folders in layers.items() if len(folders) > MAX_UPSERT_FOLDERS]
+        if crowded == [None]:
+            self.publish(table, self.read(table))
+        elif crowded:
+            merged = self._read(table, lambda rows: rows.where(F.col("part").isin(*crowded)))
+            with self.load(table.name) as load:
+                load.replace_partitions(table, merged)
+
+    def _set_aside_earlier(self, table: Table, present: str) -> None:
+        root = f"{self.store_dir}/{table.name}"
+        for name in Location(self.spark, root).names():
+            if name.startswith("load=") and name != present:
+                aside = Location(self.spark, f"{self.store_dir}/_replaced/{table.name}/{name}")
+                Location(self.spark, f"{root}/{name}").move_to(aside)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of a table, and return them as stored."""
@@ -148,6 +217,7 @@ class Load:
     def __init__(self, lake: Lake, name: str, pool: Executor, cleanup: ExitStack) -> None:
         self.name = name
         self.upserted: list[Table] = []
+        self.replaced: list[Table] = []
         self._lake = lake
         self._pool = pool
         self._cleanup = cleanup
@@ -164,8 +234,19 @@ class Load:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        self.replaced.append(table)
         self._start(table, _conformed(rows, table), _WHOLE)
 
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of those partitions of a keyed table that they fall into."""
+        self._start(table, _conformed(rows, table), _PARTS)
+
+    def retract(self, table: Table, rows: DataFrame) -> None:
+        """Hide the rows from before this load that equal one of ``rows`` in ``retract_by``."""
+        if (table.delivered or self._lake.folders(table)) and not rows.isEmpty():
+            values = rows.selectExpr(f"string({table.retract_by}) AS retracted").distinct()
+            self._start(table.retractions, values)
+
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite rows by the table's key. Only these rows are written.
 
@@ -207,6 +288,7 @@ class Load:
 
 def _scan(lake: Lake, table: Table, folders: list[str]) -> DataFrame:
     bookkeeping = "removed BOOLEAN, load STRING" if table.key else "load STRING"
+    bookkeeping += ", part BIGINT" if table.partition else ""
     return (
         lake.spark.read.format(table.format)
         .schema(f"{table.ddl}, {bookkeeping}")
@@ -228,8 +310,12 @@ def _conformed(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _write(lake: Lake, table: Table, rows: DataFrame, folder: str) -> int:
+    if table.partition:
+        rows = rows.selectExpr("*", f"bigint({table.partition}) AS part").hint("rebalance", "part")
+        rows = rows.sortWithinPartitions("part", *table.sorted_by)
     seen = Observation()
     writer = rows.observe(seen, F.count("*").alias("rows")).write
+    writer = writer.partitionBy("part") if table.partition else writer
     writer.format(table.format).options(**table.options).save(folder)
     if metrics := session.observed(seen):
         return metrics["rows"]

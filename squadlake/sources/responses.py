@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import documents
 from squadlake.functions.text import has_text
-from squadlake.operators.latest import newest_per_key
-from squadlake.operators.spreading import spread, tasks_for_small
+from squadlake.operators.spreading import spread
 
 CALL = ("pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page")
 CHAIN = ("pull_id", "user_id", "resource")
@@ -27,6 +26,9 @@ CATALOG_RESOURCES = ("athletes", "staff", "exercises", "analysis_types", "activi
 LINE_RESOURCES = ("summaries", "reps", *CATALOG_RESOURCES)
 PAGED_RESOURCES = ("sleep", "workout", "cycle", "recovery")
 
+# The keys under which an object holds further events, in order of precedence.
+NESTING_KEYS = ("data", "basketball")
+
 
 def answer_ids(responses: DataFrame) -> DataFrame:
     """The ``response_id`` of each call's last try. No body is read to find it."""
@@ -41,17 +43,13 @@ def answers(responses: DataFrame, *resources: str, among: DataFrame | None = Non
     made without the bodies, which then move at most once and on a unique id.
     """
     tries = responses.where(F.col("resource").isin(*resources))
-    if among is not None:
-        wanted = tries.join(among.distinct(), among.columns, "left_semi")
-        return _with_ids(tries, answer_ids(wanted))
-    if tasks := tasks_for_small(tries):
-        # A small input has to be spread over the cores anyway, and is settled in that shuffle.
-        return newest_per_key(tries.repartition(tasks, *CALL), CALL, ["response_id"])
-    return _with_ids(tries, answer_ids(tries))
+    wanted = tries if among is None else tries.join(among.distinct(), among.columns, "left_semi")
+    return _with_ids(tries, answer_ids(wanted))
 
 
 def _with_ids(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    return spread(responses.join(ids, "response_id", "left_semi"), "response_id")
+    chosen = responses.join(ids, "response_id", "left_semi")
+    return spread(chosen, "response_id", source=responses)
 
 
 def is_good() -> Column:
@@ -59,15 +57,53 @@ def is_good() -> Column:
     return F.expr("status <=> 200") & documents.is_valid("body")
 
 
-def explode_records(responses: DataFrame, records: Column, **steps: Column) -> DataFrame:
+def explode_records(
+    responses: DataFrame, records: Column, fault: Column | None = None, /, **steps: Column
+) -> DataFrame:
     """One row per element of ``records`` in each response with status 200, without the body.
 
-    ``steps`` are worked out once per response, for ``records`` to refer to by name.
+    ``steps`` are worked out once per response, for ``records`` to refer to by name. Given a
+    ``fault``, a response that has one gives a single row with the columns ``fault`` and
+    ``faulty_body``. It is looked for only where there are no records, so sound bodies are parsed
+    once.
     """
-    rows = responses.where("status = 200")
+    succeeded = F.col("status") == 200
+    rows = responses.where(succeeded) if fault is None else responses
     for name, step in steps.items():
         rows = documents.with_evaluated(rows, name, step)
-    return rows.select("*", F.posexplode(records).alias("pos", "record")).drop("body", *steps)
+    if fault is None:
+        return rows.select("*", F.posexplode(records).alias("pos", "record")).drop("body", *steps)
+    rows = documents.with_evaluated(rows, "records", F.when(succeeded, records))
+    rows = documents.with_evaluated(rows, "fault", F.when(F.get("records", 0).isNull(), fault))
+    return (
+        rows.selectExpr("* EXCEPT (body)", "IF(fault IS NULL, NULL, body) AS faulty_body")
+        .select("*", F.posexplode_outer("records").alias("pos", "record"))
+        .where("pos IS NOT NULL OR fault IS NOT NULL")
+        .drop("records", *steps)
+    )
+
+
+def sound(records: DataFrame) -> DataFrame:
+    """Those rows of records read ``with_faults`` that are records."""
+    return records.where("fault IS NULL")
+
+
+def fault_of(has_shape: Column) -> Column:
+    """Why a response with one JSON value for a body is of no use; null if it is sound.
+
+    The reasons are ``status``, ``shape`` for valid JSON, and ``json`` or ``depth`` for a body that
+    the parser refuses.
+    """
+    refused = F.when(documents.is_too_deep("body"), "depth").otherwise("json")
+    return F.when(F.expr("status IS DISTINCT FROM 200"), "status").when(
+        ~has_shape, F.when(documents.is_valid("body"), "shape").otherwise(refused)
+    )
+
+
+def events_body() -> Column:
+    """An events body with the same leaves, made shallow enough for the parser where it is not."""
+    peeled = documents.without_outer_wrappers("body", NESTING_KEYS)
+    return F.coalesce(F.when(peeled.isNotNull() & ~documents.is_valid("body"), peeled), "body")
 
 
 def _enveloped_body() -> Column:
@@ -89,23 +125,47 @@ def _objects_under(document: Column | str, key: str) -> Column:
     return documents.objects(_list_under(documents.guarded(document, "{"), key))
 
 
-def list_records(responses: DataFrame) -> DataFrame:
-    """The records of bodies that are a list, or hold one under ``data``."""
-    return explode_records(responses, _objects_under(_enveloped_body(), "data"))
+def list_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
+    """The records of bodies that are a list, or hold one under ``data``.
+
+    For ``with_faults`` see :func:`explode_records`.
+    """
+    no_list = fault_of(F.col("records").isNotNull()) if with_faults else None
+    return explode_records(responses, _objects_under(_enveloped_body(), "data"), no_list)
 
 
-def line_records(responses: DataFrame) -> DataFrame:
-    """The records of bodies with one JSON value per line: an object, or a list of them."""
+def line_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
+    """The records of bodies with one JSON value per line: an object, or a list of them.
+
+    ``with_faults`` adds a row for each invalid line, as ``faulty_body`` with the ``fault`` "line".
+    """
 
-    def records_of(line: Column) -> Column:
-        is_object = line.rlike(r"^\s*\{") & documents.is_valid(line)
-        found = (
-            F.when(is_object, F.array(F.btrim(line, F.lit(" \t\r"))))
-            .when(documents.is_list(line), documents.objects_as_written(line))
+    def read(line: Column) -> Column:
+        def outcome(records: Column) -> Column:
+            faulty = F.when(records.isNull() & has_text(line), line).alias("faulty")
+            return F.struct(F.coalesce(records, F.array()).alias("records"), faulty)
+
+        alone = F.when(line.rlike(r"^\s*\{"), F.array(F.btrim(line, F.lit(" \t\r"))))
+        return documents.let(
+            F.when(documents.is_list(line), documents.objects_as_written(line)).when(
+                documents.is_valid(line), alone.otherwise(F.array())
+            ),
+            outcome,
         )
-        return F.coalesce(found, F.array())
 
-    return explode_records(responses, F.flatten(F.transform(F.split("body", "\n"), records_of)))
+    lines = F.transform(F.split("body", "\n"), read)
+    if not with_faults:
+        return explode_records(responses, F.flatten(lines["records"]))
+    both = """concat(
+        transform(flatten(lines.records), text -> struct(text, true AS sound)),
+        transform(array_compact(lines.faulty), text -> struct(text, false AS sound)))"""
+    return explode_records(responses, F.expr(both), lines=lines).selectExpr(
+        "* EXCEPT (pos, record)",
+        "IF(record.sound, pos, NULL) AS pos",
+        "IF(record.sound, NULL, 'line') AS fault",
+        "IF(record.sound, NULL, record.text) AS faulty_body",
+        "IF(record.sound, record.text, NULL) AS record",
+    )
 
 
 def invalid_lines() -> Column:
@@ -131,51 +191,40 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
     """The pages that a client following the tokens has seen for ``users``.
 
     A chain is the answers of one pull, user and resource, up to and including the first that
-    failed, has no records list or names no next page. Chains are cut on a few narrow columns,
-    and bodies are then fetched by their unique id, so no user's pages pile up in one task.
+    failed, has no records list or names no next page. Only these users' answers are parsed. Chains
+    are cut on a few narrow columns, and bodies are then fetched by their unique id, so no user's
+    pages pile up in one task.
     """
     tries = responses.where(F.col("resource").isin(*resources))
     tokens = documents.members("body", "next_token", "nextToken")
     names_next = documents.let(tokens, lambda t: F.coalesce(t["next_token"], t["nextToken"]) != "")
-    state = (
-        F.when(F.expr("status IS DISTINCT FROM 200"), "failed")
-        .when(F.when(names_next, _has_list_under("body", "records")), "continued")
-        .when(documents.is_valid("body"), "last")
-        .otherwise("failed")
-    )
-    pages = (
-        spread(tries, "response_id")
-        .select(*CALL, "response_id", state.alias("state"))
-        .groupBy(*CALL)
-        .agg(F.max(F.struct("response_id", "state")).alias("answer"))
-        .select(*CHAIN, "page", "answer.*")
-    )
+    continues = F.when((F.col("status") == 200) & names_next, _has_list_under("body", "records"))
     place = F.struct("page", "response_id")
     ends = (
-        pages.groupBy(*CHAIN)
-        .agg(F.min(F.when(F.col("state") != "continued", place)).alias("end"))
-        .join(users.select("user_id"), "user_id")
+        answers(responses, *resources, among=users.select("user_id"))
+        .groupBy(*CHAIN)
+        .agg(F.min(F.when(~continues.eqNullSafe(True), place)).alias("end"))
     )
-    seen = pages.join(ends, list(CHAIN)).where(F.col("end").isNull() | (place <= F.col("end")))
+    last_tries = tries.groupBy(*CALL).agg(F.max("response_id").alias("response_id"))
+    seen = last_tries.join(ends, list(CHAIN)).where(F.col("end").isNull() | (place <= F.col("end")))
     return _with_ids(tries, seen.select("response_id"))
 
 
 def fault() -> Column:
     """Why a load would ignore an answer, wholly or in part; null if it is sound.
 
-    The reasons, in the order they are tested: ``status``, ``lines``, ``json`` and ``shape``.
+    The reasons are those of :func:`fault_of`, and ``lines`` for a body with invalid lines.
     """
     resource = F.col("resource")
     has_shape = (
         F.when(resource.isin(*LIST_RESOURCES), _has_list_under(_enveloped_body(), "data"))
         .when(resource.isin(*PAGED_RESOURCES), _has_list_under("body", "records"))
+        .when(resource == "events", documents.is_valid(events_body()))
         .otherwise(documents.is_valid("body"))
     )
-    return (
-        F.when(F.expr("status IS DISTINCT FROM 200"), "status")
-        .when(resource.isin(*LINE_RESOURCES), F.when(F.size(invalid_lines()) > 0, "lines"))
-        .when(~has_shape, F.when(documents.is_valid("body"), "shape").otherwise("json"))
-    )
+    has_lines = (F.col("status") == 200) & resource.isin(*LINE_RESOURCES)
+    bad_lines = F.when(F.size(invalid_lines()) > 0, "lines")
+    return F.when(has_lines, bad_lines).otherwise(fault_of(has_shape))
 
 
 def quarantined(responses: DataFrame) -> DataFrame:

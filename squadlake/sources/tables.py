@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Changing this makes existing stores unreadable.
+KEY_BUCKETS = 16
+
+
+def bucket_of(column: str) -> str:
+    """A :attr:`Table.partition` by the hash of a column."""
+    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+
+
+def week_of(moment: str) -> str:
+    """A :attr:`Table.partition` by the week of a date, a timestamp or epoch seconds."""
+    return f"bigint(timestamp({moment})) DIV {7 * 24 * 3600}"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -18,12 +31,19 @@ class Table:
 
     A table with a ``key`` is upserted and holds one row per key; any other is appended to.
     A ``delivered`` table starts out with the rows of ``<data_dir>/<name>.parquet``.
+
+    ``partition`` is SQL for an integer that picks each row's sub-folder; in a table with a key it
+    may use only key columns. ``retract_by`` is SQL for the value by which a later load can take
+    appended rows back.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     delivered: bool = False
+    partition: str | None = None
+    sorted_by: tuple[str, ...] = ()
+    retract_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -45,6 +65,11 @@ class Table:
         """An empty frame in this table's columns. Spark plans joins and unions with it away."""
         return self.constant_rows(spark, []).limit(0)
 
+    @cached_property
+    def retractions(self) -> Table:
+        """The values of ``retract_by`` whose earlier rows no longer count."""
+        return Table(f"{self.name}_retractions", "retracted STRING")
+
     def loaded_rows(self) -> Table:
         """The rows that jobs have appended to a raw table, with the response each came from."""
         origin = "pull_id BIGINT, response_id BIGINT, pos INT"
@@ -94,6 +119,7 @@ STATS_RAW = Table(
     """ingest_id BIGINT, activity_id STRING, athlete_id STRING, athlete_key STRING,
     stats_payload STRING, synced_at TIMESTAMP, etl_ingested_at TIMESTAMP""",
     delivered=True,
+    retract_by="ingest_id",
 )
 
 STRENGTH_SETS = Table(
@@ -105,6 +131,7 @@ STRENGTH_SETS = Table(
     mean_watts_per_kg DOUBLE, peak_watts_per_kg DOUBLE, velocity_zone STRING,
     activity_name STRING, activity_reference STRING, raw STRING, etl_ingested_at TIMESTAMP""",
     delivered=True,
+    retract_by="ingest_id",
 )
 
 PROFILES_RAW = Table(
@@ -114,6 +141,7 @@ PROFILES_RAW = Table(
     group_id STRING, being_merged_with_profile_id STRING, being_merged_with_expiry_utc TIMESTAMP,
     raw STRING, etl_ingested_at TIMESTAMP""",
     delivered=True,
+    retract_by="ingest_id",
 )
 
 WEARABLE_RAW = Table(
@@ -121,6 +149,7 @@ WEARABLE_RAW = Table(
     """ingest_id BIGINT, resource STRING, user_id STRING, record_id STRING, payload STRING,
     etl_ingested_at TIMESTAMP""",
     delivered=True,
+    retract_by="ingest_id",
 )
 
 JUMP_EVENTS = Table(
@@ -128,6 +157,7 @@ JUMP_EVENTS = Table(
     """activity_id STRING, athlete_id STRING, event_time TIMESTAMP, jump_attribute DOUBLE,
     jump_height DOUBLE, synced_at TIMESTAMP""",
     delivered=True,
+    retract_by="to_json(array(lower(trim(activity_id)), lower(trim(athlete_id))))",
 )
 
 SENSOR_SAMPLES = Table(

@@ -1,44 +1,56 @@
 """Streams over sensor samples and jumps.
 
 Copied rows count once even when they arrive in different batches. Each stream therefore keeps
-the rows it has counted, and compares a batch only with those in the batch's own span of time.
+a digest of the rows it has counted, by week, and compares a batch only with its own weeks.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import jumps, sensor
 from squadlake.domain.sensor import STREAM
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table
+from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table, bucket_of, week_of
 from squadlake.streaming.batches import arriving, store_new_batches
 
-COUNTED_SAMPLES = Table("sensor_windows_counted", SENSOR_SAMPLES.ddl)
+COUNTED_SAMPLES = Table(
+    "sensor_windows_counted",
+    "activity_id STRING, athlete_id STRING, week BIGINT, digest BINARY",
+    partition="week",
+)
 WINDOWS = Table(
     "sensor_windows",
     """activity_id STRING, athlete_id STRING, window_start TIMESTAMP, n_samples BIGINT,
     n_speeds BIGINT, sum_v DOUBLE, max_v DOUBLE, max_hr DOUBLE""",
     key=(*STREAM, "window_start"),
+    partition=week_of("window_start"),
 )
-COUNTED_JUMPS = Table("jump_bouts_counted", JUMP_EVENTS.ddl)
+COUNTED_JUMPS = replace(COUNTED_SAMPLES, name="jump_bouts_counted")
 BOUTS = Table(
     "jump_bouts",
     """activity_id STRING, athlete_id STRING, start_at TIMESTAMP, end_at TIMESTAMP,
     n_jumps BIGINT, n_heights BIGINT, sum_height DOUBLE, max_height DOUBLE""",
     key=(*STREAM, "start_at"),
+    partition=bucket_of("activity_id"),
 )
 
 
 def _not_yet_counted(
     lake: Lake, load: Load, counted: Table, batch: DataFrame, time: str
 ) -> DataFrame:
-    """Append the batch's distinct new rows to ``counted``, and return them."""
-    earlier = lake.read_matching(counted, batch, [time, *STREAM]).select(F.struct("*").alias("row"))
-    is_copy = F.struct(*counted.columns) == F.col("row")
-    load.append(counted, batch.distinct().join(earlier, is_copy, "left_anti"))
-    return load.written(counted)
+    """The batch's distinct new rows, whose digests are appended to ``counted``."""
+    # Hashes pass over nulls, so each column also says whether it is one.
+    content = [*batch.columns, *(F.isnull(name) for name in batch.columns)]
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (0, 1))
+    marks = {"week": F.expr(week_of(time)), "digest": F.unhex(F.concat(*halves))}
+    earlier = lake.read_matching(counted, batch.withColumns(marks), ["week", *STREAM])
+    new = load.shared(batch.distinct().withColumns(marks).join(earlier, "digest", "left_anti"))
+    load.append(counted, new)
+    return new.drop(*marks)
 
 
 def stream_sensor_windows(

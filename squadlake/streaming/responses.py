@@ -14,9 +14,9 @@ from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.load_index import ACTIVITY_COLUMNS, RUN_COLUMNS
 from squadlake.plans.pulls import appended, as_raw_rows
-from squadlake.plans.rejects import failed_calls, reject, rejects_table
+from squadlake.plans.rejects import reject, rejects_table, reported_faults
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.responses import LIST_RESOURCES, ORIGIN
+from squadlake.sources.responses import LIST_RESOURCES, ORIGIN, list_records, sound
 from squadlake.sources.tables import API_RESPONSES, STATS_RAW, Table
 from squadlake.streaming.batches import arriving, store_new_batches
 
@@ -47,14 +47,17 @@ def stream_stats_ingest(
     allowlist.require(allowlist.tracking_kind)
 
     def store(load: Load, batch: DataFrame) -> None:
-        records = tracking.stats_records(spread(batch, "response_id"), allowlist)
-        records = tracking.with_source_activity(records)
-        usable, unusable = split_by_null(load.shared(tracking.staged_stats(records)), "activity_id")
-        load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, loaded_at=None))
+        records = list_records(spread(batch, "response_id"), with_faults=True)
+        records = tracking.with_source_activity(tracking.scoped_stats(records, allowlist))
+        staged = load.shared(tracking.staged_stats(records))
+        usable, unusable = split_by_null(sound(staged), "activity_id")
+        load.append(
+            LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, ("response_id", "pos"), None)
+        )
         no_uuid = reject(
             unusable, "activity id is no UUID", "stats_payload", skipped_in=LOADED_STATS
         )
-        load.append(STREAM_REJECTS, stacked([failed_calls(batch), no_uuid]))
+        load.append(STREAM_REJECTS, stacked([reported_faults(staged), no_uuid]))
 
     landed = arriving(lake, API_RESPONSES, files_per_batch).where("resource = 'stats'")
     store_new_batches(lake, "stats", landed, store)
@@ -89,7 +92,8 @@ def stream_load_index(
         responses = arrived.unionByName(touched(SEEN_RESPONSES))
         windows = load_index.pull_windows(responses)
         activities = load_index.window_activities(responses, windows)
-        rows = load.shared(load_index.by_activity(responses, activities, allowlist))
+        counted = load_index.counted_calls(responses, activities, allowlist)
+        rows = load.shared(load_index.by_activity(counted))
         load.upsert(CURRENT_ACTIVITIES, rows, replacing=touched(CURRENT_ACTIVITIES))
         runs = load_index.run_totals(responses, windows, rows)
         load.upsert(CURRENT_RUNS, runs, replacing=touched(CURRENT_RUNS))

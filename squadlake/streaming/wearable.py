@@ -11,18 +11,21 @@ from squadlake.domain.wearable import RECORD_KEY
 from squadlake.functions import fields
 from squadlake.operators.latest import merge_newest, newest_with_totals
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.tables import WEARABLE_RAW, Table
+from squadlake.sources.tables import WEARABLE_RAW, Table, bucket_of
 from squadlake.streaming.batches import arriving, store_new_batches
 
 _KEY_COLUMNS = "resource STRING, user_id STRING, record_id STRING"
 CHANGES = Table(
-    "wearable_changes", f"{_KEY_COLUMNS}, payload STRING, score_state STRING, digest BINARY"
+    "wearable_changes",
+    f"{_KEY_COLUMNS}, payload STRING, score_state STRING, digest BINARY",
+    partition=bucket_of("user_id"),
 )
 LATEST = Table(
     "wearable_latest",
     f"""{_KEY_COLUMNS}, ingest_id BIGINT, payload STRING, etl_ingested_at TIMESTAMP,
     n_deliveries BIGINT""",
     key=RECORD_KEY,
+    partition=bucket_of("user_id"),
 )
 
 
