@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadlake.domain import identity, profiles, stats, strength
-from squadlake.plans.inputs import owners_of
+from squadlake.domain import crosswalk, identity, profiles, stats, strength
+from squadlake.functions.times import moment_literal
+from squadlake.plans.inputs import entries_of, owners_of
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import (
+    ACCOUNT_LINKS,
     ATHLETE_IDENTITY,
     PROFILES_RAW,
     STATS_RAW,
@@ -25,6 +28,41 @@ EXTERNAL_IDS = Table(
 SHARED_IDS = Table(
     "shared_external_ids", "source STRING, external_id STRING, n_holders BIGINT, owner STRING"
 )
+IMPORT_PROBLEMS = Table(
+    "crosswalk_import_problems", "strength_id BIGINT, field STRING, value STRING, problem STRING"
+)
+
+
+def crosswalk_import(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Add the sheets' new athletes to the crosswalk and fill its blanks, keeping hand-made values.
+
+    An id that some row holds, or that several athletes are offered, is withheld, so no id gains a
+    second holder. ``crosswalk_import_problems`` lists what people have to settle. Returns the
+    crosswalk with each row's ``action``: ``inserted``, ``filled`` or ``kept``.
+    """
+    lake = Lake(spark, data_dir, store_dir)
+    given, links = lake.read(ATHLETE_IDENTITY), lake.read(ACCOUNT_LINKS)
+    with lake.load("crosswalk_import") as load:
+        judged = load.shared(crosswalk.judged_offers(load.shared(entries_of(lake)), links, given))
+        load.upsert(
+            ATHLETE_IDENTITY, crosswalk.imported_rows(judged, load.name, moment_literal(run_time))
+        )
+        load.replace(IMPORT_PROBLEMS, crosswalk.import_problems(judged))
+    actions = (
+        load.written(ATHLETE_IDENTITY)
+        .join(given.selectExpr("internal_key", "'filled' AS action"), "internal_key", "left")
+        .selectExpr("internal_key", "coalesce(action, 'inserted') AS action")
+    )
+    return lake.read(ATHLETE_IDENTITY).join(actions, "internal_key", "left").selectExpr(
+        *("internal_key", "display_name", "strength_id", *crosswalk.OFFERED_IDS, "management_id"),
+        "coalesce(action, 'kept') AS action",
+    )
 
 
 def athlete_external_ids(

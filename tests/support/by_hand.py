@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
@@ -18,6 +18,9 @@ INVALID = object()
 ZERO_UUID = "00000000-0000-0000-0000-000000000000"
 PAGED = ("sleep", "workout", "cycle", "recovery")
 CATALOGS = ("athletes", "staff", "exercises", "analysis_types", "activity_types")
+MART_INPUTS = (
+    "stats_raw", "strength_sets", "wearable_raw", "jump_events", "athlete_identity", "roster"
+)
 PLACEHOLDERS = {
     "n/a", "n.a.", "n.a", "none", "null", "-", "--", "not available", "tbd", "tba", "nan"
 }
@@ -110,6 +113,10 @@ def stated_id(record: dict):
     return as_text(first_filled(*(i for i in ids if i != 0 or i is False)))
 
 
+def jersey_tag(row: dict) -> str:
+    return f"jersey:{(row['athlete_jersey'] or '').strip(' ').lower()}"
+
+
 def participant_jersey(record: dict):
     aliases = ("athlete_jersey", "jersey", "jersey_number", "player_jersey", "athleteJersey")
     return next((j for j in (as_text(record.get(alias)) for alias in aliases) if fold(j)), None)
@@ -146,7 +153,7 @@ def is_profile(value) -> bool:
 
 
 def grouped_profiles(content) -> list[tuple[tuple, int, dict, dict]]:
-    """Each profile of a group as (place in the text, depth of its groups, group, profile)."""
+    """Each profile of a group as (place with own groups first, depth, group, profile)."""
     found, level = [], [((), content)] if isinstance(content, dict) else []
     for depth in range(9):
         below = []
@@ -157,7 +164,7 @@ def grouped_profiles(content) -> list[tuple[tuple, int, dict, dict]]:
                     below += [((*place, k, n), item) for n, item in enumerate(objects(items))]
                 for n, group in enumerate(objects(value) if key == "groups" else []):
                     profiles = filter(is_profile, as_list(group.get("profiles")))
-                    found += [((*place, k, n, m), depth, group, p) for m, p in enumerate(profiles)]
+                    found += [((*place, -1, n, m), depth, group, p) for m, p in enumerate(profiles)]
         level = below
     return sorted(found, key=lambda entry: entry[0])
 
@@ -927,6 +934,173 @@ class ByHand:
             for p in self.pulls
         ]
 
+    def nightly_run_summary(self) -> list[dict]:
+        refreshed, users = self.nightly_refresh(), self.wearable_dry_run()
+        tenants, rows = self.profile_snapshot_export(), []
+        for pull_id in self.pulls:
+            own_users, own_tenants, steps = (
+                [row for row in table if row["pull_id"] == pull_id]
+                for table in (users, tenants, refreshed)
+            )
+            steps[3] |= {
+                "ok": own_users and not any(u["failed"] for u in own_users), "rows_written": 0
+            }
+            reached = steps[: next((n + 1 for n, step in enumerate(steps) if not step["ok"]), 5)]
+            first, last = self._window(pull_id).values()
+            snapshot = (len(own_tenants), sum(tenant["n_profiles"] or 0 for tenant in own_tenants))
+            records = sum(user[f"n_{resource}"] or 0 for user in own_users for resource in PAGED)
+            rows.append({
+                "pull_id": pull_id,
+                **dict.fromkeys(("strength_start", "load_index_start"), first),
+                **dict.fromkeys(("strength_end", "load_index_end"), last),
+                "wearable_lookback_days": 14,
+                "steps_run": ",".join(step["step"] for step in reached),
+                "failed_step": None if reached[-1]["ok"] else reached[-1]["step"],
+                "rows_written": sum(step["rows_written"] for step in reached),
+                "snapshot_tenants": snapshot[0] if len(reached) > 2 else None,
+                "snapshot_profiles": snapshot[1] if len(reached) > 2 else None,
+                "wearable_records": records if len(reached) > 3 else None,
+            })
+        return rows
+
+    def in_load_order(self, rows: Iterable[dict]) -> list[dict]:
+        """Rows by the date and id of their pull, and then in response order."""
+        pages = {response["response_id"]: response["page"] for response in self.responses}
+
+        def place(row: dict) -> tuple:
+            within = (
+                (pages[row["response_id"]], row["response_id"], row["pos"]) if "pos" in row else ()
+            )
+            return self._window(row["pull_id"])["end_date"], row["pull_id"], within
+
+        return sorted(rows, key=place)
+
+    def export_upload_handoff(self) -> list[dict]:
+        uploaded = [
+            *(
+                {
+                    **row,
+                    "key": ("stats", row["activity_id"], row["athlete_id"] or jersey_tag(row)),
+                    "value": row["total_player_load"],
+                }
+                for row in self.listed_stats()
+            ),
+            *(
+                {
+                    **row,
+                    "key": ("set", row["reference"], as_text(record.get("athleteReference")) or ""),
+                    "value": as_double(record.get("barWeight")),
+                    "n_keys": len(record),
+                }
+                for row, record in self.strength_records("summaries")
+                if record.get("reference") != 0
+            ),
+            *(
+                {
+                    **row,
+                    "key": ("load_index", row["activity_id"], ""),
+                    "value": row["load_index_local"],
+                }
+                for row in self.load_index_upload()
+            ),
+        ]
+        versions, rows = Counter(), []
+        for row in self.in_load_order(row for row in uploaded if row["key"][1]):
+            versions[row["key"]] += 1
+            shown = {name: row.get(name) for name in ("pull_id", "value", "n_keys")}
+            key = dict(zip(("kind", "record_key", "athlete"), row["key"]))
+            rows.append({**key, "version": versions[row["key"]], **shown})
+        return rows
+
+    def crosswalk_import(self) -> list[dict]:
+        ids, given = ("tracking_id", "profile_id", "wearable_user_id"), self._table(
+            "athlete_identity"
+        )
+        links, offers = self._table("account_links"), {}
+
+        def claims(row: dict) -> set[tuple]:
+            return {(name, row[name].strip(" ").lower()) for name in ids if fold(row[name])}
+
+        for entry in self.roster_sheet_entries():
+            label = str(entry["strength_id"])
+            users = (k["user_id"] for k in links if (k["state_label"] or "").strip() == label)
+            offers[entry["strength_id"]] = entry | {
+                "display_name": f"{entry['first_name']} {entry['last_name']}".strip(),
+                "wearable_user_id": min(users, default=None),
+            }
+        held = set().union(*map(claims, given))
+        offered = Counter(claim for offer in offers.values() for claim in claims(offer))
+        rows = {row["internal_key"]: row | {"action": "kept"} for row in given}
+        for number, offer in offers.items():
+            key = min(
+                (r["internal_key"] for r in given if r["strength_id"] == number), default=None
+            )
+            if key is None:
+                if (key := f"SHEET-{number}") in rows or claims(offer) & held:
+                    continue
+                rows[key] = defaultdict(lambda: None, internal_key=key, strength_id=number)
+            withheld = {
+                name for name, id_ in claims(offer) if (name, id_) in held or offered[name, id_] > 1
+            }
+            free = [name for name in ("display_name", *ids) if name not in withheld]
+            fills = {
+                name: offer[name]
+                for name in free
+                if fold(offer[name]) and not fold(rows[key][name])
+            }
+            action = "inserted" if not rows[key]["action"] else "filled" if fills else "kept"
+            rows[key].update(fills, action=action)
+        shown = ("internal_key", "display_name", "strength_id", *ids, "management_id", "action")
+        return only(rows.values(), *shown)
+
+    def tables_after_pulls(self) -> dict[str, list[dict]]:
+        """The inputs of the athlete-day mart once every pull is loaded into them."""
+        tables = {name: self._table(name) for name in MART_INPUTS}
+        bodies = {response["response_id"]: response["content"] for response in self.responses}
+        origins = {(r["pull_id"], r["reference"]): r for r, _ in self.strength_records("summaries")}
+        pulled = {
+            "stats_raw": [
+                row | {"stats_payload": json.dumps(row["stats_payload"])}
+                for row in self.listed_stats()
+                if row["activity_id"]
+            ],
+            "strength_sets": [
+                origins[row["pull_id"], row["set_reference"]] | row | {"raw": None, "targets": None}
+                for row in self.strength_sets_ingest()
+            ],
+            "wearable_raw": [
+                row
+                | {
+                    "payload": json.dumps(
+                        objects(bodies[row["response_id"]]["records"])[row["pos"]]
+                    )
+                }
+                for row in self.wearable_ingest()
+            ],
+        }
+        for name, rows in pulled.items():
+            tables[name] += [
+                row | {"ingest_id": 10**15 + n, "etl_ingested_at": datetime(2100, 1, 1)}
+                for n, row in enumerate(self.in_load_order(rows))
+            ]
+        latest = {}
+        for jump in self.in_load_order(self.jump_detail_export()):
+            pair = (as_uuid(jump["activity_id"]), jump["athlete_id"].strip(" ").lower())
+            if latest.get(pair, [None])[0] != jump["pull_id"]:
+                latest[pair] = (jump["pull_id"], set())
+            time = day_of(jump["start_time"]) and datetime.fromtimestamp(jump["start_time"], UTC)
+            latest[pair][1].add((*pair, time, jump["jump_attribute"], jump["jump_height"]))
+        names = ("activity_id", "athlete_id", "event_time", "jump_attribute", "jump_height")
+        tables["jump_events"] = [
+            *(
+                e
+                for e in tables["jump_events"]
+                if tuple(e[n].strip(" ").lower() for n in names[:2]) not in latest
+            ),
+            *(dict(zip(names, jump)) for _, jumps in latest.values() for jump in jumps if jump[0]),
+        ]
+        return tables
+
     def _first_blocks(self) -> Iterator[tuple[dict, dict, dict | None]]:
         for r in self._answers("sensor"):
             block = next(iter(objects(as_list(r["content"])[:1])), None)

@@ -11,11 +11,13 @@ import numpy as np
 import pytest
 
 from squadlake.definitions import with_shared_terms
-from squadlake.plans import audits, models, sensor
+from squadlake.plans import audits, models, sample_season, sensor
 from squadlake.sources.lake import Lake
 from tests.support.compare import assert_same_rows, column_of, query, rows_of
 from tests.support.made_up import SEASON_START, write_tables
 
+TRAINING = {"train_before": sample_season.MID_JANUARY.date()}
+
 
 def test_speed_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     exact = "SELECT athlete_id, list(v) AS speeds FROM timed_samples WHERE v > 0 GROUP BY ALL"
@@ -78,7 +80,7 @@ def test_the_soreness_forecast_keeps_up_with_the_baseline(spark, data_dir, store
         np.mean((x[later] @ np.linalg.lstsq(x[~later], y[~later])[0] - y[later]) ** 2)
     )
 
-    rows = rows_of(models.soreness_forecast(spark, data_dir, store))
+    rows = rows_of(models.soreness_forecast(spark, data_dir, store, **TRAINING))
     assert all(1 <= row["predicted"] <= 10 for row in rows)
     error = np.sqrt(np.mean([(row.pop("predicted") - row["next_soreness"]) ** 2 for row in rows]))
     assert error <= 1.1 * baseline
@@ -99,12 +101,12 @@ def test_a_forecast_does_not_see_the_future(spark, tmp_path, dirty_tables, dirty
         for row in dirty_tables["wellness_daily"]
     ]
     other_future = write_tables(tmp_path, **{**dirty_tables, "wellness_daily": rewritten})
-    forecasts = (models.soreness_forecast(spark, folder) for folder in (dirty_dir, other_future))
+    forecasts = (sample_season.soreness_forecast(spark, data) for data in (dirty_dir, other_future))
     assert_same_rows(*(rows.where(f"day <= '{today}'").drop("next_soreness") for rows in forecasts))
 
 
 def test_the_recovery_model_is_stored_or_else_expects_nothing(spark, sample_dir, store):
-    models.recovery_driver_model(spark, sample_dir, store)
+    models.recovery_driver_model(spark, sample_dir, store, **TRAINING)
     lake = Lake(spark, sample_dir, store)
     assert column_of(lake.read(models.RECOVERY_MODEL), "term") == [
         "intercept", "previous_load", "sleep_hours"
@@ -139,7 +141,9 @@ def test_session_types_are_a_stable_and_nearly_best_grouping(spark, data_dir, st
     assert list(means[:, 1]) == sorted(means[:, 1])
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups) >= 0.98
     assert ((points - means[groups]) ** 2).sum() <= 1.05 * best_sum_of_squares(points, 4)
-    assert Lake(spark, data_dir, store).read(models.SESSION_TYPES).count() == 12
+    lake = Lake(spark, data_dir, store)
+    assert lake.read(models.SESSION_TYPES).count() == 12
+    assert lake.read(models.SESSION_TYPES_FIT).first()["converged"]
 
 
 @pytest.mark.parametrize(
@@ -160,7 +164,7 @@ def test_there_are_as_many_session_types_as_distinct_points_allow(spark, tmp_pat
     assert [row["cluster"] for row in rows_of(found.orderBy("ingest_id"))] == clusters
 
 
-def test_a_planted_cause_is_ranked_first(spark, tmp_path):
+def test_a_planted_cause_is_ranked_first(spark, tmp_path, store):
     chance, jumps, scores = random.Random(0), [], []
     for athlete in "abc":
         for moment in (SEASON_START + timedelta(days=n) for n in range(60)):
@@ -185,11 +189,14 @@ def test_a_planted_cause_is_ranked_first(spark, tmp_path):
 
     days = defaultdict(list)
     for row in rows_of(
-        models.performance_root_causes(spark, data_dir, min_change=0.1).orderBy("rank")
+        models.performance_root_causes(spark, data_dir, store, min_change=0.1).orderBy("rank")
     ):
         days[row["internal_key"], row["day"]].append(row)
     assert len(days) > 30
+    assert Lake(spark, data_dir, store).read(models.CAUSE_FIT).first()["r_squared"] > 0.9
     for causes in days.values():
+        shares = [cause["share_of_change"] for cause in causes[:-1]]
+        assert len(shares) == 7 and shares == sorted(shares, reverse=True)
         assert (causes[0]["cause"], causes[-1]["cause"]) == ("soreness", "unexplained")
         assert causes[0]["share_of_change"] > 0.7
         assert sum(cause["effect"] for cause in causes) == pytest.approx(causes[0]["change"])
@@ -201,7 +208,11 @@ def test_a_spike_needs_a_run_up_a_plant_and_height(spark, tmp_path):
         ("spike", run_and_plant, 0.6),
         ("spike", run_and_plant, None),
         ("running", run_and_plant, 0.2),
-        ("running", [3.5] * 21, 0.6), ("standing", [0.3] * 21, 0.6), (None, [3.5], 0.6),
+        ("running", [3.5] * 21, 0.6),
+        ("standing", [0.3] * 21, 0.6),
+        ("unclassified", [3.5], 0.6),
+        ("unclassified", [None] * 21, 0.6),
+        (None, [], 0.6),
     ]
     stream, jumps, samples = {"activity_id": "s", "athlete_id": "a"}, [], []
     for minute, (_, speeds, height) in enumerate(approaches):
@@ -222,6 +233,5 @@ def test_a_spike_needs_a_run_up_a_plant_and_height(spark, tmp_path):
         for row in rows_of(sensor.spike_detection(spark, data_dir).orderBy("event_time"))
     ] == expected
     (day,) = rows_of(sensor.daily_spike_load(spark, data_dir))
-    assert (day["n_classified"], day["n_spikes"], day["spike_height"]) == (
-        5, Counter(expected)["spike"], 0.6
-    )
+    assert (day["n_jumps"], day["n_with_signal"], day["n_classified"]) == (8, 7, 5)
+    assert (day["n_spikes"], day["spike_height"]) == (Counter(expected)["spike"], 0.6)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents, fields, text, times
+from tests.support.by_hand import INVALID, as_double, member, parse
 from tests.support.compare import rows_of
 
 
@@ -70,6 +72,37 @@ def test_an_invalid_document_has_no_fields(spark):
     assert set(results(rows.withColumn("result", documents.is_valid("value")))) == {False}
 
 
+def test_damaged_documents_are_judged_as_pythons_parser_judges_them(spark):
+    chance = random.Random(0)
+    sound = ['{"a":1,"s":{"x":"y"},"t":[{"b":null}]}', '[{"a":2},"x"]', '{"s":5,"a":3}', "7"]
+    bits = [*'{}[],:"\\ x1', ',"k":1', "}]", "}}", ',"value":', '],"k":[', '},"frame":{"value":']
+
+    def damaged(text: str) -> str:
+        at = chance.choice([len(text), chance.randrange(len(text))])
+        inserted = "".join(chance.choices(bits, k=chance.randrange(4)))
+        return text[:at] + inserted + text[at + chance.randrange(2) :]
+
+    texts = [damaged(chance.choice(sound)) for _ in range(20_000)]
+    rows = spark.createDataFrame(enumerate(texts), "n int, value string")
+    rows = fields.with_fields(rows, "value", a=fields.number("a"), x=fields.text("s.x"))
+    found = rows.select(
+        "value", documents.is_valid("value"), "a", F.array_size(documents.elements("value"))
+    )
+    for text, *readings in found.collect():
+        value = parse(text)
+        length = len(value) if isinstance(value, list) else None
+        assert readings == [value is not INVALID, as_double(member(value, "a")), length], text
+
+
+def test_integers_differ_from_fractions_at_every_size(spark):
+    numbers = ["5", "1706580000", "1" + "0" * 40, "1" + "0" * 39 + "1"]
+    values = [n + end for n in numbers for end in ("", ".0", ".00", "e0")] + ['"5"', '"5|"', '"|5"']
+    records = [f'{{"a":[{v}],"b":"\\""}}' for v in values] + ['{"b":"\\u0022", "a":[5]}']
+    found = results(texts_frame(spark, records).withColumn("result", documents.canonical("value")))
+    expected = [json.dumps(json.loads(record), sort_keys=True) for record in records]
+    assert list(map(found.index, found)) == list(map(expected.index, expected))
+
+
 def test_setting_a_member_replaces_an_earlier_one(spark):
     records = ["{}", '{"a":null}', '{"id":"old","a":[1,{"id":2}]}', '{"id":"old"}']
     stamped = documents.with_member("value", "id", F.lit('n"ew'))

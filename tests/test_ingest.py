@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -10,6 +11,8 @@ from squadlake.domain import stats
 from squadlake.domain.allowlist import EmptyAllowlistError
 from squadlake.operators import keys
 from squadlake.plans import exports, ingest, load_index, roster, wearable_sync
+from squadlake.plans.dashboards import dashboard_refresh
+from squadlake.plans.handoff import export_upload_handoff
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STATS_RAW
 from squadlake.streaming.responses import stream_stats_ingest
@@ -119,6 +122,18 @@ def test_export_files_are_loaded_once_however_often_they_are_handed_in(spark, tm
     ) == ["json"]
 
 
+def test_the_export_file_that_was_modified_last_is_the_newest(spark, tmp_path, store):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, load in zip("fbdaec", range(6)):
+        record = {"source_activity_id": SESSION, "athlete_jersey": "A1", "total_player_load": load}
+        (folder / name).write_text(json.dumps([record]))
+        os.utime(folder / name, (0, 1_700_000_000 + load))
+    data_dir = one_athlete_club(tmp_path, [])
+    loaded = ingest.tracking_stats_ingest(spark, data_dir, store, export_files=str(folder))
+    assert [row.total_player_load for row in loaded.orderBy("ingest_id").collect()] == [*range(6)]
+
+
 def test_unusable_set_lines_are_quarantined(spark, tmp_path, store):
     lines = [
         '{"reference":"0","athleteReference":1}',
@@ -202,7 +217,7 @@ def test_a_dry_run_writes_no_table(spark, wearable_dir, tmp_path):
 @pytest.mark.parametrize("job", [
     ingest.tracking_stats_ingest, ingest.strength_sets_ingest, ingest.profiles_ingest,
     wearable_sync.wearable_ingest, exports.strength_reps_export, load_index.load_index_runs,
-    roster.tracking_scope_by_id, stream_stats_ingest,
+    roster.tracking_scope_by_id, stream_stats_ingest, dashboard_refresh, export_upload_handoff,
 ])
 def test_an_empty_allowlist_stops_the_job(spark, tmp_path, store, job):
     data_dir = one_athlete_club(tmp_path, clean_pull(Landing()), roster_sheet=sheet([HEADER]))

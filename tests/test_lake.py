@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
 from squadlake import session
 from squadlake.sources import lake as lake_module
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import ROSTER, Table
+from squadlake.sources.tables import ROSTER, STATS_RAW, Table
 from tests.support.compare import column_of, rows_of
 
 NOTES = Table("notes", "id BIGINT, note STRING")
@@ -67,6 +69,32 @@ def test_many_upserts_are_compacted(lake, monkeypatch):
     assert scores(lake) == {1: 1, 3: 3}
 
 
+def test_only_crowded_partitions_are_compacted(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_UPSERT_FOLDERS", 2)
+    table = replace(SCORES, partition="id DIV 10")
+    for score, ids in enumerate((spark.range(30), spark.range(2), spark.range(1, 3))):
+        with lake.load("scores") as load:
+            load.upsert(table, ids.selectExpr("id", f"{score} AS score"))
+    assert [row["n_rows"] for row in rows_of(lake.history().orderBy("load"))] == [30, 2, 2, 10]
+    assert dict(lake.read(table).collect()) == dict.fromkeys(range(30), 0) | {0: 1, 1: 2, 2: 2}
+
+
+def test_a_retraction_hides_earlier_rows_only(spark, lake):
+    table = replace(NOTES, retract_by="id")
+    for note, added, retracted in (("old", 3, 0), ("new", 1, 2)):
+        with lake.load("notes") as load:
+            load.append(table, spark.range(added).selectExpr("id", f"'{note}' AS note"))
+            load.retract(table, spark.range(retracted))
+    assert sorted(lake.read(table).collect()) == [(0, "new"), (2, "old")]
+
+
+def test_the_size_estimate_covers_delivered_and_appended_rows(lake):
+    before = session.input_bytes(lake.read(STATS_RAW))
+    with lake.load("stats") as load:
+        load.append(STATS_RAW, lake.read(STATS_RAW).limit(1))
+    assert session.input_bytes(lake.read(STATS_RAW)) > before
+
+
 def test_each_store_is_its_own_copy_of_the_delivery(spark, lake, dirty_dir):
     delivered = column_of(lake.read(ROSTER), "strength_id")
     with lake.load("roster") as load:

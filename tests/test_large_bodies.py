@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from squadlake.plans import exports, landing, sensor, wearable_sync
+from squadlake.sources.lake import Lake
 from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import SESSION, Landing, one_athlete_club, uuid_of
@@ -40,3 +41,38 @@ def large_dir(tmp_path_factory) -> str:
 ])
 def test_a_large_body_is_read_whole(spark, large_dir, store, job):
     assert_same_rows(job(spark, large_dir, store), getattr(ByHand(large_dir), job.__name__)())
+
+
+def test_a_body_deeper_than_the_parser_reads_gives_its_leaves_or_is_reported(
+    spark, tmp_path, store
+):
+    def nested(
+        levels: int, opener: str = '{"data":[', inner: str = '{"jump_attribute":1},{}'
+    ) -> str:
+        return opener * levels + inner + " ]}" * levels
+
+    bodies = {
+        "plain": nested(2000, ' { "basketball" : ['),
+        "readable": f"[{nested(400)},{{}}]",
+        "labelled": nested(2000, '{"n":1,"data":['),
+        "unclosed": nested(2000)[:-1],
+    }
+    responses = Landing()
+    for name, body in bodies.items():
+        responses.add("events", body, athlete_id=name)
+    data_dir = one_athlete_club(tmp_path, responses)
+    leaves = landing.event_leaves_flatten(spark, data_dir, store).groupBy("athlete_id").count()
+    assert dict(leaves.collect()) == {"plain": 2, "readable": 3}
+    rejects = Lake(spark, data_dir, store).read(landing.EVENT_REJECTS)["athlete_id", "reason"]
+    assert dict(rejects.collect()) == {"labelled": "depth", "unclosed": "depth"}
+
+
+def test_an_objects_own_groups_come_before_those_deeper_in_it(spark, tmp_path):
+    def holder(name: str, **more) -> dict:
+        return {"groups": [{**more, "profiles": [{"profileId": name}]}]}
+
+    club = {"early": holder("third"), **holder("first", inner=holder("fourth"))}
+    club["groups"] += holder("second")["groups"]
+    data_dir = one_athlete_club(tmp_path, Landing().add("profiles", {"club": club}))
+    seen = landing.profiles_flatten(spark, data_dir).orderBy("pos").collect()
+    assert [row.profile_id for row in seen] == ["first", "second", "third", "fourth"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from squadlake.definitions import definition_of
+from squadlake.domain.load_index import counted_calls, pull_windows, window_activities
 from squadlake.operators import keys, spreading
 from squadlake.plans import (
     audits,
@@ -17,11 +18,15 @@ from squadlake.plans import (
     marts,
     models,
     people,
+    sample_season,
     sensor,
-    strength,
     views,
     warehouse,
+    wearable_sync,
 )
+from squadlake.sources.lake import Lake
+from squadlake.sources.tables import API_RESPONSES, WEARABLE_RAW
+from squadlake.streaming import wearable
 from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows, query
 
@@ -31,6 +36,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def steps_above(result: DataFrame, scan: str) -> list[list[str]]:
+    """For each scan that matches, the steps that its rows pass through, from the scan up."""
+    lines = re.split(r"\n(?=[ :]*[+:]- )", result._jdf.queryExecution().executedPlan().toString())
+    depths, paths = [re.search("[A-Z]", line).start() for line in lines], []
+    for leaf in (n for n, line in enumerate(lines) if re.search(f"FileScan.*{scan}", line)):
+        path = [leaf]
+        for n in reversed(range(leaf)):
+            path += [n] * (depths[n] < depths[path[-1]])
+        paths.append([lines[n] for n in path])
+    assert paths
+    return paths
+
+
+def comes_first(path: list[str], earlier: str, later: str) -> bool:
+    first = next(step for step in path if earlier in step or later in step)
+    return earlier in first and any(later in step for step in path)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     settings = {
@@ -70,19 +93,19 @@ def test_a_job_that_joins_its_own_summary_reads_its_table_once(spark, dirty_dir,
 
 def test_a_stats_document_is_parsed_once_whatever_is_filtered_later(spark, dirty_dir):
     plan = final_plan(marts.acute_chronic_load(spark, dirty_dir))
-    assert plan.count('concat([{"value":') == 1
+    assert plan.count('concat({"frame":') == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, dirty_dir):
     scans = re.findall("FileScan.*", final_plan(landing.profiles_flatten(spark, dirty_dir)))
     assert all("EqualTo(resource,profiles)" in scan for scan in scans)
     assert sum("body:string" in scan for scan in scans) == 1
-    plan = final_plan(strength.strength_chunk_counts(spark, dirty_dir))
+    plan = final_plan(sample_season.strength_chunk_counts(spark, dirty_dir))
     assert "ReadSchema: struct<set_reference:string,recorded:double>" in plan
 
 
 @pytest.mark.parametrize("job", [load_index.load_index_by_activity, exports.strength_sets_export])
-def test_a_large_input_takes_another_route_to_the_same_rows(spark, dirty_dir, monkeypatch, job):
+def test_rows_are_the_same_without_spreading_and_broadcasts(spark, dirty_dir, monkeypatch, job):
     monkeypatch.setattr(spreading, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
     assert_same_rows(job(spark, dirty_dir), getattr(ByHand(dirty_dir), job.__name__)())
@@ -100,3 +123,50 @@ def test_only_the_needed_part_of_the_crosswalk_leaves_the_database(spark, dirty_
     (scan,) = re.findall(r"Scan JDBCRelation\(athlete_identity\).*", plan)
     assert "IsNotNull(strength_id)" in scan
     assert scan.endswith("struct<internal_key:string,strength_id:bigint>")
+
+
+def test_a_merge_reads_only_its_batchs_partitions_and_sorts_only_its_keys(spark, dirty_dir, store):
+    lake = Lake(spark, dirty_dir, store)
+    records = lake.read(WEARABLE_RAW).dropDuplicates(list(wearable.LATEST.key))
+    for _ in range(2):
+        with lake.load("latest") as load:
+            load.upsert(wearable.LATEST, records)
+    stored = lake.read_matching(wearable.LATEST, records.limit(1), wearable.LATEST.key)
+    (path,) = steps_above(stored, "wearable_latest")
+    assert re.search(r"PartitionFilters: \[.*part#\d+L = \d+", path[0])
+    assert comes_first(path, "LeftSemi", "Exchange") and comes_first(path, "LeftSemi", "Window")
+    assert stored.count() == 1
+
+
+def test_the_load_index_parses_only_the_bodies_of_its_window_and_each_once(spark, dirty_dir):
+    responses = Lake(spark, dirty_dir).read(API_RESPONSES)
+    counted = counted_calls(responses, window_activities(responses, pull_windows(responses)), None)
+    paths = steps_above(counted, "body:string")
+    assert len(paths) == 2 and all(comes_first(path, "LeftSemi", "from_json") for path in paths)
+
+
+def test_a_wearable_sync_parses_only_the_answers_of_its_users(spark, dirty_dir):
+    paths = steps_above(
+        wearable_sync.wearable_dry_run(spark, dirty_dir, user_id="1"), "body:string"
+    )
+    assert all(comes_first(path, "LeftSemi", "from_json") for path in paths)
+
+
+@pytest.mark.parametrize(
+    "job", [sample_season.strength_sets_changed_since, sample_season.strength_lookback_volume]
+)
+def test_a_short_range_of_sets_is_found_by_a_pushed_filter(spark, dirty_dir, monkeypatch, job):
+    stored, store = [], keys.checkpointed_with_totals
+    monkeypatch.setattr(
+        keys,
+        "checkpointed_with_totals",
+        lambda rows, **totals: stored.append(rows) or store(rows, **totals),
+    )
+    (path,) = steps_above(job(spark, dirty_dir), "strength_sets")
+    assert comes_first(path, "LeftSemi", "Exchange")
+    assert steps_above(stored[0], r"PushedFilters: .*GreaterThanOrEqual\(recorded")
+
+
+@pytest.mark.parametrize("job", [sensor.sensor_session_summary, sensor.sensor_speed_efforts])
+def test_samples_are_shuffled_once_and_then_only_their_summaries(spark, dirty_dir, job):
+    assert final_plan(job(spark, dirty_dir)).count("Exchange") == 2

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from squadlake.definitions import definition_of
+from squadlake.definitions import definition_of, with_shared_terms
 from squadlake.operators.latest import LOAD_ORDER
 from squadlake.plans import ingest, marts, people, roster, sensor, silver, strength, warehouse
 from squadlake.plans.audits import load_history
 from squadlake.plans.migration import migrate_table
 from squadlake.sources.lake import Lake
-from squadlake.sources.tables import ROSTER, STATS_RAW
+from squadlake.sources.tables import ATHLETE_IDENTITY, ROSTER, STATS_RAW
 from tests.support.compare import assert_same_rows, column_of, query, rows_of
-from tests.support.made_up import SESSION, Landing, clean_pull, one_athlete_club, uuid_of
+from tests.support.made_up import (
+    HEADER,
+    SAM,
+    SESSION,
+    Landing,
+    clean_pull,
+    one_athlete_club,
+    sheet,
+    uuid_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -27,23 +39,86 @@ def run(job, lake: Lake, **options):
     return job(lake.spark, lake.data_dir, lake.store_dir, **options)
 
 
+JANUARY = {"start": date(2024, 1, 1), "end": date(2024, 1, 21)}
+
+
 @pytest.mark.parametrize(
-    "job", [silver.wearable_daily_metrics, marts.daily_load_backfill, roster.account_links_upsert]
+    "job",
+    [
+        silver.wearable_daily_metrics,
+        partial(marts.daily_load_backfill, **JANUARY),
+        roster.account_links_upsert,
+    ],
 )
 def test_a_second_run_changes_nothing(lake, job):
     first = rows_of(run(job, lake))
     assert_same_rows(run(job, lake), first)
 
 
-def test_the_stats_merge_resumes_and_ignores_how_loads_are_cut(lake, tmp_path, dirty_tables):
-    early = [row for row in dirty_tables["stats_raw"] if row["etl_ingested_at"].year == 2023]
-    silver.stats_silver_merge(
-        lake.spark, one_athlete_club(tmp_path, [], stats_raw=early), lake.store_dir, cuts=[]
-    )
-    expected = query(lake.data_dir, definition_of(silver.stats_silver_merge))
-    assert_same_rows(run(silver.stats_silver_merge, lake, cuts=[datetime(2024, 1, 10)]), expected)
-    assert_same_rows(run(silver.stats_silver_merge, lake, cuts=[]), expected)
-    assert rows_of(run(load_history, lake).orderBy("load"))[-1]["n_rows"] == 0
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(silver.stats_silver_merge, "stats_raw"), (silver.wearable_daily_metrics, "wearable_raw")],
+)
+def test_a_merge_takes_in_rows_with_newer_older_and_equal_load_times(
+    spark, tmp_path, store, dirty_tables, job, table
+):
+    rows = dirty_tables[table]
+    times = sorted({row["etl_ingested_at"] for row in rows})
+    some_times = [row for row in rows[20:] if row["etl_ingested_at"] in times[1::3]]
+    for number, arrived in enumerate((some_times, rows[20:], rows[:-20])):
+        data_dir = write_tables(tmp_path / str(number), **{table: arrived})
+        assert_same_rows(job(spark, data_dir, store), query(data_dir, definition_of(job)))
+    loads = load_history(spark, data_dir, store).count()
+    job(spark, data_dir, store)
+    assert load_history(spark, data_dir, store).count() == loads
+
+
+def test_a_first_backfill_starts_from_the_present(lake):
+    backfilled = run(marts.daily_load_backfill, lake, **JANUARY).drop("backfilled")
+    present = with_shared_terms("SELECT * EXCLUDE (distance) FROM daily_load")
+    assert_same_rows(backfilled, query(lake.data_dir, present))
+
+
+def test_a_crosswalk_import_reports_its_conflicts_and_a_second_one_changes_nothing(
+    spark, tmp_path, store
+):
+    shared, held = uuid_of(3, 5), uuid_of(2, 9)
+    rows = [
+        HEADER,
+        SAM,
+        ["B", "", 2, shared],
+        ["C", "", 3, shared],
+        ["D", "", 4, None, held],
+        ["E", "", 5],
+    ]
+    identity = [
+        {
+            "internal_key": "K1",
+            "identity_id": "i1",
+            "strength_id": 1,
+            "display_name": "Sammy",
+            "profile_id": " ",
+        },
+        {"internal_key": "SHEET-5", "identity_id": "i2", "tracking_id": held.upper()},
+    ]
+    club = one_athlete_club(tmp_path, [], roster_sheet=sheet(rows), athlete_identity=identity)
+    lake = Lake(spark, club, store)
+    imported = run(people.crosswalk_import, lake)
+    assert sorted(imported["internal_key", "display_name", "profile_id", "action"].collect()) == [
+        ("K1", "Sammy", uuid_of(3, 1), "filled"),
+        ("SHEET-2", "B", None, "inserted"),
+        ("SHEET-3", "C", None, "inserted"),
+        ("SHEET-5", None, None, "kept"),
+    ]
+    assert sorted(lake.read(people.IMPORT_PROBLEMS)["strength_id", "field"].collect()) == [
+        (2, "profile_id"), (3, "profile_id"), (4, "internal_key"), (4, "tracking_id"), (
+            5, "internal_key"
+        ),
+    ]
+    stored = rows_of(lake.read(ATHLETE_IDENTITY))
+    assert len({row["identity_id"] for row in stored} - {None}) == 4
+    assert set(column_of(run(people.crosswalk_import, lake), "action")) == {"kept"}
+    assert_same_rows(lake.read(ATHLETE_IDENTITY), stored)
 
 
 def test_a_stopped_roster_sync_loses_nobody_and_a_repeated_one_changes_nothing(lake, stopped_at):
@@ -51,8 +126,9 @@ def test_a_stopped_roster_sync_loses_nobody_and_a_repeated_one_changes_nothing(l
     with stopped_at("roster_sync"), pytest.raises(OSError):
         run(roster.roster_sync, lake)
     assert_same_rows(lake.read(ROSTER), delivered)
-    synced = rows_of(run(roster.roster_sync, lake).drop("action"))
-    assert_same_rows(run(roster.roster_sync, lake).drop("action"), synced)
+    sync = partial(roster.roster_sync, run_time=datetime(2024, 2, 1))
+    synced = rows_of(run(sync, lake).drop("action"))
+    assert_same_rows(run(sync, lake).drop("action"), synced)
     assert set(
         column_of(run(roster.roster_sync, lake, delete_missing=True), "action")
     ) == {"updated"}
@@ -100,9 +176,23 @@ def test_publishing_again_skips_the_sets_already_there(lake, dirty_tables):
         assert counts.select("inserted", "skipped").collect() == [(inserted, n_sets - inserted)]
 
 
-def test_the_manifest_leads_to_every_sample_also_after_a_second_run(lake):
+def test_weights_that_are_no_finite_number_survive_the_database(spark, tmp_path):
+    weights = [math.nan, math.inf, -math.inf, None, 2.5]
+    sets = [{"ingest_id": n, "bar_weight": weight} for n, weight in enumerate(weights)]
+    published = warehouse.warehouse_publish(spark, write_tables(tmp_path, strength_sets=sets))
+    assert_same_rows(published["ingest_id", "bar_weight"], sets)
+
+
+def test_the_archive_writes_only_changed_streams_and_its_manifest_leads_to_every_sample(
+    lake, tmp_path, dirty_tables
+):
+    earlier = write_tables(tmp_path, sensor_samples=dirty_tables["sensor_samples"][:-3])
+    sensor.sensor_archive_manifest(lake.spark, earlier, lake.store_dir)
     run(sensor.sensor_archive_manifest, lake)
     manifest = rows_of(run(sensor.sensor_archive_manifest, lake))
+    written = lake.history().where("table_name = 'sensor_archive'").orderBy("load").collect()
+    assert len(written) == 2 and written[1].n_rows < written[0].n_rows
+    assert lake.read(sensor.ARCHIVE).count() == sum(stream["row_count"] for stream in manifest)
     for stream in manifest:
         mine = [(name, "=", stream[name]) for name in ("activity_id", "athlete_id")]
         assert pq.read_table(
@@ -160,12 +250,11 @@ def test_group_members_can_be_narrowed(lake):
 
 
 def test_the_cursor_is_optional_and_a_lookback_is_at_least_a_day(lake):
-    assert run(strength.strength_sets_changed_since, lake, cursor=None).count() > run(
-        strength.strength_sets_changed_since, lake
-    ).count()
-    assert_same_rows(
-        *(run(strength.strength_lookback_volume, lake, lookback_days=days) for days in (-3, 1))
-    )
+    moment = datetime(2024, 1, 15)
+    changed = partial(run, strength.strength_sets_changed_since, lake, **JANUARY)
+    assert changed().count() > changed(cursor=moment).count()
+    volume = partial(run, strength.strength_lookback_volume, lake, as_of=moment)
+    assert_same_rows(volume(lookback_days=-3), volume(lookback_days=1))
 
 
 @pytest.mark.parametrize(
