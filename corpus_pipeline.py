@@ -40,7 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with their number and digests of them and of their decoding."""
+    """Each document's token ``ids``, their number, and digests of the round trip."""
     return with_token_digests(bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE))))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is stored as Parquet and read again."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir))
