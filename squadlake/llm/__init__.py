@@ -3,7 +3,8 @@
 The operators take a frame of documents with a ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty text. A text of any length is read whole.
-- Ids may be null or repeated. Every input row gets its own result row, so equal rows get equal ones.
+- Ids may be null or repeated. Every input row gets its own result row, so equal rows get equal
+  ones.
 - An empty input gives an empty result with the usual columns.
 - Other columns are never read by accident, whatever their names. Operators that filter or rewrite
   documents hand them on unchanged.

@@ -1,4 +1,4 @@
-"""Finding the equal strings of a fixed length in one block of bytes, by its Burrows-Wheeler transform.
+"""Finding equal strings of a fixed length in a block of bytes, by its Burrows-Wheeler transform.
 
 The common prefixes come from Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest
 common prefix array based on the Burrows-Wheeler transform" (2013), stopped at a threshold.

@@ -56,7 +56,9 @@ class CoTrained:
         return 1 / (1 + F.exp(-self.prior - sum(evidence)))
 
 
-def _examples(table: pa.Table, view: str, usable: np.ndarray) -> tuple[logistic.Examples, np.ndarray]:
+def _examples(
+    table: pa.Table, view: str, usable: np.ndarray
+) -> tuple[logistic.Examples, np.ndarray]:
     lists = table[view].combine_chunks()
     slots, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows, kept = pc.list_parent_indices(lists).to_numpy(), usable[slots]

@@ -59,7 +59,8 @@ class _Sieve:
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         words = self._words[hashes & (len(self._words) - 1)]
-        return np.bitwise_and.reduce([words >> (hashes >> shift & 63) for shift in _SIEVE_SHIFTS]) & 1
+        probes = [words >> (hashes >> shift & 63) for shift in _SIEVE_SHIFTS]
+        return np.bitwise_and.reduce(probes) & 1
 
 
 def _windows(
@@ -75,7 +76,7 @@ def _windows(
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows. One that is mostly placeholders would match any table, and is left out."""
+    """The items' windows. Those that are mostly placeholders would match any table, and go."""
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
     return stored(
         _windows(benchmark, F.col("item_id"), matching, widths, None)
@@ -100,7 +101,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     """One row per document ``key`` and ``item_id`` that it leaks."""
     items = _item_windows(benchmark, matching)
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    seen = _windows(docs, document_key(), matching, widths or [matching.window], _Sieve(items, count))
+    seen = _windows(
+        docs, document_key(), matching, widths or [matching.window], _Sieve(items, count)
+    )
     seen = seen.selectExpr("key", "window", "position AS place", "slots AS fillers")
 
     def union(lists: Column) -> Column:
@@ -152,7 +155,10 @@ def find_contamination(
         docs.select(document_key().alias("key"))
         .join(found, "key", "left")
         .selectExpr(
-            "key.doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "best.*"
+            "key.doc_id",
+            "n_items IS NOT NULL AS contaminated",
+            "zeroifnull(n_items) AS n_items",
+            "best.*",
         )
     )
 

@@ -5,7 +5,7 @@ the difference?", 2011). Each paragraph's digest is added to three cells. Subtra
 cancels all common paragraphs, however many. A cell that is left with one digest gives it away;
 removing that digest frees further cells, and so the whole difference peels off.
 
-Everything here is a column expression: no shuffle and no Python, and n log n steps for n paragraphs.
+All of this is column expressions: no shuffle, no Python, and n log n steps for n paragraphs.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
-    """The table of some digests: cells of their ``count``, xor-ed ``digest`` and xor-ed ``check``."""
+    """The table of some digests: cells of a ``count`` and the xor-ed ``digest`` and ``check``."""
     width, zero = F.lit(width), F.lit(0).cast("long")
     empty = F.array_repeat(_cell(F.lit(0), zero, zero), width * _PARTS)
     entries = F.transform(digests, lambda digest: _cell(F.lit(1), digest, F.xxhash64(digest)))
@@ -138,7 +138,9 @@ def peel(old: Column, new: Column, width: Column | int = WIDTH) -> Column:
 
     def outcome(end: Column) -> Column:
         def side(count: int) -> Column:
-            return F.sort_array(F.filter(end["found"], lambda cell: cell["count"] == count)["digest"])
+            return F.sort_array(
+                F.filter(end["found"], lambda cell: cell["count"] == count)["digest"]
+            )
 
         cleared = F.forall(end["cells"], lambda cell: (cell["count"] == 0) & (cell["check"] == 0))
         cells = F.size(end["cells"]).alias("cells")
@@ -158,11 +160,13 @@ def _retried(result: Column, old: Column, new: Column, width: int) -> Column:
         tried = peel(sketch(old, larger), sketch(new, larger), larger)
         return F.when(so_far.isNotNull() | hopeless, so_far).otherwise(tried)
 
-    return F.aggregate(F.lit([one for one in widths if one * _PARTS <= _MAX_CELLS]), result, attempt)
+    return F.aggregate(
+        F.lit([one for one in widths if one * _PARTS <= _MAX_CELLS]), result, attempt
+    )
 
 
 def with_fingerprint(rows: DataFrame, name: str, text: Column, width: int = WIDTH) -> DataFrame:
-    """Add or replace the struct column ``name``: a text's paragraph ``digests`` and their ``cells``.
+    """Set the struct column ``name``: a text's paragraph ``digests`` and their ``cells``.
 
     Texts with the same set of paragraphs have the same cells, whatever their order and repeats.
     """
@@ -170,13 +174,17 @@ def with_fingerprint(rows: DataFrame, name: str, text: Column, width: int = WIDT
         name,
         let(
             paragraph_digests(text),
-            lambda digests: F.struct(digests.alias("digests"), sketch(digests, width).alias("cells")),
+            lambda digests: F.struct(
+                digests.alias("digests"), sketch(digests, width).alias("cells")
+            ),
         ),
     )
 
 
-def with_difference(rows: DataFrame, name: str, old: str, new: str, width: int = WIDTH) -> DataFrame:
-    """Add or replace the struct column ``name``: how two :func:`with_fingerprint` columns differ.
+def with_difference(
+    rows: DataFrame, name: str, old: str, new: str, width: int = WIDTH
+) -> DataFrame:
+    """Set the struct column ``name``: how two :func:`with_fingerprint` columns differ.
 
     It holds the sorted digests ``removed`` and ``added``, the ``cells`` that it took to recover
     them, and ``likeness``, the share of all their paragraphs that both texts have. Two texts

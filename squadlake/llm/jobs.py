@@ -97,7 +97,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the crawl's rules or else by trees trained on the crawl."""
+    """Allow or block each page's URL, by the rules or else by trees trained on the crawl."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, train_url_model(seed_labels(pages, URL_RULES, ABUSE_WORDS)), URL_RULES)
 
@@ -132,7 +132,13 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 16) ->
     ``law`` names what is balanced. ``grown_shard`` is null, as one more shard moves every cut.
     """
     return shard_documents(read_table(spark, data_dir, "documents"), shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -84,11 +84,11 @@ def fit(
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(examples.margins(weights))
-        curvature = importance * chances * (1 - chances)
+        errors, curvature = importance * (targets - chances), importance * chances * (1 - chances)
         return _solved(
             lambda x: examples.per_slot(curvature * examples.margins(x), size) + penalty * x,
             examples.per_slot(curvature, size, 2) + penalty,
-            examples.per_slot(importance * (targets - chances), size) + penalty * (expected - weights),
+            examples.per_slot(errors, size) + penalty * (expected - weights),
         )
 
     weights = np.zeros(size) + expected if start is None else start

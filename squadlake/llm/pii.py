@@ -37,7 +37,9 @@ _RELIABILITY_RANGE = (0.5, 0.99)
 _MAX_ITERATIONS = 500
 
 _SPANS = "array<struct<kind string, start int, stop int, base boolean>>"
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32(), "base": pa.bool_()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "stop": pa.int32(), "base": pa.bool_()}
+)
 _EVIDENCE = "array<struct<votes array<byte>, features array<int>>>"
 _EVIDENCE_TYPE = pa.struct({"votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
 
@@ -68,13 +70,13 @@ def _log_odds(chances: np.ndarray) -> np.ndarray:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right, from distinct rows of votes and how often each occurs.
 
-    Labelers are taken to err independently, and a span is as likely personal as not before any vote.
+    Labelers are taken to err independently, and spans to be as likely personal as not.
     """
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+    reliabilities, cast = np.full(votes.shape[1], _PRIOR_RELIABILITY), counts @ (votes != 0)
     for _ in range(_MAX_ITERATIONS):
         personal = logistic.sigmoid(votes @ _log_odds(reliabilities))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        estimate = (right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_SPANS)
+        estimate = (right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (cast + _PRIOR_SPANS)
         before, reliabilities = reliabilities, estimate.clip(*_RELIABILITY_RANGE)
         if np.allclose(before, reliabilities, rtol=0, atol=1e-6):
             break
@@ -92,7 +94,7 @@ def _redacted(text: str, spans: Sequence[Candidate]) -> str:
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """The labelers' estimated reliabilities and the span classifier. Applying it needs no shuffle."""
+    """The labelers' reliabilities and the span classifier. Applying it needs no shuffle."""
 
     reliabilities: Mapping[str, float]
     weights: np.ndarray
@@ -111,8 +113,9 @@ class PiiDetector:
 
         spans, covered = [], np.zeros(len(text), bool)
         for likelihood, span in sorted(((chance(span), span) for span in found), reverse=True):
-            if span.base or likelihood > self.threshold and not covered[span.start : span.stop].all():
-                covered[span.start : span.stop] = True
+            place = slice(span.start, span.stop)
+            if span.base or (likelihood > self.threshold and not covered[place].all()):
+                covered[place] = True
                 spans.append(span)
         return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.stop))
 
@@ -167,7 +170,9 @@ def train_pii_detector(
     """
 
     def evidence(texts: pa.Array) -> pa.Array:
-        found = ([_evidence(t, span, gazetteer) for span in candidates(t)] for t in as_python(texts))
+        found = (
+            [_evidence(t, span, gazetteer) for span in candidates(t)] for t in as_python(texts)
+        )
         return pa.array(found, pa.list_(_EVIDENCE_TYPE))
 
     found = map_texts(docs.sparkSession, whole_text(), lambda: evidence, _EVIDENCE)

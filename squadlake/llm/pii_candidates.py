@@ -18,7 +18,7 @@ KINDS = (*BASE_KINDS, "national_id", "account", "secret", "birth_date", "address
 
 
 class Candidate(NamedTuple):
-    """A span in code points, ``stop`` excluded. A ``base`` span has passed its kind's strict test."""
+    """A span in code points, ``stop`` excluded. A ``base`` span has passed a strict test."""
 
     kind: str
     start: int
@@ -37,13 +37,14 @@ _BASE_NUMBERS = {
 }
 
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
+_DIALLING_CODES = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way|Court|Square"
 
 # Looser shapes, which find what the strict ones miss and much that is harmless.
 _LOOSE_NUMBERS = {
     "ip": r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}",
     "card": r"[0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}",
+    "phone": _DIALLING_CODES + r"[0-9]{3,4}[ .-][0-9]{3,4}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?",
     "secret": r"(?<!-)(?=[A-Za-z_-]{0,63}[0-9])(?=[0-9_-]{0,63}[A-Za-z])[A-Za-z0-9_-]{20,}+",
@@ -84,7 +85,9 @@ def is_valid(kind: str, text: str) -> bool:
         parts = [part.lstrip("0") or "0" for part in text.split(".")]
         return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = digits_of(text)
-    return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return 9 <= len(digits) <= 15
 
 
 def _emails(text: str) -> Iterator[Candidate]:

@@ -161,7 +161,9 @@ def known_issuer(mention: Mention, known: Gazetteer) -> int:
     """Gazetteer: an address is at a mail provider, or a number starts as no card network's do."""
     if mention.kind == "card":
         return -(digits_of(mention.text)[0] not in "23456")
-    return int(mention.kind == "email" and any(word in known.mail_providers for word in mention.words))
+    return int(
+        mention.kind == "email" and any(word in known.mail_providers for word in mention.words)
+    )
 
 
 def cue(mention: Mention, _: Gazetteer) -> int:

@@ -64,10 +64,14 @@ class QualityClassifier:
 
     def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that :meth:`score` keeps, with all their columns."""
-        return self._judged(docs, F.struct("*").alias("row"), threshold).where("keep").select("row.*")
+        return (
+            self._judged(docs, F.struct("*").alias("row"), threshold).where("keep").select("row.*")
+        )
 
 
-def _label_sample(labels: DataFrame, faults: Mapping[str, tuple[str, int]], count: int) -> DataFrame:
+def _label_sample(
+    labels: DataFrame, faults: Mapping[str, tuple[str, int]], count: int
+) -> DataFrame:
     """At most ``count`` ids, picked by hash, each with its majority label for every fault."""
     votes = (
         (F.avg((F.col(column).cast("int") == value).cast("int")) >= 0.5).alias(name)
@@ -86,7 +90,8 @@ def _label_sample(labels: DataFrame, faults: Mapping[str, tuple[str, int]], coun
 
 def _penalties(vocabulary: Sequence[str], own_words: Sequence[str]) -> dict[str, np.ndarray]:
     usable = [True] * SHAPE_SLOTS + list(map(set(own_words).__contains__, vocabulary))
-    text, metadata = np.where(usable, _TEXT_PENALTY, np.inf), np.full(METADATA_SLOTS, _METADATA_PENALTY)
+    text = np.where(usable, _TEXT_PENALTY, np.inf)
+    metadata = np.full(METADATA_SLOTS, _METADATA_PENALTY)
     text[0] = metadata[0] = _CONSTANT_PENALTY
     return {"text_view": text, "metadata_view": metadata}
 
@@ -120,9 +125,8 @@ def train_quality_classifier(
     words = telling_words(training_texts, list(faults), words_per_fault)
     vocabulary = sorted(set().union(*words.values()))
     draw = F.xxhash64(document_key()).alias("draw")
-    views = stored(
-        docs.select("doc_id", draw, *_views(docs, vocabulary, metadata)).join(sample, "doc_id", "left")
-    )
+    views = docs.select("doc_id", draw, *_views(docs, vocabulary, metadata))
+    views = stored(views.join(sample, "doc_id", "left"))
 
     def trained(fault: str) -> CoTrained:
         label = F.col(fault)

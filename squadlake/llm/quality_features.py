@@ -88,7 +88,7 @@ def text_view(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
 
 
 def metadata_view(docs: DataFrame, columns: Sequence[str]) -> Column:
-    """The hashed values of some columns: a number's binary magnitude, a URL's host, else the text."""
+    """Some columns, hashed: a number's binary magnitude, a URL's host, else the text."""
 
     def category(name: str) -> Column:
         if isinstance(docs.schema[name].dataType, NumericType):
@@ -112,7 +112,7 @@ def _g_statistic(with_word: Sequence[Column], in_all: Sequence[int]) -> Column:
 
 
 def telling_words(labelled: DataFrame, faults: Sequence[str], count: int) -> dict[str, list[str]]:
-    """For each boolean column in ``faults``, up to ``count`` words of ``text`` that tell it best."""
+    """For each boolean column in ``faults``, up to ``count`` words that tell it best."""
 
     def distinct_words(texts: pa.Array) -> pa.ListArray:
         # Every text also gets the empty word, whose counts are thus those of all texts.

@@ -43,7 +43,9 @@ class _Layout:
         overlaps = ((F.col("stop") > low) & (F.col("start") < high) for low, high in spans.values())
         found = sorted(self._groups.where(reduce(or_, overlaps)).collect())
         for page, (low, high) in spans.items():
-            self._pages[page] = [group for group in found if group.stop > low and group.start < high]
+            self._pages[page] = [
+                group for group in found if group.stop > low and group.start < high
+            ]
 
     def group_at(self, position: int, stride: int) -> Row:
         """The group that covers a position. Later calls are expected every ``stride`` bytes."""

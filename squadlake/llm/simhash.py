@@ -35,6 +35,7 @@ SHARD_SIZE = 256
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 2**16
+_TREES = "bucket long, shard long, fingerprints array<long>, parents array<int>, edges array<byte>"
 _NODE_BYTES, _TREE_BYTES = 14, 160
 
 
@@ -86,7 +87,7 @@ def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZ
     """Links ``(node, root)`` that connect exactly what chains of near fingerprints connect.
 
     ``fingerprints`` holds distinct values in a column ``fingerprint``. The trees are grown on the
-    executors. They are broadcast if their measured size allows, and else meet their probes by shuffle.
+    executors. They are broadcast if their measured size allows, and shuffled otherwise.
     """
     supply_executors(fingerprints.sparkSession)
     masks = constant_array(_block_masks(fingerprints.count(), radius, shard_size), "long")
@@ -102,10 +103,7 @@ def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZ
         .repartition("bucket", "shard")
     )
     trees, totals = checkpointed_with_totals(
-        shards.mapInArrow(
-            lambda batches: map(grow_trees, batches),
-            "bucket long, shard long, fingerprints array<long>, parents array<int>, edges array<byte>",
-        ),
+        shards.mapInArrow(lambda batches: map(grow_trees, batches), _TREES),
         stored,
         size=F.sum(F.size("fingerprints") * _NODE_BYTES + _TREE_BYTES),
     )
@@ -128,7 +126,9 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int, shard_size: int)
         raise ValueError("shingles and shards cannot be empty, nor a distance negative")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text, shingle_words) for text in as_python(texts)], pa.int64())
+        return pa.array(
+            [_fingerprint(text, shingle_words) for text in as_python(texts)], pa.int64()
+        )
 
     fingerprint = map_texts(docs.sparkSession, whole_bytes(), lambda: fingerprints, "long")
     printed = stored(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
@@ -167,7 +167,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_classes`, with all its columns.
 
-    The least id stays, null counting as greatest. Hashes of the text and then of the row break ties.
+    The least id stays, null counting as greatest. Hashes of text and row break ties.
     """
     precedence = F.struct(F.col("key.doc_id").isNull(), "key")
     keepers = (

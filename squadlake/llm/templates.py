@@ -32,7 +32,9 @@ WINDOWS = (
 )
 
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-_TOKEN = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+|\d+(?:[.,:/]\d+)*|[.!?:$€£¥%°{_UNSPACED}]")
+_TOKEN = regex.compile(
+    rf"(?V1)[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+|\d+(?:[.,:/]\d+)*|[.!?:$€£¥%°{_UNSPACED}]"
+)
 _ODD = 0x1E3779B97F4A7C15
 
 
@@ -47,7 +49,7 @@ def _typed(spelling: str, kind: int) -> int:
 
 @dataclass(frozen=True)
 class _Reading:
-    """The tokens of some texts: what must be equal, what fills a placeholder, and whose they are."""
+    """Some texts' tokens: what must be equal, what fills a placeholder, and whose they are."""
 
     templated: bool
     symbols: np.ndarray
@@ -80,7 +82,9 @@ class Canonicaliser:
 
     def _tokens_of(self, words: list[str]) -> pa.ListArray:
         split = [
-            [word] if word.isascii() and word.isalpha() else _TOKEN.findall(unicodedata.normalize("NFKC", word))
+            [word]
+            if word.isascii() and word.isalpha()
+            else _TOKEN.findall(unicodedata.normalize("NFKC", word))
             for word in words
         ]
         tokens = np.fromiter(map(self._token, chain.from_iterable(split)), np.int64)

@@ -21,7 +21,7 @@ from squadlake.llm.expressions import let
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A suffix's block rate is pulled toward the overall one as if by this many URLs.
-_SUFFIX_SMOOTHING = 2
+_SMOOTHING = 2
 
 _SUFFIXES = ("top_level", "domain", "subdomain", "extension")
 
@@ -48,7 +48,9 @@ def _entropy(text: Column) -> Column:
     """Bits per character, from the runs of a text's sorted characters."""
 
     def of_runs(stops: Column, size: Column) -> Column:
-        shares = F.transform(stops, lambda stop, at: (stop - F.zeroifnull(F.get(stops, at - 1))) / size)
+        shares = F.transform(
+            stops, lambda stop, at: (stop - F.zeroifnull(F.get(stops, at - 1))) / size
+        )
         return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
 
     def of_sorted(characters: Column) -> Column:
@@ -91,7 +93,7 @@ def _suffix_keys() -> list[Column]:
 
 
 def _with_features(parsed: DataFrame, suffix_rates: DataFrame, block_rate: float) -> DataFrame:
-    """Add the struct ``features``. The rates are four per sampled URL at most, so they fit a broadcast."""
+    """Add the struct ``features``. The sample bounds the rates, so they can be broadcast."""
     for name, key in zip(_SUFFIXES, _suffix_keys()):
         rates = F.broadcast(suffix_rates.toDF(f"{name}_key", f"{name}_rate"))
         parsed = parsed.withColumn(f"{name}_key", key).join(rates, f"{name}_key", "left")
@@ -105,7 +107,9 @@ def _tree_sql(node, names: Sequence[str], weight: float) -> str:
     if not node.numDescendants():
         return f"{weight * node.prediction()!r}D"
     split = node.split()
-    left, right = (_tree_sql(child, names, weight) for child in (node.leftChild(), node.rightChild()))
+    left, right = (
+        _tree_sql(child, names, weight) for child in (node.leftChild(), node.rightChild())
+    )
     return f"IF(features.{names[split.featureIndex()]} <= {split.threshold()!r}D, {left}, {right})"
 
 
@@ -118,7 +122,7 @@ class UrlModel:
     trees: Sequence[str]
 
     def with_score(self, parsed: DataFrame) -> DataFrame:
-        """Add ``features`` and the probability ``block_score``, which without trees is the base rate."""
+        """Add ``features`` and the probability ``block_score``, without trees the base rate."""
         total = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0.0), lambda a, b: a + b)
         score = 1 / (1 + F.exp(-total)) if self.trees else F.lit(self.block_rate)
         featured = _with_features(parsed, self.suffix_rates, self.block_rate)
@@ -128,7 +132,7 @@ class UrlModel:
 def train_url_model(
     labelled: DataFrame, max_labelled: int = 100_000, trees: int = 16, depth: int = 3
 ) -> UrlModel:
-    """Fit gradient-boosted trees to at most ``max_labelled`` of the rows of ``url`` and ``blocked``.
+    """Fit gradient-boosted trees to at most ``max_labelled`` rows of ``url`` and ``blocked``.
 
     Half of the sample gives the suffixes' block rates and the other half the trees, which would
     otherwise learn to read each URL's own label from its rates. Rows with a null are ignored.
@@ -146,7 +150,7 @@ def train_url_model(
     block_rate, kinds = sample.agg(
         F.zeroifnull(F.avg("label")), F.count_distinct(F.when(F.col("for_trees"), F.col("label")))
     ).first()
-    smoothed = (F.sum("label") + _SUFFIX_SMOOTHING * block_rate) / (F.count("*") + _SUFFIX_SMOOTHING)
+    smoothed = (F.sum("label") + _SMOOTHING * block_rate) / (F.count("*") + _SMOOTHING)
     suffix_rates = stored(
         sample.where("NOT for_trees")
         .select("label", F.explode(F.array(*_suffix_keys())).alias("key"))
@@ -158,8 +162,12 @@ def train_url_model(
     featured = _with_features(sample.where("for_trees"), suffix_rates, block_rate)
     examples = stored(featured.select("features.*", "label"))
     names = examples.columns[:-1]
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=1)
-    fitted = boosting.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=1
+    )
+    fitted = boosting.fit(
+        VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    )
     # MLlib's margin is half the log-odds.
     weighted = zip(fitted.trees, fitted.treeWeights)
     terms = [_tree_sql(tree._java_obj.rootNode(), names, 2 * weight) for tree, weight in weighted]
@@ -168,13 +176,14 @@ def train_url_model(
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits, the earlier among equals."""
-    matches = (
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    )
+
+    def if_fitting(rule: Rule) -> Column:
+        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        found = F.struct(name.alias("name"), verdict.alias("verdict"))
+        return F.when(on_host & F.col("path").startswith(rule.path), found)
+
+    matches = map(if_fitting, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     return F.coalesce(*matches, F.lit(None).cast("struct<name string, verdict string>"))
 
 
@@ -192,7 +201,7 @@ def seed_labels(pages: DataFrame, rules: Sequence[Rule], abuse_words: Sequence[s
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Each row's ``page_id``, ``host``, ``path``, fitting ``rule``, ``verdict`` and ``block_score``.
+    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     The host follows the first ``://``, with A to Z lowered. A null URL, or one without ``://``, has
     an empty host and path and is scored like any other. The longest rule that fits decides.

@@ -53,7 +53,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
         "lang": pa.array([text and "en" for _, text in rows], pa.string()),
-        "source": pa.array([doc_id and f"s{doc_id % 3}" or None for doc_id, _ in rows], pa.string()),
+        "source": pa.array(
+            [doc_id and f"s{doc_id % 3}" or None for doc_id, _ in rows], pa.string()
+        ),
         "n_chars": pa.array([None if text is None else len(text) for _, text in rows], pa.int64()),
     }
     return with_clashes(spark.createDataFrame(pa.table(table)))

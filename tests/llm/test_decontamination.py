@@ -11,7 +11,10 @@ from squadlake.llm.decontamination import drop_contaminated, find_contamination
 from squadlake.llm.jobs import benchmark_leaks
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
 
-WALK = "{0} walks {2} {4} while {1} walks {3} {5} along the river. How many {6} ahead of {7} is {8} then?"
+WALK = (
+    "{0} walks {2} {4} while {1} walks {3} {5} along the river. "
+    "How many {6} ahead of {7} is {8} then?"
+)
 QUESTION = WALK.format("Tom", "Mary", 3, 5, "miles", "miles", "miles", "Tom", "Mary")
 ITEMS = [
     (1, QUESTION),
@@ -28,7 +31,9 @@ ITEMS = [
 LEAKS = {
     f"{prose(10, 50)} {QUESTION} {prose(11, 50)}": (1, False),
     QUESTION.upper().replace(" ", "\n"): (1, False),
-    WALK.format("Zorblax", "Ann Quux", "1,200.5", "twenty one", *["km"] * 3, "Zorblax", "Ann Quux"): (1, True),
+    WALK.format(
+        "Zorblax", "Ann Quux", "1,200.5", "twenty one", *["km"] * 3, "Zorblax", "Ann Quux"
+    ): (1, True),
     WALK.format("mary", "tom", 1, 1, "foot", "feet", "feet", "mary", "tom"): (1, True),
     f"see {' '.join(prose(2, 60).split()[20:33])} there": (2, False),
     "Quiz: which planet has the shortest night? Guess!": (3, False),
@@ -76,6 +81,12 @@ def test_the_job_finds_the_sample_documents_that_share_13_words_with_an_item(spa
         return set(zip(*(words[skip:] for skip in range(13))))
 
     known = set().union(*(runs(text) for (text,) in sample_rows(sample_dir, "benchmark", ["text"])))
-    expected = [(doc_id, not known.isdisjoint(runs(text))) for doc_id, text in sample_rows(sample_dir)]
+    expected = [
+        (doc_id, not known.isdisjoint(runs(text))) for doc_id, text in sample_rows(sample_dir)
+    ]
     assert any(leaks for _, leaks in expected)
-    assert unordered(benchmark_leaks(spark, sample_dir)["doc_id", "contaminated"]) == unordered(expected)
+    assert (
+        unordered(benchmark_leaks(spark, sample_dir)["doc_id", "contaminated"]) == unordered(
+            expected
+        )
+    )

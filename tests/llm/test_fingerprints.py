@@ -48,7 +48,9 @@ def test_every_difference_is_recovered_exactly(spark):
 
 
 def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
-    small, large = compared(spark, [(lines(0, 3000), lines(1, 3001)), (lines(0, 40), lines(40, 80))])
+    small, large = compared(
+        spark, [(lines(0, 3000), lines(1, 3001)), (lines(0, 40), lines(40, 80))]
+    )
     assert small.cells == 3 * fingerprints.WIDTH < large.cells
 
 

@@ -34,13 +34,17 @@ def passes(kind: str, text: str) -> bool:
 
 
 def base_spans(text: str) -> list[tuple]:
-    found = ((kind, match) for kind, shape in PATTERNS.items() for match in re.finditer(shape, text))
+    found = (
+        (kind, match) for kind, shape in PATTERNS.items() for match in re.finditer(shape, text)
+    )
     return [(kind, *match.span()) for kind, match in found if passes(kind, match[0])]
 
 
 def test_base_spans_equal_those_of_the_plain_patterns():
     chance = random.Random(1)
-    parts = [*"@@...  -+()aé😀٣\n", "1", "0", "25", "256", "007", "b.c", "4111111111111111", "+49 30"]
+    parts = [
+        *"@@...  -+()aé😀٣\n", "1", "0", "25", "256", "007", "b.c", "4111111111111111", "+49 30"
+    ]
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=chance.randrange(25)))
         assert sorted(one[:3] for one in candidates(text) if one.base) == sorted(base_spans(text))

@@ -26,7 +26,9 @@ def test_the_fit_recovers_planted_weights():
 def test_held_out_documents_are_judged_right_and_with_fitting_confidence(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = train_quality_classifier(docs, labels.where("doc_id % 4 > 0"))
-    unseen = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "1 - quality AS bad", "toxic AS rude")
+    unseen = labels.where("doc_id % 4 = 0").selectExpr(
+        "doc_id", "1 - quality AS bad", "toxic AS rude"
+    )
     judged = model.score(docs).join(unseen, "doc_id").toPandas()
     assert ((judged.low_quality > 0.5) == judged.bad).mean() >= 0.97
     assert ((judged.toxic > 0.5) == judged.rude).mean() >= 0.95
@@ -36,7 +38,9 @@ def test_held_out_documents_are_judged_right_and_with_fitting_confidence(spark,
 
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     def rows(left: int, right: int, label: bool) -> list[dict]:
-        views = [[{"slot": 0, "value": 1.0}, {"slot": slot, "value": 1.0}] for slot in (left, right)]
+        views = [
+            [{"slot": 0, "value": 1.0}, {"slot": slot, "value": 1.0}] for slot in (left, right)
+        ]
         return [{"left": views[0], "right": views[1], "label": label, "held_out": False}] * 60
 
     def frame(*groups: list[dict]):
@@ -60,7 +64,9 @@ def test_odd_rows_and_odd_labels(spark):
     junk = [(n, "BUY!!! $$$ " * (20 + n)) for n in range(30)]
     good = [(n, prose(n, 40 + 3 * n)) for n in range(30, 120)]
     labels = [(n, int(n >= 30), None) for n in range(5, 110)]
-    labels += [(None, 0, 0), (40, None, None), (41, 1, None), (41, 0, None), (9006, 1, 0), (777, 0, 1)]
+    labels += [
+        (None, 0, 0), (40, None, None), (41, 1, None), (41, 0, None), (9006, 1, 0), (777, 0, 1)
+    ]
     docs = documents(spark, junk + good + ODD_ROWS)
     model = train_quality_classifier(docs, spark.createDataFrame(labels, LABELS), rounds=1)
     scores, kept = model.score(docs).collect(), model.filter(docs)

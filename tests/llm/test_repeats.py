@@ -35,13 +35,17 @@ def by_counting(rows: list[tuple], length: int) -> list[tuple]:
         for gone, run in groupby(removed.tolist()):
             start, at = at, at + len(list(run))
             spans += [(start, at)] * gone
-        expected.append((doc_id, len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()))
+        expected.append(
+            (doc_id, len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes())
+        )
     return expected
 
 
 def assert_as_counted(spark, rows, length, **options):
     result = remove_repeats(documents(spark, rows), length, **options).collect()
-    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
+    found = [
+        (row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result
+    ]
     assert unordered(found) == unordered(by_counting(rows, length))
 
 
@@ -77,14 +81,19 @@ def test_repeats_count_from_exactly_the_length_and_never_across_documents(spark)
 
 def test_a_passage_in_many_documents_is_cut_again_and_loses_nothing(spark):
     shared = [prose(1, 10), prose(2, 5), "ab " * 30]
-    rows = [(n, f"{prose(n, 9)} {shared[n % 3]}{'ab ' * (n % 7)}{prose(-n - 500, 9)}") for n in range(3, 300)]
+    rows = [
+        (n, f"{prose(n, 9)} {shared[n % 3]}{'ab ' * (n % 7)}{prose(-n - 500, 9)}")
+        for n in range(3, 300)
+    ]
     assert_as_counted(spark, rows, 48, block_bytes=600)
 
 
 @pytest.mark.parametrize("length", [1, 11])
 def test_dense_repeats_over_two_letters(spark, length):
     chance = random.Random(length)
-    rows = [(n, "".join(chance.choices("ab", k=chance.randrange(60))) + chr(70 + n)) for n in range(25)]
+    rows = [
+        (n, "".join(chance.choices("ab", k=chance.randrange(60))) + chr(70 + n)) for n in range(25)
+    ]
     assert_as_counted(spark, rows, length, block_bytes=2000)
 
 

@@ -21,7 +21,9 @@ def least_largest_shard(sizes: list[int], shards: int) -> int:
     ends = np.cumsum([0, *sizes])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: n + 1], end - ends[: n + 1]).min() for n, end in enumerate(ends)])
+        best = np.array(
+            [np.maximum(best[: n + 1], end - ends[: n + 1]).min() for n, end in enumerate(ends)]
+        )
     return best[-1]
 
 
@@ -51,7 +53,9 @@ def test_no_other_contiguous_cut_has_a_smaller_largest_shard(spark, monkeypatch,
     assert result.columns == [*frame.columns, "shard", "slot"]
     result = sorted(result.collect(), key=lambda row: (row.shard, row.slot))
     assert [row[:3] for row in result] == sorted(rows, key=lambda row: groups.index(row[1]))
-    loads = assert_minimax([(row.shard, row.slot, row.family, row.weight) for row in result], shards)
+    loads = assert_minimax(
+        [(row.shard, row.slot, row.family, row.weight) for row in result], shards
+    )
     assert shards > 7 or len(loads) == shards
 
 
@@ -77,5 +81,7 @@ def test_ranges_split_a_hot_leading_key_evenly(spark):
 def test_the_job_on_the_sample_corpus(spark, sample_dir):
     texts, result = dict(sample_rows(sample_dir)), balanced_shards(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(texts)
-    loads = assert_minimax([(row.shard, row.slot, texts[row.doc_id], row.size) for row in result], 16)
+    loads = assert_minimax(
+        [(row.shard, row.slot, texts[row.doc_id], row.size) for row in result], 16
+    )
     assert len(loads) == 16 and min(loads.values()) > 0.8 * max(loads.values())

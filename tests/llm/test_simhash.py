@@ -67,11 +67,17 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
     tree = trees.to_pylist()[1]
     assert len(set(zip(tree["parents"], tree["edges"]))) == len(values) - 1
     found = search_trees(trees.append_column("probes", pa.array([values, values])), radius)
-    assert {pair for left, right in found for pair in zip(left, right)} == near_pairs(values, radius)
+    assert {pair for left, right in found for pair in zip(left, right)} == near_pairs(
+        values, radius
+    )
 
 
-@pytest.mark.parametrize(("radius", "shard_size", "broadcast_bytes"), [(4, 256, 2**26), (4, 5, 0), (9, 1, 0)])
-def test_links_connect_what_all_pairs_connect(spark, monkeypatch, radius, shard_size, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("radius", "shard_size", "broadcast_bytes"), [(4, 256, 2**26), (4, 5, 0), (9, 1, 0)]
+)
+def test_links_connect_what_all_pairs_connect(
+    spark, monkeypatch, radius, shard_size, broadcast_bytes
+):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
     values = drifting_fingerprints()[:: 1 if radius == 4 else 4]
     frame = spark.createDataFrame(pa.table({"fingerprint": values}))
@@ -80,9 +86,17 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, radius, shard_
 
 
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):
-    rows = [(1, prose(1, 900)), (2, prose(1, 900) + " more"), (3, "Two WORDS"), (4, "two\twords"), *ODD_ROWS]
+    rows = [
+        (1, prose(1, 900)),
+        (2, prose(1, 900) + " more"),
+        (3, "Two WORDS"),
+        (4, "two\twords"),
+        *ODD_ROWS,
+    ]
     docs, expected = documents(spark, rows), by_all_pairs(rows)
-    found = [(n, value % 2**64, least) for n, value, least in near_duplicate_classes(docs).collect()]
+    found = [
+        (n, value % 2**64, least) for n, value, least in near_duplicate_classes(docs).collect()
+    ]
     assert unordered(found) == unordered(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -95,5 +109,7 @@ def test_an_empty_corpus_has_no_classes(spark):
 
 
 def test_the_job_on_the_sample_corpus(spark, sample_dir):
-    expected = [(n, f"{value:016x}", least) for n, value, least in by_all_pairs(sample_rows(sample_dir))]
+    expected = [
+        (n, f"{value:016x}", least) for n, value, least in by_all_pairs(sample_rows(sample_dir))
+    ]
     assert unordered(simhash_components(spark, sample_dir)) == unordered(expected)

@@ -28,7 +28,9 @@ def by_library(rows: list[tuple], form: TokenFormat) -> list[tuple]:
     rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, form.end_id] for _, t in rows]
     starts = accumulate(map(len, ids), initial=0)
-    return [(row[0], at, np.array(each, "<u4").tobytes()) for row, at, each in zip(rows, starts, ids)]
+    return [
+        (row[0], at, np.array(each, "<u4").tobytes()) for row, at, each in zip(rows, starts, ids)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -41,7 +43,9 @@ def by_library(rows: list[tuple], form: TokenFormat) -> list[tuple]:
 def test_files_read_back_as_the_library_encodes(spark, tmp_path, options):
     chance = random.Random(5)
     parts = [*"   \n\t\x0b\x1c\x85\xa0aZ1.'éİΣ😀漢\u0301\u0323\u1100\u1161", "'s", "<|endoftext|>"]
-    rows = [(n, "".join(chance.choices(parts, k=chance.randrange(20)))) for n in range(900)] + ODD_ROWS
+    rows = [
+        (n, "".join(chance.choices(parts, k=chance.randrange(20)))) for n in range(900)
+    ] + ODD_ROWS
     form, folder = token_format(**options), str(tmp_path / "token files")
     manifest = write_token_files(documents(spark, rows), folder, form, documents_per_file=100)
     assert manifest.count() > 4
@@ -51,7 +55,9 @@ def test_files_read_back_as_the_library_encodes(spark, tmp_path, options):
 def test_sequences_are_views_of_the_mapped_file(spark, tmp_path):
     rows = [(n, prose(n, 7 * n)) for n in range(40)]
     form = token_format(sequence_length=32, sequences_per_batch=3)
-    manifest = write_token_files(documents(spark, rows), str(tmp_path), form).orderBy("number").collect()
+    manifest = (
+        write_token_files(documents(spark, rows), str(tmp_path), form).orderBy("number").collect()
+    )
     allocated = pa.total_allocated_bytes()
     files = [TokenFile(str(tmp_path / entry.file)) for entry in manifest]
     sequences = [file[index] for file in files for index in range(len(file))]
