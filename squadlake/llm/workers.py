@@ -42,9 +42,9 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for name, content in _sources(files("squadlake"), "squadlake"):
             archive.writestr(name, content)
-    path = f"{new_folder(spark)}.zip"
-    Location(spark, path).create(packed.getvalue())
-    spark.sparkContext.addPyFile(path)
+    location = Location(spark, f"{new_folder(spark)}.zip")
+    location.create(packed.getvalue())
+    spark.sparkContext.addPyFile(location.uri())
     _supplied.add(spark.sparkContext)
 
 
