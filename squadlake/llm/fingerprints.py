@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.expressions import hex_digits, let
+from squadlake.functions.documents import let
+from squadlake.llm.expressions import hex_digits
 
 # A table has this many parts of equal width, and a digest has one cell in each.
 _PARTS = 3

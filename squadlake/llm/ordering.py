@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from squadlake.functions.documents import JSON_OUTPUT
 from squadlake.llm.expressions import constant_array, last_at_most
 
 MAX_RANGES = 2**17
@@ -30,9 +31,8 @@ class KeyRanges:
         sample = F.sort_array(F.array_compact(F.array_union(sampled, F.array(F.min("key")))))
         size = F.size("sample")
         bounds = F.filter("sample", lambda _, at: at.cast("long") * wanted % size < wanted)
-        text, count = (
-            keys.agg(sample.alias("sample")).select(F.to_json(bounds), F.size(bounds)).first()
-        )
+        picked = keys.agg(sample.alias("sample"))
+        text, count = picked.select(F.to_json(bounds, JSON_OUTPUT), F.size(bounds)).first()
         self.count = max(count, 1)
         self._bounds = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
 
@@ -59,10 +59,11 @@ def with_running_totals(
     ranges = KeyRanges(rows, F.col(key), rows_per_range)
     ranged = rows.withColumn("range", ranges.range_of(F.col(key)))
     totals = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
-    totals = sorted(totals.collect())
+    totals = {total["range"]: total for total in totals.collect()}
 
     def before_range(name: str) -> Column:
-        sums = accumulate((total[name] for total in totals), initial=0)
+        each = (totals[n][name] if n in totals else 0 for n in range(ranges.count))
+        sums = accumulate(each, initial=0)
         return constant_array(list(sums), "long")[F.col("range")]
 
     so_far = Window.partitionBy("range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)

@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.functions.documents import let
 from squadlake.llm import anchors, bwt
 from squadlake.llm.arrays import owners, run_starts, text_bytes, weight_slices
 from squadlake.llm.corpus import document_key, stored, whole_bytes
-from squadlake.llm.expressions import let
 from squadlake.llm.workers import map_texts
 from squadlake.operators.frames import with_group_totals
 

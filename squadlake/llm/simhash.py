@@ -9,7 +9,6 @@ each shard gets a tree, and a fingerprint probes only the trees of its own bucke
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np

@@ -15,8 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.functions.documents import let
 from squadlake.llm.corpus import stored
-from squadlake.llm.expressions import let
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
