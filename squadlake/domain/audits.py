@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents
-from squadlake.operators.frames import stacked
+from squadlake.operators.frames import stacked, with_group_totals
+from squadlake.session import written_out
 
 # Sketches of 2^14 registers estimate a count with a standard error below one percent.
 SKETCH_BITS = 14
@@ -34,17 +35,14 @@ def key_profile(docs: DataFrame) -> DataFrame:
         .groupBy("dataset", "field", F.schema_of_variant("value").alias("kind"))
         .agg(F.count("*").alias("n"), F.expr("count_if(coalesce(place, 0) = 0) AS n_documents"))
     )
+    counts = typed.groupBy("dataset", "field").agg(
+        F.sum("n").alias("n_rows"),
+        *(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in kinds.items()),
+        F.sum("n_documents").alias("n_documents"),
+    )
     return (
-        typed.groupBy("dataset", "field")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            *(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in kinds.items()),
-            F.sum("n_documents").alias("n_documents"),
-        )
-        .selectExpr(
-            "* EXCEPT (n_documents)",
-            "n_rows / sum(n_documents) OVER (PARTITION BY dataset) AS share",
-        )
+        with_group_totals(written_out(counts), ["dataset"], total=F.sum("n_documents"))
+        .selectExpr("* EXCEPT (n_documents, total)", "n_rows / total AS share")
         .where("field IS NOT NULL")
     )
 

@@ -56,17 +56,13 @@ def judged_offers(entries: DataFrame, links: DataFrame, identity: DataFrame) ->
         )
     )
     owners = first_per_key(identity.dropna(subset="strength_id"), ["strength_id"], ["internal_key"])
+    taken = identity.selectExpr("internal_key AS new_key", "true AS key_taken")
     return (
-        offers.select(
-            "strength_id",
-            "display_name",
-            F.concat(F.lit(NEW_KEY_PREFIX), "strength_id").alias("new_key"),
-        )
+        offers.select("strength_id", "display_name")
+        .withColumn("new_key", F.concat(F.lit(NEW_KEY_PREFIX), "strength_id"))
         .join(ids, "strength_id", "left")
         .join(owners.select("strength_id", F.struct("*").alias("owner")), "strength_id", "left")
-        .join(
-            identity.selectExpr("internal_key AS new_key", "true AS key_taken"), "new_key", "left"
-        )
+        .join(taken, "new_key", "left")
         .selectExpr("*", "owner IS NULL AND (key_taken OR any_held) IS TRUE AS refused")
     )
 
@@ -107,9 +103,7 @@ def import_problems(judged: DataFrame) -> DataFrame:
 
     def withheld(field: str) -> Column:
         offer = F.col("ids")[field]
-        reason = F.when(offer["held"], "held by another row").otherwise(
-            "offered for several athletes"
-        )
+        reason = F.when(offer["held"], "held by another row").otherwise("offered more than once")
         return problem(_is_blank(field) & _is_withheld(field), field, offer["id"], reason)
 
     refusal = F.expr(

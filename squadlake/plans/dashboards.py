@@ -108,13 +108,8 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
     )
     events = (
         pulled.join(latest.select(*pair, "latest.*"), [*pair, *pull])
-        .groupBy(
-            *pair,
-            *pull,
-            from_epoch("start_time").alias("event_time"),
-            "jump_attribute",
-            "jump_height",
-        )
+        .withColumn("event_time", from_epoch("start_time"))
+        .groupBy(*pair, *pull, "event_time", "jump_attribute", "jump_height")
         .agg(F.max("fetched_at").alias("synced_at"))
     )
     with lake.load(JUMPS.name) as load:
@@ -164,9 +159,8 @@ def _update_mart(lake: Lake, load: Load, night: PendingPulls) -> None:
         for source in _SOURCES
     )
     units, unit = KeySet(named), ["source", "unit"]
-    new, old = written_out(_shares(lake, units)), written_out(
-        lake.read_matching(SHARES, named, unit)
-    )
+    new = written_out(_shares(lake, units))
+    old = written_out(lake.read_matching(SHARES, units.rows, unit))
     load.upsert(SHARES, new, replacing=old)
     days = stacked([new, old])
     others = lake.read_matching(SHARES, days, ATHLETE_DAY[::-1]).join(units.rows, unit, "left_anti")

@@ -6,7 +6,7 @@ import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import load_index, stats
@@ -50,9 +50,8 @@ class UnreadableExportError(OSError):
 
 def _whole_export(lake: Lake, export: Table) -> tuple[DataFrame, int]:
     """An export's records or documents, and their number, if they are all that were written."""
-    written = lake.history().where(F.col("table_name") == export.name).orderBy(
-        F.desc("load")
-    ).first()
+    loads = lake.history().where(F.col("table_name") == export.name)
+    written = loads.orderBy(F.desc("load")).first()
     if written is None or not (folders := lake.folders(export)):
         raise UnreadableExportError(f"{lake.store_dir} holds no {export.name}")
     if export is RUN_EXPORT:
@@ -81,19 +80,21 @@ def _report_counts(lake: Lake, exported: dict[Table, int]) -> None:
 
 
 def _uploaded_rows(lake: Lake) -> DataFrame:
-    def key_count(document: str) -> Column:
-        return F.size(documents.distinct_keys(document)).alias("n_keys")
-
-    sessions = stats.dated_stats(appended(lake, ingest.LOADED_STATS), "total_player_load").select(
-        *map(F.expr, ("'stats' AS kind", "activity_id AS record_key", "athlete_tag AS athlete")),
-        *("pull_id", *LOAD_ORDER, F.col("total_player_load").alias("value")),
-        key_count("stats_payload"),
+    def shown_as(rows: DataFrame, document: str, *expressions: str) -> DataFrame:
+        counted = rows.withColumn("n_keys", F.size(documents.distinct_keys(document)))
+        return counted.selectExpr("pull_id", *LOAD_ORDER, "n_keys", *expressions)
+
+    sessions = shown_as(
+        stats.dated_stats(appended(lake, ingest.LOADED_STATS), "total_player_load"),
+        "stats_payload",
+        *("'stats' AS kind", "activity_id AS record_key"),
+        *("athlete_tag AS athlete", "total_player_load AS value"),
     )
-    sets = appended(lake, ingest.LOADED_SETS).select(
-        *map(F.expr, ("'set' AS kind", "set_reference AS record_key")),
-        F.coalesce("athlete_reference", F.lit("")).alias("athlete"),
-        *("pull_id", *LOAD_ORDER, F.col("bar_weight").alias("value")),
-        key_count("raw"),
+    sets = shown_as(
+        appended(lake, ingest.LOADED_SETS),
+        "raw",
+        *("'set' AS kind", "set_reference AS record_key"),
+        *("coalesce(athlete_reference, '') AS athlete", "bar_weight AS value"),
     )
     # Runs have no ingest ids. They are as new as their pulls: by date, then by id.
     dates = lake.read(RUNS).select("run_id", "end_date")
@@ -103,6 +104,7 @@ def _uploaded_rows(lake: Lake) -> DataFrame:
         "load_index_local AS value",
     )
     key, shown = ("kind", "record_key", "athlete"), ("pull_id", "value", "n_keys")
+    # The id is compared too, so that a row which repeats unchanged still counts as a version.
     rows = stacked([sessions, sets, children]).withColumn("row_id", F.col("ingest_id"))
     versions = with_versions(rows, key, ["row_id", *shown])
     return versions.select(*key, F.col("version").cast("int"), *shown)

@@ -28,6 +28,10 @@ WHOLE_PULL = "all"
 
 _PULL_STATE = ["pull_id", "n_responses", "last_response_id"]
 
+# A pull whose oldest responses have expired from the landing table has not changed by that.
+_NOTHING_NEW = """pull_id = logged.pull_id AND last_response_id = logged.last_response_id
+    AND n_responses <= logged.n_responses"""
+
 
 @dataclass(frozen=True)
 class Step:
@@ -70,12 +74,12 @@ class Step:
             F.max("response_id").alias("last_response_id"),
             F.max(order).alias("pull_order"),
         )
-        pulls = KeySet(states.join(self.verdicts(lake), _PULL_STATE, "left_anti"), ["pull_id"])
+        logged = self.verdicts(lake).select(F.struct(*_PULL_STATE).alias("logged"))
+        pulls = KeySet(states.join(logged, F.expr(_NOTHING_NEW), "left_anti"), ["pull_id"])
         if pulls.is_empty:
             return None
-        return PendingPulls(
-            lake, self, pulls, pulls.keep(landed) if lake.folders(self.log) else landed
-        )
+        responses = pulls.keep(landed) if lake.folders(self.log) else landed
+        return PendingPulls(lake, self, pulls, responses)
 
 
 class EarlierRows(NamedTuple):

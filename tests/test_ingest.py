@@ -47,6 +47,13 @@ def test_each_pull_is_appended_once_across_stops_and_nights(
     assert len(set(column_of(Lake(spark, data_dir, store).read(STATS_RAW), "ingest_id"))) == 7
 
 
+def test_a_pull_keeps_its_rows_when_its_oldest_responses_expire(spark, tmp_path, store):
+    landing = clean_pull(Landing())
+    for responses in (landing, landing[3:]):
+        data_dir = one_athlete_club(tmp_path, responses)
+        assert ingest.tracking_stats_ingest(spark, data_dir, store).count() == 1
+
+
 @pytest.mark.parametrize("id_step", [1, 2**57])
 def test_a_later_pull_in_the_same_load_counts_as_newer(spark, tmp_path, store, id_step):
     landing = clean_pull(clean_pull(Landing(), 1, load=100), 2, load=120)
