@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import base64
 import string
+from bisect import bisect_left
+from collections.abc import Callable
 from importlib.resources import files
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import duckdb
@@ -36,10 +39,12 @@ from squadlake.llm.workers import map_texts
 # The split pattern that belongs to the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words of more bytes than this contract all pairs of their least rank in one step.
-LONG_WORD_BYTES = 64
+# Contraction takes time quadratic in a word's length, so a very long word is encoded in windows
+# that each add this many bytes to an overlap with the one before.
+_STRIDE, _OVERLAP = 96, 32
 
 _ROWS_PER_QUERY = 2**18
+_ID_LISTS = pa.list_(pa.int32())
 
 _ALL_BYTES = np.arange(256)
 _IS_LETTER = np.isin(_ALL_BYTES, list(string.ascii_letters.encode()))
@@ -79,12 +84,37 @@ def _chunks(texts: pa.Array) -> pa.ListArray:
     return as_lists(chunks, np.diff(borders.searchsorted(offsets)))
 
 
+def _stitched(
+    word: bytes, encode: Callable[[bytes], list[int]], sizes: dict[int, int]
+) -> list[int]:
+    """A long word's ids, from those of overlapping windows.
+
+    Tokens are a text's encoding exactly if each two neighbours are the encoding of their own bytes.
+    So two encodings can be joined at any token that both have in the same place. Where the usual
+    overlap has none, as in a run of one letter, the window starts ever more tokens further back.
+    """
+    ids, borders = [], [0]
+    for reached in range(0, len(word), _STRIDE):
+        further_back = (borders[max(len(ids) - 2**power, 0)] for power in range(1, 32))
+        for start in (max(reached - _OVERLAP, 0), *further_back):
+            window = encode(word[start : reached + _STRIDE])
+            own = list(accumulate(map(sizes.get, window), initial=start))
+            shared = set(pairwise(borders[bisect_left(borders, start) :])) & set(pairwise(own))
+            if shared or not start:
+                break
+        joint, _ = min(shared, default=(0, 0))
+        kept, skipped = bisect_left(borders, joint), own.index(joint)
+        ids[kept:], borders[kept:] = window[skipped:], own[skipped:]
+    return ids
+
+
 class _Codec:
     """One task's in-memory database, with the vocabulary and its merge table."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._byte_tokens = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._database = duckdb.connect(config={"threads": 1})
         tokens = {"token": pa.array(ranks.values(), pa.int32()), "hex": list(map(bytes.hex, ranks))}
@@ -96,13 +126,13 @@ class _Codec:
         self._database.register(table, pa.table(columns))
         return self._database.sql(_statement(statement)).to_arrow_table()
 
-    def _contract(self, words: pa.Array, statement: str) -> pa.ListArray:
+    def _contract_at_once(self, words: pa.Array) -> pa.ListArray:
         data, offsets = text_bytes(words)
         tokens = self._byte_tokens[data]
         before = np.roll(tokens, 1)
         before[offsets[:-1]] = -1
         settled = self._query(
-            statement,
+            "contract_pairs",
             "word_bytes",
             word=owners(np.diff(offsets)).astype(np.int32),
             pos=np.arange(len(data), dtype=np.int32),
@@ -111,20 +141,40 @@ class _Codec:
         )
         return as_lists(settled["token"].to_numpy(), np.bincount(settled["word"].to_numpy()))
 
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        parts = weight_slices(pc.binary_length(words).to_numpy(), _ROWS_PER_QUERY)
+        encoded = [self._contract_at_once(words[part]) for part in parts]
+        return pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
+
+    def _encode_long(self, words: list[bytes]) -> pa.ListArray:
+        usual = list({
+            word[max(at - _OVERLAP, 0) : at + _STRIDE]
+            for word in words
+            for at in range(0, len(word), _STRIDE)
+        })
+        known = dict(zip(usual, self._contract(pa.array(usual, pa.binary())).to_pylist()))
+
+        def encode(window: bytes) -> list[int]:
+            if window not in known:
+                known[window] = self._contract(pa.array([window]))[0].as_py()
+            return known[window]
+
+        return pa.array([_stitched(word, encode, self._sizes) for word in words], _ID_LISTS)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of non-empty words. A word that is itself a token needs no merging."""
-        own = [self._ranks.get(word, -1) for word in as_python(words.cast(pa.binary()))]
-        own, sizes = np.array(own, np.int32), pc.binary_length(words).to_numpy()
-        numbers = [np.flatnonzero(own >= 0)]
-        encoded = [as_lists(own[numbers[0]], np.ones_like(numbers[0]))]
-        for statement, fits in (
-            ("contract_pairs", sizes <= LONG_WORD_BYTES),
-            ("contract_repeated_pairs", sizes > LONG_WORD_BYTES),
-        ):
-            numbers.append(chosen := np.flatnonzero(fits & (own < 0)))
-            for part in weight_slices(sizes[chosen], _ROWS_PER_QUERY):
-                encoded.append(self._contract(words.take(chosen[part]), statement))
-        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(numbers)))
+        words = words.cast(pa.binary())
+        own = np.array([self._ranks.get(word, -1) for word in as_python(words)], np.int32)
+        is_long = pc.binary_length(words).to_numpy() > _STRIDE + _OVERLAP
+        whole, short, long = map(
+            np.flatnonzero, (own >= 0, (own < 0) & ~is_long, (own < 0) & is_long)
+        )
+        encoded = [
+            as_lists(own[whole], np.ones_like(whole)),
+            self._contract(words.take(short)),
+            self._encode_long(as_python(words.take(long))),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([whole, short, long])))
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         split = pa.array(map(self._split, chunks), pa.list_(pa.string()))
@@ -161,7 +211,8 @@ class _Codec:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``, as tiktoken gives them without special tokens.
 
-    Every match of :data:`SPLIT_PATTERN` is encoded on its own. An empty text has no ids.
+    Every match of :data:`SPLIT_PATTERN` is encoded on its own. An empty text has no ids. Letters
+    that are too new for tiktoken's Unicode tables count as letters here.
     """
     ids = map_texts(docs.sparkSession, whole_text(), lambda: _Codec(ranks).encode, "array<int>")
     return docs.select("doc_id", ids.alias("ids"))

@@ -31,7 +31,9 @@ def tricky_texts() -> list[str]:
         *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(1500)),
         *("".join(chance.choices(letters, k=700)) for letters in ("acgt", "ab", "01", "=-", " \n")),
         *(mark * count for mark in "a0. \n漢" for count in (2, 3, 5, 63, 64, 65, 129, 1001)),
-        "".join(filter(str.isalpha, prose(1, 300))),
+        "".join(filter(str.isalpha, prose(1, 5000))),
+        "xyz" + "a" * 5000 + "b" + "abc" * 2000,
+        "".join(chance.choice("=-_") * chance.randrange(90) for _ in range(12)),
     ]
 
 
