@@ -95,7 +95,7 @@ def with_narrow_metrics(stats: DataFrame) -> DataFrame:
     a string that spells one, offends; so does a payload that is no JSON object.
     """
     parsed = fields.with_fields(
-        spread(stats, "ingest_id"),
+        stats,
         "stats_payload",
         _is_object=fields.is_object(),
         **{name: fields.number(name, booleans=False) for name in NARROW_METRICS},

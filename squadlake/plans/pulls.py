@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,13 +81,6 @@ class Step:
         return PendingPulls(lake, self, pulls, responses)
 
 
-class EarlierRows(NamedTuple):
-    """The raw rows that reopened pulls had stored before: those that stay, and those that go."""
-
-    kept: DataFrame
-    retracted: DataFrame
-
-
 @dataclass(frozen=True)
 class PendingPulls:
     """The pulls that one run of a step has to store, and their ``responses``."""
@@ -124,28 +116,25 @@ class PendingPulls:
         loaded_at: datetime | None,
         within: Column | None = None,
         varying: Sequence[str] = (),
-    ) -> EarlierRows:
+    ) -> DataFrame:
         """Bring what a raw table holds of these pulls, or ``within`` a part of them, to ``staged``.
 
         A row is known by its origin and by any ``varying`` columns, which other responses affect.
+        Returns the stored rows that are retracted.
         """
         loaded = table.loaded_rows()
-        kept = retracted = self.stored(loaded)
+        retracted = stored = self.stored(loaded)
         if self.lake.folders(loaded):
             identity = F.struct(*ORIGIN, *varying)
-            before, now = (rows.select(identity.alias("known")) for rows in (kept, staged))
-            stored, is_known = kept if within is None else kept.where(within), identity == F.col(
-                "known"
-            )
-            kept, retracted = (
-                stored.join(now, is_known, how) for how in ("left_semi", "left_anti")
-            )
-            staged = staged.join(before, is_known, "left_anti")
+            before, now = (rows.select(identity.alias("known")) for rows in (stored, staged))
+            covered = stored if within is None else stored.where(within)
+            retracted = covered.join(now, identity == F.col("known"), "left_anti")
+            staged = staged.join(before, identity == F.col("known"), "left_anti")
         ordered = staged.join(self.pulls.rows.select("pull_id", "pull_order"), "pull_id")
         order = ("pull_order", "pull_id", *RESPONSE_ORDER)
         load.append(loaded, as_raw_rows(self.lake, table, ordered, order, loaded_at))
         load.retract(loaded, retracted)
-        return EarlierRows(kept, retracted)
+        return retracted
 
     def finish(self, load: Load, rejects: Sequence[DataFrame]) -> None:
         """Store the rejects, and log every pull by what the load really wrote."""

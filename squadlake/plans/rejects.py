@@ -54,4 +54,4 @@ def failed_activity_lists(responses: DataFrame) -> DataFrame:
 def failed_chunks(responses: DataFrame, resource: str) -> DataFrame:
     """The answers of a line-delimited resource whose status fails their pull, as rejects."""
     failed = answers(responses, resource).where("status IS DISTINCT FROM 200")
-    return reject(failed, "status", "body", fails_pull=True)
+    return reject(failed, "status", fails_pull=True)

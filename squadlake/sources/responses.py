@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import documents
 from squadlake.functions.text import has_text
+from squadlake.operators.latest import newest_per_key
 from squadlake.operators.spreading import spread
 
 CALL = ("pull_id", "resource", "activity_id", "athlete_id", "tenant_id", "user_id", "page")
@@ -39,17 +40,12 @@ def answer_ids(responses: DataFrame) -> DataFrame:
 def answers(responses: DataFrame, *resources: str, among: DataFrame | None = None) -> DataFrame:
     """The answers for some resources, failed ones included.
 
-    ``among`` keeps only the calls that equal one of its rows in all its columns. The choice is
-    made without the bodies, which then move at most once and on a unique id.
+    ``among`` keeps only the calls that equal one of its rows in all its columns, which must be
+    columns of a call. The bodies then move at most once, for both that choice and the last try.
     """
     tries = responses.where(F.col("resource").isin(*resources))
     wanted = tries if among is None else tries.join(among.distinct(), among.columns, "left_semi")
-    return _with_ids(tries, answer_ids(wanted))
-
-
-def _with_ids(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    chosen = responses.join(ids, "response_id", "left_semi")
-    return spread(chosen, "response_id", source=responses)
+    return newest_per_key(spread(wanted, *CALL, source=tries), CALL, ["response_id"])
 
 
 def is_good() -> Column:
@@ -207,7 +203,8 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
     )
     last_tries = tries.groupBy(*CALL).agg(F.max("response_id").alias("response_id"))
     seen = last_tries.join(ends, list(CHAIN)).where(F.col("end").isNull() | (place <= F.col("end")))
-    return _with_ids(tries, seen.select("response_id"))
+    pages = tries.join(seen.select("response_id"), "response_id", "left_semi")
+    return spread(pages, "response_id", source=tries)
 
 
 def fault() -> Column:

@@ -40,7 +40,7 @@ def steps_above(result: DataFrame, scan: str) -> list[list[str]]:
     """For each scan that matches, the steps that its rows pass through, from the scan up."""
     lines = re.split(r"\n(?=[ :]*[+:]- )", result._jdf.queryExecution().executedPlan().toString())
     depths, paths = [re.search("[A-Z]", line).start() for line in lines], []
-    for leaf in (n for n, line in enumerate(lines) if re.search(f"FileScan.*{scan}", line)):
+    for leaf in (n for n, line in enumerate(lines) if re.search(f"(?s)FileScan.*{scan}", line)):
         path = [leaf]
         for n in reversed(range(leaf)):
             path += [n] * (depths[n] < depths[path[-1]])
