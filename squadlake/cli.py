@@ -10,7 +10,7 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from squadlake.jobs import all_jobs
+from squadlake.jobs import Jobs, all_jobs
 from squadlake.session import build_session
 
 
@@ -28,7 +28,8 @@ def _reading_of(kind: type) -> dict[str, object]:
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("data_dir", help="folder that holds the delivered tables")
-    parser.add_argument("--store-dir", help="folder that jobs write to; a new one if not given")
+    if "store_dir" in inspect.signature(job).parameters:
+        parser.add_argument("--store-dir", help="folder that jobs write to; a new one if not given")
     parser.add_argument(
         "--output", help="new folder for the result as Parquet; else it is previewed"
     )
@@ -43,11 +44,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One command per job, with the job's keyword arguments as its options."""
-    parser = argparse.ArgumentParser("squadlake", description="Athlete monitoring on Spark.")
+    parser = argparse.ArgumentParser("squadlake", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         _add_job(
             commands.add_parser(name, help=description.splitlines()[0], description=description),
@@ -56,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, which by default are all athlete jobs."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("squadlake").setLevel(logging.INFO)

@@ -16,7 +16,8 @@ from squadlake.plans import sample_season
 type Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def _jobs_in(module: ModuleType) -> Jobs:
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's functions whose first arguments are ``spark`` and ``data_dir``."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -25,15 +26,15 @@ def _jobs_in(module: ModuleType) -> Jobs:
 
 
 def all_jobs() -> Jobs:
-    """Every function in the job packages whose first arguments are ``spark`` and ``data_dir``."""
+    """The batch and stream jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             if found.name != sample_season.__name__:
-                jobs |= _jobs_in(import_module(found.name))
+                jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
 def sample_jobs() -> Jobs:
     """All jobs in a form that needs no options: those with dates run at the sample season's."""
-    return all_jobs() | _jobs_in(sample_season)
+    return all_jobs() | jobs_in(sample_season)

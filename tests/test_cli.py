@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from squadlake import cli
 from squadlake.plans.nightly import nightly_refresh
@@ -16,8 +17,11 @@ def test_options_are_read_as_their_types():
     assert (options.job, options.sources, options.scoped) == (
         nightly_refresh, ["tracking", "wearable"], False
     )
-    options = parse(["strength_sets_changed_since", "in", "--start", "2024-01-05", "--cursor"])
+    dated = ["strength_sets_changed_since", "in", "--start", "2024-01-05", "--cursor"]
+    options = parse([*dated, "--end", "2024-01-06"])
     assert (options.start, options.cursor) == (date(2024, 1, 5), None)
+    with pytest.raises(SystemExit):
+        parse(dated)
 
 
 def test_a_job_writes_its_result(spark, dirty_dir, tmp_path):
