@@ -19,5 +19,7 @@ def with_shared_terms(statement: str) -> str:
 def definition_of(job: Callable) -> str | None:
     """The SQL that defines a job's result, or ``None`` if the job has none."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_terms(statement.read_text("utf-8")) if statement.is_file() else None
