@@ -2,7 +2,7 @@
 
 No suffix array of a whole corpus fits one machine, and none is needed. Texts are cut into pieces
 such that equal strings lie in pieces with equal anchors. The pieces of an anchor meet in one small
-block, whose Burrows-Wheeler transform says which of their strings repeat. Nothing is lost on the way:
+block, whose Burrows-Wheeler transform says which of their strings repeat. Nothing is lost:
 
 - An anchor that occurs once cannot belong to a repeat, so its bytes never move.
 - Equal pieces go in once, with their number of copies.
@@ -66,9 +66,7 @@ def _shared_pieces(texts: DataFrame, length: int, seed: int) -> DataFrame:
     """Where the pieces lie whose anchor occurs more than once."""
     cut = partial(anchors.pieces_of, length=length, seed=seed)
     found = map_texts(texts.sparkSession, F.col("bytes"), lambda: cut, anchors.PIECES)
-    pieces = stored(
-        texts.select("key", "copies", found.alias("found")).select("key", "copies", F.inline("found"))
-    )
+    pieces = stored(texts.withColumn("found", found).select("key", "copies", F.inline("found")))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long"))
     shared = pieces.groupBy("anchor").agg(occurrences.alias("seen")).where("seen > 1")
     return stored(pieces.join(shared, "anchor", "left_semi").drop("periodic"))
@@ -102,8 +100,19 @@ def _distinct_pieces(texts: DataFrame, shared: DataFrame, block_bytes: int) -> D
     return stored(holders.select(F.inline(pieces)))
 
 
+def _merged(spans: Column) -> Column:
+    """Maximal runs, from spans whose starts and stops both ascend."""
+
+    def parted(left: Column, right: Column) -> Column:
+        return F.coalesce(left["stop"] < right["start"], F.lit(True))
+
+    opening = F.filter(spans, lambda span, at: parted(F.get(spans, at - 1), span))
+    closing = F.filter(spans, lambda span, at: parted(span, F.get(spans, at + 1)))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("stop", last["stop"]))
+
+
 def _repeated_spans(texts: DataFrame, length: int, seed: int, block_bytes: int) -> DataFrame:
-    """The ``key``, ``start`` and ``stop`` of the repeats in rows of ``key, bytes, copies``."""
+    """The ``key`` and maximal ``spans`` of those rows of ``key, bytes, copies`` with repeats."""
     shared = _shared_pieces(texts, length, seed)
     pieces = _distinct_pieces(texts, shared, block_bytes)
     cut_again = F.col("crowded") & F.lit(seed < length)
@@ -118,24 +127,18 @@ def _repeated_spans(texts: DataFrame, length: int, seed: int, block_bytes: int)
     )
     if not (crowded := pieces.where(cut_again)).isEmpty():
         longer_seed = length - (length - seed) // _NARROWING
-        spans = spans.union(_repeated_spans(crowded, length, longer_seed, block_bytes))
+        found = _repeated_spans(crowded, length, longer_seed, block_bytes)
+        spans = spans.union(found.select("key", F.inline("spans")))
     in_pieces = stored(spans.selectExpr("key AS digest", "start AS first", "stop AS last"))
-    return shared.join(in_pieces, "digest").selectExpr(
-        "key", "start + first AS start", "start + last AS stop"
+    return (
+        shared.join(in_pieces, "digest")
+        .selectExpr("key", "struct(start + first AS start, start + last AS stop) AS span")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
+        .select("key", _merged(F.col("spans")).alias("spans"))
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Maximal runs, from spans whose starts and stops both ascend."""
-
-    def parted(left: Column, right: Column) -> Column:
-        return F.coalesce(left["stop"] < right["start"], F.lit(True))
-
-    opening = F.filter(spans, lambda span, at: parted(F.get(spans, at - 1), span))
-    closing = F.filter(spans, lambda span, at: parted(span, F.get(spans, at + 1)))
-    return F.zip_with(opening, closing, lambda first, last: first.withField("stop", last["stop"]))
-
-
 def _outside(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["stop"].cast("array<int>"), 0)
     stops = F.array_append(spans["start"].cast("array<int>"), F.length(text))
@@ -158,12 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**17)
         document_key().alias("key"), whole_bytes().alias("bytes"), F.lit(1).alias("copies")
     )
     seed = 2 ** max((length // 3).bit_length() - 1, 0)
-    found = (
-        _repeated_spans(texts, length, seed, block_bytes)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-        .select("key", _merged(F.col("spans")).alias("spans"))
-    )
+    found = _repeated_spans(texts, length, seed, block_bytes)
     spans = F.coalesce("spans", F.array())
     return texts.join(stored(found), "key", "left").select(
         "key.doc_id",
