@@ -94,12 +94,11 @@ def staged_stats(records: DataFrame) -> DataFrame:
     A record's ``activity_id`` is null if it is no UUID.
     """
     athlete_id, is_record = as_uuid("stated_id"), F.col("fault").isNull()
+    activity_id = F.when(is_record, as_uuid("activity_id")).otherwise(F.col("activity_id"))
     return records.select(
         *ORIGIN,
         *("page", "resource", "status", "fault", "faulty_body"),
-        F.when(is_record, as_uuid("activity_id")).otherwise(F.col("activity_id")).alias(
-            "activity_id"
-        ),
+        activity_id.alias("activity_id"),
         athlete_id.alias("athlete_id"),
         F.coalesce(athlete_id, F.lit(ZERO_UUID)).alias("athlete_key"),
         F.col("record").alias("stats_payload"),

@@ -109,9 +109,8 @@ def greatest_overlap(rows: DataFrame, candidates: DataFrame, key: str) -> DataFr
     and a running maximum from each side finds the best. That takes n log n steps, not n².
     """
     details = [name for name in candidates.columns if name not in (key, "start", "end")]
-    span, micros = [key, "_start", "_end"], (
-        "unix_micros(start) AS _start", "unix_micros(end) AS _end"
-    )
+    span = [key, "_start", "_end"]
+    micros = ("unix_micros(start) AS _start", "unix_micros(end) AS _end")
     both = written_out(stacked([
         rows.selectExpr("*", *micros),
         candidates.selectExpr(key, *micros, f"struct({', '.join(details)}) AS _match"),

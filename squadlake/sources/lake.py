@@ -125,9 +125,8 @@ class Lake:
         The last load's ids are looked at first. With that floor the other files are dismissed by
         their statistics.
         """
-        greatest, everything = 0, replace(
-            table, delivered=self.was_delivered(table), retract_by=None
-        )
+        greatest = 0
+        everything = replace(table, delivered=self.was_delivered(table), retract_by=None)
         last_load = (_scan(self, table, [folder]) for folder in self.folders(table)[-1:])
         for rows in (*last_load, self.read(everything)):
             above = rows.where(F.col("ingest_id") > greatest)
