@@ -13,6 +13,7 @@ Nothing is compressed, so a sequence is a view of the file and is never copied.
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -32,8 +33,6 @@ from squadlake.llm.corpus import whole_text
 from squadlake.llm.ordering import KeyRanges
 from squadlake.llm.workers import SLICE_BYTES, supply_executors
 
-_CHARACTERS_PER_CALL = 2**11
-
 
 @dataclass(frozen=True)
 class TokenFormat:
@@ -51,25 +50,32 @@ class TokenFormat:
     sequences_per_batch: int = 256
 
 
-def _encoder(tokenizer: Tokenizer, by_word: bool, dtype: type) -> Callable[[pa.Array], pa.ListArray]:
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in as_python(texts))
-        return pa.array([one.ids for one in encoded], pa.list_(pa.from_numpy_dtype(dtype)))
+def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether a word of the letters a to z reaches the tokenizer's model just as it is."""
+    letters = string.ascii_lowercase
+    normal = tokenizer.normalizer.normalize_str(letters) if tokenizer.normalizer else letters
+    split = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+    return [piece for piece, _ in split] == [letters]
+
+
+def _encoder(
+    tokenizer: Tokenizer, by_word: bool, dtype: type
+) -> Callable[[pa.Array], pa.ListArray]:
+    model, skip_to_model = tokenizer.model, by_word and _leaves_plain_words_alone(tokenizer)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    skip_to_model &= not any(map(str.isalpha, added))
+
+    def ids_of(text: str) -> list[int]:
+        if skip_to_model and text.isalpha() and text.isascii() and text.islower():
+            return [token.id for token in model.tokenize(text)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        # One call for many words is cheaper. The tokens' offsets tell whose they are.
-        ids, counts = [], np.zeros(len(words), np.int64)
-        sizes = np.fromiter(map(len, words), np.int64) + 1
-        for part in weight_slices(sizes, _CHARACTERS_PER_CALL):
-            encoded = tokenizer.encode(" ".join(words[part]), add_special_tokens=False)
-            ids += encoded.ids
-            word = np.cumsum(sizes[part]).searchsorted([at for at, _ in encoded.offsets], "right")
-            counts[part] = np.bincount(word, minlength=len(sizes[part]))
-        return as_lists(np.array(ids, dtype), counts)
+    def encode(texts: list[str]) -> pa.ListArray:
+        return pa.array(map(ids_of, texts), pa.list_(pa.from_numpy_dtype(dtype)))
 
     if not by_word:
-        return encode_texts
-    cache = WordCache(encode_words)
+        return lambda texts: encode(as_python(texts))
+    cache = WordCache(encode)
     return lambda texts: cache.join(pc.ascii_split_whitespace(texts))
 
 
@@ -94,9 +100,10 @@ class _Packer:
         ids = np.pad(self._ids[:count], (0, rows * length - count))
         row, last = np.divmod(self._stops[:ended] - 1, length)
         per_row = np.bincount(row, minlength=rows)
+        mask = np.arange(len(ids)) < count
         batch = {
             "input_ids": pa.FixedSizeListArray.from_arrays(ids, length),
-            "attention_mask": pa.FixedSizeListArray.from_arrays(np.arange(len(ids)) < count, length),
+            "attention_mask": pa.FixedSizeListArray.from_arrays(mask, length),
             "doc_ids": as_lists(self._doc_ids[:ended], per_row),
             "doc_stops": as_lists((last + 1).astype(np.int32), per_row),
         }
@@ -112,7 +119,8 @@ class _Packer:
         self._stops = np.append(self._stops, len(self._ids) + np.cumsum(lengths + 1))
         self._ids = np.append(self._ids, np.insert(ids, np.cumsum(lengths), self._form.end_id))
         self._doc_ids = pa.concat_arrays([self._doc_ids, doc_ids])
-        while len(self._ids) >= (full := self._form.sequence_length * self._form.sequences_per_batch):
+        full = self._form.sequence_length * self._form.sequences_per_batch
+        while len(self._ids) >= full:
             yield self._take(full)
 
     def rest(self) -> Iterator[pa.RecordBatch]:
@@ -146,7 +154,10 @@ def _write_file(
     name = f"part-{number:06d}.arrows"
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(unfinished) as sink, pa.ipc.new_stream(sink, packer.schema) as out:
+    with (
+        system.open_output_stream(unfinished) as sink,
+        pa.ipc.new_stream(sink, packer.schema) as out,
+    ):
         for sequences in chain(filled, packer.rest()):
             out.write_batch(sequences)
     system.move(unfinished, f"{folder}/{name}")
