@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.llm import logistic
 from squadlake.llm.expressions import constant_array
+from squadlake.llm.sampling import sample_by_stratum
 
 # A pseudo-label counts this much beside a real one.
 _PSEUDO_IMPORTANCE = 0.25
@@ -95,7 +96,7 @@ def _pseudo_labels(
 ) -> pa.Table:
     """For each view as ``learner``, rows that the other is sure of and it does not firmly deny.
 
-    Up to ``count`` are picked by hash, in the proportion of the classes.
+    About ``count`` each are picked by hash, in the proportion of the classes.
     """
     first, second = model.views
     sure = math.log(confidence / (1 - confidence))
@@ -108,16 +109,10 @@ def _pseudo_labels(
     odds = F.struct(*(view.log_odds(F.col(n)).alias(n) for n, view in model.views.items()))
     offers = F.array_compact(F.array(offer(first, second), offer(second, first)))
     positives = math.ceil(count / (1 + math.exp(-model.prior)))
-    place = F.row_number().over(Window.partitionBy("learner", "label").orderBy("draw"))
-    return (
-        unlabelled.select(first, second, "draw", odds.alias("odds"))
-        .select(first, second, "draw", F.inline(offers))
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .where(F.col("place") <= F.when(F.col("label"), positives).otherwise(count - positives))
-        .toArrow()
-        .sort_by([("label", "ascending"), ("draw", "ascending")])
-    )
+    quota = F.when(F.col("label"), positives).otherwise(count - positives)
+    scored = unlabelled.select(first, second, "draw", odds.alias("odds"))
+    offered = scored.select(first, second, "draw", F.inline(offers))
+    return sample_by_stratum(offered, ["learner", "label"], F.col("draw"), quota, 2 * count)
 
 
 def co_train(

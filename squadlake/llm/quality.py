@@ -109,7 +109,7 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Co-train on ``docs``, of which ``labels`` judges some by ``doc_id``.
 
-    At most ``max_labelled`` labelled documents are used, and each view gets at most ``rounds``
+    At most ``max_labelled`` labelled documents are used, and each view gets about ``rounds``
     times ``per_round`` pseudo-labels, chosen among all other documents at the given ``confidence``.
 
     A null label or id is no label. Repeated labels vote, and a tie is a fault. Of documents that
