@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.llm import logistic
@@ -26,6 +26,7 @@ from squadlake.llm.arrays import as_python, from_lists
 from squadlake.llm.corpus import stored, whole_text
 from squadlake.llm.pii_candidates import KINDS, Candidate, candidates
 from squadlake.llm.pii_labelers import LABELERS, Gazetteer, Mention
+from squadlake.llm.sampling import sample_by_stratum
 from squadlake.llm.workers import map_texts
 
 _SLOTS = 2**16
@@ -164,8 +165,8 @@ def train_pii_detector(
 ) -> PiiDetector:
     """Learn from the votes on all spans of ``docs``. Spans above ``threshold`` will count.
 
-    The classifier is fitted on at most ``examples_per_pattern`` distinct spans for each combination
-    of votes and ``max_examples`` in all, so rare combinations are not crowded out. Its weights
+    The classifier is fitted on about ``examples_per_pattern`` distinct spans for each combination
+    of votes, so that rare ones are not crowded out, and on at most ``max_examples``. Its weights
     start from the reliabilities; a corpus without candidates thus gives a plain weighted vote.
     """
 
@@ -188,13 +189,8 @@ def train_pii_detector(
         np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS)),
         np.array([row.spans for row in patterns]),
     )
-    draw = F.xxhash64("features")
-    sample = (
-        voted.withColumn("place", F.row_number().over(Window.partitionBy("votes").orderBy(draw)))
-        .where(F.col("place") <= examples_per_pattern)
-        .orderBy("place", draw)
-        .limit(max_examples)
-        .toArrow()
+    sample = sample_by_stratum(
+        voted, ["votes"], F.xxhash64("features"), F.lit(examples_per_pattern), max_examples
     )
     votes, _ = from_lists(sample["votes"].combine_chunks())
     slots, lengths = from_lists(sample["features"].combine_chunks())
