@@ -24,7 +24,6 @@ from squadlake.llm.expressions import constant_array
 from squadlake.llm.workers import map_texts, supply_executors
 from squadlake.operators.frames import with_group_totals
 from squadlake.operators.graph import component_roots
-from squadlake.operators.keys import fits_broadcast
 from squadlake.operators.latest import first_per_key
 from squadlake.session import checkpointed_with_totals
 
@@ -33,6 +32,9 @@ MAX_DISTANCE = 4
 SHARD_SIZE = 256
 HASH_SEED = 42
 
+# The trees are broadcast while all of them together are no larger than this.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _SHINGLES_AT_ONCE = 2**16
 _TREES = "bucket long, shard long, fingerprints array<long>, parents array<int>, edges array<byte>"
 _NODE_BYTES, _TREE_BYTES = 14, 160
@@ -110,7 +112,7 @@ def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZ
     probes = trees.selectExpr(
         "bucket", "explode(sequence(0L, shard)) AS shard", "fingerprints AS probes"
     ).repartition("bucket", "shard")
-    trees = F.broadcast(trees) if fits_broadcast(totals["size"]) else trees
+    trees = F.broadcast(trees) if (totals["size"] or 0) <= MAX_BROADCAST_BYTES else trees
     return probes.join(trees, ["bucket", "shard"]).mapInArrow(
         lambda batches: (
             _spanning_links(*pairs) for rows in batches for pairs in search_trees(rows, radius)
@@ -174,5 +176,6 @@ def drop_near_duplicates(
         .groupBy("class")
         .agg(F.min(precedence)["key"].alias("key"))
     )
-    kept = keyed_rows(docs).join(stored(keepers), "key", "left_semi")
+    # With the stored keys on the left, the join's shuffle also serves to settle repeated rows.
+    kept = stored(keepers).join(keyed_rows(docs), "key")
     return first_per_key(kept, ["key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*")

@@ -13,9 +13,8 @@ Nothing is compressed, so a sequence is a view of the file and is never copied.
 
 from __future__ import annotations
 
-import string
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -28,9 +27,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from squadlake.filesystem import Location
-from squadlake.llm.arrays import WordCache, as_lists, as_python, from_lists, weight_slices
+from squadlake.llm.arrays import as_lists, from_lists, weight_slices
 from squadlake.llm.corpus import whole_text
 from squadlake.llm.ordering import KeyRanges
+from squadlake.llm.tokenizing import text_encoder
 from squadlake.llm.workers import SLICE_BYTES, supply_executors
 
 
@@ -50,35 +50,6 @@ class TokenFormat:
     sequences_per_batch: int = 256
 
 
-def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether a word of the letters a to z reaches the tokenizer's model just as it is."""
-    letters = string.ascii_lowercase
-    normal = tokenizer.normalizer.normalize_str(letters) if tokenizer.normalizer else letters
-    split = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
-    return [piece for piece, _ in split] == [letters]
-
-
-def _encoder(
-    tokenizer: Tokenizer, by_word: bool, dtype: type
-) -> Callable[[pa.Array], pa.ListArray]:
-    model, skip_to_model = tokenizer.model, by_word and _leaves_plain_words_alone(tokenizer)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    skip_to_model &= not any(map(str.isalpha, added))
-
-    def ids_of(text: str) -> list[int]:
-        if skip_to_model and text.isalpha() and text.isascii() and text.islower():
-            return [token.id for token in model.tokenize(text)]
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        return pa.array(map(ids_of, texts), pa.list_(pa.from_numpy_dtype(dtype)))
-
-    if not by_word:
-        return lambda texts: encode(as_python(texts))
-    cache = WordCache(encode)
-    return lambda texts: cache.join(pc.ascii_split_whitespace(texts))
-
-
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's access to an address of Hadoop's, which has another name for S3."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -142,7 +113,7 @@ def _write_file(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     dtype = np.uint16 if max(form.end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32
-    encode, packer = _encoder(tokenizer, form.by_word, dtype), _Packer(form, dtype)
+    encode, packer = text_encoder(tokenizer, form.by_word, dtype), _Packer(form, dtype)
     filled = (
         sequences
         for docs in chain([first], batches)

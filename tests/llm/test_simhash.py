@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from squadlake.llm import simhash
 from squadlake.llm.bk_trees import grow_trees, search_trees
 from squadlake.llm.jobs import simhash_components
 from squadlake.llm.simhash import drop_near_duplicates, near_duplicate_classes, near_links
-from squadlake.operators import keys
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
 
 
@@ -78,7 +78,7 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
 def test_links_connect_what_all_pairs_connect(
     spark, monkeypatch, radius, shard_size, broadcast_bytes
 ):
-    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_BYTES", broadcast_bytes)
     values = drifting_fingerprints()[:: 1 if radius == 4 else 4]
     frame = spark.createDataFrame(pa.table({"fingerprint": values}))
     links = near_links(frame, radius, shard_size).distinct().collect()

@@ -43,6 +43,7 @@ def by_library(rows: list[tuple], form: TokenFormat) -> list[tuple]:
 def test_files_read_back_as_the_library_encodes(spark, tmp_path, options):
     chance = random.Random(5)
     parts = [*"   \n\t\x0b\x1c\x85\xa0aZ1.'éİΣ😀漢\u0301\u0323\u1100\u1161", "'s", "<|endoftext|>"]
+    parts += [" Jo", " J\u030c", "x. ", "x,\n", "x.. ", "'s. ", " <|Endoftext|>"]
     rows = [
         (n, "".join(chance.choices(parts, k=chance.randrange(20)))) for n in range(900)
     ] + ODD_ROWS
