@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by rules where one fits, and else by boosted trees on their spelling.
 
 Features, rules and the trained trees are all column expressions, so judging takes one pass over
-the URLs, without a shuffle and without Python.
+the URLs and no Python. The URLs are shuffled only to meet the statistics of rare suffixes.
 """
 
 from __future__ import annotations
@@ -17,14 +17,10 @@ from pyspark.sql import functions as F
 
 from squadlake.functions.documents import let
 from squadlake.llm.corpus import stored
+from squadlake.llm.url_suffixes import RATE_COLUMNS, SuffixRates, count_suffixes
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A suffix's block rate is pulled toward the overall one as if by this many URLs.
-_SMOOTHING = 2
-
-_SUFFIXES = ("top_level", "domain", "subdomain", "extension")
-
 
 class Rule(NamedTuple):
     """A verdict for the URLs on a host or its subdomains whose path starts with ``path``."""
@@ -85,21 +81,9 @@ def _spelling() -> dict[str, Column]:
     }
 
 
-def _suffix_keys() -> list[Column]:
-    """Hashes of the host's last one, two and three labels, and of the path's file extension."""
-    extension = F.lower(F.regexp_extract("path", r"\.([0-9A-Za-z]{1,8})\z", 1))
-    suffixes = [*(F.substring_index("host", ".", -labels) for labels in (1, 2, 3)), extension]
-    return [F.xxhash64(F.lit(name), suffix) for name, suffix in zip(_SUFFIXES, suffixes)]
-
-
-def _with_features(parsed: DataFrame, suffix_rates: DataFrame, block_rate: float) -> DataFrame:
-    """Add the struct ``features``. The sample bounds the rates, so they can be broadcast."""
-    for name, key in zip(_SUFFIXES, _suffix_keys()):
-        rates = F.broadcast(suffix_rates.toDF(f"{name}_key", f"{name}_rate"))
-        parsed = parsed.withColumn(f"{name}_key", key).join(rates, f"{name}_key", "left")
-    rates = {f"{name}_rate": F.coalesce(f"{name}_rate", F.lit(block_rate)) for name in _SUFFIXES}
-    features = (value.cast("double").alias(name) for name, value in (_spelling() | rates).items())
-    return parsed.withColumn("features", F.struct(*features))
+def _features() -> Column:
+    values = _spelling() | {name: F.col(name) for name in RATE_COLUMNS}
+    return F.struct(*(value.cast("double").alias(name) for name, value in values.items()))
 
 
 def _tree_sql(node, names: Sequence[str], weight: float) -> str:
@@ -117,50 +101,41 @@ def _tree_sql(node, names: Sequence[str], weight: float) -> str:
 class UrlModel:
     """Suffix statistics, and trees as SQL expressions that add up to the log-odds of a block."""
 
-    suffix_rates: DataFrame
-    block_rate: float
+    suffix_rates: SuffixRates
     trees: Sequence[str]
 
     def with_score(self, parsed: DataFrame) -> DataFrame:
         """Add ``features`` and the probability ``block_score``, without trees the base rate."""
         total = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0.0), lambda a, b: a + b)
-        score = 1 / (1 + F.exp(-total)) if self.trees else F.lit(self.block_rate)
-        featured = _with_features(parsed, self.suffix_rates, self.block_rate)
+        score = 1 / (1 + F.exp(-total)) if self.trees else F.lit(self.suffix_rates.overall)
+        featured = self.suffix_rates.added_to(parsed).withColumn("features", _features())
         return featured.withColumn("block_score", score)
 
 
 def train_url_model(
     labelled: DataFrame, max_labelled: int = 100_000, trees: int = 16, depth: int = 3
 ) -> UrlModel:
-    """Fit gradient-boosted trees to at most ``max_labelled`` rows of ``url`` and ``blocked``.
+    """Fit gradient-boosted trees to rows of ``url`` and ``blocked``.
 
-    Half of the sample gives the suffixes' block rates and the other half the trees, which would
-    otherwise learn to read each URL's own label from its rates. Rows with a null are ignored.
-    Repeated URLs vote, and a tie blocks. Without examples of both kinds there are no trees.
+    The suffix statistics cover all rows. The trees see at most ``max_labelled`` URLs, picked by
+    hash. Rows with a null are ignored. Repeated URLs vote, and a tie blocks. Without examples of
+    both kinds there are no trees.
     """
-    sample = (
+    voted = stored(
         labelled.select("url", F.col("blocked").cast("int"))
         .dropna()
         .groupBy("url")
         .agg((F.avg("blocked") >= 0.5).cast("double").alias("label"))
-        .orderBy(F.xxhash64("url"))
-        .limit(max_labelled)
     )
-    sample = stored(_parsed(sample, "label", (F.pmod(F.hash("url"), 2) == 0).alias("for_trees")))
-    block_rate, kinds = sample.agg(
-        F.zeroifnull(F.avg("label")), F.count_distinct(F.when(F.col("for_trees"), F.col("label")))
-    ).first()
-    smoothed = (F.sum("label") + _SMOOTHING * block_rate) / (F.count("*") + _SMOOTHING)
-    suffix_rates = stored(
-        sample.where("NOT for_trees")
-        .select("label", F.explode(F.array(*_suffix_keys())).alias("key"))
-        .groupBy("key")
-        .agg(smoothed.alias("rate"))
+    suffix_rates = count_suffixes(_parsed(voted, "label"))
+    sample = _parsed(voted.orderBy(F.xxhash64("url")).limit(max_labelled), "label")
+    examples = stored(
+        suffix_rates.added_to(sample, out_of_fold=True)
+        .select(_features().alias("features"), "label")
+        .select("features.*", "label")
     )
-    if kinds < 2:
-        return UrlModel(suffix_rates, block_rate, [])
-    featured = _with_features(sample.where("for_trees"), suffix_rates, block_rate)
-    examples = stored(featured.select("features.*", "label"))
+    if examples.select("label").distinct().count() < 2:
+        return UrlModel(suffix_rates, [])
     names = examples.columns[:-1]
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=1
@@ -171,7 +146,7 @@ def train_url_model(
     # MLlib's margin is half the log-odds.
     weighted = zip(fitted.trees, fitted.treeWeights)
     terms = [_tree_sql(tree._java_obj.rootNode(), names, 2 * weight) for tree, weight in weighted]
-    return UrlModel(suffix_rates, block_rate, terms)
+    return UrlModel(suffix_rates, terms)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
