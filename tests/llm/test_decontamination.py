@@ -85,8 +85,5 @@ def test_the_job_finds_the_sample_documents_that_share_13_words_with_an_item(spa
         (doc_id, not known.isdisjoint(runs(text))) for doc_id, text in sample_rows(sample_dir)
     ]
     assert any(leaks for _, leaks in expected)
-    assert (
-        unordered(benchmark_leaks(spark, sample_dir)["doc_id", "contaminated"]) == unordered(
-            expected
-        )
-    )
+    found = benchmark_leaks(spark, sample_dir)
+    assert unordered(found.select("doc_id", "contaminated")) == unordered(expected)

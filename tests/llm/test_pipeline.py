@@ -34,11 +34,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     folder = write_corpus(spark, tmp_path, clean + junk + rude + planted + odd, labels)
     expected = {*clean, *odd, (203, f"{prose(203, 90)} [EMAIL]")}
     digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in expected]
-    assert (
-        unordered(corpus_pipeline.run(spark, folder)["doc_id", "decoded_sha256"]) == unordered(
-            digests
-        )
-    )
+    encoded = corpus_pipeline.run(spark, folder)
+    assert unordered(encoded.select("doc_id", "decoded_sha256")) == unordered(digests)
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

@@ -67,9 +67,8 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
     tree = trees.to_pylist()[1]
     assert len(set(zip(tree["parents"], tree["edges"]))) == len(values) - 1
     found = search_trees(trees.append_column("probes", pa.array([values, values])), radius)
-    assert {pair for left, right in found for pair in zip(left, right)} == near_pairs(
-        values, radius
-    )
+    pairs = {pair for left, right in found for pair in zip(left, right)}
+    assert pairs == near_pairs(values, radius)
 
 
 @pytest.mark.parametrize(
