@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.llm.copies import text_sketch, with_copy_group
 from squadlake.llm.corpus import document_key, stored
 from squadlake.llm.cotraining import CoTrained, co_train
 from squadlake.llm.quality_features import (
@@ -18,6 +19,7 @@ from squadlake.llm.quality_features import (
     telling_words,
     text_view,
 )
+from squadlake.operators.frames import with_group_totals
 from squadlake.operators.latest import first_per_key
 
 # The columns that describe a document's page, as far as the documents have them.
@@ -69,23 +71,36 @@ class QualityClassifier:
         )
 
 
+def _draw() -> Column:
+    return F.xxhash64(document_key()).alias("draw")
+
+
 def _label_sample(
-    labels: DataFrame, faults: Mapping[str, tuple[str, int]], count: int
+    docs: DataFrame, labels: DataFrame, faults: Mapping[str, tuple[str, int]], count: int
 ) -> DataFrame:
-    """At most ``count`` ids, picked by hash, each with its majority label for every fault."""
+    """At most ``count`` documents, picked by hash, each with its majority label for every fault.
+
+    One document stands for all its copies that are labelled alike. A copy with other labels stays
+    an example, since its few other words may be the very fault.
+    """
     votes = (
         (F.avg((F.col(column).cast("int") == value).cast("int")) >= 0.5).alias(name)
         for name, (column, value) in faults.items()
     )
-    return stored(
+    verdicts = (
         labels.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(*votes)
         .dropna(how="all", subset=list(faults))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(count)
-        .withColumn("held_out", F.pmod(F.hash("doc_id"), _HOLD_OUT_EVERY) == 0)
     )
+    sketched = docs.select("doc_id", _draw(), text_sketch(docs.sparkSession).alias("sketch"))
+    labelled = first_per_key(sketched.join(verdicts, "doc_id"), ["doc_id"], ["draw"])
+    # A group is held out only if all its members would be, so a much copied text is learned from.
+    held_out = F.bool_and(F.pmod(F.hash("doc_id"), _HOLD_OUT_EVERY) == 0)
+    grouped = with_group_totals(with_copy_group(labelled), ["copy_group"], held_out=held_out)
+    order = F.xxhash64("doc_id")
+    examples = first_per_key(grouped, ["copy_group", *faults], [order])
+    return stored(examples.orderBy(order).limit(count).drop("copy_group"))
 
 
 def _penalties(vocabulary: Sequence[str], own_words: Sequence[str]) -> dict[str, np.ndarray]:
@@ -102,7 +117,6 @@ def train_quality_classifier(
     faults: Mapping[str, tuple[str, int]] = FAULTS,
     metadata: Sequence[str] = METADATA_COLUMNS,
     max_labelled: int = 20_000,
-    words_per_fault: int = 200,
     rounds: int = 3,
     per_round: int = 300,
     confidence: float = 0.95,
@@ -111,6 +125,7 @@ def train_quality_classifier(
 
     At most ``max_labelled`` labelled documents are used, and each view gets about ``rounds``
     times ``per_round`` pseudo-labels, chosen among all other documents at the given ``confidence``.
+    Exact or near copies with the same labels count as one labelled document.
 
     A null label or id is no label. Repeated labels vote, and a tie is a fault. Of documents that
     share a labelled id, one is the example. Faults and metadata whose columns are absent are left
@@ -120,13 +135,13 @@ def train_quality_classifier(
     if not faults:
         raise ValueError("the labels have none of the columns that mark a fault")
     metadata = [name for name in metadata if name in docs.columns]
-    sample = F.broadcast(_label_sample(labels, faults, max_labelled))
-    training_texts = docs.select("doc_id", "text").join(sample.where("NOT held_out"), "doc_id")
-    words = telling_words(training_texts, list(faults), words_per_fault)
+    sample = F.broadcast(_label_sample(docs, labels, faults, max_labelled))
+    key = ["doc_id", "draw"]
+    training_texts = docs.select("doc_id", _draw(), "text").join(sample.where("NOT held_out"), key)
+    words = telling_words(first_per_key(training_texts, ["doc_id"], ["draw"]), list(faults))
     vocabulary = sorted(set().union(*words.values()))
-    draw = F.xxhash64(document_key()).alias("draw")
-    views = docs.select("doc_id", draw, *_views(docs, vocabulary, metadata))
-    views = stored(views.join(sample, "doc_id", "left"))
+    views = docs.select("doc_id", _draw(), *_views(docs, vocabulary, metadata))
+    views = stored(views.join(sample, key, "left"))
 
     def trained(fault: str) -> CoTrained:
         label = F.col(fault)

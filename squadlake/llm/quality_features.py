@@ -111,8 +111,8 @@ def _g_statistic(with_word: Sequence[Column], in_all: Sequence[int]) -> Column:
     return 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, due))) for seen, due in cells)
 
 
-def telling_words(labelled: DataFrame, faults: Sequence[str], count: int) -> dict[str, list[str]]:
-    """For each boolean column in ``faults``, up to ``count`` words that tell it best."""
+def telling_words(labelled: DataFrame, faults: Sequence[str]) -> dict[str, list[str]]:
+    """For each boolean column in ``faults``, every word that is linked to it beyond chance."""
 
     def distinct_words(texts: pa.Array) -> pa.ListArray:
         # Every text also gets the empty word, whose counts are thus those of all texts.
@@ -128,9 +128,9 @@ def telling_words(labelled: DataFrame, faults: Sequence[str], count: int) -> dic
     )
     totals = counts.where("word = ''").first()
 
-    def best(fault: str) -> list[str]:
+    def telling(fault: str) -> list[str]:
         strength = _g_statistic([F.col(fault)[0], F.col(fault)[1]], totals[fault])
-        strong = counts.where(strength >= _MIN_G_STATISTIC).orderBy(strength.desc(), "word")
-        return [row.word for row in strong.limit(count).collect()]
+        strong = counts.where(strength >= _MIN_G_STATISTIC).select("word")
+        return sorted(strong.toArrow()["word"].to_pylist())
 
-    return {fault: best(fault) if totals else [] for fault in faults}
+    return {fault: telling(fault) if totals else [] for fault in faults}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -36,6 +39,70 @@ def test_held_out_documents_are_judged_right_and_with_fitting_confidence(spark,
     assert judged.keep[judged.bad + judged.rude == 0].mean() >= 0.98
 
 
+@pytest.fixture(scope="module")
+def labelled_docs(spark):
+    """The sample that is large enough to have toxic documents in all four languages."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return docs.join(labels, "doc_id")
+
+
+def toxic_recall(rows) -> dict[str, float]:
+    known, unseen = rows.where("doc_id % 4 <> 1"), rows.where("doc_id % 4 = 1 AND quality = 1")
+    model = train_quality_classifier(known.drop("quality", "toxic"), known.drop("text"))
+    judged = model.score(unseen).select("doc_id", "keep").join(unseen, "doc_id").toPandas()
+    assert judged.keep[judged.toxic == 0].mean() >= 0.98
+    return (1 - judged[judged.toxic == 1].groupby("lang").keep.mean()).to_dict()
+
+
+@pytest.fixture(scope="module")
+def recall_without_copies(labelled_docs) -> dict[str, float]:
+    return toxic_recall(labelled_docs)
+
+
+@pytest.mark.parametrize(("original", "share"), [(6856, 0.01), (6196, 1 / 3)])
+def test_a_group_of_copies_costs_no_language_any_toxic_recall(
+    spark, labelled_docs, recall_without_copies, original, share
+):
+    count = round(labelled_docs.where("doc_id % 4 <> 1").count() * share / (1 - share))
+    # Made up for the test: copies of one labelled text, every other one with a word of its own.
+    text = F.expr("IF(id % 2 = 0, text, concat(text, ' v', id))")
+    copies = spark.range(count).crossJoin(labelled_docs.where(F.col("doc_id") == original))
+    copies = copies.withColumns({"doc_id": 10**6 + 4 * F.col("id"), "text": text}).drop("id")
+    recall = toxic_recall(labelled_docs.unionByName(copies))
+    for lang in ("de", "en", "es", "fr"):
+        assert recall[lang] >= recall_without_copies[lang] > 0, recall
+
+
+def test_every_telling_word_has_a_feature(spark):
+    # The insults are made up for the test.
+    insults = [f"grr{n}" for n in range(300)]
+    rude = [(n, f"{prose(n, 60)} {' '.join(insults[n % 10 :: 10])}") for n in range(200)]
+    polite = [(n, prose(n, 90)) for n in range(200, 1000)]
+    labels = spark.createDataFrame([(n, 1, int(n < 200)) for n in range(1000)], LABELS)
+    model = train_quality_classifier(documents(spark, rude + polite), labels, rounds=0)
+    assert set(insults) <= set(model.vocabulary)
+
+
+def test_copies_count_once_in_the_sample_and_in_the_word_counts(spark):
+    def edited(seed: int) -> str:
+        words = [f"copied{n}" for n in range(150)]
+        for place in random.Random(seed).sample(range(150), 3):
+            words[place] = f"edit{seed}"
+        return " ".join(words)
+
+    # Made up for the test: an insult, near and exact copies, and a repeated row.
+    rows = [(n, prose(n, 80) + " grr" * (n < 30)) for n in range(90)]
+    rows += [(n, edited(min(n, 600))) for n in range(100, 1100)]
+    rows += [(2000, "one row that was delivered many times")] * 50
+    labels = [(n, 1, int(n not in range(30, 90))) for n, _ in rows]
+    model = train_quality_classifier(
+        documents(spark, rows), spark.createDataFrame(labels, LABELS), max_labelled=92, rounds=0
+    )
+    assert model.vocabulary == ["grr"]
+    assert model.faults["toxic"].prior == pytest.approx(np.log((32 + 1) / (60 + 1)))
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     def rows(left: int, right: int, label: bool) -> list[dict]:
         views = [
