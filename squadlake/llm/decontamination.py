@@ -4,6 +4,9 @@ Both sides are cut into windows, as written and as templates, and joined on the
 The windows that a document shares with an item at one offset form an alignment. It counts if its
 placeholders are filled consistently: what is the same in the item is the same in the document,
 and different people stay different.
+
+A window that is mostly placeholders is *vague*: it would match any table. Such windows extend an
+alignment that other windows found, and count on their own only if they cover the whole item.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.llm import lexicon
@@ -76,14 +79,49 @@ def _windows(
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows. Those that are mostly placeholders would match any table, and go."""
+    """The items' windows, and whether each is ``vague`` and whether it is a ``seed``.
+
+    Alignments start from seeds: the windows that are not vague, or else an item's least vague one.
+    """
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
+    wording = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash"))
+    plainest = Window.partitionBy("wording", "templated").orderBy(F.size("slots"), "position")
     return stored(
-        _windows(benchmark, F.col("item_id"), matching, widths, None)
+        _windows(benchmark, wording, matching, widths, None)
         .where(F.col("width") == F.least("tokens", F.lit(matching.window)))
         .where(F.col("tokens") >= matching.min_item_tokens)
-        .where("3 * size(slots) <= 2 * width")
-        .withColumnRenamed("key", "item_id")
+        .withColumnRenamed("key", "wording")
+        .selectExpr("*", "wording.item_id", "3 * size(slots) > 2 * width AS vague")
+        .withColumn("seed", ~F.col("vague") | (F.rank().over(plainest) == 1))
+    )
+
+
+def _shared_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows that a document ``key`` holds, with their ``offset`` and ``fillers``.
+
+    Only seeds are joined by hash alone. The other windows are looked up at the one place where a
+    seed puts them, so a table in a document is not paired with every item that has a table.
+    """
+    count, widths, only_seeds = items.agg(
+        F.count("*"), F.collect_set("width"), F.count_if(~F.col("seed")) == 0
+    ).first()
+    seen = _windows(
+        docs, document_key(), matching, widths or [matching.window], _Sieve(items, count)
+    )
+    seen = seen.selectExpr("key", "window", "position AS place", "slots AS fillers")
+    seen = seen if only_seeds else stored(seen)
+    seeds = seen.join(items.where("seed").hint("shuffle_hash"), "window").withColumn(
+        "offset", F.col("place") - F.col("position")
+    )
+    if only_seeds:
+        return seeds
+    return seeds.unionByName(
+        seeds.where("templated")
+        .select("key", "wording", "offset")
+        .distinct()
+        .join(items.where("NOT seed"), "wording")
+        .withColumn("place", F.col("offset") + F.col("position"))
+        .join(seen, ["key", "window", "place"])
     )
 
 
@@ -99,24 +137,26 @@ def _consistent(pairs: Column) -> Column:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per document ``key`` and ``item_id`` that it leaks."""
-    items = _item_windows(benchmark, matching)
-    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    seen = _windows(
-        docs, document_key(), matching, widths or [matching.window], _Sieve(items, count)
-    )
-    seen = seen.selectExpr("key", "window", "position AS place", "slots AS fillers")
 
     def union(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
+    def alignment(used: Column) -> Column:
+        places = F.expr("sequence(position, position + width - 1)")
+        return F.struct(
+            union(F.when(used, places)).alias("covered"),
+            union(F.when(used, F.arrays_zip("slots", "fillers"))).alias("pairs"),
+        )
+
     reading = ("key", "item_id", "templated", "tokens")
+    founded = (F.size("core.covered") > 0) | (F.size("extended.covered") == F.col("tokens"))
+    # Vague windows only add evidence. Where they do not fit, the others are judged without them.
+    fitting = F.when(founded & _consistent(F.col("extended.pairs")), F.col("extended"))
     alignments = (
-        seen.join(items.hint("shuffle_hash"), "window")
-        .groupBy(*reading, F.col("place") - F.col("position"))
-        .agg(
-            union(F.expr("sequence(position, position + width - 1)")).alias("covered"),
-            union(F.arrays_zip("slots", "fillers")).alias("pairs"),
-        )
+        _shared_windows(docs, _item_windows(benchmark, matching), matching)
+        .groupBy(*reading, "offset")
+        .agg(alignment(~F.col("vague")).alias("core"), alignment(F.lit(True)).alias("extended"))
+        .select(*reading, F.inline(F.array(fitting.otherwise(F.col("core")))))
     )
     changed = F.exists("pairs", lambda pair: pair["slots"] != pair["fillers"])
     return (

@@ -63,6 +63,35 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     assert unordered(found.drop("n_items", "coverage")) == unordered(expected)
 
 
+def test_items_that_are_mostly_placeholders_are_found_with_other_values(spark):
+    race = "Sort the runners of this race by the pace that they kept up to the end:"
+    items = [
+        (1, "Convert 3 hours 20 minutes to seconds"),
+        (2, "Add 1 km 2 miles 3 feet 4 kg 5 hours 6 minutes 7 seconds 8 days"),
+        (None, "What is the sum of 1 km 2 miles 3 feet 4 kg 5 hours"),
+        (4, f"{race} Tom 3 km Mary 4 km Omar 5 km Lisa 3 km"),
+    ]
+    leaks = {
+        "Quiz: convert 7 days 5 hours to minutes. Go!": (1, 1.0, True),
+        "Convert 3 hours 20 minutes to seconds": (1, 1.0, False),
+        "Add 9 km 8 miles 7 feet 6 kg 5 hours 4 minutes 3 seconds 2 days": (2, 1.0, True),
+        "So what is the sum of 9 km 8 miles 7 feet 6 kg 2 hours?": (None, 1.0, True),
+        f"{race} Hans 6 km Ann 7 km Tom 8 km Mary 6 km": (4, 1.0, True),
+        f"{race} Hans 6 km Ann 7 km Tom 8 km Mary 9 km": (4, 21 / 28, True),
+    }
+    clean = [
+        "Convert 7 days 5 hours to taste",
+        "We ran 7 days 5 hours to minutes",
+        "Add 9 km 8 miles 7 feet 6 kg 5 hours 4 minutes 3 seconds",
+        "What is the sum of 9 km 8 miles or else 1 km 7 feet 6 kg 2 hours",
+        " ".join(f"{n} km" for n in range(200)),
+    ]
+    rows = list(enumerate([*leaks, *clean]))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [(n, text in leaks, *leaks.get(text, (None,) * 3)) for n, text in rows]
+    assert unordered(found.drop("n_items")) == unordered(expected)
+
+
 def test_only_the_leaking_rows_go_where_ids_are_null_or_shared(spark):
     docs = documents(spark, [(None, QUESTION), (9006, QUESTION), (9006, QUESTION), *ODD_ROWS])
     kept = drop_contaminated(docs, benchmark(spark))
