@@ -66,6 +66,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unpacked(packed: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that lie as bytes in Arrow values, all in a row, and each value's offset."""
+    whole = packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed
+    data, offsets = text_bytes(whole)
+    return data.copy().view(kind), offsets // np.dtype(kind).itemsize
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits mixed one to one, as SplitMix64 does it."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers = (numbers ^ numbers >> np.uint64(shift)) * np.uint64(factor)
+    return numbers ^ numbers >> np.uint64(31)
+
+
 def as_python(texts: pa.Array) -> list:
     """Arrow strings or bytes as Python's. This is several times faster than ``to_pylist``."""
     return texts.to_numpy(zero_copy_only=False).tolist()

@@ -27,7 +27,7 @@ def tune(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``benchmark``."""
+    """A corpus table: ``documents``, ``labels``, ``pages``, ``benchmark`` or ``conversations``."""
     tune(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

@@ -7,21 +7,28 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import batched
 from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from squadlake.filesystem import Location
-from squadlake.llm.arrays import weight_slices
+from squadlake.llm.arrays import run_starts, weight_slices
 from squadlake.llm.corpus import tune
 from squadlake.session import new_folder
 
 SLICE_BYTES = 2**20
 
+# What a row weighs besides its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 16
+_ROWS_AT_ONCE = 64
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -71,3 +78,44 @@ def map_texts(
 
     # The values are deterministic. The mark only keeps Spark from computing them once per use.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(text)
+
+
+def map_rows(
+    rows: DataFrame, compute: Callable[[Iterator[dict]], Iterator[dict]], returns: str
+) -> DataFrame:
+    """Rows of the schema ``returns``, computed from a stream of each partition's nested rows."""
+    supply_executors(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(row for batch in batches for row in batch.to_pylist())
+        for some in batched(results, _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return rows.mapInArrow(over_rows, returns)
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of about ``size`` bytes of whole, non-null texts."""
+    held, held_bytes = [], 0
+    for rows in batches:
+        weights = pc.binary_length(rows[text]).to_numpy() + _ROW_BYTES
+        for part in weight_slices(weights, max(size // 4, 1)):
+            held.append(rows[part])
+            if (held_bytes := held_bytes + weights[part].sum()) >= size:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def in_whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a numeric ``key``, in batches that cut through no group."""
+    held = []
+    for rows in filter(len, batches):
+        rows = pa.concat_batches([*held, rows])
+        last_group = run_starts(rows[key].to_numpy())[-1]
+        if last_group:
+            yield rows[:last_group]
+        held = [rows[last_group:]]
+    yield from held
