@@ -15,12 +15,15 @@ from squadlake.llm import bpe
 from squadlake.llm.corpus import read_table
 from squadlake.llm.decontamination import find_contamination
 from squadlake.llm.expressions import hex_digits
+from squadlake.llm.language_model import train_language_model
 from squadlake.llm.pii import train_pii_detector
 from squadlake.llm.pii_candidates import BASE_KINDS
+from squadlake.llm.prefix_trie import build_prefix_trie
 from squadlake.llm.quality import train_quality_classifier
 from squadlake.llm.repeats import remove_repeats
 from squadlake.llm.sharding import shard_documents
 from squadlake.llm.simhash import near_duplicate_classes
+from squadlake.llm.spelling import count_words, group_variants, word_occurrences
 from squadlake.llm.token_files import TokenFormat, read_token_files, write_token_files
 from squadlake.llm.urls import Rule, judge_urls, seed_labels, train_url_model
 from squadlake.session import new_folder
@@ -157,3 +160,31 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the least id among its near-duplicates."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus.
+
+    The other seventh, chosen by a checksum of the id, is ``held_out``: its scores show how the
+    model does on texts that it has not seen.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct start of a conversation, how many share it, and what caching it would save."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).with_ending_digests()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the corpus, and the far commoner spelling that it is a variant of."""
+    return group_variants(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))
