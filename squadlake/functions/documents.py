@@ -26,17 +26,30 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# A key that no document can hold, because it is made up only now.
-_END_KEY = secrets.token_hex(8)
+# Texts that no document can hold, because they are made up only now.
+_END_KEY, _LAYER_KEY, _LAYER_BREAK, _NUMBER_TAG = (secrets.token_hex(8) for _ in range(4))
 
 # The parser accepts 1000 levels of nesting, of which frames and envelopes take a few.
 MAX_DEPTH = 990
 
-# Together these are more steps than that.
+# Deeper documents are cut into layers of so many levels.
+LAYER_DEPTH = 64
+
+# Together these are more steps than the parser has levels.
 _STRETCHES = [4, 4, 8, 16, 32, 64, 128, 256, 512]
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_SPACE = r"[ \t\r\n]*+"
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"({_IN_STRING})"'
+
+# Any number, and those that are sure to come out of the parser as they went in.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_PLAIN_NUMBER = r"-?(?:\d++|(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
+_UP_TO_OTHER_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{_IN_STRING}"|{_PLAIN_NUMBER})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+)
+
+# Everything up to and including the next bracket that stands outside a string.
+_UP_TO_BRACKET = rf'(?s)(?:[^\[\]{{}}"]++|"{_IN_STRING}"?)*+.?'
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -90,39 +103,50 @@ def parsed_exactly(document: Column | str, schema: str) -> Column:
     return let(framed(document, schema), lambda read: unframed(read, F.lit(False)))
 
 
-def is_too_deep(document: Column | str) -> Column:
-    """Whether the text nests more than :data:`MAX_DEPTH` levels, which the parser may refuse."""
-    brackets = F.regexp_replace(document, rf'{_STRING}|[^\[\]{{}}"]++|"', "")
-
-    def deeper(depth: Column, bracket: Column) -> Column:
-        step = F.when(depth > MAX_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return depth + step
-
-    return F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > MAX_DEPTH
-
+def _layers(name: str) -> Column:
+    """The document in a column, cut by a scan of its brackets into shallow ones.
 
-def without_outer_wrappers(document: Column | str, keys: Sequence[str]) -> Column:
-    """A document that opens with very many plain wrappers, with the outer ones peeled off as text.
-
-    A plain wrapper is a list of one element, or an object whose only key is one of ``keys``. If an
-    object is peeled off, one is put back. For any other document the result is null.
+    The first is the top. A container at a multiple of :data:`LAYER_DEPTH` becomes a layer of its
+    own, and leaves behind an object with that layer's number. The depth needs no running sum: the
+    k-th opener, standing n-th among all brackets, has had n - k closers before it.
+    """
+    opens, is_cut = "right(p.text, 1) IN ('[', '{')", f"p.depth > 0 AND p.depth % {LAYER_DEPTH} = 0"
+
+    def part(depth: str, text: str) -> str:
+        return f"struct(greatest({depth}, 0) DIV {LAYER_DEPTH} AS band, p.n AS n, {text} AS text)"
+
+    stand_in = f"""left(p.text, length(p.text) - 1) || '{{"{_LAYER_KEY}":' || (k + 1) || '}}'"""
+    layers = f"""split(array_join(sort_array(concat(
+        transform(filter(pieces, p -> NOT {opens}), (p, k) -> {part("p.n - 2 * k", "p.text")}),
+        transform(filter(openers, p -> NOT ({is_cut})), p -> {part("p.depth", "p.text")}),
+        transform(cuts, (p, k) -> {part("p.depth - 1", stand_in)}),
+        transform(cuts, p -> {part("p.depth", f"'<{_LAYER_BREAK}>' || right(p.text, 1)")})
+    )).text, ''), '<{_LAYER_BREAK}>')"""
+    steps = {
+        "pieces": f"""transform(regexp_extract_all({name}, r'{_UP_TO_BRACKET}', 0),
+            (text, n) -> struct(n AS n, text AS text))""",
+        "openers": f"""transform(filter(pieces, p -> {opens}),
+            (p, k) -> struct(2 * k + 1 - p.n AS depth, p.n AS n, p.text AS text))""",
+        "cuts": f"sort_array(filter(openers, p -> {is_cut}))",
+    }
+    for step, value in reversed(steps.items()):
+        layers = f"transform(array({value}), {step} -> {layers})[0]"
+    return F.expr(layers)
+
+
+def deep_layers(name: str) -> Column:
+    """The layers of a column's valid JSON that the parser refuses as too deep; else null.
+
+    The whole is valid just if all its layers are. Read them from the first, with :func:`opened`.
     """
-    document, kept = column(document), MAX_DEPTH // 2
-    wrapper = rf'(?:{_SPACE}(?:\[|\{{{_SPACE}"(?:{"|".join(keys)})"{_SPACE}:))'
+    sound = let(_layers(name), lambda cut: F.when(F.forall(cut, lambda one: is_valid(one)), cut))
+    return F.when((F.octet_length(name) > 2 * MAX_DEPTH) & ~is_valid(name), sound)
 
-    def peeled(outer: Column) -> Column:
-        closers = F.translate(F.regexp_replace(outer, r"[^\[{]", ""), "[{", "]}")
-        backwards = F.reverse(F.substr(document, F.length(outer) + 1))
-        ending = F.format_string(rf"^(?:{_SPACE}[\]}}]){{%d}}+", F.length(closers))
-        fits = F.regexp_replace(F.regexp_substr(backwards, ending), _SPACE, "") == closers
-        inner = F.reverse(F.regexp_replace(backwards, ending, F.lit("")))
-        wrapped = F.when(closers.contains("}"), enclosed(f'{{"{keys[0]}":', inner, "}"))
-        return F.when(fits, F.coalesce(wrapped, inner))
 
-    opening = F.regexp_extract(document, f"^{wrapper}*+", 0)
-    surplus = F.length(F.regexp_replace(opening, r"[^\[{]", "")) - kept
-    outer = F.regexp_substr(document, F.format_string(f"^{wrapper}{{%d}}+", surplus))
-    return F.when(surplus > 0, let(outer, peeled))
+def opened(part: Column, layers: Column) -> Column:
+    """A part of one of the :func:`deep_layers`, or the layer that it stands in for."""
+    number = F.regexp_extract(part, r":(\d+)", 1).cast("int")
+    return F.when(part.startswith(f'{{"{_LAYER_KEY}"'), layers[number]).otherwise(part)
 
 
 def is_list(document: Column | str) -> Column:
@@ -137,9 +161,16 @@ def guarded(document: Column | str, openers: str = "{[") -> Column:
     return document
 
 
+def with_numbers_kept(document: Column | str) -> Column:
+    """The document with a tagged string for each number that the parser might respell or round."""
+    return F.regexp_replace(document, _UP_TO_OTHER_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+
+
 def unguarded(part: Column | str) -> Column:
-    """A part of a guarded document as it was before."""
-    return replaced(part, f'"{MARK}', '"')
+    """A part of a guarded document, or of one :func:`with_numbers_kept`, as it was before."""
+    part = column(part)
+    untagged = F.regexp_replace(part, f'"{_NUMBER_TAG}([^"]*+)"', "$1")
+    return replaced(F.when(part.contains(_NUMBER_TAG), untagged).otherwise(part), f'"{MARK}', '"')
 
 
 def elements(json_list: Column | str) -> Column:
@@ -165,16 +196,16 @@ def objects(texts: Column) -> Column:
 def objects_as_written(json_list: Column) -> Column:
     """The objects in a JSON list, spelled as in the list; null if the text is no list.
 
-    The parser rewrites large floats with an exponent. Each object is therefore also cut from the
-    text by a pattern, and that cut is used wherever it proves to be the same object.
+    The parser drops spaces and rewrites escapes. Each object is therefore also cut from the text
+    by a pattern, and that cut is used wherever it proves to be the same object.
     """
     flat_content = r'''[^{}"]++|"(?:[^"\\]++|\\.)*+"'''
     pattern = rf"\{{(?:{flat_content}|\{{(?:{flat_content})*+\}})*+\}}"
     cuts = F.regexp_extract_all(json_list, F.lit(pattern), 0)
     chosen = F.zip_with(
-        objects(elements(guarded(json_list, "{"))),
+        objects(elements(guarded(with_numbers_kept(json_list), "{"))),
         cuts,
-        lambda rewritten, cut: F.when(compact(cut) == rewritten, cut).otherwise(rewritten),
+        lambda read, cut: F.when(compact(cut) == compact(read), cut).otherwise(read),
     )
     return F.array_compact(chosen)
 
@@ -182,7 +213,7 @@ def objects_as_written(json_list: Column) -> Column:
 def excerpt(json_object: Column, *keys: str) -> Column:
     """A small document that holds only some keys of an object."""
     schema = f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
-    return unguarded(F.to_json(parsed(json_object, schema)))
+    return let(F.to_json(parsed(json_object, schema)), unguarded)
 
 
 def distinct_keys(json_object: Column | str) -> Column:
@@ -203,8 +234,11 @@ def canonical(json_object: Column | str) -> Column:
 def with_member(record: Column | str, key: str, value: Column | str) -> Column:
     """A compact JSON object with ``key`` set to the non-null ``value``."""
     record = column(record)
-    entries = F.try_parse_json(record).cast("MAP<STRING, VARIANT>")
-    without_key = F.to_json(F.map_filter(entries, lambda name, _: name != key))
+    # A variant respells even 5.0, so every number goes through it as a tagged string.
+    any_number = rf'\G((?:[^"\d-]++|"{_IN_STRING}")*+)({_NUMBER})'
+    tagged = F.regexp_replace(record, any_number, f'$1"{_NUMBER_TAG}$2"')
+    entries = F.try_parse_json(tagged).cast("MAP<STRING, VARIANT>")
+    without_key = let(F.to_json(F.map_filter(entries, lambda name, _: name != key)), unguarded)
     others = F.when(record.contains(f'"{key}"'), without_key).otherwise(record)
     addition = F.to_json(F.struct(column(value).alias(key)))
     opening = F.left(addition, F.length(addition) - 1)
@@ -216,12 +250,23 @@ def with_member(record: Column | str, key: str, value: Column | str) -> Column:
     )
 
 
-def descend(root: Column, expand: Callable[[Column], Column]) -> Column:
+def json_line(names: Sequence[str], verbatim: str) -> Column:
+    """Columns as one line of JSON. The column ``verbatim`` holds JSON text, and comes last."""
+    others = F.to_json(F.struct(*(name for name in names if name != verbatim)), JSON_OUTPUT)
+    on_one_line = replaced(replaced(F.coalesce(verbatim, F.lit("null")), "\n", " "), "\r", " ")
+    opening = F.regexp_replace(others, r"\}\z", f',"{verbatim}":')
+    return F.concat(opening, on_one_line, F.lit("}")).alias("line")
+
+
+def descend(
+    root: Column, expand: Callable[[Column], Column], layers: Column | None = None
+) -> Column:
     """Walk a document in place of recursion, and return the finished nodes in document order.
 
     A node is a struct with a ``done`` flag. Each step replaces every open node by the array
     ``expand(node)``. A fold cannot break off, and copies its state even on an idle step, so the
     steps come in stretches of doubling length, which are skipped whole once all nodes are done.
+    A document in ``layers`` gets as many more as it can be deep.
     """
 
     def progress(nodes: Column) -> Column:
@@ -239,4 +284,8 @@ def descend(root: Column, expand: Callable[[Column], Column]) -> Column:
         return F.when(walk["done"], walk).otherwise(walked_on)
 
     start = F.struct(F.array(root).alias("nodes"), F.lit(False).alias("done"))
-    return F.aggregate(F.lit(_STRETCHES), start, stretch)["nodes"]
+    stretches, longest = F.lit(_STRETCHES), _STRETCHES[-1]
+    if layers is not None:
+        more = F.zeroifnull(F.array_size(layers) / (longest // LAYER_DEPTH)).cast("int")
+        stretches = F.concat(stretches, F.array_repeat(F.lit(longest), more))
+    return F.aggregate(stretches, start, stretch)["nodes"]

@@ -40,11 +40,11 @@ def answer_ids(responses: DataFrame) -> DataFrame:
 def answers(responses: DataFrame, *resources: str, among: DataFrame | None = None) -> DataFrame:
     """The answers for some resources, failed ones included.
 
-    ``among`` keeps only the calls that equal one of its rows in all its columns, which must be
-    columns of a call. The bodies then move at most once, for both that choice and the last try.
+    ``among`` keeps only the calls that equal one of its distinct rows in all its columns, which must
+    be columns of a call. The bodies then move at most once, for both that choice and the last try.
     """
     tries = responses.where(F.col("resource").isin(*resources))
-    wanted = tries if among is None else tries.join(among.distinct(), among.columns, "left_semi")
+    wanted = tries if among is None else tries.join(among, among.columns, "left_semi")
     return newest_per_key(spread(wanted, *CALL, source=tries), CALL, ["response_id"])
 
 
@@ -87,19 +87,19 @@ def sound(records: DataFrame) -> DataFrame:
 def fault_of(has_shape: Column) -> Column:
     """Why a response with one JSON value for a body is of no use; null if it is sound.
 
-    The reasons are ``status``, ``shape`` for valid JSON, and ``json`` or ``depth`` for a body that
-    the parser refuses.
+    The reasons are ``status``, ``json``, ``shape`` for valid JSON, and ``depth`` for valid JSON
+    beyond the parser's thousand levels, which only events are read from.
     """
-    refused = F.when(documents.is_too_deep("body"), "depth").otherwise("json")
+    refused = F.when(documents.deep_layers("body").isNotNull(), "depth").otherwise("json")
     return F.when(F.expr("status IS DISTINCT FROM 200"), "status").when(
         ~has_shape, F.when(documents.is_valid("body"), "shape").otherwise(refused)
     )
 
 
-def events_body() -> Column:
-    """An events body with the same leaves, made shallow enough for the parser where it is not."""
-    peeled = documents.without_outer_wrappers("body", NESTING_KEYS)
-    return F.coalesce(F.when(peeled.isNotNull() & ~documents.is_valid("body"), peeled), "body")
+def events_fault() -> Column:
+    """Why an events response is of no use; null for valid JSON of any shape and depth."""
+    is_invalid = ~documents.is_valid("body") & documents.deep_layers("body").isNull()
+    return F.when(F.expr("status IS DISTINCT FROM 200"), "status").when(is_invalid, "json")
 
 
 def _enveloped_body() -> Column:
@@ -118,7 +118,8 @@ def _has_list_under(document: Column | str, key: str) -> Column:
 
 
 def _objects_under(document: Column | str, key: str) -> Column:
-    return documents.objects(_list_under(documents.guarded(document, "{"), key))
+    guarded = documents.guarded(documents.with_numbers_kept(document), "{")
+    return documents.objects(_list_under(guarded, key))
 
 
 def list_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
@@ -183,8 +184,10 @@ def all_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame) -> DataFrame:
-    """The pages that a client following the tokens has seen for ``users``.
+def chain_pages(
+    responses: DataFrame, resources: Sequence[str], users: DataFrame | None = None
+) -> DataFrame:
+    """The pages that a client following the tokens has seen, for all or the distinct ``users``.
 
     A chain is the answers of one pull, user and resource, up to and including the first that
     failed, has no records list or names no next page. Only these users' answers are parsed. Chains
@@ -197,12 +200,14 @@ def chain_pages(responses: DataFrame, resources: Sequence[str], users: DataFrame
     continues = F.when((F.col("status") == 200) & names_next, _has_list_under("body", "records"))
     place = F.struct("page", "response_id")
     ends = (
-        answers(responses, *resources, among=users.select("user_id"))
+        answers(responses, *resources, among=users)
         .groupBy(*CHAIN)
         .agg(F.min(F.when(~continues.eqNullSafe(True), place)).alias("end"))
     )
     last_tries = tries.groupBy(*CALL).agg(F.max("response_id").alias("response_id"))
-    seen = last_tries.join(ends, list(CHAIN)).where(F.col("end").isNull() | (place <= F.col("end")))
+    ends = ends.withColumnsRenamed({name: f"_{name}" for name in CHAIN})
+    same_chain = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in CHAIN]
+    seen = last_tries.join(ends, same_chain).where(F.col("end").isNull() | (place <= F.col("end")))
     pages = tries.join(seen.select("response_id"), "response_id", "left_semi")
     return spread(pages, "response_id", source=tries)
 
@@ -216,12 +221,12 @@ def fault() -> Column:
     has_shape = (
         F.when(resource.isin(*LIST_RESOURCES), _has_list_under(_enveloped_body(), "data"))
         .when(resource.isin(*PAGED_RESOURCES), _has_list_under("body", "records"))
-        .when(resource == "events", documents.is_valid(events_body()))
         .otherwise(documents.is_valid("body"))
     )
     has_lines = (F.col("status") == 200) & resource.isin(*LINE_RESOURCES)
     bad_lines = F.when(F.size(invalid_lines()) > 0, "lines")
-    return F.when(has_lines, bad_lines).otherwise(fault_of(has_shape))
+    single = F.when(resource == "events", events_fault()).otherwise(fault_of(has_shape))
+    return F.when(has_lines, bad_lines).otherwise(single)
 
 
 def quarantined(responses: DataFrame) -> DataFrame:

@@ -43,28 +43,41 @@ def test_a_large_body_is_read_whole(spark, large_dir, store, job):
     assert_same_rows(job(spark, large_dir, store), getattr(ByHand(large_dir), job.__name__)())
 
 
-def test_a_body_deeper_than_the_parser_reads_gives_its_leaves_or_is_reported(
-    spark, tmp_path, store
-):
-    def nested(
-        levels: int, opener: str = '{"data":[', inner: str = '{"jump_attribute":1},{}'
-    ) -> str:
-        return opener * levels + inner + " ]}" * levels
+def test_events_deeper_than_the_parser_reads_give_their_leaves_in_order(spark, tmp_path, store):
+    def nested(levels: int, opener: str = '{"data":[', closer: str = " ]}") -> str:
+        return opener * levels + '{"jump_height":1},{"jump_height":2}' + closer * levels
 
     bodies = {
         "plain": nested(2000, ' { "basketball" : ['),
-        "readable": f"[{nested(400)},{{}}]",
-        "labelled": nested(2000, '{"n":1,"data":['),
+        "readable": f'[{nested(400)},{{"jump_height":3}}]',
+        "labelled": nested(2000, r'{"n":"]}\"[","data":[', '],"basketball":[{}]}'),
+        "branching": f'[{{"jump_height":0}},{nested(700)},{nested(900)},"{{"]',
+        "combed": nested(600, '{"data":[{"jump_height":0},'),
+        "ignored": f'{{"x":{nested(2000)},"jump_height":4}}',
         "unclosed": nested(2000)[:-1],
+        "mismatched": nested(2000).replace(" ]}" * 700, " ]}" * 699 + "}]", 1),
+        "misspelled": nested(2000).replace("2}", "two}"),
     }
     responses = Landing()
     for name, body in bodies.items():
         responses.add("events", body, athlete_id=name)
     data_dir = one_athlete_club(tmp_path, responses)
-    leaves = landing.event_leaves_flatten(spark, data_dir, store).groupBy("athlete_id").count()
-    assert dict(leaves.collect()) == {"plain": 2, "readable": 3}
-    rejects = Lake(spark, data_dir, store).read(landing.EVENT_REJECTS)["athlete_id", "reason"]
-    assert dict(rejects.collect()) == {"labelled": "depth", "unclosed": "depth"}
+    heights = {name: [] for name in bodies}
+    for leaf in landing.event_leaves_flatten(spark, data_dir, store).orderBy("pos").collect():
+        heights[leaf.athlete_id].append(leaf.jump_height)
+    invalid = ("unclosed", "mismatched", "misspelled")
+    assert heights == dict.fromkeys(invalid, []) | {
+        "plain": [1, 2],
+        "readable": [1, 2, 3],
+        "labelled": [1, 2],
+        "branching": [0, 1, 2, 1, 2],
+        "combed": [0] * 600 + [1, 2],
+        "ignored": [4],
+    }
+    landing.response_quarantine(spark, data_dir, store)
+    for table in (landing.EVENT_REJECTS, landing.QUARANTINE):
+        reasons = Lake(spark, data_dir, store).read(table)["athlete_id", "reason"]
+        assert dict(reasons.collect()) == dict.fromkeys(invalid, "json")
 
 
 def test_an_objects_own_groups_come_before_those_deeper_in_it(spark, tmp_path):
