@@ -99,22 +99,29 @@ class Allowlist:
         if not self._measured(kind).size_by_kind[kind]:
             raise EmptyAllowlistError(f"the roster sheets allow no {kind} id")
 
-    def keep(self, rows: DataFrame, kind: str, key: Column) -> DataFrame:
-        """The rows whose ``key`` is on the list of that kind, which must not be empty.
-
-        Rows that report a ``fault`` belong to no athlete, and stay.
-        """
+    def _keys(self, kind: str) -> DataFrame:
         self.require(kind)
         measured = self._measured(kind)
         keys = measured.rows.where(F.col("kind") == kind).selectExpr("match_key AS _allowed")
-        keys = F.broadcast(keys) if fits_broadcast(measured.size_by_kind[kind]) else keys.distinct()
+        return F.broadcast(keys) if fits_broadcast(measured.size_by_kind[kind]) else keys.distinct()
+
+    def _tracking_key(self) -> Column:
+        return folded("athlete_jersey" if self.tracking_kind == "jersey" else "stated_id")
+
+    def admits(self, kind: str, key: Column) -> Column:
+        """Whether ``key`` is on the list of that kind, which must not be empty. Never null."""
+        return F.coalesce(key, F.lit("")).isin(self._keys(kind))
+
+    def admits_tracking(self) -> Column:
+        """Whether a record is in scope by its ``athlete_jersey`` or else its ``stated_id``."""
+        return self.admits(self.tracking_kind, self._tracking_key())
+
+    def keep(self, rows: DataFrame, kind: str, key: Column) -> DataFrame:
+        """The rows that the list :meth:`admits`. Those with a ``fault`` belong to nobody, and stay."""
         if "fault" in rows.columns:
-            return rows.where(F.col("fault").isNotNull() | key.isin(keys))
-        return rows.join(keys, key == F.col("_allowed"), "left_semi")
+            return rows.where(F.col("fault").isNotNull() | self.admits(kind, key))
+        return rows.join(self._keys(kind), key == F.col("_allowed"), "left_semi")
 
     def keep_tracking(self, records: DataFrame) -> DataFrame:
-        """The records in scope by their ``athlete_jersey`` or else their ``stated_id``."""
-        kind = self.tracking_kind
-        return self.keep(
-            records, kind, folded("athlete_jersey" if kind == "jersey" else "stated_id")
-        )
+        """The tracking records that are in scope."""
+        return self.keep(records, self.tracking_kind, self._tracking_key())

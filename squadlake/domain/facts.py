@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from squadlake.domain import jumps, stats, strength, wearable
 from squadlake.domain.daily import ATHLETE_DAY
 from squadlake.domain.identity import Owners
 from squadlake.functions.numbers import finite
+from squadlake.functions.text import lowered
 from squadlake.functions.times import MICROS_PER_HOUR
+from squadlake.operators.frames import stacked
+from squadlake.operators.latest import LOAD_ORDER
+
+# The sources of shares. A share is known by its source and its ``unit``, the record's natural key.
+SESSIONS, JUMPS, SETS, SLEEPS = "sessions", "jumps", "sets", "sleeps"
 
 
 def session_facts(stats_raw: DataFrame, owners: Owners) -> DataFrame:
@@ -37,44 +45,60 @@ def sleep_facts(wearable_raw: DataFrame, owners: Owners) -> DataFrame:
     )
 
 
-def session_shares(stats_raw: DataFrame, owners: Owners) -> DataFrame:
-    """What each activity, as ``unit``, adds to each athlete's day."""
-    sessions = session_facts(stats_raw, owners).withColumnRenamed("activity_id", "unit")
-    return sessions.groupBy("unit", *ATHLETE_DAY).agg(
-        F.count("*").alias("n_sessions"),
-        F.sum("total_player_load").alias("player_load"),
-        F.sum("total_distance").alias("distance"),
-    )
+def _shares(rows: DataFrame, source: str, unit: Sequence[str], *values: str) -> DataFrame:
+    unit = f"to_json(array({', '.join(unit)})) AS unit"
+    return rows.selectExpr(f"'{source}' AS source", unit, *values)
 
 
-def set_shares(sets: DataFrame, owners: Owners) -> DataFrame:
-    """What each set, as ``unit``, adds to its athlete's day."""
-    return set_facts(sets, owners).selectExpr(
-        "set_reference AS unit", *ATHLETE_DAY, "1L AS n_sets", "peak_velocity AS best_peak_velocity"
+def session_shares(stats_raw: DataFrame) -> DataFrame:
+    """What each current stats row adds to a day of whoever owns its id or jersey."""
+    return _shares(
+        stats.current_stats(stats_raw, "total_player_load", "total_distance"),
+        SESSIONS,
+        stats.STATS_KEY,
+        *("athlete_id", "athlete_jersey", "day", *LOAD_ORDER, "1L AS n_sessions"),
+        *("total_player_load AS player_load", "total_distance AS distance"),
     )
 
 
-def sleep_shares(wearable_raw: DataFrame, owners: Owners) -> DataFrame:
-    """What each sleep's id, as ``unit``, adds to the day on which it starts. Naps count too."""
-    sleeps = owners.of_wearable(wearable.current_records(wearable_raw, ["sleep"]))
-    placed = sleeps.selectExpr("record_id AS unit", "internal_key", "to_date(start) AS day")
-    return placed.groupBy("unit", *ATHLETE_DAY).agg(F.count("*").alias("n_sleeps"))
+def set_shares(sets: DataFrame) -> DataFrame:
+    """What each current set adds to its lifter's day."""
+    return _shares(
+        strength.current_sets(sets).withColumn("best_peak_velocity", finite("peak_velocity")),
+        SETS,
+        ["set_reference"],
+        *("strength_id", "day", *LOAD_ORDER, "1L AS n_sets", "best_peak_velocity"),
+    )
 
 
-def jump_shares(events: DataFrame, owners: Owners) -> DataFrame:
-    """What the jumps of each lowered activity id, as ``unit``, add to each athlete's day."""
-    unit, day = F.expr("lower(trim(activity_id)) AS unit"), F.to_date("event_time").alias("day")
-    per_id = jumps.jumps(events).groupBy(unit, "athlete_id", day).count()
-    return owners.of_tracking(per_id).groupBy("unit", *ATHLETE_DAY).agg(
-        F.sum("count").alias("jumps")
+def sleep_shares(wearable_raw: DataFrame) -> DataFrame:
+    """What each current sleep adds to the day on which it starts. Naps count too."""
+    return _shares(
+        wearable.current_records(wearable_raw, ["sleep"]),
+        SLEEPS,
+        ["user_id", "record_id"],
+        *("user_id", "to_date(start) AS day", *LOAD_ORDER, "1L AS n_sleeps"),
     )
 
 
-def athlete_days(shares: DataFrame) -> DataFrame:
-    """The athlete-day mart as the sum of the sources' shares."""
-    counts = ("n_sessions", "jumps", "n_sets", "n_sleeps")
+def jump_shares(events: DataFrame) -> DataFrame:
+    """What the jumps of each activity and athlete, by lowered ids, add to each day."""
+    pair = ("activity_id", "athlete_id")
+    groups = (*(lowered(name).alias(name) for name in pair), F.to_date("event_time").alias("day"))
+    counted = jumps.jumps(events).groupBy(*groups).count()
+    return _shares(counted, JUMPS, pair, "athlete_id", "day", "count AS jumps")
+
+
+def athlete_days(shares: DataFrame, owners: Owners) -> DataFrame:
+    """The athlete-day mart as the sum of the sources' shares, with null for no owner or day."""
+    source, counts = F.col("source"), ("n_sessions", "jumps", "n_sets", "n_sleeps")
+    owned = stacked([
+        owners.of_stats(shares.where(source.isin(SESSIONS, JUMPS))),
+        owners.of_strength(shares.where(source == SETS)),
+        owners.of_wearable(shares.where(source == SLEEPS)),
+    ])
     return (
-        shares.groupBy(*ATHLETE_DAY)
+        owned.groupBy(*ATHLETE_DAY)
         .agg(
             *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
             *(F.sum(name).alias(name) for name in ("player_load", "distance")),

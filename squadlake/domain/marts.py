@@ -130,3 +130,19 @@ def source_coverage(series: DailySeries, profiles: DataFrame) -> DataFrame:
             " + ".join(f"int({name} IS NULL)" for name in (*days, "pulled")) + " AS n_missing",
         )
     )
+
+
+def restated_athletes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per athlete of either athlete-day mart, how the days differ, and the totals afterwards."""
+    counts = ("n_sessions", "jumps", "n_sets", "n_sleeps")
+    old, new = (
+        mart.select(*ATHLETE_DAY, F.struct(*counts).alias(name), F.col("player_load").alias(load))
+        for mart, name, load in ((before, "old", "load_before"), (after, "new", "load_after"))
+    )
+    return old.join(new, ATHLETE_DAY, "full").groupBy("internal_key").agg(
+        F.expr("count_if(old IS NULL) AS days_added"),
+        F.expr("count_if(new IS NULL) AS days_removed"),
+        F.expr("count_if(old <> new) AS days_changed"),
+        *(F.zeroifnull(F.sum(f"new.{name}")).alias(name) for name in counts),
+        *(F.sum(name).alias(name) for name in ("load_before", "load_after")),
+    )

@@ -133,26 +133,31 @@ def merge_windows(parts: DataFrame) -> DataFrame:
     )
 
 
-def manifest(archived: DataFrame) -> DataFrame:
-    """One row per stream of archived samples, which name the ``file`` they were read from."""
-    load_folder = "regexp_replace(min(file), '/part=[^/]*/[^/]*$', '')"
-    in_one_place = f"IF(min(file) = max(file), min(file), {load_folder})"
-    return (
-        with_tick(archived)
-        .groupBy(*STREAM, "file", "stream_type", "synced_at")
-        .agg(F.count("*").alias("n"), F.min("tick").alias("first"), F.max("tick").alias("last"))
-        .groupBy(*STREAM)
+def manifest(archived: DataFrame, file: Column) -> DataFrame:
+    """One row per stream of archived samples, each of which was read from its ``file``."""
+    return merge_manifests(
+        with_tick(archived.withColumn("storage_url", file))
+        .groupBy(*STREAM, "storage_url", "stream_type", "synced_at")
         .agg(
-            F.expr(f"{in_one_place} AS storage_url"),
-            F.sum("n").alias("row_count"),
-            F.max("stream_type").alias("stream_type"),
-            tick_time(F.min("first")).alias("first_at"),
-            tick_time(F.max("last")).alias("last_at"),
-            F.max("synced_at").alias("synced_at"),
+            F.count("*").alias("row_count"),
+            tick_time(F.min("tick")).alias("first_at"),
+            tick_time(F.max("tick")).alias("last_at"),
         )
     )
 
 
+def merge_manifests(parts: DataFrame) -> DataFrame:
+    """One row per stream from manifest rows of its parts, with the path that holds them all."""
+    common_path = r"""regexp_extract(
+        concat_ws(' ', min(storage_url), max(storage_url)), r'^(\S*)(?=[/ ])\S* \1(?:/|$)')"""
+    return parts.groupBy(*STREAM).agg(
+        F.expr(f"{common_path} AS storage_url"),
+        F.sum("row_count").alias("row_count"),
+        F.min("first_at").alias("first_at"),
+        *(F.max(name).alias(name) for name in ("stream_type", "last_at", "synced_at")),
+    )
+
+
 def stream_summaries(readings: DataFrame) -> DataFrame:
     """Each stream's length, gaps, distance, load, speed and pulse.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.domain.allowlist import Allowlist
@@ -59,13 +59,24 @@ CHUNK_DAYS = 28
 LIMIT_VELOCITY = 0.3
 
 
+def holed_pulls(responses: DataFrame, resource: str) -> DataFrame:
+    """The ``pull_id`` of each pull in which a chunk of the resource has failed."""
+    failed = answers(responses, resource).where("status IS DISTINCT FROM 200")
+    return failed.select("pull_id").distinct()
+
+
+def content_if_unnamed() -> Column:
+    """What tells a ``record`` without a ``reference`` from other such records; else null."""
+    return F.when(F.col("reference").isNull(), documents.canonical("record"))
+
+
 def pulled_records(responses: DataFrame, resource: str) -> DataFrame:
     """The records of a chunked resource, with faults.
 
     A pull with a failed chunk gives no record, since it would have a hole.
     """
     chunks = answers(responses, resource)
-    holed = chunks.where("status IS DISTINCT FROM 200").selectExpr("pull_id AS holed").distinct()
+    holed = holed_pulls(responses, resource).toDF("holed")
     is_lost = F.expr("pull_id = holed AND fault IS NULL")
     return line_records(chunks, with_faults=True).join(holed, is_lost, "left_anti")
 
@@ -77,8 +88,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     as JSON values.
     """
     records = fields.with_fields(sound(records), "record", **RECORD_IDENTITY)
-    content = F.when(F.col("reference").isNull(), documents.canonical("record"))
-    firsts = first_per_key(records, ["pull_id", "reference", content], RESPONSE_ORDER)
+    firsts = first_per_key(records, ["pull_id", "reference", content_if_unnamed()], RESPONSE_ORDER)
     return firsts.select(*ORIGIN, "page", "fetched_at", *RECORD_IDENTITY, "record")
 
 

@@ -65,15 +65,23 @@ def scoped_participants(records: DataFrame, allowlist: Allowlist | None) -> Data
     return allowlist.keep_tracking(records) if allowlist else records
 
 
+def listed_activities(responses: DataFrame, limit: int = 0) -> DataFrame:
+    """The ``activity_id`` of all or the first activity records of each ``pull_id``."""
+    listed = activities(responses).where(has_text("activity_id"))
+    return (first_listed(listed, limit) if limit > 0 else listed).select("pull_id", "activity_id")
+
+
+def answered_stats(calls: DataFrame, allowlist: Allowlist | None) -> DataFrame:
+    """The records, with faults, of some stats responses, each naming its activity."""
+    return with_source_activity(scoped_stats(list_records(calls, with_faults=True), allowlist))
+
+
 def listed_stats(
     responses: DataFrame, allowlist: Allowlist | None, max_activities: int = 0
 ) -> DataFrame:
     """The stats records, with faults, of the activities that their own pull listed."""
-    listed = activities(responses).where(has_text("activity_id"))
-    if max_activities > 0:
-        listed = first_listed(listed, max_activities)
-    calls = answers(responses, "stats", among=listed.select("pull_id", "activity_id"))
-    return with_source_activity(scoped_stats(list_records(calls, with_faults=True), allowlist))
+    listed = listed_activities(responses, max_activities).distinct()
+    return answered_stats(answers(responses, "stats", among=listed), allowlist)
 
 
 def with_source_activity(records: DataFrame) -> DataFrame:
@@ -88,8 +96,8 @@ def exported_stats(exported: DataFrame, allowlist: Allowlist | None) -> DataFram
     return fields.with_fields(records, "record", activity_id=fields.text("source_activity_id"))
 
 
-def staged_stats(records: DataFrame) -> DataFrame:
-    """Stats records, read with faults, in the raw table's columns.
+def staged_stats(records: DataFrame, *kept: str) -> DataFrame:
+    """Stats records, read with faults, in the raw table's columns and any ``kept`` ones.
 
     A record's ``activity_id`` is null if it is no UUID.
     """
@@ -97,7 +105,7 @@ def staged_stats(records: DataFrame) -> DataFrame:
     activity_id = F.when(is_record, as_uuid("activity_id")).otherwise(F.col("activity_id"))
     return records.select(
         *ORIGIN,
-        *("page", "resource", "status", "fault", "faulty_body"),
+        *("page", "resource", "status", "fault", "faulty_body", *kept),
         activity_id.alias("activity_id"),
         athlete_id.alias("athlete_id"),
         F.coalesce(athlete_id, F.lit(ZERO_UUID)).alias("athlete_key"),

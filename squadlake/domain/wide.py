@@ -1,14 +1,14 @@
 """The dashboards' wide table: each session row beside identity, profile, lifts and sleep.
 
 Every lookup is cut to one row per key before it is joined, so all joins are left equi-joins and
-the number of stats rows never changes.
+the number of stats rows never changes. Rows that lack a key are scattered over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.domain.profiles import latest_profiles
@@ -17,7 +17,7 @@ from squadlake.domain.strength import typed_sets
 from squadlake.functions import fields
 from squadlake.functions.documents import JSON_OUTPUT
 from squadlake.functions.text import has_text, lowered
-from squadlake.operators.frames import stacked
+from squadlake.operators.frames import stacked, with_lookup
 from squadlake.operators.latest import LOAD_ORDER, newest_per_key
 
 PERSON_COLUMNS = (
@@ -52,6 +52,11 @@ _PERSON = (
 )
 
 
+def _looked_up(rows: DataFrame, lookup: DataFrame, *names: str, **keys: Column) -> DataFrame:
+    row_id = "ingest_id" if "ingest_id" in rows.columns else "strength_id"
+    return with_lookup(rows, lookup, row_id, **{name: F.col(name) for name in names}, **keys)
+
+
 def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``matched_by`` and :data:`PERSON_COLUMNS` to rows with an athlete id and a jersey.
 
@@ -74,9 +79,9 @@ def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> Data
         .groupBy("_jersey")
         .agg(best_match.alias("by_jersey"), F.min("roster_row").alias("wearer"))
     )
+    with_id = _looked_up(rows, by_id, "athlete_id")
     return (
-        rows.join(by_id, "athlete_id", "left")
-        .join(by_jersey, lowered("athlete_jersey") == F.col("_jersey"), "left")
+        _looked_up(with_id, by_jersey, _jersey=lowered("athlete_jersey"))
         .selectExpr(
             *rows.columns,
             "CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_jersey IS NOT NULL THEN 'jersey' END"
@@ -91,9 +96,9 @@ def with_person(rows: DataFrame, identity: DataFrame, roster: DataFrame) -> Data
 def with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add :data:`PROFILE_COLUMNS` from the newest pull of each row's profile, in any tenant."""
     latest = latest_profiles(profiles).selectExpr(
-        "profile_id AS _profile", *PROFILE_COLUMNS[:-1], "etl_ingested_at AS profile_ingested_at"
+        "profile_id", *PROFILE_COLUMNS[:-1], "etl_ingested_at AS profile_ingested_at"
     )
-    return rows.join(latest, lowered("profile_id") == F.col("_profile"), "left").drop("_profile")
+    return _looked_up(rows, latest, profile_id=lowered("profile_id"))
 
 
 def with_sets(rows: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,7 +118,7 @@ def with_sets(rows: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFra
             F.to_json("sets", JSON_OUTPUT).alias("sets_json"),
         )
     )
-    return rows.join(lists, list(keys), "left").fillna(0, ["n_sets"])
+    return _looked_up(rows, lists, *keys).fillna(0, ["n_sets"])
 
 
 def with_sleep(rows: DataFrame, wearable: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,7 +134,7 @@ def with_sleep(rows: DataFrame, wearable: DataFrame, keys: Sequence[str]) -> Dat
         "payload AS sleep_payload",
         "etl_ingested_at AS sleep_ingested_at",
     )
-    return rows.join(latest, list(keys), "left")
+    return _looked_up(rows, latest, *keys)
 
 
 def roster_only(
@@ -164,14 +169,14 @@ def wide_table(
 ) -> DataFrame:
     """Exactly one row per raw stats row, followed by the rows of :func:`roster_only`.
 
-    The lookups run on a few narrow columns before the stats documents join in. The lists of sets
-    come last, so that their many copies never pass through a shuffle.
+    The lookups run on a few narrow columns. The stats documents join in last, on their unique id,
+    so they pass through one shuffle at most.
     """
     rows = dated_stats(stats, "total_player_load", "total_distance", "field_time")
     rows = with_profile(with_person(rows.select(*SESSION_COLUMNS), identity, roster), profiles)
     rows = with_sleep(rows, wearable, ["wearable_user_id", "day"])
-    rows = rows.join(stats.select("ingest_id", "stats_payload"), "ingest_id")
-    sessions = with_sets(rows, typed_sets(sets), ["strength_id", "day"]).selectExpr(
+    rows = with_sets(rows, typed_sets(sets), ["strength_id", "day"])
+    sessions = rows.join(stats.select("ingest_id", "stats_payload"), "ingest_id").selectExpr(
         "concat('stats:', ingest_id) AS row_key", *SESSION_COLUMNS, *DETAIL_COLUMNS, "stats_payload"
     )
     return stacked([sessions, roster_only(roster, identity, profiles, sets, wearable)])

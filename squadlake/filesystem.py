@@ -9,6 +9,7 @@ class Location:
     """A file or a folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,6 +35,23 @@ class Location:
         finally:
             stream.close()
 
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the folder's files that end in ``old``."""
+        for name in self.names():
+            if name.endswith(old):
+                self._child(name).move_to(self._child(name.removesuffix(old) + new))
+
+    def _child(self, name: str) -> Location:
+        return Location(self._spark, f"{self._path.toString()}/{name}")
+
     def move_to(self, target: Location) -> None:
         """Give the file or folder a new path on the same file system."""
         self._file_system.mkdirs(target._path.getParent())

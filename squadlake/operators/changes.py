@@ -9,31 +9,47 @@ from pyspark.sql import functions as F
 
 from squadlake.operators.latest import LOAD_ORDER
 
-# Ingest ids are unique, so a slice holds at most two to this power of rows.
+# A slice of a key's rows spans at most two to this power of ingest ids, or of pulls.
 SLICE_BITS = 15
 
 
-def with_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _raw_slice() -> Column:
+    delivered = F.struct("etl_ingested_at", F.shiftright("ingest_id", SLICE_BITS).alias("ids"))
+    return F.struct(
+        "pull_order.pull_date",
+        F.shiftright("pull_order.pull_id", SLICE_BITS).alias("pulls"),
+        F.when(F.col("pull_order").isNull(), delivered).alias("delivered"),
+    )
+
+
+def with_versions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    order: Sequence[str] = LOAD_ORDER,
+    slice_of: Column | None = None,
+) -> DataFrame:
     """Order each key's raw rows from oldest to newest, and number the runs of equal ``values``.
 
-    Returns the keys, the load order and the values with three more columns: ``version``, from 1;
+    Returns the keys, the order and the values with three more columns: ``version``, from 1;
     ``is_change``, true on a version's first row; and ``previous``, the row before as a struct.
     Null equals null.
 
-    A key's rows are never sorted in one task. They are compared within slices of one load time
-    and a bounded range of ids; a summary of each slice then tells the next what came before it.
+    A key's rows are never sorted in one task. They are compared within slices of one date and a
+    bounded range of ids; a summary of each slice then tells the next what came before it. Rows
+    with another unique ``order`` bring their own ``slice_of``, which must rise with it.
     """
     sliced = [*keys, "_slice"]
-    in_slice = Window.partitionBy(*sliced).orderBy(*LOAD_ORDER)
+    in_slice = Window.partitionBy(*sliced).orderBy(*order)
     over_slices = Window.partitionBy(*keys).orderBy("_slice")
-    this_row = F.struct(*LOAD_ORDER, *values)
+    this_row = F.struct(*order, *values)
 
     def differs(row: Column, before: Column) -> Column:
         return F.struct(*(row[v] for v in values)) != F.struct(*(before[v] for v in values))
 
     compared = (
-        rows.select(*keys, *LOAD_ORDER, *values)
-        .withColumn("_slice", F.struct("etl_ingested_at", F.shiftright("ingest_id", SLICE_BITS)))
+        rows.select(*keys, *order, *values)
+        .withColumn("_slice", _raw_slice() if slice_of is None else slice_of)
         .withColumn("_before", F.lag(this_row).over(in_slice))
         .withColumn("_change", F.col("_before").isNotNull() & differs(this_row, F.col("_before")))
     )
@@ -61,7 +77,7 @@ def with_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
         .join(slices, same_slice)
         .selectExpr(
             *keys,
-            *LOAD_ORDER,
+            *order,
             *values,
             "_first_version + _changes AS version",
             "IF(_before IS NULL, _opens, _change) AS is_change",

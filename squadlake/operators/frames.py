@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +30,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     groups = groups.withColumnsRenamed({key: f"_{key}" for key in keys})
     same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     return rows.join(groups, same_group).select(*rows.columns, *totals)
+
+
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, row_id: str, /, **keys: Column
+) -> DataFrame:
+    """Left-join a frame with one row per key. ``keys`` gives each key column's value for a row.
+
+    Rows with a null key match nothing, and there may be very many. They are scattered by their
+    ``row_id``, so that they do not all wait in one task.
+    """
+    found = {name: F.col(f"_{name}") for name in keys}
+    lookup = lookup.withColumnsRenamed({name: f"_{name}" for name in keys})
+
+    def salt(values: Iterable[Column], if_null: Column) -> Column:
+        return F.when(reduce(or_, map(F.isnull, values)), if_null).otherwise(0)
+
+    same_salt = salt(keys.values(), F.xxhash64(row_id)) == salt(found.values(), F.lit(1))
+    same_keys = [value == found[name] for name, value in keys.items()]
+    return rows.join(lookup, [*same_keys, same_salt], "left").drop(*(f"_{name}" for name in keys))

@@ -13,6 +13,9 @@ from squadlake.session import checkpointed_with_totals
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD = 64
 
+# Up to so many keys are spelled out to a scan, which can then ask its files' Bloom filters.
+MAX_SPELLED_KEYS = 512
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much of a broadcast each of some narrow rows takes up."""
@@ -36,12 +39,15 @@ class KeySet:
         self._on = list(on) or keys.columns
         stored, self.totals = checkpointed_with_totals(
             keys.distinct(),
+            count=F.count("*"),
             size=F.sum(row_bytes(keys)),
             low=F.min(self._on[0]).cast("string"),
             high=F.max(self._on[0]).cast("string"),
             **totals,
         )
-        self.is_empty = not self.totals["size"]
+        self.count = self.totals["count"]
+        self.is_empty = not self.count
+        self._stored = stored
         self.rows = F.broadcast(stored) if fits_broadcast(self.totals["size"]) else stored
         kind = keys.schema[self._on[0]].dataType
         self._range = [F.lit(self.totals[end]).cast(kind) for end in ("low", "high")]
@@ -54,3 +60,12 @@ class KeySet:
         """
         in_range = rows.where(F.col(self._on[0]).between(*self._range))
         return in_range.join(self.rows, self._on, "left_semi").select(rows.columns)
+
+    def pinpoint(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, with a filter on a column for their scan if the keys are few enough.
+
+        This only saves reading. It loses no row that has a key, and may let others through.
+        """
+        if self.count > MAX_SPELLED_KEYS:
+            return rows
+        return rows.where(F.col(name).isin({value for (value,) in self._stored[[name]].collect()}))

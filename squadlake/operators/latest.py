@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Raw rows from oldest to newest. Load times tie, and ids alone can disagree with them.
-LOAD_ORDER = ("etl_ingested_at", "ingest_id")
+# Raw rows from oldest to newest. Pulled rows stand in the order of their pulls, however late they
+# were loaded. Delivered rows have no such place and come first, by load time and then by id.
+LOAD_ORDER = ("pull_order", "etl_ingested_at", "ingest_id")
 
 
 def first_per_key(

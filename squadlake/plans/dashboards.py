@@ -1,93 +1,45 @@
-"""Carrying each night's pulls through the raw tables into the stored athlete-day mart.
-
-Beside the mart lies a narrow table of *shares*: what each unit, such as an activity or a set, adds
-to an athlete's day. A night works out again only the units that its pulls name, and then only the
-days whose shares changed. Other raw rows are neither parsed nor shuffled.
-"""
+"""Carrying each night's pulls through the raw tables into the stored athlete-day mart."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.domain import facts, load_index
+from squadlake.domain import load_index
 from squadlake.domain.daily import ATHLETE_DAY
-from squadlake.domain.identity import Owners
 from squadlake.functions.text import as_uuid, lowered
 from squadlake.functions.times import from_epoch
 from squadlake.operators.frames import stacked
-from squadlake.operators.keys import KeySet
-from squadlake.plans import ingest
-from squadlake.plans.increments import checksum
-from squadlake.plans.inputs import allowlist_of, owners_of
-from squadlake.plans.marts import ATHLETE_DAYS
+from squadlake.plans import athlete_days, ingest
+from squadlake.plans.athlete_days import FIRST_MART, MART
+from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.pulls import PendingPulls, Step
 from squadlake.plans.rejects import reported_faults
 from squadlake.plans.wearable_sync import WEARABLE, WearableSync, load_wearable
 from squadlake.session import side_by_side, written_out
-from squadlake.sources.lake import Lake, Load
+from squadlake.sources import merging
+from squadlake.sources.lake import Lake
 from squadlake.sources.responses import sound
-from squadlake.sources.tables import (
-    API_RESPONSES,
-    JUMP_EVENTS,
-    STATS_RAW,
-    STRENGTH_SETS,
-    WEARABLE_RAW,
-    Table,
-    week_of,
-)
+from squadlake.sources.tables import API_RESPONSES, JUMP_EVENTS, Table
 
 log = logging.getLogger(__name__)
 
-MART = replace(
-    ATHLETE_DAYS, name="dashboard_athlete_day", key=tuple(ATHLETE_DAY), partition=week_of("day")
-)
-FIRST_MART = replace(ATHLETE_DAYS, name="dashboard_athlete_day_first")
-SHARES = Table(
-    "dashboard_shares",
-    """source STRING, unit STRING, internal_key STRING, day DATE, n_sessions BIGINT,
-    player_load DOUBLE, distance DOUBLE, jumps BIGINT, n_sets BIGINT, best_peak_velocity DOUBLE,
-    n_sleeps BIGINT""",
-    key=("source", "unit", *ATHLETE_DAY),
-)
-OWNERS_USED = Table("dashboard_owners_used", "checksum BIGINT")
 NIGHTS = Table(
     "dashboard_nights",
     "pull_date DATE, step STRING, inserted BIGINT, failed_calls BIGINT",
     key=("pull_date", "step"),
 )
-PULLED_JUMPS = replace(
-    JUMP_EVENTS, ddl=f"{JUMP_EVENTS.ddl}, pull_date DATE, pull_id BIGINT", delivered=False
-)
+PULLED_JUMPS = replace(JUMP_EVENTS, added="pull_date DATE, pull_id BIGINT")
 
-JUMPS = Step("jumps", (PULLED_JUMPS,))
+JUMPS = Step("jumps", (PULLED_JUMPS,), ("activities", "participants", "events"))
 DASHBOARD = Step("dashboard", ())
 
 
-@dataclass(frozen=True)
-class _Source:
-    """A raw table, its part that pulls loaded, SQL for a row's unit, and the units' shares."""
-
-    raw: Table
-    loaded: Table
-    unit: str
-    shares: Callable[[DataFrame, Owners], DataFrame]
-
-
-_SOURCES = (
-    _Source(STATS_RAW, STATS_RAW.loaded_rows(), "activity_id", facts.session_shares),
-    _Source(STRENGTH_SETS, STRENGTH_SETS.loaded_rows(), "set_reference", facts.set_shares),
-    _Source(WEARABLE_RAW, WEARABLE_RAW.loaded_rows(), "record_id", facts.sleep_shares),
-    _Source(JUMP_EVENTS, PULLED_JUMPS, "lower(trim(activity_id))", facts.jump_shares),
-)
-
-
 def load_jumps(lake: Lake, landed: DataFrame) -> None:
     """Store pending pulls' jumps in place of all earlier ones of their activity and athlete."""
     if (pulls := JUMPS.pending(lake, landed)) is None:
@@ -97,75 +49,22 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
     found = written_out(load_index.jump_details(responses, written_out(activities)))
     pulled = (
         sound(found)
-        .join(pulls.pulls.rows.selectExpr("pull_id", "pull_order AS pull_date"), "pull_id")
+        .join(pulls.dates, "pull_id")
         .withColumns({"activity_id": as_uuid("activity_id"), "athlete_id": lowered("athlete_id")})
         .where("activity_id IS NOT NULL")
     )
-    latest = (
-        stacked([pulled, lake.read_matching(PULLED_JUMPS, pulled, pair)])
-        .groupBy(*pair)
-        .agg(F.max(F.struct(*pull)).alias("latest"))
-    )
-    events = (
-        pulled.join(latest.select(*pair, "latest.*"), [*pair, *pull])
-        .withColumn("event_time", from_epoch("start_time"))
-        .groupBy(*pair, *pull, "event_time", "jump_attribute", "jump_height")
-        .agg(F.max("fetched_at").alias("synced_at"))
-    )
-    with lake.load(JUMPS.name) as load:
-        load.append(PULLED_JUMPS, events)
-        load.retract(JUMP_EVENTS, load.written(PULLED_JUMPS))
-        pulls.finish(load, [reported_faults(found)])
-
-
-def _shares(lake: Lake, units: KeySet | None = None) -> DataFrame:
-    """The shares of all units, or of the given pairs of ``source`` and ``unit``."""
-    owners = owners_of(lake)
-
-    def of(source: _Source) -> DataFrame:
-        rows, name = lake.read(source.raw), F.lit(source.raw.name)
-        if units:
-            rows = units.keep(rows.withColumns({"source": name, "unit": F.expr(source.unit)}))
-        return source.shares(rows.select(source.raw.columns), owners).withColumn("source", name)
-
-    return stacked(map(of, _SOURCES)).dropna(subset=ATHLETE_DAY)
-
-
-def _rebuild_if_owners_changed(lake: Lake) -> None:
-    """Build the mart from all raw rows: at first, and when crosswalk or roster have changed."""
-    owners = owners_of(lake)
-    rows = stacked(
-        side.select(F.to_json(F.struct("*")).alias("row"))
-        for side in (owners.identity, owners.roster)
-    )
-    used = rows.agg(checksum("row").alias("checksum")).collect()
-    if used == lake.read(OWNERS_USED).collect():
-        return
-    with lake.load(MART.name) as load:
-        load.replace(OWNERS_USED, OWNERS_USED.constant_rows(lake.spark, [used[0].asDict()]))
-        load.replace(SHARES, _shares(lake))
-        days = facts.athlete_days(load.written(SHARES))
-        load.replace(MART, days)
-        if not lake.folders(FIRST_MART):
-            load.replace(FIRST_MART, days)
-
-
-def _update_mart(lake: Lake, load: Load, night: PendingPulls) -> None:
-    # Retracted rows are read too, since their units have changed as well.
-    named = stacked(
-        night.stored(replace(source.loaded, retract_by=None)).selectExpr(
-            f"'{source.raw.name}' AS source", f"{source.unit} AS unit"
+    stored = merging.matching(lake, replace(PULLED_JUMPS, delivered=False), pulled, JUMP_EVENTS.lookup)
+    latest = stacked([pulled, stored]).groupBy(*pair).agg(F.max(F.struct(*pull)).alias("latest"))
+    with lake.load(JUMPS.label) as load:
+        events = load.shared(
+            pulled.join(latest.select(*pair, "latest.*"), [*pair, *pull])
+            .withColumn("event_time", from_epoch("start_time"))
+            .groupBy(*pair, *pull, "event_time", "jump_attribute", "jump_height")
+            .agg(F.max("fetched_at").alias("synced_at"))
         )
-        for source in _SOURCES
-    )
-    units, unit = KeySet(named), ["source", "unit"]
-    new = written_out(_shares(lake, units))
-    old = written_out(lake.read_matching(SHARES, units.rows, unit))
-    load.upsert(SHARES, new, replacing=old)
-    days = stacked([new, old])
-    others = lake.read_matching(SHARES, days, ATHLETE_DAY[::-1]).join(units.rows, unit, "left_anti")
-    outdated = lake.read_matching(MART, days, ATHLETE_DAY)
-    load.upsert(MART, facts.athlete_days(stacked([new, others])), replacing=outdated)
+        merging.replace_matching(load, PULLED_JUMPS, events, events, JUMP_EVENTS.lookup)
+        pulls.tally(PULLED_JUMPS, events)
+        pulls.finish(load, [reported_faults(found)])
 
 
 def _night_report(night: PendingPulls, day: date) -> DataFrame:
@@ -190,14 +89,15 @@ def dashboard_refresh(
     """Load the landed pulls night by night, and keep the stored athlete-day mart up to date.
 
     Corrections may change or remove rows of any earlier day. ``is_new`` marks the rows that the
-    mart lacked before the first pull. Each night's counts are in ``dashboard_nights``. A restart
-    goes on where it stopped, and a run without new responses writes nothing.
+    mart lacked before the first pull. Each night's counts are in ``dashboard_nights``. Rows that
+    other jobs have appended are taken in too. A restart goes on where it stopped, and a run without
+    anything new writes nothing.
     """
     lake = Lake(spark, data_dir, store_dir)
     landed, allowlist = lake.read(API_RESPONSES), allowlist_of(lake)
     for kind in ("strength", allowlist.tracking_kind):
         allowlist.require(kind)
-    _rebuild_if_owners_changed(lake)
+    athlete_days.follow_owners(lake)
     pending = DASHBOARD.pending(lake, landed)
     for day, night in pending.by_date() if pending else ():
         side_by_side(spark, [
@@ -206,10 +106,12 @@ def dashboard_refresh(
             partial(load_wearable, lake, night.responses, allowlist, WearableSync()),
             partial(load_jumps, lake, night.responses),
         ])
-        with lake.load(DASHBOARD.name) as load:
-            load.upsert(NIGHTS, _night_report(night, day))
-            _update_mart(lake, load, night)
+        with lake.load(DASHBOARD.label) as load:
+            report = merging.upsert(load, NIGHTS, _night_report(night, day))
             night.finish(load, [])
-        log.info("night of %s: %s", day, load.written(NIGHTS).drop("pull_date").collect())
+            if new := athlete_days.new_raw_rows(lake):
+                athlete_days.follow_raw_tables(load, new)
+        log.info("night of %s: %s", day, report.drop("pull_date").collect())
+    athlete_days.take_in_new_rows(lake)
     known = lake.read(FIRST_MART).selectExpr(*ATHLETE_DAY, "false AS is_new")
     return lake.read(MART).join(known, ATHLETE_DAY, "left").fillna(True, ["is_new"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import load_index, stats
+from squadlake.filesystem import Location
 from squadlake.functions import documents
 from squadlake.operators.changes import with_versions
 from squadlake.operators.frames import stacked
@@ -52,12 +53,13 @@ def _whole_export(lake: Lake, export: Table) -> tuple[DataFrame, int]:
     """An export's records or documents, and their number, if they are all that were written."""
     loads = lake.history().where(F.col("table_name") == export.name)
     written = loads.orderBy(F.desc("load")).first()
-    if written is None or not (folders := lake.folders(export)):
+    folder = f"{lake.store_dir}/{export.name}/load={written and written.load}"
+    if written is None or not Location(lake.spark, folder).exists():
         raise UnreadableExportError(f"{lake.store_dir} holds no {export.name}")
     if export is RUN_EXPORT:
-        rows, is_sound = read_result_documents(lake.spark, folders[-1]), "activities IS NOT NULL"
+        rows, is_sound = read_result_documents(lake.spark, folder), "activities IS NOT NULL"
     else:
-        rows, is_sound = read_record_lines(lake.spark, folders[-1]), "fault IS NULL"
+        rows, is_sound = read_record_lines(lake.spark, folder), "fault IS NULL"
     rows, counts = checkpointed_with_totals(
         rows, written_out, found=F.count("*"), sound=F.count_if(F.expr(is_sound))
     )

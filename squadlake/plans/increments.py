@@ -1,7 +1,8 @@
 """Finding the raw rows that a derived table has not taken in yet.
 
 A ledger beside the derived table holds a checksum of the raw rows of each load time. Load times
-that it lacks are new, however old they are, so there is no high-water mark to slip under.
+that it lacks are new, however old they are, so there is no high-water mark to slip under. For a
+table without load times, the ledger names the files that were taken in.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.operators.frames import stacked
 from squadlake.operators.keys import KeySet
 from squadlake.sources.lake import Lake, Load
+from squadlake.sources.merging import upsert
 from squadlake.sources.tables import Table
 
 
@@ -21,6 +24,35 @@ def checksum(*columns: Column | str) -> Column:
     return F.xxhash64(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
 
 
+def table_checksum(*tables: DataFrame) -> int:
+    """The :func:`checksum` of all rows of some tables."""
+    rows = stacked(table.select(F.to_json(F.struct("*")).alias("row")) for table in tables)
+    return rows.agg(checksum("row")).first()[0]
+
+
+def _file_marks() -> dict[str, Column]:
+    fields = {"modified": "file_modification_time", "file": "file_path", "size": "file_size"}
+    return {name: F.col(f"_metadata.{field}") for name, field in fields.items()}
+
+
+def files_ledger(derived: Table) -> Table:
+    """The delivered files that a derived table has taken in."""
+    return Table(f"{derived.name}_files", "modified TIMESTAMP, file STRING, size BIGINT")
+
+
+def new_files(lake: Lake, table: Table, ledger: Table) -> KeySet:
+    """The files of a delivered table that are new or changed since the ledger. None is opened."""
+    listed = lake.spark.read.format("binaryFile").load(lake.delivered_path(table))
+    present = listed.select(*(mark.alias(name) for name, mark in _file_marks().items()))
+    return KeySet(present.join(lake.read(ledger), ledger.columns, "left_anti"))
+
+
+def rows_of_files(lake: Lake, table: Table, files: KeySet) -> DataFrame:
+    """The rows of some :func:`new_files`. Their times or names keep other files out of the scan."""
+    marked = lake.delivered(table).withColumns(_file_marks())
+    return files.keep(files.pinpoint(marked, "file")).drop(*_file_marks())
+
+
 @dataclass(frozen=True)
 class Increment:
     """Raw ``rows`` to merge into a derived table, or with ``is_whole`` to rebuild it from."""
@@ -32,7 +64,7 @@ class Increment:
 
     def record(self, load: Load) -> None:
         """Note in the load that merges these rows that they are merged."""
-        load.upsert(self.ledger, self.entries)
+        upsert(load, self.ledger, self.entries)
 
 
 def next_increment(
@@ -40,7 +72,7 @@ def next_increment(
 ) -> Increment | None:
     """What ``derived`` lacks of the raw rows whose load time is ``due``, or ``None``.
 
-    Only ids and load times are read of the old rows. If rows were added to or retracted from a
+    Only ids and load times are read of the old rows. If rows were added to or taken from a
     load time that was merged before, which is rare, the increment is the whole of ``raw``.
     """
     ledger = Table(

@@ -12,6 +12,7 @@ from squadlake.domain import marts, sessions, trends, wellness
 from squadlake.functions.times import DateRange, moment_literal
 from squadlake.plans.inputs import owners_of, series_of
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import upsert
 from squadlake.sources.tables import (
     JUMP_EVENTS,
     PROFILES_RAW,
@@ -20,6 +21,7 @@ from squadlake.sources.tables import (
     WEARABLE_RAW,
     WELLNESS_DAILY,
     Table,
+    week_of,
 )
 
 ATHLETE_DAYS = Table(
@@ -41,6 +43,7 @@ DAILY_LOAD = Table(
     "mart_daily_load",
     "internal_key STRING, day DATE, n_sessions BIGINT, player_load DOUBLE",
     key=("internal_key", "day"),
+    partition=week_of("day"),
 )
 WELLNESS_QUARANTINE = Table("wellness_quarantine", f"{WELLNESS_DAILY.ddl}, reason STRING")
 
@@ -111,13 +114,13 @@ def daily_load_backfill(
     dates = DateRange(start, end)
     lake = Lake(spark, data_dir, store_dir)
     series = series_of(lake, STATS_RAW)
-    if not lake.folders(DAILY_LOAD):
+    if not lake.holds(DAILY_LOAD):
         known = series.stats_raw.where(F.col("etl_ingested_at") < moment_literal(stored_as_of))
         lake.publish(DAILY_LOAD, replace(series, stats_raw=known).load())
     in_range = F.col("day").between(dates.first, dates.last)
     with lake.load("daily_load_backfill") as load:
         outdated = lake.read(DAILY_LOAD).where(in_range)
-        load.upsert(DAILY_LOAD, series.load().where(in_range), replacing=outdated)
+        upsert(load, DAILY_LOAD, series.load().where(in_range), replacing=outdated)
     return lake.read(DAILY_LOAD).withColumn("backfilled", in_range)
 
 

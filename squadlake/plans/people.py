@@ -11,6 +11,7 @@ from squadlake.domain import crosswalk, identity, profiles, stats, strength
 from squadlake.functions.times import moment_literal
 from squadlake.plans.inputs import entries_of, owners_of
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import upsert
 from squadlake.sources.tables import (
     ACCOUNT_LINKS,
     ATHLETE_IDENTITY,
@@ -50,12 +51,11 @@ def crosswalk_import(
     given, links = lake.read(ATHLETE_IDENTITY), lake.read(ACCOUNT_LINKS)
     with lake.load("crosswalk_import") as load:
         judged = load.shared(crosswalk.judged_offers(load.shared(entries_of(lake)), links, given))
-        load.upsert(
-            ATHLETE_IDENTITY, crosswalk.imported_rows(judged, load.name, moment_literal(run_time))
-        )
+        imported = crosswalk.imported_rows(judged, load.name, moment_literal(run_time))
+        imported = upsert(load, ATHLETE_IDENTITY, imported)
         load.replace(IMPORT_PROBLEMS, crosswalk.import_problems(judged))
     actions = (
-        load.written(ATHLETE_IDENTITY)
+        imported.select("internal_key")
         .join(given.selectExpr("internal_key", "'filled' AS action"), "internal_key", "left")
         .selectExpr("internal_key", "coalesce(action, 'inserted') AS action")
     )

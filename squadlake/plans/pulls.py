@@ -1,9 +1,10 @@
-"""Loading each pull exactly once, and accounting for it.
+"""Loading each landed response exactly once, and accounting for it.
 
-A step stores its rows, its rejects and one log row per pull and table in a single load. The log
-says how many responses the pull had by then. When more land, such as the retry of a failed call,
-the pull is worked out again: rows that are new are appended, rows that it no longer gives are
-retracted, and the rest stay as they are. The store then holds what a fresh one would.
+Raw tables only grow. A step notes every response that it has seen, and which answers it has
+*settled*: their records are stored, or were judged against the roster of that day. A response that
+lands late, such as the retry of a failed call, therefore adds its own records and those that it no
+longer holds back, and changes nothing else. Its rows take their pull's place in ``pull_order``, so
+the corrections of later pulls stay current.
 """
 
 from __future__ import annotations
@@ -11,38 +12,47 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import moment_literal
-from squadlake.operators.frames import stacked
+from squadlake.operators.frames import split_by_null, stacked, with_group_totals
 from squadlake.operators.keys import KeySet
+from squadlake.operators.latest import newest_per_key
 from squadlake.plans.rejects import rejects_table
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.responses import ORIGIN, RESPONSE_ORDER
+from squadlake.sources.merging import replace_matching
+from squadlake.sources.responses import CALL, ORIGIN, RESPONSE_ORDER
 from squadlake.sources.tables import Table
 
 WHOLE_PULL = "all"
 
-_PULL_STATE = ["pull_id", "n_responses", "last_response_id"]
+_COUNTS = ("inserted", "already_stored")
 
-# A pull whose oldest responses have expired from the landing table has not changed by that.
-_NOTHING_NEW = """pull_id = logged.pull_id AND last_response_id = logged.last_response_id
-    AND n_responses <= logged.n_responses"""
+# A reject tells of one response, or else of its pull.
+_REJECTED = ("pull_id", "coalesce(string(response_id), '')")
 
 
 @dataclass(frozen=True)
 class Step:
     """One source's nightly load. The first of its ``tables`` is its main one.
 
-    A run that covers only a part of each pull names that part as its ``scope``. It then leaves
-    the pull pending for a run over the whole.
+    Only responses of its ``resources``, or of any if it names none, reopen a pull. A run that
+    covers a part of each pull names that part as its ``scope``, and leaves the pull pending for a
+    run over the whole. A run with a ``catch_up`` number judges all landed records afresh, once.
     """
 
     name: str
     tables: tuple[Table, ...]
+    resources: tuple[str, ...] = ()
     scope: str = WHOLE_PULL
+    catch_up: int | None = None
+
+    @property
+    def label(self) -> str:
+        return self.name if self.catch_up is None else f"{self.name}-catch-up-{self.catch_up}"
 
     @property
     def rejects(self) -> Table:
@@ -50,114 +60,197 @@ class Step:
 
     @property
     def log(self) -> Table:
+        """What each ``run``, named by its load, did with each pull."""
         return Table(
             f"{self.name}_pulls",
-            """pull_id BIGINT, n_responses BIGINT, last_response_id BIGINT, scope STRING,
-            table_name STRING, ok BOOLEAN, inserted BIGINT, skipped BIGINT""",
-            retract_by="pull_id",
+            """pull_id BIGINT, run STRING, scope STRING, catch_up INT, table_name STRING,
+            ok BOOLEAN, inserted BIGINT, already_stored BIGINT, skipped BIGINT""",
         )
 
+    @property
+    def ledger(self) -> Table:
+        """The responses, or with a ``pos`` the records of files, that the step has seen."""
+        return Table(
+            f"{self.name}_responses",
+            "pull_id BIGINT, response_id BIGINT, pos INT, scope STRING, settled BOOLEAN",
+        )
+
+    def in_scope(self, lake: Lake, table: Table) -> DataFrame:
+        """The rows of the log or the ledger that count for this step's scope."""
+        return lake.read(table).where(F.col("scope").isin(WHOLE_PULL, self.scope))
+
     def verdicts(self, lake: Lake) -> DataFrame:
-        """The log rows that settle a pull for this step's scope."""
-        return lake.read(self.log).where(F.col("scope").isin(WHOLE_PULL, self.scope))
+        """Whether each pull was ``ok`` when it was last looked at."""
+        return newest_per_key(self.in_scope(lake, self.log), ["pull_id"], ["run"])["pull_id", "ok"]
+
+    def items(self, landed: DataFrame) -> DataFrame:
+        """The origins under which the ledger notes some responses, or records of files."""
+        if "pos" in landed.columns:
+            return landed.select(*ORIGIN).fillna(-1, ["pos"])
+        own = landed.where(F.col("resource").isin(*self.resources)) if self.resources else landed
+        return own.selectExpr("pull_id", "response_id", "-1 AS pos")
 
     def pending(self, lake: Lake, landed: DataFrame) -> PendingPulls | None:
-        """The pulls that are new or have changed since they were stored, or ``None`` if none are.
+        """The pulls that are new or have an unseen response, or ``None`` if there are none.
 
-        Pulls count as newer by their date, or by a column ``pull_order`` if ``landed`` has one.
-        Pull ids grow with time, so their range lets the scan skip the files of earlier nights.
+        Pull ids grow with time, so their range lets scans skip the files of earlier nights.
         """
-        order = "pull_order" if "pull_order" in landed.columns else "pull_date"
-        states = landed.groupBy("pull_id").agg(
-            F.count("*").alias("n_responses"),
-            F.max("response_id").alias("last_response_id"),
-            F.max(order).alias("pull_order"),
-        )
-        logged = self.verdicts(lake).select(F.struct(*_PULL_STATE).alias("logged"))
-        pulls = KeySet(states.join(logged, F.expr(_NOTHING_NEW), "left_anti"), ["pull_id"])
-        if pulls.is_empty:
+        if self.catch_up is not None and lake.has_load(self.label):
             return None
-        responses = pulls.keep(landed) if lake.folders(self.log) else landed
-        return PendingPulls(lake, self, pulls, responses)
+        pulls = landed.groupBy("pull_id").agg(F.max("pull_date").alias("pull_date"))
+        if not lake.holds(self.log):
+            return _pending(lake, self, pulls.withColumn("reopened", F.lit(False)), landed, False)
+        recent = F.col("pull_id") >= F.lit(landed.agg(F.min("pull_id")).first()[0])
+        covered = F.bool_or(F.col("scope").isin(WHOLE_PULL, self.scope)).alias("covered")
+        logged = lake.read(self.log).where(recent).groupBy("pull_id").agg(covered)
+        pulls = pulls.join(logged, "pull_id", "left")
+        if self.catch_up is None:
+            seen = self.in_scope(lake, self.ledger).where(recent)
+            news = self.items(landed).join(seen, list(ORIGIN), "left_anti").groupBy("pull_id").count()
+            pulls = pulls.join(news, "pull_id", "left").where("covered IS NOT TRUE OR count > 0")
+        pulls = pulls.selectExpr("pull_id", "pull_date", "covered IS NOT NULL AS reopened")
+        return _pending(lake, self, pulls, landed, True)
+
+
+def _pending(
+    lake: Lake, step: Step, pulls: DataFrame, landed: DataFrame, holds_others: bool
+) -> PendingPulls | None:
+    keys = KeySet(pulls, ["pull_id"], reopened=F.count_if("reopened"))
+    if keys.is_empty:
+        return None
+    return PendingPulls(lake, step, keys, keys.keep(landed) if holds_others else landed)
 
 
-@dataclass(frozen=True)
 class PendingPulls:
-    """The pulls that one run of a step has to store, and their ``responses``."""
+    """The pulls that one run of a step has to look at, and all their landed ``responses``."""
 
-    lake: Lake
-    step: Step
-    pulls: KeySet
-    responses: DataFrame
+    def __init__(self, lake: Lake, step: Step, pulls: KeySet, responses: DataFrame) -> None:
+        self.lake = lake
+        self.step = step
+        self.responses = responses
+        self.dates = pulls.rows.select("pull_id", "pull_date")
+        self._pulls = pulls
+        self._any_reopened = bool(pulls.totals["reopened"])
+        self._tallies: dict[tuple[str, str], DataFrame] = {}
 
     def by_date(self) -> Iterator[tuple[date, PendingPulls]]:
         """The pulls of one date after the other."""
-        pulls = self.pulls.rows
-        for (day,) in sorted(pulls.select("pull_order").distinct().collect()):
-            night = KeySet(pulls.where(F.col("pull_order") == day), ["pull_id"])
-            yield day, PendingPulls(self.lake, self.step, night, night.keep(self.responses))
+        for (day,) in sorted(self.dates.select("pull_date").distinct().collect()):
+            night = self._pulls.rows.where(F.col("pull_date") == day)
+            yield day, _pending(self.lake, self.step, night, self.responses, True)
 
     def stored(self, table: Table) -> DataFrame:
         """What a table holds of these pulls so far."""
-        rows = self.lake.read(table)
-        return self.pulls.keep(rows) if self.lake.folders(table) else rows
+        return self._pulls.keep(self.lake.read(table))
+
+    @cached_property
+    def _seen(self) -> DataFrame:
+        return self._pulls.keep(self.step.in_scope(self.lake, self.step.ledger))
+
+    @cached_property
+    def _settled(self) -> KeySet | None:
+        are_calls = set(CALL) <= set(self.responses.columns)
+        if not (self._any_reopened and are_calls and self.step.catch_up is None):
+            return None
+        marks = self._seen.groupBy("response_id").agg(F.bool_or("settled").alias("settled"))
+        calls = (
+            self.responses.join(marks, "response_id", "left")
+            .groupBy(*CALL)
+            .agg(F.expr("max(struct(response_id, settled)) AS answer"), F.bool_or("settled").alias("was"))
+        )
+        # Records of other pages may have lost against a try that a new answer now replaces.
+        replaced = F.expr("bool_or(was AND answer.settled IS NULL)")
+        pages = with_group_totals(calls, [name for name in CALL if name != "page"], replaced=replaced)
+        return KeySet(pages.where("answer.settled AND NOT replaced").select("answer.response_id"))
+
+    def unsettled(self, rows: DataFrame) -> DataFrame:
+        """The responses or records of which no earlier run has settled the ``response_id``."""
+        return rows.join(self._settled.rows, "response_id", "left_anti") if self._settled else rows
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The responses that no earlier run has seen."""
+        return rows.join(self._seen, "response_id", "left_anti") if self._any_reopened else rows
+
+    def work_list(self, load: Load, table: Table, listed: DataFrame) -> DataFrame:
+        """Note the distinct calls that the pulls list, and return them with any that have expired.
+
+        So an answer is still loaded when it lands after its list has left the landing table.
+        """
+        listed = KeySet(table.conformed(listed)).rows
+        if not self._any_reopened:
+            load.append(table, listed)
+            return listed
+        noted = self.stored(table)
+        load.append(table, listed.subtract(noted))
+        expired = self._seen.join(self.responses, ["pull_id", "response_id"], "left_anti")
+        return KeySet(listed.union(noted.join(expired, "pull_id", "left_semi"))).rows
+
+    def tally(self, table: Table, rows: DataFrame, count: str = "inserted") -> None:
+        """Count rows for the log. By default, all that the load writes to a table is inserted."""
+        self._tallies[table.name, count] = rows
 
     def replace(self, load: Load, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` all that a table holds of these pulls."""
-        load.append(table, rows)
+        """Make ``rows`` all that a table of reports holds of these pulls."""
         if self.lake.folders(table):
-            load.retract(table, self.stored(table))
+            replace_matching(load, table, rows, self.dates, ["pull_id"])
+            self.tally(table, rows)
+        else:
+            load.append(table, rows)
 
     def append_raw(
-        self,
-        load: Load,
-        table: Table,
-        staged: DataFrame,
-        loaded_at: datetime | None,
-        within: Column | None = None,
-        varying: Sequence[str] = (),
-    ) -> DataFrame:
-        """Bring what a raw table holds of these pulls, or ``within`` a part of them, to ``staged``.
-
-        A row is known by its origin and by any ``varying`` columns, which other responses affect.
-        Returns the stored rows that are retracted.
-        """
-        loaded = table.loaded_rows()
-        retracted = stored = self.stored(loaded)
+        self, load: Load, table: Table, staged: DataFrame, loaded_at: datetime | None
+    ) -> None:
+        """Append those ``staged`` rows of unsettled answers whose origin is not stored yet."""
+        loaded, staged = table.loaded_rows(), self.unsettled(staged)
         if self.lake.folders(loaded):
-            identity = F.struct(*ORIGIN, *varying)
-            before, now = (rows.select(identity.alias("known")) for rows in (stored, staged))
-            covered = stored if within is None else stored.where(within)
-            retracted = covered.join(now, identity == F.col("known"), "left_anti")
-            staged = staged.join(before, identity == F.col("known"), "left_anti")
-        ordered = staged.join(self.pulls.rows.select("pull_id", "pull_order"), "pull_id")
-        order = ("pull_order", "pull_id", *RESPONSE_ORDER)
-        load.append(loaded, as_raw_rows(self.lake, table, ordered, order, loaded_at))
-        load.retract(loaded, retracted)
-        return retracted
-
-    def finish(self, load: Load, rejects: Sequence[DataFrame]) -> None:
-        """Store the rejects, and log every pull by what the load really wrote."""
-        step, states = self.step, self.pulls.rows.select(*_PULL_STATE)
-        self.replace(load, step.rejects, stacked([step.rejects.no_rows(self.lake.spark), *rejects]))
+            stored = self.stored(loaded).select(*ORIGIN).distinct().withColumn("known", F.lit(True))
+            known, staged = split_by_null(staged.join(stored, list(ORIGIN), "left"), "known")
+            self.tally(table, known, "already_stored")
+        load.append(loaded, as_raw_rows(self.lake, table, staged.join(self.dates, "pull_id"), loaded_at))
+
+    def finish(
+        self, load: Load, rejects: Sequence[DataFrame], settled: DataFrame | None = None
+    ) -> None:
+        """Note the responses as seen or ``settled``, store the rejects, and log every pull."""
+        step = self.step
+        noted = [self._new_items().withColumn("settled", F.lit(False))]
+        if settled is not None:
+            noted.append(step.items(self.unsettled(settled)).withColumn("settled", F.lit(True)))
+        load.append(step.ledger, stacked(noted).withColumn("scope", F.lit(step.scope)))
         names = [table.name for table in step.tables] or [step.name]
-        expected = states.withColumns(
-            {"table_name": F.explode(F.lit(names)), "stored": F.lit(False)}
-        )
-        problems = load.written(step.rejects).withColumn(
+        counted = {name: F.lit(None).cast("int") for name in _COUNTS}
+        expected = self.dates.withColumns({"table_name": F.explode(F.lit(names)), **counted})
+        problems = self._store_rejects(load, rejects).withColumn(
             "table_name", F.coalesce("skipped_in", F.lit(names[0]))
         )
-        stored = (
-            load.written(table).selectExpr("pull_id", f"'{name}' AS table_name", "true AS stored")
-            for name, table in zip(names, step.tables)
+        written = {(table.name, "inserted"): load.written(table) for table in step.tables if table in load}
+        tallies = (
+            rows.selectExpr("pull_id", f"'{name}' AS table_name", f"1 AS {count}")
+            for (name, count), rows in (written | self._tallies).items()
+            if name in names
         )
-        counts = stacked([expected, problems, *stored]).groupBy("pull_id", "table_name").agg(
-            *(F.max(name).alias(name) for name in _PULL_STATE[1:]),
+        counts = stacked([expected, problems, *tallies]).groupBy("pull_id", "table_name").agg(
             F.expr("count_if(fails_pull) = 0 AS ok"),
-            F.count_if("stored").alias("inserted"),
             F.count("skipped_in").alias("skipped"),
+            *(F.count(name).alias(name) for name in _COUNTS),
         )
-        self.replace(load, step.log, counts.withColumn("scope", F.lit(step.scope)))
+        run = {"run": load.name, "scope": step.scope, "catch_up": step.catch_up}
+        load.append(step.log, counts.withColumns({name: F.lit(v) for name, v in run.items()}))
+
+    def _new_items(self) -> DataFrame:
+        items = self.step.items(self.responses)
+        return items.join(self._seen, list(ORIGIN), "left_anti") if self._any_reopened else items
+
+    def _store_rejects(self, load: Load, rejects: Sequence[DataFrame]) -> DataFrame:
+        """Store and return the rejects of what was looked at, in place of its earlier ones."""
+        table = self.step.rejects
+        rows = self.unsettled(stacked([table.no_rows(self.lake.spark), *rejects]))
+        if not self._any_reopened:
+            load.append(table, rows)
+            return load.written(table)
+        looked_at = stacked([self.dates, self.unsettled(self.responses["pull_id", "response_id"])])
+        replace_matching(load, table, rows := load.shared(rows), looked_at, _REJECTED)
+        return rows
 
 
 def pulls_without(responses: DataFrame, rows: DataFrame) -> DataFrame:
@@ -171,15 +264,20 @@ def appended(lake: Lake, table: Table) -> DataFrame:
     return lake.read(table).where("pull_id IS NOT NULL")
 
 
+def pull_order() -> Column:
+    """A record's place among all pulled ones: by its pull's date and id, then in response order."""
+    return F.struct(F.col("pull_date").cast("string").alias("pull_date"), "pull_id", *RESPONSE_ORDER)
+
+
 def as_raw_rows(
-    lake: Lake, table: Table, staged: DataFrame, order: Sequence[str], loaded_at: datetime | None
+    lake: Lake, table: Table, staged: DataFrame, loaded_at: datetime | None
 ) -> DataFrame:
-    """Add ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``, rising with ``order``.
+    """Add ``pull_order``, ``etl_ingested_at`` and an ``ingest_id`` above all in ``table``.
 
-    The order matters because the rows of one load share their load time, and a later pull's
-    correction must still count as newer. It must be unique, so that a retried task numbers its
-    rows the same way. The ids hold for one action only: write the rows, then read them back.
+    The ids hold for one action only: write the rows, then read them back.
     """
-    ingest_id = F.monotonically_increasing_id() + (lake.greatest_id(table) + 1)
-    added = {"ingest_id": ingest_id, "etl_ingested_at": moment_literal(loaded_at)}
-    return staged.orderBy(*order).withColumns(added)
+    return staged.withColumns({
+        "pull_order": pull_order(),
+        "ingest_id": F.monotonically_increasing_id() + (lake.greatest_id(table) + 1),
+        "etl_ingested_at": moment_literal(loaded_at),
+    })

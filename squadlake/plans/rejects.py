@@ -18,7 +18,6 @@ def rejects_table(job: str) -> Table:
         """pull_id BIGINT, response_id BIGINT, pos INT, resource STRING, activity_id STRING,
         athlete_id STRING, tenant_id STRING, user_id STRING, status INT, reason STRING,
         content STRING, skipped_in STRING, fails_pull BOOLEAN""",
-        retract_by="pull_id",
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from squadlake.domain import accounts, cohort, tracking
 from squadlake.functions.text import folded
 from squadlake.plans.inputs import allowlist_of, entries_of
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import upsert
 from squadlake.sources.responses import ORIGIN, answers, list_records
 from squadlake.sources.roster_sheet import ignored_rows
 from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER, ROSTER_SHEET
 
+log = logging.getLogger(__name__)
+
 
 def roster_sheet_entries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -48,15 +52,18 @@ def roster_sync(
 
     Athletes who are no longer on a sheet stay, unless ``delete_missing`` is set. Returns the
     roster with the ``action`` taken for each row: ``inserted``, ``updated`` or ``kept``. The number
-    of upserted rows is logged and kept in the load history.
+    of upserted rows is logged.
     """
     lake = Lake(spark, data_dir, store_dir)
     before = lake.read(ROSTER)
     with lake.load("roster_sync") as load:
         entered = cohort.roster_rows(entries_of(lake), run_time)
-        (load.replace if delete_missing else load.upsert)(ROSTER, entered)
+        if delete_missing:
+            load.replace(ROSTER, entered)
+        entered = load.written(ROSTER) if delete_missing else upsert(load, ROSTER, entered)
+    log.info("upserted %d roster rows", entered.count())
     actions = (
-        load.written(ROSTER)
+        entered.select("strength_id")
         .join(before.selectExpr("strength_id", "'updated' AS action"), "strength_id", "left")
         .selectExpr("strength_id", "coalesce(action, 'inserted') AS action")
     )
@@ -103,5 +110,5 @@ def account_links_upsert(
     lake = Lake(spark, data_dir, store_dir)
     with lake.load("account_links") as load:
         changed = accounts.changed_links(lake.read(ACCOUNT_LINKS), lake.read(API_RESPONSES))
-        load.upsert(ACCOUNT_LINKS, changed)
+        upsert(load, ACCOUNT_LINKS, changed)
     return lake.read(ACCOUNT_LINKS)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import jumps, sensor, sensor_responses
-from squadlake.operators.keys import KeySet
-from squadlake.plans.increments import checksum
+from squadlake.plans.increments import files_ledger, new_files, rows_of_files
 from squadlake.plans.inputs import owners_of
 from squadlake.plans.rejects import reject, rejects_table
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import matching, upsert
 from squadlake.sources.responses import answers, is_good
 from squadlake.sources.tables import API_RESPONSES, JUMP_EVENTS, SENSOR_SAMPLES, Table, week_of
 
@@ -25,19 +25,17 @@ ARCHIVE = Table(
     SENSOR_SAMPLES.ddl,
     partition=week_of("ts"),
     sorted_by=(*sensor.STREAM, "ts", "cs"),
-    retract_by="to_json(array(activity_id, athlete_id))",
+    for_other_tools=True,
 )
-ARCHIVED_STREAMS = Table(
-    "sensor_archived_streams",
-    "activity_id STRING, athlete_id STRING, checksum BIGINT",
-    key=tuple(sensor.STREAM),
-)
-UNTIMED_ROWS = Table("sensor_untimed", SENSOR_SAMPLES.ddl, retract_by=ARCHIVE.retract_by)
+ARCHIVED_FILES = files_ledger(ARCHIVE)
+UNTIMED_ROWS = Table("sensor_untimed", SENSOR_SAMPLES.ddl, partition=week_of("synced_at"))
 MANIFEST = Table(
     "sensor_manifest",
     """activity_id STRING, athlete_id STRING, storage_url STRING, row_count BIGINT,
     stream_type STRING, first_at TIMESTAMP, last_at TIMESTAMP, synced_at TIMESTAMP""",
     key=tuple(sensor.STREAM),
+    partition=week_of("first_at"),
+    lookup=tuple(sensor.STREAM),
 )
 BUCKETS = Table(
     "sensor_buckets",
@@ -86,27 +84,28 @@ def sensor_archive_manifest(
 ) -> DataFrame:
     """Archive the distinct samples as Parquet files, and return a manifest of the streams.
 
-    Only streams that are new or have changed are written, into folders by week, and their earlier
-    copies are retracted. ``storage_url`` names a stream's one file, or else a folder with all of
-    them. The manifest is counted from the written files and appears together with them. Rows
-    without a time go to ``sensor_untimed``. A stream that leaves the input stays in the archive.
+    Only input files that are new or have changed are read. Their samples are compared with those
+    archived for the same weeks and streams, and the rest are appended, so the archive only grows.
+    ``storage_url`` names a stream's one file, or else a folder with all of them. The manifest is
+    counted from the written files and appears together with them. The distinct rows without a time
+    go to ``sensor_untimed``.
     """
     lake = Lake(spark, data_dir, store_dir)
-    readings = lake.read(SENSOR_SAMPLES)
-    present = readings.groupBy(*sensor.STREAM).agg(checksum(*readings.columns).alias("checksum"))
-    archived = lake.read(ARCHIVED_STREAMS)
-    changed = KeySet(present.join(archived, archived.columns, "left_anti"), sensor.STREAM)
-    if changed.is_empty:
+    if (files := new_files(lake, SENSOR_SAMPLES, ARCHIVED_FILES)).is_empty:
         return lake.read(MANIFEST)
-    readings = changed.keep(readings)
+    readings = rows_of_files(lake, SENSOR_SAMPLES, files)
+
+    def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
+        week = f"coalesce({table.partition}, 0)"
+        return rows.subtract(matching(lake, table, rows, [*sensor.STREAM, week]))
+
     with lake.load(ARCHIVE.name) as load:
-        load.append(ARCHIVE, sensor.samples(readings))
-        load.append(UNTIMED_ROWS, readings.where(~sensor.has_time()))
-        load.upsert(ARCHIVED_STREAMS, changed.rows)
-        for table in (ARCHIVE, UNTIMED_ROWS):
-            load.retract(table, changed.keep(archived))
-        written = load.written(ARCHIVE).withColumn("file", F.col("_metadata.file_path"))
-        load.upsert(MANIFEST, sensor.manifest(written), replacing=changed.keep(lake.read(MANIFEST)))
+        load.append(ARCHIVE, not_yet_in(ARCHIVE, readings.where(sensor.has_time())))
+        load.append(UNTIMED_ROWS, not_yet_in(UNTIMED_ROWS, readings.where(~sensor.has_time())))
+        load.append(ARCHIVED_FILES, files.rows)
+        added = load.shared(sensor.manifest(load.written(ARCHIVE), F.col("_metadata.file_path")))
+        listed = matching(lake, MANIFEST, added, sensor.STREAM)
+        upsert(load, MANIFEST, sensor.merge_manifests(added.unionByName(listed)))
     return lake.read(MANIFEST)
 
 

@@ -15,13 +15,14 @@ from squadlake.functions.times import as_utc
 from squadlake.operators.latest import merge_newest
 from squadlake.plans.increments import next_increment
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import matching, rebuild, upsert
 from squadlake.sources.tables import (
     ATHLETE_IDENTITY,
+    PULL_ORDER,
     STATS_RAW,
     STRENGTH_SETS,
     WEARABLE_RAW,
     Table,
-    bucket_of,
     week_of,
 )
 
@@ -31,7 +32,10 @@ STATS_SILVER = Table(
     etl_ingested_at TIMESTAMP, day DATE, total_player_load DOUBLE, total_distance DOUBLE,
     n_versions BIGINT, first_ingested_at TIMESTAMP""",
     key=stats.STATS_KEY,
-    partition=bucket_of("activity_id"),
+    added=PULL_ORDER,
+    partition=week_of("day"),
+    lookup=("activity_id",),
+    sorted_by=stats.STATS_KEY,
 )
 SETS_SILVER = Table(
     "strength_sets_silver",
@@ -45,6 +49,7 @@ WEARABLE_DAILY = Table(
     resting_heart_rate DOUBLE, hrv DOUBLE, day_strain DOUBLE, n_workouts BIGINT""",
     key=("user_id", "day"),
     partition=week_of("day"),
+    sorted_by=("user_id", "day"),
 )
 WEARABLE_RECORDS = Table(
     "wearable_daily_records",
@@ -52,7 +57,10 @@ WEARABLE_RECORDS = Table(
     ingest_id BIGINT, day DATE, start TIMESTAMP, end TIMESTAMP, nap BOOLEAN, recovery_score DOUBLE,
     resting_heart_rate DOUBLE, hrv DOUBLE, strain DOUBLE""",
     key=wearable.RECORD_KEY,
-    partition=bucket_of("user_id"),
+    added=PULL_ORDER,
+    partition=week_of("day"),
+    lookup=wearable.RECORD_KEY,
+    sorted_by=("user_id", "day"),
 )
 
 
@@ -67,7 +75,8 @@ def stats_silver_merge(
 
     A long history can go in as several loads, cut by load time at ``cuts``; the result does not
     depend on them. A stopped run goes on from its last finished load, and a repeated one finds
-    nothing to do. Returns the merged table.
+    nothing to do. Only the weeks that hold a load's activities are read and written again. Returns
+    the merged table.
     """
     lake = Lake(spark, data_dir, store_dir)
     raw, totals = lake.read(STATS_RAW), {"n_versions": operator.add, "first_ingested_at": F.least}
@@ -78,11 +87,11 @@ def stats_silver_merge(
             new.record(load)
             arrived = stats.silver_stats(new.rows)
             if new.is_whole:
-                load.upsert(STATS_SILVER, arrived, replacing=lake.read(STATS_SILVER))
+                upsert(load, STATS_SILVER, arrived, replacing=lake.read(STATS_SILVER))
             else:
-                stored = lake.read_matching(STATS_SILVER, new.rows, ["activity_id"])
-                load.upsert(STATS_SILVER, merge_newest(stored, arrived, STATS_SILVER.key, totals))
-    return lake.read(STATS_SILVER)
+                stored = matching(lake, STATS_SILVER, new.rows, ["activity_id"])
+                upsert(load, STATS_SILVER, merge_newest(stored, arrived, STATS_SILVER.key, totals))
+    return lake.read(STATS_SILVER).drop("pull_order")
 
 
 def strength_sets_silver(
@@ -109,18 +118,15 @@ def wearable_daily_metrics(
     with lake.load(WEARABLE_DAILY.name) as load:
         new.record(load)
         arrived = wearable.daily_records(new.rows)
-        if new.is_whole:
-            load.replace(WEARABLE_RECORDS, arrived)
+        if new.is_whole or not lake.folders(WEARABLE_RECORDS):
+            rebuild(load, WEARABLE_RECORDS, arrived)
             records, outdated = load.written(WEARABLE_RECORDS), lake.read(WEARABLE_DAILY)
         else:
-            earlier = load.shared(lake.read_matching(WEARABLE_RECORDS, new.rows, ["user_id"]))
-            load.upsert(WEARABLE_RECORDS, merge_newest(earlier, arrived, key, {}))
-            merged = load.written(WEARABLE_RECORDS)
-            touched = (
-                merged.unionByName(earlier.join(merged, key, "left_semi")).dropna(subset="day")
-            )
-            records = merged.unionByName(earlier.join(merged, key, "left_anti"))
-            records = records.join(touched, day, "left_semi")
-            outdated = lake.read_matching(WEARABLE_DAILY, touched, day)
-        load.upsert(WEARABLE_DAILY, wearable.daily_metrics(records), replacing=outdated)
+            earlier = load.shared(matching(lake, WEARABLE_RECORDS, new.rows, key))
+            merged = upsert(load, WEARABLE_RECORDS, merge_newest(earlier, arrived, key, {}))
+            touched = merged.unionByName(earlier).dropna(subset="day")
+            others = matching(lake, WEARABLE_RECORDS, touched, day).join(merged, key, "left_anti")
+            records = merged.unionByName(others)
+            outdated = matching(lake, WEARABLE_DAILY, touched, day)
+        upsert(load, WEARABLE_DAILY, wearable.daily_metrics(records), replacing=outdated)
     return lake.read(WEARABLE_DAILY)

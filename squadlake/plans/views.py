@@ -16,30 +16,36 @@ from squadlake.sources.tables import (
     STATS_RAW,
     STRENGTH_SETS,
     WEARABLE_RAW,
+    Table,
 )
 
 
+def _raw_rows(lake: Lake, table: Table) -> DataFrame:
+    return lake.read(table).drop("pull_order")
+
+
 def stats_flat_view(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The common fields of the raw stats documents as typed columns. An unfit value is null."""
-    return stats.flat_stats(Lake(spark, data_dir, store_dir).read(STATS_RAW))
+    return stats.flat_stats(_raw_rows(Lake(spark, data_dir, store_dir), STATS_RAW))
 
 
 def cohort_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The raw stats of the approved roster, matched by athlete id or by jersey."""
     lake = Lake(spark, data_dir, store_dir)
-    return cohort.rostered_stats(*map(lake.read, (STATS_RAW, ATHLETE_IDENTITY, ROSTER)))
+    people = map(lake.read, (ATHLETE_IDENTITY, ROSTER))
+    return cohort.rostered_stats(_raw_rows(lake, STATS_RAW), *people)
 
 
 def cohort_sets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The raw lifted sets of the approved roster."""
     lake = Lake(spark, data_dir, store_dir)
-    return cohort.rostered_sets(lake.read(STRENGTH_SETS), lake.read(ROSTER))
+    return cohort.rostered_sets(_raw_rows(lake, STRENGTH_SETS), lake.read(ROSTER))
 
 
 def cohort_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The raw profiles of the approved roster, once per roster row that names them."""
     lake = Lake(spark, data_dir, store_dir)
-    return cohort.rostered_profiles(lake.read(PROFILES_RAW), lake.read(ROSTER))
+    return cohort.rostered_profiles(_raw_rows(lake, PROFILES_RAW), lake.read(ROSTER))
 
 
 def cohort_wearable(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,7 +54,8 @@ def cohort_wearable(spark: SparkSession, data_dir: str, store_dir: str | None =
     Also registers one view per resource: ``cohort_sleep``, ``cohort_workout`` and so on.
     """
     lake = Lake(spark, data_dir, store_dir)
-    rows = cohort.rostered_wearable(*map(lake.read, (WEARABLE_RAW, ACCOUNT_LINKS, ROSTER)))
+    people = map(lake.read, (ACCOUNT_LINKS, ROSTER))
+    rows = cohort.rostered_wearable(_raw_rows(lake, WEARABLE_RAW), *people)
     for resource in PAGED_RESOURCES:
         rows.where(F.col("resource") == resource).createOrReplaceTempView(f"cohort_{resource}")
     return rows

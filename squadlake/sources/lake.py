@@ -1,10 +1,9 @@
 """Reading and writing tables so that a stopped job leaves nothing half done.
 
 A *load* writes each of its tables to a new folder, ``<store_dir>/<table>/load=<name>``, and then
-creates the marker ``<store_dir>/_loads/<name>``, which reports its row counts. Readers skip folders
-without a marker, so all tables of a load appear at once or not at all. Nothing is ever
-overwritten or deleted. JSON and CSV files are read by tools that know no markers, so when such a
-table is replaced, its other folders move to ``<store_dir>/_replaced``.
+creates the marker ``<store_dir>/_loads/<name>``. The marker names the folders that make up each of
+those tables from then on, so they all change at once or not at all, and reading a table is a plain
+scan of its folders. No file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
@@ -23,21 +22,14 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.filesystem import Location
+from squadlake.functions.documents import json_line
 from squadlake.operators.frames import stacked
-from squadlake.operators.keys import KeySet
-from squadlake.operators.latest import newest_per_key
 from squadlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Ends the name of a folder that holds a whole table and so hides all earlier rows.
-_WHOLE = ".whole"
-
-# Ends the name of a folder that hides the earlier rows of just those partitions that it holds.
-_PARTS = ".parts"
-
-# A partition of an upserted table is rewritten once readers would have to merge more than this.
-MAX_UPSERT_FOLDERS = 32
+# Stands among a table's folders for its delivered files.
+DELIVERY = "delivery"
 
 HISTORY = Table("history", "load STRING, finished_at TIMESTAMP, table_name STRING, n_rows BIGINT")
 
@@ -54,7 +46,7 @@ class Lake:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.store_dir = str(store_dir).rstrip("/") if store_dir else session.new_folder(spark)
-        self._markers = Location(spark, f"{self.store_dir}/_loads")
+        self._markers = self._at("_loads")
 
     def delivered_path(self, table: Table) -> str:
         """The file or folder that holds a delivered table."""
@@ -70,54 +62,29 @@ class Lake:
         session.size_shuffles_for(self.spark, session.input_bytes(rows))
         return rows
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later loads of a Parquet table do not change the result."""
-        return self._read(table, lambda rows: rows)
+    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its folders. Later loads do not change the result."""
+        return self.read_with_folders(table, folders).drop("folder")
+
+    def read_with_folders(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of :meth:`read`, each with the ``folder`` that holds it."""
+        folders = self.folders(table) if folders is None else folders
+        sources = []
+        if stored := [folder for folder in folders if folder != DELIVERY]:
+            name = "'load=' || load" + (" || '/part=' || part" if table.partition else "")
+            sources.append(self._scan(table, stored).selectExpr(*table.columns, f"{name} AS folder"))
+        if DELIVERY in folders:
+            added = {field.name: F.lit(None).cast(field.dataType) for field in table.added_fields}
+            sources.append(self.delivered(table).withColumns(added | {"folder": F.lit(DELIVERY)}))
+        return stacked(sources or [table.no_rows(self.spark).withColumn("folder", F.lit(""))])
 
-    def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of ``rows`` in ``keys``; see :class:`KeySet`.
+    def folders(self, table: Table) -> list[str]:
+        """The names of the folders that make up the table, oldest first."""
+        return [name for name in self._named(table.name) if table.delivered or name != DELIVERY]
 
-        Only their partitions are read, and only their versions are merged. So ``keys`` must be
-        key columns if the table has a key, and must include those that its partition uses.
-        """
-        if not table.delivered and not self.folders(table):
-            return table.no_rows(self.spark)
-        wanted = KeySet(rows.select(*keys), parts=F.collect_set(F.expr(table.partition or "0")))
-        in_parts = F.col("part").isin(*wanted.totals["parts"]) if table.partition else F.lit(True)
-        return self._read(table, lambda stored: wanted.keep(stored.where(in_parts)))
-
-    def _read(self, table: Table, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        folders = self.folders(table)
-        delivered = self._uses_delivery(table, folders)
-        layers = self._layers(table, folders)
-        paths = [path for versions in layers.values() for path in versions]
-        sources = [_scan(self, table, paths)] if paths else []
-        sources += [self.delivered(table)] if delivered else []
-        if not sources:
-            return table.no_rows(self.spark)
-        rows = narrowed(stacked(sources))
-        if not paths:
-            return rows
-        if table.key and delivered + max(map(len, layers.values())) > 1:
-            rows = newest_per_key(rows, table.key, ["load"])
-        if table.retract_by and (retractions := self.folders(table.retractions)):
-            later = _scan(self, table.retractions, retractions).withColumnRenamed("load", "later")
-            hidden = f"string({table.retract_by}) = retracted AND coalesce(load, '') < later"
-            rows = rows.join(later, F.expr(hidden), "left_anti")
-        return _present(rows, table)
-
-    def _layers(self, table: Table, folders: list[str]) -> dict[int | None, list[str]]:
-        """The live folders of each partition that is merged on its own, or else of the table."""
-        if not (table.key and table.partition):
-            return {None: folders}
-        layers: dict[int | None, list[str]] = {}
-        for folder in folders:
-            for name in Location(self.spark, folder).names():
-                if name.startswith("part="):
-                    part = int(name.removeprefix("part="))
-                    earlier = [] if folder.endswith(_PARTS) else layers.get(part, [])
-                    layers[part] = [*earlier, f"{folder}/{name}"]
-        return layers
+    def holds(self, table: Table) -> bool:
+        """Whether a finished load has written the table, even without rows."""
+        return self._last_marker(table.name) is not None
 
     def greatest_id(self, table: Table) -> int:
         """The greatest ``ingest_id`` of a raw table, and at least 0.
@@ -125,31 +92,18 @@ class Lake:
         The last load's ids are looked at first. With that floor the other files are dismissed by
         their statistics.
         """
-        greatest = 0
-        everything = replace(table, delivered=self.was_delivered(table), retract_by=None)
-        last_load = (_scan(self, table, [folder]) for folder in self.folders(table)[-1:])
-        for rows in (*last_load, self.read(everything)):
-            above = rows.where(F.col("ingest_id") > greatest)
+        greatest, folders = 0, self.folders(replace(table, delivered=self.was_delivered(table)))
+        for some in filter(None, (folders[-1:], folders[:-1])):
+            above = self.read(table, some).where(F.col("ingest_id") > greatest)
             greatest = above.agg(F.max("ingest_id")).first()[0] or greatest
         return greatest
 
     def missing_columns(self, table: Table) -> list[str]:
         """The columns that a delivered table's files lack, unless it was replaced since."""
-        if not self._uses_delivery(table, self.folders(table)):
+        if DELIVERY not in self.folders(table):
             return []
         present = self.spark.read.parquet(self.delivered_path(table)).columns
-        return [name for name in table.columns if name not in present]
-
-    def folders(self, table: Table) -> list[str]:
-        """The finished folders that make up the table, oldest first."""
-        root = f"{self.store_dir}/{table.name}"
-        names = Location(self.spark, root).names()
-        finished = {f"load={name}" for name in self._markers.names()} if names else set()
-        live: list[str] = []
-        for name in names:
-            if name.removesuffix(_WHOLE).removesuffix(_PARTS) in finished:
-                live = [name] if name.endswith(_WHOLE) else [*live, name]
-        return [f"{root}/{name}" for name in live]
+        return [name for name in self.delivered(table).columns if name not in present]
 
     def has_load(self, label: str) -> bool:
         """Whether a load with this label has finished."""
@@ -160,12 +114,25 @@ class Lake:
         markers = [f"{self.store_dir}/_loads/{name}" for name in self._markers.names()]
         if not markers:
             return HISTORY.no_rows(self.spark)
+        counts = "transform_values(from_json(value, 'MAP<STRING, STRUCT<n: BIGINT>>'), (_, t) -> t.n)"
         return self.spark.read.text(markers).selectExpr(
             "_metadata.file_name AS load",
             "_metadata.file_modification_time AS finished_at",
-            "explode(from_json(value, 'MAP<STRING, BIGINT>')) AS (table_name, n_rows)",
+            f"explode({counts}) AS (table_name, n_rows)",
         )
 
+    def unused_folders(self) -> list[str]:
+        """The paths that were replaced or never finished, and may go while no job is running."""
+        unused = []
+        for table in self._at().names():
+            used = set(self._named(table))
+            in_part = {name.partition("/")[0] for name in used} - used
+            for load in (name for name in self._at(table).names() if name.startswith("load=")):
+                parts = (part for part in self._at(table, load).names() if part.startswith("part="))
+                names = [f"{load}/{part}" for part in parts] if load in in_part else [load]
+                unused += [f"{self.store_dir}/{table}/{name}" for name in names if name not in used]
+        return unused
+
     @contextmanager
     def load(self, label: str) -> Iterator[Load]:
         """Run the writes of a ``with`` block side by side, and show them once all are done."""
@@ -173,31 +140,14 @@ class Lake:
         with ExitStack() as cleanup, ThreadPoolExecutor() as pool:
             load = Load(self, name, pool, cleanup)
             yield load
-            counts = load.row_counts()
-        Location(self.spark, f"{self.store_dir}/_loads/{name}").create(json.dumps(counts))
-        log.info("%s wrote %s to %s", label, counts, self.store_dir)
-        for table in load.upserted:
-            self._compact(table)
-        for table in load.replaced:
-            if table.format != "parquet":
-                self._set_aside_earlier(table, f"load={name}{_WHOLE}")
-
-    def _compact(self, table: Table) -> None:
-        layers = self._layers(table, self.folders(table))
-        crowded = [part for part, folders in layers.items() if len(folders) > MAX_UPSERT_FOLDERS]
-        if crowded == [None]:
-            self.publish(table, self.read(table))
-        elif crowded:
-            merged = self._read(table, lambda rows: rows.where(F.col("part").isin(*crowded)))
-            with self.load(table.name) as load:
-                load.replace_partitions(table, merged)
-
-    def _set_aside_earlier(self, table: Table, present: str) -> None:
-        root = f"{self.store_dir}/{table.name}"
-        for name in Location(self.spark, root).names():
-            if name.startswith("load=") and name != present:
-                aside = Location(self.spark, f"{self.store_dir}/_replaced/{table.name}/{name}")
-                Location(self.spark, f"{root}/{name}").move_to(aside)
+            marker = load.marker()
+        draft = self._at("_drafts", name)
+        draft.create(json.dumps(marker))
+        draft.move_to(self._at("_loads", name))
+        log.info("%s wrote %s to %s", label, load.row_counts(), self.store_dir)
+        for table in load.tables:
+            if table.for_other_tools:
+                self._set_aside_unused(table)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of a table, and return them as stored."""
@@ -205,117 +155,105 @@ class Lake:
             load.replace(table, rows)
         return load.written(table)
 
-    @staticmethod
-    def _uses_delivery(table: Table, folders: list[str]) -> bool:
-        return table.delivered and not (folders and folders[0].endswith(_WHOLE))
+    def _at(self, *names: str) -> Location:
+        return Location(self.spark, "/".join((self.store_dir, *names)))
+
+    def _last_marker(self, table_name: str) -> Location | None:
+        loads = (name for name in self._at(table_name).names()[::-1] if name.startswith("load="))
+        markers = (self._at("_loads", name.removeprefix("load=")) for name in loads)
+        return next(filter(Location.exists, markers), None)
+
+    def _named(self, table_name: str) -> list[str]:
+        marker = self._last_marker(table_name)
+        return json.loads(marker.read())[table_name]["folders"] if marker else [DELIVERY]
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        root = f"{self.store_dir}/{table.name}"
+        place = "load STRING, part BIGINT" if table.partition else "load STRING"
+        return (
+            self.spark.read.format(table.format)
+            .schema(f"{table.stored_ddl}, {place}")
+            .options(basePath=root, **table.options, **table.read_options)
+            .load([f"{root}/{folder}" for folder in folders])
+        )
+
+    def _set_aside_unused(self, table: Table) -> None:
+        """Leave only a table's own folders under its name, for tools that know no markers."""
+        used = {folder.partition("/")[0] for folder in self.folders(table)}
+        for name in self._at(table.name).names():
+            if name.startswith("load=") and name not in used:
+                self._at(table.name, name).move_to(self._at("_replaced", table.name, name))
 
 
 class Load:
     """The writes of one load, at most one per table. Each starts at once, in the background."""
 
     def __init__(self, lake: Lake, name: str, pool: Executor, cleanup: ExitStack) -> None:
+        self.lake = lake
         self.name = name
-        self.upserted: list[Table] = []
-        self.replaced: list[Table] = []
-        self._lake = lake
+        self.tables: list[Table] = []
+        self._folder = f"load={name}"
         self._pool = pool
         self._cleanup = cleanup
-        self._writes: dict[str, tuple[str, Future[int]]] = {}
+        self._writes: dict[str, Future[dict]] = {}
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._writes
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes read, until the load ends."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Columns are matched by name; those that ``rows`` lacks are null."""
-        self._start(table, _conformed(rows, table))
+    def append(self, table: Table, rows: DataFrame, in_place_of: Collection[str] = ()) -> None:
+        """Add rows, optionally in place of some of the table's folders.
+
+        Columns are matched by name; those that ``rows`` lacks are null.
+        """
+        if table in self:
+            raise ValueError(f"this load has already written {table.name}")
+        kept = [name for name in self.lake._named(table.name) if name not in in_place_of]
+        write = inheritable_thread_target(self.lake.spark)(self._write)
+        self.tables.append(table)
+        self._writes[table.name] = self._pool.submit(write, table, table.conformed(rows), kept)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.replaced.append(table)
-        self._start(table, _conformed(rows, table), _WHOLE)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of those partitions of a keyed table that they fall into."""
-        self._start(table, _conformed(rows, table), _PARTS)
-
-    def retract(self, table: Table, rows: DataFrame) -> None:
-        """Hide the rows from before this load that equal one of ``rows`` in ``retract_by``."""
-        if (table.delivered or self._lake.folders(table)) and not rows.isEmpty():
-            values = rows.selectExpr(f"string({table.retract_by}) AS retracted").distinct()
-            self._start(table.retractions, values)
-
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or overwrite rows by the table's key. Only these rows are written.
-
-        ``replacing`` names the stored rows that ``rows`` take the place of. Those among them
-        whose key does not come again are removed, and those that come again unchanged are
-        left alone.
-        """
-        rows = _conformed(rows, table)
-        if replacing is not None:
-            values = [name for name in table.columns if name not in table.key]
-            before = replacing.select(*table.key, F.struct(*values).alias("before"))
-            rows = (
-                rows.select(*table.key, F.struct(*values).alias("after"))
-                .join(before, list(table.key), "full")
-                .where("after IS DISTINCT FROM before")
-                .selectExpr(*table.key, "after.*", "after IS NULL AS removed")
-            )
-        self.upserted.append(table)
-        self._start(table, rows)
+        self.append(table, rows, in_place_of={DELIVERY, *self.lake.folders(table)})
 
     def written(self, table: Table) -> DataFrame:
         """What this load has written to a table, read back from its files."""
-        folder, write = self._writes[table.name]
-        write.result()
-        return _present(_scan(self._lake, table, [folder]), table)
+        self._writes[table.name].result()
+        return self.lake._scan(table, [self._folder]).select(table.columns)
+
+    def marker(self) -> dict[str, dict]:
+        """Per table, the ``n`` rows written and its ``folders`` now, once all writes are done."""
+        return {name: write.result() for name, write in self._writes.items()}
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows written to each table, once all writes are done."""
-        return {name: write.result() for name, (_, write) in self._writes.items()}
-
-    def _start(self, table: Table, rows: DataFrame, suffix: str = "") -> None:
-        if table.name in self._writes:
-            raise ValueError(f"this load has already written {table.name}")
-        folder = f"{self._lake.store_dir}/{table.name}/load={self.name}{suffix}"
-        in_same_job_group = inheritable_thread_target(self._lake.spark)
-        write = self._pool.submit(in_same_job_group(_write), self._lake, table, rows, folder)
-        self._writes[table.name] = (folder, write)
-
-
-def _scan(lake: Lake, table: Table, folders: list[str]) -> DataFrame:
-    bookkeeping = "removed BOOLEAN, load STRING" if table.key else "load STRING"
-    bookkeeping += ", part BIGINT" if table.partition else ""
-    return (
-        lake.spark.read.format(table.format)
-        .schema(f"{table.ddl}, {bookkeeping}")
-        .options(basePath=f"{lake.store_dir}/{table.name}", **table.options, **table.read_options)
-        .load(folders)
-    )
-
-
-def _present(rows: DataFrame, table: Table) -> DataFrame:
-    return (rows.where("removed IS NOT TRUE") if table.key else rows).selectExpr(*table.columns)
-
-
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    sources = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(*(
-        f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-        for f in table.schema
-    ))
-
-
-def _write(lake: Lake, table: Table, rows: DataFrame, folder: str) -> int:
-    if table.partition:
-        rows = rows.selectExpr("*", f"bigint({table.partition}) AS part").hint("rebalance", "part")
-        rows = rows.sortWithinPartitions("part", *table.sorted_by)
-    seen = Observation()
-    writer = rows.observe(seen, F.count("*").alias("rows")).write
-    writer = writer.partitionBy("part") if table.partition else writer
-    writer.format(table.format).options(**table.options).save(folder)
-    if metrics := session.observed(seen):
-        return metrics["rows"]
-    return _scan(lake, table, [folder]).count()
+        return {name: written["n"] for name, written in self.marker().items()}
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> dict:
+        count = self._save(table, rows)
+        folders = [self._folder] if count else []
+        if table.partition and table.format == "parquet":
+            names = self.lake._at(table.name, self._folder).names()
+            folders = [f"{self._folder}/{name}" for name in names if name.startswith("part=")]
+        return {"n": count, "folders": kept + folders}
+
+    def _save(self, table: Table, rows: DataFrame) -> int:
+        if table.verbatim:
+            rows = rows.select(json_line(rows.columns, table.verbatim))
+        if table.partition:
+            rows = rows.withColumn("part", table.part()).hint("rebalance", "part")
+        if order := ["part"] * bool(table.partition) + list(table.sorted_by):
+            rows = rows.sortWithinPartitions(*order)
+        seen, folder = Observation(), (table.name, self._folder)
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**table.write_options)
+        writer = writer.partitionBy("part") if table.partition else writer
+        writer.save("/".join((self.lake.store_dir, *folder)), "text" if table.verbatim else table.format)
+        if table.verbatim:
+            self.lake._at(*folder).change_suffixes(".txt", f".{table.format}")
+        metrics = session.observed(seen)
+        return metrics["rows"] if metrics else self.lake._scan(table, [self._folder]).count()

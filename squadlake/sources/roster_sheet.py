@@ -113,3 +113,13 @@ def sheet_entries(sheets: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS)
         find_uuid("tracking_id").alias("tracking_id"),
         without_placeholder("jersey", placeholders).alias("jersey"),
     )
+
+
+def roster_entries(roster: DataFrame) -> DataFrame:
+    """The rows of the synced roster as entries, cleaned like sheet cells. None has a tracking id."""
+    return roster.select(
+        "strength_id",
+        find_uuid("profile_id").alias("profile_id"),
+        F.lit(None).cast("string").alias("tracking_id"),
+        without_placeholder("jersey").alias("jersey"),
+    )

@@ -7,17 +7,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-# Changing this makes existing stores unreadable.
-KEY_BUCKETS = 16
+# Where a pulled row stands among all others. It decides what is newest before any load time does.
+PULL_ORDER = """pull_order STRUCT<pull_date: STRING, pull_id: BIGINT, page: INT,
+    response_id: BIGINT, pos: INT>"""
 
-
-def bucket_of(column: str) -> str:
-    """A :attr:`Table.partition` by the hash of a column."""
-    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+# Filters that fit their row group, and are sharp enough to be asked for hundreds of values.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "0.0001",
+    "parquet.enable.dictionary#{}": "false",
+    "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "8",
+}
 
 
 def week_of(moment: str) -> str:
@@ -29,33 +35,71 @@ def week_of(moment: str) -> str:
 class Table:
     """A table's name, columns and file layout.
 
-    A table with a ``key`` is upserted and holds one row per key; any other is appended to.
-    A ``delivered`` table starts out with the rows of ``<data_dir>/<name>.parquet``.
+    A table with a ``key`` holds one row per key. A ``delivered`` table starts out with the rows of
+    ``<data_dir>/<name>.parquet``, in which the ``added`` columns are null.
 
-    ``partition`` is SQL for an integer that picks each row's sub-folder; in a table with a key it
-    may use only key columns. ``retract_by`` is SQL for the value by which a later load can take
-    appended rows back.
+    ``partition`` is SQL for an integer that picks each row's sub-folder. Where rows are sought by
+    something that does not tell their partition, ``lookup`` is SQL for that, and a
+    :attr:`directory` is kept. A ``bloom_filtered`` column lets a search for few values skip most
+    files. The ``verbatim`` column of a JSON table holds JSON text, which is written as it is. A
+    table ``for_other_tools`` has nothing but its present files under its name.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     delivered: bool = False
+    added: str | None = None
     partition: str | None = None
+    lookup: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
-    retract_by: str | None = None
+    bloom_filtered: str | None = None
+    verbatim: str | None = None
+    for_other_tools: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, {self.added}" if self.added else self.ddl
+
     @cached_property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return StructType.fromDDL(self.stored_ddl)
+
+    @cached_property
+    def added_fields(self) -> StructType:
+        return StructType.fromDDL(self.added) if self.added else StructType()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        filters = _BLOOM_FILTER.items() if self.bloom_filtered else ()
+        return {name.format(self.bloom_filtered): value for name, value in filters} | self.options
+
+    @cached_property
+    def directory(self) -> Table:
+        """For the hash of each ``lookup`` value, the partitions that have held it."""
+        return Table(
+            f"{self.name}_directory", "lookup_hash BIGINT, home BIGINT", bloom_filtered="lookup_hash"
+        )
+
+    def part(self) -> Column:
+        """The number of a row's partition, which is 0 where ``partition`` gives none."""
+        return F.expr(f"coalesce(bigint({self.partition or 0}), 0)")
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Rows in this table's columns, matched by name. Those that they lack are null."""
+        sources = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(*(
+            f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in self.schema
+        ))
+
     def constant_rows(self, spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
         """A handful of given rows, such as a model's weights, in this table's columns."""
         parsed = F.from_json(F.lit(json.dumps(rows, default=str)), ArrayType(self.schema))
@@ -65,15 +109,10 @@ class Table:
         """An empty frame in this table's columns. Spark plans joins and unions with it away."""
         return self.constant_rows(spark, []).limit(0)
 
-    @cached_property
-    def retractions(self) -> Table:
-        """The values of ``retract_by`` whose earlier rows no longer count."""
-        return Table(f"{self.name}_retractions", "retracted STRING")
-
     def loaded_rows(self) -> Table:
         """The rows that jobs have appended to a raw table, with the response each came from."""
         origin = "pull_id BIGINT, response_id BIGINT, pos INT"
-        return replace(self, ddl=f"{self.ddl}, {origin}", delivered=False)
+        return replace(self, added=f"{self.added}, {origin}", delivered=False)
 
 
 API_RESPONSES = Table(
@@ -119,7 +158,7 @@ STATS_RAW = Table(
     """ingest_id BIGINT, activity_id STRING, athlete_id STRING, athlete_key STRING,
     stats_payload STRING, synced_at TIMESTAMP, etl_ingested_at TIMESTAMP""",
     delivered=True,
-    retract_by="ingest_id",
+    added=PULL_ORDER,
 )
 
 STRENGTH_SETS = Table(
@@ -131,7 +170,7 @@ STRENGTH_SETS = Table(
     mean_watts_per_kg DOUBLE, peak_watts_per_kg DOUBLE, velocity_zone STRING,
     activity_name STRING, activity_reference STRING, raw STRING, etl_ingested_at TIMESTAMP""",
     delivered=True,
-    retract_by="ingest_id",
+    added=PULL_ORDER,
 )
 
 PROFILES_RAW = Table(
@@ -141,7 +180,7 @@ PROFILES_RAW = Table(
     group_id STRING, being_merged_with_profile_id STRING, being_merged_with_expiry_utc TIMESTAMP,
     raw STRING, etl_ingested_at TIMESTAMP""",
     delivered=True,
-    retract_by="ingest_id",
+    added=PULL_ORDER,
 )
 
 WEARABLE_RAW = Table(
@@ -149,7 +188,7 @@ WEARABLE_RAW = Table(
     """ingest_id BIGINT, resource STRING, user_id STRING, record_id STRING, payload STRING,
     etl_ingested_at TIMESTAMP""",
     delivered=True,
-    retract_by="ingest_id",
+    added=PULL_ORDER,
 )
 
 JUMP_EVENTS = Table(
@@ -157,7 +196,8 @@ JUMP_EVENTS = Table(
     """activity_id STRING, athlete_id STRING, event_time TIMESTAMP, jump_attribute DOUBLE,
     jump_height DOUBLE, synced_at TIMESTAMP""",
     delivered=True,
-    retract_by="to_json(array(lower(trim(activity_id)), lower(trim(athlete_id))))",
+    partition=week_of("event_time"),
+    lookup=("lower(trim(activity_id))", "lower(trim(athlete_id))"),
 )
 
 SENSOR_SAMPLES = Table(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from squadlake.domain import jumps, sensor
 from squadlake.domain.sensor import STREAM
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table, bucket_of, week_of
+from squadlake.sources.merging import matching, upsert
+from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table, week_of
 from squadlake.streaming.batches import arriving, store_new_batches
 
 COUNTED_SAMPLES = Table(
@@ -35,7 +36,8 @@ BOUTS = Table(
     """activity_id STRING, athlete_id STRING, start_at TIMESTAMP, end_at TIMESTAMP,
     n_jumps BIGINT, n_heights BIGINT, sum_height DOUBLE, max_height DOUBLE""",
     key=(*STREAM, "start_at"),
-    partition=bucket_of("activity_id"),
+    partition=week_of("start_at"),
+    lookup=tuple(STREAM),
 )
 
 
@@ -47,7 +49,7 @@ def _not_yet_counted(
     content = [*batch.columns, *(F.isnull(name) for name in batch.columns)]
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (0, 1))
     marks = {"week": F.expr(week_of(time)), "digest": F.unhex(F.concat(*halves))}
-    earlier = lake.read_matching(counted, batch.withColumns(marks), ["week", *STREAM])
+    earlier = matching(lake, counted, batch.withColumns(marks), ["week", *STREAM])
     new = load.shared(batch.distinct().withColumns(marks).join(earlier, "digest", "left_anti"))
     load.append(counted, new)
     return new.drop(*marks)
@@ -68,8 +70,8 @@ def stream_sensor_windows(
 
     def store(load: Load, batch: DataFrame) -> None:
         added = sensor.sliding_windows(_not_yet_counted(lake, load, COUNTED_SAMPLES, batch, "ts"))
-        stored = lake.read_matching(WINDOWS, added, ["window_start", *STREAM])
-        load.upsert(WINDOWS, sensor.merge_windows(added.unionByName(stored)))
+        stored = matching(lake, WINDOWS, added, ["window_start", *STREAM])
+        upsert(load, WINDOWS, sensor.merge_windows(added.unionByName(stored)))
 
     readings = arriving(lake, SENSOR_SAMPLES, files_per_batch).where(sensor.has_time())
     store_new_batches(lake, WINDOWS.name, readings, store)
@@ -93,10 +95,9 @@ def stream_jump_bouts(
 
     def store(load: Load, batch: DataFrame) -> None:
         new = _not_yet_counted(lake, load, COUNTED_JUMPS, batch, "event_time")
-        stored = lake.read_matching(BOUTS, new, STREAM)
-        load.upsert(
-            BOUTS, jumps.merge_bouts(jumps.bout_pieces(new).unionByName(stored)), replacing=stored
-        )
+        stored = matching(lake, BOUTS, new, STREAM)
+        bouts = jumps.merge_bouts(jumps.bout_pieces(new).unionByName(stored))
+        upsert(load, BOUTS, bouts, replacing=stored)
 
     events = arriving(lake, JUMP_EVENTS, files_per_batch).where(jumps.is_jump())
     store_new_batches(lake, BOUTS.name, events, store)

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import load_index, stats, tracking
 from squadlake.operators.frames import split_by_null, stacked
+from squadlake.operators.keys import KeySet
 from squadlake.operators.spreading import spread
 from squadlake.plans.ingest import LOADED_STATS
 from squadlake.plans.inputs import allowlist_of
-from squadlake.plans.load_index import ACTIVITY_COLUMNS, RUN_COLUMNS
+from squadlake.plans.load_index import ACTIVITY_COLUMNS, LOAD_INDEX, RUN_COLUMNS
 from squadlake.plans.pulls import appended, as_raw_rows
 from squadlake.plans.rejects import reject, rejects_table, reported_faults
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.responses import LIST_RESOURCES, ORIGIN, list_records, sound
+from squadlake.sources.merging import upsert
+from squadlake.sources.responses import ORIGIN, answer_ids, is_good, sound
 from squadlake.sources.tables import API_RESPONSES, STATS_RAW, Table
 from squadlake.streaming.batches import arriving, store_new_batches
 
 STREAM_REJECTS = rejects_table("stream_stats")
-SEEN_RESPONSES = replace(API_RESPONSES, name="load_index_responses", delivered=False)
+SEEN_CALLS = Table(
+    "load_index_calls",
+    """response_id BIGINT, pull_id BIGINT, pull_date DATE, resource STRING, activity_id STRING,
+    athlete_id STRING, tenant_id STRING, user_id STRING, page INT, is_good_list BOOLEAN""",
+    sorted_by=("pull_id",),
+)
+SEEN_FIGURES = Table(
+    "load_index_figures",
+    """response_id BIGINT, pull_id BIGINT, resource STRING, activity_id STRING, athlete_id STRING,
+    page INT, pos INT, activity_name STRING, day DATE, player_load DOUBLE, jumps BIGINT""",
+    sorted_by=("pull_id",),
+)
 CURRENT_RUNS = Table("load_index_current_run", RUN_COLUMNS, key=("pull_id",))
 CURRENT_ACTIVITIES = Table(
     "load_index_current_activity",
@@ -47,13 +58,10 @@ def stream_stats_ingest(
     allowlist.require(allowlist.tracking_kind)
 
     def store(load: Load, batch: DataFrame) -> None:
-        records = list_records(spread(batch, "response_id"), with_faults=True)
-        records = tracking.with_source_activity(tracking.scoped_stats(records, allowlist))
-        staged = load.shared(tracking.staged_stats(records))
+        records = tracking.answered_stats(spread(batch, "response_id"), allowlist)
+        staged = load.shared(tracking.staged_stats(records, "pull_date"))
         usable, unusable = split_by_null(sound(staged), "activity_id")
-        load.append(
-            LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, ("response_id", "pos"), None)
-        )
+        load.append(LOADED_STATS, as_raw_rows(lake, STATS_RAW, usable, None))
         no_uuid = reject(
             unusable, "activity id is no UUID", "stats_payload", skipped_in=LOADED_STATS
         )
@@ -76,30 +84,33 @@ def stream_load_index(
     """Keep one load-index run per pull, with its activity rows, current as responses land.
 
     A pull may arrive in pieces and a retry replaces an earlier try, so each batch works out
-    afresh the pulls that it touches, and only those. Returns the totals of all runs.
+    afresh the pulls that it touches, and only those. Each body is parsed once, as it lands, and
+    only a few figures of it are kept. Returns the totals of all runs.
     """
     lake = Lake(spark, data_dir, store_dir)
     allowlist = allowlist_of(lake)
     allowlist.require(allowlist.tracking_kind)
 
     def store(load: Load, batch: DataFrame) -> None:
-        load.append(SEEN_RESPONSES, batch)
-        arrived = load.written(SEEN_RESPONSES)
-
-        def touched(table: Table) -> DataFrame:
-            return lake.read_matching(table, arrived, ["pull_id"])
-
-        responses = arrived.unionByName(touched(SEEN_RESPONSES))
-        windows = load_index.pull_windows(responses)
-        activities = load_index.window_activities(responses, windows)
-        counted = load_index.counted_calls(responses, activities, allowlist)
-        rows = load.shared(load_index.by_activity(counted))
-        load.upsert(CURRENT_ACTIVITIES, rows, replacing=touched(CURRENT_ACTIVITIES))
-        runs = load_index.run_totals(responses, windows, rows)
-        load.upsert(CURRENT_RUNS, runs, replacing=touched(CURRENT_RUNS))
-
-    # Other resources only help to date their pull, so their bodies are not kept.
-    needed_body = F.when(F.col("resource").isin(*LIST_RESOURCES, "events"), F.col("body"))
+        batch = load.shared(batch)
+        is_good_list = F.when(F.col("resource") == "activities", is_good())
+        load.append(SEEN_CALLS, batch.withColumn("is_good_list", is_good_list))
+        load.append(SEEN_FIGURES, load_index.answer_figures(batch, allowlist))
+        touched = KeySet(load.written(SEEN_CALLS).select("pull_id"))
+        calls, figures = (
+            load.written(table).unionByName(touched.keep(lake.read(table)))
+            for table in (SEEN_CALLS, SEEN_FIGURES)
+        )
+        windows = load_index.pull_windows(calls)
+        counted = load_index.counted_figures(calls, figures, windows)
+        activities = load.shared(load_index.by_activity(counted))
+        lists = calls.where("is_good_list").join(answer_ids(calls), "response_id", "left_semi")
+        runs = load_index.run_totals(lists.select("pull_id").distinct(), windows, activities)
+        for table, rows in ((CURRENT_ACTIVITIES, activities), (CURRENT_RUNS, runs)):
+            upsert(load, table, rows, replacing=touched.keep(lake.read(table)))
+
+    # Other resources only help to date their pull, so their bodies are dropped at once.
+    needed_body = F.when(F.col("resource").isin(*LOAD_INDEX.resources), F.col("body"))
     landed = arriving(lake, API_RESPONSES, files_per_batch).withColumn("body", needed_body)
     store_new_batches(lake, "load_index", landed, store)
-    return lake.read(CURRENT_RUNS).drop("activities")
+    return lake.read(CURRENT_RUNS)

@@ -7,28 +7,55 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.domain.wearable import RECORD_KEY
+from squadlake.domain.wearable import RECORD_KEY, TIME_FIELDS
 from squadlake.functions import fields
 from squadlake.operators.latest import merge_newest, newest_with_totals
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.tables import WEARABLE_RAW, Table, bucket_of
+from squadlake.sources.merging import matching, upsert
+from squadlake.sources.tables import PULL_ORDER, WEARABLE_RAW, Table, week_of
 from squadlake.streaming.batches import arriving, store_new_batches
 
 _KEY_COLUMNS = "resource STRING, user_id STRING, record_id STRING"
 CHANGES = Table(
     "wearable_changes",
-    f"{_KEY_COLUMNS}, payload STRING, score_state STRING, digest BINARY",
-    partition=bucket_of("user_id"),
+    f"{_KEY_COLUMNS}, payload STRING, score_state STRING",
+    added="week BIGINT, version_hash BIGINT, digest BINARY",
+    partition="week",
+    sorted_by=RECORD_KEY,
+    bloom_filtered="version_hash",
 )
 LATEST = Table(
     "wearable_latest",
     f"""{_KEY_COLUMNS}, ingest_id BIGINT, payload STRING, etl_ingested_at TIMESTAMP,
     n_deliveries BIGINT""",
     key=RECORD_KEY,
-    partition=bucket_of("user_id"),
+    added=PULL_ORDER,
+    partition=week_of("etl_ingested_at"),
+    lookup=RECORD_KEY,
 )
 
 
+def as_versions(records: DataFrame) -> DataFrame:
+    """The distinct records, in the columns of the change table."""
+    times = {name: TIME_FIELDS[name] for name in ("start", "created_at")}
+    parsed = fields.with_fields(
+        records.select(*RECORD_KEY, "payload").distinct(),
+        "payload",
+        score_state=fields.text("score_state"),
+        **times,
+    )
+    return CHANGES.conformed(parsed.withColumns({
+        "week": F.expr(f"coalesce({week_of('coalesce(start, created_at)')}, 0)"),
+        "version_hash": F.xxhash64(*RECORD_KEY, "payload"),
+        "digest": F.unhex(F.sha2("payload", 256)),
+    }))
+
+
+def stored_versions(lake: Lake, versions: DataFrame) -> DataFrame:
+    """The rows of the change table that may equal one of some :func:`as_versions`."""
+    return matching(lake, CHANGES, versions, ["version_hash", "week"])
+
+
 def stream_drop_repulls(
     spark: SparkSession,
     data_dir: str,
@@ -38,22 +65,19 @@ def stream_drop_repulls(
 ) -> DataFrame:
     """Append each version of a wearable record to a change table once, however late it repeats.
 
-    Earlier versions are recognised by a SHA-256 of their payload, so stored payloads are never
-    read again. Returns the change table.
+    A repeat describes the same moment as its first copy, so a batch is compared only with the weeks
+    that its own records tell of. Within them, Bloom filters spare a small batch most files. The
+    comparison is of a SHA-256, and stored payloads are never read again. Returns the change table.
     """
     lake = Lake(spark, data_dir, store_dir)
 
     def store(load: Load, batch: DataFrame) -> None:
-        versions = batch.distinct().withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        earlier = lake.read_matching(CHANGES, batch, RECORD_KEY)
-        new = versions.join(earlier, ["digest", *RECORD_KEY], "left_anti")
-        load.append(
-            CHANGES, fields.with_fields(new, "payload", score_state=fields.text("score_state"))
-        )
+        versions = load.shared(as_versions(batch))
+        earlier = stored_versions(lake, versions)
+        load.append(CHANGES, versions.join(earlier, ["digest", *RECORD_KEY], "left_anti"))
 
-    records = arriving(lake, WEARABLE_RAW, files_per_batch).select(*RECORD_KEY, "payload")
-    store_new_batches(lake, CHANGES.name, records, store)
-    return lake.read(CHANGES).drop("digest")
+    store_new_batches(lake, CHANGES.name, arriving(lake, WEARABLE_RAW, files_per_batch), store)
+    return lake.read(CHANGES).drop(*CHANGES.added_fields.names)
 
 
 def stream_wearable_upsert(
@@ -65,15 +89,17 @@ def stream_wearable_upsert(
 ) -> DataFrame:
     """Keep the newest version of every wearable record, and how often it was delivered.
 
-    An older row that arrives after a newer one is counted but does not replace it.
+    An older row that arrives after a newer one is counted but does not replace it. Records lie in
+    the week of their last delivery, and a batch reads and writes only the weeks that hold its own.
     """
     lake = Lake(spark, data_dir, store_dir)
 
     def store(load: Load, batch: DataFrame) -> None:
-        arrived = newest_with_totals(batch, RECORD_KEY, n_deliveries=F.count("*"))
-        stored = lake.read_matching(LATEST, batch, RECORD_KEY)
+        rows = WEARABLE_RAW.conformed(batch)
+        arrived = newest_with_totals(rows, RECORD_KEY, n_deliveries=F.count("*"))
+        stored = matching(lake, LATEST, batch, RECORD_KEY)
         totals = {"n_deliveries": operator.add}
-        load.upsert(LATEST, merge_newest(stored, arrived, RECORD_KEY, totals))
+        upsert(load, LATEST, merge_newest(stored, arrived, RECORD_KEY, totals))
 
     store_new_batches(lake, LATEST.name, arriving(lake, WEARABLE_RAW, files_per_batch), store)
-    return lake.read(LATEST)
+    return lake.read(LATEST).drop("pull_order")

@@ -230,8 +230,9 @@ def sheet_columns(first_row: list) -> dict | None:
 class ByHand:
     """Each public method gives the rows of the job with its name."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, window_days: int = 7) -> None:
         self.data_dir = data_dir
+        self.window_days = window_days
         self.responses = sorted(
             self._table("api_responses"), key=lambda r: (r["page"], r["response_id"])
         )
@@ -546,7 +547,7 @@ class ByHand:
 
     def _window(self, pull_id: int) -> dict:
         end = max(r["pull_date"] for r in self.pulls[pull_id])
-        return {"start_date": end - timedelta(days=6), "end_date": end}
+        return {"start_date": end - timedelta(days=self.window_days - 1), "end_date": end}
 
     def _week(self, pull_id: int) -> dict[str, str | None]:
         """The names of the pull's activities in its window, by id."""
@@ -631,6 +632,19 @@ class ByHand:
             for child in list(children[run["pull_id"]].values()) or [childless]
         ]
 
+    def load_index_history(self) -> list[dict]:
+        uploads = self.load_index_upload() + ByHand(self.data_dir, 8).load_index_upload()
+        versions = defaultdict(list)
+        for row in sorted(uploads, key=lambda row: (row["end_date"], row["pull_id"])):
+            row.update(version=None, previous_index=None, is_latest=None)
+            versions[row["activity_id"]] += [row] if row["activity_id"] else []
+        for rows in versions.values():
+            for number, (before, row) in enumerate(zip([{}, *rows], rows), 1):
+                previous = before.get("load_index_local")
+                row.update(version=number, previous_index=previous, is_latest=number == len(rows))
+        unused = ("run_player_load", "total_jump_count", "activity_name")
+        return only(uploads, *(name for name in uploads[0] if name not in unused))
+
     def _chunks_ok(self, resource: str, pull_id: int) -> bool:
         return all(r["status"] == 200 for r in self._answers(resource, pull_id=pull_id))
 
@@ -872,6 +886,88 @@ class ByHand:
     def wearable_ingest(self) -> list[dict]:
         return [row for user in self._synced_users() if user["stored"] for row in user["rows"]]
 
+    def raw_origins(self) -> list[dict]:
+        """The origin, table and natural ``key`` of every row that the four raw loads append."""
+        first_sightings = {}
+        for tenant, good in self._tenant_answers():
+            for seen in (sighting for answer in good for sighting in sightings(answer)):
+                if seen["profile_id"].strip().lower() in self._allowed["profile"]:
+                    first_sightings.setdefault((*tenant.values(), seen["profile_id"]), seen)
+        keyed = {
+            "stats_raw": [
+                (row, row["activity_id"], row["athlete_id"] or jersey_tag(row))
+                for row in self.tracking_stats_ingest()
+            ],
+            "strength_sets": [
+                (row, row["reference"])
+                for row, record in self.strength_records("summaries")
+                if row["reference"] and record["reference"] != 0
+            ],
+            "profiles_raw": [
+                (row, row["tenant_id"], row["profile_id"].strip(" ").lower())
+                for row in first_sightings.values()
+            ],
+            "wearable_raw": [
+                (row, row["resource"], row["user_id"], row["record_id"])
+                for row in self.wearable_ingest()
+            ],
+        }
+        return [
+            {**origin(row, row["pos"]), "table_name": name, "key": (name, *key)}
+            for name, rows in keyed.items()
+            for row, *key in rows
+        ]
+
+    def _chain_answers(self) -> Iterator[dict]:
+        ended = set()
+        for r in self._answers(*PAGED):
+            chain, body = (r["pull_id"], r["user_id"], r["resource"]), r["content"]
+            if chain not in ended:
+                yield r
+            token = member(body, "nextToken" if member(body, "next_token") is None else "next_token")
+            if not token or not isinstance(member(body, "records"), list):
+                ended.add(chain)
+
+    def _reasons(self) -> Iterator[tuple[dict, int, dict[str, bool]]]:
+        """Each record's answer and position, and which reasons to leave it out apply."""
+        for r in self._answers("stats"):
+            listed = {activity["activity_id"] for activity in self._activities(r["pull_id"])}
+            for pos, _ in enumerate(listed_records(r)):
+                unlisted, no_key = r["activity_id"] not in listed, not as_uuid(r["activity_id"])
+                yield r, pos, {"unlisted": unlisted, "no_key": no_key, "off_roster": True}
+        for r in self._answers("summaries"):
+            for pos, record in enumerate(line_records(r)):
+                athlete = str(as_integer(record.get("athleteReference")))
+                yield r, pos, {
+                    "no_key": not as_text(record.get("reference")) or record["reference"] == 0,
+                    "off_roster": athlete not in self._allowed["strength"],
+                    "failed": not self._chunks_ok("summaries", r["pull_id"]),
+                }
+        for r in self._answers("profiles"):
+            for seen in sightings(r):
+                yield r, seen["pos"], {
+                    "unlisted": r["tenant_id"] not in self._tenants(r["pull_id"]),
+                    "off_roster": seen["profile_id"].strip().lower() not in self._allowed["profile"],
+                }
+        allowed = {link["user_id"] for link in self.eligible_accounts() if link["on_sheet"]}
+        for r in self._chain_answers():
+            for pos, record in enumerate(objects(member(r["content"], "records"))):
+                key = as_integer(record.get("id" if r["resource"] == "cycle" else "cycle_id"))
+                if r["resource"] in ("sleep", "workout"):
+                    key = fold(as_text(record.get("id"))) or None
+                off_roster = r["user_id"] not in allowed
+                yield r, pos, {"no_key": key is None, "off_roster": off_roster, "failed": True}
+
+    def load_reconciliation(self) -> list[dict]:
+        stored = {(row["response_id"], row["pos"]) for row in self.raw_origins()}
+        groups = defaultdict(list)
+        for r, pos, reasons in self._reasons():
+            tests = {"stored": (r["response_id"], pos) in stored, **reasons, "repeat": True}
+            outcome = next(name for name, applies in tests.items() if applies)
+            groups[r["pull_id"], r["resource"], outcome].append(r["response_id"])
+        names = ("pull_id", "resource", "outcome", "n_records", "n_responses")
+        return [dict(zip(names, (*key, len(ids), len(set(ids))))) for key, ids in groups.items()]
+
     def wearable_dry_run(self) -> list[dict]:
         return [
             {

@@ -6,8 +6,10 @@ import json
 import math
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from importlib.resources import files
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from squadlake.sources.tables import DELIVERED_TABLES
@@ -43,6 +45,15 @@ def query(data_dir: str, sql: str) -> list[dict]:
         return plain(database.sql(sql).to_arrow_table().to_pylist())
 
 
+def query_rows(statement: str, **tables: list[dict]) -> list[dict]:
+    """The rows that DuckDB gives for one of the library's SQL files, over some given rows."""
+    sql = (files("squadlake.plans") / "sql" / f"{statement}.sql").read_text("utf-8")
+    with duckdb.connect() as database:
+        for name, rows in tables.items():
+            database.register(name, pa.Table.from_pylist(rows))
+        return plain(database.sql(sql).to_arrow_table().to_pylist())
+
+
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -10,9 +10,12 @@ import pytest
 from squadlake.domain import stats
 from squadlake.domain.allowlist import EmptyAllowlistError
 from squadlake.operators import keys
+from squadlake.operators.latest import LOAD_ORDER
 from squadlake.plans import exports, ingest, load_index, roster, wearable_sync
+from squadlake.plans.catch_up import catch_up_raw_tables
 from squadlake.plans.dashboards import dashboard_refresh
 from squadlake.plans.handoff import export_upload_handoff
+from squadlake.plans.reconciliation import load_reconciliation
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import STATS_RAW
 from squadlake.streaming.responses import stream_stats_ingest
@@ -137,8 +140,9 @@ def test_the_export_file_that_was_modified_last_is_the_newest(spark, tmp_path, s
         (folder / name).write_text(json.dumps([record]))
         os.utime(folder / name, (0, 1_700_000_000 + load))
     data_dir = one_athlete_club(tmp_path, [])
-    loaded = ingest.tracking_stats_ingest(spark, data_dir, store, export_files=str(folder))
-    assert [row.total_player_load for row in loaded.orderBy("ingest_id").collect()] == [*range(6)]
+    ingest.tracking_stats_ingest(spark, data_dir, store, export_files=str(folder))
+    loaded = stats.with_payload(Lake(spark, data_dir, store).read(STATS_RAW), "total_player_load")
+    assert [row.total_player_load for row in loaded.orderBy(*LOAD_ORDER).collect()] == [*range(6)]
 
 
 def test_unusable_set_lines_are_quarantined(spark, tmp_path, store):
@@ -225,6 +229,7 @@ def test_a_dry_run_writes_no_table(spark, wearable_dir, tmp_path):
     ingest.tracking_stats_ingest, ingest.strength_sets_ingest, ingest.profiles_ingest,
     wearable_sync.wearable_ingest, exports.strength_reps_export, load_index.load_index_runs,
     roster.tracking_scope_by_id, stream_stats_ingest, dashboard_refresh, export_upload_handoff,
+    load_index.load_index_history, load_reconciliation, catch_up_raw_tables,
 ])
 def test_an_empty_allowlist_stops_the_job(spark, tmp_path, store, job):
     data_dir = one_athlete_club(tmp_path, clean_pull(Landing()), roster_sheet=sheet([HEADER]))

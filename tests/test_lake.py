@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 from pyspark.errors import PySparkException
 
 from squadlake import session
-from squadlake.sources import lake as lake_module
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import matching, upsert
 from squadlake.sources.tables import ROSTER, STATS_RAW, Table
-from tests.support.compare import column_of, rows_of
+from tests.support.compare import column_of
 
 NOTES = Table("notes", "id BIGINT, note STRING")
 SCORES = Table("scores", "id BIGINT, score BIGINT", key=("id",))
@@ -22,24 +20,12 @@ def lake(spark, dirty_dir, store) -> Lake:
     return Lake(spark, dirty_dir, store)
 
 
-def scores(lake: Lake) -> dict[int, int]:
-    return {row["id"]: row["score"] for row in rows_of(lake.read(SCORES))}
-
-
-def upsert(lake: Lake, new: dict[int, int | None], **options) -> dict[str, int]:
-    rows = SCORES.constant_rows(
-        lake.spark, [{"id": key, "score": score} for key, score in new.items()]
-    )
-    with lake.load("scores") as load:
-        load.upsert(SCORES, rows, **options)
-    return load.row_counts()
-
-
 def test_a_failed_write_hides_the_whole_load(spark, lake):
     with pytest.raises(PySparkException), lake.load("broken") as load:
         load.append(NOTES, spark.range(3))
-        load.upsert(SCORES, spark.range(3).selectExpr("id", "1 div (id - 2) AS score"))
+        upsert(load, SCORES, spark.range(3).selectExpr("id", "1 div (id - 2) AS score"))
     assert lake.read(NOTES).isEmpty() and not lake.has_load("broken")
+    assert any("/notes/" in folder for folder in lake.unused_folders())
 
 
 def test_appends_add_up_and_a_replacement_hides_them(spark, lake):
@@ -53,41 +39,6 @@ def test_appends_add_up_and_a_replacement_hides_them(spark, lake):
     assert column_of(lake.history(), "n_rows") == [1, 2, 2]
 
 
-def test_an_upsert_writes_only_what_changes(lake):
-    upsert(lake, {1: 10, 2: 20, 3: 30, 4: None})
-    written = upsert(lake, {2: None, 4: None, 5: 50}, replacing=lake.read(SCORES).where("id > 1"))
-    assert written == {"scores": 3}
-    assert scores(lake) == {1: 10, 2: None, 4: None, 5: 50}
-
-
-def test_many_upserts_are_compacted(lake, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_UPSERT_FOLDERS", 2)
-    upsert(lake, {1: 1, 2: 2})
-    upsert(lake, {}, replacing=lake.read(SCORES).where("id = 2"))
-    upsert(lake, {3: 3})
-    assert len(lake.folders(SCORES)) == 1
-    assert scores(lake) == {1: 1, 3: 3}
-
-
-def test_only_crowded_partitions_are_compacted(spark, lake, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_UPSERT_FOLDERS", 2)
-    table = replace(SCORES, partition="id DIV 10")
-    for score, ids in enumerate((spark.range(30), spark.range(2), spark.range(1, 3))):
-        with lake.load("scores") as load:
-            load.upsert(table, ids.selectExpr("id", f"{score} AS score"))
-    assert [row["n_rows"] for row in rows_of(lake.history().orderBy("load"))] == [30, 2, 2, 10]
-    assert dict(lake.read(table).collect()) == dict.fromkeys(range(30), 0) | {0: 1, 1: 2, 2: 2}
-
-
-def test_a_retraction_hides_earlier_rows_only(spark, lake):
-    table = replace(NOTES, retract_by="id")
-    for note, added, retracted in (("old", 3, 0), ("new", 1, 2)):
-        with lake.load("notes") as load:
-            load.append(table, spark.range(added).selectExpr("id", f"'{note}' AS note"))
-            load.retract(table, spark.range(retracted))
-    assert sorted(lake.read(table).collect()) == [(0, "new"), (2, "old")]
-
-
 def test_the_size_estimate_covers_delivered_and_appended_rows(lake):
     before = session.input_bytes(lake.read(STATS_RAW))
     with lake.load("stats") as load:
@@ -98,12 +49,14 @@ def test_the_size_estimate_covers_delivered_and_appended_rows(lake):
 def test_each_store_is_its_own_copy_of_the_delivery(spark, lake, dirty_dir):
     delivered = column_of(lake.read(ROSTER), "strength_id")
     with lake.load("roster") as load:
-        load.upsert(ROSTER, spark.range(500, 501).toDF("strength_id"))
+        upsert(load, ROSTER, spark.range(500, 501).toDF("strength_id"))
     assert column_of(lake.read(ROSTER), "strength_id") == [*delivered, 500]
     assert column_of(Lake(spark, dirty_dir).read(ROSTER), "strength_id") == delivered
 
 
 def test_counts_are_taken_from_the_files_if_spark_loses_its_metrics(spark, lake, monkeypatch):
     monkeypatch.setattr(session, "observed", lambda seen: None)
-    assert upsert(lake, {1: 10, 2: 20}) == {"scores": 2}
-    assert column_of(lake.read_matching(SCORES, spark.range(2), ["id"]), "score") == [10]
+    with lake.load("scores") as load:
+        upsert(load, SCORES, spark.range(1, 3).selectExpr("id", "10 * id AS score"))
+    assert load.row_counts() == {"scores": 2}
+    assert column_of(matching(lake, SCORES, spark.range(2), ["id"]), "score") == [10]

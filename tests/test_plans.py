@@ -6,10 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from squadlake.definitions import definition_of
 from squadlake.domain.load_index import counted_calls, pull_windows, window_activities
 from squadlake.operators import keys, spreading
+from squadlake.operators.frames import with_lookup
 from squadlake.plans import (
     audits,
     exports,
@@ -25,6 +27,7 @@ from squadlake.plans import (
     wearable_sync,
 )
 from squadlake.sources.lake import Lake
+from squadlake.sources.merging import matching, upsert
 from squadlake.sources.tables import API_RESPONSES, WEARABLE_RAW
 from squadlake.streaming import wearable
 from tests.support.by_hand import ByHand
@@ -125,19 +128,40 @@ def test_only_the_needed_part_of_the_crosswalk_leaves_the_database(spark, dirty_
     assert scan.endswith("struct<internal_key:string,strength_id:bigint>")
 
 
-def test_a_merge_reads_only_its_batchs_partitions_and_sorts_only_its_keys(spark, dirty_dir, store):
+def test_a_merge_reads_only_its_batchs_partitions_and_shuffles_no_stored_row(
+    spark, dirty_dir, store
+):
     lake = Lake(spark, dirty_dir, store)
     records = lake.read(WEARABLE_RAW).dropDuplicates(list(wearable.LATEST.key))
     for _ in range(2):
         with lake.load("latest") as load:
-            load.upsert(wearable.LATEST, records)
-    stored = lake.read_matching(wearable.LATEST, records.limit(1), wearable.LATEST.key)
+            upsert(load, wearable.LATEST, records)
+    stored = matching(lake, wearable.LATEST, records.limit(1), wearable.LATEST.key)
     (path,) = steps_above(stored, "wearable_latest")
-    assert re.search(r"PartitionFilters: \[.*part#\d+L = \d+", path[0])
-    assert comes_first(path, "LeftSemi", "Exchange") and comes_first(path, "LeftSemi", "Window")
+    assert len(stored.inputFiles()) == 1 < len(lake.folders(wearable.LATEST))
+    assert not any("Exchange" in step or "Window" in step for step in path)
     assert stored.count() == 1
 
 
+def test_the_wide_table_shuffles_its_documents_once(spark, dirty_dir):
+    paths = steps_above(views.wide_athlete_table(spark, dirty_dir), "stats_payload:string")
+    (carried,) = (path for path in paths if not any("from_json" in step for step in path))
+    assert sum("Exchange" in step for step in carried) == 1
+
+
+def test_rows_without_a_key_are_scattered_over_all_tasks(spark):
+    rows = spark.range(8000).selectExpr("id", "IF(id < 10, id, NULL) AS key")
+    names = spark.range(5).selectExpr("nullif(id, 0) AS key", "string(id) AS name")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = with_lookup(rows, names, "id", key=F.col("key"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("name")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    _, sizes, matches = zip(*tasks)
+    assert sum(sizes) == 8000 and max(sizes) < 1200 and sum(matches) == 4
+
+
 def test_the_load_index_parses_only_the_bodies_of_its_window_and_each_once(spark, dirty_dir):
     responses = Lake(spark, dirty_dir).read(API_RESPONSES)
     counted = counted_calls(responses, window_activities(responses, pull_windows(responses)), None)

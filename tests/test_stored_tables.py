@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from squadlake.definitions import definition_of, with_shared_terms
-from squadlake.operators.latest import LOAD_ORDER
 from squadlake.plans import ingest, marts, people, roster, sensor, silver, strength, warehouse
 from squadlake.plans.audits import load_history
 from squadlake.plans.migration import migrate_table
 from squadlake.sources.lake import Lake
 from squadlake.sources.tables import ATHLETE_IDENTITY, ROSTER, STATS_RAW
 from tests.support.compare import assert_same_rows, column_of, query, rows_of
+from tests.support.files import unreadable
 from tests.support.made_up import (
     HEADER,
     SAM,
@@ -26,6 +26,7 @@ from tests.support.made_up import (
     one_athlete_club,
     sheet,
     uuid_of,
+    write_rows,
     write_tables,
 )
 
@@ -151,7 +152,7 @@ def test_a_migrated_table_keeps_its_ids_and_accepts_repeated_keys(spark, tmp_pat
     data_dir = one_athlete_club(
         tmp_path, clean_pull(Landing()), stats_raw=old, roster=[{"strength_id": 1}]
     )
-    for table, dropped in (("stats_raw", list(LOAD_ORDER)), ("roster", ["jersey"])):
+    for table, dropped in (("stats_raw", ["ingest_id", "etl_ingested_at"]), ("roster", ["jersey"])):
         path = tmp_path / f"{table}.parquet"
         pq.write_table(pq.read_table(path).drop_columns(dropped), path)
 
@@ -183,13 +184,20 @@ def test_weights_that_are_no_finite_number_survive_the_database(spark, tmp_path)
     assert_same_rows(published["ingest_id", "bar_weight"], sets)
 
 
-def test_the_archive_writes_only_changed_streams_and_its_manifest_leads_to_every_sample(
-    lake, tmp_path, dirty_tables
+def test_the_archive_reads_only_new_files_and_its_manifest_leads_to_every_sample(
+    lake, tmp_path, dirty_tables, stopped_at
 ):
-    earlier = write_tables(tmp_path, sensor_samples=dirty_tables["sensor_samples"][:-3])
-    sensor.sensor_archive_manifest(lake.spark, earlier, lake.store_dir)
-    run(sensor.sensor_archive_manifest, lake)
-    manifest = rows_of(run(sensor.sensor_archive_manifest, lake))
+    readings, folder = dirty_tables["sensor_samples"], tmp_path / "sensor_samples.parquet"
+    archive = partial(sensor.sensor_archive_manifest, lake.spark, tmp_path, lake.store_dir)
+    write_rows(folder / "0.parquet", "sensor_samples", readings[:-30])
+    archive()
+    write_rows(folder / "1.parquet", "sensor_samples", readings[-60:])
+    with unreadable(folder, "0.parquet"):
+        with stopped_at("sensor_archive"), pytest.raises(OSError, match="on purpose"):
+            archive()
+        archive()
+    with unreadable(folder, "*.parquet"):
+        manifest = rows_of(archive())
     written = lake.history().where("table_name = 'sensor_archive'").orderBy("load").collect()
     assert len(written) == 2 and written[1].n_rows < written[0].n_rows
     assert lake.read(sensor.ARCHIVE).count() == sum(stream["row_count"] for stream in manifest)
@@ -206,7 +214,8 @@ def test_the_archive_writes_only_changed_streams_and_its_manifest_leads_to_every
         GROUP BY ALL
     """))
     untimed = query(
-        lake.data_dir, "FROM sensor_samples WHERE (ts < 1e11 AND cs IS NOT NULL) IS NOT TRUE"
+        lake.data_dir,
+        "SELECT DISTINCT * FROM sensor_samples WHERE (ts < 1e11 AND cs IS NOT NULL) IS NOT TRUE",
     )
     assert lake.read(sensor.UNTIMED_ROWS).count() == len(untimed)
 

@@ -12,6 +12,7 @@ from squadlake.sources.lake import Lake
 from squadlake.streaming import movement, responses, wearable
 from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows, column_of, query
+from tests.support.files import rows_scanned
 from tests.support.made_up import Landing, clean_pull, one_athlete_club, write_rows
 
 
@@ -61,6 +62,23 @@ def test_a_failed_retry_takes_a_run_away_again(spark, tmp_path, store):
     assert lake.read(responses.CURRENT_ACTIVITIES).isEmpty()
 
 
+def test_a_small_batch_with_many_users_reads_a_small_share_of_the_digests(spark, dirty_dir, store):
+    def versions(night: int, users: int):
+        day = f"date_add(date'2024-01-04', {night})"
+        return wearable.as_versions(spark.range(users).selectExpr(
+            *("'cycle' AS resource", "string(id) AS user_id", f"'{night}' AS record_id"),
+            f"to_json(named_struct('start', {day})) AS payload",
+        ))
+
+    lake, nights = Lake(spark, dirty_dir, store), (0, 7, 14, 15, 16, 17)
+    for night in nights:
+        with lake.load("night") as load:
+            load.append(wearable.CHANGES, versions(night, 2000))
+    earlier = wearable.stored_versions(lake, versions(17, 100).union(versions(18, 100)))
+    assert len(earlier.inputFiles()) == 4
+    assert earlier.count() == 100 and rows_scanned(earlier) == 2000
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException):
         movement.stream_jump_bouts(spark, str(tmp_path))
