@@ -5,8 +5,11 @@ The windows that a document shares with an item at one offset form an alignment.
 placeholders are filled consistently: what is the same in the item is the same in the document,
 and different people stay different.
 
-A window that is mostly placeholders is *vague*: it would match any table. Such windows extend an
-alignment that other windows found, and count on their own only if they cover the whole item.
+Two kinds of window would pair far too many documents with items, and are only looked up for pairs
+that other windows have found. A *vague* one is mostly placeholders and would match any table; it
+counts on its own only if such windows cover the whole item. A *common* one stands in many items,
+as an instruction does. Items with the same common windows form a *family*, which is matched as a
+single item that consists of just those.
 """
 
 from __future__ import annotations
@@ -21,28 +24,41 @@ from pyspark.sql import functions as F
 
 from squadlake.llm import lexicon
 from squadlake.llm.corpus import document_key, keyed_rows, stored, whole_text
-from squadlake.llm.templates import NAME, TYPE_BITS, WINDOWS, Canonicaliser
+from squadlake.llm.templates import LITERAL, NAME, TYPE_BITS, WINDOWS, Canonicaliser
 from squadlake.llm.workers import map_texts
+from squadlake.operators.frames import stacked, with_group_totals
+from squadlake.operators.keys import KeySet
 
 # The sieve takes 8 bytes per window of the benchmark, up to 32 MB.
 _MAX_SIEVE_WORDS = 2**22
 _SIEVE_SHIFTS = (32, 38, 44, 50)
 
+# A window is common if more items than this hold it. That bounds the rows which a join gives for it.
+_MAX_SHARING = 16
+
+# How a window meets the documents: by its hash, for a known pair, or at one place of such a pair.
+_SEED, _COMMON, _EXTENSION = "seed", "common", "extension"
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
     A document must match ``min_tokens`` tokens of one item, or all of a shorter one, in windows
-    of ``window`` tokens. Items of fewer than ``min_item_tokens`` are no evidence and never match.
-    ``names`` is a case-folded gazetteer; other names are known by their capital letter.
+    of ``window`` tokens. An item of fewer than ``min_inline_tokens`` would turn up in any prose,
+    and matches only where it fills whole lines. ``names`` is a case-folded gazetteer; other names
+    are known by their capital letter.
     """
 
     window: int = 8
     min_tokens: int = 13
-    min_item_tokens: int = 5
+    min_inline_tokens: int = 5
     names: Collection[str] = lexicon.GIVEN_NAMES
 
+    def needed(self) -> Column:
+        """How many of an item's ``tokens`` a document must match."""
+        return F.least("tokens", F.lit(self.min_tokens))
+
 
 class _Sieve:
     """A Bloom filter of bounded size that keeps most of a corpus's windows out of the join.
@@ -61,68 +77,127 @@ class _Sieve:
         self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the hashes that pass."""
         words = self._words[hashes & (len(self._words) - 1)]
-        probes = [words >> (hashes >> shift & 63) for shift in _SIEVE_SHIFTS]
-        return np.bitwise_and.reduce(probes) & 1
+        passing = np.flatnonzero(words)
+        for shift in _SIEVE_SHIFTS:
+            passing = passing[words[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
+        return passing
 
 
 def _windows(
     rows: DataFrame, key: Column, matching: Matching, widths: Sequence[int], sieve: _Sieve | None
 ) -> DataFrame:
+    options = {"widths": widths, "min_inline": min(matching.min_inline_tokens, matching.window)}
     found = map_texts(
         rows.sparkSession,
         whole_text(),
-        lambda: partial(Canonicaliser(matching.names).windows, widths=widths, wanted=sieve),
+        lambda: partial(Canonicaliser(matching.names).windows, **options, wanted=sieve),
         WINDOWS,
     )
     return rows.select(key.alias("key"), found.alias("found")).select("key", F.inline("found"))
 
 
+def _union(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
+def _places() -> Column:
+    return F.expr("sequence(position, position + width - 1)")
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, and whether each is ``vague`` and whether it is a ``seed``.
+    """The windows of each ``wording`` of an item, whether they are ``vague``, and their ``role``.
 
     Alignments start from seeds: the windows that are not vague, or else an item's least vague one.
+    A template that is both short and vague says nothing, so such an item is matched only as written.
     """
-    widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
-    wording = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash"))
-    plainest = Window.partitionBy("wording", "templated").orderBy(F.size("slots"), "position")
+    wording = F.xxhash64(F.isnull("item_id"), "item_id", whole_text())
+    plainest = Window.partitionBy("wording", "reading").orderBy(F.size("slots"), "position")
+    is_seed = ~F.col("vague") | (F.rank().over(plainest) == 1)
+    key = F.struct("item_id", wording.alias("wording"))
     return stored(
-        _windows(benchmark, wording, matching, widths, None)
+        _windows(benchmark, key, matching, range(1, matching.window + 1), None)
         .where(F.col("width") == F.least("tokens", F.lit(matching.window)))
-        .where(F.col("tokens") >= matching.min_item_tokens)
-        .withColumnRenamed("key", "wording")
-        .selectExpr("*", "wording.item_id", "3 * size(slots) > 2 * width AS vague")
-        .withColumn("seed", ~F.col("vague") | (F.rank().over(plainest) == 1))
+        .selectExpr("key.*", "* EXCEPT (key)", "3 * size(slots) > 2 * width AS vague")
+        .where(~F.col("vague") | (F.col("tokens") >= matching.min_inline_tokens))
+        .withColumn("role", F.when(is_seed, _SEED).otherwise(_EXTENSION))
+        .selectExpr("*", "bigint(NULL) AS family", "bigint(NULL) AS members")
     )
 
 
-def _shared_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows that a document ``key`` holds, with their ``offset`` and ``fillers``.
+def _with_families(items: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows with the common ones marked, and the windows of their families.
 
-    Only seeds are joined by hash alone. The other windows are looked up at the one place where a
-    seed puts them, so a table in a document is not paired with every item that has a table.
+    A family's windows are those of its shortest member, and say how many ``members`` it has. Only
+    families whose windows are enough for a leak get any.
     """
-    count, widths, only_seeds = items.agg(
-        F.count("*"), F.collect_set("width"), F.count_if(~F.col("seed")) == 0
+    holders = items.where(F.col("role") == _SEED).groupBy("window").agg(F.count_distinct("wording"))
+    common = KeySet(holders.toDF("window", "holders").where(F.col("holders") > _MAX_SHARING))
+    if common.is_empty:
+        return items
+    # An item with several wordings could be in several families, and would be counted in each.
+    counted = with_group_totals(items, ["item_id"], wordings=F.count_distinct("wording"))
+    is_common = (F.col("role") == _SEED) & F.col("holders").isNotNull() & (F.col("wordings") == 1)
+    items = stored(
+        counted.join(common.rows, "window", "left")
+        .withColumn("role", F.when(is_common, _COMMON).otherwise(F.col("role")))
+        .drop("family", "members", "holders", "wordings")
+    )
+    shared = items.where(F.col("role") != _SEED)
+    # Members agree in their windows, in the gaps between them, and in which slots are equal.
+    layout = """xxhash64(reading, needed, IF(covered = tokens, 0, 1), parts.window,
+        transform(parts.position, place -> place - parts[0].position),
+        transform(flatten(parts.slots), slot -> array_position(flatten(parts.slots), slot)))"""
+    wordings = (
+        shared.groupBy("item_id", "wording", "reading", "tokens", matching.needed().alias("needed"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("position", "window", "slots"))).alias("parts"),
+            F.size(_union(_places())).alias("covered"),
+            F.bool_or(F.col("role") == _COMMON).alias("seeded"),
+        )
+        .where("seeded AND covered >= needed")
+        .groupBy("item_id", "wording")
+        .agg(F.bit_xor(F.expr(layout)).alias("family"), F.max("tokens").alias("length"))
+    )
+    shortest = F.min_by("wording", F.struct("length", "item_id"))
+    families = with_group_totals(stored(wordings), ["family"], members=F.count("*"), head=shortest)
+    heads = shared.join(families.where("wording = head")["wording", "family", "members"], "wording")
+    as_family = {"wording": F.col("family"), "role": F.replace("role", F.lit(_COMMON), F.lit(_SEED))}
+    members = items.join(families["wording", "family"], "wording", "left")
+    return stored(stacked([members, heads.withColumns(as_family)]))
+
+
+def _shared_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows that a document ``key`` holds, with their ``offset`` and ``fillers``."""
+    items = _with_families(_item_windows(benchmark, matching), matching)
+    count, widths, roles = items.agg(
+        F.count("*"), F.collect_set("width"), F.collect_set("role")
     ).first()
     seen = _windows(
         docs, document_key(), matching, widths or [matching.window], _Sieve(items, count)
     )
     seen = seen.selectExpr("key", "window", "position AS place", "slots AS fillers")
-    seen = seen if only_seeds else stored(seen)
-    seeds = seen.join(items.where("seed").hint("shuffle_hash"), "window").withColumn(
-        "offset", F.col("place") - F.col("position")
-    )
-    if only_seeds:
-        return seeds
-    return seeds.unionByName(
-        seeds.where("templated")
-        .select("key", "wording", "offset")
-        .distinct()
-        .join(items.where("NOT seed"), "wording")
-        .withColumn("place", F.col("offset") + F.col("position"))
-        .join(seen, ["key", "window", "place"])
-    )
+    seen = stored(seen) if set(roles) - {_SEED} else seen
+    offset = F.col("place") - F.col("position")
+
+    def of_role(role: str) -> DataFrame:
+        return items.where(F.col("role") == role)
+
+    found = seen.join(of_role(_SEED).hint("shuffle_hash"), "window")
+    if _COMMON in roles:
+        wanted = found["key", "wording"].distinct().join(of_role(_COMMON), "wording")
+        found = found.unionByName(wanted.join(seen, ["key", "window"]))
+    if _EXTENSION in roles:
+        aligned = found.where(F.col("reading") != LITERAL).withColumn("offset", offset)
+        wanted = (
+            aligned["key", "wording", "reading", "offset"]
+            .distinct()
+            .join(of_role(_EXTENSION), ["wording", "reading"])
+            .withColumn("place", F.col("offset") + F.col("position"))
+        )
+        found = found.unionByName(wanted.drop("offset").join(seen, ["key", "window", "place"]))
+    return found.withColumn("offset", offset)
 
 
 def _consistent(pairs: Column) -> Column:
@@ -136,24 +211,21 @@ def _consistent(pairs: Column) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per document ``key`` and ``item_id`` that it leaks."""
-
-    def union(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
+    """One row per document ``key`` and item that it leaks, or family with its ``members``."""
 
     def alignment(used: Column) -> Column:
-        places = F.expr("sequence(position, position + width - 1)")
         return F.struct(
-            union(F.when(used, places)).alias("covered"),
-            union(F.when(used, F.arrays_zip("slots", "fillers"))).alias("pairs"),
+            _union(F.when(used, _places())).alias("covered"),
+            _union(F.when(used, F.arrays_zip("slots", "fillers"))).alias("pairs"),
         )
 
-    reading = ("key", "item_id", "templated", "tokens")
+    leak = ("key", "item_id", "family", "members")
+    reading = (*leak, "reading", "tokens")
     founded = (F.size("core.covered") > 0) | (F.size("extended.covered") == F.col("tokens"))
     # Vague windows only add evidence. Where they do not fit, the others are judged without them.
     fitting = F.when(founded & _consistent(F.col("extended.pairs")), F.col("extended"))
     alignments = (
-        _shared_windows(docs, _item_windows(benchmark, matching), matching)
+        _shared_windows(docs, benchmark, matching)
         .groupBy(*reading, "offset")
         .agg(alignment(~F.col("vague")).alias("core"), alignment(F.lit(True)).alias("extended"))
         .select(*reading, F.inline(F.array(fitting.otherwise(F.col("core")))))
@@ -162,9 +234,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return (
         alignments.where(_consistent(F.col("pairs")))
         .groupBy(*reading)
-        .agg(F.size(union(F.col("covered"))).alias("matched"), F.bool_or(changed).alias("changed"))
-        .where(F.col("matched") >= F.least("tokens", F.lit(matching.min_tokens)))
-        .groupBy("key", "item_id")
+        .agg(F.size(_union(F.col("covered"))).alias("matched"), F.bool_or(changed).alias("changed"))
+        .where(F.col("matched") >= matching.needed())
+        .groupBy(*leak)
         .agg(
             F.max(F.col("matched") / F.col("tokens")).alias("coverage"),
             F.bool_or("changed").alias("reparameterised"),
@@ -172,6 +244,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
+def unchecked_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The ``item_id`` of each item that no document can leak, as it has no word or number."""
+    checked = _item_windows(benchmark, matching).select("item_id")
+    return benchmark.select("item_id").subtract(checked)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -180,16 +258,19 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``; rows with one id are one item. For the item of
     which the document matches the greatest share, the least id among equals, there follow its
     ``item_id``, that ``coverage``, and whether it was ``reparameterised``. These are null for clean
-    documents. Empty texts are clean, and so is everything against an empty benchmark.
+    documents. Null and empty texts are clean, and so is everything against an empty benchmark;
+    see also :func:`unchecked_items`. Repeated rows get equal results, and no other column is read.
+    A task needs about 60 times the bytes of its longest text.
     """
     best = F.struct("item_id", "coverage", "reparameterised")
+    rank = F.struct(-F.col("best.coverage"), "best.item_id", ~F.col("best.reparameterised"))
     found = (
         _leaks(docs, benchmark, matching)
+        .withColumn("best", best)
+        .groupBy("key", "family")
+        .agg(F.expr("coalesce(max(members), count(*)) AS n"), F.min_by("best", rank).alias("best"))
         .groupBy("key")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min_by(best, F.struct(-F.col("coverage"), "item_id")).alias("best"),
-        )
+        .agg(F.sum("n").alias("n_items"), F.min_by("best", rank).alias("best"))
     )
     return (
         docs.select(document_key().alias("key"))

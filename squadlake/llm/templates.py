@@ -1,13 +1,14 @@
 """Texts as hashed windows of tokens, both as written and as templates.
 
 In a template every number, name and unit is a placeholder of its type, so "Tom walks 3 miles" and
-"Mary Jones walks twelve km" have the same one. Case and punctuation never count.
+"Mary Jones walks twelve km" have the same one. Case and punctuation never count. A capitalised
+word that only opens sentences may be a name or not, so each text has a template for either case.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -18,22 +19,35 @@ import regex
 import xxhash
 
 from squadlake.llm import lexicon
-from squadlake.llm.arrays import WordCache, as_lists, as_structs, from_lists, offsets_of, owners
+from squadlake.llm.arrays import (
+    WordCache,
+    as_lists,
+    as_structs,
+    from_lists,
+    offsets_of,
+    owners,
+    run_starts,
+)
 
 # A token is a hash whose lowest bits hold its type, and whether its spelling could be a name's.
 WORD, NUMBER, NAME, UNIT = range(4)
 TYPE_BITS = 0b011
 _CAPITALISED = 0b100
-_SENTENCE_END = 0
+_SENTENCE_END, _LINE_END = 0, 0b1000
+_LINE_MARK = "\x1e"
+
+# The readings of a text: as written, and as a template whose doubtful names are words or names.
+LITERAL, DOUBTS_AS_WORDS, DOUBTS_AS_NAMES = range(3)
 
 WINDOWS = (
-    "array<struct<window long, templated boolean, position int, width int, tokens int,"
+    "array<struct<window long, reading int, position int, width int, tokens int,"
     " slots array<long>>>"
 )
 
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _TOKEN = regex.compile(
-    rf"(?V1)[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+|\d+(?:[.,:/]\d+)*|[.!?:$€£¥%°{_UNSPACED}]"
+    rf"(?V1)[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+|\d+(?:[.,:/]\d+)*"
+    rf"|[{_LINE_MARK}.!?:$€£¥%°{_UNSPACED}]"
 )
 _ODD = 0x1E3779B97F4A7C15
 
@@ -49,12 +63,27 @@ def _typed(spelling: str, kind: int) -> int:
 
 @dataclass(frozen=True)
 class _Reading:
-    """Some texts' tokens: what must be equal, what fills a placeholder, and whose they are."""
+    """Some texts' tokens: what must be equal, what fills a placeholder, their text and line."""
 
-    templated: bool
     symbols: np.ndarray
     fillers: np.ndarray
     texts: np.ndarray
+    lines: np.ndarray
+
+    def templated(self, kinds: np.ndarray) -> _Reading:
+        """This literal reading with a placeholder for each token that is not of the kind word."""
+        # Neighbours of one type, as in "Mary Jones" or "twenty five", fill a single placeholder.
+        changes = (np.diff(kinds, prepend=-1) != 0) | (np.diff(self.texts, prepend=-1) != 0)
+        firsts = np.flatnonzero((kinds == WORD) | changes)
+        values, kinds = np.add.reduceat(self.symbols & ~TYPE_BITS, firsts), kinds[firsts]
+        plain = kinds == WORD
+        symbols, fillers = np.where(plain, values, kinds), np.where(plain, 0, values | kinds)
+        return _Reading(symbols, fillers, self.texts[firsts], self.lines[firsts])
+
+    def whole_lines(self, width: int) -> np.ndarray:
+        """The starts of the windows of this width that begin and end with a line."""
+        breaks = np.append(run_starts(self.texts, self.lines), len(self.texts))
+        return breaks[np.isin(breaks + width, breaks)]
 
 
 class Canonicaliser:
@@ -69,6 +98,7 @@ class Canonicaliser:
             | {word: _typed(word, NUMBER) for word in lexicon.NUMBER_WORDS}
             | {spelling: _typed(unit, UNIT) for spelling, unit in units.items()}
             | dict.fromkeys(".!?:", _SENTENCE_END)
+            | {_LINE_MARK: _LINE_END}
         )
         self._cache = WordCache(self._tokens_of, max_bytes=96 * 2**20)
 
@@ -90,54 +120,55 @@ class Canonicaliser:
         tokens = np.fromiter(map(self._token, chain.from_iterable(split)), np.int64)
         return as_lists(tokens, np.fromiter(map(len, split), np.int64))
 
-    def _readings(self, texts: pa.Array) -> tuple[_Reading, _Reading]:
-        words = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", " . "))
+    def _readings(self, texts: pa.Array) -> Iterator[tuple[int, _Reading]]:
+        words = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", f" {_LINE_MARK} "))
         tokens, lengths = from_lists(self._cache.join(words))
-        text, real = owners(lengths), tokens != _SENTENCE_END
+        text, real = owners(lengths), tokens > _LINE_END
         within_sentence = (np.roll(real, 1) & (np.diff(text, prepend=-1) == 0))[real]
         capitalised = np.flatnonzero(tokens[real] & _CAPITALISED)
+        lines = np.cumsum(tokens == _LINE_END, dtype=np.int32)[real]
         tokens, text = tokens[real] & ~_CAPITALISED, text[real]
-        literal = _Reading(False, tokens, np.zeros_like(tokens), text)
+        yield LITERAL, (literal := _Reading(tokens, np.zeros_like(tokens), text, lines))
 
-        # A capitalised word is a name if its text has it capitalised inside some sentence.
+        # A capitalised word is surely a name if its text has it capitalised inside some sentence.
         spelled = _mixed(tokens[capitalised], text[capitalised])
         kinds = tokens & TYPE_BITS
         kinds[capitalised[np.isin(spelled, spelled[within_sentence[capitalised]])]] = NAME
-        # Neighbours of one type, as in "Mary Jones" or "twenty five", fill a single placeholder.
-        changes = (np.diff(kinds, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
-        firsts = np.flatnonzero((kinds == WORD) | changes)
-        values, kinds = np.add.reduceat(tokens & ~TYPE_BITS, firsts), kinds[firsts]
-        plain = kinds == WORD
-        fillers = np.where(plain, 0, values | kinds)
-        return literal, _Reading(True, np.where(plain, values, kinds), fillers, text[firsts])
+        yield DOUBTS_AS_WORDS, literal.templated(kinds)
+        kinds[capitalised] = NAME
+        yield DOUBTS_AS_NAMES, literal.templated(kinds)
 
     def windows(
         self,
         texts: pa.Array,
         widths: Sequence[int],
+        min_inline: int,
         wanted: Callable[[np.ndarray], np.ndarray] | None = None,
     ) -> pa.ListArray:
-        """Each text's windows of the given widths in both readings, or those whose hash is wanted.
+        """Each text's windows of the given widths in every ``reading``, or the wanted ones.
 
-        ``tokens`` is the length of the whole reading. ``slots`` has a typed hash of what fills
-        each of the window's placeholders.
+        Windows that are narrower than ``min_inline`` must be whole lines. ``tokens`` is the length
+        of the whole reading. ``slots`` has a typed hash of what fills each of a window's
+        placeholders.
         """
         found, holders = [], []
-        for reading in self._readings(texts):
+        for number, reading in self._readings(texts):
             lengths = np.bincount(reading.texts, minlength=len(texts))
-            hashes = np.full(len(reading.symbols) + 1, _ODD * reading.templated)
+            hashes = np.full(len(reading.symbols) + 1, _ODD * number)
             for width in range(1, max(widths) + 1):
                 hashes = _mixed(hashes[:-1], reading.symbols[width - 1 :])
                 if width not in widths:
                     continue
-                starts = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
+                starts = wanted(hashes) if wanted else np.arange(len(hashes))
+                if width < min_inline:
+                    starts = np.intersect1d(starts, reading.whole_lines(width), assume_unique=True)
                 starts = starts[reading.texts[starts] == reading.texts[starts + width - 1]]
                 fillers = reading.fillers[starts[:, None] + np.arange(width)]
                 holders.append(holder := reading.texts[starts])
                 found.append(
                     as_structs(
                         window=hashes[starts],
-                        templated=np.full(len(starts), reading.templated),
+                        reading=np.full(len(starts), number, np.int32),
                         position=(starts - offsets_of(lengths)[holder]).astype(np.int32),
                         width=np.full(len(starts), width, np.int32),
                         tokens=lengths[holder].astype(np.int32),

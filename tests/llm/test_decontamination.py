@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import groupby
 
 import pytest
 
-from squadlake.llm import decontamination
-from squadlake.llm.decontamination import drop_contaminated, find_contamination
+from squadlake.llm import decontamination, lexicon
+from squadlake.llm.decontamination import (
+    Matching,
+    drop_contaminated,
+    find_contamination,
+    unchecked_items,
+)
 from squadlake.llm.jobs import benchmark_leaks
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
 
@@ -16,6 +23,7 @@ WALK = (
     "How many {6} ahead of {7} is {8} then?"
 )
 QUESTION = WALK.format("Tom", "Mary", 3, 5, "miles", "miles", "miles", "Tom", "Mary")
+WAGES = "{} earns {} dollars an hour for babysitting and worked {} minutes"
 ITEMS = [
     (1, QUESTION),
     (1, QUESTION),
@@ -25,6 +33,9 @@ ITEMS = [
     (5, "12 + 15 + 7 + 1 + 99 + 3 + 8 + 2 + 41"),
     (6, None),
     (None, prose(7, 20)),
+    (7, WAGES.format("Weng", 12, 50)),
+    (8, "Spell 12 backwards"),
+    (9, "?!"),
 ]
 
 # Each text beside the item that it leaks, and whether with other values.
@@ -39,13 +50,22 @@ LEAKS = {
     "Quiz: which planet has the shortest night? Guess!": (3, False),
     "Add 12+15+7+1+99+3+8+2+41.": (5, False),
     prose(7, 20): (None, False),
+    WAGES.format("Mary", 15, 40): (7, True),
+    WAGES.format("Zorblax", 15, 40): (7, True),
+    f"and so {WAGES.format('Zorblax', 15, 40)}": (7, True),
+    "Say yes": (4, False),
+    f"{prose(12, 20)}\r\n  say, YES!\n{prose(13, 20)}": (4, False),
+    "Quiz\nspell seven backwards.": (8, True),
 }
 CLEAN = [
     WALK.format("Omar", "Lisa", 7, 9, "km", "km", "km", "Hans", "Lisa"),
     WALK.format("Omar", "Omar", 7, 9, "km", "km", "km", "Omar", "Omar"),
     WALK.format("Omar", "Lisa", 7, 9, "km", "kg", "hours", "Omar", "Lisa"),
     " ".join(prose(2, 60).split()[20:32]),
-    "Say yes",
+    "They say yes",
+    "Say yes or no",
+    "13+16+8+2+98+4+9+3+42",
+    "?!",
     "Add 13+16+8+2+98+4+9+3+42.",
 ]
 
@@ -92,6 +112,94 @@ def test_items_that_are_mostly_placeholders_are_found_with_other_values(spark):
     assert unordered(found.drop("n_items")) == unordered(expected)
 
 
+def test_only_items_without_a_token_go_unchecked(spark):
+    assert unordered(unchecked_items(benchmark(spark))) == [(6,), (9,)]
+
+
+def readings(text: str) -> list[list[tuple]]:
+    """A plain text's tokens as ``(symbol, filler)``: as written, and in both templates."""
+    words = re.findall(r"\w+", text)
+    inside = {word.lower() for word in re.findall(r"(?<=\w )[A-Z]\w+", text)}
+
+    def template(doubts_are_names: bool) -> list[tuple]:
+        def kind(word: str) -> str | None:
+            if word.isdigit() or word.removesuffix("s") in lexicon.UNITS:
+                return "<number>" if word.isdigit() else "<unit>"
+            capitalised = word.istitle() and word.lower() not in lexicon.FUNCTION_WORDS
+            is_name = capitalised and (doubts_are_names or word.lower() in inside)
+            return "<name>" if is_name or word.lower() in lexicon.GIVEN_NAMES else None
+
+        return [
+            token
+            for slot, run in groupby(words, kind)
+            for token in ([(slot, " ".join(run))] if slot else [(w.lower(), None) for w in run])
+        ]
+
+    return [[(word.lower(), None) for word in words], template(False), template(True)]
+
+
+def coverage(item: list[tuple], text: list[tuple]) -> float:
+    """The share of an item that consistent runs of 8 tokens cover, if those are 13 or more."""
+    covered = set()
+    for offset in range(-len(item), len(text)):
+        places = range(max(-offset, 0), min(len(item), len(text) - offset))
+        runs = groupby(places, lambda at: item[at][0] == text[at + offset][0])
+        equal_runs = [list(run) for same, run in runs if same]
+        matched = [at for run in equal_runs if len(run) >= 8 for at in run]
+        pairs = {(item[at], text[at + offset]) for at in matched if item[at][1]}
+        people = [filler for _, filler in pairs if filler[0] == "<name>"]
+        if len(dict(pairs)) == len(pairs) and len(set(people)) == len(people):
+            covered.update(matched)
+    return len(covered) / len(item) if len(covered) >= 13 else 0
+
+
+@pytest.mark.parametrize("max_sharing", [2, 100])
+def test_generated_variants_are_judged_as_by_a_plain_matcher(spark, monkeypatch, max_sharing):
+    monkeypatch.setattr(decontamination, "_MAX_SHARING", max_sharing)
+    chance = random.Random(1)
+    values = [["Tom", "Mary", "Weng", "Zorblax"], ["3", "5", "40"], ["km", "kg", "hours"]]
+
+    def words(seed: int, count: int) -> list[str]:
+        return re.findall(r"\w+", prose(seed, count).lower())
+
+    def filled(parts: list, consistent: bool = True) -> str:
+        drawn = [chance.sample(pool, 2) for pool in values]
+        return " ".join(
+            part if isinstance(part, str) else drawn[part[0]][part[1] if consistent else 0]
+            for part in parts
+        )
+
+    def question(seed: int) -> list:
+        slots = [(0, 0), *((chance.randrange(3), chance.randrange(2)) for _ in range(5))]
+        return [part for n, slot in enumerate(slots) for part in (slot, *words(9 * seed + n, 3))]
+
+    prompts = [[], [*words(1000, 10), "."], [*words(1001, 16), "."]]
+    layouts = [prompts[n % 3] + question(n) + words(1002, 9 * (n % 2)) for n in range(18)]
+    items = list(enumerate(map(filled, layouts)))
+    texts = [filled(prompt + ["x"] + words(1002, n)) for prompt in prompts for n in (0, 9)]
+    for layout in layouts * 5:
+        start = chance.choice([0, chance.randrange(len(layout))])
+        texts.append(filled(layout[start : start + chance.randrange(10, 50)], chance.random() < 0.7))
+
+    def judged(text: str) -> tuple:
+        shares = [max(map(coverage, readings(item), readings(text))) for _, item in items]
+        return sum(share > 0 for share in shares), max(shares) or None
+
+    expected = [(n, *judged(text)) for n, text in enumerate(texts)]
+    assert {0, 1, 3, 6} <= {count for _, count, _ in expected}
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert unordered(found["doc_id", "n_items", "coverage"]) == unordered(expected)
+
+
+def test_a_common_instruction_does_not_pair_every_document_with_every_item(spark):
+    prompts = [prose(1, 11).lower(), prose(2, 20).lower()]
+    items = [(n, f"{prompts[n % 2]} {prose(n + 10, 15)}") for n in range(300)]
+    docs = documents(spark, [(n, f"{prose(-n - 999, 9)} {prompts[n % 2]} end") for n in range(400)])
+    windows_of_long_prompt = 3 * (20 - 7)
+    joined = decontamination._shared_windows(docs, benchmark(spark, items), Matching())
+    assert joined.count() <= 200 * windows_of_long_prompt
+
+
 def test_only_the_leaking_rows_go_where_ids_are_null_or_shared(spark):
     docs = documents(spark, [(None, QUESTION), (9006, QUESTION), (9006, QUESTION), *ODD_ROWS])
     kept = drop_contaminated(docs, benchmark(spark))
