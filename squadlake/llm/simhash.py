@@ -5,6 +5,10 @@ share of it. So the bits are cut into blocks. Fingerprints that differ in at mos
 all but r blocks, and therefore share a bucket for some choice of blocks (Manku, Jain and Das Sarma,
 "Detecting near-duplicates for web crawling", 2007). A bucket is dealt into shards of bounded size,
 each shard gets a tree, and a fingerprint probes only the trees of its own buckets. No link is lost.
+
+A dense cluster crowds a bucket, but is also mostly one component. There a first pass probes only two
+trees per shard. The members of the bucket's largest component then need not probe at all. If too
+many *strays* remain beside them, the bucket is split again by blocks of its remaining bits.
 """
 
 from __future__ import annotations
@@ -17,13 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.arrays import as_python
+from squadlake.llm.arrays import as_python, from_lists
 from squadlake.llm.bk_trees import grow_trees, search_trees
 from squadlake.llm.corpus import document_key, keyed_rows, stored, whole_bytes
 from squadlake.llm.expressions import constant_array
 from squadlake.llm.workers import map_texts, supply_executors
 from squadlake.operators.frames import with_group_totals
 from squadlake.operators.graph import component_roots
+from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import first_per_key
 from squadlake.session import checkpointed_with_totals
 
@@ -35,9 +40,13 @@ HASH_SEED = 42
 # The trees are broadcast while all of them together are no larger than this.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# So many fingerprints of a bucket may each probe all its trees. This bounds the work per tree.
+MAX_STRAYS = 1024
+
 _SHINGLES_AT_ONCE = 2**16
-_TREES = "bucket long, shard long, fingerprints array<long>, parents array<int>, edges array<byte>"
-_NODE_BYTES, _TREE_BYTES = 14, 160
+_TREES = """bucket long, shard long, mask long, strays long, last_shard long, probing boolean,
+    fingerprints array<long>, labels array<long>, parents array<int>, edges array<byte>"""
+_NODE_BYTES, _TREE_BYTES = 22, 200
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -69,7 +78,7 @@ def _block_masks(count: int, radius: int, shard_size: int) -> list[int]:
     return masks.view(np.int64).tolist()
 
 
-def _spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _spanning_links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The same connected groups as the given pairs make, with one link per fingerprint at most."""
     apart = left != right
     nodes, ends = np.unique(np.stack([left[apart], right[apart]]), return_inverse=True)
@@ -81,44 +90,112 @@ def _spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = roots != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
+    return np.stack([nodes[moved], nodes[roots[moved]]])
 
 
-def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Links ``(node, root)`` that connect exactly what chains of near fingerprints connect.
+def _label_links(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+    """Links between the labels of the probes and of the nodes that they find."""
+    values, labels = (
+        np.concatenate([from_lists(rows[name])[0] for name in names])
+        for names in (("fingerprints", "probes"), ("labels", "probe_labels"))
+    )
+    values, firsts = np.unique(values, return_index=True)
+    found = np.concatenate([_spanning_links(*pairs) for pairs in search_trees(rows, radius)], axis=1)
+    node, root = _spanning_links(*labels[firsts[values.searchsorted(found)]])
+    return pa.record_batch({"node": node, "root": root})
 
-    ``fingerprints`` holds distinct values in a column ``fingerprint``. The trees are grown on the
-    executors. They are broadcast if their measured size allows, and shuffled otherwise.
+
+def _in_buckets(entries: DataFrame, labelled: bool) -> DataFrame:
+    """Add each entry's ``bucket``, its ``size``, its ``main`` label and the number of ``strays``.
+
+    Buckets that are one component already are left out.
     """
-    supply_executors(fingerprints.sparkSession)
-    masks = constant_array(_block_masks(fingerprints.count(), radius, shard_size), "long")
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
-        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint"
-    )
-    shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("entries") / shard_size))
+    entries = entries.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+    if labelled:
+        totals = entries.groupBy("bucket", "label").count().groupBy("bucket").agg(
+            F.sum("count").alias("size"),
+            F.expr("sum(count) - max(count) AS strays"),
+            F.expr("max(struct(count, label)).label AS main"),
+        )
+    else:
+        totals = entries.groupBy("bucket").count().selectExpr(
+            "bucket", "count AS size", "count AS strays", "bigint(NULL) AS main"
+        )
+    return entries.join(totals.where("size > 1 AND strays > 0"), "bucket")
+
+
+def _split_again(entries: DataFrame, radius: int) -> DataFrame:
+    """The entries, with those of crowded buckets once for each block of their remaining bits."""
+    free_bits = "filter(sequence(0, 63), bit -> getbit(mask, bit) = 0)"
+    finer = f"""transform(sequence(0, {radius}), block -> aggregate(
+        filter({free_bits}, (bit, n) -> n % {radius + 1} = block),
+        mask, (bits, bit) -> bits | shiftleft(1L, bit)))"""
+    masks = KeySet(entries[["mask"]].distinct().selectExpr("mask", f"{finer} AS finer"))
+    return entries.join(masks.rows, "mask").selectExpr(
+        "fingerprint", "label", f"explode(IF(strays > {MAX_STRAYS}, finer, array(mask))) AS mask"
+    ).distinct()
+
+
+def _search_buckets(
+    entries: DataFrame, radius: int, shard_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """One pass: links between labels, and the entries of the buckets that were too crowded for it."""
+    stray_shards, main_shards = (f"ceil(({n}) / {shard_size})" for n in ("strays", "size - strays"))
+    shard = f"""IF(probing, pmod(xxhash64(fingerprint), {stray_shards}),
+        {stray_shards} + pmod(xxhash64(fingerprint), {main_shards}))"""
     shards = (
-        with_group_totals(entries, ["bucket"], entries=F.count("*"))
-        .where("entries > 1")
-        .groupBy("bucket", shard.alias("shard"))
-        .agg(F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"))
+        entries.selectExpr("*", "label IS DISTINCT FROM main AS probing")
+        .selectExpr("*", f"{shard} AS shard", f"{stray_shards} + {main_shards} - 1 AS last_shard")
+        .groupBy("bucket", "shard", "mask", "strays", "last_shard", "probing")
+        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "label"))).alias("nodes"))
+        .selectExpr("* EXCEPT (nodes)", "nodes.fingerprint AS fingerprints", "nodes.label AS labels")
         .repartition("bucket", "shard")
     )
+    crowded = F.col("strays") > MAX_STRAYS
     trees, totals = checkpointed_with_totals(
         shards.mapInArrow(lambda batches: map(grow_trees, batches), _TREES),
         stored,
         size=F.sum(F.size("fingerprints") * _NODE_BYTES + _TREE_BYTES),
+        crowded=F.count_if(crowded),
+    )
+    # Links have no direction, so strays probe their own tree and the later ones of their bucket.
+    probed = F.when(crowded, F.expr("array_distinct(array(shard, last_shard))"))
+    probes = trees.where("probing").select(
+        "bucket",
+        F.explode(probed.otherwise(F.sequence("shard", "last_shard"))).alias("shard"),
+        F.col("fingerprints").alias("probes"),
+        F.col("labels").alias("probe_labels"),
     )
-    # Links have no direction, so a shard probes its own tree and the earlier ones of its bucket.
-    probes = trees.selectExpr(
-        "bucket", "explode(sequence(0L, shard)) AS shard", "fingerprints AS probes"
-    ).repartition("bucket", "shard")
-    trees = F.broadcast(trees) if (totals["size"] or 0) <= MAX_BROADCAST_BYTES else trees
-    return probes.join(trees, ["bucket", "shard"]).mapInArrow(
-        lambda batches: (
-            _spanning_links(*pairs) for rows in batches for pairs in search_trees(rows, radius)
-        ),
+    searched = F.broadcast(trees) if (totals["size"] or 0) <= MAX_BROADCAST_BYTES else trees
+    links = probes.repartition("bucket", "shard").join(searched, ["bucket", "shard"]).mapInArrow(
+        lambda batches: (_label_links(rows, radius) for rows in batches),
         "node long, root long",
     )
+    unfinished = trees.where(crowded).select("mask", F.explode("fingerprints").alias("fingerprint"))
+    return links, unfinished if totals["crowded"] else None
+
+
+def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Links ``(node, root)`` that connect exactly what chains of near fingerprints connect.
+
+    ``fingerprints`` holds distinct values in a column ``fingerprint``. The trees are grown on the
+    executors. They are broadcast if their measured size allows, and shuffled otherwise.
+    """
+    supply_executors(fingerprints.sparkSession)
+    masks = constant_array(_block_masks(fingerprints.count(), radius, shard_size), "long")
+    entries = fingerprints.select(
+        "fingerprint", F.col("fingerprint").alias("label"), F.explode(masks).alias("mask")
+    )
+    links, crowded = _search_buckets(_in_buckets(entries, labelled=False), radius, shard_size)
+    while crowded is not None:
+        links = stored(links)
+        roots = component_roots(links).toDF("fingerprint", "root")
+        entries = crowded.join(roots, "fingerprint", "left")
+        entries = entries.withColumn("label", F.coalesce("root", "fingerprint"))
+        entries = stored(_split_again(stored(_in_buckets(entries, labelled=True)), radius))
+        more, crowded = _search_buckets(_in_buckets(entries, labelled=True), radius, shard_size)
+        links = links.union(more)
+    return links
 
 
 def _classes(docs: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
@@ -150,9 +227,11 @@ def near_duplicate_classes(
 
     Words are separated by ASCII white space, with A to Z lowered. A fingerprint bit is set if it is
     set in over half of the XXH64 hashes of the text's shingles. A text shorter than a shingle is
-    one shingle, and a text without words has fingerprint 0. Fingerprints within ``max_distance``
+    one shingle, and a null or wordless text has fingerprint 0. Fingerprints within ``max_distance``
     bits are linked, and ``component_id`` is the least id that links lead to. It is null only if all
-    those ids are. ``shard_size`` bounds the trees and has no effect on the result.
+    those ids are. Repeated rows get equal results, and no other column is read. ``shard_size``
+    bounds the trees and has no effect on the result. A task needs about 20 times the bytes of its
+    longest text.
     """
     classes = stored(_classes(docs, shingle_words, max_distance, shard_size))
     return with_group_totals(classes, ["class"], component_id=F.min("key.doc_id")).select(

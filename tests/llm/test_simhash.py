@@ -84,6 +84,17 @@ def test_links_connect_what_all_pairs_connect(
     assert groups(values, links) == groups(values, near_pairs(values, radius))
 
 
+def test_a_crowded_bucket_is_split_again_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_STRAYS", 40)
+    chance, passes, search = random.Random(2), [], simhash._search_buckets
+    monkeypatch.setattr(simhash, "_search_buckets", lambda *a: passes.append(a) or search(*a))
+    flips = (chance.sample(range(40), chance.randint(1, 9)) for _ in range(900))
+    values = list({sum(1 << bit for bit in bits) for bits in flips})
+    links = near_links(spark.createDataFrame(pa.table({"fingerprint": values})), 4, 16).collect()
+    assert len(passes) > 1 and len(links) < 6 * len(values)
+    assert groups(values, links) == groups(values, near_pairs(values, 4))
+
+
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):
     rows = [
         (1, prose(1, 900)),
