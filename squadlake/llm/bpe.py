@@ -10,8 +10,9 @@ import base64
 import string
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import cache, partial
 from importlib.resources import files
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def _library_pattern() -> str:
+    """:data:`SPLIT_PATTERN` with the letters and numbers of tiktoken's version of Unicode.
+
+    Two regex engines seldom know the same version. So tiktoken is asked once which characters it
+    puts in each class, and the class is corrected by the few on which the engines disagree.
+    """
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    options = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
+    pattern = f"(?V1){SPLIT_PATTERN}"
+    for kind in (r"\p{L}", r"\p{N}"):
+        theirs = bytes(tiktoken.Encoding(kind, pat_str=kind, **options).encode_ordinary(every))
+        disputed = sorted(map(ord, set(theirs.decode()) ^ set(regex.findall(kind, every))))
+        runs = (list(run) for _, run in groupby(enumerate(disputed), lambda at: at[1] - at[0]))
+        if spans := "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs):
+            pattern = pattern.replace(kind, f"[{kind}~~[{spans}]]")
+    return pattern
+
+
 def _statement(name: str) -> str:
     return (files("squadlake.llm") / "sql" / f"{name}.sql").read_text("utf-8")
 
@@ -111,11 +132,12 @@ def _stitched(
 class _Codec:
     """One task's in-memory database, with the vocabulary and its merge table."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._byte_tokens = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_ascii = regex.compile(SPLIT_PATTERN).findall
+        self._split_other = regex.compile(pattern).findall
         self._database = duckdb.connect(config={"threads": 1})
         tokens = {"token": pa.array(ranks.values(), pa.int32()), "hex": list(map(bytes.hex, ranks))}
         self._database.from_arrow(pa.table(tokens)).create("vocabulary")
@@ -176,6 +198,9 @@ class _Codec:
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([whole, short, long])))
 
+    def _split(self, chunk: str) -> list[str]:
+        return self._split_ascii(chunk) if chunk.isascii() else self._split_other(chunk)
+
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         split = pa.array(map(self._split, chunks), pa.list_(pa.string()))
         words = split.flatten().dictionary_encode()
@@ -211,10 +236,12 @@ class _Codec:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``, as tiktoken gives them without special tokens.
 
-    Every match of :data:`SPLIT_PATTERN` is encoded on its own. An empty text has no ids. Letters
-    that are too new for tiktoken's Unicode tables count as letters here.
+    Every match of :data:`SPLIT_PATTERN` is encoded on its own. A null or empty text has no ids.
+    Repeated rows get equal results, and no other column is read. A task needs about 50 times the
+    bytes of its longest text.
     """
-    ids = map_texts(docs.sparkSession, whole_text(), lambda: _Codec(ranks).encode, "array<int>")
+    codec = partial(_Codec, ranks, _library_pattern())
+    ids = map_texts(docs.sparkSession, whole_text(), lambda: codec().encode, "array<int>")
     return docs.select("doc_id", ids.alias("ids"))
 
 
@@ -231,10 +258,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one pass: ``doc_id``, ``ids`` and ``decoded``."""
+    codec = partial(_Codec, ranks, _library_pattern())
     both = map_texts(
         docs.sparkSession,
         whole_text(),
-        lambda: _Codec(ranks).round_trip,
+        lambda: codec().round_trip,
         "struct<ids array<int>, decoded binary>",
     )
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")

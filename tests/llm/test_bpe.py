@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import pytest
+import regex
 import tiktoken
 
 from squadlake.llm import bpe
@@ -45,6 +46,21 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     assert unordered(bpe.round_trip(documents(spark, rows), ranks)) == unordered(expected)
 
 
+def test_every_code_point_is_split_as_by_the_library(spark, ranks):
+    # With these merges, where a word ends shows in the id of the letter or digit after it.
+    merged = [bytes([byte]) + tail for tail in (b"", b"a", b"1") for byte in range(256)]
+    telling = {token: rank for rank, token in enumerate(merged)}
+    options = {"mergeable_ranks": telling, "special_tokens": {}}
+    by_marks = tiktoken.Encoding("marks", pat_str="[^\0]+", **options).encode_ordinary
+    characters = [*map(chr, range(1, 0xD800)), *map(chr, range(0xE000, 0x110000))]
+    for text in (tail.join(characters) for tail in "a1"):
+        words = regex.findall(bpe._library_pattern(), text)
+        assert by_marks("\0".join(words)) == library_encoder(telling)(text)
+
+    text = "".join(f"{one}'s " for one in characters[::97] + ["\u088f"])
+    assert bpe.encode(documents(spark, [(1, text)]), ranks).first().ids == library_encoder(ranks)(text)
+
+
 def test_stored_ids_decode_on_their_own(spark, ranks):
     decoded = bpe.decode(bpe.encode(documents(spark, ODD_ROWS), ranks), ranks)
     assert unordered(decoded) == unordered((n, (text or "").encode()) for n, text in ODD_ROWS)
