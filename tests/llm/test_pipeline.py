@@ -38,5 +38,14 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert unordered(encoded.select("doc_id", "decoded_sha256")) == unordered(digests)
 
 
+def test_null_empty_and_very_long_texts_pass_through_every_stage(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, ODD_ROWS, [(9006, 1, 0)])
+    wordless = {row for row in ODD_ROWS if not (row[1] or "").strip()}
+    kept = {*ODD_ROWS} - wordless | {(9001, "")}
+    digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept]
+    encoded = corpus_pipeline.run(spark, folder)
+    assert unordered(encoded.select("doc_id", "decoded_sha256")) == unordered(digests)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
