@@ -153,6 +153,8 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, length: int = 400)
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(spans) > 0 AS has_repeats",
+        "zeroifnull(try_divide(n_bytes - length(kept), n_bytes)) AS removed_share",
     )
 
 

@@ -152,8 +152,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**17)
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive
     ``stop``, and the ``kept`` bytes, which may end within a character. Every occurrence goes, so
     repeated rows erase each other. Occurrences may overlap or share a document, but never cross
-    two. Texts shorter than ``length`` stay whole. ``block_bytes`` bounds a task's memory, at about
-    a hundred times that, and has no effect on the result.
+    two. A null text is an empty one, texts shorter than ``length`` stay whole, and no other column
+    is read. ``block_bytes`` has no effect on the result; a task needs about a hundred times that,
+    or some tens of times the bytes of its longest text.
     """
     if not 1 <= length <= anchors.MAX_LENGTH or not 1 <= block_bytes <= bwt.MAX_BLOCK_BYTES:
         raise ValueError(f"cannot search strings of {length} bytes in blocks of {block_bytes}")

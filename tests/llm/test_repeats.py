@@ -104,6 +104,7 @@ def test_an_empty_corpus_has_no_repeats(spark):
 def test_the_job_on_the_sample_corpus(spark, small_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), (size - len(kept)) / max(size, 1))
         for doc_id, size, spans, kept in by_counting(sample_rows(small_dir), 400)
     ]
     assert unordered(repeated_passages(spark, small_dir)) == unordered(expected)
