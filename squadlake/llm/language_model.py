@@ -5,19 +5,21 @@ the corpus travels once per block. Each shard of the hash space then becomes a f
 
 While all shards together are small, by their measured size, they are broadcast and texts are
 scored where they lie. A larger model never meets in one place: each block sends its distinct
-n-grams to their shards and gets their levels back. Both ways give the same scores.
+n-grams to their shards and gets their levels back, one order at a time to spare the disks. Both
+ways give the same scores.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from squadlake.llm.arrays import as_lists, run_starts, unpacked
@@ -25,6 +27,7 @@ from squadlake.llm.corpus import stored, whole_text
 from squadlake.llm.log_bloom import LogFrequencyCode
 from squadlake.llm.ngrams import TokenBlock, by_shard, halves, shard_of
 from squadlake.llm.workers import in_blocks, supply_executors
+from squadlake.operators.frames import stacked
 from squadlake.session import checkpointed_with_totals
 
 BLOCK_BYTES = 4 * 2**20
@@ -40,10 +43,14 @@ _QUESTIONS_PER_TASK = 2**23
 
 _COUNTED = "shard long, words binary, word_counts binary, grams binary, gram_counts binary"
 _SHARDS = "shard long, words binary, word_counts binary, filter binary, tokens long"
+_PACKED = "words binary, lengths binary, picks binary"
 _QUESTIONS = "shard long, words binary, grams binary, block long"
 _ANSWERS = "block long, shard long, word_counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
+# Gives the levels of a block's distinct n-grams of one order, by their ascending keys.
+type _Probe = Callable[[int, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -109,22 +116,23 @@ class _Scorer:
     tokens: int
     vocabulary: int
 
-    def distinct_grams(self, block: TokenBlock) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(block.grams(self.smoothing.order, self.shards), return_inverse=True)
+    def _probabilities(self, block: TokenBlock, levels_of: _Probe) -> np.ndarray:
+        def probed(n: int) -> np.ndarray:
+            grams, picks = np.unique(block.grams(n, self.shards), return_inverse=True)
+            return self.code.count_of(levels_of(n, grams))[picks]
 
-    def _probabilities(self, block: TokenBlock, levels: np.ndarray) -> np.ndarray:
-        counts = np.minimum(self.code.count_of(levels[0]), self.tokens)
+        counts = np.minimum(probed(1), self.tokens)
         chances = (counts + 1) / (self.tokens + self.vocabulary + 1)
-        for longer in levels[1:]:
+        for n in range(2, self.smoothing.order + 1):
             # An n-gram is no commoner than either of its parts, which undoes most false positives.
             context = block.before(counts, self.texts)
-            counts = np.minimum(self.code.count_of(longer), np.minimum(context, counts))
+            counts = np.minimum(probed(n), np.minimum(context, counts))
             weight = self.smoothing.strength * np.maximum(context, 1) ** self.smoothing.growth
             chances = (counts + weight * chances) / (context + weight)
         return chances
 
     def scores(
-        self, ids: pa.Array, block: TokenBlock, word_counts: np.ndarray, levels: np.ndarray
+        self, ids: pa.Array, block: TokenBlock, word_counts: np.ndarray, levels_of: _Probe
     ) -> pa.RecordBatch:
         base = np.log10((word_counts + 1) / (self.tokens + self.vocabulary + 1))
         return pa.record_batch({
@@ -132,7 +140,7 @@ class _Scorer:
             "n_tokens": block.lengths,
             "n_known": block.per_text(np.minimum(word_counts, 1)[block.picks]),
             "base_score": block.per_text(base[block.picks]),
-            "score": block.per_text(np.log10(self._probabilities(block, levels))),
+            "score": block.per_text(np.log10(self._probabilities(block, levels_of))),
         })
 
 
@@ -147,7 +155,8 @@ def _count_blocks(
     order: int, shards: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for _, block in _token_blocks(batches, block_bytes):
-        grams, counts = np.unique(block.grams(order, shards), return_counts=True)
+        grams = np.concatenate([block.grams(n, shards) for n in range(1, order + 1)])
+        grams, counts = np.unique(grams, return_counts=True)
         of_word, (of_gram, keys) = shard_of(block.words, shards), halves(grams)
         yield by_shard(
             words=(of_word, block.words),
@@ -179,21 +188,16 @@ def _build_shard(code: LogFrequencyCode, pieces: pa.Table) -> pa.Table:
 
 def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, block in _token_blocks(batches, block_bytes):
-        arrays = {name: [values.tobytes()] for name, values in vars(block).items()}
-        yield pa.record_batch({"ids": as_lists(ids, np.array([len(ids)])), **arrays})
-
-
-def _unpack_block(row: pa.Table | pa.RecordBatch) -> TokenBlock:
-    kinds = {"words": np.uint64, "picks": np.int32, "lengths": np.int64}
-    return TokenBlock(*(unpacked(row[name], kind)[0] for name, kind in kinds.items()))
+        row = {"ids": as_lists(ids, np.array([len(ids)])), "tokens": [len(block.picks)]}
+        yield pa.record_batch(row | {name: [value] for name, value in block.packed().items()})
 
 
-def _ask(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (rows.slice(n, 1) for rows in batches for n in range(len(rows))):
-        block = _unpack_block(row)
+def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (rows.slice(at, 1) for rows in batches for at in range(len(rows))):
+        block = TokenBlock.unpacked(row)
+        grams, words = np.sort(block.grams(n, shards)), block.words[: None if n == 1 else 0]
         questions = by_shard(
-            words=(shard_of(block.words, scorer.shards), block.words),
-            grams=halves(scorer.distinct_grams(block)[0]),
+            words=(shard_of(words, shards), words), grams=halves(grams[run_starts(grams)])
         )
         yield questions.append_column("block", pa.repeat(row["block"][0], len(questions)))
 
@@ -218,13 +222,18 @@ def _answer(code: LogFrequencyCode, questions: pa.Table, shard: pa.Table) -> pa.
 
 
 def _score_answered(scorer: _Scorer, row: pa.Table, answers: pa.Table) -> pa.Table:
-    block, answers = _unpack_block(row), answers.sort_by("shard")
-    levels = unpacked(answers["levels"], np.uint8)[0][scorer.distinct_grams(block)[1]]
-    counts = unpacked(answers["word_counts"], np.int64)[0]
-    return pa.table(scorer.scores(row["ids"].combine_chunks().flatten(), block, counts, levels))
+    def answered(n: int, name: str, kind: type) -> np.ndarray:
+        return unpacked(answers.filter(pc.field("n") == n).sort_by("shard")[name], kind)[0]
 
+    return pa.table(scorer.scores(
+        row["ids"].combine_chunks().flatten(),
+        TokenBlock.unpacked(row),
+        answered(1, "word_counts", np.int64),
+        lambda n, _: answered(n, "levels", np.uint8),
+    ))
 
-def _dealt(rows: DataFrame, groups: int, *keys: str):
+
+def _dealt(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Rows grouped by ``keys``, in about as many tasks as there are groups."""
     return rows.repartition(max(min(groups, _MAX_PARTITIONS), 1), *keys).groupBy(*keys)
 
@@ -267,43 +276,48 @@ class LanguageModel:
         scorer, block_bytes = self._scorer, BLOCK_BYTES
         model = texts.sparkSession.sparkContext.broadcast(_Shards.of(self.shards.toArrow()))
 
+        def levels_of(_: int, grams: np.ndarray) -> np.ndarray:
+            return model.value.levels(scorer.code, *halves(grams))
+
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, block in _token_blocks(batches, block_bytes):
-                grams, picks = scorer.distinct_grams(block)
-                levels = model.value.levels(scorer.code, *halves(grams))[picks]
-                yield scorer.scores(ids, block, model.value.word_counts(block.words), levels)
+                yield scorer.scores(ids, block, model.value.word_counts(block.words), levels_of)
 
         return texts.mapInArrow(score_blocks, f"doc_id {id_type}, {_SCORES}")
 
-    def _score_by_exchange(self, texts: DataFrame, id_type: str) -> DataFrame:
-        scorer = self._scorer
-        packed = texts.mapInArrow(
-            partial(_pack_blocks, BLOCK_BYTES),
-            f"ids array<{id_type}>, words binary, picks binary, lengths binary",
-        )
-        blocks, totals = checkpointed_with_totals(
-            packed.withColumn("block", F.monotonically_increasing_id()),
-            stored,
-            blocks=F.count("*"),
-            tokens=F.expr("zeroifnull(sum(length(picks) DIV 4))"),
-        )
+    def _answers(self, blocks: DataFrame, tokens: int, n: int) -> DataFrame:
+        """For each block and shard, the levels of its n-grams, and for n = 1 its word counts."""
+        code, count = self._scorer.code, self._scorer.shards
         # A corpus far larger than the training texts asks each shard more than one task can hold.
-        asked = totals["tokens"] * scorer.smoothing.order
-        copies = asked // (scorer.shards * _QUESTIONS_PER_TASK) + 1
-        questions = blocks.drop("ids").mapInArrow(partial(_ask, scorer), _QUESTIONS)
+        copies = tokens // (count * _QUESTIONS_PER_TASK) + 1
+        questions = blocks.drop("ids").mapInArrow(partial(_ask, n, count), _QUESTIONS)
+        unasked = dict.fromkeys(() if n == 1 else ("words", "word_counts"), F.lit(b""))
         questions, shards = (
-            _dealt(rows.withColumn("copy", copy), scorer.shards * copies, "shard", "copy")
+            _dealt(rows.withColumn("copy", copy), count * copies, "shard", "copy")
             for rows, copy in (
                 (questions, F.pmod(F.xxhash64("block"), copies)),
-                (self.shards, F.expr(f"explode(sequence(0L, {copies - 1}))")),
+                (self.shards.withColumns(unasked), F.expr(f"explode(sequence(0L, {copies - 1}))")),
             )
         )
         answers = questions.cogroup(shards).applyInArrow(
-            lambda asking, shard: _answer(scorer.code, asking, shard), _ANSWERS
+            lambda asking, shard: _answer(code, asking, shard), _ANSWERS
         )
-        blocks, answers = (
-            _dealt(rows, totals["blocks"], "block") for rows in (blocks, stored(answers))
+        return stored(answers).withColumn("n", F.lit(n))
+
+    def _score_by_exchange(self, texts: DataFrame, id_type: str) -> DataFrame:
+        scorer = self._scorer
+        packed = texts.mapInArrow(
+            partial(_pack_blocks, BLOCK_BYTES), f"ids array<{id_type}>, tokens long, {_PACKED}"
+        )
+        blocks, totals = checkpointed_with_totals(
+            packed.withColumn("block", F.monotonically_increasing_id()),
+            stored,
+            blocks=F.count("*"),
+            tokens=F.zeroifnull(F.sum("tokens")),
         )
+        orders = range(1, scorer.smoothing.order + 1)
+        answers = stacked(self._answers(blocks, totals["tokens"], n) for n in orders)
+        blocks, answers = (_dealt(rows, totals["blocks"], "block") for rows in (blocks, answers))
         return blocks.cogroup(answers).applyInArrow(
             lambda row, answered: _score_answered(scorer, row, answered),
             f"doc_id {id_type}, {_SCORES}",

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 from squadlake.llm.arrays import as_python, offsets_of, scrambled
 
@@ -55,17 +56,30 @@ class TokenBlock:
         """The sum of the tokens' values in each text."""
         return np.add.reduceat(values, self.firsts)
 
-    def grams(self, order: int, shards: int) -> np.ndarray:
-        """For each n up to ``order``, a row with the key of the n-gram that ends in each token.
+    def grams(self, n: int, shards: int) -> np.ndarray:
+        """The key of the n-gram that ends in each token.
 
         The upper half of a key is its shard, and the lower half tells it from others there.
         Contexts never reach into another text.
         """
-        tokens = self.words[self.picks]
-        hashes = [tokens]
-        for n in range(1, order):
-            hashes.append(scrambled(self.before(hashes[-1], np.uint64(n)) * _ODD + tokens))
-        return np.stack([shard_of(h, shards) << _HALF | h.astype(np.uint32) for h in hashes])
+        hashes = tokens = self.words[self.picks]
+        for length in range(1, n):
+            hashes = scrambled(self.before(hashes, np.uint64(length)) * _ODD + tokens)
+        return shard_of(hashes, shards) << _HALF | hashes.astype(np.uint32)
+
+    def packed(self) -> dict[str, bytes]:
+        """The fields as bytes. The picks are compressed byte by byte, their high ones being few."""
+        planes = self.picks.view(np.uint8).reshape(-1, 4).T.tobytes()
+        plain = {"words": self.words.tobytes(), "lengths": self.lengths.tobytes()}
+        return plain | {"picks": zstandard.compress(planes, 1)}
+
+    @classmethod
+    def unpacked(cls, row: pa.Table | pa.RecordBatch) -> TokenBlock:
+        """The block that was :meth:`packed` into a row."""
+        words, lengths, picks = (row[name][0].as_py() for name in ("words", "lengths", "picks"))
+        planes = np.frombuffer(zstandard.decompress(picks), np.uint8).reshape(4, -1)
+        picks = planes.T.copy().view(np.int32).ravel()
+        return cls(np.frombuffer(words, np.uint64), picks, np.frombuffer(lengths, np.int64))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
