@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.functions.building import built_once
 from squadlake.functions.text import MARK, column, replaced
 
 # Spark would otherwise leave out null fields and cut times to milliseconds.
@@ -71,6 +72,7 @@ def _ended_in_place(members: Column) -> Column:
     return F.map_keys(members).eqNullSafe(F.expr(f"array('value', '{_END_KEY}')"))
 
 
+@built_once
 def is_valid(document: Column | str) -> Column:
     """Whether the text is exactly one JSON value.
 
@@ -81,6 +83,7 @@ def is_valid(document: Column | str) -> Column:
     return _ended_in_place(F.from_json(text, "MAP<STRING, STRING>", _STRICT_JSON))
 
 
+@built_once
 def framed(document: Column | str, schema: str) -> Column:
     """The one pass over a document from which :func:`unframed` takes its value."""
     text = enclosed('{"frame":{"value":', document, f',"{_END_KEY}":null}}}}')
@@ -98,6 +101,7 @@ def parsed(document: Column | str, schema: str) -> Column:
     return let(framed(document, schema), lambda read: unframed(read, is_valid(document)))
 
 
+@built_once
 def parsed_exactly(document: Column | str, schema: str) -> Column:
     """The document read as ``schema``, or null if any part of it does not fit."""
     return let(framed(document, schema), lambda read: unframed(read, F.lit(False)))
@@ -134,6 +138,7 @@ def _layers(name: str) -> Column:
     return F.expr(layers)
 
 
+@built_once
 def deep_layers(name: str) -> Column:
     """The layers of a column's valid JSON that the parser refuses as too deep; else null.
 
@@ -221,6 +226,7 @@ def distinct_keys(json_object: Column | str) -> Column:
     return F.array_distinct(F.json_object_keys(json_object))
 
 
+@built_once
 def canonical(json_object: Column | str) -> Column:
     """A text that is equal for equal objects, whatever their key order, spacing and escapes.
 
@@ -231,6 +237,7 @@ def canonical(json_object: Column | str) -> Column:
     return F.to_json(F.try_parse_json(all_strings))
 
 
+@built_once
 def with_member(record: Column | str, key: str, value: Column | str) -> Column:
     """A compact JSON object with ``key`` set to the non-null ``value``."""
     record = column(record)

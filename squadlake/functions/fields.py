@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents
+from squadlake.functions.building import built_once
 from squadlake.functions.text import column
 from squadlake.functions.times import END_SECOND, FIRST_SECOND
 
@@ -219,6 +220,12 @@ def _struct(fields: Mapping[str, Field]) -> str:
     return f"struct({', '.join(f'{field.sql} AS `{name}`' for name, field in fields.items())})"
 
 
+@built_once
+def _lifted_texts(given: str) -> Column:
+    lifted = documents.unframed(F.col("_read"), documents.is_valid("_document"))
+    return F.explode(F.array(F.coalesce(F.expr(given), lifted)))
+
+
 def with_fields(
     rows: DataFrame, document: Column | str, texts: str = "NULL", /, **fields: Field
 ) -> DataFrame:
@@ -229,11 +236,10 @@ def with_fields(
     Spark 4.1 loses track of nested fields that it prunes through these generators.
     """
     read = documents.framed("_document", _texts_schema(fields))
-    lifted = documents.unframed(F.col("_read"), documents.is_valid("_document"))
     # Later filters cannot be pushed below a generator, so none of them repeats this work.
     return (
         documents.with_evaluated(rows.withColumn("_document", column(document)), "_read", read)
-        .withColumn("_texts", F.explode(F.array(F.coalesce(F.expr(texts), lifted))))
+        .withColumn("_texts", _lifted_texts(texts))
         .selectExpr("* EXCEPT (_document, _read, _texts)", f"inline(array({_struct(fields)}))")
     )
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from squadlake.functions.building import built_once
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -35,16 +37,19 @@ def replaced(text: Column | str, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+@built_once
 def stripped(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+@built_once
 def lowered(text: Column | str) -> Column:
     """The text in lower case, without outer spaces. Stored tables are matched on this."""
     return F.lower(F.trim(text))
 
 
+@built_once
 def folded(text: Column | str) -> Column:
     """The stripped text, case-folded so that ``ß`` equals ``SS``. Allowlists are matched on this.
 
@@ -56,6 +61,7 @@ def folded(text: Column | str) -> Column:
     return replaced(replaced(F.lower(replaced(upper, "ẞ", "SS")), MARK, "ı"), "ς", "σ")
 
 
+@built_once
 def has_text(text: Column | str) -> Column:
     """Whether there is more than white space; null for null."""
     return stripped(text) != ""
@@ -66,6 +72,7 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@built_once
 def without_placeholder(text: Column | str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """The stripped text, or null if it is blank or, in any case, a placeholder."""
     return F.when(~folded(text).isin("", *placeholders), stripped(text))
@@ -75,6 +82,7 @@ def _dashed(hex_digits: Column) -> Column:
     return F.regexp_replace(hex_digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
+@built_once
 def as_uuid(text: Column | str) -> Column:
     """The UUID that the whole text spells, in lower case as 8-4-4-4-12, or null."""
     text = column(text)
@@ -83,6 +91,7 @@ def as_uuid(text: Column | str) -> Column:
     return F.when(text.rlike(rf"^{UUID_PATTERN}\z"), text).otherwise(null_if_empty(_dashed(digits)))
 
 
+@built_once
 def find_uuid(text: Column | str) -> Column:
     """The first dashed UUID inside free text, in lower case, or null."""
     return F.lower(F.regexp_substr(text, F.lit(f"(?i){UUID_PATTERN}")))
@@ -94,6 +103,7 @@ def derived_uuid(*parts: Column | str) -> Column:
     return _dashed(F.substring(F.sha2(name, 256), 1, 32))
 
 
+@built_once
 def digits_as_number(text: Column | str) -> Column:
     """The trimmed text as a bigint if it is all digits and fits, else null."""
     return F.when(column(text).rlike(r"^ *[0-9]+ *\z"), column(text).try_cast("bigint"))

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from squadlake.functions.building import built_once
 from squadlake.functions.text import column
 
 # The epoch seconds at which the years 1 and 10000 begin. Times outside them count as null.
@@ -24,6 +25,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 LOOKBACK_MODES = ("calendar", "script", "rolling")
 
 
+@built_once
 def from_epoch(epoch: Column | str, per_second: int = 1) -> Column:
     """The timestamp of an epoch counted in ``per_second`` units; null outside the years 1-9999."""
     epoch = column(epoch)
@@ -32,6 +34,7 @@ def from_epoch(epoch: Column | str, per_second: int = 1) -> Column:
     return F.when(in_range, F.timestamp_micros(micros))
 
 
+@built_once
 def from_mixed_epoch(epoch: Column | str) -> Column:
     """The timestamp of an epoch that may be in seconds or in milliseconds."""
     in_millis = column(epoch) > MILLISECONDS_ABOVE

@@ -32,7 +32,7 @@ class KeySet:
     """The distinct rows of a frame of non-null keys, stored and measured once.
 
     ``on`` names the key columns if the frame has others too. ``totals`` are further aggregates to
-    gather in the same pass. ``rows`` are the stored rows, marked for broadcast if they are few.
+    gather in the same pass. ``rows`` are the ``stored`` rows, marked for broadcast if they are few.
     """
 
     def __init__(self, keys: DataFrame, on: Sequence[str] = (), /, **totals: Column) -> None:
@@ -47,7 +47,7 @@ class KeySet:
         )
         self.count = self.totals["count"]
         self.is_empty = not self.count
-        self._stored = stored
+        self.stored = stored
         self.rows = F.broadcast(stored) if fits_broadcast(self.totals["size"]) else stored
         kind = keys.schema[self._on[0]].dataType
         self._range = [F.lit(self.totals[end]).cast(kind) for end in ("low", "high")]
@@ -68,4 +68,4 @@ class KeySet:
         """
         if self.count > MAX_SPELLED_KEYS:
             return rows
-        return rows.where(F.col(name).isin({value for (value,) in self._stored[[name]].collect()}))
+        return rows.where(F.col(name).isin({value for (value,) in self.stored[[name]].collect()}))

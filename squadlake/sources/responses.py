@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import documents
+from squadlake.functions.building import built_once
 from squadlake.functions.text import has_text
 from squadlake.operators.latest import newest_per_key
 from squadlake.operators.spreading import spread
@@ -40,14 +41,15 @@ def answer_ids(responses: DataFrame) -> DataFrame:
 def answers(responses: DataFrame, *resources: str, among: DataFrame | None = None) -> DataFrame:
     """The answers for some resources, failed ones included.
 
-    ``among`` keeps only the calls that equal one of its distinct rows in all its columns, which must
-    be columns of a call. The bodies then move at most once, for both that choice and the last try.
+    ``among`` keeps only the calls that equal one of its distinct rows in all its columns, which
+    must be those of a call. The bodies then move at most once, for that choice and the last try.
     """
     tries = responses.where(F.col("resource").isin(*resources))
     wanted = tries if among is None else tries.join(among, among.columns, "left_semi")
     return newest_per_key(spread(wanted, *CALL, source=tries), CALL, ["response_id"])
 
 
+@built_once
 def is_good() -> Column:
     """Whether a response has status 200 and a body of valid JSON. Never null."""
     return F.expr("status <=> 200") & documents.is_valid("body")
@@ -96,6 +98,7 @@ def fault_of(has_shape: Column) -> Column:
     )
 
 
+@built_once
 def events_fault() -> Column:
     """Why an events response is of no use; null for valid JSON of any shape and depth."""
     is_invalid = ~documents.is_valid("body") & documents.deep_layers("body").isNull()
@@ -122,20 +125,27 @@ def _objects_under(document: Column | str, key: str) -> Column:
     return documents.objects(_list_under(guarded, key))
 
 
+@built_once
+def _listed_objects() -> Column:
+    return _objects_under(_enveloped_body(), "data")
+
+
+@built_once
+def _list_fault() -> Column:
+    return fault_of(F.col("records").isNotNull())
+
+
 def list_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
     """The records of bodies that are a list, or hold one under ``data``.
 
     For ``with_faults`` see :func:`explode_records`.
     """
-    no_list = fault_of(F.col("records").isNotNull()) if with_faults else None
-    return explode_records(responses, _objects_under(_enveloped_body(), "data"), no_list)
+    return explode_records(responses, _listed_objects(), _list_fault() if with_faults else None)
 
 
-def line_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
-    """The records of bodies with one JSON value per line: an object, or a list of them.
-
-    ``with_faults`` adds a row for each invalid line, as ``faulty_body`` with the ``fault`` "line".
-    """
+@built_once
+def _read_lines() -> Column:
+    """Per line of a body, its ``records``, and the line itself as ``faulty`` if it is invalid."""
 
     def read(line: Column) -> Column:
         def outcome(records: Column) -> Column:
@@ -150,7 +160,15 @@ def line_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
             outcome,
         )
 
-    lines = F.transform(F.split("body", "\n"), read)
+    return F.transform(F.split("body", "\n"), read)
+
+
+def line_records(responses: DataFrame, with_faults: bool = False) -> DataFrame:
+    """The records of bodies with one JSON value per line: an object, or a list of them.
+
+    ``with_faults`` adds a row for each invalid line, as ``faulty_body`` with the ``fault`` "line".
+    """
+    lines = _read_lines()
     if not with_faults:
         return explode_records(responses, F.flatten(lines["records"]))
     both = """concat(
@@ -170,6 +188,7 @@ def invalid_lines() -> Column:
     return F.filter(F.split("body", "\n"), lambda line: ~documents.is_valid(line) & has_text(line))
 
 
+@built_once
 def page_records() -> Column:
     """The records of one page of a paged resource; null if it failed or has no list of them."""
     return F.when(F.col("status") == 200, _objects_under("body", "records"))
@@ -184,6 +203,13 @@ def all_records(responses: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _continues() -> Column:
+    tokens = documents.members("body", "next_token", "nextToken")
+    names_next = documents.let(tokens, lambda t: F.coalesce(t["next_token"], t["nextToken"]) != "")
+    return F.when((F.col("status") == 200) & names_next, _has_list_under("body", "records"))
+
+
 def chain_pages(
     responses: DataFrame, resources: Sequence[str], users: DataFrame | None = None
 ) -> DataFrame:
@@ -195,14 +221,11 @@ def chain_pages(
     pages pile up in one task.
     """
     tries = responses.where(F.col("resource").isin(*resources))
-    tokens = documents.members("body", "next_token", "nextToken")
-    names_next = documents.let(tokens, lambda t: F.coalesce(t["next_token"], t["nextToken"]) != "")
-    continues = F.when((F.col("status") == 200) & names_next, _has_list_under("body", "records"))
     place = F.struct("page", "response_id")
     ends = (
         answers(responses, *resources, among=users)
         .groupBy(*CHAIN)
-        .agg(F.min(F.when(~continues.eqNullSafe(True), place)).alias("end"))
+        .agg(F.min(F.when(~_continues().eqNullSafe(True), place)).alias("end"))
     )
     last_tries = tries.groupBy(*CALL).agg(F.max("response_id").alias("response_id"))
     ends = ends.withColumnsRenamed({name: f"_{name}" for name in CHAIN})
