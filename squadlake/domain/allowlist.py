@@ -117,7 +117,7 @@ class Allowlist:
         return self.admits(self.tracking_kind, self._tracking_key())
 
     def keep(self, rows: DataFrame, kind: str, key: Column) -> DataFrame:
-        """The rows that the list :meth:`admits`. Those with a ``fault`` belong to nobody, and stay."""
+        """The rows that the list :meth:`admits`. Those that report a ``fault`` stay too."""
         if "fault" in rows.columns:
             return rows.where(F.col("fault").isNotNull() | self.admits(kind, key))
         return rows.join(self._keys(kind), key == F.col("_allowed"), "left_semi")

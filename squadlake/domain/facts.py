@@ -18,6 +18,7 @@ from squadlake.operators.latest import LOAD_ORDER
 
 # The sources of shares. A share is known by its source and its ``unit``, the record's natural key.
 SESSIONS, JUMPS, SETS, SLEEPS = "sessions", "jumps", "sets", "sleeps"
+_JUMP_UNIT = ("activity_id", "athlete_id")
 
 
 def session_facts(stats_raw: DataFrame, owners: Owners) -> DataFrame:
@@ -83,10 +84,15 @@ def sleep_shares(wearable_raw: DataFrame) -> DataFrame:
 
 def jump_shares(events: DataFrame) -> DataFrame:
     """What the jumps of each activity and athlete, by lowered ids, add to each day."""
-    pair = ("activity_id", "athlete_id")
-    groups = (*(lowered(name).alias(name) for name in pair), F.to_date("event_time").alias("day"))
-    counted = jumps.jumps(events).groupBy(*groups).count()
-    return _shares(counted, JUMPS, pair, "athlete_id", "day", "count AS jumps")
+    pair = (lowered(name).alias(name) for name in _JUMP_UNIT)
+    counted = jumps.jumps(events).groupBy(*pair, F.to_date("event_time").alias("day")).count()
+    return _shares(counted, JUMPS, _JUMP_UNIT, "athlete_id", "day", "count AS jumps")
+
+
+def jump_units(events: DataFrame) -> DataFrame:
+    """The source and unit of each activity and athlete among some events, even without a jump."""
+    pairs = events.select(*(lowered(name).alias(name) for name in _JUMP_UNIT)).distinct()
+    return _shares(pairs, JUMPS, _JUMP_UNIT)
 
 
 def athlete_days(shares: DataFrame, owners: Owners) -> DataFrame:

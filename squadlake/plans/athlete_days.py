@@ -103,15 +103,15 @@ def new_raw_rows(lake: Lake) -> dict[Table, DataFrame]:
 def follow_raw_tables(load: Load, new: dict[Table, DataFrame]) -> None:
     """Merge :func:`new_raw_rows` into the shares, and sum up again the days that they touch."""
     lake, unit = load.lake, list(SHARES.lookup)
+    shares = [_SHARES_OF[table](rows) for table, rows in new.items() if table is not JUMP_EVENTS]
     if JUMP_EVENTS in new:
         # Jumps are replaced per athlete and activity, and those may span several folders.
-        whole = merging.matching(lake, JUMP_EVENTS, new[JUMP_EVENTS], JUMP_EVENTS.lookup)
-        new = new | {JUMP_EVENTS: whole}
-    arrived = stacked(_SHARES_OF[table](rows) for table, rows in new.items())
-    arrived = written_out(SHARES.conformed(arrived))
+        events = merging.matching(lake, JUMP_EVENTS, new[JUMP_EVENTS], JUMP_EVENTS.lookup)
+        shares += [facts.jump_shares(events), facts.jump_units(events)]
+    arrived = written_out(SHARES.conformed(stacked(shares)))
     both = arrived.unionByName(load.shared(merging.matching(lake, SHARES, arrived, unit)))
-    are_jumps = F.col("source") == facts.JUMPS
-    current = newest_per_key(both.where(~are_jumps), unit).unionByName(arrived.where(are_jumps))
+    current = newest_per_key(both.where(F.col("source") != facts.JUMPS), unit)
+    current = current.unionByName(arrived.where("jumps IS NOT NULL"))
     merging.replace_matching(load, SHARES, current := load.shared(current), arrived, unit)
     days = both.dropna(subset="day")
     others = merging.matching(lake, SHARES, days, ["day"]).join(arrived, unit, "left_anti")

@@ -53,7 +53,8 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
         .withColumns({"activity_id": as_uuid("activity_id"), "athlete_id": lowered("athlete_id")})
         .where("activity_id IS NOT NULL")
     )
-    stored = merging.matching(lake, replace(PULLED_JUMPS, delivered=False), pulled, JUMP_EVENTS.lookup)
+    pulled_before = replace(PULLED_JUMPS, delivered=False)
+    stored = merging.matching(lake, pulled_before, pulled, JUMP_EVENTS.lookup)
     latest = stacked([pulled, stored]).groupBy(*pair).agg(F.max(F.struct(*pull)).alias("latest"))
     with lake.load(JUMPS.label) as load:
         events = load.shared(

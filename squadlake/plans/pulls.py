@@ -106,7 +106,8 @@ class Step:
         pulls = pulls.join(logged, "pull_id", "left")
         if self.catch_up is None:
             seen = self.in_scope(lake, self.ledger).where(recent)
-            news = self.items(landed).join(seen, list(ORIGIN), "left_anti").groupBy("pull_id").count()
+            news = self.items(landed).join(seen, list(ORIGIN), "left_anti")
+            news = news.groupBy("pull_id").count()
             pulls = pulls.join(news, "pull_id", "left").where("covered IS NOT TRUE OR count > 0")
         pulls = pulls.selectExpr("pull_id", "pull_date", "covered IS NOT NULL AS reopened")
         return _pending(lake, self, pulls, landed, True)
@@ -156,11 +157,15 @@ class PendingPulls:
         calls = (
             self.responses.join(marks, "response_id", "left")
             .groupBy(*CALL)
-            .agg(F.expr("max(struct(response_id, settled)) AS answer"), F.bool_or("settled").alias("was"))
+            .agg(
+                F.max(F.struct("response_id", "settled")).alias("answer"),
+                F.bool_or("settled").alias("any_settled"),
+            )
         )
         # Records of other pages may have lost against a try that a new answer now replaces.
-        replaced = F.expr("bool_or(was AND answer.settled IS NULL)")
-        pages = with_group_totals(calls, [name for name in CALL if name != "page"], replaced=replaced)
+        replaced = F.expr("bool_or(any_settled AND answer.settled IS NULL)")
+        all_pages = [name for name in CALL if name != "page"]
+        pages = with_group_totals(calls, all_pages, replaced=replaced)
         return KeySet(pages.where("answer.settled AND NOT replaced").select("answer.response_id"))
 
     def unsettled(self, rows: DataFrame) -> DataFrame:
@@ -176,14 +181,14 @@ class PendingPulls:
 
         So an answer is still loaded when it lands after its list has left the landing table.
         """
-        listed = KeySet(table.conformed(listed)).rows
+        landed = KeySet(table.conformed(listed))
         if not self._any_reopened:
-            load.append(table, listed)
-            return listed
+            load.append(table, landed.stored)
+            return landed.rows
         noted = self.stored(table)
-        load.append(table, listed.subtract(noted))
+        load.append(table, landed.stored.subtract(noted))
         expired = self._seen.join(self.responses, ["pull_id", "response_id"], "left_anti")
-        return KeySet(listed.union(noted.join(expired, "pull_id", "left_semi"))).rows
+        return KeySet(landed.stored.union(noted.join(expired, "pull_id", "left_semi"))).rows
 
     def tally(self, table: Table, rows: DataFrame, count: str = "inserted") -> None:
         """Count rows for the log. By default, all that the load writes to a table is inserted."""
@@ -206,7 +211,8 @@ class PendingPulls:
             stored = self.stored(loaded).select(*ORIGIN).distinct().withColumn("known", F.lit(True))
             known, staged = split_by_null(staged.join(stored, list(ORIGIN), "left"), "known")
             self.tally(table, known, "already_stored")
-        load.append(loaded, as_raw_rows(self.lake, table, staged.join(self.dates, "pull_id"), loaded_at))
+        dated = staged.join(self.dates, "pull_id")
+        load.append(loaded, as_raw_rows(self.lake, table, dated, loaded_at))
 
     def finish(
         self, load: Load, rejects: Sequence[DataFrame], settled: DataFrame | None = None
@@ -223,7 +229,7 @@ class PendingPulls:
         problems = self._store_rejects(load, rejects).withColumn(
             "table_name", F.coalesce("skipped_in", F.lit(names[0]))
         )
-        written = {(table.name, "inserted"): load.written(table) for table in step.tables if table in load}
+        written = {(one.name, "inserted"): load.written(one) for one in step.tables if one in load}
         tallies = (
             rows.selectExpr("pull_id", f"'{name}' AS table_name", f"1 AS {count}")
             for (name, count), rows in (written | self._tallies).items()
@@ -266,7 +272,7 @@ def appended(lake: Lake, table: Table) -> DataFrame:
 
 def pull_order() -> Column:
     """A record's place among all pulled ones: by its pull's date and id, then in response order."""
-    return F.struct(F.col("pull_date").cast("string").alias("pull_date"), "pull_id", *RESPONSE_ORDER)
+    return F.struct(F.expr("string(pull_date) AS pull_date"), "pull_id", *RESPONSE_ORDER)
 
 
 def as_raw_rows(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from squadlake.sources.responses import ORIGIN, answers, list_records
 from squadlake.sources.roster_sheet import ignored_rows
 from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, ROSTER, ROSTER_SHEET
 
-log = logging.getLogger(__name__)
-
 
 def roster_sheet_entries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -61,7 +58,6 @@ def roster_sync(
         if delete_missing:
             load.replace(ROSTER, entered)
         entered = load.written(ROSTER) if delete_missing else upsert(load, ROSTER, entered)
-    log.info("upserted %d roster rows", entered.count())
     actions = (
         entered.select("strength_id")
         .join(before.selectExpr("strength_id", "'updated' AS action"), "strength_id", "left")

@@ -102,7 +102,7 @@ def sensor_archive_manifest(
     with lake.load(ARCHIVE.name) as load:
         load.append(ARCHIVE, not_yet_in(ARCHIVE, readings.where(sensor.has_time())))
         load.append(UNTIMED_ROWS, not_yet_in(UNTIMED_ROWS, readings.where(~sensor.has_time())))
-        load.append(ARCHIVED_FILES, files.rows)
+        load.append(ARCHIVED_FILES, files.stored)
         added = load.shared(sensor.manifest(load.written(ARCHIVE), F.col("_metadata.file_path")))
         listed = matching(lake, MANIFEST, added, sensor.STREAM)
         upsert(load, MANIFEST, sensor.merge_manifests(added.unionByName(listed)))

@@ -72,7 +72,7 @@ def json_segments(spark: SparkSession, path: str) -> DataFrame:
     files = pieces.groupBy("file").agg(
         F.expr(f"min_by(opens_array, {_PLACE}) AS is_array"), F.expr(f"max({_PLACE}) AS last")
     )
-    pieces = pieces.join(KeySet(files).rows, "file").withColumn("is_last", F.expr(f"{_PLACE} = last"))
+    pieces = pieces.join(KeySet(files).rows, "file").selectExpr("*", f"{_PLACE} = last AS is_last")
     pieces = _with_sum_before(pieces, "quotes_before", F.col("quotes")).selectExpr(
         "*",
         "IF(quotes_before % 2 = 0, outside, inside) AS change",
@@ -91,14 +91,14 @@ def json_segments(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("segment", F.expr("cuts + int(opens_line AND NOT is_array)"))
         .groupBy("file", "segment", "modified", "is_array", "broken")
         .agg(
-            F.expr(f"sort_array(collect_list(struct({_PLACE}, text || {brace} AS text))) AS pieces"),
+            F.expr(f"sort_array(collect_list(struct({_PLACE}, text || {brace} AS text))) AS parts"),
             F.bool_or("is_last").alias("is_tail"),
         )
         .selectExpr(
             *("file", "segment", "modified", "is_array"),
             """concat(
                 CASE WHEN broken THEN '...' WHEN is_array AND segment > 0 THEN '[[]' ELSE '' END,
-                array_join(pieces.text, ''),
+                array_join(parts.text, ''),
                 IF(is_array AND NOT is_tail, ']', '')) AS text""",
         )
     )

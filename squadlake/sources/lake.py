@@ -72,7 +72,7 @@ class Lake:
         sources = []
         if stored := [folder for folder in folders if folder != DELIVERY]:
             name = "'load=' || load" + (" || '/part=' || part" if table.partition else "")
-            sources.append(self._scan(table, stored).selectExpr(*table.columns, f"{name} AS folder"))
+            sources = [self._scan(table, stored).selectExpr(*table.columns, f"{name} AS folder")]
         if DELIVERY in folders:
             added = {field.name: F.lit(None).cast(field.dataType) for field in table.added_fields}
             sources.append(self.delivered(table).withColumns(added | {"folder": F.lit(DELIVERY)}))
@@ -84,7 +84,7 @@ class Lake:
 
     def holds(self, table: Table) -> bool:
         """Whether a finished load has written the table, even without rows."""
-        return self._last_marker(table.name) is not None
+        return self._last_load(table.name) is not None
 
     def greatest_id(self, table: Table) -> int:
         """The greatest ``ingest_id`` of a raw table, and at least 0.
@@ -114,11 +114,11 @@ class Lake:
         markers = [f"{self.store_dir}/_loads/{name}" for name in self._markers.names()]
         if not markers:
             return HISTORY.no_rows(self.spark)
-        counts = "transform_values(from_json(value, 'MAP<STRING, STRUCT<n: BIGINT>>'), (_, t) -> t.n)"
+        tables = "from_json(value, 'MAP<STRING, STRUCT<n: BIGINT>>')"
         return self.spark.read.text(markers).selectExpr(
             "_metadata.file_name AS load",
             "_metadata.file_modification_time AS finished_at",
-            f"explode({counts}) AS (table_name, n_rows)",
+            f"explode(transform_values({tables}, (_, table) -> table.n)) AS (table_name, n_rows)",
         )
 
     def unused_folders(self) -> list[str]:
@@ -126,7 +126,7 @@ class Lake:
         unused = []
         for table in self._at().names():
             used = set(self._named(table))
-            in_part = {name.partition("/")[0] for name in used} - used
+            in_part = self._used_loads(table) - used
             for load in (name for name in self._at(table).names() if name.startswith("load=")):
                 parts = (part for part in self._at(table, load).names() if part.startswith("part="))
                 names = [f"{load}/{part}" for part in parts] if load in in_part else [load]
@@ -158,14 +158,20 @@ class Lake:
     def _at(self, *names: str) -> Location:
         return Location(self.spark, "/".join((self.store_dir, *names)))
 
-    def _last_marker(self, table_name: str) -> Location | None:
-        loads = (name for name in self._at(table_name).names()[::-1] if name.startswith("load="))
-        markers = (self._at("_loads", name.removeprefix("load=")) for name in loads)
-        return next(filter(Location.exists, markers), None)
+    def _last_load(self, table_name: str) -> str | None:
+        folders = (name for name in self._at(table_name).names()[::-1] if name.startswith("load="))
+        loads = (folder.removeprefix("load=") for folder in folders)
+        return next((load for load in loads if self._at("_loads", load).exists()), None)
 
     def _named(self, table_name: str) -> list[str]:
-        marker = self._last_marker(table_name)
-        return json.loads(marker.read())[table_name]["folders"] if marker else [DELIVERY]
+        if (load := self._last_load(table_name)) is None:
+            return [DELIVERY]
+        return json.loads(self._at("_loads", load).read())[table_name]["folders"]
+
+    def _used_loads(self, table_name: str) -> set[str]:
+        """The load folders with present rows, and the last one, which leads to the marker."""
+        named = {folder.partition("/")[0] for folder in self._named(table_name)}
+        return named | {f"load={self._last_load(table_name)}"}
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         root = f"{self.store_dir}/{table.name}"
@@ -179,7 +185,7 @@ class Lake:
 
     def _set_aside_unused(self, table: Table) -> None:
         """Leave only a table's own folders under its name, for tools that know no markers."""
-        used = {folder.partition("/")[0] for folder in self.folders(table)}
+        used = self._used_loads(table.name)
         for name in self._at(table.name).names():
             if name.startswith("load=") and name not in used:
                 self._at(table.name, name).move_to(self._at("_replaced", table.name, name))
@@ -252,7 +258,8 @@ class Load:
         seen, folder = Observation(), (table.name, self._folder)
         writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**table.write_options)
         writer = writer.partitionBy("part") if table.partition else writer
-        writer.save("/".join((self.lake.store_dir, *folder)), "text" if table.verbatim else table.format)
+        writer = writer.format("text" if table.verbatim else table.format)
+        writer.save("/".join((self.lake.store_dir, *folder)))
         if table.verbatim:
             self.lake._at(*folder).change_suffixes(".txt", f".{table.format}")
         metrics = session.observed(seen)

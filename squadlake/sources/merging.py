@@ -60,7 +60,7 @@ def _lookup_hash(table: Table) -> Column:
 
 
 def _homes(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(_lookup_hash(table).alias("lookup_hash"), table.part().alias("home")).distinct()
+    return rows.select(_lookup_hash(table), table.part()).toDF("lookup_hash", "home").distinct()
 
 
 def matching(lake: Lake, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,12 +94,14 @@ def replace_matching(
     # The first change moves a delivered table into the store, and so into its partitions.
     touched = [folder for folder in folders if folder == DELIVERY]
     if stored := [folder for folder in folders if folder != DELIVERY]:
-        touched += [folder for (folder,) in search.found(stored).select("folder").distinct().collect()]
+        holders = search.found(stored).select("folder").distinct()
+        touched += [folder for (folder,) in holders.collect()]
     log.info("%s: %d keys change, in %s", table.name, search.keys.count, touched)
     rows = table.conformed(rows)
     load.append(table, search.others(touched).unionByName(rows), in_place_of=touched)
     if table.lookup:
-        load.append(table.directory, _homes(table, load.written(table) if DELIVERY in touched else rows))
+        housed = load.written(table) if DELIVERY in touched else rows
+        load.append(table.directory, _homes(table, housed))
 
 
 def upsert(

@@ -116,7 +116,7 @@ def sheet_entries(sheets: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS)
 
 
 def roster_entries(roster: DataFrame) -> DataFrame:
-    """The rows of the synced roster as entries, cleaned like sheet cells. None has a tracking id."""
+    """The rows of the synced roster as entries, cleaned like sheet cells, without tracking ids."""
     return roster.select(
         "strength_id",
         find_uuid("profile_id").alias("profile_id"),

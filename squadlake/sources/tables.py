@@ -84,9 +84,8 @@ class Table:
     @cached_property
     def directory(self) -> Table:
         """For the hash of each ``lookup`` value, the partitions that have held it."""
-        return Table(
-            f"{self.name}_directory", "lookup_hash BIGINT, home BIGINT", bloom_filtered="lookup_hash"
-        )
+        columns = "lookup_hash BIGINT, home BIGINT"
+        return Table(f"{self.name}_directory", columns, bloom_filtered="lookup_hash")
 
     def part(self) -> Column:
         """The number of a row's partition, which is 0 where ``partition`` gives none."""

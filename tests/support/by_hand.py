@@ -924,8 +924,8 @@ class ByHand:
             chain, body = (r["pull_id"], r["user_id"], r["resource"]), r["content"]
             if chain not in ended:
                 yield r
-            token = member(body, "nextToken" if member(body, "next_token") is None else "next_token")
-            if not token or not isinstance(member(body, "records"), list):
+            token = "nextToken" if member(body, "next_token") is None else "next_token"
+            if not member(body, token) or not isinstance(member(body, "records"), list):
                 ended.add(chain)
 
     def _reasons(self) -> Iterator[tuple[dict, int, dict[str, bool]]]:
@@ -945,9 +945,10 @@ class ByHand:
                 }
         for r in self._answers("profiles"):
             for seen in sightings(r):
+                profile_id = seen["profile_id"].strip().lower()
                 yield r, seen["pos"], {
                     "unlisted": r["tenant_id"] not in self._tenants(r["pull_id"]),
-                    "off_roster": seen["profile_id"].strip().lower() not in self._allowed["profile"],
+                    "off_roster": profile_id not in self._allowed["profile"],
                 }
         allowed = {link["user_id"] for link in self.eligible_accounts() if link["on_sheet"]}
         for r in self._chain_answers():

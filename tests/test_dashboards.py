@@ -16,8 +16,10 @@ from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows, column_of, query, rows_of
 from tests.support.made_up import (
     PULL_DATE,
+    SEASON_START,
     SESSION,
     Landing,
+    clean_pull,
     one_athlete_club,
     uuid_of,
     write_tables,
@@ -75,6 +77,18 @@ def test_a_correction_moves_a_day_across_a_stop_and_an_idle_run_writes_nothing(
     assert refreshed("L") == [("L", PULL_DATE, 1, True)]
 
 
+def test_pulled_jumps_without_a_time_take_the_stored_ones_out_of_the_mart(spark, tmp_path):
+    sam, landing = uuid_of(2, 1), clean_pull(Landing())
+    old = {"activity_id": SESSION, "athlete_id": sam, "event_time": SEASON_START}
+    club = one_athlete_club(
+        tmp_path,
+        [response for response in landing if response["resource"] != "stats"],
+        jump_events=[old | {"jump_attribute": 1}],
+        athlete_identity=[{"internal_key": "K", "tracking_id": sam}],
+    )
+    assert dashboard_refresh(spark, club).collect() == []
+
+
 def test_every_fact_finds_its_members_in_whole_dimensions(spark, data_dir, store):
     facts = star_schema.dashboard_star_schema(spark, data_dir, store)
     statement = (files("squadlake.plans") / "sql" / "star_schema_facts.sql").read_text("utf-8")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from squadlake import session
+from squadlake.sources.files import json_files
 from squadlake.sources.lake import Lake
 from squadlake.sources.merging import matching, upsert
 from squadlake.sources.tables import ROSTER, STATS_RAW, Table
@@ -39,6 +40,12 @@ def test_appends_add_up_and_a_replacement_hides_them(spark, lake):
     assert column_of(lake.history(), "n_rows") == [1, 2, 2]
 
 
+def test_an_empty_export_replaces_the_last_and_is_no_leftover(spark, lake):
+    export = json_files("export", NOTES.ddl)
+    assert [lake.publish(export, spark.range(size)).count() for size in (2, 0)] == [2, 0]
+    assert lake.holds(export) and lake.read(export).isEmpty() and lake.unused_folders() == []
+
+
 def test_the_size_estimate_covers_delivered_and_appended_rows(lake):
     before = session.input_bytes(lake.read(STATS_RAW))
     with lake.load("stats") as load:
