@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.functions.text import replaced
 from squadlake.llm import lexicon
 from squadlake.llm.corpus import document_key, keyed_rows, stored, whole_text
 from squadlake.llm.templates import LITERAL, NAME, TYPE_BITS, WINDOWS, Canonicaliser
@@ -33,7 +34,7 @@ from squadlake.operators.keys import KeySet
 _MAX_SIEVE_WORDS = 2**22
 _SIEVE_SHIFTS = (32, 38, 44, 50)
 
-# A window is common if more items than this hold it. That bounds the rows which a join gives for it.
+# A window is common if more items than this hold it. That bounds the rows of its join.
 _MAX_SHARING = 16
 
 # How a window meets the documents: by its hash, for a known pair, or at one place of such a pair.
@@ -110,7 +111,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each ``wording`` of an item, whether they are ``vague``, and their ``role``.
 
     Alignments start from seeds: the windows that are not vague, or else an item's least vague one.
-    A template that is both short and vague says nothing, so such an item is matched only as written.
+    A template that is both short and vague says nothing, so its item matches only as written.
     """
     wording = F.xxhash64(F.isnull("item_id"), "item_id", whole_text())
     plainest = Window.partitionBy("wording", "reading").orderBy(F.size("slots"), "position")
@@ -163,7 +164,7 @@ def _with_families(items: DataFrame, matching: Matching) -> DataFrame:
     shortest = F.min_by("wording", F.struct("length", "item_id"))
     families = with_group_totals(stored(wordings), ["family"], members=F.count("*"), head=shortest)
     heads = shared.join(families.where("wording = head")["wording", "family", "members"], "wording")
-    as_family = {"wording": F.col("family"), "role": F.replace("role", F.lit(_COMMON), F.lit(_SEED))}
+    as_family = {"wording": F.col("family"), "role": replaced("role", _COMMON, _SEED)}
     members = items.join(families["wording", "family"], "wording", "left")
     return stored(stacked([members, heads.withColumns(as_family)]))
 

@@ -124,7 +124,8 @@ class PiiDetector:
         """Each ``doc_id`` with its ``spans`` of ``kind``, ``start``, ``stop`` and ``base``.
 
         Offsets count code points. Spans are ordered by kind as in ``KINDS``, then by start, and may
-        overlap. A null or empty text has none.
+        overlap. A null or empty text has none, repeated rows get equal results, and no other column
+        is read. A task holds its longest text and that text's spans.
         """
 
         def spans(texts: pa.Array) -> pa.Array:

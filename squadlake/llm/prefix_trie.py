@@ -162,9 +162,9 @@ def _grow(waiting: DataFrame, batch_turns: int) -> tuple[DataFrame, DataFrame |
     waiting = waiting.join(crowded.rows, "branch", "left")
     in_batch = F.expr(f"load IS NULL OR draw = first_draw OR pmod(draw, load) < {batch_turns}")
     members = F.collect_list(F.struct("conv_id", "path", "sizes")).alias("members")
-    is_crowded = F.expr("load IS NOT NULL AS crowded")
+    batches = waiting.where(in_batch).groupBy(*_PLACE, F.expr("load IS NOT NULL AS crowded"))
     tries, totals = checkpointed_with_totals(
-        map_rows(waiting.where(in_batch).groupBy(*_PLACE, is_crowded).agg(members), _insert, _TRIES),
+        map_rows(batches.agg(members), _insert, _TRIES),
         stored,
         turns=F.expr("sum(IF(crowded, size(flatten(nodes.edge)), 0))"),
     )

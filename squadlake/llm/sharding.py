@@ -155,8 +155,9 @@ def assign_shards(
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Each document's ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    The size is the text's bytes plus one for a separator. Equal texts share a shard, at the place
-    of their least id. The texts are read once and never shuffled.
+    The size is the text's bytes, none if it is null, plus one for a separator. Equal texts share a
+    shard, at the place of their least id. The texts are read once, one at a time, and never
+    shuffled.
     """
     measured = docs.select("doc_id", whole_bytes().alias("bytes")).select(
         "doc_id",

@@ -6,8 +6,8 @@ all but r blocks, and therefore share a bucket for some choice of blocks (Manku,
 "Detecting near-duplicates for web crawling", 2007). A bucket is dealt into shards of bounded size,
 each shard gets a tree, and a fingerprint probes only the trees of its own buckets. No link is lost.
 
-A dense cluster crowds a bucket, but is also mostly one component. There a first pass probes only two
-trees per shard. The members of the bucket's largest component then need not probe at all. If too
+A dense cluster crowds a bucket, but is also mostly one component. There a first pass probes only
+two trees per shard. The members of the bucket's largest component then need not probe. If too
 many *strays* remain beside them, the bucket is split again by blocks of its remaining bits.
 """
 
@@ -100,7 +100,7 @@ def _label_links(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
         for names in (("fingerprints", "probes"), ("labels", "probe_labels"))
     )
     values, firsts = np.unique(values, return_index=True)
-    found = np.concatenate([_spanning_links(*pairs) for pairs in search_trees(rows, radius)], axis=1)
+    found = np.hstack([_spanning_links(*pairs) for pairs in search_trees(rows, radius)])
     node, root = _spanning_links(*labels[firsts[values.searchsorted(found)]])
     return pa.record_batch({"node": node, "root": root})
 
@@ -139,7 +139,7 @@ def _split_again(entries: DataFrame, radius: int) -> DataFrame:
 def _search_buckets(
     entries: DataFrame, radius: int, shard_size: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """One pass: links between labels, and the entries of the buckets that were too crowded for it."""
+    """One pass: links between labels, and the entries of the buckets too crowded for it."""
     stray_shards, main_shards = (f"ceil(({n}) / {shard_size})" for n in ("strays", "size - strays"))
     shard = f"""IF(probing, pmod(xxhash64(fingerprint), {stray_shards}),
         {stray_shards} + pmod(xxhash64(fingerprint), {main_shards}))"""
@@ -148,7 +148,8 @@ def _search_buckets(
         .selectExpr("*", f"{shard} AS shard", f"{stray_shards} + {main_shards} - 1 AS last_shard")
         .groupBy("bucket", "shard", "mask", "strays", "last_shard", "probing")
         .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "label"))).alias("nodes"))
-        .selectExpr("* EXCEPT (nodes)", "nodes.fingerprint AS fingerprints", "nodes.label AS labels")
+        .withColumns({"fingerprints": F.col("nodes.fingerprint"), "labels": F.col("nodes.label")})
+        .drop("nodes")
         .repartition("bucket", "shard")
     )
     crowded = F.col("strays") > MAX_STRAYS

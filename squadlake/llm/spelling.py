@@ -63,7 +63,8 @@ def _halved(entries: DataFrame) -> DataFrame:
     A window is the positions from ``low`` to ``high``, exclusive, of a word of length ``base``.
     """
     windows = """IF(high - low > 1,
-        array(struct(low, middle AS high), struct(middle AS low, high)), array(struct(low, high)))"""
+        array(struct(low, middle AS high), struct(middle AS low, high)),
+        array(struct(low, high)))"""
     block = "xxhash64(base, low, high, left(word, low), right(word, base - high))"
     return (
         entries.selectExpr("*", "int((low + high) DIV 2) AS middle")
@@ -126,7 +127,7 @@ def near_pairs(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def group_variants(
     words: DataFrame, min_ratio: int = MIN_RATIO, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """Each ``word`` and its count ``n``, with the ``form`` and the ``root`` that it is a variant of.
+    """Each ``word`` and its count ``n``, with the ``form`` and ``root`` that it is a variant of.
 
     ``n_near`` words are one edit away. The commonest of them, the least among equals, is the form
     if its count ``form_n`` is at least ``min_ratio`` times the word's; else both are null. The root

@@ -2,9 +2,9 @@
 
 A sequence is given as its *path*: the hashes of its prefixes of length 1, 2 and so on. Chains
 without a branch are compacted into one node, which spans the lengths from ``top``, exclusive, to
-``extent``. Each node is hashed under its *handle*: its prefix whose length is the two-fattest number
-of that span. A binary search that always tries two-fattest lengths meets just these handles, and so
-finds where a path of length n leaves the trie in about log n lookups.
+``extent``. Each node is hashed under its *handle*: its prefix whose length is the two-fattest
+number of that span. A binary search that always tries two-fattest lengths meets just these handles,
+and so finds where a path of length n leaves the trie in about log n lookups.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ class Node:
     def shared_with(self, path: Sequence[bytes]) -> int:
         """Up to what length a path that reaches this node runs along its edge."""
         lengths = range(self.top, min(self.extent, len(path)))
-        return self.top + bisect_left(lengths, True, key=lambda n: path[n] != self.edge[n - self.top])
+        equal = bisect_left(lengths, True, key=lambda n: path[n] != self.edge[n - self.top])
+        return self.top + equal
 
 
 class ZFastTrie:

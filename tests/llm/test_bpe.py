@@ -58,7 +58,8 @@ def test_every_code_point_is_split_as_by_the_library(spark, ranks):
         assert by_marks("\0".join(words)) == library_encoder(telling)(text)
 
     text = "".join(f"{one}'s " for one in characters[::97] + ["\u088f"])
-    assert bpe.encode(documents(spark, [(1, text)]), ranks).first().ids == library_encoder(ranks)(text)
+    (encoded,) = bpe.encode(documents(spark, [(1, text)]), ranks).collect()
+    assert encoded.ids == library_encoder(ranks)(text)
 
 
 def test_stored_ids_decode_on_their_own(spark, ranks):

@@ -179,7 +179,8 @@ def test_generated_variants_are_judged_as_by_a_plain_matcher(spark, monkeypatch,
     texts = [filled(prompt + ["x"] + words(1002, n)) for prompt in prompts for n in (0, 9)]
     for layout in layouts * 5:
         start = chance.choice([0, chance.randrange(len(layout))])
-        texts.append(filled(layout[start : start + chance.randrange(10, 50)], chance.random() < 0.7))
+        excerpt = layout[start : start + chance.randrange(10, 50)]
+        texts.append(filled(excerpt, consistent=chance.random() < 0.7))
 
     def judged(text: str) -> tuple:
         shares = [max(map(coverage, readings(item), readings(text))) for _, item in items]

@@ -78,7 +78,8 @@ def test_nodes_equal_those_of_all_prefixes(spark, batch_turns):
     ]
     ids = spark.createDataFrame([(conv_id,) for conv_id in [*chats, 1]], "conv_id long")
     trie = build_prefix_trie(turn_rows(spark, rows[::-1]), ids, batch_turns)
-    assert unordered(trie.with_ending_digests().select(*COLUMNS)) == unordered(expected_nodes(chats))
+    nodes = trie.with_ending_digests().select(*COLUMNS)
+    assert unordered(nodes) == unordered(expected_nodes(chats))
     spelled = trie.nodes.join(trie.node_turns(), "node").select("conv_id", "depth", "role", "text")
     found = spelled.collect()
     assert len(found) == trie.nodes.count() - 1
