@@ -1,24 +1,25 @@
 """Scoring texts with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
 N-grams are counted in blocks of texts before they are shuffled, so a phrase that fills a third of
-the corpus travels once per block. Each shard of the hash space then becomes a filter of its own.
+the corpus travels once per block.
 
-While all shards together are small, by their measured size, they are broadcast and texts are
-scored where they lie. A larger model never meets in one place: each block sends its distinct
-n-grams to their shards and gets their levels back, one order at a time to spare the disks. Both
-ways give the same scores.
+A filter of all n-grams grows with the corpus and cannot be broadcast whole. So it has two tiers.
+The n-grams above a certain share of the corpus, whose number that share bounds, form a filter that
+is broadcast and probed where the texts lie. All others lie in the filters of shards, to which each
+block sends what the first tier lacks, one order at a time to spare the disks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -35,22 +36,21 @@ BLOCK_BYTES = 4 * 2**20
 # A shard holds one order's n-grams of this many bytes of text, which are a few million.
 SHARD_BYTES = 16 * 2**20
 
-# The model is broadcast while its filter and word counts together are no larger than this.
-MAX_BROADCAST_BYTES = 64 * 2**20
+# No more n-grams than this can reach the count that puts them into the broadcast filter.
+MAX_BROADCAST_GRAMS = 2**22
 
 _MAX_PARTITIONS = 2**17
 _QUESTIONS_PER_TASK = 2**23
+_PROBES_AT_ONCE = 2**16
 
 _COUNTED = "shard long, words binary, word_counts binary, grams binary, gram_counts binary"
-_SHARDS = "shard long, words binary, word_counts binary, filter binary, tokens long"
+_SHARDS = """shard long, words binary, word_counts binary, filter binary, tokens long,
+    frequent binary, frequent_levels binary"""
 _PACKED = "words binary, lengths binary, picks binary"
 _QUESTIONS = "shard long, words binary, grams binary, block long"
 _ANSWERS = "block long, shard long, word_counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
-# Gives the levels of a block's distinct n-grams of one order, by their ascending keys.
-type _Probe = Callable[[int, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -70,39 +70,25 @@ class Smoothing:
 
 
 @dataclass(frozen=True)
-class _Shards:
-    """Some shards in memory: their filters, and the exact counts of their words."""
+class _FirstTier:
+    """The filter of the frequent n-grams. It holds only their levels above the ``floor``."""
 
-    numbers: np.ndarray
-    filters: np.ndarray
-    offsets: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
+    code: LogFrequencyCode
+    floor: int
+    bits: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Shards:
-        rows = rows.sort_by("shard")
-        # A shard that met no n-gram has no row. It is stood in for by a last, empty filter.
-        filters, offsets = unpacked(rows["filter"], np.uint8)
-        return cls(
-            rows["shard"].to_numpy().astype(np.uint64),
-            np.append(filters, np.uint8(0)),
-            np.append(offsets, len(filters) + 1),
-            unpacked(rows["words"], np.uint64)[0],
-            np.append(unpacked(rows["word_counts"], np.int64)[0], 0),
-        )
-
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        return self.counts[_places(self.words, words)]
+    def of(cls, shards: DataFrame, code: LogFrequencyCode, floor: int) -> _FirstTier:
+        # A false positive here makes a rare n-gram a frequent one, so it gets twice the bits.
+        code = replace(code, bits_per_event=2 * code.bits_per_event)
+        keys, levels = shards["frequent", "frequent_levels"].toArrow().columns
+        above = unpacked(levels, np.uint8)[0] - floor
+        return cls(code, floor, code.fill(unpacked(keys, np.uint64)[0], above))
 
-    def levels(self, code: LogFrequencyCode, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return code.probe(self.filters, self.offsets, _places(self.numbers, shards), keys)
-
-
-def _places(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands, or the place after the last if it is absent."""
-    places = ascending.searchsorted(wanted)
-    return np.where(ascending.searchsorted(wanted, "right") > places, places, len(ascending))
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, or 0 where its shard has to be asked."""
+        above = self.code.probe(self.bits, grams)
+        return np.where(above > 0, above + self.floor, 0)
 
 
 @dataclass(frozen=True)
@@ -111,15 +97,18 @@ class _Scorer:
 
     code: LogFrequencyCode
     smoothing: Smoothing
+    first_tier: Broadcast[_FirstTier]
     shards: int
     texts: int
     tokens: int
     vocabulary: int
 
-    def _probabilities(self, block: TokenBlock, levels_of: _Probe) -> np.ndarray:
+    def _probabilities(self, block: TokenBlock, answers: pa.Table) -> np.ndarray:
         def probed(n: int) -> np.ndarray:
             grams, picks = np.unique(block.grams(n, self.shards), return_inverse=True)
-            return self.code.count_of(levels_of(n, grams))[picks]
+            levels = self.first_tier.value.levels(grams)
+            levels[levels == 0] = _answered(answers, n, "levels", np.uint8)
+            return self.code.count_of(levels)[picks]
 
         counts = np.minimum(probed(1), self.tokens)
         chances = (counts + 1) / (self.tokens + self.vocabulary + 1)
@@ -131,19 +120,36 @@ class _Scorer:
             chances = (counts + weight * chances) / (context + weight)
         return chances
 
-    def scores(
-        self, ids: pa.Array, block: TokenBlock, word_counts: np.ndarray, levels_of: _Probe
-    ) -> pa.RecordBatch:
+    def questions(self, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each packed block asks each shard: its rare n-grams, and for n = 1 its words."""
+        for row in (rows.slice(at, 1) for rows in batches for at in range(len(rows))):
+            block = TokenBlock.unpacked(row)
+            words = block.words if n == 1 else block.words[:0]
+            grams = np.sort(block.grams(n, self.shards))
+            grams = grams[run_starts(grams)]
+            rare = grams[self.first_tier.value.levels(grams) == 0]
+            asked = by_shard(words=(shard_of(words, self.shards), words), grams=halves(rare))
+            yield asked.append_column("block", pa.repeat(row["block"][0], len(asked)))
+
+    def scores(self, row: pa.Table, answers: pa.Table) -> pa.Table:
+        """The scores of one packed block's texts, given the answers to all its questions."""
+        block = TokenBlock.unpacked(row)
+        word_counts = _answered(answers, 1, "word_counts", np.int64)
         base = np.log10((word_counts + 1) / (self.tokens + self.vocabulary + 1))
-        return pa.record_batch({
-            "doc_id": ids,
+        return pa.table({
+            "doc_id": row["ids"].combine_chunks().flatten(),
             "n_tokens": block.lengths,
             "n_known": block.per_text(np.minimum(word_counts, 1)[block.picks]),
             "base_score": block.per_text(base[block.picks]),
-            "score": block.per_text(np.log10(self._probabilities(block, levels_of))),
+            "score": block.per_text(np.log10(self._probabilities(block, answers))),
         })
 
 
+def _answered(answers: pa.Table, n: int, name: str, kind: type) -> np.ndarray:
+    """One column of a block's answers for one order, in the order of its questions."""
+    return unpacked(answers.filter(pc.field("n") == n).sort_by("shard")[name], kind)[0]
+
+
 def _token_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int
 ) -> Iterator[tuple[pa.Array, TokenBlock]]:
@@ -172,17 +178,22 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def _build_shard(code: LogFrequencyCode, pieces: pa.Table) -> pa.Table:
+def _build_shard(code: LogFrequencyCode, floor: int, pieces: pa.Table) -> pa.Table:
     def summed(keys: str, kind: type, counts: str) -> tuple[np.ndarray, np.ndarray]:
         return _summed(unpacked(pieces[keys], kind)[0], unpacked(pieces[counts], np.uint32)[0])
 
     words, word_counts = summed("words", np.uint64, "word_counts")
+    keys, counts = summed("grams", np.uint32, "gram_counts")
+    levels = code.level_of(counts)
+    rare, upper_half = levels <= floor, np.uint64(pieces["shard"][0].as_py() << 32)
     return pa.table({
         "shard": pieces["shard"][:1],
         "words": [words.tobytes()],
         "word_counts": [word_counts.tobytes()],
-        "filter": [code.fill(*summed("grams", np.uint32, "gram_counts")).tobytes()],
+        "filter": [code.fill(keys[rare], levels[rare]).tobytes()],
         "tokens": [int(word_counts.sum())],
+        "frequent": [(upper_half | keys[~rare]).tobytes()],
+        "frequent_levels": [levels[~rare].tobytes()],
     })
 
 
@@ -192,23 +203,16 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(row | {name: [value] for name, value in block.packed().items()})
 
 
-def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (rows.slice(at, 1) for rows in batches for at in range(len(rows))):
-        block = TokenBlock.unpacked(row)
-        grams, words = np.sort(block.grams(n, shards)), block.words[: None if n == 1 else 0]
-        questions = by_shard(
-            words=(shard_of(words, shards), words), grams=halves(grams[run_starts(grams)])
-        )
-        yield questions.append_column("block", pa.repeat(row["block"][0], len(questions)))
-
-
 def _answer(code: LogFrequencyCode, questions: pa.Table, shard: pa.Table) -> pa.Table:
-    known = _Shards.of(shard)
+    """A shard's answers. One that met nothing in training has no row, and knows nothing."""
+    known, bits = unpacked(shard["words"], np.uint64)[0], unpacked(shard["filter"], np.uint8)[0]
     words, word_ends = unpacked(questions["words"], np.uint64)
+    places = known.searchsorted(words)
+    is_known = np.append(known, np.uint64(0))[places] == words
+    counts = np.append(unpacked(shard["word_counts"], np.int64)[0], 0)[places] * is_known
     keys, key_ends = unpacked(questions["grams"], np.uint32)
-    shards = np.repeat(questions["shard"].to_numpy().astype(np.uint64), np.diff(key_ends))
-    portions = (slice(start, start + 2**18) for start in range(0, len(keys) + 1, 2**18))
-    levels = np.concatenate([known.levels(code, shards[some], keys[some]) for some in portions])
+    portions = np.array_split(keys, len(keys) // _PROBES_AT_ONCE + 1)
+    levels = np.concatenate([code.probe(bits, some) for some in portions])
 
     def per_question(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         return pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
@@ -216,23 +220,11 @@ def _answer(code: LogFrequencyCode, questions: pa.Table, shard: pa.Table) -> pa.
     return pa.table({
         "block": questions["block"],
         "shard": questions["shard"],
-        "word_counts": per_question(known.word_counts(words), word_ends),
+        "word_counts": per_question(counts, word_ends),
         "levels": per_question(levels, key_ends),
     })
 
 
-def _score_answered(scorer: _Scorer, row: pa.Table, answers: pa.Table) -> pa.Table:
-    def answered(n: int, name: str, kind: type) -> np.ndarray:
-        return unpacked(answers.filter(pc.field("n") == n).sort_by("shard")[name], kind)[0]
-
-    return pa.table(scorer.scores(
-        row["ids"].combine_chunks().flatten(),
-        TokenBlock.unpacked(row),
-        answered(1, "word_counts", np.int64),
-        lambda n, _: answered(n, "levels", np.uint8),
-    ))
-
-
 def _dealt(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Rows grouped by ``keys``, in about as many tasks as there are groups."""
     return rows.repartition(max(min(groups, _MAX_PARTITIONS), 1), *keys).groupBy(*keys)
@@ -245,10 +237,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``shards`` is its stored table, of ``size`` bytes in all."""
+    """A trained model. ``shards`` is its stored table."""
 
     shards: DataFrame
-    size: int
     _scorer: _Scorer
 
     @property
@@ -266,31 +257,30 @@ class LanguageModel:
         A null or empty text is just its end. Every row is scored on its own, whatever its id, and
         no other column is read. A task needs about 40 times the bytes of its longest text.
         """
-        texts = _texts(docs)
+        texts, scorer = _texts(docs), self._scorer
         id_type = texts.schema["doc_id"].dataType.simpleString()
-        if self.size <= MAX_BROADCAST_BYTES:
-            return self._score_by_broadcast(texts, id_type)
-        return self._score_by_exchange(texts, id_type)
-
-    def _score_by_broadcast(self, texts: DataFrame, id_type: str) -> DataFrame:
-        scorer, block_bytes = self._scorer, BLOCK_BYTES
-        model = texts.sparkSession.sparkContext.broadcast(_Shards.of(self.shards.toArrow()))
-
-        def levels_of(_: int, grams: np.ndarray) -> np.ndarray:
-            return model.value.levels(scorer.code, *halves(grams))
-
-        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, block in _token_blocks(batches, block_bytes):
-                yield scorer.scores(ids, block, model.value.word_counts(block.words), levels_of)
-
-        return texts.mapInArrow(score_blocks, f"doc_id {id_type}, {_SCORES}")
+        packed = texts.mapInArrow(
+            partial(_pack_blocks, BLOCK_BYTES), f"ids array<{id_type}>, tokens long, {_PACKED}"
+        )
+        blocks, totals = checkpointed_with_totals(
+            packed.withColumn("block", F.monotonically_increasing_id()),
+            stored,
+            blocks=F.count("*"),
+            tokens=F.zeroifnull(F.sum("tokens")),
+        )
+        orders = range(1, scorer.smoothing.order + 1)
+        answers = stacked(self._answers(blocks, totals["tokens"], n) for n in orders)
+        blocks, answers = (_dealt(rows, totals["blocks"], "block") for rows in (blocks, answers))
+        return blocks.cogroup(answers).applyInArrow(
+            lambda row, answered: scorer.scores(row, answered), f"doc_id {id_type}, {_SCORES}"
+        )
 
     def _answers(self, blocks: DataFrame, tokens: int, n: int) -> DataFrame:
         """For each block and shard, the levels of its n-grams, and for n = 1 its word counts."""
         code, count = self._scorer.code, self._scorer.shards
         # A corpus far larger than the training texts asks each shard more than one task can hold.
         copies = tokens // (count * _QUESTIONS_PER_TASK) + 1
-        questions = blocks.drop("ids").mapInArrow(partial(_ask, n, count), _QUESTIONS)
+        questions = blocks.drop("ids").mapInArrow(partial(self._scorer.questions, n), _QUESTIONS)
         unasked = dict.fromkeys(() if n == 1 else ("words", "word_counts"), F.lit(b""))
         questions, shards = (
             _dealt(rows.withColumn("copy", copy), count * copies, "shard", "copy")
@@ -304,25 +294,6 @@ class LanguageModel:
         )
         return stored(answers).withColumn("n", F.lit(n))
 
-    def _score_by_exchange(self, texts: DataFrame, id_type: str) -> DataFrame:
-        scorer = self._scorer
-        packed = texts.mapInArrow(
-            partial(_pack_blocks, BLOCK_BYTES), f"ids array<{id_type}>, tokens long, {_PACKED}"
-        )
-        blocks, totals = checkpointed_with_totals(
-            packed.withColumn("block", F.monotonically_increasing_id()),
-            stored,
-            blocks=F.count("*"),
-            tokens=F.zeroifnull(F.sum("tokens")),
-        )
-        orders = range(1, scorer.smoothing.order + 1)
-        answers = stacked(self._answers(blocks, totals["tokens"], n) for n in orders)
-        blocks, answers = (_dealt(rows, totals["blocks"], "block") for rows in (blocks, answers))
-        return blocks.cogroup(answers).applyInArrow(
-            lambda row, answered: _score_answered(scorer, row, answered),
-            f"doc_id {id_type}, {_SCORES}",
-        )
-
 
 def train_language_model(
     docs: DataFrame,
@@ -338,17 +309,19 @@ def train_language_model(
     texts = _texts(docs)
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     shards = max(math.ceil((size or 0) * smoothing.order / SHARD_BYTES), 1)
+    # A token takes two bytes with its space, or is the end of a text.
+    most_grams = smoothing.order * ((size or 0) // 2 + count)
+    floor = int(code.level_of(np.array(most_grams // MAX_BROADCAST_GRAMS)))
     counted = texts.mapInArrow(
         partial(_count_blocks, smoothing.order, shards, BLOCK_BYTES), _COUNTED
     )
     built, totals = checkpointed_with_totals(
         _dealt(counted, shards, "shard").applyInArrow(
-            lambda pieces: _build_shard(code, pieces), _SHARDS
+            lambda pieces: _build_shard(code, floor, pieces), _SHARDS
         ),
         stored,
-        size=F.expr("zeroifnull(sum(length(filter) + 2L * length(words)))"),
         tokens=F.expr("zeroifnull(sum(tokens))"),
         vocabulary=F.expr("zeroifnull(sum(length(words) DIV 8))"),
     )
-    scorer = _Scorer(code, smoothing, shards, count, totals["tokens"], totals["vocabulary"])
-    return LanguageModel(built, totals["size"], scorer)
+    first_tier = docs.sparkSession.sparkContext.broadcast(_FirstTier.of(built, code, floor))
+    return LanguageModel(built, _Scorer(code, smoothing, first_tier, shards, count, **totals))

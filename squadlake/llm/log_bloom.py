@@ -50,9 +50,8 @@ class LogFrequencyCode:
         """The middle of the counts that share each level."""
         return self._middle_counts[levels]
 
-    def fill(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bytes of a filter that holds the counts of distinct 32-bit keys."""
-        levels = self.level_of(counts)
+    def fill(self, keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """The bytes of a filter that holds the levels of distinct keys."""
         bits = np.zeros((int(levels.sum()) * self.bits_per_event // 64 + 1) * 64, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
@@ -62,18 +61,15 @@ class LogFrequencyCode:
                 spots = spots * strides
         return np.packbits(bits, bitorder="little")
 
-    def probe(
-        self, filters: np.ndarray, offsets: np.ndarray, which: np.ndarray, keys: np.ndarray
-    ) -> np.ndarray:
-        """The level of each key in its filter. Filter n is the bytes from ``offsets[n]`` on."""
-        starts, sizes = 8 * offsets[:-1], (8 * np.diff(offsets)).astype(np.uint64)
-        levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    def probe(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in a filter."""
+        size = np.uint64(8 * len(bits))
+        levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys) if size else 0)
         for level in range(1, len(self._middle_counts)):
             spots, strides = _event_hashes(keys[rising], level)
             for _ in range(self._hashes):
-                holder = which[rising]
-                bit = starts[holder] + _scaled(spots, sizes[holder])
-                present = np.flatnonzero(filters[bit >> 3] >> (bit & 7) & 1)
+                bit = _scaled(spots, size)
+                present = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 rising, strides = rising[present], strides[present]
                 spots = spots[present] * strides
             if not len(rising):
@@ -84,9 +80,9 @@ class LogFrequencyCode:
 
 def _event_hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """An event's first hash, and the odd factor that leads from each of its hashes to the next."""
-    first = scrambled(keys.astype(np.uint64) | np.uint64(level) << _HALF) | np.uint64(1)
+    first = scrambled(keys ^ scrambled(np.array([level], np.uint64))) | np.uint64(1)
     return first, scrambled(first) | np.uint64(1)
 
 
-def _scaled(hashes: np.ndarray, sizes: np.ndarray | np.uint64) -> np.ndarray:
-    return ((hashes >> _HALF) * sizes >> _HALF).view(np.int64)
+def _scaled(hashes: np.ndarray, size: np.uint64) -> np.ndarray:
+    return ((hashes >> _HALF) * size >> _HALF).view(np.int64)

@@ -13,7 +13,7 @@ from squadlake.llm import language_model
 from squadlake.llm.jobs import language_model_scores
 from squadlake.llm.language_model import Smoothing, train_language_model
 from squadlake.llm.log_bloom import LogFrequencyCode
-from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
+from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import assert_same_rows
 
 # So many bits leave no false positive among the few n-grams of a test.
@@ -61,13 +61,12 @@ def expected_scores(training: list[tuple], scored: list[tuple], rule=Smoothing()
     ]
 
 
-@pytest.fixture(params=["broadcast", "exchange"])
+@pytest.fixture(params=[2**22, 2**15], ids=["all broadcast", "two tiers"])
 def many_shards(request, monkeypatch) -> None:
-    monkeypatch.setattr(language_model, "SHARD_BYTES", 150_000)
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2_000)
-    if request.param == "exchange":
-        monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", -1)
-        monkeypatch.setattr(language_model, "_QUESTIONS_PER_TASK", 8_000)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 300_000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_GRAMS", request.param)
+    monkeypatch.setattr(language_model, "_QUESTIONS_PER_TASK", 20_000)
 
 
 def test_scores_are_those_of_quantised_exact_counts(spark, many_shards):
@@ -76,7 +75,8 @@ def test_scores_are_those_of_quantised_exact_counts(spark, many_shards):
     assert_same_rows(model.score(documents(spark, SCORED)), expected_scores(TRAINING, SCORED))
 
 
-def test_empty_tables_and_shards_without_ngrams(spark, many_shards, monkeypatch):
+def test_empty_tables_and_shards_without_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_GRAMS", 1)
     nothing, some = documents(spark, []), [(1, prose(1, 40)), (2, None)]
     assert_same_rows(
         train_language_model(nothing).score(documents(spark, some)), expected_scores([], some)
@@ -87,19 +87,21 @@ def test_empty_tables_and_shards_without_ngrams(spark, many_shards, monkeypatch)
     assert sparse.score(nothing).collect() == []
 
 
-def test_a_broadcast_model_and_a_large_one_err_alike(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SHARD_BYTES", 300_000)
-    model = train_language_model(documents(spark, TRAINING), code=LogFrequencyCode(1.5, 3))
-    broadcast = unordered(model.score(documents(spark, SCORED)))
-    monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", model.size - 1)
-    assert unordered(model.score(documents(spark, SCORED))) == broadcast
+def test_the_broadcast_stays_within_its_bound_while_the_shards_grow(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_GRAMS", 2000)
+    sizes = []
+    for count in (10, 100):
+        model = train_language_model(documents(spark, [(n, prose(n, 300)) for n in range(count)]))
+        totals = model.shards.selectExpr("sum(length(frequent_levels))", "sum(length(filter))")
+        sizes.append(totals.first())
+    assert all(0 < frequent <= 2000 for frequent, _ in sizes)
+    assert sizes[1][1] > 8 * sizes[0][1]
 
 
 def test_a_level_is_never_too_low_and_seldom_too_high():
     code, keys = LogFrequencyCode(), np.arange(100_000, dtype=np.uint32)
     counts = np.where(keys < 50_000, 50_000 // (keys + 1), 0)
-    bits = code.fill(keys, counts)
-    read = code.probe(bits, np.array([0, len(bits)]), np.zeros(len(keys), int), keys)
+    read = code.probe(code.fill(keys, code.level_of(counts)), keys)
     excess = read.astype(int) - [int(count).bit_length() for count in counts]
     assert excess.min() == 0 and (excess > 0).mean() < 0.012 and (excess > 1).mean() < 0.0005
 
