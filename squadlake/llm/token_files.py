@@ -141,9 +141,9 @@ def write_token_files(
     """Encode ``docs`` into a new folder that all executors can reach, and return its manifest.
 
     The manifest has each file's ``number``, its name as ``file``, its ``n_documents``,
-    ``n_tokens`` and ``n_sequences``, and as ``start`` the tokens in all earlier files. A null or empty
-    text is just the end id. Null ids come first, rows with one id are ordered by their text, and no
-    other column is read. A task holds its longest text with its words and ids. A folder that
+    ``n_tokens`` and ``n_sequences``, and as ``start`` the tokens in all earlier files. A null or
+    empty text is just the end id. Null ids come first, rows with one id are ordered by their text,
+    and no other column is read. A task holds its longest text with its words and ids. A folder that
     already has a manifest is an error.
     """
     spark = docs.sparkSession
