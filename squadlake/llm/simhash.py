@@ -13,6 +13,7 @@ many *strays* remain beside them, the bucket is split again by blocks of its rem
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -44,6 +45,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_STRAYS = 1024
 
 _SHINGLES_AT_ONCE = 2**16
+_LINKS_HELD = 2**18
 _TREES = """bucket long, shard long, mask long, strays long, last_shard long, probing boolean,
     fingerprints array<long>, labels array<long>, parents array<int>, edges array<byte>"""
 _NODE_BYTES, _TREE_BYTES = 22, 200
@@ -93,7 +95,7 @@ def _spanning_links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack([nodes[moved], nodes[roots[moved]]])
 
 
-def _label_links(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+def _label_links(rows: pa.RecordBatch, radius: int) -> np.ndarray:
     """Links between the labels of the probes and of the nodes that they find."""
     values, labels = (
         np.concatenate([from_lists(rows[name])[0] for name in names])
@@ -101,8 +103,18 @@ def _label_links(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     )
     values, firsts = np.unique(values, return_index=True)
     found = np.hstack([_spanning_links(*pairs) for pairs in search_trees(rows, radius)])
-    node, root = _spanning_links(*labels[firsts[values.searchsorted(found)]])
-    return pa.record_batch({"node": node, "root": root})
+    return labels[firsts[values.searchsorted(found)]]
+
+
+def _task_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """A task's links, without those that its earlier ones already imply."""
+    held = nothing = np.zeros((2, 0), np.int64)
+    for rows in batches:
+        held = _spanning_links(*np.hstack([held, _label_links(rows, radius)]))
+        if held.shape[1] > _LINKS_HELD:
+            yield pa.record_batch(list(held), ["node", "root"])
+            held = nothing
+    yield pa.record_batch(list(held), ["node", "root"])
 
 
 def _in_buckets(entries: DataFrame, labelled: bool) -> DataFrame:
@@ -169,8 +181,7 @@ def _search_buckets(
     )
     searched = F.broadcast(trees) if (totals["size"] or 0) <= MAX_BROADCAST_BYTES else trees
     links = probes.repartition("bucket", "shard").join(searched, ["bucket", "shard"]).mapInArrow(
-        lambda batches: (_label_links(rows, radius) for rows in batches),
-        "node long, root long",
+        lambda batches: _task_links(batches, radius), "node long, root long"
     )
     unfinished = trees.where(crowded).select("mask", F.explode("fingerprints").alias("fingerprint"))
     return links, unfinished if totals["crowded"] else None
