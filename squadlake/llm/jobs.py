@@ -96,7 +96,7 @@ def byte_bpe_round_trip(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of low quality or toxic, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return train_quality_classifier(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return train_quality_classifier(docs, read_table(spark, data_dir, "labels")).own_scores()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

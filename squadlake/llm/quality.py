@@ -20,6 +20,7 @@ from squadlake.llm.quality_features import (
     text_view,
 )
 from squadlake.operators.frames import with_group_totals
+from squadlake.operators.keys import KeySet, fits_broadcast
 from squadlake.operators.latest import first_per_key
 
 # The columns that describe a document's page, as far as the documents have them.
@@ -48,27 +49,31 @@ class QualityClassifier:
     vocabulary: Sequence[str]
     metadata: Sequence[str]
     faults: Mapping[str, CoTrained]
+    _own_views: DataFrame
 
-    def _judged(self, docs: DataFrame, carried: Column, threshold: float) -> DataFrame:
+    def _viewed(self, docs: DataFrame, carried: Column | str) -> DataFrame:
+        return docs.select(carried, *_views(docs, self.vocabulary, self.metadata))
+
+    def _judged(self, views: DataFrame, carried: str, threshold: float) -> DataFrame:
         chances = (model.probability().alias(name) for name, model in self.faults.items())
-        return (
-            docs.select(carried, *_views(docs, self.vocabulary, self.metadata))
-            .select(*docs.select(carried).columns, *chances)
-            .withColumn("keep", F.array_max(F.array(*self.faults)) <= threshold)
-        )
+        keep = F.array_max(F.array(*self.faults)) <= threshold
+        return views.select(carried, *chances).withColumn("keep", keep)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each ``doc_id`` with the probability of each fault, and whether to ``keep`` it.
 
         A document is kept unless some fault is likelier than ``threshold``.
         """
-        return self._judged(docs, F.col("doc_id"), threshold)
+        return self._judged(self._viewed(docs, "doc_id"), "doc_id", threshold)
+
+    def own_scores(self, threshold: float = 0.5) -> DataFrame:
+        """The :meth:`score` of the corpus that was trained on. No text is read again."""
+        return self._judged(self._own_views, "doc_id", threshold)
 
     def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that :meth:`score` keeps, with all their columns."""
-        return (
-            self._judged(docs, F.struct("*").alias("row"), threshold).where("keep").select("row.*")
-        )
+        views = self._viewed(docs, F.struct("*").alias("row"))
+        return self._judged(views, "row", threshold).where("keep").select("row.*")
 
 
 def _draw() -> Column:
@@ -87,14 +92,14 @@ def _label_sample(
         (F.avg((F.col(column).cast("int") == value).cast("int")) >= 0.5).alias(name)
         for name, (column, value) in faults.items()
     )
-    verdicts = (
-        labels.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(*votes)
-        .dropna(how="all", subset=list(faults))
-    )
-    sketched = docs.select("doc_id", _draw(), text_sketch(docs.sparkSession).alias("sketch"))
-    labelled = first_per_key(sketched.join(verdicts, "doc_id"), ["doc_id"], ["draw"])
+    voted = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*votes)
+    verdicts = KeySet(voted.dropna(how="all", subset=list(faults)), ["doc_id"])
+    texts = docs.select("doc_id", "text")
+    # With labels too many to broadcast, sketching every text costs less than shuffling the texts.
+    if fits_broadcast(verdicts.totals["size"]):
+        texts = verdicts.keep(texts)
+    sketched = texts.select("doc_id", _draw(), text_sketch(docs.sparkSession).alias("sketch"))
+    labelled = first_per_key(sketched.join(verdicts.rows, "doc_id"), ["doc_id"], ["draw"])
     # A group is held out only if all its members would be, so a much copied text is learned from.
     held_out = F.bool_and(F.pmod(F.hash("doc_id"), _HOLD_OUT_EVERY) == 0)
     grouped = with_group_totals(with_copy_group(labelled), ["copy_group"], held_out=held_out)
@@ -155,4 +160,5 @@ def train_quality_classifier(
             confidence,
         )
 
-    return QualityClassifier(vocabulary, metadata, {fault: trained(fault) for fault in faults})
+    models = {fault: trained(fault) for fault in faults}
+    return QualityClassifier(vocabulary, metadata, models, views)

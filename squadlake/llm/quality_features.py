@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from operator import eq
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -43,11 +45,31 @@ _SHARE_SCALE = 10
 # A word's link to a label must be this strong, which chance gives about once in 100,000 words.
 _MIN_G_STATISTIC = 19.5
 
+# A stem is a word's first letters and this mark, which no word holds. It pools the inflected forms
+# of a word, of which each may be too rare to learn from.
+_STEM_MARK = "-"
+_STEM_LENGTHS = range(4, 9)
+
 
 def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_WITHOUT_PUNCTUATION).split()
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:length] + _STEM_MARK for length in _STEM_LENGTHS if length <= len(word)]
+
+
+def _form_counter(vocabulary: Sequence[str]) -> Callable[[set[bytes]], Counter[int]]:
+    """A function that counts, for the slot of each word or stem, the given words that fit it."""
+    if not vocabulary:
+        return lambda _: Counter()
+    terms = ahocorasick.Automaton()
+    for slot, term in enumerate(vocabulary, SHAPE_SLOTS):
+        terms.add_word(f" {term} ".removesuffix(f"{_STEM_MARK} "), slot)
+    terms.make_automaton()
+    return lambda words: Counter(slot for _, slot in terms.iter(f" {b' '.join(words).decode()} "))
+
+
 def _shape(data: bytes, words: list[bytes], distinct: int, packed_size: int) -> list[float]:
     """Measures of a text that need no vocabulary. Short texts are pulled toward the ordinary."""
     lines = data.splitlines()
@@ -68,18 +90,22 @@ def _shape(data: bytes, words: list[bytes], distinct: int, packed_size: int) ->
 
 
 def text_view(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
-    """The shape of the whole ``text``, and which words of the vocabulary it holds."""
-    slot_of = {word.encode(): SHAPE_SLOTS + number for number, word in enumerate(vocabulary)}
+    """The shape of the whole ``text``, and which words and stems of the vocabulary it holds.
+
+    A stem counts by the logarithm of its distinct forms, as a single one may be an unrelated word.
+    """
 
     def features(texts: pa.Array) -> pa.ListArray:
-        compress, known = zstandard.ZstdCompressor(level=1).compress, frozenset(slot_of)
+        compress, forms_in = zstandard.ZstdCompressor(level=1).compress, _form_counter(vocabulary)
         slots, values, lengths = [], [], []
         for text in as_python(texts):
             data, words = text.encode(), _words(text)
             distinct = set(words)
-            present = sorted(map(slot_of.get, distinct & known))
+            forms = forms_in(distinct)
+            present = sorted(forms)
             slots += [*range(SHAPE_SLOTS), *present]
-            values += _shape(data, words, len(distinct), len(compress(data))) + [1.0] * len(present)
+            values += _shape(data, words, len(distinct), len(compress(data)))
+            values += [math.log2(1 + forms[slot]) for slot in present]
             lengths.append(SHAPE_SLOTS + len(present))
         entries = as_structs(slot=pa.array(slots, pa.int32()), value=pa.array(values, pa.float32()))
         return as_lists(entries, np.array(lengths))
@@ -112,13 +138,17 @@ def _g_statistic(with_word: Sequence[Column], in_all: Sequence[int]) -> Column:
 
 
 def telling_words(labelled: DataFrame, faults: Sequence[str]) -> dict[str, list[str]]:
-    """For each boolean column in ``faults``, every word that is linked to it beyond chance."""
+    """For each boolean column in ``faults``, all words and stems linked to it beyond chance."""
 
-    def distinct_words(texts: pa.Array) -> pa.ListArray:
+    def terms(text: str) -> list[str]:
+        words = set(map(bytes.decode, set(_words(text))))
         # Every text also gets the empty word, whose counts are thus those of all texts.
-        return pa.array([[b"", *set(_words(t))] for t in as_python(texts)], pa.list_(pa.string()))
+        return ["", *words.union(*map(_stems, words))]
+
+    def distinct_terms(texts: pa.Array) -> pa.ListArray:
+        return pa.array(list(map(terms, as_python(texts))), pa.list_(pa.string()))
 
-    words = map_texts(labelled.sparkSession, whole_text(), lambda: distinct_words, "array<string>")
+    words = map_texts(labelled.sparkSession, whole_text(), lambda: distinct_terms, "array<string>")
     sides = (F.array(F.count_if(F.col(n)), F.count_if(~F.col(n))).alias(n) for n in faults)
     counts = stored(
         labelled.select(*faults, words.alias("words"))

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from squadlake.llm import logistic
 from squadlake.llm.corpus import read_table
 from squadlake.llm.cotraining import co_train
+from squadlake.llm.jobs import quality_scores
 from squadlake.llm.quality import train_quality_classifier
+from squadlake.llm.quality_features import metadata_view
+from squadlake.operators import keys
 from tests.llm.support import ODD_ROWS, documents, prose, unordered
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -39,6 +45,45 @@ def test_held_out_documents_are_judged_right_and_with_fitting_confidence(spark,
     assert judged.keep[judged.bad + judged.rude == 0].mean() >= 0.98
 
 
+def text_features(text: str, vocabulary: list[str]) -> np.ndarray:
+    data, marks = text.encode(), set(".,;:?'\"()-")
+    words = re.findall(f"[^{re.escape(string.punctuation + string.whitespace)}]+", text.lower())
+    lines, spaced = data.splitlines(), f" {' '.join(set(words))} "
+    symbols = set(string.punctuation) - marks
+    classes = (string.ascii_uppercase, string.digits, string.whitespace, marks, symbols)
+    shares = [
+        *(sum(map(text.count, letters)) / (len(data) + 20) for letters in classes),
+        (len(words) - len(set(words))) / (len(words) + 5),
+        sum(a == b for a, b in zip(words, words[1:])) / (len(words) + 5),
+        (len(lines) - len(set(lines))) / (len(lines) + 5),
+        max(len(data) - len(zstandard.compress(data, 1)), 0) / (len(data) + 1),
+    ]
+    sizes = [
+        np.log10(len(words) + 1),
+        np.log2((len(data) + 30) / (len(words) + 5)),
+        np.log10((len(data) + 1) / (len(lines) + 1)),
+    ]
+    forms = [spaced.count(f" {t[:-1]}" if t.endswith("-") else f" {t} ") for t in vocabulary]
+    return np.array([1, *np.multiply(shares, 10), *sizes, *np.log2(np.add(forms, 1))])
+
+
+def test_the_job_gives_the_scores_that_numpy_works_out_from_the_weights(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = train_quality_classifier(docs, labels)
+    scores = {row.doc_id: row for row in quality_scores(spark, sample_dir).collect()}
+    rows = docs.select("doc_id", "text", metadata_view(docs, model.metadata)["slot"]).collect()
+    assert len(scores) == len(rows)
+    for doc_id, text, slots in rows:
+        features, chances = text_features(text, model.vocabulary), {}
+        for fault, pair in model.faults.items():
+            by_text, by_page = pair.views["text_view"], pair.views["metadata_view"]
+            odds = by_text.scale * (features @ by_text.weights) + by_text.shift - pair.prior
+            odds += by_page.scale * by_page.weights[slots].sum() + by_page.shift
+            chances[fault] = 1 / (1 + np.exp(-odds))
+        expected = {"doc_id": doc_id, **chances, "keep": bool(max(chances.values()) <= 0.5)}
+        assert scores[doc_id].asDict() == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def labelled_docs(spark):
     """The sample that is large enough to have toxic documents in all four languages."""
@@ -60,6 +105,11 @@ def recall_without_copies(labelled_docs) -> dict[str, float]:
     return toxic_recall(labelled_docs)
 
 
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_toxic_documents_are_caught_in_every_language(recall_without_copies, lang):
+    assert recall_without_copies[lang] >= 0.8, recall_without_copies
+
+
 @pytest.mark.parametrize(("original", "share"), [(6856, 0.01), (6196, 1 / 3)])
 def test_a_group_of_copies_costs_no_language_any_toxic_recall(
     spark, labelled_docs, recall_without_copies, original, share
@@ -84,6 +134,19 @@ def test_every_telling_word_has_a_feature(spark):
     assert set(insults) <= set(model.vocabulary)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0])
+def test_a_stem_catches_forms_that_no_label_has_shown(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    # Made up for the test: an insult in forms that each occur once, and one in a single form.
+    rows = [(n, f"{prose(n, 80)} Grñex{string.ascii_lowercase[n % 26]}{n}!") for n in range(40)]
+    rows += [(n, prose(n, 80) + " wrzzlot" * (n < 80)) for n in range(40, 300)]
+    labels = spark.createDataFrame([(n, 1, int(n < 80)) for n in range(5, 290)], LABELS)
+    model = train_quality_classifier(documents(spark, rows), labels, rounds=0)
+    assert {"grñe-", "grñex-"} < set(model.vocabulary)
+    assert [term for term in model.vocabulary if not term.endswith("-")] == ["wrzzlot"]
+    assert all(row.keep == (row.doc_id >= 80) for row in model.own_scores().collect())
+
+
 def test_copies_count_once_in_the_sample_and_in_the_word_counts(spark):
     def edited(seed: int) -> str:
         words = [f"copied{n}" for n in range(150)]
@@ -140,6 +203,7 @@ def test_odd_rows_and_odd_labels(spark):
     assert unordered(row[:1] for row in scores) == unordered(docs.select("doc_id"))
     assert all(0 <= row.low_quality <= 1 and 0 <= row.toxic <= 1 for row in scores)
     assert all(row.keep == (row.doc_id >= 30) for row in scores if row.doc_id in range(120))
+    assert unordered(model.own_scores()) == unordered(scores)
     assert kept.columns == docs.columns
     assert unordered(kept.select("doc_id")) == unordered(row[:1] for row in scores if row.keep)
 
