@@ -11,18 +11,20 @@ block sends what the first tier lacks, one order at a time to spare the disks.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.filesystem import Location
 from squadlake.llm.arrays import as_lists, run_starts, unpacked
 from squadlake.llm.corpus import stored, whole_text
 from squadlake.llm.log_bloom import LogFrequencyCode
@@ -51,6 +53,10 @@ _QUESTIONS = "shard long, words binary, grams binary, block long"
 _ANSWERS = "block long, shard long, word_counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
+# A saved model is a table of shards and a file of settings. The file is written last.
+_SHARDS_FOLDER, _SETTINGS_FILE = "shards", "model.json"
+_SAVED_TOTALS = ("shards", "texts", "tokens", "vocabulary")
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -275,6 +281,33 @@ class LanguageModel:
             lambda row, answered: scorer.scores(row, answered), f"doc_id {id_type}, {_SCORES}"
         )
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder that all executors share, for :meth:`load`."""
+        scorer = self._scorer
+        settings = {
+            "code": asdict(scorer.code),
+            "smoothing": asdict(scorer.smoothing),
+            "floor": scorer.first_tier.value.floor,
+            "totals": {name: getattr(scorer, name) for name in _SAVED_TOTALS},
+        }
+        self.shards.write.parquet(f"{folder}/{_SHARDS_FOLDER}")
+        settings_file = Location(self.shards.sparkSession, f"{folder}/{_SETTINGS_FILE}")
+        settings_file.create(json.dumps(settings, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """A saved model, which gives the same scores without its training texts.
+
+        Raises ``FileNotFoundError`` if no :meth:`save` to that folder has finished.
+        """
+        if not (settings_file := Location(spark, f"{folder}/{_SETTINGS_FILE}")).exists():
+            raise FileNotFoundError(f"{folder} holds no finished language model")
+        settings = json.loads(settings_file.read())
+        code, smoothing = LogFrequencyCode(**settings["code"]), Smoothing(**settings["smoothing"])
+        shards = spark.read.schema(_SHARDS).parquet(f"{folder}/{_SHARDS_FOLDER}")
+        first_tier = spark.sparkContext.broadcast(_FirstTier.of(shards, code, settings["floor"]))
+        return cls(shards, _Scorer(code, smoothing, first_tier, **settings["totals"]))
+
     def _answers(self, blocks: DataFrame, tokens: int, n: int) -> DataFrame:
         """For each block and shard, the levels of its n-grams, and for n = 1 its word counts."""
         code, count = self._scorer.code, self._scorer.shards

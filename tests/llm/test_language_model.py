@@ -8,12 +8,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from squadlake.llm import language_model
 from squadlake.llm.jobs import language_model_scores
-from squadlake.llm.language_model import Smoothing, train_language_model
+from squadlake.llm.language_model import LanguageModel, Smoothing, train_language_model
 from squadlake.llm.log_bloom import LogFrequencyCode
-from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
+from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
 from tests.support.compare import assert_same_rows
 
 # So many bits leave no false positive among the few n-grams of a test.
@@ -120,3 +121,18 @@ def test_the_job_beats_word_counts_on_texts_that_it_has_not_seen(spark, sample_d
     assert_same_rows(scores.drop("score"), expected)
     unseen = scores.where("held_out").groupBy().sum("score", "base_score").first()
     assert unseen[1] < unseen[0] < 0
+
+
+@pytest.mark.parametrize("training", [TRAINING, []])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, monkeypatch, training):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_GRAMS", 2**17)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 2**18)
+    code, folder = LogFrequencyCode(base=1.5), str(tmp_path / "model")
+    model = train_language_model(documents(spark, training), Smoothing(order=2, growth=0.5), code)
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, folder)
+    model.save(folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(folder)
+    docs = documents(spark, SCORED)
+    assert unordered(LanguageModel.load(spark, folder).score(docs)) == unordered(model.score(docs))
