@@ -1,8 +1,10 @@
 """Finding the raw rows that a derived table has not taken in yet.
 
 A ledger beside the derived table holds a checksum of the raw rows of each load time. Load times
-that it lacks are new, however old they are, so there is no high-water mark to slip under. For a
-table without load times, the ledger names the files that were taken in.
+that it lacks are new, however old they are, so there is no high-water mark to slip under. The
+checksums are added up from *tallies*, which are taken once per delivered file and stored folder, so
+a night opens only what is new. For a table without load times, the ledger names the files that
+were taken in.
 """
 
 from __future__ import annotations
@@ -14,20 +16,20 @@ from pyspark.sql import functions as F
 
 from squadlake.operators.frames import stacked
 from squadlake.operators.keys import KeySet
-from squadlake.sources.lake import Lake, Load
+from squadlake.session import written_out
+from squadlake.sources.lake import DELIVERY, Lake, Load
 from squadlake.sources.merging import upsert
 from squadlake.sources.tables import Table
 
 
-def checksum(*columns: Column | str) -> Column:
-    """An aggregate that changes when any row is added, taken away or altered."""
-    return F.xxhash64(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
+def _hash_total(name: str) -> Column:
+    return F.sum(F.xxhash64(name).cast("decimal(28, 0)"))
 
 
 def table_checksum(*tables: DataFrame) -> int:
-    """The :func:`checksum` of all rows of some tables."""
+    """A number that changes when any row of some tables is added, taken away or altered."""
     rows = stacked(table.select(F.to_json(F.struct("*")).alias("row")) for table in tables)
-    return rows.agg(checksum("row")).first()[0]
+    return rows.agg(F.xxhash64(F.count("*"), _hash_total("row"))).first()[0]
 
 
 def _file_marks() -> dict[str, Column]:
@@ -40,17 +42,24 @@ def files_ledger(derived: Table) -> Table:
     return Table(f"{derived.name}_files", "modified TIMESTAMP, file STRING, size BIGINT")
 
 
+def _present_files(lake: Lake, table: Table) -> DataFrame:
+    listed = lake.spark.read.format("binaryFile").load(lake.delivered_path(table))
+    return listed.select(*(mark.alias(name) for name, mark in _file_marks().items()))
+
+
 def new_files(lake: Lake, table: Table, ledger: Table) -> KeySet:
     """The files of a delivered table that are new or changed since the ledger. None is opened."""
-    listed = lake.spark.read.format("binaryFile").load(lake.delivered_path(table))
-    present = listed.select(*(mark.alias(name) for name, mark in _file_marks().items()))
-    return KeySet(present.join(lake.read(ledger), ledger.columns, "left_anti"))
+    present = _present_files(lake, table)
+    return KeySet(present.join(lake.read(ledger), present.columns, "left_anti"))
+
+
+def _marked_rows(lake: Lake, table: Table, files: KeySet) -> DataFrame:
+    return files.keep(files.pinpoint(lake.delivered(table).withColumns(_file_marks()), "file"))
 
 
 def rows_of_files(lake: Lake, table: Table, files: KeySet) -> DataFrame:
     """The rows of some :func:`new_files`. Their times or names keep other files out of the scan."""
-    marked = lake.delivered(table).withColumns(_file_marks())
-    return files.keep(files.pinpoint(marked, "file")).drop(*_file_marks())
+    return _marked_rows(lake, table, files).drop(*_file_marks())
 
 
 @dataclass(frozen=True)
@@ -59,35 +68,82 @@ class Increment:
 
     rows: DataFrame
     is_whole: bool
-    ledger: Table
     entries: DataFrame
 
-    def record(self, load: Load) -> None:
-        """Note in the load that merges these rows that they are merged."""
-        upsert(load, self.ledger, self.entries)
 
+class Backlog:
+    """What a derived table lacks of a raw table, as that is when the backlog is made.
 
-def next_increment(
-    lake: Lake, derived: Table, raw: DataFrame, due: Column | None = None
-) -> Increment | None:
-    """What ``derived`` lacks of the raw rows whose load time is ``due``, or ``None``.
-
-    Only ids and load times are read of the old rows. If rows were added to or taken from a
-    load time that was merged before, which is rare, the increment is the whole of ``raw``.
+    Only the delivered files and stored folders without a tally are read to find out. A file is told
+    by its path, size and time of change.
     """
-    ledger = Table(
-        f"{derived.name}_merged", "etl_ingested_at TIMESTAMP, checksum BIGINT", ("etl_ingested_at",)
-    )
-    present = raw.groupBy("etl_ingested_at").agg(checksum("ingest_id").alias("checksum"))
-    merged = lake.read(ledger).withColumnRenamed("checksum", "merged")
-    differing = present.join(merged, "etl_ingested_at", "full").where(
-        "checksum IS DISTINCT FROM merged"
-    )
-    unmerged = KeySet(
-        differing if due is None else differing.where(due), ledger.key, amended=F.count("merged")
-    )
-    if unmerged.is_empty:
-        return None
-    if unmerged.totals["amended"]:
-        return Increment(raw, True, ledger, differing)
-    return Increment(unmerged.keep(raw), False, ledger, unmerged.rows)
+
+    def __init__(self, lake: Lake, derived: Table, raw: Table) -> None:
+        self._lake, self._raw, self._folders = lake, raw, lake.folders(raw)
+        self._ledger = Table(
+            f"{derived.name}_merged",
+            "etl_ingested_at TIMESTAMP, checksum BIGINT",
+            key=("etl_ingested_at",),
+        )
+        self._tally_table = Table(
+            f"{derived.name}_tallies",
+            f"""raw_folder STRING, {files_ledger(derived).ddl}, etl_ingested_at TIMESTAMP,
+            n_rows BIGINT, id_total DECIMAL(38, 0)""",
+        )
+        self._tallies = written_out(self._present_tallies())
+
+    def _present_tallies(self) -> DataFrame:
+        lake, known, marks = self._lake, self._lake.read(self._tally_table), list(_file_marks())
+        stored = set(self._folders) - {DELIVERY}
+        kept = [known.where(F.col("raw_folder").isin(stored))]
+        fresh = [lake.read_with_folders(self._raw, sorted(stored - _folders_in(known)))]
+        if DELIVERY in self._folders:
+            kept.append(known.join(_present_files(lake, self._raw), marks, "left_semi"))
+            files = new_files(lake, self._raw, self._tally_table)
+            fresh.append(_marked_rows(lake, self._raw, files).withColumn("folder", F.lit(DELIVERY)))
+        counted = (
+            stacked([*fresh, self._tally_table.no_rows(lake.spark)])
+            .groupBy(F.col("folder").alias("raw_folder"), *marks, "etl_ingested_at")
+            .agg(F.count("*").alias("n_rows"), _hash_total("ingest_id").alias("id_total"))
+        )
+        return stacked([*kept, counted])
+
+    def _rows_of(self, load_times: KeySet) -> DataFrame:
+        holders = load_times.keep(self._tallies)
+        folders = _folders_in(holders)
+        rows = [self._lake.read(self._raw, sorted(folders - {DELIVERY}))]
+        if DELIVERY in folders:
+            files = KeySet(holders.where(F.col("raw_folder") == DELIVERY).select(*_file_marks()))
+            rows.append(rows_of_files(self._lake, self._raw, files))
+        return load_times.keep(stacked(rows))
+
+    def next_increment(self, due: Column | None = None) -> Increment | None:
+        """The unmerged rows whose load time is ``due``, from the files that hold any, or ``None``.
+
+        If rows were added to or taken from a load time that was merged before, which is rare, the
+        increment is the whole raw table.
+        """
+        checksum = F.xxhash64(F.sum("n_rows"), F.sum("id_total")).alias("checksum")
+        merged = self._lake.read(self._ledger).withColumnRenamed("checksum", "merged")
+        differing = (
+            self._tallies.groupBy("etl_ingested_at")
+            .agg(checksum)
+            .join(merged, "etl_ingested_at", "full")
+            .where("checksum IS DISTINCT FROM merged")
+        )
+        wanted = differing if due is None else differing.where(due)
+        unmerged = KeySet(wanted, self._ledger.key, amended=F.count("merged"))
+        if unmerged.is_empty:
+            return None
+        if unmerged.totals["amended"]:
+            return Increment(self._lake.read(self._raw, self._folders), True, differing)
+        return Increment(self._rows_of(unmerged), False, unmerged.rows)
+
+    def record(self, load: Load, increment: Increment) -> None:
+        """Note in the load that merges an increment that it is merged."""
+        upsert(load, self._ledger, increment.entries)
+        load.replace(self._tally_table, self._tallies)
+
+
+def _folders_in(tallies: DataFrame) -> set[str]:
+    return {folder for (folder,) in tallies.select("raw_folder").distinct().collect()}

@@ -13,7 +13,7 @@ from squadlake.domain import stats, strength, wearable
 from squadlake.domain.identity import with_strength_owner
 from squadlake.functions.times import as_utc
 from squadlake.operators.latest import merge_newest
-from squadlake.plans.increments import next_increment
+from squadlake.plans.increments import Backlog
 from squadlake.sources.lake import Lake
 from squadlake.sources.merging import matching, rebuild, upsert
 from squadlake.sources.tables import (
@@ -75,16 +75,17 @@ def stats_silver_merge(
 
     A long history can go in as several loads, cut by load time at ``cuts``; the result does not
     depend on them. A stopped run goes on from its last finished load, and a repeated one finds
-    nothing to do. Only the weeks that hold a load's activities are read and written again. Returns
-    the merged table.
+    nothing to do. Raw files that were merged before stay unopened, and only the weeks that hold a
+    load's activities are read and written again. Returns the merged table.
     """
     lake = Lake(spark, data_dir, store_dir)
-    raw, totals = lake.read(STATS_RAW), {"n_versions": operator.add, "first_ingested_at": F.least}
+    backlog = Backlog(lake, STATS_SILVER, STATS_RAW)
+    totals = {"n_versions": operator.add, "first_ingested_at": F.least}
     for due in (*(F.col("etl_ingested_at") < cut for cut in sorted(map(as_utc, cuts))), None):
-        if (new := next_increment(lake, STATS_SILVER, raw, due)) is None:
+        if (new := backlog.next_increment(due)) is None:
             continue
         with lake.load(STATS_SILVER.name) as load:
-            new.record(load)
+            backlog.record(load, new)
             arrived = stats.silver_stats(new.rows)
             if new.is_whole:
                 upsert(load, STATS_SILVER, arrived, replacing=lake.read(STATS_SILVER))
@@ -112,11 +113,12 @@ def wearable_daily_metrics(
     the days that they touch, or move a record away from, are worked out again.
     """
     lake = Lake(spark, data_dir, store_dir)
-    if (new := next_increment(lake, WEARABLE_DAILY, lake.read(WEARABLE_RAW))) is None:
+    backlog = Backlog(lake, WEARABLE_DAILY, WEARABLE_RAW)
+    if (new := backlog.next_increment()) is None:
         return lake.read(WEARABLE_DAILY)
     key, day = list(WEARABLE_RECORDS.key), list(WEARABLE_DAILY.key)
     with lake.load(WEARABLE_DAILY.name) as load:
-        new.record(load)
+        backlog.record(load, new)
         arrived = wearable.daily_records(new.rows)
         if new.is_whole or not lake.folders(WEARABLE_RECORDS):
             rebuild(load, WEARABLE_RECORDS, arrived)

@@ -74,6 +74,38 @@ def test_a_merge_takes_in_rows_with_newer_older_and_equal_load_times(
     assert load_history(spark, data_dir, store).count() == loads
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(silver.stats_silver_merge, "stats_raw"), (silver.wearable_daily_metrics, "wearable_raw")],
+)
+def test_a_merge_opens_no_delivered_file_twice(spark, tmp_path, store, dirty_tables, job, table):
+    rows, landed, data_dir = dirty_tables[table], tmp_path / f"{table}.parquet", str(tmp_path)
+    first_times = sorted({row["etl_ingested_at"] for row in rows})[::2]
+    first = [row for row in rows if row["etl_ingested_at"] in first_times]
+    write_rows(landed / "first.parquet", table, first)
+    job(spark, data_dir, store)
+    write_rows(landed / "second.parquet", table, [row for row in rows if row not in first])
+    with unreadable(landed, "first.parquet"):
+        job(spark, data_dir, store)
+    with unreadable(landed, "*.parquet"):
+        merged = rows_of(job(spark, data_dir, store))
+    whole = write_tables(tmp_path / "whole", **{table: rows})
+    assert_same_rows(merged, query(whole, definition_of(job)))
+
+
+def test_a_merge_opens_no_stored_load_twice(spark, tmp_path, store):
+    responses = clean_pull(Landing())
+    data_dir = one_athlete_club(tmp_path / "first", responses)
+    ingest.tracking_stats_ingest(spark, data_dir, store)
+    assert column_of(silver.stats_silver_merge(spark, data_dir, store), "n_versions") == [1]
+    again = [row | {"pull_id": 2, "response_id": row["response_id"] + 100} for row in responses]
+    data_dir = one_athlete_club(tmp_path / "second", responses + again)
+    first_load = Lake(spark, data_dir, store).folders(STATS_RAW)[-1]
+    ingest.tracking_stats_ingest(spark, data_dir, store)
+    with unreadable(f"{store}/{STATS_RAW.name}/{first_load}", "*.parquet"):
+        assert column_of(silver.stats_silver_merge(spark, data_dir, store), "n_versions") == [2]
+
+
 def test_a_first_backfill_starts_from_the_present(lake):
     backfilled = run(marts.daily_load_backfill, lake, **JANUARY).drop("backfilled")
     present = with_shared_terms("SELECT * EXCLUDE (distance) FROM daily_load")
