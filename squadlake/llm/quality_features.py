@@ -50,6 +50,9 @@ _MIN_G_STATISTIC = 19.5
 _STEM_MARK = "-"
 _STEM_LENGTHS = range(4, 9)
 
+# A stem marks a fault if it is this many times as common in texts with the fault as in others.
+_MIN_STEM_LIFT = 2
+
 
 def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_WITHOUT_PUNCTUATION).split()
@@ -138,7 +141,11 @@ def _g_statistic(with_word: Sequence[Column], in_all: Sequence[int]) -> Column:
 
 
 def telling_words(labelled: DataFrame, faults: Sequence[str]) -> dict[str, list[str]]:
-    """For each boolean column in ``faults``, all words and stems linked to it beyond chance."""
+    """For each boolean column in ``faults``, every word that is linked to it beyond chance.
+
+    Such stems come with them if they mark the fault. The stems of ordinary words would only repeat
+    what those words tell, and multiply the features of every text.
+    """
 
     def terms(text: str) -> list[str]:
         words = set(map(bytes.decode, set(_words(text))))
@@ -159,8 +166,10 @@ def telling_words(labelled: DataFrame, faults: Sequence[str]) -> dict[str, list[
     totals = counts.where("word = ''").first()
 
     def telling(fault: str) -> list[str]:
-        strength = _g_statistic([F.col(fault)[0], F.col(fault)[1]], totals[fault])
-        strong = counts.where(strength >= _MIN_G_STATISTIC).select("word")
-        return sorted(strong.toArrow()["word"].to_pylist())
+        faulty, sound, (all_faulty, all_sound) = F.col(fault)[0], F.col(fault)[1], totals[fault]
+        strong = counts.where(_g_statistic([faulty, sound], totals[fault]) >= _MIN_G_STATISTIC)
+        marks_fault = faulty * all_sound >= _MIN_STEM_LIFT * sound * all_faulty
+        kept = strong.where(marks_fault | ~F.col("word").endswith(_STEM_MARK)).select("word")
+        return sorted(kept.toArrow()["word"].to_pylist())
 
     return {fault: telling(fault) if totals else [] for fault in faults}
