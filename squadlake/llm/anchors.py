@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from squadlake.llm.arrays import as_lists, as_structs, owners, ranges, run_starts, text_bytes
+from squadlake.llm.arrays import as_lists, as_structs, owners, ranges, run_starts, unpacked
 
 # Texts are hashed this many starts at a time, which keeps the arrays in the processor's cache.
 _STRIDE = 2**15
@@ -41,9 +41,10 @@ def _mixed(left: np.ndarray, right: np.ndarray | int = 0) -> np.ndarray:
 
 def _cut(data: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first start and the anchor of each piece, and whether the anchor recurs within it."""
-    width = 8 if seed >= 8 else 1
-    words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
-    hashes = _mixed(_sliding(words, width, seed, _mixed))
+    step = data.itemsize
+    width = 8 // step if seed * step >= 8 else 1
+    words = np.ndarray(len(data) - width + 1, f"<u{width * step}", data, strides=step)
+    hashes = _mixed(_sliding(words.astype(np.uint64), width, seed, _mixed))
     position_mask = np.uint64(2**_POSITION_BITS - 1)
     ranked = (hashes & ~position_mask) | np.arange(len(hashes), dtype=np.uint64)
     least = _sliding(ranked, 1, length - seed + 1, np.minimum)
@@ -60,12 +61,12 @@ def _cut(data: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarr
     return moves[runs[run]] + steps * most_starts, anchors[runs[run]], recurs[run]
 
 
-def pieces_of(texts: pa.Array, length: int, seed: int) -> pa.ListArray:
-    """Each text's pieces. Every string of ``length`` bytes belongs to exactly one.
+def pieces_of(texts: pa.Array, length: int, seed: int, symbol: type = np.uint8) -> pa.ListArray:
+    """Each text's pieces. Every string of ``length`` symbols belongs to exactly one.
 
     A piece that is not ``periodic`` holds its anchor's seed once, and so holds no string twice.
     """
-    data, offsets = text_bytes(texts)
+    data, offsets = unpacked(texts, symbol)
     anchors, digests, starts, sizes, periodic = [], [], [], [], []
     counts = np.zeros(len(texts), np.int64)
     for number in np.flatnonzero(np.diff(offsets) >= length):
@@ -74,7 +75,7 @@ def pieces_of(texts: pa.Array, length: int, seed: int) -> pa.ListArray:
             part = text[origin : origin + _STRIDE + length - 1]
             firsts, found, recurs = _cut(part, length, seed)
             stops = np.append(firsts[1:] + length - 1, len(part))
-            spans = map(slice, firsts.tolist(), stops.tolist())
+            spans = map(slice, (firsts * data.itemsize).tolist(), (stops * data.itemsize).tolist())
             digests += map(xxhash.xxh3_128_digest, map(part.tobytes().__getitem__, spans))
             anchors += found.view(np.int64).tolist()
             starts += (firsts + origin).tolist()

@@ -1,4 +1,4 @@
-"""Finding equal strings of a fixed length in a block of bytes, by its Burrows-Wheeler transform.
+"""Finding equal strings of a fixed length in a block of symbols, by its Burrows-Wheeler transform.
 
 The common prefixes come from Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest
 common prefix array based on the Burrows-Wheeler transform" (2013), stopped at a threshold.
@@ -103,15 +103,22 @@ def bounded_common_prefixes(symbols: np.ndarray, order: np.ndarray, threshold: i
     return common[:-1]
 
 
+def _ranked(data: np.ndarray) -> np.ndarray:
+    """The symbols numbered from 1 without gaps, and a zero after them."""
+    if data.itemsize > 1:
+        return np.append(np.unique(data, return_inverse=True)[1] + 1, 0)
+    alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
+    return np.append(alphabet[data], np.uint16(0))
+
+
 def repeated_starts(data: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each position stand for two or more occurrences in all.
+    """Whether the ``length`` symbols from each position stand for two or more occurrences.
 
     ``copies`` says how many occurrences each position stands for; zero leaves it out.
     """
     if len(data) > MAX_BLOCK_BYTES:
-        raise ValueError(f"a block holds at most {MAX_BLOCK_BYTES} bytes, not {len(data)}")
-    alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
-    symbols = np.append(alphabet[data], np.uint16(0))
+        raise ValueError(f"a block holds at most {MAX_BLOCK_BYTES} symbols, not {len(data)}")
+    symbols = _ranked(data)
     order = sorted_rotations(symbols, length)
     groups = np.cumsum(bounded_common_prefixes(symbols, order, length) < length)
     repeated = np.empty(len(symbols), bool)

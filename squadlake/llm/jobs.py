@@ -145,15 +145,22 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 16) ->
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, *, length: int = 400) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of what remains without it."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length).selectExpr(
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, length: int = 400, words: int = 51
+) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what remains without it.
+
+    Repeats of ``length`` bytes are removed. A document also ``has_repeats`` if so many ``words``
+    in a row occur elsewhere, which often take fewer bytes and then stay.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, length, words=words).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "size(spans) > 0 AS has_repeats",
+        "has_repeats",
         "zeroifnull(try_divide(n_bytes - length(kept), n_bytes)) AS removed_share",
     )
 

@@ -8,12 +8,15 @@ block, whose Burrows-Wheeler transform says which of their strings repeat. Nothi
 - Equal pieces go in once, with their number of copies.
 - The pieces of an anchor that would overflow a block are cut again with longer seeds, which tell
   more of them apart, until at last the seed is the string itself.
+
+The same search runs over words as its symbols. That finds the passages that are long in words but
+short in bytes, and those whose lines were broken anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 
 from squadlake.functions.documents import let
 from squadlake.llm import anchors, bwt
-from squadlake.llm.arrays import owners, run_starts, text_bytes, weight_slices
+from squadlake.llm.alphabets import BYTES, WORDS, Alphabet
+from squadlake.llm.arrays import owners, run_starts, unpacked, weight_slices
 from squadlake.llm.corpus import document_key, stored, whole_bytes
 from squadlake.llm.workers import map_texts
 from squadlake.operators.frames import with_group_totals
@@ -32,6 +36,31 @@ from squadlake.operators.frames import with_group_totals
 _NARROWING = 8
 
 
+@dataclass(frozen=True)
+class _Search:
+    """A search for equal strings of ``length`` symbols, which meet by their least ``seed``."""
+
+    alphabet: Alphabet
+    length: int
+    seed: int
+    block_bytes: int
+
+    @classmethod
+    def of(cls, alphabet: Alphabet, length: int, block_bytes: int) -> _Search:
+        if not 1 <= length <= anchors.MAX_LENGTH or not 1 <= block_bytes <= bwt.MAX_BLOCK_BYTES:
+            raise ValueError(f"cannot search {length} symbols in blocks of {block_bytes} bytes")
+        return cls(alphabet, length, 2 ** max((length // 3).bit_length() - 1, 0), block_bytes)
+
+    def within_pieces(self) -> _Search:
+        """The search that cuts crowded pieces again. They are spelled in symbols already."""
+        seed = self.length - (self.length - self.seed) // _NARROWING
+        return replace(self, alphabet=Alphabet(self.alphabet.symbol), seed=seed)
+
+    def pieces_of(self, texts: pa.Array) -> pa.ListArray:
+        spelled = self.alphabet.spell(texts) if self.alphabet.spell else texts
+        return anchors.pieces_of(spelled, self.length, self.seed, self.alphabet.symbol)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Pieces sorted by anchor, regrouped into blocks that split no anchor."""
     unfinished = []
@@ -45,12 +74,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     yield from unfinished
 
 
-def _search_blocks(
-    batches: Iterator[pa.RecordBatch], length: int, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """For each piece, the byte spans of its runs of repeated strings."""
-    for block in _blocks(batches, block_bytes):
-        data, offsets = text_bytes(block["bytes"])
+def _search_blocks(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    """For each piece, the spans of its runs of repeated strings."""
+    length = search.length
+    for block in _blocks(batches, search.block_bytes):
+        data, offsets = unpacked(block["bytes"], search.alphabet.symbol)
         piece = owners(np.diff(offsets))
         fits = np.arange(len(data)) + length <= offsets[piece + 1]
         copies = block["copies"].to_numpy()[piece] * fits
@@ -62,22 +90,28 @@ def _search_blocks(
         yield pa.record_batch({"key": block["key"].take(holder), "start": starts, "stop": stops})
 
 
-def _shared_pieces(texts: DataFrame, length: int, seed: int) -> DataFrame:
-    """Where the pieces lie whose anchor occurs more than once."""
-    cut = partial(anchors.pieces_of, length=length, seed=seed)
-    found = map_texts(texts.sparkSession, F.col("bytes"), lambda: cut, anchors.PIECES)
-    pieces = stored(texts.withColumn("found", found).select("key", "copies", F.inline("found")))
+def _shared_pieces(texts: DataFrame, search: _Search, settled: DataFrame | None) -> DataFrame:
+    """Where the pieces lie whose anchor occurs more than once, and not only in settled texts."""
+    found = map_texts(texts.sparkSession, F.col("bytes"), lambda: search.pieces_of, anchors.PIECES)
+    cut = texts.select("key", "copies", found.alias("found"))
+    if settled is None:
+        cut = cut.withColumn("settled", F.lit(False))
+    else:
+        cut = cut.join(settled.selectExpr("key", "true AS settled"), "key", "left").fillna(False)
+    pieces = stored(cut.select("key", "copies", "settled", F.inline("found")))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long"))
-    shared = pieces.groupBy("anchor").agg(occurrences.alias("seen")).where("seen > 1")
-    return stored(pieces.join(shared, "anchor", "left_semi").drop("periodic"))
+    matters = (occurrences > 1) & ~F.bool_and("settled")
+    shared = pieces.groupBy("anchor").agg(matters.alias("matters")).where("matters")
+    return stored(pieces.join(shared, "anchor", "left_semi").drop("periodic", "settled"))
 
 
-def _distinct_pieces(texts: DataFrame, shared: DataFrame, block_bytes: int) -> DataFrame:
+def _distinct_pieces(texts: DataFrame, shared: DataFrame, search: _Search) -> DataFrame:
     """Each distinct piece as a text of its own, and whether its anchor overflows a block."""
+    width, spell = search.alphabet.width, search.alphabet.spell
     distinct = shared.groupBy("anchor", "digest", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    overflows = F.sum("size") > block_bytes
+    overflows = F.sum("size") * width > search.block_bytes
     wanted = (
         with_group_totals(stored(distinct), ["anchor"], crowded=overflows)
         .groupBy(F.col("first.key").alias("key"))
@@ -91,12 +125,15 @@ def _distinct_pieces(texts: DataFrame, shared: DataFrame, block_bytes: int) -> D
     def cut_out(text: Column, piece: Column) -> Column:
         return F.struct(
             piece["digest"].alias("key"),
-            F.substring(text, piece["start"] + 1, piece["size"]).alias("bytes"),
+            F.substring(text, piece["start"] * width + 1, piece["size"] * width).alias("bytes"),
             *(piece[name].alias(name) for name in ("copies", "anchor", "crowded")),
         )
 
     pieces = let(F.col("bytes"), lambda text: F.transform("wanted", lambda one: cut_out(text, one)))
     holders = texts.select("key", "bytes").join(wanted, "key").dropDuplicates(["key"])
+    if spell:
+        spelled = map_texts(texts.sparkSession, F.col("bytes"), lambda: spell, "binary")
+        holders = holders.withColumn("bytes", spelled)
     return stored(holders.select(F.inline(pieces)))
 
 
@@ -111,25 +148,30 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("stop", last["stop"]))
 
 
-def _repeated_spans(texts: DataFrame, length: int, seed: int, block_bytes: int) -> DataFrame:
-    """The ``key`` and maximal ``spans`` of those rows of ``key, bytes, copies`` with repeats."""
-    shared = _shared_pieces(texts, length, seed)
-    pieces = _distinct_pieces(texts, shared, block_bytes)
-    cut_again = F.col("crowded") & F.lit(seed < length)
+def _repeated_spans(
+    texts: DataFrame, search: _Search, settled: DataFrame | None = None
+) -> DataFrame:
+    """The ``key`` and maximal ``spans`` of those rows of ``key, bytes, copies`` with repeats.
+
+    Texts whose key is ``settled`` count as places where a string occurs, but get no row.
+    """
+    shared = _shared_pieces(texts, search, settled)
+    pieces = _distinct_pieces(texts, shared, search)
+    cut_again = F.col("crowded") & F.lit(search.seed < search.length)
     spans = (
         pieces.where(~cut_again)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(
-            lambda batches: _search_blocks(batches, length, block_bytes),
-            "key binary, start long, stop long",
+            lambda batches: _search_blocks(batches, search), "key binary, start long, stop long"
         )
     )
     if not (crowded := pieces.where(cut_again)).isEmpty():
-        longer_seed = length - (length - seed) // _NARROWING
-        found = _repeated_spans(crowded, length, longer_seed, block_bytes)
+        found = _repeated_spans(crowded, search.within_pieces())
         spans = spans.union(found.select("key", F.inline("spans")))
     in_pieces = stored(spans.selectExpr("key AS digest", "start AS first", "stop AS last"))
+    if settled is not None:
+        shared = shared.join(settled, "key", "left_anti")
     return (
         shared.join(in_pieces, "digest")
         .selectExpr("key", "struct(start + first AS start, start + last AS stop) AS span")
@@ -146,7 +188,29 @@ def _outside(text: Column, spans: Column) -> Column:
     return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**17) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        document_key().alias("key"), whole_bytes().alias("bytes"), F.lit(1).alias("copies")
+    )
+
+
+def repeated_word_spans(docs: DataFrame, words: int = 51, block_bytes: int = 2**17) -> DataFrame:
+    """Find each word under a passage of so many ``words`` that also starts somewhere else.
+
+    Returns ``doc_id`` and the maximal ``spans`` of every document, as word numbers with exclusive
+    ``stop``. Words are parted by any ASCII white space and told apart by a 32-bit hash. Null texts,
+    repeated rows, other columns and memory are as for :func:`remove_repeats`.
+    """
+    texts = _texts(docs)
+    found = stored(_repeated_spans(texts, _Search.of(WORDS, words, block_bytes)))
+    return texts.join(found, "key", "left").select(
+        "key.doc_id", F.coalesce("spans", F.array()).alias("spans")
+    )
+
+
+def remove_repeats(
+    docs: DataFrame, length: int = 400, block_bytes: int = 2**17, words: int | None = None
+) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that also starts somewhere else.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive
@@ -155,18 +219,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 2**17)
     two. A null text is an empty one, texts shorter than ``length`` stay whole, and no other column
     is read. ``block_bytes`` has no effect on the result; a task needs about a hundred times that,
     or some tens of times the bytes of its longest text.
+
+    ``has_repeats`` marks the documents that lose bytes and, if ``words`` is given, also those with
+    :func:`repeated_word_spans`. Such a passage is only reported; the bytes alone decide what goes.
     """
-    if not 1 <= length <= anchors.MAX_LENGTH or not 1 <= block_bytes <= bwt.MAX_BLOCK_BYTES:
-        raise ValueError(f"cannot search strings of {length} bytes in blocks of {block_bytes}")
-    texts = docs.select(
-        document_key().alias("key"), whole_bytes().alias("bytes"), F.lit(1).alias("copies")
-    )
-    seed = 2 ** max((length // 3).bit_length() - 1, 0)
-    found = _repeated_spans(texts, length, seed, block_bytes)
+    texts = _texts(docs)
+    found = stored(_repeated_spans(texts, _Search.of(BYTES, length, block_bytes)))
+    if words is not None:
+        others = _repeated_spans(texts, _Search.of(WORDS, words, block_bytes), found.select("key"))
+        found = found.unionByName(stored(others.select("key")).withColumn("spans", F.array()))
     spans = F.coalesce("spans", F.array())
-    return texts.join(stored(found), "key", "left").select(
+    return texts.join(found, "key", "left").select(
         "key.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
         let(F.col("bytes"), lambda text: _outside(text, spans)).alias("kept"),
+        F.col("spans").isNotNull().alias("has_repeats"),
     )

@@ -9,13 +9,15 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from squadlake.llm import bwt
+from squadlake.llm.alphabets import word_symbols
 from squadlake.llm.jobs import repeated_passages
-from squadlake.llm.repeats import remove_repeats
+from squadlake.llm.repeats import remove_repeats, repeated_word_spans
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, unordered
 
 
@@ -41,6 +43,26 @@ def by_counting(rows: list[tuple], length: int) -> list[tuple]:
     return expected
 
 
+def word_spans_by_counting(rows: list[tuple], words: int) -> list[tuple]:
+    texts = [(text or "").encode().split() for _, text in rows]
+    found = [[b" ".join(t[at : at + words]) for at in range(len(t) - words + 1)] for t in texts]
+    counts, expected = Counter(passage for each in found for passage in each), []
+    for (doc_id, _), each in zip(rows, found):
+        spans = []
+        for start in (start for start, passage in enumerate(each) if counts[passage] > 1):
+            first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+            spans.append((first, start + words))
+        expected.append((doc_id, spans))
+    return expected
+
+
+def assert_words_as_counted(spark, rows, words, **options):
+    result = repeated_word_spans(documents(spark, rows), words, **options).collect()
+    found = [(row.doc_id, list(map(tuple, row.spans))) for row in result]
+    assert unordered(found) == unordered(word_spans_by_counting(rows, words))
+    return dict(found)
+
+
 def assert_as_counted(spark, rows, length, **options):
     result = remove_repeats(documents(spark, rows), length, **options).collect()
     found = [
@@ -98,13 +120,49 @@ def test_dense_repeats_over_two_letters(spark, length):
 
 
 def test_an_empty_corpus_has_no_repeats(spark):
-    assert_as_counted(spark, [], 400)
+    assert_as_counted(spark, [], 400, words=51)
 
 
-def test_the_job_on_the_sample_corpus(spark, small_dir):
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aaaaaaaaaaab\x00é \n\x0b", max_size=60) | st.text("ab\x00"), min_size=1))
+def test_words_and_their_symbols_match_one_to_one(texts):
+    spelled = word_symbols(pa.array(texts)).to_pylist()
+    pairs = {
+        pair
+        for text, symbols in zip(texts, spelled, strict=True)
+        for pair in zip(text.encode().split(), np.frombuffer(symbols, np.uint32), strict=True)
+    }
+    assert len(pairs) == len({word for word, _ in pairs}) == len({symbol for _, symbol in pairs})
+
+
+def test_passages_count_from_exactly_so_many_words_whatever_parts_them(spark):
+    enough, short = ([f"{letter}{n}" for n in range(51)] for letter in "ab")
+    rows = [
+        (1, " ".join(["x", *enough])),
+        (2, " \r\n".join([*enough, "y"])),
+        (3, " ".join(["x", *short[:50], "y"])),
+        (4, " ".join(["y", *short[:50]])),
+        (5, short[50]),
+        (6, "c " * 51),
+        (7, "d " * 52),
+    ]
+    # A passage in many documents, whose pieces overflow a block and are cut again.
+    rows += [(n, f"{prose(n, 30)} {prose(0, 49 + n % 5)} {prose(-n, 9)}") for n in range(10, 200)]
+    found = assert_words_as_counted(spark, rows + ODD_ROWS, 51, block_bytes=4000)
+    assert [found[n] for n in range(1, 8)] == [[(1, 52)], [(0, 51)], [], [], [], [], [(0, 52)]]
+
+
+def test_the_job_on_the_sample_corpus(spark, small_dir, tmp_path):
+    # Sixty words in under 400 bytes, whose only other place is in a document that loses bytes.
+    brief = " ".join(f"w{n}" for n in range(60))
+    rows = sample_rows(small_dir) + [(-1, brief), (-2, f"{brief} {'z' * 500}")] + ODD_ROWS
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    counted = zip(by_counting(rows, 400), word_spans_by_counting(rows, 51))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        + (bool(spans), (size - len(kept)) / max(size, 1))
-        for doc_id, size, spans, kept in by_counting(sample_rows(small_dir), 400)
+        + (bool(spans or word_spans), (size - len(kept)) / max(size, 1))
+        for (doc_id, size, spans, kept), (_, word_spans) in counted
     ]
-    assert unordered(repeated_passages(spark, small_dir)) == unordered(expected)
+    found = repeated_passages(spark, str(tmp_path)).collect()
+    assert unordered(found) == unordered(expected)
+    assert [(row.has_repeats, row.n_removed) for row in found if row.doc_id == -1] == [(True, 0)]
