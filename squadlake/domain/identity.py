@@ -37,6 +37,12 @@ def _with_text_owner(
     return _with_owner(rows, lowered(key), holders.where(has_text(held)), lowered(held), name)
 
 
+def strength_owners(identity: DataFrame) -> DataFrame:
+    """Each ``strength_id`` of the crosswalk with its owner's ``internal_key``."""
+    holders = identity.where("strength_id IS NOT NULL")
+    return holders.groupBy("strength_id").agg(F.min("internal_key").alias("internal_key"))
+
+
 def with_strength_owner(rows: DataFrame, identity: DataFrame) -> DataFrame:
     """Add ``internal_key``, the owner of each row's ``strength_id``, or null."""
     holders = identity.where("strength_id IS NOT NULL")

@@ -33,13 +33,14 @@ def table_checksum(*tables: DataFrame) -> int:
 
 
 def _file_marks() -> dict[str, Column]:
-    fields = {"modified": "file_modification_time", "file": "file_path", "size": "file_size"}
-    return {name: F.col(f"_metadata.{field}") for name, field in fields.items()}
+    fields = ("file_modification_time", "file_path", "file_size")
+    return {field: F.col(f"_metadata.{field}") for field in fields}
 
 
 def files_ledger(derived: Table) -> Table:
     """The delivered files that a derived table has taken in."""
-    return Table(f"{derived.name}_files", "modified TIMESTAMP, file STRING, size BIGINT")
+    marks = "file_modification_time TIMESTAMP, file_path STRING, file_size BIGINT"
+    return Table(f"{derived.name}_files", marks)
 
 
 def _present_files(lake: Lake, table: Table) -> DataFrame:
@@ -54,7 +55,7 @@ def new_files(lake: Lake, table: Table, ledger: Table) -> KeySet:
 
 
 def _marked_rows(lake: Lake, table: Table, files: KeySet) -> DataFrame:
-    return files.keep(files.pinpoint(lake.delivered(table).withColumns(_file_marks()), "file"))
+    return files.keep(files.pinpoint(lake.delivered(table).withColumns(_file_marks()), "file_path"))
 
 
 def rows_of_files(lake: Lake, table: Table, files: KeySet) -> DataFrame:

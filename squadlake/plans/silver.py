@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.domain import stats, strength, wearable
-from squadlake.domain.identity import with_strength_owner
+from squadlake.domain.identity import strength_owners, with_strength_owner
 from squadlake.functions.times import as_utc
+from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import merge_newest
-from squadlake.plans.increments import Backlog
-from squadlake.sources.lake import Lake
+from squadlake.plans.increments import Backlog, Increment
+from squadlake.sources.lake import Lake, Load
 from squadlake.sources.merging import matching, rebuild, upsert
 from squadlake.sources.tables import (
     ATHLETE_IDENTITY,
@@ -42,7 +43,13 @@ SETS_SILVER = Table(
     """set_reference STRING, ingest_id BIGINT, recorded_at TIMESTAMP, day DATE, strength_id BIGINT,
     internal_key STRING, exercise STRING, bar_weight DOUBLE, rep_count INT, mean_velocity DOUBLE,
     peak_velocity DOUBLE, n_versions BIGINT""",
+    key=("set_reference",),
+    added=f"etl_ingested_at TIMESTAMP, {PULL_ORDER}",
+    partition=week_of("day"),
+    lookup=("set_reference",),
+    sorted_by=("strength_id", "recorded_at"),
 )
+SET_OWNERS = Table("strength_sets_silver_owners", "strength_id BIGINT, internal_key STRING")
 WEARABLE_DAILY = Table(
     "wearable_daily",
     """user_id STRING, day DATE, sleep_hours DOUBLE, recovery_score DOUBLE,
@@ -64,6 +71,17 @@ WEARABLE_RECORDS = Table(
 )
 
 
+def _merge_in(
+    load: Load, table: Table, new: Increment, arrived: DataFrame, totals: Mapping[str, Callable]
+) -> None:
+    """Merge ``arrived``, an increment's row for each key, into a table with a lookup."""
+    if new.is_whole:
+        upsert(load, table, arrived, replacing=load.lake.read(table))
+    else:
+        stored = matching(load.lake, table, new.rows, table.lookup)
+        upsert(load, table, merge_newest(stored, arrived, table.key, totals))
+
+
 def stats_silver_merge(
     spark: SparkSession,
     data_dir: str,
@@ -86,22 +104,43 @@ def stats_silver_merge(
             continue
         with lake.load(STATS_SILVER.name) as load:
             backlog.record(load, new)
-            arrived = stats.silver_stats(new.rows)
-            if new.is_whole:
-                upsert(load, STATS_SILVER, arrived, replacing=lake.read(STATS_SILVER))
-            else:
-                stored = matching(lake, STATS_SILVER, new.rows, ["activity_id"])
-                upsert(load, STATS_SILVER, merge_newest(stored, arrived, STATS_SILVER.key, totals))
+            _merge_in(load, STATS_SILVER, new, stats.silver_stats(new.rows), totals)
     return lake.read(STATS_SILVER).drop("pull_order")
 
 
+def _follow_crosswalk(lake: Lake) -> None:
+    """Store each athlete number's owner, and hand over the stored sets where it has changed."""
+    owners = strength_owners(lake.read(ATHLETE_IDENTITY))
+    before = lake.read(SET_OWNERS).withColumnRenamed("internal_key", "before")
+    both = owners.join(before, "strength_id", "full")
+    changed = KeySet(both.where("internal_key IS DISTINCT FROM before").select("strength_id"))
+    if changed.is_empty:
+        return
+    with lake.load(SET_OWNERS.name) as load:
+        load.replace(SET_OWNERS, owners)
+        if lake.folders(SETS_SILVER):
+            sets = changed.keep(lake.read(SETS_SILVER)).drop("internal_key")
+            upsert(load, SETS_SILVER, with_strength_owner(sets, owners))
+
+
 def strength_sets_silver(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store one clean row per lifted set, from its newest pull, with a real time and its owner."""
+    """Store one clean row per lifted set, from its newest pull, with a real time and its owner.
+
+    Only new raw files and loads are opened, and only the weeks that held one of their sets are
+    written again. A change in the crosswalk restates the sets of the athletes it concerns from the
+    stored table, without reading raw rows. A run with neither writes no load.
+    """
     lake = Lake(spark, data_dir, store_dir)
-    sets = strength.silver_sets(lake.read(STRENGTH_SETS))
-    return lake.publish(SETS_SILVER, with_strength_owner(sets, lake.read(ATHLETE_IDENTITY)))
+    _follow_crosswalk(lake)
+    backlog = Backlog(lake, SETS_SILVER, STRENGTH_SETS)
+    if (new := backlog.next_increment()) is not None:
+        with lake.load(SETS_SILVER.name) as load:
+            backlog.record(load, new)
+            arrived = with_strength_owner(strength.silver_sets(new.rows), lake.read(SET_OWNERS))
+            _merge_in(load, SETS_SILVER, new, arrived, {"n_versions": operator.add})
+    return lake.read(SETS_SILVER).drop(*SETS_SILVER.added_fields.names)
 
 
 def wearable_daily_metrics(

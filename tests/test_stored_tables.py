@@ -106,6 +106,46 @@ def test_a_merge_opens_no_stored_load_twice(spark, tmp_path, store):
         assert column_of(silver.stats_silver_merge(spark, data_dir, store), "n_versions") == [2]
 
 
+def test_silver_sets_follow_new_files_and_the_crosswalk_without_old_raw_rows(
+    spark, tmp_path, store, dirty_tables, stopped_at
+):
+    sets, identity = dirty_tables["strength_sets"], dirty_tables["athlete_identity"]
+    landed, crosswalk = tmp_path / "strength_sets.parquet", tmp_path / "athlete_identity.parquet"
+    lake, job = Lake(spark, str(tmp_path), store), silver.strength_sets_silver
+
+    def from_scratch(name: str, people: list[dict]) -> list[dict]:
+        whole = write_tables(tmp_path / name, strength_sets=sets, athlete_identity=people)
+        return query(whole, definition_of(job))
+
+    first_times = sorted({row["etl_ingested_at"] for row in sets})[::2]
+    first = [row for row in sets if row["etl_ingested_at"] in first_times]
+    second = [row for row in sets if row["etl_ingested_at"] not in first_times]
+    assert {row["set_reference"] for row in first} & {row["set_reference"] for row in second}
+    write_rows(crosswalk / "all.parquet", "athlete_identity", identity)
+    write_rows(landed / "first.parquet", "strength_sets", first)
+    run(job, lake)
+    write_rows(landed / "second.parquet", "strength_sets", second)
+    with unreadable(landed, "first.parquet"):
+        merged = rows_of(run(job, lake))
+    assert_same_rows(merged, from_scratch("before", identity))
+
+    leaver, renamed, *_ = sorted({row["internal_key"] for row in merged} - {None})
+    edited = [
+        row | {"internal_key": "0"} if row["internal_key"] == renamed else row
+        for row in identity
+        if row["internal_key"] != leaver
+    ]
+    write_rows(crosswalk / "all.parquet", "athlete_identity", edited)
+    with unreadable(landed, "*.parquet"):
+        with stopped_at(silver.SET_OWNERS.name), pytest.raises(OSError):
+            run(job, lake)
+        restated, loads = rows_of(run(job, lake)), lake.history().count()
+        run(job, lake)
+    assert lake.history().count() == loads
+    assert "0" in {row["internal_key"] for row in restated}
+    assert_same_rows(restated, from_scratch("after", edited))
+
+
 def test_a_first_backfill_starts_from_the_present(lake):
     backfilled = run(marts.daily_load_backfill, lake, **JANUARY).drop("backfilled")
     present = with_shared_terms("SELECT * EXCLUDE (distance) FROM daily_load")
