@@ -19,6 +19,7 @@ from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.text import column
 from squadlake.functions.times import END_SECOND, FIRST_SECOND, MICROS_PER_SECOND
 from squadlake.operators.frames import with_group_totals
+from squadlake.operators.spreading import portioned
 
 STREAM = ["activity_id", "athlete_id"]
 
@@ -47,6 +48,11 @@ def with_tick(rows: DataFrame) -> DataFrame:
     return rows.where(has_time()).selectExpr("*", f"ts * {TICKS_PER_SECOND} + cs AS tick")
 
 
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Rows with the ``slice`` of their tick, shuffled so that each task holds a few whole ones."""
+    return portioned(rows.withColumn("slice", floor_div("tick", SLICE_TICKS)), *STREAM, "slice")
+
+
 def samples(readings: DataFrame) -> DataFrame:
     """The distinct rows that have a time, with their ``tick``."""
     return with_tick(readings.distinct())
@@ -60,11 +66,9 @@ def instants(readings: DataFrame, *names: str) -> DataFrame:
 
 def _sliced_instants(readings: DataFrame, *names: str) -> DataFrame:
     """:func:`instants` with their ``slice``. One shuffle serves them and the work within slices."""
-    rows = with_tick(readings).select(
-        *STREAM, "tick", *names, floor_div("tick", SLICE_TICKS).alias("slice")
-    )
+    rows = _sliced(with_tick(readings).select(*STREAM, "tick", *names))
     greatest = (F.max(finite(name)).alias(name) for name in names)
-    return rows.repartition(*STREAM, "slice").groupBy(*STREAM, "slice", "tick").agg(*greatest)
+    return rows.groupBy(*STREAM, "slice", "tick").agg(*greatest)
 
 
 def _in_slice() -> WindowSpec:
