@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlake.domain import jumps, sensor
 from squadlake.domain.sensor import STREAM
+from squadlake.operators.spreading import portioned
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.merging import matching, upsert
 from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table, week_of
@@ -22,6 +23,7 @@ COUNTED_SAMPLES = Table(
     "sensor_windows_counted",
     "activity_id STRING, athlete_id STRING, week BIGINT, digest BINARY",
     partition="week",
+    gathered=False,
 )
 WINDOWS = Table(
     "sensor_windows",
@@ -50,7 +52,9 @@ def _not_yet_counted(
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (0, 1))
     marks = {"week": F.expr(week_of(time)), "digest": F.unhex(F.concat(*halves))}
     earlier = matching(lake, counted, batch.withColumns(marks), ["week", *STREAM])
-    new = load.shared(batch.distinct().withColumns(marks).join(earlier, "digest", "left_anti"))
+    minutes = batch.withColumn("minute", F.expr(f"bigint({time}) DIV 60"))
+    distinct = portioned(minutes, *STREAM, "minute").distinct().drop("minute")
+    new = load.shared(distinct.withColumns(marks).join(earlier, "digest", "left_anti"))
     load.append(counted, new)
     return new.drop(*marks)
 

@@ -11,8 +11,9 @@ from squadlake.definitions import definition_of
 from squadlake.operators import spreading
 from squadlake.plans import sensor
 from squadlake.session import input_bytes
-from squadlake.sources.lake import Lake
+from squadlake.sources.lake import Lake, Load
 from squadlake.sources.tables import SENSOR_SAMPLES
+from squadlake.streaming.movement import stream_sensor_windows
 from tests.support.compare import assert_same_rows, query
 
 
@@ -44,3 +45,13 @@ def test_samples_are_worked_on_in_portions(spark, dirty_dir, portions, job):
     result = job(spark, dirty_dir)
     assert fixed_tasks(result) >= portions
     assert_same_rows(result, query(dirty_dir, definition_of(job)))
+
+
+def test_a_large_batch_drops_its_copies_in_portions(spark, dirty_dir, portions, monkeypatch):
+    tasks, shared = [], Load.shared
+    monkeypatch.setattr(
+        Load, "shared", lambda load, rows: tasks.append(fixed_tasks(rows)) or shared(load, rows)
+    )
+    windows = stream_sensor_windows(spark, dirty_dir)
+    assert max(tasks) >= portions
+    assert_same_rows(windows, query(dirty_dir, definition_of(stream_sensor_windows)))
