@@ -15,7 +15,8 @@ from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.times import MICROS_PER_SECOND, is_real_time
 from squadlake.operators.frames import stacked
 from squadlake.operators.keys import fits_broadcast, row_bytes
-from squadlake.session import checkpointed_with_totals
+from squadlake.operators.spreading import portioned
+from squadlake.session import checkpointed_with_totals, input_bytes
 
 # A jump's context reaches this far before and after its take-off, in microseconds.
 APPROACH = 2 * MICROS_PER_SECOND
@@ -54,13 +55,18 @@ def _signal_around(events: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.max(finite("jump_height")).alias("jump_height"))
     )
     take_offs, totals = checkpointed_with_totals(take_offs, size=F.sum(row_bytes(take_offs)))
+    bucket = [*STREAM, "bucket"]
+    timed = sensor.with_tick(readings).withColumn(
+        "bucket", floor_div(F.col("tick") * MICROS_PER_TICK, width)
+    )
+    larger = max(events, readings, key=input_bytes)
     if fits_broadcast(totals["size"]):
         take_offs = F.broadcast(take_offs)
-    bucket = [*STREAM, "bucket"]
+        timed = timed.join(take_offs, bucket, "left_semi")
+    else:
+        take_offs = portioned(take_offs, *bucket, source=larger).hint("shuffle_hash")
     ticks = (
-        sensor.with_tick(readings)
-        .withColumn("bucket", floor_div(F.col("tick") * MICROS_PER_TICK, width))
-        .join(take_offs, bucket, "left_semi")
+        portioned(timed, *bucket, source=larger)
         .distinct()
         .groupBy(*bucket, "tick")
         .agg(

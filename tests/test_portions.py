@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from squadlake.definitions import definition_of
-from squadlake.operators import spreading
+from squadlake.operators import keys, spreading
 from squadlake.plans import sensor
 from squadlake.session import input_bytes
 from squadlake.sources.lake import Lake, Load
@@ -55,3 +55,13 @@ def test_a_large_batch_drops_its_copies_in_portions(spark, dirty_dir, portions,
     windows = stream_sensor_windows(spark, dirty_dir)
     assert max(tasks) >= portions
     assert_same_rows(windows, query(dirty_dir, definition_of(stream_sensor_windows)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0])
+def test_few_or_many_jumps_meet_their_samples_in_portions(
+    spark, dirty_dir, portions, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    context = sensor.jump_sensor_context(spark, dirty_dir)
+    assert fixed_tasks(context) >= portions
+    assert_same_rows(context, query(dirty_dir, definition_of(sensor.jump_sensor_context)))
