@@ -55,7 +55,7 @@ def _sliced(rows: DataFrame) -> DataFrame:
 
 def samples(readings: DataFrame) -> DataFrame:
     """The distinct rows that have a time, with their ``tick``."""
-    return with_tick(readings.distinct())
+    return _sliced(with_tick(readings)).distinct().drop("slice")
 
 
 def instants(readings: DataFrame, *names: str) -> DataFrame:

@@ -40,6 +40,7 @@ def test_rows_of_unknown_size_are_left_to_adaptive_execution(spark):
 @pytest.mark.parametrize("job", [
     sensor.sensor_session_summary,
     sensor.sensor_speed_efforts,
+    sensor.sensor_downsample,
 ])
 def test_samples_are_worked_on_in_portions(spark, dirty_dir, portions, job):
     result = job(spark, dirty_dir)
