@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from squadlake.domain import facts
 from squadlake.domain.daily import ATHLETE_DAY
 from squadlake.operators.frames import stacked
+from squadlake.operators.keys import KeySet
 from squadlake.operators.latest import newest_per_key
 from squadlake.plans.increments import table_checksum
 from squadlake.plans.inputs import owners_of
@@ -50,6 +51,7 @@ SHARES = Table(
     lookup=("source", "unit"),
     sorted_by=("source", "day"),
 )
+PULLED_JUMPS = replace(JUMP_EVENTS, added="pull_date DATE, pull_id BIGINT")
 OWNERS_USED = Table("dashboard_owners_used", "checksum BIGINT")
 FOLDERS_USED = Table("dashboard_folders_used", "table_name STRING, name STRING")
 
@@ -94,29 +96,37 @@ def follow_owners(lake: Lake) -> None:
 
 
 def new_raw_rows(lake: Lake) -> dict[Table, DataFrame]:
-    """Of each raw table that has any, the rows of the folders that the mart has not taken in."""
+    """Of each raw table that has any, the rows of the folders that the mart has not taken in.
+
+    Delivered jumps are left out: they only move when their folder is written again.
+    """
     used = set(map(tuple, lake.read(FOLDERS_USED).collect()))
     new = {t: [name for name in lake.folders(t) if (t.name, name) not in used] for t in _SHARES_OF}
-    return {table: lake.read(table, folders) for table, folders in new.items() if folders}
+    rows = {table: lake.read(table, folders) for table, folders in new.items() if folders}
+    if JUMP_EVENTS in rows:
+        rows[JUMP_EVENTS] = lake.read(PULLED_JUMPS, new[JUMP_EVENTS]).where("pull_id IS NOT NULL")
+    return rows
 
 
 def follow_raw_tables(load: Load, new: dict[Table, DataFrame]) -> None:
     """Merge :func:`new_raw_rows` into the shares, and sum up again the days that they touch."""
-    lake, unit = load.lake, list(SHARES.lookup)
+    # The unit leads, because rows sort slowly by a first key that most of them share.
+    lake, unit = load.lake, ["unit", "source"]
     shares = [_SHARES_OF[table](rows) for table, rows in new.items() if table is not JUMP_EVENTS]
     if JUMP_EVENTS in new:
         # Jumps are replaced per athlete and activity, and those may span several folders.
         events = merging.matching(lake, JUMP_EVENTS, new[JUMP_EVENTS], JUMP_EVENTS.lookup)
         shares += [facts.jump_shares(events), facts.jump_units(events)]
     arrived = written_out(SHARES.conformed(stacked(shares)))
-    both = arrived.unionByName(load.shared(merging.matching(lake, SHARES, arrived, unit)))
-    current = newest_per_key(both.where(F.col("source") != facts.JUMPS), unit)
-    current = current.unionByName(arrived.where("jumps IS NOT NULL"))
-    merging.replace_matching(load, SHARES, current := load.shared(current), arrived, unit)
-    days = both.dropna(subset="day")
-    others = merging.matching(lake, SHARES, days, ["day"]).join(arrived, unit, "left_anti")
-    outdated = merging.matching(lake, MART, days, ["day"])
-    merging.upsert(load, MART, _mart_rows(lake, current.unionByName(others)), replacing=outdated)
+
+    def current(stored: DataFrame) -> DataFrame:
+        records = arrived.unionByName(stored).where(F.col("source") != facts.JUMPS)
+        return newest_per_key(records, unit).unionByName(arrived.where("jumps IS NOT NULL"))
+
+    earlier = merging.merge_matching(load, SHARES, arrived, unit, current)
+    days = KeySet(arrived.unionByName(earlier).select("day").dropna()).stored
+    summed = _mart_rows(lake, merging.matching_after(load, SHARES, days, ["day"]))
+    merging.replace_matching(load, MART, summed, days, ["day"])
     _note_folders(load)
 
 

@@ -16,7 +16,7 @@ from squadlake.functions.text import as_uuid, lowered
 from squadlake.functions.times import from_epoch
 from squadlake.operators.frames import stacked
 from squadlake.plans import athlete_days, ingest
-from squadlake.plans.athlete_days import FIRST_MART, MART
+from squadlake.plans.athlete_days import FIRST_MART, MART, PULLED_JUMPS
 from squadlake.plans.inputs import allowlist_of
 from squadlake.plans.pulls import PendingPulls, Step
 from squadlake.plans.rejects import reported_faults
@@ -34,7 +34,6 @@ NIGHTS = Table(
     "pull_date DATE, step STRING, inserted BIGINT, failed_calls BIGINT",
     key=("pull_date", "step"),
 )
-PULLED_JUMPS = replace(JUMP_EVENTS, added="pull_date DATE, pull_id BIGINT")
 
 JUMPS = Step("jumps", (PULLED_JUMPS,), ("activities", "participants", "events"))
 DASHBOARD = Step("dashboard", ())
@@ -46,7 +45,7 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
         return
     responses, pair, pull = pulls.responses, ["activity_id", "athlete_id"], ["pull_date", "pull_id"]
     activities = load_index.window_activities(responses, load_index.pull_windows(responses))
-    found = written_out(load_index.jump_details(responses, written_out(activities)))
+    found = written_out(load_index.jump_details(responses, written_out(activities), labels=()))
     pulled = (
         sound(found)
         .join(pulls.dates, "pull_id")
@@ -57,7 +56,7 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
     stored = merging.matching(lake, pulled_before, pulled, JUMP_EVENTS.lookup)
     latest = stacked([pulled, stored]).groupBy(*pair).agg(F.max(F.struct(*pull)).alias("latest"))
     with lake.load(JUMPS.label) as load:
-        events = load.shared(
+        events = written_out(
             pulled.join(latest.select(*pair, "latest.*"), [*pair, *pull])
             .withColumn("event_time", from_epoch("start_time"))
             .groupBy(*pair, *pull, "event_time", "jump_attribute", "jump_height")

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import re
 
+from squadlake.plans.athlete_days import MART, SHARES
 from squadlake.plans.catch_up import catch_up_raw_tables
-from squadlake.sources.lake import Load
-from tests.support.made_up import Landing, clean_pull, one_athlete_club
+from squadlake.plans.dashboards import dashboard_refresh
+from squadlake.sources.lake import Lake, Load
+from tests.support.made_up import (
+    PULL_DATE,
+    PULL_TIME,
+    SEASON_START,
+    SESSION,
+    Landing,
+    clean_pull,
+    one_athlete_club,
+    uuid_of,
+)
 
 
 def test_a_catch_up_broadcasts_no_origins_and_parses_its_stats_once(
@@ -26,3 +37,21 @@ def test_a_catch_up_broadcasts_no_origins_and_parses_its_stats_once(
     assert not {name for name, plan in plans if re.search(growing, plan)}
     parsing = {name for name, plan in plans if "from_json" in plan}
     assert not parsing & {"stats_raw", "session_metrics"}
+
+
+def test_a_night_of_jumps_leaves_the_shares_and_the_mart_of_other_weeks_alone(
+    spark, tmp_path, store
+):
+    sam = uuid_of(2, 1)
+    old = {"activity_id": uuid_of(1, 9), "athlete_id": sam, "event_time": SEASON_START}
+    pulled = [{"start_time": PULL_TIME.timestamp(), "jump_attribute": 1}]
+    club = one_athlete_club(
+        tmp_path,
+        clean_pull(Landing()).add("events", pulled, activity_id=SESSION, athlete_id=sam),
+        jump_events=[old | {"jump_attribute": 1}],
+        athlete_identity=[{"internal_key": "K", "tracking_id": sam}],
+    )
+    mart = dashboard_refresh(spark, club, store)["day", "jumps", "is_new"]
+    assert sorted(mart.collect()) == [(SEASON_START.date(), 1, False), (PULL_DATE, 1, True)]
+    for table in (SHARES, MART):
+        assert Lake(spark, club, store).folders(table)[0].startswith("load=000000001_")
