@@ -19,7 +19,7 @@ from squadlake.functions.numbers import finite, floor_div, positive
 from squadlake.functions.text import column
 from squadlake.functions.times import END_SECOND, FIRST_SECOND, MICROS_PER_SECOND
 from squadlake.operators.frames import with_group_totals
-from squadlake.operators.spreading import portioned
+from squadlake.operators.spreading import portion_count, portioned
 
 STREAM = ["activity_id", "athlete_id"]
 
@@ -55,6 +55,8 @@ def _sliced(rows: DataFrame) -> DataFrame:
 
 def samples(readings: DataFrame) -> DataFrame:
     """The distinct rows that have a time, with their ``tick``."""
+    if portion_count(readings) is None:
+        return with_tick(readings.distinct())
     return _sliced(with_tick(readings)).distinct().drop("slice")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from squadlake.definitions import definition_of
+from squadlake.domain.sensor import buckets
 from squadlake.operators import keys, spreading
 from squadlake.plans import sensor
 from squadlake.session import input_bytes
@@ -40,7 +41,6 @@ def test_rows_of_unknown_size_are_left_to_adaptive_execution(spark):
 @pytest.mark.parametrize("job", [
     sensor.sensor_session_summary,
     sensor.sensor_speed_efforts,
-    sensor.sensor_downsample,
 ])
 def test_samples_are_worked_on_in_portions(spark, dirty_dir, portions, job):
     result = job(spark, dirty_dir)
@@ -48,6 +48,12 @@ def test_samples_are_worked_on_in_portions(spark, dirty_dir, portions, job):
     assert_same_rows(result, query(dirty_dir, definition_of(job)))
 
 
+def test_copied_samples_are_dropped_in_portions(spark, dirty_dir, portions):
+    assert fixed_tasks(buckets(Lake(spark, dirty_dir).read(SENSOR_SAMPLES))) >= portions
+    stored = sensor.sensor_downsample(spark, dirty_dir)
+    assert_same_rows(stored, query(dirty_dir, definition_of(sensor.sensor_downsample)))
+
+
 def test_a_large_batch_drops_its_copies_in_portions(spark, dirty_dir, portions, monkeypatch):
     tasks, shared = [], Load.shared
     monkeypatch.setattr(
