@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlake.domain import jumps, sensor
 from squadlake.domain.sensor import STREAM
-from squadlake.operators.spreading import portioned
+from squadlake.operators.spreading import portioned, size_splits_for
 from squadlake.sources.lake import Lake, Load
 from squadlake.sources.merging import matching, upsert
 from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table, week_of
@@ -43,6 +43,12 @@ BOUTS = Table(
 )
 
 
+def _arriving_in_splits(lake: Lake, table: Table, files_per_batch: int | None) -> DataFrame:
+    """A table's stream. Its splits are sized first, as a batch is already split when it comes."""
+    size_splits_for(lake.delivered(table))
+    return arriving(lake, table, files_per_batch)
+
+
 def _not_yet_counted(
     lake: Lake, load: Load, counted: Table, batch: DataFrame, time: str
 ) -> DataFrame:
@@ -77,7 +83,7 @@ def stream_sensor_windows(
         stored = matching(lake, WINDOWS, added, ["window_start", *STREAM])
         upsert(load, WINDOWS, sensor.merge_windows(added.unionByName(stored)))
 
-    readings = arriving(lake, SENSOR_SAMPLES, files_per_batch).where(sensor.has_time())
+    readings = _arriving_in_splits(lake, SENSOR_SAMPLES, files_per_batch).where(sensor.has_time())
     store_new_batches(lake, WINDOWS.name, readings, store)
     return lake.read(WINDOWS).selectExpr(
         *WINDOWS.key, "n_samples", "try_divide(sum_v, n_speeds) AS mean_v", "max_v", "max_hr"
@@ -103,7 +109,7 @@ def stream_jump_bouts(
         bouts = jumps.merge_bouts(jumps.bout_pieces(new).unionByName(stored))
         upsert(load, BOUTS, bouts, replacing=stored)
 
-    events = arriving(lake, JUMP_EVENTS, files_per_batch).where(jumps.is_jump())
+    events = _arriving_in_splits(lake, JUMP_EVENTS, files_per_batch).where(jumps.is_jump())
     store_new_batches(lake, BOUTS.name, events, store)
     return lake.read(BOUTS).selectExpr(
         *BOUTS.key,

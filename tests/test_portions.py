@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -13,7 +14,8 @@ from squadlake.operators import keys, spreading
 from squadlake.plans import sensor
 from squadlake.session import input_bytes
 from squadlake.sources.lake import Lake, Load
-from squadlake.sources.tables import SENSOR_SAMPLES
+from squadlake.sources.tables import JUMP_EVENTS, SENSOR_SAMPLES, Table
+from squadlake.streaming import movement
 from squadlake.streaming.movement import stream_sensor_windows
 from tests.support.compare import assert_same_rows, query
 
@@ -72,3 +74,48 @@ def test_few_or_many_jumps_meet_their_samples_in_portions(
     context = sensor.jump_sensor_context(spark, dirty_dir)
     assert fixed_tasks(context) >= portions
     assert_same_rows(context, query(dirty_dir, definition_of(sensor.jump_sensor_context)))
+
+
+def splits_for_many_portions(lake: Lake, table: Table, monkeypatch) -> int:
+    """Make a table fill over 200 portions, and return how many of that size its file holds."""
+    portion = input_bytes(lake.read(table)) // 210
+    monkeypatch.setattr(spreading, "BYTES_PER_PORTION", portion)
+    return os.path.getsize(lake.delivered_path(table)) // portion
+
+
+def test_samples_that_fill_many_portions_are_read_by_many_tasks(spark, dirty_dir, monkeypatch):
+    lake = Lake(spark.newSession(), dirty_dir)
+    splits = splits_for_many_portions(lake, SENSOR_SAMPLES, monkeypatch)
+    efforts = sensor.sensor_speed_efforts(lake.spark, dirty_dir)
+    scan = efforts._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.inputRDD().getNumPartitions() >= splits > 1
+    assert_same_rows(efforts, query(dirty_dir, definition_of(sensor.sensor_speed_efforts)))
+
+
+@pytest.mark.parametrize(("job", "table"), [
+    (movement.stream_sensor_windows, SENSOR_SAMPLES),
+    (movement.stream_jump_bouts, JUMP_EVENTS),
+])
+def test_a_batch_that_fills_many_portions_is_read_by_many_tasks(
+    spark, dirty_dir, monkeypatch, job, table
+):
+    lake, tasks = Lake(spark.newSession(), dirty_dir), []
+    splits = splits_for_many_portions(lake, table, monkeypatch)
+    monkeypatch.setattr(
+        movement, "portioned", lambda rows, *_: tasks.append(rows.rdd.getNumPartitions()) or rows
+    )
+    job(lake.spark, dirty_dir)
+    assert min(tasks) >= splits > 1
+
+
+def test_splits_are_left_alone_for_few_portions_or_by_the_users_choice(
+    spark, dirty_dir, portions, monkeypatch
+):
+    lake, setting = Lake(spark.newSession(), dirty_dir), "spark.sql.files.maxPartitionBytes"
+    sensor.sensor_speed_efforts(lake.spark, dirty_dir)
+    assert lake.spark.conf.get(setting, None) is None
+
+    splits_for_many_portions(lake, SENSOR_SAMPLES, monkeypatch)
+    lake.spark.conf.set(setting, "64m")
+    sensor.sensor_speed_efforts(lake.spark, dirty_dir)
+    assert lake.spark.conf.get(setting) == "64m"
