@@ -116,7 +116,7 @@ def follow_raw_tables(load: Load, new: dict[Table, DataFrame]) -> None:
     if JUMP_EVENTS in new:
         # Jumps are replaced per athlete and activity, and those may span several folders.
         events = merging.matching(lake, JUMP_EVENTS, new[JUMP_EVENTS], JUMP_EVENTS.lookup)
-        shares += [facts.jump_shares(events), facts.jump_units(events)]
+        shares += [facts.jump_shares(events), facts.jump_units(new[JUMP_EVENTS])]
     arrived = written_out(SHARES.conformed(stacked(shares)))
 
     def current(stored: DataFrame) -> DataFrame:

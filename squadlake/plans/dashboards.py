@@ -37,6 +37,7 @@ NIGHTS = Table(
 
 JUMPS = Step("jumps", (PULLED_JUMPS,), ("activities", "participants", "events"))
 DASHBOARD = Step("dashboard", ())
+NIGHT_STEPS = (ingest.TRACKING, ingest.STRENGTH, WEARABLE, JUMPS)
 
 
 def load_jumps(lake: Lake, landed: DataFrame) -> None:
@@ -44,7 +45,7 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
     if (pulls := JUMPS.pending(lake, landed)) is None:
         return
     responses, pair, pull = pulls.responses, ["activity_id", "athlete_id"], ["pull_date", "pull_id"]
-    activities = load_index.window_activities(responses, load_index.pull_windows(responses))
+    activities = load_index.window_activities(responses, load_index.pull_windows(pulls.dates))
     found = written_out(load_index.jump_details(responses, written_out(activities), labels=()))
     pulled = (
         sound(found)
@@ -77,7 +78,7 @@ def _night_report(night: PendingPulls, day: date) -> DataFrame:
             .selectExpr("1 AS failed_calls"),
             NIGHTS.constant_rows(night.lake.spark, [{}]),
         ]).withColumn("step", F.lit(step.name))
-        for step in (ingest.TRACKING, ingest.STRENGTH, WEARABLE, JUMPS)
+        for step in NIGHT_STEPS
     )
     counts = (F.count(name).alias(name) for name in ("inserted", "failed_calls"))
     return stacked(counted).groupBy(F.lit(day).alias("pull_date"), "step").agg(*counts)
@@ -99,7 +100,7 @@ def dashboard_refresh(
         allowlist.require(kind)
     athlete_days.follow_owners(lake)
     pending = DASHBOARD.pending(lake, landed)
-    for day, night in pending.by_date() if pending else ():
+    for day, night in pending.by_date(NIGHT_STEPS) if pending else ():
         side_by_side(spark, [
             partial(ingest.load_tracking, lake, night.responses, allowlist),
             partial(ingest.load_strength, lake, night.responses, allowlist),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 from squadlake.plans.athlete_days import MART, SHARES
 from squadlake.plans.catch_up import catch_up_raw_tables
-from squadlake.plans.dashboards import dashboard_refresh
+from squadlake.plans.dashboards import NIGHTS, dashboard_refresh
 from squadlake.sources.lake import Lake, Load
 from tests.support.made_up import (
     PULL_DATE,
@@ -55,3 +56,33 @@ def test_a_night_of_jumps_leaves_the_shares_and_the_mart_of_other_weeks_alone(
     assert sorted(mart.collect()) == [(SEASON_START.date(), 1, False), (PULL_DATE, 1, True)]
     for table in (SHARES, MART):
         assert Lake(spark, club, store).folders(table)[0].startswith("load=000000001_")
+
+
+def test_the_loads_of_a_night_do_not_go_back_to_the_landing_table(
+    spark, tmp_path, store, monkeypatch
+):
+    files, append = set(), Load.append
+
+    def noting(load, table, rows, **options):
+        files.update(rows.inputFiles())
+        append(load, table, rows, **options)
+
+    monkeypatch.setattr(Load, "append", noting)
+    next_day = PULL_DATE + timedelta(days=1)
+    # Made-up responses: the first pull is dated by a call that no step reads, and has odd rows.
+    landing = (
+        clean_pull(clean_pull(Landing(), 1), 2)
+        .add("sensor", [{"ts": 1}], pull_date=next_day)
+        .add(None, None, None)
+        .add("cycle", None, user_id=None)
+        .add("cycle", None, None, user_id="u2")
+    )
+    club = one_athlete_club(tmp_path, [*landing, landing[1]])
+    dashboard_refresh(spark, club, store)
+    assert files and not any("api_responses" in name for name in files)
+    nights = Lake(spark, club, store).read(NIGHTS).where("step <> 'jumps'")
+    assert sorted(nights.collect()) == [
+        (day, step, 1, int((day, step) == (next_day, "wearable")))
+        for day in (PULL_DATE, next_day)
+        for step in ("strength", "tracking", "wearable")
+    ]
