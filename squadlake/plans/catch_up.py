@@ -21,6 +21,7 @@ from squadlake.operators.frames import stacked, with_group_totals
 from squadlake.operators.latest import LOAD_ORDER
 from squadlake.plans import ingest
 from squadlake.plans.inputs import allowlist_of
+from squadlake.plans.pulls import LandingIndex
 from squadlake.plans.wearable_sync import WEARABLE, WearableSync, load_wearable
 from squadlake.session import side_by_side
 from squadlake.sources.lake import Lake
@@ -33,6 +34,10 @@ log = logging.getLogger(__name__)
 RAW_STEPS = (ingest.TRACKING, ingest.STRENGTH, ingest.PROFILES, WEARABLE)
 
 
+def _is_open(lake: Lake, catch_up: int) -> bool:
+    return not all(lake.has_load(replace(step, catch_up=catch_up).label) for step in RAW_STEPS)
+
+
 def load_raw_tables(
     lake: Lake, responses: DataFrame, allowlist: Allowlist, catch_up: int | None = None
 ) -> None:
@@ -42,11 +47,13 @@ def load_raw_tables(
     """
     for kind in ("strength", "profile", allowlist.tracking_kind):
         allowlist.require(kind)
+    has_work = catch_up is None or _is_open(lake, catch_up)
+    index = LandingIndex(responses, RAW_STEPS) if has_work else None
     loads = (
         *(ingest.load_tracking, ingest.load_strength, ingest.load_profiles),
         partial(load_wearable, sync=WearableSync()),
     )
-    options = {"loaded_at": datetime.now(UTC), "catch_up": catch_up}
+    options = {"loaded_at": datetime.now(UTC), "catch_up": catch_up, "index": index}
     side_by_side(lake.spark, [partial(one, lake, responses, allowlist, **options) for one in loads])
     if catch_up is not None:
         log.info("caught up: %s", catch_up_counts(lake).where(F.col("run") == catch_up).collect())
@@ -111,11 +118,7 @@ def catch_up_raw_tables(
     of the sheets. Returns the rows of all catch-up runs.
     """
     lake = Lake(spark, data_dir, store_dir)
-
-    def is_open(number: int) -> bool:
-        return not all(lake.has_load(replace(step, catch_up=number).label) for step in RAW_STEPS)
-
     allowlist = roster_allowlist(lake) if from_roster else allowlist_of(lake)
-    number = next(filter(is_open, count(1))) if run is None else run
+    number = next(filter(partial(_is_open, lake), count(1))) if run is None else run
     load_raw_tables(lake, lake.read(API_RESPONSES), allowlist, number)
     return caught_up_rows(lake)

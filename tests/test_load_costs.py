@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 
+from squadlake.plans import ingest
 from squadlake.plans.athlete_days import MART, SHARES
-from squadlake.plans.catch_up import catch_up_raw_tables
+from squadlake.plans.catch_up import RAW_STEPS, catch_up_raw_tables
 from squadlake.plans.dashboards import NIGHTS, dashboard_refresh
+from squadlake.plans.inputs import allowlist_of
+from squadlake.plans.wearable_sync import WEARABLE_RUNS, WearableSync, load_wearable
+from squadlake.session import side_by_side
 from squadlake.sources.lake import Lake, Load
+from squadlake.sources.tables import API_RESPONSES
 from tests.support.made_up import (
     PULL_DATE,
     PULL_TIME,
@@ -40,6 +47,51 @@ def test_a_catch_up_broadcasts_no_origins_and_parses_its_stats_once(
     assert not parsing & {"stats_raw", "session_metrics"}
 
 
+def test_a_catch_up_keeps_the_books_of_single_loads_without_the_landing_table(
+    spark, tmp_path, store, monkeypatch
+):
+    # Made-up responses: pull 1 begins with a call that no step reads, and pull 3 has no other.
+    landing = (
+        clean_pull(clean_pull(Landing().add("sensor", []), 1), 2)
+        .add("sensor", [], pull_id=3)
+        .add("summaries", None, None, pull_id=2, page=1)
+        .add("stats", "busy", 503, pull_id=2, activity_id=SESSION)
+        .add("stats", [{}], activity_id=None)
+        .add("cycle", None, user_id=None)
+        .add("cycle", None, None, user_id="u2")
+        .add("tenants", [], pull_id=None)
+        .add(None, None, None)
+    )
+    club = one_athlete_club(tmp_path, [*landing, landing[2], landing[8]])
+    alone = Lake(spark, club)
+    inputs = (alone, alone.read(API_RESPONSES), allowlist_of(alone))
+    loads = (
+        *(ingest.load_tracking, ingest.load_strength, ingest.load_profiles),
+        partial(load_wearable, sync=WearableSync()),
+    )
+    for run in (1, 2):
+        side_by_side(spark, [partial(one, *inputs, catch_up=run) for one in loads])
+    reading, append = set(), Load.append
+
+    def noting(load, table, rows, **options):
+        if any("api_responses" in name for name in rows.inputFiles()):
+            reading.add(table.name)
+        append(load, table, rows, **options)
+
+    monkeypatch.setattr(Load, "append", noting)
+    for run in (1, 2):
+        catch_up_raw_tables(spark, club, store, run=run)
+    # Only these rejects are found in bodies.
+    assert reading <= {"tracking_rejects", "profiles_rejects"}
+    books = [table for step in RAW_STEPS for table in (step.ledger, step.log, step.rejects)]
+    for table in (*books, WEARABLE_RUNS):
+        expected, found = (
+            Counter(lake.read(table).drop("run").collect())
+            for lake in (alone, Lake(spark, club, store))
+        )
+        assert expected and found == expected, table.name
+
+
 def test_a_night_of_jumps_leaves_the_shares_and_the_mart_of_other_weeks_alone(
     spark, tmp_path, store
 ):
