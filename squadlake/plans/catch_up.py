load_reconciliation: share parsed responses between the loads and the audit

Symptom: One run scanned the landing table 38 times, and parsed the same bodies for the loads and again for the audit.
Evidence: Loads and audit each read the activity lists and profile sightings, and each cut and parsed the allowed users' wearable chains. The audit's chains alone shuffled 5.5 MB and were written out and read twice.
Fix: Those records and the landing index are worked out once and handed to both. Of the chains, the audit parses only other users'. It still judges every record and looks it up in the stored tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1551 -> 1187 s, shuffle 1.98 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.04 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5638 -> 3768 s, shuffle 14.02 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 28.36 -> 24.33 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 489 -> 489 MB; with hot keys, at 1 GB of input CPU 1647 -> 1172 s, shuffle 1.87 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from squadlake.domain import profiles, stats, wearable
 from squadlake.domain.allowlist import Allowlist
+from squadlake.domain.outcomes import ParsedBodies
 from squadlake.operators.frames import stacked, with_group_totals
 from squadlake.operators.latest import LOAD_ORDER
 from squadlake.plans import ingest
@@ -39,19 +40,27 @@ def _is_open(lake: Lake, catch_up: int) -> bool:
 
 
 def load_raw_tables(
-    lake: Lake, responses: DataFrame, allowlist: Allowlist, catch_up: int | None = None
+    lake: Lake,
+    responses: DataFrame,
+    allowlist: Allowlist,
+    catch_up: int | None = None,
+    index: LandingIndex | None = None,
+    parsed: ParsedBodies | None = None,
 ) -> None:
     """Run the four raw loads side by side, as a night or as the catch-up run of that number.
 
-    Nothing is stored unless the allowlist names someone for each of them.
+    Nothing is stored unless the allowlist names someone for each of them. A caller that has an
+    ``index`` of the responses, or has ``parsed`` them, hands that over.
     """
     for kind in ("strength", "profile", allowlist.tracking_kind):
         allowlist.require(kind)
-    has_work = catch_up is None or _is_open(lake, catch_up)
-    index = LandingIndex(responses, RAW_STEPS) if has_work else None
+    if index is None and (catch_up is None or _is_open(lake, catch_up)):
+        index = LandingIndex(responses, RAW_STEPS)
     loads = (
-        *(ingest.load_tracking, ingest.load_strength, ingest.load_profiles),
-        partial(load_wearable, sync=WearableSync()),
+        partial(ingest.load_tracking, parsed=parsed),
+        ingest.load_strength,
+        partial(ingest.load_profiles, parsed=parsed),
+        partial(load_wearable, sync=WearableSync(), parsed=parsed),
     )
     options = {"loaded_at": datetime.now(UTC), "catch_up": catch_up, "index": index}
     side_by_side(lake.spark, [partial(one, lake, responses, allowlist, **options) for one in loads])

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.domain import accounts, outcomes
+from squadlake.domain import accounts, outcomes, sightings, tracking, wearable
+from squadlake.domain.allowlist import Allowlist
 from squadlake.operators.frames import stacked
 from squadlake.operators.keys import KeySet
 from squadlake.plans.catch_up import RAW_STEPS, load_raw_tables
 from squadlake.plans.inputs import allowlist_of
+from squadlake.plans.pulls import LandingIndex
+from squadlake.plans.wearable_sync import WearableSync
 from squadlake.session import side_by_side, written_out
 from squadlake.sources.lake import Lake
-from squadlake.sources.responses import ORIGIN
+from squadlake.sources.responses import ORIGIN, answers
 from squadlake.sources.tables import ACCOUNT_LINKS, API_RESPONSES, Table
 
 LEFT_OUT = Table(
@@ -32,6 +36,20 @@ class ReconciliationError(RuntimeError):
     """The raw tables do not hold exactly the records that the loads' rules store."""
 
 
+def _parsed_bodies(
+    lake: Lake, responses: DataFrame, calls: DataFrame, allowlist: Allowlist
+) -> outcomes.ParsedBodies:
+    shared = (
+        tracking.listed_activities(responses),
+        sightings.sightings(answers(responses, "profiles")),
+        WearableSync().records(lake, responses, allowlist, calls),
+    )
+    writes = [partial(written_out, rows) for rows in shared]
+    listed, seen, records = side_by_side(lake.spark, writes)
+    per_user = written_out(wearable.user_outcomes(records))
+    return outcomes.ParsedBodies(listed, seen, records, per_user)
+
+
 def load_reconciliation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, night: date | None = None
 ) -> DataFrame:
@@ -45,13 +63,16 @@ def load_reconciliation(
     """
     lake = Lake(spark, data_dir, store_dir)
     responses, allowlist = lake.read(API_RESPONSES), allowlist_of(lake)
-    dates = responses.groupBy("pull_id").agg(F.max("pull_date").alias("night"))
-    pulls = KeySet(dates if night is None else dates.where(F.col("night") == night), ["pull_id"])
-    responses = responses if night is None else pulls.keep(responses)
+    if night is not None:
+        dates = responses.groupBy("pull_id").agg(F.max("pull_date").alias("night"))
+        responses = KeySet(dates.where(F.col("night") == night), ["pull_id"]).keep(responses)
     users = accounts.allowed_users(lake.read(ACCOUNT_LINKS), allowlist)
+    index = LandingIndex(responses, RAW_STEPS)
+    pulls, calls = index.pulls, index.calls
+    parsed = _parsed_bodies(lake, responses, calls, allowlist)
     _, judged = side_by_side(spark, [
-        lambda: load_raw_tables(lake, responses, allowlist),
-        lambda: written_out(outcomes.record_outcomes(responses, allowlist, users)),
+        lambda: load_raw_tables(lake, responses, allowlist, index=index, parsed=parsed),
+        lambda: written_out(outcomes.record_outcomes(responses, calls, parsed, allowlist, users)),
     ])
     raw_rows = pulls.keep(stacked(lake.read(step.tables[0]).select(*ORIGIN) for step in RAW_STEPS))
     with lake.load("reconciliation") as load:

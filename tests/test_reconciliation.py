@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from squadlake.domain import sightings, tracking, wearable
 from squadlake.plans import ingest, reconciliation
 from squadlake.sources.lake import Lake
-from tests.support.made_up import Landing, clean_pull, one_athlete_club
+from tests.support.made_up import Landing, clean_pull, one_athlete_club, uuid_of
 
 
 def test_left_out_records_are_listed_and_a_missing_or_doubled_row_is_an_error(
@@ -39,3 +41,43 @@ def test_left_out_records_are_listed_and_a_missing_or_doubled_row_is_an_error(
         reconciliation.load_reconciliation(spark, lake.data_dir, store, night=date(2024, 1, 30))
     wrong = lake.read(reconciliation.DIFFERENCES)["resource", "expected", "found"]
     assert sorted(wrong.collect()) == [("stats", 1, 2), ("summaries", 1, 0)]
+
+
+def test_loads_and_outcomes_share_one_parse_and_count_odd_rows(spark, tmp_path, monkeypatch):
+    parsers = []
+    for module, name in (
+        (tracking, "listed_activities"), (sightings, "sightings"), (wearable, "user_outcomes")
+    ):
+        parsers.append(Mock(wraps=getattr(module, name)))
+        monkeypatch.setattr(module, name, parsers[-1])
+    landing = (
+        clean_pull(Landing())
+        .add("profiles", [{"profileId": uuid_of(3, 1)}], tenant_id=None)
+        .add("profiles", None, tenant_id="t2")
+        .add("cycle", {"records": [{"id": 1}, {}]}, user_id=None)
+        .add("cycle", {"records": [{"id": 2}]}, user_id=None, page=1)
+        .add("sleep", None, None, user_id="stranger")
+        .add("recovery", {"records": [{"cycle_id": 1}]}, user_id="stranger")
+    )
+    club = one_athlete_club(tmp_path, [*landing, landing[6], landing[-1]])
+    counts = reconciliation.load_reconciliation(spark, club).drop("pull_id")
+    assert sorted(counts.collect()) == [
+        ("cycle", "no_key", 1, 1), ("cycle", "off_roster", 1, 1), ("cycle", "stored", 1, 1),
+        ("profiles", "off_roster", 1, 1), ("profiles", "stored", 1, 1),
+        ("profiles", "unlisted", 1, 1), ("recovery", "off_roster", 2, 1),
+        ("stats", "off_roster", 1, 1), ("stats", "stored", 1, 1),
+        ("summaries", "off_roster", 1, 1), ("summaries", "stored", 1, 1),
+    ]
+    assert [parser.call_count for parser in parsers] == [1, 1, 1]
+
+
+def test_all_pulls_are_verified_while_only_the_new_ones_are_loaded(spark, tmp_path, store):
+    def stored(landing: Landing) -> list:
+        club = one_athlete_club(tmp_path, landing)
+        counts = reconciliation.load_reconciliation(spark, club, store)
+        return sorted(counts.where("outcome = 'stored'").groupBy("pull_id").count().collect())
+
+    landing = Landing()
+    assert stored(landing) == []
+    assert stored(clean_pull(landing, 1)) == [(1, 4)]
+    assert stored(clean_pull(landing, 2)) == [(1, 4), (2, 4)]
