@@ -108,15 +108,24 @@ def new_raw_rows(lake: Lake) -> dict[Table, DataFrame]:
     return rows
 
 
-def follow_raw_tables(load: Load, new: dict[Table, DataFrame]) -> None:
-    """Merge :func:`new_raw_rows` into the shares, and sum up again the days that they touch."""
+def follow_raw_tables(
+    load: Load, new: dict[Table, DataFrame], jumps: DataFrame | None = None
+) -> None:
+    """Merge :func:`new_raw_rows` into the shares, and sum up again the days that they touch.
+
+    ``jumps`` are all events of every activity and athlete whose events have changed. A caller that
+    still has them spares the search for them in the table.
+    """
     # The unit leads, because rows sort slowly by a first key that most of them share.
     lake, unit = load.lake, ["unit", "source"]
     shares = [_SHARES_OF[table](rows) for table, rows in new.items() if table is not JUMP_EVENTS]
     if JUMP_EVENTS in new:
-        # Jumps are replaced per athlete and activity, and those may span several folders.
-        events = merging.matching(lake, JUMP_EVENTS, new[JUMP_EVENTS], JUMP_EVENTS.lookup)
-        shares += [facts.jump_shares(events), facts.jump_units(new[JUMP_EVENTS])]
+        events = changed = jumps
+        if jumps is None:
+            # Jumps are replaced per athlete and activity, and those may span several folders.
+            changed = new[JUMP_EVENTS]
+            events = merging.matching(lake, JUMP_EVENTS, changed, JUMP_EVENTS.lookup)
+        shares += [facts.jump_shares(events), facts.jump_units(changed)]
     arrived = written_out(SHARES.conformed(stacked(shares)))
 
     def current(stored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from squadlake.operators.frames import stacked
 from squadlake.plans import athlete_days, ingest
 from squadlake.plans.athlete_days import FIRST_MART, MART, PULLED_JUMPS
 from squadlake.plans.inputs import allowlist_of
-from squadlake.plans.pulls import PendingPulls, Step
+from squadlake.plans.pulls import LandingIndex, PendingPulls, Step
 from squadlake.plans.rejects import reported_faults
 from squadlake.plans.wearable_sync import WEARABLE, WearableSync, load_wearable
 from squadlake.session import side_by_side, written_out
@@ -40,10 +40,15 @@ DASHBOARD = Step("dashboard", ())
 NIGHT_STEPS = (ingest.TRACKING, ingest.STRENGTH, WEARABLE, JUMPS)
 
 
-def load_jumps(lake: Lake, landed: DataFrame) -> None:
-    """Store pending pulls' jumps in place of all earlier ones of their activity and athlete."""
-    if (pulls := JUMPS.pending(lake, landed)) is None:
-        return
+def load_jumps(
+    lake: Lake, landed: DataFrame, index: LandingIndex | None = None
+) -> DataFrame | None:
+    """Store pending pulls' jumps in place of all earlier ones of their activity and athlete.
+
+    Returns the jumps that went in, or ``None`` if no pull was pending.
+    """
+    if (pulls := JUMPS.pending(lake, landed, index)) is None:
+        return None
     responses, pair, pull = pulls.responses, ["activity_id", "athlete_id"], ["pull_date", "pull_id"]
     activities = load_index.window_activities(responses, load_index.pull_windows(pulls.dates))
     found = written_out(load_index.jump_details(responses, written_out(activities), labels=()))
@@ -66,6 +71,7 @@ def load_jumps(lake: Lake, landed: DataFrame) -> None:
         merging.replace_matching(load, PULLED_JUMPS, events, events, JUMP_EVENTS.lookup)
         pulls.tally(PULLED_JUMPS, events)
         pulls.finish(load, [reported_faults(found)])
+    return JUMP_EVENTS.conformed(events)
 
 
 def _night_report(night: PendingPulls, day: date) -> DataFrame:
@@ -101,17 +107,20 @@ def dashboard_refresh(
     athlete_days.follow_owners(lake)
     pending = DASHBOARD.pending(lake, landed)
     for day, night in pending.by_date(NIGHT_STEPS) if pending else ():
-        side_by_side(spark, [
-            partial(ingest.load_tracking, lake, night.responses, allowlist),
-            partial(ingest.load_strength, lake, night.responses, allowlist),
-            partial(load_wearable, lake, night.responses, allowlist, WearableSync()),
-            partial(load_jumps, lake, night.responses),
+        # After a stop the mart may lack more jumps than those that are stored now.
+        is_behind = JUMP_EVENTS in athlete_days.new_raw_rows(lake)
+        index = LandingIndex(night.responses, NIGHT_STEPS)
+        *_, jumps = side_by_side(spark, [
+            partial(ingest.load_tracking, lake, night.responses, allowlist, index=index),
+            partial(ingest.load_strength, lake, night.responses, allowlist, index=index),
+            partial(load_wearable, lake, night.responses, allowlist, WearableSync(), index=index),
+            partial(load_jumps, lake, night.responses, index),
         ])
         with lake.load(DASHBOARD.label) as load:
             report = merging.upsert(load, NIGHTS, _night_report(night, day))
             night.finish(load, [])
             if new := athlete_days.new_raw_rows(lake):
-                athlete_days.follow_raw_tables(load, new)
+                athlete_days.follow_raw_tables(load, new, None if is_behind else jumps)
         log.info("night of %s: %s", day, report.drop("pull_date").collect())
     athlete_days.take_in_new_rows(lake)
     known = lake.read(FIRST_MART).selectExpr(*ATHLETE_DAY, "false AS is_new")

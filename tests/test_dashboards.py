@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from importlib.resources import files
+from unittest.mock import Mock
 
 import pytest
 
 from squadlake.definitions import definition_of, with_shared_terms
+from squadlake.domain.facts import jump_shares
 from squadlake.plans import star_schema
 from squadlake.plans.dashboards import NIGHTS, dashboard_refresh
 from squadlake.plans.marts import athlete_day_mart
@@ -16,6 +18,7 @@ from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows, column_of, query, rows_of
 from tests.support.made_up import (
     PULL_DATE,
+    PULL_TIME,
     SEASON_START,
     SESSION,
     Landing,
@@ -89,6 +92,31 @@ def test_pulled_jumps_without_a_time_take_the_stored_ones_out_of_the_mart(spark,
     assert dashboard_refresh(spark, club).collect() == []
 
 
+def test_stored_jumps_are_read_back_only_after_a_stop(
+    spark, tmp_path, store, stopped_at, monkeypatch
+):
+    summed, sam, landing = Mock(wraps=jump_shares), uuid_of(2, 1), Landing()
+    monkeypatch.setattr("squadlake.domain.facts.jump_shares", summed)
+
+    def refreshed_with(pull_id: int) -> list:
+        # A made-up pull with a session of its own: one jump comes twice, another has no time.
+        call = {"pull_id": pull_id, "activity_id": uuid_of(1, pull_id)}
+        start, jump = {"start_time": PULL_TIME.timestamp()}, {"jump_attribute": 1}
+        landing.add("activities", [{"id": call["activity_id"]} | start], pull_id=pull_id)
+        landing.add("participants", [{"id": sam}, {"id": None}], **call)
+        landing.add("events", [jump | start, jump | start, jump], athlete_id=sam, **call)
+        landing.add("events", None, athlete_id=None, **call)
+        identity = [{"internal_key": "K", "tracking_id": sam}]
+        club = one_athlete_club(tmp_path, landing, athlete_identity=identity)
+        return dashboard_refresh(spark, club, store)["day", "jumps"].collect()
+
+    with stopped_at("dashboard"), pytest.raises(OSError):
+        refreshed_with(1)
+    read = summed.call_args.args[0].inputFiles()
+    assert read and not any("/jump_events" in name for name in read)
+    assert refreshed_with(2) == [(PULL_DATE, 2)]
+
+
 def test_every_fact_finds_its_members_in_whole_dimensions(spark, data_dir, store):
     facts = star_schema.dashboard_star_schema(spark, data_dir, store)
     statement = (files("squadlake.plans") / "sql" / "star_schema_facts.sql").read_text("utf-8")
